@@ -1,7 +1,8 @@
 """Loading the DuckDB statements that check the jobs.
 
 Each `.sql` file is one SELECT over the input tables. `{{name}}` in it stands for the rows of
-`name.sql`, so a rule is written down only once.
+`name.sql`, so a rule is written down only once. `{{rerun name}}` works those rows out afresh on
+the spot, from any inputs that the surrounding WITH clause has redefined.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from functools import cache
 from pathlib import Path
 
 _USE = re.compile(r"\{\{(\w+)\}\}")
+_RERUN = re.compile(r"\{\{rerun (\w+)\}\}")
 
 
 @cache
@@ -27,7 +29,7 @@ def check_sql(name: str) -> str:
             text = sql_files()[step].read_text(encoding="utf-8")
             for used in _USE.findall(text):
                 add(used)
-            steps[step] = _USE.sub(r"\1", text)
+            steps[step] = _RERUN.sub(lambda use: f"({check_sql(use[1])})", _USE.sub(r"\1", text))
 
     add(name)
     ctes = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
