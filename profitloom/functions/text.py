@@ -42,8 +42,24 @@ def csv_fields(line: str) -> str:
     and get cut off, so fields are found by header name and have to be counted.
     """
     raw_fields = f"regexp_extract_all(concat(',', {line}), r',((?:{_QUOTED})?[^,]*)', 1)"
-    unquoted = f"""concat(
+    unquoted = f"""IF(NOT startswith(field, '"'), field, concat(
         replace(regexp_extract(field, r'^{_QUOTED}', 1), '""', '"'),
-        regexp_replace(field, r'^{_QUOTED}', ''))"""
+        regexp_replace(field, r'^{_QUOTED}', '')))"""
     return f"""IF(contains({line}, '"'),
         transform({raw_fields}, field -> {unquoted}), split({line}, ','))"""
+
+
+def csv_figure(line: str, position: str) -> str:
+    """The figure at a 1-based position of a line, without splitting it; empty if it is too short."""
+    padded = f"{_without_quoting(line)} || repeat(',', {position})"
+    return f"substring_index(substring_index({padded}, ',', {position}), ',', -1)"
+
+
+def csv_field_count(line: str) -> str:
+    return f"size(split({_without_quoting(line)}, ','))"
+
+
+def _without_quoting(line: str) -> str:
+    """The line with every comma a separator. Fields that needed their quotes shrink to one quote."""
+    quoted_field = r'''(?<![^,])(?:"([^",]*+)"(?!")|(")[^"]*+(?:""[^"]*+)*+")'''
+    return f"""IF(contains({line}, '"'), regexp_replace({line}, r'{quoted_field}', '$1$2'), {line})"""

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from profitloom.functions.columns import named, sums, totals
 from profitloom.operators.keyed import first_per_key, lookup
-from profitloom.operators.orders import order_lines
-from profitloom.sinks.scratch import materialize
+from profitloom.operators.orders import LINE_COLUMNS, order_lines
 
 UNTITLED = "(không tên)"
 """The label of a line that has neither title nor SKU."""
@@ -21,101 +19,115 @@ _QUANTITY = "decimal(28,4)"
 
 def sku_baskets(orders: DataFrame, variants: DataFrame, *carried: str) -> DataFrame:
     """One row per order and SKU, titled by its first line. Unknown variants pool under ""."""
-    lines = lookup(order_lines(orders, "order_id", *carried), variants, "variant_id")
-    return lines.fillna("", ["sku"]).groupBy("order_id", *carried, "sku").agg(
+    lines = order_lines(orders, "order_id", *LINE_COLUMNS, *carried)
+    lines = lookup(lines, variants, "variant_id").fillna("", ["sku"])
+    return lines.groupBy("order_id", "sku", "lines_in_order", *carried).agg(
         *named(title=f"coalesce(nullif(min_by(title, pos), ''), nullif(sku, ''), '{UNTITLED}')"),
         *sums("quantity"),
         *totals("revenue"),
     )
 
 
-def reassemble(basket_rows: DataFrame, recipes: DataFrame, *carried: str) -> DataFrame:
-    """Each order as rows of kind "combo" and "product", with revenue following the units.
+def reassembly_entries(baskets: DataFrame, recipes: DataFrame, *carried: str) -> DataFrame:
+    """What was sold, as entries of kind "product" and "combo" that still have to be summed.
 
-    Combos compete for components, so within an order they are tried in turn, longest recipe
-    first, each as often as what is left allows. Joins find the few combos that fit the order at
-    all; quantities only fall, so no other could fit later. A fold over those settles the rest.
+    Basket rows pass through untouched. Each component that goes into a combo adds two entries,
+    which move its units and their share of revenue from the product to the combo. So only orders
+    that hold a combo are ever regrouped, and revenue is conserved exactly.
+
+    Both inputs are read several times and should be stored tables.
     """
-    baskets = materialize(
-        basket_rows.groupBy("order_id", *carried).agg(
-            *named(items="collect_list(struct(sku, title, quantity, revenue))")
-        )
+    stocked = baskets.where("quantity > 0")
+    moves = _moves(_fitting_combos(stocked, recipes, carried)).selectExpr(
+        "*",
+        f"""IF(units = part.quantity, cast(part.revenue AS {SHARE}),
+            cast(double(part.revenue) * double(units) / double(part.quantity) AS {SHARE})) AS share""",
+    )
+    transfers = moves.selectExpr(
+        "order_id",
+        *carried,
+        f"""stack(2,
+            'product', part.sku, part.title, -units, -share,
+            'combo', combo_sku, NULL, cast(IF(pos = 0, made, 0) AS {_QUANTITY}), share
+        ) AS (kind, sku, title, quantity, revenue)""",
     )
-    times_over = "array_min(zip_with(state.left, combo.needs, (has, need) -> has div nullif(need, 0)))"
-    fold = f"""aggregate(
-        coalesce(combos, array()),
-        struct(items.quantity AS left, cast(array() AS array<bigint>) AS made),
-        (state, combo) -> transform(array({times_over}), n -> struct(
-            zip_with(state.left, combo.needs, (has, need) -> cast(has - n * need AS {_QUANTITY}))
-                AS left,
-            array_append(state.made, n) AS made))[0])"""
-    combo_revenue = f"""aggregate(
-        zip_with(items, combo.needs, (item, need) -> {_revenue_of('n * need')}),
-        cast(0 AS decimal(37,10)), (so_far, share) -> cast(so_far + cast(share AS decimal(37,10))
-            AS decimal(37,10)))"""
-    combos = f"""zip_with(coalesce(combos, array()), outcome.made, (combo, n) -> struct(
-        'combo' AS kind, combo.sku AS sku, string(NULL) AS title,
-        cast(n AS {_QUANTITY}) AS quantity, cast({combo_revenue} AS {SHARE}) AS revenue))"""
-    products = f"""zip_with(items, outcome.left, (item, units) -> struct(
-        'product' AS kind, item.sku AS sku, item.title AS title,
-        units AS quantity, {_revenue_of('units')} AS revenue))"""
-    return (
-        baskets.join(_fitting_combos(baskets, recipes), "order_id", "left")
-        .selectExpr("*", f"{fold} AS outcome")
-        .selectExpr("order_id", *carried, f"inline(concat({combos}, {products}))")
-        .where("quantity > 0")
+    products = stocked.selectExpr(
+        "order_id", *carried, "'product' AS kind", "sku", "title", "quantity",
+        f"cast(revenue AS {SHARE}) AS revenue",
     )
+    return products.unionByName(transfers)
+
+
+def reassembled_orders(entries: DataFrame) -> DataFrame:
+    """Each order as its combos, and the products that are left once those are made."""
+    sold = entries.groupBy("order_id", "kind", "sku").agg(*sums("quantity", "revenue"))
+    return sold.where("quantity > 0")
+
 
+def _moves(fitting: DataFrame) -> DataFrame:
+    """One row per combo that is `made` and `part` of it, with the `units` that it takes.
 
-def _revenue_of(units: str) -> str:
-    """The part of `item`'s revenue that goes with some of its units."""
-    part = f"double(item.revenue) * double({units}) / double(item.quantity)"
-    return f"""CASE WHEN {units} = 0 THEN cast(0 AS {SHARE})
-        WHEN {units} = item.quantity THEN cast(item.revenue AS {SHARE})
-        ELSE cast({part} AS {SHARE}) END"""
+    Combos compete for components, so within an order they are tried in turn, each as often as
+    what the earlier ones left allows. That is a fold over the order's few fitting combos.
+    """
+    taken = f"""aggregate(filter(state.taken, t -> t.sku = p.sku), cast(0 AS {_QUANTITY}),
+        (so_far, t) -> cast(so_far + t.units AS {_QUANTITY}))"""
+    times = f"array_min(transform(combo.parts, p -> (p.quantity - {taken}) div p.qty_per))"
+    takes = f"""transform(filter(combo.parts, p -> n > 0),
+        p -> struct(p.sku AS sku, cast(n * p.qty_per AS {_QUANTITY}) AS units))"""
+    times_made = f"""aggregate(
+        combos,
+        struct(cast(array() AS array<bigint>) AS made,
+            cast(array() AS array<struct<sku: string, units: {_QUANTITY}>>) AS taken),
+        (state, combo) -> transform(array({times}), n -> struct(
+            array_append(state.made, n) AS made, concat(state.taken, {takes}) AS taken))[0],
+        state -> state.made)"""
+    tried = fitting.selectExpr(
+        "* EXCEPT (combos)", f"inline(arrays_zip(combos, {times_made})) AS (combo, made)"
+    )
+    parts = tried.where("made > 0").selectExpr(
+        "* EXCEPT (combo)", "combo.combo_order.combo_sku", "posexplode(combo.parts) AS (pos, part)"
+    )
+    return parts.selectExpr("*", f"cast(made * part.qty_per AS {_QUANTITY}) AS units")
 
 
-def _fitting_combos(baskets: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Per order, the combos whose every component it holds enough of, in the order to try them.
+def _fitting_combos(stocked: DataFrame, recipes: DataFrame, carried: tuple[str, ...]) -> DataFrame:
+    """Per order, the `combos` that it holds enough of every component for, longest recipe first.
 
-    `needs` is the recipe laid out along the basket: one quantity, or 0, for each of its items.
+    Quantities only fall as combos are made, so no other combo could come to fit later.
     """
-    stock = baskets.selectExpr("order_id", "items.sku AS skus", "items.quantity AS quantities")
-    held = stock.selectExpr("order_id", "size(skus) AS basket_size", "explode(skus) AS sku")
+    held = stocked.select("order_id", "sku", "lines_in_order")
     leads = lookup(held, _anchored_recipes(recipes, held), "sku", "inner")
-    laid_out = leads.where("basket_size >= size(parts)").join(stock, "order_id").selectExpr(
-        "*",
-        """transform(skus, held -> coalesce(
-            get(parts.qty_per, int(array_position(parts.sku, held)) - 1), 0)) AS needs""",
+    needed = leads.where("lines_in_order >= size(recipe)").selectExpr(
+        "order_id", "combo_order", "size(recipe) AS components", "inline(recipe)"
     )
-    covered = "zip_with(quantities, needs, (has, need) -> need > 0 AND has >= need)"
-    fitting = laid_out.where(f"size(array_remove({covered}, false)) = size(parts)")
-    return fitting.groupBy("order_id").agg(
-        *named(
-            combos="""sort_array(collect_list(
-                struct(-size(parts) AS longest_first, combo_order, combo_sku AS sku, needs)))"""
-        )
+    met = needed.join(stocked, ["order_id", "sku"]).where("quantity >= qty_per")
+    combos = met.groupBy("order_id", "components", "combo_order", *carried).agg(
+        *named(parts="collect_list(struct(sku, title, qty_per, quantity, revenue))")
+    )
+    return combos.where("size(parts) = components").groupBy("order_id", *carried).agg(
+        *named(combos="sort_array(collect_list(struct(-components, combo_order, parts)))")
     )
 
 
 def _anchored_recipes(recipes: DataFrame, held: DataFrame) -> DataFrame:
-    """Each usable recipe as one row, filed under `sku`: its component that sells least.
+    """Each usable `recipe` as one row, filed under `sku`: its component that sells least.
 
     Joining on every component would pair each order of a best seller with each recipe that uses
     it. Recipes that can never be made are dropped before their parts are gathered, so no row is
-    longer than a real basket. Of identical recipes the first takes all, so only it is kept.
+    longer than a real order. Of identical recipes the first takes all, so only it is kept.
     """
-    sales = held.groupBy("sku").agg(*named(sold="count(*)", largest_basket="max(basket_size)"))
+    sales = held.groupBy("sku").agg(*named(sold="count(*)", longest_order="max(lines_in_order)"))
     parts = lookup(recipes.withColumnRenamed("component_sku", "sku"), sales, "sku")
     usable = parts.groupBy("combo_sku").agg(
         *named(
-            anchor="min(struct(sold, sku)).sku",
-            usable="bool_and(qty_per > 0 AND sold IS NOT NULL) AND count(*) <= min(largest_basket)",
+            sku="min(struct(sold, sku)).sku",
+            usable="bool_and(qty_per > 0 AND sold IS NOT NULL) AND count(*) <= min(longest_order)",
         )
     )
     whole = (
         lookup(recipes, usable.where("usable"), "combo_sku", "inner")
-        .groupBy("combo_sku", "combo_order", F.expr("anchor AS sku"))
-        .agg(*named(parts="sort_array(collect_list(struct(component_sku AS sku, qty_per)))"))
+        .groupBy("sku", "combo_order")
+        .agg(*named(recipe="sort_array(collect_list(struct(component_sku AS sku, qty_per)))"))
     )
-    return first_per_key(whole, ["parts"], "combo_order")
+    return first_per_key(whole, ["sku", "recipe"], "combo_order")

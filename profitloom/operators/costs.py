@@ -9,8 +9,9 @@ from profitloom.functions.numbers import amount, extended, number, total
 from profitloom.functions.text import trimmed
 from profitloom.operators.keyed import first_per_key, lookup
 from profitloom.operators.orders import order_lines
-from profitloom.operators.recipes import export_sku, file_precedence, roll_up, with_inner_order
+from profitloom.operators.recipes import export_sku, file_precedence, roll_up
 from profitloom.settings import DEFAULTS, Settings
+from profitloom.sinks.scratch import materialize
 
 
 def product_costs(cost_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,17 +42,20 @@ def combo_costs(recipes: DataFrame, products: DataFrame) -> DataFrame:
     Any other component costs what the product exports say, so even circular recipes end.
     """
     listed = products.selectExpr("sku AS component_sku", "unit_cost AS listed_cost")
-    components = lookup(with_inner_order(recipes), listed, "component_sku").selectExpr(
-        "*", "IF(inner_order < combo_order, component_sku, NULL) AS inner_sku"
-    )
-    terms = components.selectExpr(
-        "combo_sku", "inner_sku", "qty_per", f"{extended('listed_cost', 'qty_per')} AS own_value"
+    nested = "inner_order < combo_order"
+    terms = materialize(
+        lookup(recipes, listed, "component_sku").selectExpr(
+            "combo_sku",
+            "component_sku",
+            "qty_per",
+            f"IF({nested}, component_sku, NULL) AS inner_sku",
+            f"IF({nested}, NULL, {extended('listed_cost', 'qty_per')}) AS value",
+        )
     )
-    counts = components.groupBy("combo_sku").agg(
+    counts = terms.groupBy("combo_sku").agg(
         *named(
             components="count(component_sku)",
-            missing_components="""count(component_sku)
-                FILTER (WHERE inner_sku IS NULL AND listed_cost IS NULL)""",
+            missing_components="count(component_sku) - count(inner_sku) - count(value)",
         )
     )
     return roll_up(terms).join(counts, "combo_sku", "left").selectExpr(
@@ -98,13 +102,18 @@ def variant_costs(variants: DataFrame, costs: DataFrame) -> DataFrame:
     return lookup(variants, costs.selectExpr("sku", "unit_cost"), "sku")
 
 
+def costed_lines(orders: DataFrame, variants: DataFrame, *carried: str) -> DataFrame:
+    """Each order line's `cogs`, null if its cost is unknown, beside the order's `carried` columns."""
+    lines = lookup(order_lines(orders, "quantity", *carried), variants, "variant_id")
+    return lines.selectExpr(*carried, f"{extended('unit_cost', 'quantity')} AS cogs")
+
+
 def with_cogs(orders: DataFrame, variants: DataFrame) -> DataFrame:
     """Orders with `cogs`, `line_count` and `uncosted_lines`. A line of unknown cost adds 0."""
-    lines = lookup(order_lines(orders, "order_id"), variants, "variant_id")
-    per_order = lines.groupBy("order_id").agg(
+    per_order = costed_lines(orders, variants, "order_id").groupBy("order_id").agg(
         *named(
-            goods=f"""struct(count(*) AS lines, count_if(unit_cost IS NULL) AS uncosted,
-                {total(extended('unit_cost', 'quantity'))} AS cost)"""
+            goods=f"""struct(
+                count(*) AS lines, count_if(cogs IS NULL) AS uncosted, {total('cogs')} AS cost)"""
         )
     )
     return orders.join(per_order, "order_id", "left").selectExpr(
@@ -117,7 +126,7 @@ def with_cogs(orders: DataFrame, variants: DataFrame) -> DataFrame:
 
 def uncosted_variants(orders: DataFrame, variants: DataFrame) -> DataFrame:
     """The sold variants that cost nothing in the books, why, and how much they sold."""
-    sold = order_lines(orders, "order_id").groupBy("variant_id").agg(
+    sold = order_lines(orders, "order_id", "quantity", "revenue").groupBy("variant_id").agg(
         *named(line_count="count(*)", orders="count(DISTINCT order_id)"),
         *sums("quantity"),
         *totals("revenue"),

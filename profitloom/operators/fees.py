@@ -93,9 +93,9 @@ def match_rates(fee_totals: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def key_exceptions(fee_totals: DataFrame, orders: DataFrame) -> DataFrame:
+def key_exceptions(ledger_keys: DataFrame, orders: DataFrame) -> DataFrame:
     """Ledger fees that the reports lose ("orphan") or count more than once ("shared")."""
-    return with_matching_orders(fee_totals, orders).where("matching_orders != 1").selectExpr(
+    return with_matching_orders(ledger_keys, orders).where("matching_orders != 1").selectExpr(
         *FEE_KEY,
         "channel",
         "IF(matching_orders = 0, 'orphan', 'shared') AS problem",

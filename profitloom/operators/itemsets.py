@@ -23,7 +23,7 @@ def frequent_sets(
     frequent pairs. Within a basket SKUs are lined up from rarest to commonest, and a set is
     reached from its rarest member, which keeps best sellers from heading long lists.
     """
-    items = materialize(basket_rows.where("sku != '' AND quantity > 0").select("order_id", "sku"))
+    items = basket_rows.where("sku != '' AND quantity > 0").select("order_id", "sku")
     support = items.groupBy("sku").agg(*named(support="count(*)")).where(f"support >= {min_orders}")
     baskets = materialize(
         lookup(items, support, "sku", "inner")

@@ -37,11 +37,12 @@ def lookup(
 ) -> DataFrame:
     """Join facts that may pile up on one key to a dimension of unknown size.
 
-    Spark broadcasts the dimension when its size allows. Otherwise it splits the partitions of
-    hot keys, but only if both sides reach the join through a shuffle of their own. A dimension
-    that was just grouped by the join key would skip that shuffle, so it is rebalanced first.
+    Spark broadcasts the dimension when its size allows, and otherwise splits the partitions of
+    hot keys among several tasks.
     """
-    return facts.join(dimension.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    columns = (f"{_reshuffled(c)} AS {c}" if c in keys else c for c in dimension.columns)
+    return facts.join(dimension.selectExpr(*columns), keys, how)
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,6 +56,15 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = others.selectExpr(*(f"{key} AS _other_{key}" for key in keys)).distinct()
-    same_key = " AND ".join(f"{key} <=> _other_{key}" for key in keys)
-    return rows.join(wanted.hint("rebalance"), F.expr(same_key), how)
+    wanted = others.selectExpr(*keys).distinct()
+    wanted = wanted.selectExpr(*(f"{_reshuffled(key)} AS _other_{key}" for key in keys))
+    return rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)
+
+
+def _reshuffled(key: str) -> str:
+    """The same value, in a form that Spark does not take for the key a table is partitioned by.
+
+    Spark splits a skewed join only if both sides reach it through a shuffle of their own, and a
+    side that was just grouped by the join key would skip that shuffle.
+    """
+    return f"greatest({key}, {key})"

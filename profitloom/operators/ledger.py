@@ -9,8 +9,8 @@ from profitloom.functions.numbers import number, total
 from profitloom.functions.text import is_among, trailing_digits, trimmed
 from profitloom.settings import DEFAULTS, Settings
 
-CHARGE = ["recorded_on", "document_code", "fee_name", "amount"]
-"""Rows that agree on these are the same charge."""
+CHARGE = ["amount", "document_code", "recorded_on", "fee_name"]
+"""Rows that agree on these are the same charge. The one that is quickest to sort by is first."""
 
 EXPORT_ORDER = "file_name, row_no"
 FEE_KEY = ["join_field", "join_key"]
@@ -39,7 +39,8 @@ def distinct_charges(coded: DataFrame) -> DataFrame:
         *named(first=f"min(struct({EXPORT_ORDER}, source, reference))", copies="count(*)")
     )
     return charges.selectExpr(
-        "first.file_name", "first.row_no", *CHARGE, "first.source", "first.reference", "copies"
+        "first.file_name", "first.row_no", "recorded_on", "document_code", "fee_name", "amount",
+        "first.source", "first.reference", "copies",
     )
 
 
@@ -67,7 +68,12 @@ def routed_charges(charges: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def fee_totals(routed: DataFrame) -> DataFrame:
-    """The signed total of each order key, under the source of its first charge."""
+    """The signed total of each order key."""
+    return routed.groupBy(*FEE_KEY).agg(*named(total_fee="sum(amount)"))
+
+
+def ledger_keys(routed: DataFrame) -> DataFrame:
+    """Each order key with its total, its number of charges and the source of the first."""
     return routed.groupBy(*FEE_KEY).agg(
         *named(
             channel=f"min_by(source, struct({EXPORT_ORDER}))",

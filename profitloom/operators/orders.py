@@ -22,6 +22,20 @@ from profitloom.settings import DEFAULTS, Settings
 SHOP = ["channel", "shop_page"]
 SHOP_DAY = ["date", *SHOP]
 
+PROFIT_COLUMNS = [
+    "order_id", "name", "order_number", *SHOP_DAY, "before_refund", "net_revenue", "refund_events",
+    "arrays_zip(line_items.variant_id, line_items.quantity) AS line_items",
+]
+"""What the profit reports need of a described order."""
+
+LINE_COLUMNS = {
+    "quantity": number("quantity[pos]"),
+    "revenue": line_value("price[pos]", "quantity[pos]"),
+    "title": "title[pos]",
+    "lines_in_order": "size(variant_id)",
+}
+"""What can be asked of an order line, besides its variant and place."""
+
 HAS_CANCELLATION_TIME = "coalesce(cancelled_on, '') != ''"
 
 # Which orders each way of excluding cancellations keeps. The books use the first.
@@ -101,23 +115,18 @@ def _tag_after(prefix: str) -> str:
     return f"get(regexp_extract_all(tags, r'{pattern}', 1), 0)"
 
 
-def order_lines(orders: DataFrame, *carried: str) -> DataFrame:
-    """One typed row per line item, with its place `pos` and the order's `carried` columns."""
-    lines = orders.selectExpr(
-        *carried,
-        "line_items.title AS titles",
-        "line_items.quantity AS quantities",
-        "line_items.price AS prices",
-        "line_items.variant_id AS variant_ids",
-    ).selectExpr("*", "posexplode(variant_ids) AS (pos, variant_id)")
-    # Reading the fields as parallel lists lets the scan skip those that a job does not use.
-    return lines.selectExpr(
-        *carried,
+def order_lines(orders: DataFrame, *columns: str) -> DataFrame:
+    """One row per line item: `variant_id`, its place `pos`, and any order or line `columns`.
+
+    The items' fields are read as parallel lists, which lets the scan skip the unused ones.
+    """
+    carried = [name for name in columns if name not in LINE_COLUMNS]
+    fields = orders.schema["line_items"].dataType.elementType.names
+    lists = orders.selectExpr(*carried, *(f"line_items.{name} AS {name}" for name in fields))
+    return lists.selectExpr("*", "posexplode(variant_id) AS (pos, variant)").selectExpr(
+        "variant AS variant_id",
         "pos",
-        "variant_id",
-        "titles[pos] AS title",
-        f"{number('quantities[pos]')} AS quantity",
-        f"{line_value('prices[pos]', 'quantities[pos]')} AS revenue",
+        *(f"{LINE_COLUMNS.get(name, name)} AS {name}" for name in columns),
     )
 
 

@@ -4,8 +4,9 @@
     net_revenue         = gross_revenue - fees
     gross_margin_amount = net_revenue - cost of goods - ad spend
 
-A refund gives back neither fees nor the cost of goods. "Priced" orders are described orders with
-their fees and cost of goods attached.
+A refund gives back neither fees nor the cost of goods. Sales, costed order lines and ad spend
+are stacked and summed in one aggregation. That needs no join between them, and keeps the rows
+that have only one of the three.
 """
 
 from __future__ import annotations
@@ -31,21 +32,19 @@ MEASURES = [
 ]
 
 
-def with_margin(rows: DataFrame, ads_spend: str = "ads_spend") -> DataFrame:
+def with_margin(rows: DataFrame) -> DataFrame:
     """Add net revenue, the margin, and the margin as a percentage of net revenue."""
+    net = amount("gross_revenue - total_fee")
     margins = rows.selectExpr(
-        "*",
-        f"{amount('gross_revenue - total_fee')} AS net_revenue",
-        f"""{amount(f"{amount('gross_revenue - total_fee')} - cogs - {ads_spend}")}
-            AS gross_margin_amount""",
+        "*", f"{net} AS net_revenue", f"{amount(f'{net} - cogs - ads_spend')} AS gross_margin_amount"
     )
     percent = rounded_ratio("gross_margin_amount", "net_revenue", 1, times=100)
     return margins.selectExpr("*", f"{percent} AS gross_margin_pct")
 
 
-def order_margins(priced: DataFrame) -> DataFrame:
-    """Each order's margin before ads, which cannot be traced to single orders."""
-    return priced.selectExpr(
+def order_margins(orders: DataFrame) -> DataFrame:
+    """The margin of orders with fees and cost of goods. Ads cannot be traced to single orders."""
+    return orders.selectExpr(
         "order_id",
         *SHOP_DAY,
         "net_revenue AS gross_revenue",
@@ -65,52 +64,64 @@ def shop_sales(orders: DataFrame, **more: str) -> DataFrame:
 
 
 def daily_pnl(
-    priced: DataFrame, social: DataFrame, marketplace: DataFrame, pins: Mapping[str, str]
+    orders_with_fees: DataFrame,
+    costed_lines: DataFrame,
+    social: DataFrame,
+    marketplace: DataFrame,
+    pins: Mapping[str, str],
 ) -> DataFrame:
     """Profit per day and shop. Only refunds move to their own day; all else stays with the sale."""
     sales = daily_sales(
-        priced, total_fee="total_fee", revenue_recorded=if_settled("before_refund"), cogs="cogs"
+        orders_with_fees, total_fee="total_fee", revenue_recorded=if_settled("before_refund")
     )
-    return _after_ads(sales, SHOP_DAY, social, marketplace, pins)
+    return _profit(SHOP_DAY, costed_lines, *_with_spend(sales, social, marketplace, pins))
 
 
 def lifetime_pnl(
-    priced: DataFrame, social: DataFrame, marketplace: DataFrame, pins: Mapping[str, str]
+    orders_with_fees: DataFrame,
+    costed_lines: DataFrame,
+    social: DataFrame,
+    marketplace: DataFrame,
+    pins: Mapping[str, str],
 ) -> DataFrame:
     """Profit per shop over all history. Here `revenue_recorded` is after refunds."""
-    sales = shop_sales(
-        priced, total_fee="total_fee", revenue_recorded=if_settled("net_revenue"), cogs="cogs"
-    )
-    shops = _after_ads(sales, SHOP, social, marketplace, pins)
+    entries = _with_spend(_sales_and_fees(orders_with_fees), social, marketplace, pins)
+    shops = _profit(SHOP, costed_lines, *entries)
     return shops.selectExpr("*", "gross_margin_amount AS net_profit_after_ads")
 
 
-def _after_ads(
-    sales: DataFrame,
-    keys: list[str],
-    social: DataFrame,
-    marketplace: DataFrame,
-    pins: Mapping[str, str],
+def pnl_before_ads(
+    orders_with_fees: DataFrame, costed_lines: DataFrame, ad_days: DataFrame
 ) -> DataFrame:
-    """Stack sales and spend and sum them, which keeps rows that have only one of the two."""
+    """Margin per shop without ads, with the social spend shown beside it as one total."""
+    sales = _sales_and_fees(orders_with_fees).selectExpr("*", "0 AS ads_spend")
+    shops = _profit(SHOP, costed_lines, sales).drop("revenue_recorded", "ads_spend")
+    return shops.withColumn("unallocated_ads_spend", ad_days.selectExpr(total("spend")).scalar())
+
+
+def _sales_and_fees(orders: DataFrame) -> DataFrame:
+    return shop_sales(orders, total_fee="total_fee", revenue_recorded=if_settled("net_revenue"))
+
+
+def _with_spend(
+    sales: DataFrame, social: DataFrame, marketplace: DataFrame, pins: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
     if needs_revenue(pins):
         sales = materialize(sales)
-    spend = allocate(sales, social, marketplace, pins)
-    rows = sales.unionByName(spend, allowMissingColumns=True).groupBy(*keys).agg(
+    return sales, allocate(sales, social, marketplace, pins)
+
+
+def _profit(keys: list[str], costed_lines: DataFrame, *entries: DataFrame) -> DataFrame:
+    stacked = costed_lines.where("channel IS NOT NULL")
+    for more in entries:
+        stacked = stacked.unionByName(more, allowMissingColumns=True)
+    rows = stacked.groupBy(*keys).agg(
         *named(orders="coalesce(sum(orders), 0)"),
         *totals("gross_revenue", "total_fee", "revenue_recorded", "cogs", "ads_spend"),
     )
     return with_margin(rows).selectExpr(*keys, *MEASURES)
 
 
-def pnl_before_ads(priced: DataFrame, ad_days: DataFrame) -> DataFrame:
-    """Margin per shop without ads, with the social spend shown beside it as one total."""
-    shops = with_margin(shop_sales(priced, total_fee="total_fee", cogs="cogs"), ads_spend="0")
-    return shops.selectExpr(
-        *SHOP, "orders", "gross_revenue", "total_fee", "net_revenue", "cogs", *MARGIN
-    ).withColumn("unallocated_ads_spend", ad_days.selectExpr(total("spend")).scalar())
-
-
 def period_rollup(daily: DataFrame, as_of: dt.date, trailing_days: Sequence[int]) -> DataFrame:
     """Daily profit summed by month, year and trailing period, for shops, channels and all."""
     age = f"datediff({date_literal(as_of)}, date)"
@@ -136,7 +147,7 @@ def period_rollup(daily: DataFrame, as_of: dt.date, trailing_days: Sequence[int]
 
 
 def product_pnl(sold: DataFrame, costs: DataFrame, combo_names: DataFrame) -> DataFrame:
-    """Sales and margin per day, shop and product, from reassembled order lines.
+    """Sales and margin per day, shop and product, from the entries of reassembled orders.
 
     Revenue is at list price. Discounts, refunds, fees and ads belong to whole orders or shops,
     so this table does not add up to the others.
@@ -149,7 +160,7 @@ def product_pnl(sold: DataFrame, costs: DataFrame, combo_names: DataFrame) -> Da
     products = labelled.groupBy(*SHOP_DAY, "product", "sku").agg(
         *sums("quantity", "revenue"), *named(cogs=total(extended("unit_cost", "quantity")))
     )
-    margins = products.selectExpr("*", "revenue - cogs AS gross_margin_amount")
+    margins = products.where("quantity > 0").selectExpr("*", "revenue - cogs AS gross_margin_amount")
     percent = "try_divide(100 * double(gross_margin_amount), double(revenue))"
     return margins.selectExpr(
         "*", f"IF(round(revenue, 8) = 0, 0, {_round_share(percent, 9, 1)}) AS gross_margin_pct"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from profitloom.functions.columns import named
-from profitloom.functions.numbers import amount, extended, number, total
+from profitloom.functions.numbers import amount, number, total
 from profitloom.functions.text import trimmed
 from profitloom.operators.keyed import lookup
 from profitloom.settings import DEFAULTS, Settings
@@ -14,6 +14,8 @@ from profitloom.sinks.scratch import materialize
 FILL_BLOCK_ROWS = 65_536
 LEVELS_PER_PASS = 4
 
+RECIPE = ["combo_sku", "component_sku", "qty_per", "file_name"]
+
 LOAD_ORDER = "struct(-unix_micros(modified_at) AS age, file_name)"
 """Sorts export files as they are loaded: newest first, then by name."""
 
@@ -77,7 +79,7 @@ def combo_recipes(filled_rows: DataFrame, settings: Settings = DEFAULTS) -> Data
     """One row per combo and component, each recipe taken whole from the file that wins.
 
     An empty recipe is one row with a null component. `combo_order` sorts combos by the first
-    file that names them, then by SKU.
+    file that names them, then by SKU. `inner_order` is the component's, if it is a combo too.
     """
     rows = filled_rows.selectExpr(
         f"{export_sku('combo_sku')} AS combo_sku",
@@ -92,18 +94,15 @@ def combo_recipes(filled_rows: DataFrame, settings: Settings = DEFAULTS) -> Data
     files = rows.groupBy("combo_sku").agg(
         *named(
             winner="max(struct(precedence, component_sku IS NOT NULL AS has_components))",
-            first_file="min(load_order)",
+            combo_order="struct(min(load_order) AS first_file, combo_sku)",
         )
     )
     chosen = lookup(entries, files, "combo_sku", "inner").where(
         "precedence = winner.precedence AND (component_sku IS NOT NULL) = winner.has_components"
     )
-    return chosen.selectExpr(
-        "combo_sku",
-        "component_sku",
-        "qty_per",
-        "precedence.file_name",
-        "struct(first_file, combo_sku) AS combo_order",
+    inner = files.selectExpr("combo_sku AS component_sku", "combo_order AS inner_order")
+    return lookup(chosen, inner, "component_sku").selectExpr(
+        "combo_sku", "component_sku", "qty_per", "precedence.file_name", "combo_order", "inner_order"
     )
 
 
@@ -117,38 +116,55 @@ def combo_names(filled_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return names.groupBy("combo_sku").agg(*named(combo_name="max_by(combo_name, precedence)"))
 
 
-def with_inner_order(recipes: DataFrame) -> DataFrame:
-    """Recipes with `inner_order`: the component's own `combo_order` if it is a combo, else null."""
-    combos = recipes.selectExpr("combo_sku AS component_sku", "combo_order AS inner_order")
-    return lookup(recipes, combos.distinct(), "component_sku")
-
-
 def roll_up(terms: DataFrame) -> DataFrame:
-    """Each combo's `value` and nesting `depth`, working outwards from the innermost combos.
+    """Each combo's `value` and nesting `depth`. A combo on or above a cycle has a null depth.
 
-    A term adds either a fixed `own_value` to its `combo_sku`, or `qty_per` times the value of the
-    combo `inner_sku`. Every level is one join and one sum over the terms, so the work does not
-    depend on how many chains there are. A combo on or above a cycle keeps a null depth.
+    A term adds its `value` to its `combo_sku`, plus `qty_per` times the value of the combo
+    `inner_sku` if it has one. `terms` is read several times and should be a stored table.
+
+    This is tree contraction (Miller and Reif, FOCS 1985): an inner combo is substituted into the
+    terms that use it once it waits for at most one combo itself. That never adds a row, however
+    many chains there are, and it works off long chains in logarithmically many passes.
     """
-    terms = materialize(terms)
-    state = terms.groupBy("combo_sku").agg(
-        *named(value=total("own_value"), depth="IF(count(inner_sku) = 0, 1, NULL)")
+    terms = terms.selectExpr(
+        "combo_sku",
+        "inner_sku",
+        f"{amount('coalesce(value, 0)')} AS value",
+        "double(qty_per) AS units",
+        "1 AS levels_down",
+        "1 AS depth",
     )
-    levels = 1
+    was_waiting = None
     while True:
-        for _ in range(LEVELS_PER_PASS):
-            inner = state.selectExpr("combo_sku AS inner_sku", "value", "depth")
-            state = lookup(terms, inner, "inner_sku").groupBy("combo_sku").agg(
-                *named(
-                    value=total(f"IF(inner_sku IS NULL, own_value, {extended('value', 'qty_per')})"),
-                    depth="IF(count(depth) = count(inner_sku), 1 + coalesce(max(depth), 0), NULL)",
-                )
+        terms = materialize(_substitute(terms))
+        waiting = terms.where("inner_sku IS NOT NULL")
+        if waiting.isEmpty() or (now_waiting := waiting.count()) == was_waiting:
+            return terms.groupBy("combo_sku").agg(
+                *named(value=total("value"), depth="IF(count(inner_sku) = 0, max(depth), NULL)")
             )
-        levels += LEVELS_PER_PASS
-        state = materialize(state)
-        waiting, deepest = state.selectExpr("count_if(depth IS NULL)", "max(depth)").first()
-        if not waiting or deepest != levels:
-            return state
+        was_waiting = now_waiting
+
+
+def _substitute(terms: DataFrame) -> DataFrame:
+    combos = terms.groupBy("combo_sku").agg(
+        *named(
+            waits_for="count(inner_sku)",
+            known=f"struct({total('value')} AS value, max(depth) AS depth)",
+            next="max(struct(inner_sku, units, levels_down))",
+        )
+    )
+    ready = combos.where("waits_for <= 1").selectExpr("combo_sku AS inner_sku", "known", "next")
+    waiting = terms.where("inner_sku IS NOT NULL")
+    for _ in range(LEVELS_PER_PASS):
+        waiting = lookup(waiting, ready, "inner_sku").selectExpr(
+            "combo_sku",
+            "IF(known IS NULL, inner_sku, next.inner_sku) AS inner_sku",
+            f"""{amount(f"value + coalesce({amount('units * known.value')}, 0)")} AS value""",
+            "units * coalesce(next.units, 1) AS units",
+            "try_add(levels_down, coalesce(next.levels_down, 0)) AS levels_down",
+            "greatest(depth, try_add(levels_down, known.depth)) AS depth",
+        )
+    return terms.where("inner_sku IS NULL").unionByName(waiting)
 
 
 def leaf_products(recipes: DataFrame) -> DataFrame:
@@ -158,14 +174,14 @@ def leaf_products(recipes: DataFrame) -> DataFrame:
     rows than the result.
     """
     edges = materialize(
-        with_inner_order(recipes).selectExpr(
+        recipes.selectExpr(
             "combo_sku",
             "IF(inner_order IS NULL, component_sku, NULL) AS leaf_sku",
             "IF(inner_order IS NULL, NULL, component_sku) AS inner_sku",
             "qty_per",
         )
     )
-    combos = roll_up(edges.selectExpr("*", f"{amount('0')} AS own_value"))
+    combos = roll_up(edges.selectExpr("combo_sku", "inner_sku", "0 AS value", "1 AS qty_per"))
     finite = lookup(edges, combos.where("depth IS NOT NULL"), "combo_sku", "left_semi")
     leaves = direct = finite.where("leaf_sku IS NOT NULL").selectExpr(
         "combo_sku", "leaf_sku", "double(qty_per) AS units", "1 AS depth"

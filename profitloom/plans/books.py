@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,10 +55,32 @@ class Books:
         """The same books with more tables given."""
         return Books(self.spark, self.data_dir, self.settings, **(self._given | tables))
 
-    def keeping(self, *names: str) -> Books:
-        """The same books with independent tables computed now, once, for all later steps."""
-        writes = [lambda name=name: materialize(getattr(self, name)) for name in names]
-        return self.using(**dict(zip(names, concurrently(self.spark, *writes))))
+    def keeping(self, *whole: str, **trimmed: Sequence[str]) -> Books:
+        """The same books with some tables computed now, side by side, for all later steps.
+
+        A keyword lists the only columns of that table that the job goes on to use.
+        """
+        wanted = {name: ["*"] for name in whole} | trimmed
+        names = [name for name in wanted if name not in self._given]
+
+        def keep(name: str) -> DataFrame:
+            return materialize(getattr(self, name).selectExpr(*wanted[name]))
+
+        kept = concurrently(self.spark, *(partial(keep, name) for name in names))
+        return self.using(**dict(zip(names, kept)))
+
+    def ready_for_profit(self, *also: str) -> Books:
+        """Keep the tables that a profit report reads more than once, and `also` some others."""
+        return self.keeping(
+            "variant_costs",
+            *also,
+            orders=orders.PROFIT_COLUMNS,
+            routed_charges=[*ledger.FEE_KEY, "fee_name", "amount"],
+        )
+
+    def ready_for_products(self) -> Books:
+        """Keep the tables that the product report reads more than once."""
+        return self.keeping("costs", "baskets", "recipes", "combo_names")
 
     # Orders
 
@@ -89,7 +112,7 @@ class Books:
 
     @cached_property
     def recipes(self) -> DataFrame:
-        return materialize(recipes.combo_recipes(self.filled_combo_rows, self.settings))
+        return recipes.combo_recipes(self.filled_combo_rows, self.settings)
 
     @cached_property
     def combo_names(self) -> DataFrame:
@@ -130,6 +153,10 @@ class Books:
     def fee_totals(self) -> DataFrame:
         return ledger.fee_totals(self.routed_charges)
 
+    @cached_property
+    def ledger_keys(self) -> DataFrame:
+        return ledger.ledger_keys(self.routed_charges)
+
     @cached_property
     def named_fee_totals(self) -> DataFrame:
         return ledger.fee_totals_by_name(self.routed_charges)
@@ -175,36 +202,31 @@ class Books:
     # Profit
 
     @cached_property
-    def priced_orders(self) -> DataFrame:
-        return fees.with_fees(costs.with_cogs(self.orders, self.variant_costs), self.fee_totals)
+    def costed_lines(self) -> DataFrame:
+        return costs.costed_lines(self.orders, self.variant_costs, *orders.SHOP_DAY)
 
     @cached_property
     def daily_pnl(self) -> DataFrame:
-        return pnl.daily_pnl(
-            self.priced_orders, self.social_days, self.marketplace_days, self.settings.pinned_pages
-        )
+        spend = self.social_days, self.marketplace_days, self.settings.pinned_pages
+        return pnl.daily_pnl(self.orders_with_fees, self.costed_lines, *spend)
 
     @cached_property
-    def daily_fee_mix(self) -> DataFrame:
-        return fees.fee_mix(self.orders, self.named_fee_totals, orders.SHOP_DAY)
+    def lifetime_pnl(self) -> DataFrame:
+        spend = self.social_totals, self.marketplace_totals, self.settings.pinned_pages
+        return pnl.lifetime_pnl(self.orders_with_fees, self.costed_lines, *spend)
 
     @cached_property
-    def lifetime_pnl(self) -> DataFrame:
-        return pnl.lifetime_pnl(
-            self.priced_orders,
-            self.social_totals,
-            self.marketplace_totals,
-            self.settings.pinned_pages,
-        )
+    def daily_fee_mix(self) -> DataFrame:
+        return fees.fee_mix(self.orders, self.named_fee_totals, orders.SHOP_DAY)
 
     @cached_property
-    def reassembled_lines(self) -> DataFrame:
-        baskets = bundles.sku_baskets(self.orders, self.variants, *orders.SHOP_DAY)
-        return bundles.reassemble(baskets, self.recipes, *orders.SHOP_DAY)
+    def baskets(self) -> DataFrame:
+        return bundles.sku_baskets(self.orders, self.variants, *orders.SHOP_DAY)
 
     @cached_property
     def product_pnl(self) -> DataFrame:
-        return pnl.product_pnl(self.reassembled_lines, self.costs, self.combo_names)
+        sold = bundles.reassembly_entries(self.baskets, self.recipes, *orders.SHOP_DAY)
+        return pnl.product_pnl(sold, self.costs, self.combo_names)
 
     # Reconciliation
 

@@ -9,6 +9,8 @@ from profitloom.operators import bundles, itemsets, recipes
 from profitloom.plans.books import Books
 from profitloom.settings import DEFAULTS, Settings
 
+_BASKET = ["order_id", "sku", "title", "quantity", "revenue"]
+
 
 def combo_group_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bundle sheet row, with the SKU and name that only one row of its group carries."""
@@ -18,8 +20,7 @@ def combo_group_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combo_bom_scan(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each bundle's components and quantities, and the export that they come from."""
-    rows = recipes.combo_recipes(Books(spark, data_dir).filled_combo_rows, settings)
-    return reported(rows.drop("combo_order"))
+    return reported(Books(spark, data_dir, settings).recipes, *recipes.RECIPE)
 
 
 def combo_name_dim(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -34,17 +35,16 @@ def combo_explosion(spark: SparkSession, data_dir: str, *, settings: Settings =
 
 def order_sku_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's lines, collapsed to one row per SKU."""
-    books = Books(spark, data_dir)
-    return reported(bundles.sku_baskets(books.orders, books.variants))
+    return reported(Books(spark, data_dir).baskets, *_BASKET)
 
 
 def combo_reassembly(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each order as the bundles and single products that were really sold."""
-    books = Books(spark, data_dir, settings)
-    baskets = bundles.sku_baskets(books.orders, books.variants)
-    return reported(bundles.reassemble(baskets, books.recipes).drop("title"))
+    books = Books(spark, data_dir, settings).keeping("recipes", baskets=[*_BASKET, "lines_in_order"])
+    entries = bundles.reassembly_entries(books.baskets, books.recipes)
+    return reported(bundles.reassembled_orders(entries))
 
 
 def bundle_candidates(
@@ -52,5 +52,5 @@ def bundle_candidates(
 ) -> DataFrame:
     """Sets of two or three SKUs often bought together, and whether they are a bundle already."""
     books = Books(spark, data_dir, settings)
-    baskets = bundles.sku_baskets(books.orders, books.variants)
-    return itemsets.frequent_sets(baskets, books.recipes, min_orders)
+    books = books.keeping("recipes", baskets=["order_id", "sku", "quantity"])
+    return itemsets.frequent_sets(books.baskets, books.recipes, min_orders)

@@ -31,7 +31,7 @@ def fees_by_key(
     """
     books = Books(spark, data_dir, settings).keeping("charges")
     return Output(spark, out_dir).publish(
-        fees_by_key=books.fee_totals,
+        fees_by_key=books.ledger_keys,
         fees_by_key_and_type=books.named_fee_totals,
         expense_file_audit=ledger.file_audit(books.input("expense_rows"), books.charges, settings),
     )

@@ -69,7 +69,7 @@ def fee_key_exceptions(
 ) -> DataFrame:
     """The ledger fees that the profit reports lose or count more than once."""
     books = Books(spark, data_dir, settings)
-    return reported(fees.key_exceptions(books.fee_totals, books.current_orders))
+    return reported(fees.key_exceptions(books.ledger_keys, books.current_orders))
 
 
 def fee_estimate_unsettled(

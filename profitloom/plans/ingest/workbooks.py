@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from profitloom.functions.columns import reported
 from profitloom.operators import ledger
 from profitloom.operators.keyed import without_keys_in
+from profitloom.operators.recipes import RECIPE
 from profitloom.plans.books import Books
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
@@ -68,7 +69,7 @@ def expense_ledger_merge(
     added = materialize(without_keys_in(offered, stored, ledger.CHARGE))
     store.upsert(added)
     out.publish(
-        ledger_totals=books.using(charges=stored.unionByName(added)).fee_totals,
+        ledger_totals=books.using(charges=stored.unionByName(added)).ledger_keys,
         expense_workbook_audit=export_audit(sheets, EXPENSES),
     )
     return reported(ledger.merge_effect(stored, added, settings))
@@ -89,10 +90,9 @@ def cost_workbook_import(
     )
     return concurrently(
         spark,
+        lambda: out.publish(workbook_costs=books.costs),
         lambda: out.publish(
-            workbook_costs=books.costs, workbook_recipes=books.recipes.drop("combo_order")
-        ),
-        lambda: out.publish(
+            workbook_recipes=books.recipes.selectExpr(*RECIPE),
             workbook_combo_names=books.combo_names,
             cost_workbook_audit=export_audit(sheets, PRODUCTS).union(export_audit(sheets, COMBOS)),
         ),

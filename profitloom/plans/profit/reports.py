@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from profitloom.functions.columns import reported
 from profitloom.functions.dates import date_literal
-from profitloom.operators import fees, pnl
+from profitloom.operators import costs, fees, pnl
 from profitloom.operators.orders import SHOP, recent
 from profitloom.plans.books import Books
-from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
 
@@ -31,11 +30,8 @@ def daily_pnl(
 
 
 def publish_daily_pnl(books: Books, out: Output) -> DataFrame:
-    return concurrently(
-        books.spark,
-        lambda: out.publish(daily_pnl=books.daily_pnl, by_date=True),
-        lambda: out.publish(fee_mix=books.daily_fee_mix, by_date=True),
-    )[0]
+    books = books.ready_for_profit("social_days", "marketplace_days")
+    return out.publish(daily_pnl=books.daily_pnl, fee_mix=books.daily_fee_mix, by_date=True)
 
 
 def largest_first(shops: DataFrame) -> DataFrame:
@@ -49,13 +45,11 @@ def channel_pnl(
 
     Publishes `channel_pnl`, largest revenue first, and its fees by kind in `channel_fee_mix`.
     """
-    books, out = Books(spark, data_dir, settings), Output(spark, out_dir)
-    fee_mix = fees.fee_mix(books.orders, books.named_fee_totals, SHOP)
-    return concurrently(
-        spark,
-        lambda: out.publish(channel_pnl=largest_first(books.lifetime_pnl)),
-        lambda: out.publish(channel_fee_mix=fee_mix),
-    )[0]
+    books = Books(spark, data_dir, settings).ready_for_profit("social_totals", "marketplace_totals")
+    return Output(spark, out_dir).publish(
+        channel_pnl=largest_first(books.lifetime_pnl),
+        channel_fee_mix=fees.fee_mix(books.orders, books.named_fee_totals, SHOP),
+    )
 
 
 def product_pnl(
@@ -65,7 +59,7 @@ def product_pnl(
 
     Publishes `product_pnl`, readable by date range.
     """
-    products = Books(spark, data_dir, settings).product_pnl
+    products = Books(spark, data_dir, settings).ready_for_products().product_pnl
     return Output(spark, out_dir).publish(product_pnl=products, by_date=True)
 
 
@@ -76,7 +70,9 @@ def order_profit(
 
     Publishes `order_profit`, readable by date range.
     """
-    margins = pnl.order_margins(Books(spark, data_dir, settings).priced_orders)
+    books = Books(spark, data_dir, settings).ready_for_profit()
+    costed = costs.with_cogs(books.orders, books.variant_costs)
+    margins = pnl.order_margins(fees.with_fees(costed, books.fee_totals))
     return Output(spark, out_dir).publish(order_profit=margins, by_date=True)
 
 
@@ -97,8 +93,9 @@ def recent_channel_report(
     ad_days = recent(books.ad_days, as_of, days)
     if days is not None:
         ad_days = ad_days.where(f"date <= {date_literal(as_of)}")
-    priced = books.using(orders=recent(books.orders, as_of, days)).priced_orders
-    report = largest_first(pnl.pnl_before_ads(priced, ad_days))
+    books.orders = recent(books.orders, as_of, days)
+    books = books.ready_for_profit()
+    report = largest_first(pnl.pnl_before_ads(books.orders_with_fees, books.costed_lines, ad_days))
     return Output(spark, out_dir).publish(recent_channel_report=report)
 
 
@@ -111,12 +108,13 @@ def pnl_period_rollup(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Profit by month, year and recent days, for shops, channels and the whole business."""
-    daily = Books(spark, data_dir, settings).daily_pnl
-    return reported(pnl.period_rollup(daily, as_of, trailing_days))
+    books = Books(spark, data_dir, settings).ready_for_profit("social_days", "marketplace_days")
+    return reported(pnl.period_rollup(books.daily_pnl, as_of, trailing_days))
 
 
 def top_products_by_shop(
     spark: SparkSession, data_dir: str, *, size: int = 10, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each shop's most profitable products and bundles of each month."""
-    return reported(pnl.top_products(Books(spark, data_dir, settings).product_pnl, size))
+    products = Books(spark, data_dir, settings).ready_for_products().product_pnl
+    return reported(pnl.top_products(products, size))

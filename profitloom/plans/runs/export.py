@@ -141,8 +141,9 @@ def _load(books: Books) -> tuple[Books, dict[str, str]]:
             return getattr(books.using(**{source: empty_input(spark, source)}), table)
 
     def essential() -> Books:
-        kept = books.keeping("orders", "costs", "variants", "routed_charges")
-        return kept.using(recipes=books.recipes)
+        return books.keeping(
+            "costs", "orders", "baskets", "recipes", "combo_names", "variants", "routed_charges"
+        )
 
     kept, *tables = concurrently(
         spark, essential, *(partial(optional, *pair) for pair in OPTIONAL_INPUTS.items())

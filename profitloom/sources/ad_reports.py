@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from profitloom.functions.dates import iso_date
 from profitloom.functions.numbers import counter, list_total, number
-from profitloom.functions.text import csv_fields, trimmed
+from profitloom.functions.text import csv_field_count, csv_fields, csv_figure, trimmed
 
 # Labels and column headers, as the marketplace writes them.
 SHOP_LABEL = "Tên gian hàng,"
@@ -19,6 +19,7 @@ AD_REVENUE = "Doanh thu"
 
 PREAMBLE_LINES = 10
 
+_WITHOUT_BYTE_ORDER_MARK = "IF(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content)"
 _DAY = r"(\d\d)/(\d\d)/(\d{4})"
 _PERIOD = rf"r'^{PERIOD_LABEL}{_DAY}\s*-\s*{_DAY}\z'"
 
@@ -26,7 +27,7 @@ _PERIOD = rf"r'^{PERIOD_LABEL}{_DAY}\s*-\s*{_DAY}\z'"
 def parse_reports(files: DataFrame) -> DataFrame:
     """Each CSV at most one folder deep, with its shop, dates and `status`.
 
-    An accepted file has status "ok", its `header` fields and its `records`. Any other status is
+    An accepted file has status "ok", its `header` fields and the lines below as `records`. Any other status is
     the first reason to reject it. A file's name is no guide to its content and is never used.
     """
     header_at = f"array_position(transform(lines, l -> startswith(l, '{HEADER_START}')), true)"
@@ -40,13 +41,12 @@ def parse_reports(files: DataFrame) -> DataFrame:
         WHEN NOT is_valid_utf8(text) OR exists(table_lines, l -> {open_quote}) THEN 'bad_table'
         WHEN NOT array_contains(header, '{COST}') THEN 'no_cost_column'
         ELSE 'ok' END"""
-    records = f"""transform(
-        filter(table_lines, (l, i) -> i > 0 AND l RLIKE r'\\P{{IsWhite_Space}}'),
-        l -> {csv_fields('l')})"""
+    records = r"filter(table_lines, (l, i) -> i > 0 AND l RLIKE r'\P{IsWhite_Space}')"
+    costs = f"transform(records, record -> {csv_figure('record', 'cost_at')})"
     return (
         files.where(r"path RLIKE r'^([^/]*/)?[^/]*\.csv\z'")
-        .selectExpr("path", "string(content) AS text")
-        .selectExpr("*", r"split(regexp_replace(text, r'^\x{FEFF}', ''), r'\r?\n') AS lines")
+        .selectExpr("path", f"string({_WITHOUT_BYTE_ORDER_MARK}) AS text")
+        .selectExpr("*", r"split(replace(text, '\r\n', '\n'), '\n') AS lines")
         .selectExpr(
             "path",
             "text",
@@ -67,12 +67,12 @@ def parse_reports(files: DataFrame) -> DataFrame:
         .selectExpr(
             "path",
             f"""inline(array(struct(status, shop_name, date_from, date_to, header,
+                int(array_position(header, '{COST}')) AS cost_at,
                 IF(status = 'ok', {records}, NULL) AS records)))""",
         )
         .selectExpr(
-            "*",
-            f"""IF(status = 'ok', {list_total('records', 'record', number(_under(COST)))}, NULL)
-                AS spend_before_vat""",
+            "* EXCEPT (cost_at)",
+            f"IF(status = 'ok', {list_total(costs, 'cost', number('cost'))}, NULL) AS spend_before_vat",
         )
     )
 
@@ -86,7 +86,8 @@ def report_audit(reports: DataFrame) -> DataFrame:
         "date_from",
         "date_to",
         "bigint(array_size(records)) AS row_count",
-        "bigint(array_size(filter(records, record -> size(record) < size(header)))) AS short_rows",
+        f"""bigint(array_size(filter(records, line -> {csv_field_count('line')} < size(header))))
+            AS short_rows""",
         "spend_before_vat",
     )
 
@@ -101,9 +102,9 @@ def rejected_reports(reports: DataFrame) -> DataFrame:
 def campaign_lines(reports: DataFrame) -> DataFrame:
     """One row per campaign line of each accepted file. A line that was cut off stays, flagged."""
     lines = reports.selectExpr(
-        "path", "shop_name", "date_from AS date", "header", "posexplode(records) AS (pos, record)"
+        "path", "shop_name", "date_from AS date", "header", "posexplode(records) AS (pos, line)"
     )
-    return lines.selectExpr(
+    return lines.selectExpr("*", f"{csv_fields('line')} AS record").selectExpr(
         "path",
         "pos + 1L AS row_no",
         "shop_name",
