@@ -43,7 +43,7 @@ def expense_ledger_scan(spark: SparkSession, data_dir: str, out_dir: str | None
     reason it was skipped.
     """
     sheets = _decode_once(Books(spark, data_dir), EXPENSES)
-    charges = ledger.coded_rows(export_rows(sheets, EXPENSES))
+    charges = ledger.coded_rows(export_rows(sheets, EXPENSES, file_name="path"))
     return Output(spark, out_dir).publish(
         workbook_expenses=charges.withColumnRenamed("file_name", "path"),
         expense_workbook_audit=export_audit(sheets, EXPENSES),

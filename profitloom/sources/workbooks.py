@@ -75,11 +75,13 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
     )
 
 
-def export_rows(sheets: DataFrame, export: Export) -> DataFrame:
+def export_rows(
+    sheets: DataFrame, export: Export, file_name: str = "substring_index(path, '/', -1)"
+) -> DataFrame:
     """The rows of all usable files of one kind, shaped like the stored rows of that kind."""
     usable = sheets.where(f"{export.matches} AND row_no > 0 AND size({export.missing_headers}) = 0")
     columns = (f"{export.cell(name)} AS {name}" for name in (*export.required, *export.optional))
-    return usable.selectExpr("path AS file_name", "modified_at", "row_no", *columns)
+    return usable.selectExpr(f"{file_name} AS file_name", "modified_at", "row_no", *columns)
 
 
 def export_audit(sheets: DataFrame, export: Export) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from profitloom.session import start_session
+from tests.builders import ad_day, ad_report, charge, costs, line, order, product, refund
 from tests.support import DataFolder
 
 
@@ -15,7 +16,8 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             # Far from both UTC and the business's zone, so that relying on it shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -40,3 +42,35 @@ def folder(spark, tmp_path) -> DataFolder:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def small_shop(folder) -> DataFolder:
+    """Three orders with a refund, fees and ads, small enough to work out by hand."""
+    folder.add(
+        "order_feed",
+        order(
+            1, 300, created_on="2026-06-01T16:59:59Z", total_discounts="30", line_items=[line(1, 3)],
+            refunds=[refund(90, "2026-06-03T01:00:00Z")],
+        ),
+        order(
+            2, 200, created_on="2026-06-01T17:00:00Z", status="cancelled",
+            line_items=[line(2, 1, 200)],
+        ),
+        order(3, source_name="facebook", tags="page_id_9, page_Kelvuna", line_items=[line(1)]),
+    )
+    folder.add("product_feed", product(A=1, B=2))
+    folder.add("cost_rows", *costs(A=40, B=120))
+    folder.add(
+        "expense_rows",
+        charge("M1", 20),
+        charge("M1", 7, fee_name="Payment"),
+        charge("M1", "20.00", file_name="later export"),
+        charge("X", 0, "facebook", reference="SON1003"),
+    )
+    folder.add("ad_insights", ad_day("a", "2026-06-01", 25), ad_day("a", "2026-06-02", 10))
+    return folder.add(
+        "ad_report_files",
+        {"path": "early.csv", "content": ad_report(rows=[[1, "Candles", 40]])},
+        {"path": "final.csv", "content": ad_report(rows=[[1, "Candles", 50]])},
+    )

@@ -8,11 +8,14 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -116,6 +119,28 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, name: str) -> No
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 
 
+class Stopped(Exception):
+    """Stands for a run that is killed."""
+
+
+@contextmanager
+def stopped_while_writing(table: str) -> Iterator[None]:
+    """Expect the enclosed run to die while it writes `table`, leaving an unfinished folder."""
+    write = DataFrameWriter.parquet
+
+    def die(writer: DataFrameWriter, path: str) -> None:
+        if Path(path).parent.name != table:
+            return write(writer, path)
+        Path(path).mkdir(parents=True)
+        # A half-written file, made up for the test.
+        (Path(path) / "part-00000.parquet").write_bytes(b"PAR1")
+        raise Stopped(f"stopped in {table}")
+
+    with mock.patch.object(DataFrameWriter, "parquet", die):
+        with pytest.raises((Stopped, StreamingQueryException), match=f"stopped in {table}"):
+            yield
+
+
 @contextmanager
 def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in conf}

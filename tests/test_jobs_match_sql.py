@@ -1,15 +1,21 @@
-"""Every job that has a DuckDB statement gives that statement's rows on the generated data."""
+"""Every job that has a DuckDB statement gives that statement's rows."""
 
 import pytest
 
 from profitloom.jobs import JOBS
 from profitloom.plans.sql_checks import sql_files
-from tests.support import assert_matches_sql
+from tests.odd_rows import fill_with_odd_rows
+from tests.support import DataFolder, assert_matches_sql
 
-CHECKED = sorted(set(JOBS) & set(sql_files()))
 
+@pytest.fixture(scope="module", params=["generated", "odd", "empty"])
+def data_dir(request, spark, test_data, tmp_path_factory) -> str:
+    if request.param == "generated":
+        return str(test_data / "sf0.01")
+    folder = DataFolder(tmp_path_factory.mktemp(request.param))
+    return (fill_with_odd_rows(folder, seed=1) if request.param == "odd" else folder).path
 
-@pytest.mark.parametrize("name", CHECKED)
-def test_on_generated_data(spark, test_data, name):
-    data_dir = test_data / "sf0.01"
-    assert_matches_sql(JOBS[name](spark, str(data_dir)), data_dir, name)
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) & set(sql_files())))
+def test_job_matches_sql(spark, data_dir, name):
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
