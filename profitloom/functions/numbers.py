@@ -70,15 +70,13 @@ def rounded_ratio(
 ) -> str:
     """`times * numerator / denominator` as a double, rounded half-even from the exact quotient.
 
-    Dividing first would round twice, and a quotient just beside a tie would land on it. The
-    remainder of a whole-number division tells the two apart.
+    Any division rounds, and could put a quotient that is just beside a tie onto it. So dividing
+    only finds the nearest tie, and an exact multiplication says on which side the quotient lies.
     """
     unit = 10**places
-    top, bottom = f"abs({amount(numerator)} * {times * unit})", f"abs({amount(denominator)})"
-    whole, rest = f"({top} div {bottom})", f"({top} % {bottom})"
-    step_up = f"CASE sign({rest} * 2 - {bottom}) WHEN 1 THEN 1 WHEN 0 THEN {whole} % 2 ELSE 0 END"
-    sign = f"int(sign({numerator}) * sign({denominator}))"
-    unrounded = f"double({numerator}) * {times} / double({denominator})"
-    return f"""CASE WHEN {denominator} = 0 THEN {if_zero}
-        WHEN abs({unrounded}) > 1e15 THEN {unrounded}
-        ELSE {sign} * ({whole} + {step_up}) / {unit}D END"""
+    tie = f"(rint(try_divide(double({numerator}) * {times * unit}, {denominator}) - 0.5) + 0.5)"
+    # Both sides are scaled up because Spark keeps only six decimals of a wide product.
+    excess = f"""{amount(numerator)} * {times * unit * 1000}
+        - {amount(denominator)} * 1000 * try_cast({tie} AS decimal(16,1))"""
+    side = f"coalesce(sign({excess}) * sign({denominator}), 0)"
+    return f"coalesce((rint({tie} + {side} / 4) + 0) / {unit}, {if_zero})"

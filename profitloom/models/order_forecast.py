@@ -22,6 +22,9 @@ LEVEL_HALF_LIFE_DAYS = 42
 BASELINE_DAYS = 28
 MIN_TREND_DAYS = 56
 
+MIN_TREND = 0.05
+"""The least share of its usual level that a falling trend is followed down to."""
+
 PATTERN_PRIOR_ORDERS = 500
 """The orders a channel needs on a kind of day for its own pattern to count half."""
 
@@ -80,10 +83,13 @@ def _channel_days(orders: DataFrame, cutoff: dt.date, horizon_days: int) -> Data
 def _expected_totals(days: DataFrame) -> DataFrame:
     """All channels' expected orders per day: the usual for its kind, along a straight trend."""
     totals = days.groupBy("day", "kind").agg(*named(known="sum(known)"))
-    usual = totals.selectExpr(
-        "*", "coalesce(avg(known) OVER (PARTITION BY kind), avg(known) OVER ()) AS usual"
-    )
+    usual = totals.selectExpr("*", "avg(known) OVER (PARTITION BY kind) AS usual")
     relative = "try_divide(known, usual), day"
-    trend = f"""IF(count(known) OVER () < {MIN_TREND_DAYS}, 1,
-        regr_intercept({relative}) OVER () + regr_slope({relative}) OVER () * day)"""
-    return usual.selectExpr("day", f"usual * greatest(coalesce({trend}, 1), 0.05) AS total")
+    fit = usual.selectExpr(
+        f"""struct(count(known) AS days, avg(known) AS mean,
+            regr_intercept({relative}) AS at_cutoff, regr_slope({relative}) AS growth)"""
+    )
+    trend = f"IF(fit.days < {MIN_TREND_DAYS}, NULL, fit.at_cutoff + fit.growth * day)"
+    return usual.withColumn("fit", fit.scalar()).selectExpr(
+        "day", f"coalesce(usual, fit.mean) * greatest(coalesce({trend}, 1), {MIN_TREND}) AS total"
+    )

@@ -32,7 +32,7 @@ def order_traits(settings: Settings = DEFAULTS) -> dict[str, str]:
     return {
         "discount_share": f"rint(least(greatest({discount_share}, 0), 1) * 20) / 20",
         "log_value": "rint(log1p(greatest(before_refund, 0)) * 2) / 2",
-        "log_lines": "rint(log1p(coalesce(array_size(line_items.variant_id), 0)) * 2) / 2",
+        "log_lines": "rint(log1p(coalesce(array_size(variant_ids), 0)) * 2) / 2",
         "day_part": f"{hour} div {24 // _DAY_PARTS}",
     }
 
@@ -103,10 +103,14 @@ def holdout_quality(predictions: DataFrame) -> DataFrame:
     steps = predictions.where("split = 'test'").groupBy(*named(step="rint(risk * 10000)")).agg(
         *named(hits="count_if(refunded)", misses="count_if(NOT refunded)", risk="sum(risk)")
     )
-    ranked = steps.selectExpr("*", "sum(misses) OVER (ORDER BY step) - misses / 2 AS misses_below")
-    return ranked.selectExpr(
+    outranked = """aggregate(
+        sort_array(collect_list(struct(step, hits, misses))), struct(0D AS below, 0D AS pairs),
+        (seen, at) -> struct(
+            seen.below + at.misses AS below, seen.pairs + at.hits * (seen.below + at.misses / 2) AS pairs)
+    ).pairs"""
+    return steps.selectExpr(
         "coalesce(sum(hits + misses), 0) AS test_orders",
-        "try_divide(sum(hits * misses_below), double(sum(hits)) * sum(misses)) AS roc_auc",
+        f"try_divide({outranked}, double(sum(hits)) * sum(misses)) AS roc_auc",
         "sum(risk) / sum(hits + misses) AS mean_risk",
         "sum(hits) / sum(hits + misses) AS refunded_share",
     )

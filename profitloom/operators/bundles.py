@@ -21,7 +21,8 @@ def sku_baskets(orders: DataFrame, variants: DataFrame, *carried: str) -> DataFr
     """One row per order and SKU, titled by its first line. Unknown variants pool under ""."""
     lines = order_lines(orders, "order_id", *LINE_COLUMNS, *carried)
     lines = lookup(lines, variants, "variant_id").fillna("", ["sku"])
-    return lines.groupBy("order_id", "sku", "lines_in_order", *carried).agg(
+    return lines.groupBy("order_id", "sku").agg(
+        *named(**{name: f"any_value({name})" for name in ("lines_in_order", *carried)}),
         *named(title=f"coalesce(nullif(min_by(title, pos), ''), nullif(sku, ''), '{UNTITLED}')"),
         *sums("quantity"),
         *totals("revenue"),

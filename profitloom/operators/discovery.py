@@ -48,7 +48,7 @@ def rank_key_paths(leaves: DataFrame, key_sets: DataFrame, size: int = 20) -> Da
         f"""stack(3, 'document', {trimmed('value')}, 'reference', {trimmed('value')},
             'reference', string(bigint({try_number('value')}))) AS (family, key)""",
     )
-    hits = lookup(probes, key_sets, ["family", "key"], "left_semi")
+    hits = lookup(probes, key_sets, ["key", "family"], "left_semi")
     per_value = hits.groupBy("family", "path", "value", "leaves").agg(*named(points="count(*)"))
     paths = per_value.groupBy("family", "path").agg(
         *named(score="sum(points * leaves)", matched_leaves="sum(leaves)")

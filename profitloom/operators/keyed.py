@@ -26,45 +26,52 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFr
     return top_per_key(rows, keys, order_by, 1, "_position").drop("_position")
 
 
-def top(rows: DataFrame, order_by: str, limit: int, position: str = "position") -> DataFrame:
+def top(rows: DataFrame, least_first: Sequence[str], limit: int, position: str = "position") -> DataFrame:
     """The first `limit` rows overall, numbered from 1; each task sends at most that many."""
-    ranked = rows.selectExpr("*", f"row_number() OVER (ORDER BY {order_by}) AS {position}")
-    return ranked.where(f"{position} <= {int(limit)}")
+    first = rows.orderBy(*map(F.expr, least_first)).limit(limit)
+    listed = first.selectExpr(f"collect_list(struct({', '.join(least_first)}, struct(*) AS row)) AS rows")
+    numbered = listed.selectExpr("posexplode(sort_array(rows).row) AS (pos, row)")
+    return numbered.selectExpr("row.*", f"pos + 1 AS {position}")
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
 ) -> DataFrame:
     """Join facts that may pile up on one key to a dimension of unknown size.
 
     Spark broadcasts the dimension when its size allows, and otherwise splits the partitions of
-    hot keys among several tasks.
+    hot keys among several tasks. But it does not split a join that shares its partitioning with
+    a grouping just before or after it. Joining on a hash of the key as well as on the key gives
+    the join a partitioning of its own, and a first sort column that tells rows apart at once.
     """
-    keys = [on] if isinstance(on, str) else on
-    columns = (f"{_reshuffled(c)} AS {c}" if c in keys else c for c in dimension.columns)
-    return facts.join(dimension.selectExpr(*columns), keys, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    theirs = [f"_their_{key}" for key in keys]
+    equals = "<=>" if match_nulls else "="
+    conditions = [f"{_hash(keys)} = {_hash(theirs)}"]
+    conditions += [f"{key} {equals} {their}" for key, their in zip(keys, theirs)]
+    joined = facts.join(
+        dimension.withColumnsRenamed(dict(zip(keys, theirs))), F.expr(" AND ".join(conditions)), how
+    )
+    if how == "right":
+        return joined.drop(*keys).withColumnsRenamed(dict(zip(theirs, keys)))
+    return joined.drop(*theirs)
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`, null matching null."""
-    return _filter_by_keys(rows, others, keys, "left_semi")
+    return lookup(rows, others.selectExpr(*keys).distinct(), keys, "left_semi", match_nulls=True)
 
 
 def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`, null matching null."""
-    return _filter_by_keys(rows, others, keys, "left_anti")
-
-
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = others.selectExpr(*keys).distinct()
-    wanted = wanted.selectExpr(*(f"{_reshuffled(key)} AS _other_{key}" for key in keys))
-    return rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)
+    return lookup(rows, others.selectExpr(*keys).distinct(), keys, "left_anti", match_nulls=True)
 
 
-def _reshuffled(key: str) -> str:
-    """The same value, in a form that Spark does not take for the key a table is partitioned by.
-
-    Spark splits a skewed join only if both sides reach it through a shuffle of their own, and a
-    side that was just grouped by the join key would skip that shuffle.
-    """
-    return f"greatest({key}, {key})"
+def _hash(columns: Sequence[str]) -> str:
+    """Hashed as text, so that an int and a bigint of the same value agree."""
+    return f"xxhash64({', '.join(f'string({column})' for column in columns)})"

@@ -24,15 +24,15 @@ SHOP_DAY = ["date", *SHOP]
 
 PROFIT_COLUMNS = [
     "order_id", "name", "order_number", *SHOP_DAY, "before_refund", "net_revenue", "refund_events",
-    "arrays_zip(line_items.variant_id, line_items.quantity) AS line_items",
+    "variant_ids", "quantities",
 ]
 """What the profit reports need of a described order."""
 
 LINE_COLUMNS = {
-    "quantity": number("quantity[pos]"),
-    "revenue": line_value("price[pos]", "quantity[pos]"),
-    "title": "title[pos]",
-    "lines_in_order": "size(variant_id)",
+    "quantity": number("quantities[pos]"),
+    "revenue": line_value("prices[pos]", "quantities[pos]"),
+    "title": "titles[pos]",
+    "lines_in_order": "size(variant_ids)",
 }
 """What can be asked of an order line, besides its variant and place."""
 
@@ -82,7 +82,8 @@ def refund_date(refund: str, settings: Settings = DEFAULTS) -> str:
 def describe_orders(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Raw orders with their day, channel, shop, revenue parts and `refund_events` added.
 
-    Nothing is shuffled, and Spark computes only the columns that a job goes on to use.
+    Nothing is shuffled, and Spark computes only the columns that a job goes on to use. Line items
+    become one list per field, so that the scan can skip the unused fields too.
     """
     refunded_line = f"""IF(line.subtotal IS NULL,
         {line_value('line.line_item.price', 'line.quantity')}, {number('line.subtotal')})"""
@@ -101,6 +102,10 @@ def describe_orders(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         f"{list_total('refunds', 'refund', refunded)} AS refund_value",
         f"{list_total('shipping_lines.price', 'price', number('price'))} AS shipping_fee",
         f"coalesce(filter({events}, event -> event.amount != 0), array()) AS refund_events",
+        "line_items.variant_id AS variant_ids",
+        "line_items.quantity AS quantities",
+        "line_items.price AS prices",
+        "line_items.title AS titles",
     ).selectExpr(
         "*",
         "item_revenue - discount AS before_refund",
@@ -116,17 +121,9 @@ def _tag_after(prefix: str) -> str:
 
 
 def order_lines(orders: DataFrame, *columns: str) -> DataFrame:
-    """One row per line item: `variant_id`, its place `pos`, and any order or line `columns`.
-
-    The items' fields are read as parallel lists, which lets the scan skip the unused ones.
-    """
-    carried = [name for name in columns if name not in LINE_COLUMNS]
-    fields = orders.schema["line_items"].dataType.elementType.names
-    lists = orders.selectExpr(*carried, *(f"line_items.{name} AS {name}" for name in fields))
-    return lists.selectExpr("*", "posexplode(variant_id) AS (pos, variant)").selectExpr(
-        "variant AS variant_id",
-        "pos",
-        *(f"{LINE_COLUMNS.get(name, name)} AS {name}" for name in columns),
+    """One row per line item: `variant_id`, its place `pos`, and any order or line `columns`."""
+    return orders.selectExpr("*", "posexplode(variant_ids) AS (pos, variant_id)").selectExpr(
+        "variant_id", "pos", *(f"{LINE_COLUMNS.get(name, name)} AS {name}" for name in columns)
     )
 
 

@@ -179,7 +179,8 @@ def verdicts(
 
 def worst_days(net_days: DataFrame, count: int) -> DataFrame:
     """The control days with the largest error in net revenue; of equals, the later."""
-    ranked = top(net_days, "abs(diff_net) DESC, date DESC", count, "day_rank")
+    days = net_days.selectExpr("date", "diff_net")
+    ranked = top(days, ["-abs(diff_net)", "-unix_date(date)"], count, "day_rank")
     return ranked.selectExpr("date", "day_rank", "diff_net")
 
 
@@ -202,8 +203,10 @@ def drilldown(listed: DataFrame) -> DataFrame:
 def refund_samples(orders: DataFrame, control: DataFrame, size: int) -> DataFrame:
     """The first refunded orders of the control days with their raw `refunds`, by `first_seq`."""
     refunded = lookup(orders.where(HAS_REFUNDS), control, "date", "left_semi")
-    return top(refunded, "first_seq", size).selectExpr(
-        "position", "order_id", "name", "date", "total_line_items_price", "total_discounts",
+    shown = ["order_id", "name", "date", "total_line_items_price", "total_discounts"]
+    return top(refunded.selectExpr(*shown, "refunds", "first_seq"), ["first_seq"], size).selectExpr(
+        "position",
+        *shown,
         "size(refunds) AS refund_count",
         f"bround({REFUND_FORMULAS['price_times_qty']}, 2) AS price_times_qty",
         "refunds",

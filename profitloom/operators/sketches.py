@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from profitloom.functions.columns import named, sums
 from profitloom.functions.dates import month_label
 from profitloom.operators.fees import JOIN_FIELDS, order_keys
-from profitloom.operators.keyed import lookup
 from profitloom.operators.ledger import FEE_KEY
 from profitloom.operators.orders import SHOP, SHOP_DAY, order_lines
+from profitloom.sinks.scratch import materialize
 
 QUANTILE_ACCURACY = 10_000
 """A quantile is off by at most one position in this many."""
@@ -39,8 +40,10 @@ def assortment(orders: DataFrame) -> DataFrame:
 
     Lines are read once into a sketch per shop and month; the wider rows merge those sketches.
     """
-    lines = order_lines(orders.where(_PLACED), *SHOP_DAY).where("variant_id IS NOT NULL")
-    shop_months = lines.groupBy(*named(month=month_label("date")), *SHOP).agg(
+    placed = orders.where(_PLACED).selectExpr("*", f"{month_label('date')} AS month")
+    lines = order_lines(placed, "month", *SHOP).where("variant_id IS NOT NULL")
+    # Spark sorts the rows of so many sketches by key, which is quickest if the key starts with a hash.
+    shop_months = lines.groupBy(F.xxhash64("month", *SHOP), "month", *SHOP).agg(
         *named(line_count="count(*)", sketch=f"hll_sketch_agg(variant_id, {SKETCH_BITS})")
     )
     levels = [["month", *SHOP], ["month", "channel"], SHOP, ["channel"]]
@@ -62,26 +65,29 @@ def fee_key_overlap(
     share of the ledger however the two sizes compare. A small ledger is checked in full.
     """
 
-    def distinct(field: str, condition: str = "true") -> str:
-        key = f"IF(join_field = '{field}' AND {condition}, xxhash64(join_key), NULL)"
-        return f"hll_sketch_estimate(hll_sketch_agg({key}, {SKETCH_BITS + 2}))"
-
-    sizes = dict(zip(JOIN_FIELDS, routed.selectExpr(*map(distinct, JOIN_FIELDS)).first()))
-    one_in = {field: max(1, size // sampled_keys) for field, size in sizes.items()}
-    picked = " OR ".join(
-        f"join_field = '{field}' AND pmod(xxhash64(join_key, 1), {n}) = 0" for field, n in one_in.items()
-    )
-    sample = routed.where(picked).selectExpr(*FEE_KEY, "true AS sampled").distinct()
-    seen = lookup(order_keys(orders), sample, FEE_KEY).selectExpr("*", "true AS ordered")
-    both = seen.unionByName(sample.selectExpr("*", "false AS ordered"))
-    estimates = ", ".join(
-        f"""struct('{field}' AS join_field, {distinct(field, 'ordered')} AS order_keys,
-            {size}L AS ledger_keys,
-            try_divide({distinct(field, 'ordered AND sampled')}, {distinct(field, 'sampled')})
-                AS found)"""
-        for field, size in sizes.items()
+    def distinct(condition: str) -> str:
+        sketch = f"hll_sketch_agg(IF({condition}, xxhash64(join_key), NULL), {SKETCH_BITS + 2})"
+        return f"hll_sketch_estimate({sketch})"
+
+    ledger = materialize(routed.selectExpr(*FEE_KEY))
+    counted = dict(ledger.groupBy("join_field").agg(*named(keys=distinct("true"))).collect())
+    sizes = ", ".join(f"'{field}', {counted.get(field, 0)}L" for field in JOIN_FIELDS)
+    one_in = f"greatest(map({sizes})[join_field] div {int(sampled_keys)}, 1)"
+    sample = ledger.where(f"pmod(xxhash64(join_key, 1), {one_in}) = 0").distinct()
+    sample = sample.selectExpr("*", "true AS sampled")
+    # About `sampled_keys` to twice as many keys of each kind, whatever the size of the ledger.
+    seen = order_keys(orders).join(F.broadcast(sample), FEE_KEY, "left")
+    both = seen.selectExpr("*", "true AS ordered").union(sample.selectExpr("*", "false"))
+    estimates = both.groupBy("join_field").agg(
+        *named(
+            order_keys=distinct("ordered"),
+            found=f"try_divide({distinct('ordered AND sampled')}, {distinct('sampled')})",
+        )
     )
-    return both.agg(*named(estimates=f"array({estimates})")).selectExpr("inline(estimates)").selectExpr(
-        "* EXCEPT (found)",
-        "least(order_keys, ledger_keys, bigint(round(coalesce(found, 0) * ledger_keys))) AS matched_keys",
+    fields = orders.sparkSession.sql(f"SELECT explode(map({sizes})) AS (join_field, ledger_keys)")
+    return fields.join(estimates, "join_field", "left").fillna(0).selectExpr(
+        "join_field",
+        "order_keys",
+        "ledger_keys",
+        "least(order_keys, ledger_keys, bigint(round(found * ledger_keys))) AS matched_keys",
     )

@@ -14,7 +14,7 @@ from profitloom.session import concurrently
 from profitloom.sinks.output import Output
 from profitloom.sources.pages import page_audit, page_insights, page_orders, rejected_pages
 
-LINE_COUNT = "coalesce(array_size(line_items.variant_id), 0) AS line_count"
+LINE_COUNT = "coalesce(array_size(variant_ids), 0) AS line_count"
 
 
 def quarantine_pages(books: Books, out: Output, *endpoints: str) -> None:
@@ -49,7 +49,7 @@ def orders_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         describe_orders(stored).selectExpr(
             "seq", "pos", "order_id", "name", "order_number", "created_on", "source_name", "tags",
             "status", "item_revenue", "discount", "refund_value", "shipping_fee", LINE_COUNT,
-            f"{list_total('line_items.quantity', 'quantity', number('quantity'))} AS units",
+            f"{list_total('quantities', 'quantity', number('quantity'))} AS units",
         )
     )
 

@@ -37,7 +37,7 @@ class Merge:
             *self.keys, "'replaced' AS action", *(f"{name} AS previous_{name}" for name in previous)
         )
         touched = self.fresh.join(earlier, self.keys, "left").fillna("inserted", ["action"])
-        kept = self.after.join(self.fresh, self.keys, "left_anti").selectExpr(
+        kept = self.before.join(self.fresh, self.keys, "left_anti").selectExpr(
             "*", "'kept' AS action", *(f"{name} AS previous_{name}" for name in previous)
         )
         return kept.unionByName(touched)

@@ -18,7 +18,11 @@ WORST_DAYS = 3
 ORDERS_PER_DAY = 150
 REFUND_SAMPLES = 15
 
-_UNUSED = ("line_items", "shipping_lines", "tags", "note", "shop_page", "total_price")
+_ORDER_COLUMNS = [
+    "order_id", "first_seq", "name", "order_number", "created_on", "cancelled_on", "status",
+    "financial_status", "total_line_items_price", "total_discounts", "refunds", "date",
+    "refund_events", "before_refund", *recon.COMPONENTS,
+]
 
 
 def recon_order_counts(
@@ -92,7 +96,7 @@ def revenue_reconciliation(
     they never fail the run.
     """
     books, out = Books(spark, data_dir, settings), Output(spark, out_dir)
-    orders = materialize(books.orders_with_first_seq.drop(*_UNUSED))
+    orders = materialize(books.orders_with_first_seq.selectExpr(*_ORDER_COLUMNS))
     books = books.using(orders=orders, orders_with_first_seq=orders).keeping(
         "counted_days", "refund_formula_scores", "refund_dating_scores", "net_days"
     )
@@ -114,8 +118,8 @@ def revenue_reconciliation(
 
 def _publish_drilldown(books: Books, out: Output) -> DataFrame:
     days = recon.worst_days(books.net_days, WORST_DAYS)
-    listed = recon.orders_of_days(books.orders_with_first_seq, days, ORDERS_PER_DAY)
-    listed = materialize(listed.drop(*_UNUSED))
+    orders = books.orders_with_first_seq.selectExpr(*_ORDER_COLUMNS)
+    listed = materialize(recon.orders_of_days(orders, days, ORDERS_PER_DAY))
     return out.publish(
         worst_day_drilldown=recon.drilldown(listed), worst_day_refund_events=refund_events(listed)
     )

@@ -161,8 +161,9 @@ class KeyedTable(Table):
             contenders = changed.unionByName(
                 stored.selectExpr("*", "false AS _deleted", "0 AS _version")
             )
-        winners = first_per_key(contenders, self.keys, self._ordering("_version DESC"))
-        surviving = winners.where("NOT _deleted").drop("_deleted", "_version")
+        if self.best_first or len(changes) > 1:
+            contenders = first_per_key(contenders, self.keys, self._ordering("_version DESC"))
+        surviving = contenders.where("NOT _deleted").drop("_deleted", "_version")
         return without_keys_in(full, changed, self.keys).unionByName(surviving)
 
     def upsert(self, rows: DataFrame) -> None:

@@ -11,7 +11,7 @@ from profitloom.functions.columns import named, reported
 from profitloom.functions.dates import date_literal
 from profitloom.functions.text import literal
 from profitloom.operators import social_ads
-from profitloom.operators.orders import describe_orders
+from profitloom.operators.orders import PROFIT_COLUMNS, SHOP_DAY, describe_orders
 from profitloom.plans.books import Books
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
@@ -42,7 +42,7 @@ def stream_daily_pnl(
     books = Books(spark, data_dir, settings).keeping(*_FIXED)
     order_store = out.keyed("live_pnl_orders", ["id"], best_first="seq DESC", by_date=True)
     ad_store = out.keyed("live_pnl_ad_days", social_ads.AD_DAY, best_first="seq DESC", by_date=True)
-    published = out.keyed("live_daily_pnl", ["date", "channel", "shop_page"], by_date=True)
+    published = out.keyed("live_daily_pnl", SHOP_DAY, by_date=True)
 
     copies = stream_input(spark, data_dir, "order_feed", pace.files_per_batch).where("id IS NOT NULL")
     order_stream = _bookable(describe_orders(copies, settings))
@@ -86,7 +86,7 @@ def touched_dates(orders: Change, ads: Change) -> list[dt.date | None]:
     An entry that the old and the new copy of an order book alike cancels out. So a new status
     touches nothing, and a late refund touches its own day and not the day of the sale.
     """
-    sale = "struct(date, -1 AS pos, struct(name, order_number, line_items) AS sale, before_refund AS amount)"
+    sale = "struct(date, -1 AS pos, struct(name, order_number, variant_ids, quantities) AS sale, before_refund AS amount)"
     refunds = """transform(refund_events, event -> struct(
         coalesce(event.refund_date, date) AS date, event.refund_pos AS pos, NULL AS sale,
         event.amount AS amount))"""
@@ -105,8 +105,9 @@ def touched_dates(orders: Change, ads: Change) -> list[dt.date | None]:
 def _bookable(orders: DataFrame) -> DataFrame:
     """What the profit table needs of an order."""
     return orders.selectExpr(
-        "id", "seq", "order_id", "name", "order_number", "date", "channel", "shop_page",
-        "before_refund", "refund_events", "line_items",
+        "id",
+        "seq",
+        *PROFIT_COLUMNS,
         "array_max(refund_events.refund_date) AS last_refund_date",
     )
 

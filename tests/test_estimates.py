@@ -57,7 +57,7 @@ def test_assortment_is_within_five_percent(spark, large, placed_orders):
 def test_key_overlap_is_close_to_the_exact_match_rate(spark, large):
     exact = {row["join_field"]: row for row in sql_rows(large, "fee_match_rate")}
     keys = Counter(field for field, _ in {tuple(row.values())[1:] for row in sql_rows(large, "order_keys")})
-    found = sketches.approx_fee_key_overlap(spark, large).collect()
+    found = sorted(sketches.approx_fee_key_overlap(spark, large).collect())
     assert [row.join_field for row in found] == ["name", "order_number"]
     for row in found:
         assert row.order_keys == pytest.approx(keys[row.join_field], rel=0.03)
@@ -70,7 +70,7 @@ def test_key_overlap_holds_for_any_mix_of_sizes(spark, order_keys, ledger_keys):
     orders = spark.range(order_keys).selectExpr("string(id) AS name", "'' AS order_number")
     half = ledger_keys // 2
     ledger = spark.range(-half, half).selectExpr("'name' AS join_field", "string(id) AS join_key")
-    by_name, by_number = fee_key_overlap(orders, ledger).collect()
+    by_name, by_number = sorted(fee_key_overlap(orders, ledger).collect())
     assert by_name.matched_keys == pytest.approx(half, abs=0.02 * ledger_keys)
     assert tuple(by_number) == ("order_number", 0, 0, 0)
 

@@ -6,6 +6,7 @@ import pytest
 
 from profitloom.jobs import JOBS
 from profitloom.operators import bundles, costs, fees, keyed
+from profitloom.operators.orders import PROFIT_COLUMNS
 from profitloom.plans.books import Books
 from tests.support import session_conf
 
@@ -15,14 +16,13 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "64",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
 
 def final_plan(rows) -> str:
-    execution = rows._jdf.queryExecution()
-    execution.toRdd().count()
     with session_conf(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        execution = rows._jdf.queryExecution()
+        execution.toRdd().count()
         return execution.executedPlan().toString().split("== Initial Plan ==")[0]
 
 
@@ -34,7 +34,8 @@ def skewed_orders(spark):
         "xxhash64(id) AS order_id",
         f"string({key}) AS name",
         "IF(id % 3 = 1, NULL, string(id)) AS order_number",
-        f"array(struct({key} AS variant_id, 't' AS title, '1' AS quantity, '2' AS price)) AS line_items",
+        f"array({key}) AS variant_ids",
+        *(f"array('1') AS {name}" for name in ("quantities", "prices", "titles")),
     )
 
 
@@ -46,6 +47,13 @@ def test_a_hot_variant_is_split_even_against_a_freshly_grouped_dimension(spark,
         assert "skew=true" in final_plan(bundles.sku_baskets(skewed_orders, variants))
 
 
+def test_a_hot_key_is_split_even_when_the_next_step_groups_by_it(spark, skewed_orders):
+    names = spark.range(1000).selectExpr("string(id) AS name", "id AS weight")
+    with session_conf(spark, AS_IF_LARGE):
+        grouped = keyed.lookup(skewed_orders, names, "name").groupBy("name", "order_id").sum("weight")
+        assert "skew=true" in final_plan(grouped)
+
+
 def test_shared_and_missing_fee_keys_are_split(spark, skewed_orders):
     charges = spark.range(1000).selectExpr(
         "IF(id % 2 = 0, 'name', 'order_number') AS join_field", "string(id) AS join_key", "id AS amount"
@@ -62,6 +70,11 @@ def test_copies_are_thinned_out_before_the_shuffle(spark, small_shop):
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", final_plan(rows))
 
 
+def test_the_profit_reports_skip_titles_and_prices(spark, small_shop):
+    plan = final_plan(Books(spark, small_shop.path).orders.selectExpr(*PROFIT_COLUMNS))
+    assert "line_items:array<struct<variant_id:bigint,quantity:string>>" in plan
+
+
 def test_costing_reads_only_the_fields_that_it_needs(spark, small_shop):
     plan = final_plan(JOBS["order_cogs"](spark, small_shop.path))
     assert "line_items:array<struct<variant_id:bigint,quantity:string>>" in plan
