@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -31,7 +34,19 @@ class Folder:
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
+        self._create()
+        self._files.deleteOnExit(self._path)
+
+    @contextmanager
+    def created_for_now(self) -> Iterator[None]:
+        """Create the folder, which must be new, and remove it at the end of the block."""
+        self._create()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+
+    def _create(self) -> None:
         if self.exists():
             raise FileExistsError(self.qualified())
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)

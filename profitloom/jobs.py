@@ -11,7 +11,7 @@ from profitloom.plans.ads import allocation, marketplace, social
 from profitloom.plans.catalogue import bundles, costs
 from profitloom.plans.estimates import predictions, sketches
 from profitloom.plans.fees import ledger, matching
-from profitloom.plans.ingest import pages, stores, workbooks
+from profitloom.plans.ingest import audit, pages, stores, workbooks
 from profitloom.plans.profit import reports
 from profitloom.plans.quality import discovery, reconciliation
 from profitloom.plans.runs import export, refresh
@@ -22,7 +22,7 @@ from profitloom.streaming import profit as live_profit
 
 _MODULES = (
     export, refresh, reports, orders, refunds, costs, bundles, ledger, matching, social,
-    marketplace, allocation, pages, stores, workbooks, reconciliation, discovery, sketches,
+    marketplace, allocation, pages, stores, workbooks, audit, reconciliation, discovery, sketches,
     predictions, live_orders, live_ads, live_profit,
 )
 

@@ -108,38 +108,29 @@ def costed_lines(orders: DataFrame, variants: DataFrame, *carried: str) -> DataF
     return lines.selectExpr(*carried, f"{extended('unit_cost', 'quantity')} AS cogs")
 
 
-def with_cogs(orders: DataFrame, variants: DataFrame) -> DataFrame:
-    """Orders with `cogs`, `line_count` and `uncosted_lines`. A line of unknown cost adds 0."""
-    per_order = costed_lines(orders, variants, "order_id").groupBy("order_id").agg(
+def order_cogs(orders: DataFrame, variants: DataFrame) -> DataFrame:
+    """Each order's `cogs` and line counts. A line of unknown cost adds 0."""
+    lines = order_lines(orders, "order_id", "quantity", keep_empty=True)
+    return lookup(lines, variants, "variant_id").groupBy("order_id").agg(
         *named(
-            goods=f"""struct(
-                count(*) AS lines, count_if(cogs IS NULL) AS uncosted, {total('cogs')} AS cost)"""
+            line_count="count(pos)",
+            uncosted_lines="count(pos) - count(unit_cost)",
+            cogs=total(extended("unit_cost", "quantity")),
         )
     )
-    return orders.join(per_order, "order_id", "left").selectExpr(
-        "* EXCEPT (goods)",
-        "coalesce(goods.lines, 0) AS line_count",
-        "coalesce(goods.uncosted, 0) AS uncosted_lines",
-        "coalesce(goods.cost, 0) AS cogs",
-    )
 
 
 def uncosted_variants(orders: DataFrame, variants: DataFrame) -> DataFrame:
     """The sold variants that cost nothing in the books, why, and how much they sold."""
-    sold = order_lines(orders, "order_id", "quantity", "revenue").groupBy("variant_id").agg(
+    lines = lookup(order_lines(orders, "order_id", "quantity", "revenue"), variants, "variant_id")
+    free = lines.where("coalesce(unit_cost, 0) = 0").selectExpr(
+        "*",
+        """CASE WHEN variant_id IS NULL THEN 'no_variant' WHEN sku IS NULL THEN 'unknown_variant'
+            WHEN sku = '' THEN 'no_sku' WHEN unit_cost IS NULL THEN 'no_cost'
+            ELSE 'zero_cost' END AS reason""",
+    )
+    return free.groupBy("variant_id", "sku", "reason").agg(
         *named(line_count="count(*)", orders="count(DISTINCT order_id)"),
         *sums("quantity"),
         *totals("revenue"),
     )
-    judged = sold.join(variants, "variant_id", "left").selectExpr(
-        "variant_id",
-        "sku",
-        """CASE WHEN variant_id IS NULL THEN 'no_variant' WHEN sku IS NULL THEN 'unknown_variant'
-            WHEN sku = '' THEN 'no_sku' WHEN unit_cost IS NULL THEN 'no_cost'
-            WHEN unit_cost = 0 THEN 'zero_cost' END AS reason""",
-        "line_count",
-        "orders",
-        "quantity",
-        "revenue",
-    )
-    return judged.where("reason IS NOT NULL")

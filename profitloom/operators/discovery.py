@@ -87,7 +87,7 @@ def field_profile(pages: DataFrame) -> DataFrame:
     )
     counted = fields.groupBy("scope", "field").agg(*named(records="count(*)", filled="count(texts[pos])"))
     topics = " ".join(
-        f"WHEN scope = '{scope}' AND lower(field) RLIKE '{'|'.join(keywords)}' THEN '{topic}'"
+        f"WHEN scope = '{scope}' AND field RLIKE '(?iu){'|'.join(keywords)}' THEN '{topic}'"
         for scope, by_topic in TOPIC_KEYWORDS.items()
         for topic, keywords in by_topic.items()
     )

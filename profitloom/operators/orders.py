@@ -120,9 +120,13 @@ def _tag_after(prefix: str) -> str:
     return f"get(regexp_extract_all(tags, r'{pattern}', 1), 0)"
 
 
-def order_lines(orders: DataFrame, *columns: str) -> DataFrame:
-    """One row per line item: `variant_id`, its place `pos`, and any order or line `columns`."""
-    return orders.selectExpr("*", "posexplode(variant_ids) AS (pos, variant_id)").selectExpr(
+def order_lines(orders: DataFrame, *columns: str, keep_empty: bool = False) -> DataFrame:
+    """One row per line item: `variant_id`, its place `pos`, and any order or line `columns`.
+
+    With `keep_empty`, an order without lines gives one row with a null `pos`.
+    """
+    explode = "posexplode_outer" if keep_empty else "posexplode"
+    return orders.selectExpr("*", f"{explode}(variant_ids) AS (pos, variant_id)").selectExpr(
         "variant_id", "pos", *(f"{LINE_COLUMNS.get(name, name)} AS {name}" for name in columns)
     )
 

@@ -50,8 +50,7 @@ def effective_cost(
 def order_cogs(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The cost of the goods in each order, and how many of its lines have no known cost."""
     books = Books(spark, data_dir, settings)
-    costed = costs.with_cogs(books.orders, books.variant_costs)
-    return reported(costed, "order_id", "line_count", "uncosted_lines", "cogs")
+    return reported(costs.order_cogs(books.orders, books.variant_costs))
 
 
 def missing_cost_report(

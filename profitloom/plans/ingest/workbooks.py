@@ -26,7 +26,8 @@ from profitloom.sources.workbooks import (
 )
 
 
-def _decode_once(books: Books, *exports: Export) -> DataFrame:
+def decode_once(books: Books, *exports: Export) -> DataFrame:
+    """The sheet rows of some kinds of export, stored so that no file is decoded twice."""
     files = books.input("workbook_files").where(" OR ".join(export.matches for export in exports))
     return materialize(read_sheets(spread(files)))
 
@@ -42,7 +43,7 @@ def expense_ledger_scan(spark: SparkSession, data_dir: str, out_dir: str | None
     Publishes `workbook_expenses`, and `expense_workbook_audit` with each file's counts or the
     reason it was skipped.
     """
-    sheets = _decode_once(Books(spark, data_dir), EXPENSES)
+    sheets = decode_once(Books(spark, data_dir), EXPENSES)
     charges = ledger.coded_rows(export_rows(sheets, EXPENSES, file_name="path"))
     return Output(spark, out_dir).publish(
         workbook_expenses=charges.withColumnRenamed("file_name", "path"),
@@ -62,7 +63,7 @@ def expense_ledger_merge(
     store = out.keyed("ledger_store", ledger.CHARGE)
     sheets, stored = concurrently(
         spark,
-        lambda: _decode_once(books, EXPENSES),
+        lambda: decode_once(books, EXPENSES),
         lambda: store.read() if store.exists() else store.replace(books.charges),
     )
     offered = ledger.distinct_charges(ledger.coded_rows(export_rows(sheets, EXPENSES)))
@@ -84,7 +85,7 @@ def cost_workbook_import(
     `cost_workbook_audit` with each file's counts or the reason it was skipped.
     """
     books, out = Books(spark, data_dir, settings), Output(spark, out_dir)
-    sheets = _decode_once(books, PRODUCTS, COMBOS)
+    sheets = decode_once(books, PRODUCTS, COMBOS)
     books = books.using(
         cost_rows=export_rows(sheets, PRODUCTS), combo_rows=export_rows(sheets, COMBOS)
     )

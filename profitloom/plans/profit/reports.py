@@ -6,7 +6,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from profitloom.functions.columns import reported
 from profitloom.functions.dates import date_literal
@@ -31,11 +30,7 @@ def daily_pnl(
 
 def publish_daily_pnl(books: Books, out: Output) -> DataFrame:
     books = books.ready_for_profit("social_days", "marketplace_days")
-    return out.publish(daily_pnl=books.daily_pnl, fee_mix=books.daily_fee_mix, by_date=True)
-
-
-def largest_first(shops: DataFrame) -> DataFrame:
-    return shops.orderBy(F.desc("gross_revenue"), *SHOP)
+    return out.publish(daily_pnl=books.daily_pnl, fee_mix=books.daily_fee_mix)
 
 
 def channel_pnl(
@@ -47,7 +42,7 @@ def channel_pnl(
     """
     books = Books(spark, data_dir, settings).ready_for_profit("social_totals", "marketplace_totals")
     return Output(spark, out_dir).publish(
-        channel_pnl=largest_first(books.lifetime_pnl),
+        channel_pnl=books.lifetime_pnl,
         channel_fee_mix=fees.fee_mix(books.orders, books.named_fee_totals, SHOP),
     )
 
@@ -60,7 +55,7 @@ def product_pnl(
     Publishes `product_pnl`, readable by date range.
     """
     products = Books(spark, data_dir, settings).ready_for_products().product_pnl
-    return Output(spark, out_dir).publish(product_pnl=products, by_date=True)
+    return Output(spark, out_dir).publish(product_pnl=products)
 
 
 def order_profit(
@@ -71,9 +66,9 @@ def order_profit(
     Publishes `order_profit`, readable by date range.
     """
     books = Books(spark, data_dir, settings).ready_for_profit()
-    costed = costs.with_cogs(books.orders, books.variant_costs)
+    costed = books.orders.join(costs.order_cogs(books.orders, books.variant_costs), "order_id")
     margins = pnl.order_margins(fees.with_fees(costed, books.fee_totals))
-    return Output(spark, out_dir).publish(order_profit=margins, by_date=True)
+    return Output(spark, out_dir).publish(order_profit=margins)
 
 
 def recent_channel_report(
@@ -95,7 +90,7 @@ def recent_channel_report(
         ad_days = ad_days.where(f"date <= {date_literal(as_of)}")
     books.orders = recent(books.orders, as_of, days)
     books = books.ready_for_profit()
-    report = largest_first(pnl.pnl_before_ads(books.orders_with_fees, books.costed_lines, ad_days))
+    report = pnl.pnl_before_ads(books.orders_with_fees, books.costed_lines, ad_days)
     return Output(spark, out_dir).publish(recent_channel_report=report)
 
 

@@ -18,10 +18,10 @@ from profitloom.functions.text import literal
 from profitloom.operators.ad_rules import ad_and_adset_violations
 from profitloom.operators.fees import match_rates
 from profitloom.operators.marketplace_ads import missing_days
+from profitloom.operators.orders import PROFIT_COLUMNS, SHOP_DAY
 from profitloom.operators.social_ads import hierarchy_totals
 from profitloom.plans.ads.marketplace import REPORTS_END, REPORTS_START
 from profitloom.plans.books import Books
-from profitloom.plans.profit.reports import largest_first
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.json_pages import write_json_pages
@@ -45,6 +45,13 @@ OPTIONAL_INPUTS = {
     "control_totals": "control_days",
 }
 
+_ORDER_COLUMNS = [
+    *PROFIT_COLUMNS, "prices", "titles", "created_on", "cancelled_on", "status", "financial_status",
+    "refunds", "item_revenue", "discount", "refund_value", "shipping_fee",
+]
+_SALES_COLUMNS = [
+    *SHOP_DAY, "before_refund", "net_revenue", "refund_events", "total_fee", "has_fee_data",
+]
 _FAILURES = (InputError, PySparkException, Py4JJavaError)
 
 
@@ -60,16 +67,15 @@ class Dataset:
     """The optional inputs without which it is published empty."""
     diagnostic: bool = False
     """Whether the run survives a failure of this table itself."""
-    by_date: bool = False
 
 
 def datasets(gaps_start: dt.date, gaps_end: dt.date) -> list[Dataset]:
     margin, social, reports = "gross_margin_amount", ("ad_insights",), ("ad_report_files",)
     return [
-        Dataset("product_pnl", lambda b: b.product_pnl, margin, by_date=True),
-        Dataset("daily_pnl", lambda b: b.daily_pnl, margin, by_date=True),
-        Dataset("channel_pnl", lambda b: largest_first(b.lifetime_pnl), margin),
-        Dataset("fee_mix", lambda b: b.daily_fee_mix, "amount", by_date=True),
+        Dataset("product_pnl", lambda b: b.product_pnl, margin),
+        Dataset("daily_pnl", lambda b: b.daily_pnl, margin),
+        Dataset("channel_pnl", lambda b: b.lifetime_pnl, margin),
+        Dataset("fee_mix", lambda b: b.daily_fee_mix, "amount"),
         Dataset("join_key_discovery", lambda b: b.key_paths, needs=("api_pages",), diagnostic=True),
         Dataset(
             "revenue_reconciliation", lambda b: b.verdicts, needs=("control_totals",), diagnostic=True
@@ -141,9 +147,9 @@ def _load(books: Books) -> tuple[Books, dict[str, str]]:
             return getattr(books.using(**{source: empty_input(spark, source)}), table)
 
     def essential() -> Books:
-        return books.keeping(
-            "costs", "orders", "baskets", "recipes", "combo_names", "variants", "routed_charges"
-        )
+        tables = ("costs", "recipes", "combo_names", "variants", "routed_charges")
+        kept = books.keeping(*tables, orders=_ORDER_COLUMNS)
+        return kept.keeping("variant_costs", "baskets", orders_with_fees=_SALES_COLUMNS)
 
     kept, *tables = concurrently(
         spark, essential, *(partial(optional, *pair) for pair in OPTIONAL_INPUTS.items())
@@ -158,7 +164,7 @@ def _publish(
     """Publish one dataset and return its row of the manifest."""
 
     def write(rows: DataFrame) -> DataFrame:
-        return out.publish(by_date=dataset.by_date, **{dataset.name: rows})
+        return out.publish(**{dataset.name: rows})
 
     rows = dataset.build(books)
     error = " | ".join(errors[source] for source in dataset.needs if source in errors)

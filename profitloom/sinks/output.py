@@ -6,12 +6,31 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profitloom.functions.columns import reported
 from profitloom.session import concurrently
 from profitloom.sinks.scratch import scratch_path
 from profitloom.sinks.tables import KeyedTable, Table
 
+# Several jobs publish the same report, so its layout is fixed here. These are stored so that a
+# date range can be read alone, each date in the given order.
+DATED_REPORTS = {
+    "daily_pnl": ["channel", "shop_page"],
+    "product_pnl": ["channel", "-revenue"],
+    "fee_mix": [],
+    "order_profit": [],
+}
+
+# These are stored in the order that people read them.
+_LARGEST_FIRST = ["-gross_revenue", "channel", "shop_page"]
+SORTED_REPORTS = {
+    "channel_pnl": _LARGEST_FIRST,
+    "recent_channel_report": _LARGEST_FIRST,
+    "ad_report_daily": ["shop_page", "date"],
+    "ad_spend_daily": ["date"],
+}
+
 
 class Output:
     """Named tables under `out_dir`. Without one they last only as long as the application."""
@@ -36,10 +55,14 @@ class Output:
     ) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), keys, best_first=best_first, by_date=by_date)
 
-    def publish(self, *, by_date: bool = False, **reports: DataFrame) -> DataFrame:
+    def publish(self, **reports: DataFrame) -> DataFrame:
         """Replace one table per keyword, side by side, and return the first as stored."""
-        writes = [
-            partial(self.table(name, by_date=by_date).replace, reported(rows))
-            for name, rows in reports.items()
-        ]
-        return concurrently(self.spark, *writes)[0]
+        return concurrently(self.spark, *(partial(self._publish, *r) for r in reports.items()))[0]
+
+    def _publish(self, name: str, rows: DataFrame) -> DataFrame:
+        rows = reported(rows)
+        if name in DATED_REPORTS:
+            return self.table(name, by_date=True).replace(rows, DATED_REPORTS[name])
+        if name in SORTED_REPORTS:
+            rows = rows.orderBy(*map(F.expr, SORTED_REPORTS[name]))
+        return self.table(name).replace(rows)

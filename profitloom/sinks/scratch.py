@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ from profitloom.filesystem import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""
@@ -32,8 +37,21 @@ def _session_scratch(spark: SparkSession, shared: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path that lasts until the application ends."""
-    return f"{_session_scratch(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused path that lasts until the application, or a `short_lived_scratch` block, ends."""
+    parent = _short_lived.get() or _session_scratch(spark, shared_folder(spark))
+    return f"{parent}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end, for work that repeats."""
+    path = scratch_path(spark)
+    outer = _short_lived.set(path)
+    try:
+        with Folder(spark, path).created_for_now():
+            yield
+    finally:
+        _short_lived.reset(outer)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -14,9 +14,10 @@ import datetime as dt
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from profitloom.filesystem import Folder
@@ -73,9 +74,12 @@ class Table:
         """The current rows, or none with `schema` if nothing has been written yet."""
         return self.read() if self.exists() else self.spark.createDataFrame([], schema).limit(0)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's content and return them as stored."""
-        return self._read_version(self._write_version(rows, "full"))
+    def replace(self, rows: DataFrame, within_date: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the table's content and return them as stored.
+
+        `within_date` lists SQL expressions that sort each date's rows in a table kept by date.
+        """
+        return self._read_version(self._write_version(rows, "full", within_date))
 
     def _versions(self) -> list[str]:
         return [name for name in self._folder.names() if _VERSION.fullmatch(name)]
@@ -85,14 +89,15 @@ class Table:
             return versions
         raise FileNotFoundError(f"nothing has been published at {self.path}")
 
-    def _write_version(self, rows: DataFrame, kind: str) -> str:
+    def _write_version(self, rows: DataFrame, kind: str, within_date: Sequence[str] = ()) -> str:
         last = max((int(version[:8]) for version in self._versions()), default=0)
         version = f"{last + 1:08d}-{kind}"
         path = f"{self.path}/{version}"
         if self.by_date:
             rows = rows.hint("rebalance", "date").selectExpr("*", f"trunc(date, 'MM') AS {MONTH}")
+            in_order = rows.sortWithinPartitions(*map(F.expr, (MONTH, "date", *within_date)))
+            in_order.write.partitionBy(MONTH).parquet(path)
             # Spark writes no file for an empty partitioned table, and the schema would be lost.
-            rows.sortWithinPartitions(MONTH, "date").write.partitionBy(MONTH).parquet(path)
             if not any(name.startswith(MONTH) for name in Folder(self.spark, path).names()):
                 rows.limit(0).write.mode("append").parquet(path)
         else:
@@ -125,6 +130,8 @@ class Change:
     """The stored rows that they displace."""
     merged: DataFrame
     """The whole table afterwards."""
+    commit: Callable[[], None]
+    """Makes the upsert."""
 
 
 class KeyedTable(Table):
@@ -168,12 +175,7 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows. Without `best_first` they must be unique by key."""
-        if self.best_first:
-            rows = first_per_key(rows, self.keys, self.best_first)
-        if self.exists():
-            self._write_changes(rows.selectExpr("*", "false AS _deleted"))
-        else:
-            self._write_version(rows, "full")
+        self._write_rows(first_per_key(rows, self.keys, self.best_first) if self.best_first else rows)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the whole content of some groups, such as dates, in one step.
@@ -193,7 +195,7 @@ class KeyedTable(Table):
         offered = first_per_key(rows, self.keys, self.best_first)
         if not self.exists():
             new = materialize(offered, self.spark)
-            return Change(new=new, old=new.limit(0), merged=new)
+            return Change(new, new.limit(0), new, partial(self._write_rows, new))
         stored = self.read()
         pairs = offered.selectExpr("*", "true AS _offered").unionByName(
             with_keys_in(stored, rows, self.keys).selectExpr("*", "false AS _offered")
@@ -203,7 +205,8 @@ class KeyedTable(Table):
         decided = materialize(decided.where("_changes").drop("_changes"), self.spark)
         new = decided.where("_offered").drop("_offered")
         old = decided.where("NOT _offered").drop("_offered")
-        return Change(new, old, without_keys_in(stored, new, self.keys).unionByName(new))
+        merged = without_keys_in(stored, new, self.keys).unionByName(new)
+        return Change(new, old, merged, partial(self._write_rows, new))
 
     def _replace_part(self, part: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
         if self.best_first:
@@ -219,6 +222,12 @@ class KeyedTable(Table):
     def _ordering(self, tie_break: str) -> str:
         return f"{self.best_first}, {tie_break}" if self.best_first else tie_break
 
+    def _write_rows(self, rows: DataFrame) -> None:
+        if self.exists():
+            self._write_changes(rows.selectExpr("*", "false AS _deleted"))
+        else:
+            self._write_version(rows, "full")
+
     def _write_changes(self, rows: DataFrame) -> None:
         self._write_version(rows, "changes")
         if len(self.live_versions()) > MAX_CHANGE_VERSIONS:

@@ -45,9 +45,10 @@ def empty_input(spark: SparkSession, name: str) -> DataFrame:
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One input as a stream that picks up files as they are added."""
+    """One input as a stream that picks up each file added under a new name."""
     path = locate(spark, data_dir, name)
-    reader = spark.readStream
+    # By default a file stamped a week before the newest is skipped, as a copied-in backfill is.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not path.endswith(".parquet"):

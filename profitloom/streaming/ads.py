@@ -14,7 +14,7 @@ from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
 from profitloom.sources.ad_reports import parse_reports, rejected_reports, report_audit
 from profitloom.sources.inputs import read_input, stream_input
-from profitloom.streaming.runner import CATCH_UP, Pace, run_stream
+from profitloom.streaming.runner import CATCH_UP, Pace, rebuild_if_stale, run_stream
 
 
 def stream_ad_restatement(
@@ -64,22 +64,26 @@ def stream_ad_alerts(
     """Keep the ads that break a spending rule in `live_ad_alerts`, raising and clearing alerts.
 
     A batch retests only the ads that it has figures for, over their days in `live_alert_ad_days`.
+    All ads are retested at the start if the rules have changed since the last one.
     """
     out = Output(spark, out_dir)
     rule_sets = read_input(spark, data_dir, "ad_rules")
     store = out.keyed("live_alert_ad_days", social_ads.AD_DAY, best_first="seq DESC")
     published = out.keyed("live_ad_alerts", ["rule_set", "ad_id"])
 
+    def alerts(ad_days: DataFrame) -> DataFrame:
+        broken = ad_rules.violations(social_ads.ad_totals(ad_days), rule_sets)
+        return reported(broken, "rule_set", "ad_id", "spend", "violation_reasons")
+
     def on_batch(batch: DataFrame) -> None:
         copies = materialize(batch, spark)
         store.upsert(copies)
         touched = copies.select("ad_id")
-        ads = social_ads.ad_totals(with_keys_in(store.read(), touched, ["ad_id"]))
-        alerts = ad_rules.violations(ads, rule_sets)
-        published.replace_groups(
-            touched, reported(alerts, "rule_set", "ad_id", "spend", "violation_reasons")
-        )
+        published.replace_groups(touched, alerts(with_keys_in(store.read(), touched, ["ad_id"])))
 
+    rebuild_if_stale(
+        out, "live_ad_alerts", [rule_sets], None, lambda: published.replace(alerts(store.read()))
+    )
     insights = stream_input(spark, data_dir, "ad_insights", pace.files_per_batch)
     run_stream(social_ads.ad_day_copies(insights, "seq"), on_batch, out, "live_ad_alerts", pace)
     return published.read_or_empty(

@@ -75,9 +75,7 @@ def stream_order_fees(
             routed = with_keys_in(routed, fees.order_keys(affected), ledger.FEE_KEY)
         matched = fees.with_fees(affected, ledger.fee_totals(routed))
         published.upsert(reported(matched, "order_id", "total_fee", "has_fee_data"))
-        concurrently(
-            spark, lambda: order_store.upsert(orders.new), lambda: charge_store.upsert(charges.new)
-        )
+        concurrently(spark, orders.commit, charges.commit)
 
     copies = stream_input(spark, data_dir, "order_feed", pace.files_per_batch)
     keys = copies.where("id IS NOT NULL").selectExpr("id AS order_id", "seq", "name", "order_number")

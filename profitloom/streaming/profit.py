@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.functions.columns import named, reported
 from profitloom.functions.dates import date_literal
-from profitloom.functions.text import literal
 from profitloom.operators import social_ads
 from profitloom.operators.orders import PROFIT_COLUMNS, SHOP_DAY, describe_orders
 from profitloom.plans.books import Books
@@ -18,7 +16,14 @@ from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
 from profitloom.sinks.tables import Change
 from profitloom.sources.inputs import stream_input
-from profitloom.streaming.runner import CATCH_UP, Pace, interleave, run_stream, separate
+from profitloom.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    interleave,
+    rebuild_if_stale,
+    run_stream,
+    separate,
+)
 
 _FIXED = ("variant_costs", "fee_totals", "marketplace_days")
 
@@ -67,13 +72,10 @@ def stream_daily_pnl(
             touched = _is_any_of("date", dates)
             rows = report(orders.merged.where(_books_on(dates)), ads.merged.where(touched))
             published.replace_where(touched, rows.where(touched))
-        concurrently(spark, lambda: order_store.upsert(orders.new), lambda: ad_store.upsert(ads.new))
+        concurrently(spark, orders.commit, ads.commit)
 
-    basis, fingerprint = out.table("live_daily_pnl_basis"), _fingerprint(books)
-    if not basis.exists() or basis.read().first().fingerprint != fingerprint:
-        if published.exists():
-            republish_stored()
-        basis.replace(spark.sql(f"SELECT {literal(fingerprint)} AS fingerprint"))
+    fixed = [getattr(books, name) for name in _FIXED]
+    rebuild_if_stale(out, "live_daily_pnl", fixed, settings, republish_stored)
     run_stream(interleave(order_stream, ad_stream), on_batch, out, "live_daily_pnl", pace)
     if not published.exists():
         republish_stored()
@@ -122,11 +124,3 @@ def _books_on(dates: list[dt.date | None]) -> str:
     earliest = date_literal(min(filter(None, dates), default=dt.date.max))
     refunded = f"exists(refund_events.refund_date, day -> {_is_any_of('day', dates)})"
     return f"{_is_any_of('date', dates)} OR last_refund_date >= {earliest} AND {refunded}"
-
-
-def _fingerprint(books: Books) -> str:
-    """A text that changes when the settings or any row of the fixed tables do."""
-    checksums = (
-        getattr(books, name).selectExpr(f"'{name}'", "bit_xor(xxhash64(*))") for name in _FIXED
-    )
-    return repr((books.settings, sorted(map(tuple, reduce(DataFrame.union, checksums).collect()))))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profitloom.functions.text import literal
 from profitloom.sinks.output import Output
-from profitloom.sinks.scratch import materialize
+from profitloom.sinks.scratch import materialize, short_lived_scratch
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,8 @@ def run_stream(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        on_batch(batch)
+        with short_lived_scratch(out.spark):
+            on_batch(batch)
 
     query = (
         stream.writeStream.foreachBatch(handle)
@@ -49,6 +52,23 @@ def run_stream(
         query.stop()
 
 
+def rebuild_if_stale(
+    out: Output, name: str, fixed: Sequence[DataFrame], options: object, rebuild: Callable[[], object]
+) -> None:
+    """Call `rebuild` if table `name` was made from other `fixed` tables or `options` than these.
+
+    A stream revisits only what new rows touch, so it would never notice such a change. Their
+    checksums are kept in `<name>_basis`.
+    """
+    sums = (rows.selectExpr(f"{n}", "bit_xor(xxhash64(to_json(struct(*))))") for n, rows in enumerate(fixed))
+    checksums = repr((options, sorted(map(tuple, reduce(DataFrame.union, sums).collect()))))
+    basis = out.table(f"{name}_basis")
+    if not basis.exists() or basis.read().first().checksums != checksums:
+        if out.table(name).exists():
+            rebuild()
+        basis.replace(out.spark.sql(f"SELECT {literal(checksums)} AS checksums"))
+
+
 def interleave(first: DataFrame, second: DataFrame) -> DataFrame:
     """Two streams as one, so that they share a checkpoint and never write at the same time."""
     return first.selectExpr("struct(*) AS first").unionByName(

@@ -43,7 +43,7 @@ def test_a_hot_variant_is_split_even_against_a_freshly_grouped_dimension(spark,
     sightings = spark.range(1000).selectExpr("id % 500 AS variant_id", "id AS n")
     variants = sightings.groupBy("variant_id").count().selectExpr("*", "count AS unit_cost", "'A' AS sku")
     with session_conf(spark, AS_IF_LARGE):
-        assert "skew=true" in final_plan(costs.with_cogs(skewed_orders, variants))
+        assert "skew=true" in final_plan(costs.order_cogs(skewed_orders, variants))
         assert "skew=true" in final_plan(bundles.sku_baskets(skewed_orders, variants))
 
 

@@ -1,11 +1,14 @@
 """Streams end where the batch jobs do, whatever the batches, their order, or a stop."""
 
+import os
 import random
+from pathlib import Path
 
 import pytest
 
 from profitloom.jobs import JOBS
 from profitloom.sinks.output import Output
+from profitloom.sinks.scratch import scratch_path
 from profitloom.sources.schemas import INPUTS
 from profitloom.streaming.ads import stream_ad_alerts, stream_ad_reports, stream_ad_restatement
 from profitloom.streaming.orders import stream_order_fees, stream_orders_upsert
@@ -56,6 +59,13 @@ def test_shuffled_repeated_and_interrupted(spark, folder, test_data, out_dir, na
     assert_matches_sql(land_and_run(), source, name)
 
 
+def test_batches_leave_no_scratch_tables_behind(spark, small_shop, out_dir):
+    scratch = Path(scratch_path(spark).removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    assert stream_order_fees(spark, small_shop.path, out_dir, pace=Pace(files_per_batch=1)).count() == 3
+    assert set(scratch.iterdir()) == before
+
+
 def test_the_horizon_gives_the_same_order_in_any_arrival_order(spark, folder):
     late = instant("2026-09-01")
     copies = [
@@ -101,6 +111,9 @@ def test_an_alert_clears_when_results_come_in(spark, folder, out_dir):
     assert rows_of(stream_ad_alerts(spark, folder.path, out_dir), "ad_id") == [("a",), ("b",)]
     folder.add("ad_insights", ad_day("a", "2026-06-01", 10, actions=[{"value": "1"}]))
     assert rows_of(stream_ad_alerts(spark, folder.path, out_dir), "ad_id") == [("b",)]
+    folder.add("ad_rules", {"rule_set": "dear", "cpa_max": 5.0})
+    alerts = stream_ad_alerts(spark, folder.path, out_dir)
+    assert rows_of(alerts, "rule_set", "ad_id") == [("dear", "a"), ("waste", "b")]
 
 
 def test_downloaded_reports_are_picked_up_and_never_lower_a_day(spark, tmp_path, out_dir):
@@ -109,6 +122,8 @@ def test_downloaded_reports_are_picked_up_and_never_lower_a_day(spark, tmp_path,
     assert stream_ad_reports(spark, str(downloads.parent), out_dir).isEmpty()
     for cost, expected in ((50, 50), (40, 50), (60, 60)):
         (downloads / f"{cost}.csv").write_bytes(ad_report(rows=[[1, "Candles", cost]]))
+        if cost == 60:
+            os.utime(downloads / f"{cost}.csv", (instant("2020-01-01").timestamp(),) * 2)
         days = stream_ad_reports(spark, str(downloads.parent), out_dir)
         assert rows_of(days, "spend_before_vat") == [(expected,)]
 

@@ -8,9 +8,10 @@ import pytest
 
 from profitloom.plans.catalogue.costs import cost_override_scan
 from profitloom.plans.ingest import workbooks
+from profitloom.plans.ingest.audit import ingest_audit
 from profitloom.sinks.output import Output
 from profitloom.sources.workbooks import COMBOS, EXPENSES, PRODUCTS, Export
-from tests.builders import charge, html_table, xlsx, xlsx_of
+from tests.builders import ad_report, charge, html_table, page, xlsx, xlsx_of
 from tests.support import assert_matches_sql, rows_of, session_conf, stored_rows
 
 
@@ -120,6 +121,23 @@ def test_ledger_scan_reports_each_file(spark, folder, out_dir):
     ]
 
 
+def test_one_audit_covers_every_raw_source(spark, folder):
+    folder.add("api_pages", page("orders", {}, {}), {"endpoint": "products"})
+    folder.add("ad_report_files", {"path": "r.csv", "content": ad_report(rows=[[1, "Candles", 5]])})
+    folder.add(
+        "workbook_files",
+        {"path": "expenses/a.xls", "content": html_table(sheet(EXPENSES, [charge("M1", 5)]))},
+        {"path": "costs/products_export.xlsx", "content": xlsx([["Giá vốn"], [5]])},
+    )
+    assert sorted(map(tuple, ingest_audit(spark, folder.path).collect())) == [
+        ("ad_report", "r.csv", None, 1),
+        ("api_page", "orders/1", None, 2),
+        ("api_page", "products/2", "empty", 0),
+        ("expense_workbook", "expenses/a.xls", None, 1),
+        ("product_workbook", "costs/products_export.xlsx", "missing headers: Mã SKU", 0),
+    ]
+
+
 def test_workbooks_can_be_left_as_files(spark, tmp_path):
     (tmp_path / "workbook_files" / "expenses").mkdir(parents=True)
     (tmp_path / "workbook_files" / "expenses" / "a.xlsx").write_bytes(xlsx(sheet(EXPENSES, [charge("M1", 5)])))
