@@ -28,5 +28,8 @@ def reported(rows: DataFrame, *columns: str) -> DataFrame:
     """The given columns, or all, as a report shows them: exact decimals become doubles."""
     exact = {field.name for field in rows.schema if isinstance(field.dataType, DecimalType)}
     return rows.selectExpr(
-        *(f"double({name}) AS {name}" if name in exact else name for name in columns or rows.columns)
+        *(
+            f"double({name}) AS {name}" if name in exact else name
+            for name in columns or rows.columns
+        )
     )

@@ -50,7 +50,7 @@ def csv_fields(line: str) -> str:
 
 
 def csv_figure(line: str, position: str) -> str:
-    """The figure at a 1-based position of a line, without splitting it; empty if it is too short."""
+    """The figure at a 1-based position, found without splitting the line; empty if absent."""
     padded = f"{_without_quoting(line)} || repeat(',', {position})"
     return f"substring_index(substring_index({padded}, ',', {position}), ',', -1)"
 
@@ -60,6 +60,7 @@ def csv_field_count(line: str) -> str:
 
 
 def _without_quoting(line: str) -> str:
-    """The line with every comma a separator. Fields that needed their quotes shrink to one quote."""
+    """The line with every comma a separator. A field that needs its quotes becomes one quote."""
     quoted_field = r'''(?<![^,])(?:"([^",]*+)"(?!")|(")[^"]*+(?:""[^"]*+)*+")'''
-    return f"""IF(contains({line}, '"'), regexp_replace({line}, r'{quoted_field}', '$1$2'), {line})"""
+    unquoted = f"regexp_replace({line}, r'{quoted_field}', '$1$2')"
+    return f"""IF(contains({line}, '"'), {unquoted}, {line})"""

@@ -48,7 +48,9 @@ def fit(training: DataFrame) -> FeeModel:
     model = FeeModel(flat_rate)
     moments = {"w": "w", "x": "w * x", "y": "w * y", "xx": "w * x * x", "xy": "w * x * y"}
     # Decimal sums make the fit independent of the order in which tasks finish.
-    exact = {name: f"double(sum(try_cast({term} AS decimal(38,12))))" for name, term in moments.items()}
+    exact = {
+        name: f"double(sum(try_cast({term} AS decimal(38,12))))" for name, term in moments.items()
+    }
     for _ in range(REFITS):
         weighted = training.selectExpr(
             "channel",
@@ -64,7 +66,8 @@ def fit(training: DataFrame) -> FeeModel:
 def _line(sums: Row, unit: float, flat_rate: float) -> tuple[float, float]:
     mean_x, mean_y = sums.x / sums.w, sums.y / sums.w
     variance = sums.xx / sums.w - mean_x**2
-    rate = (sums.xy / sums.w - mean_x * mean_y) / variance if variance > _MIN_VARIANCE else flat_rate
+    covariance = sums.xy / sums.w - mean_x * mean_y
+    rate = covariance / variance if variance > _MIN_VARIANCE else flat_rate
     return (mean_y - rate * mean_x) * unit, rate
 
 

@@ -54,7 +54,7 @@ def forecast_orders(orders: DataFrame, cutoff: dt.date, horizon_days: int) -> Da
 
 
 def _channel_days(orders: DataFrame, cutoff: dt.date, horizon_days: int) -> DataFrame:
-    """A row for every channel and day since its first order. `known` hides what is to be forecast."""
+    """A row for every channel and day since its first order. `known` ends at the cutoff."""
     start = date_literal(cutoff)
     counts = (
         orders.where("channel IS NOT NULL")

@@ -62,9 +62,12 @@ def fit(training: DataFrame) -> str:
         array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
         *named(label="double(refunded)", weight="double(orders)"),
     )
-    model = LogisticRegression(weightCol="weight", regParam=PRIOR_ORDERS / orders, tol=1e-5).fit(rows)
+    learner = LogisticRegression(weightCol="weight", regParam=PRIOR_ORDERS / orders, tol=1e-5)
+    model = learner.fit(rows)
     # Rounding hides the float noise that comes from the order in which tasks finish.
-    terms = [f"{weight:.4f}D * {name}" for weight, name in zip(model.coefficients.toArray(), features)]
+    terms = [
+        f"{weight:.4f}D * {name}" for weight, name in zip(model.coefficients.toArray(), features)
+    ]
     return f"1 / (1 + exp(-({model.intercept:.4f}D + {' + '.join(terms)})))"
 
 
@@ -106,7 +109,8 @@ def holdout_quality(predictions: DataFrame) -> DataFrame:
     outranked = """aggregate(
         sort_array(collect_list(struct(step, hits, misses))), struct(0D AS below, 0D AS pairs),
         (seen, at) -> struct(
-            seen.below + at.misses AS below, seen.pairs + at.hits * (seen.below + at.misses / 2) AS pairs)
+            seen.below + at.misses AS below,
+            seen.pairs + at.hits * (seen.below + at.misses / 2) AS pairs)
     ).pairs"""
     return steps.selectExpr(
         "coalesce(sum(hits + misses), 0) AS test_orders",

@@ -42,7 +42,8 @@ def reassembly_entries(baskets: DataFrame, recipes: DataFrame, *carried: str) ->
     moves = _moves(_fitting_combos(stocked, recipes, carried)).selectExpr(
         "*",
         f"""IF(units = part.quantity, cast(part.revenue AS {SHARE}),
-            cast(double(part.revenue) * double(units) / double(part.quantity) AS {SHARE})) AS share""",
+            cast(double(part.revenue) * double(units) / double(part.quantity) AS {SHARE}))
+            AS share""",
     )
     transfers = moves.selectExpr(
         "order_id",

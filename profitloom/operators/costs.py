@@ -86,7 +86,7 @@ def effective_costs(products: DataFrame, combos: DataFrame, overrides: DataFrame
 
 
 def sku_counts(products: DataFrame, combos: DataFrame, costs: DataFrame) -> DataFrame:
-    """One row: how many SKUs the exports cost, how many have a recipe, and how many end up costed."""
+    """One row: the SKUs in the product exports, those with a recipe, and all that have a cost."""
     kinds = (
         products.selectExpr("'regular' AS kind")
         .union(combos.selectExpr("'combo'"))
@@ -103,7 +103,7 @@ def variant_costs(variants: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def costed_lines(orders: DataFrame, variants: DataFrame, *carried: str) -> DataFrame:
-    """Each order line's `cogs`, null if its cost is unknown, beside the order's `carried` columns."""
+    """Each order line's `cogs`, null if unknown, beside the order's `carried` columns."""
     lines = lookup(order_lines(orders, "quantity", *carried), variants, "variant_id")
     return lines.selectExpr(*carried, f"{extended('unit_cost', 'quantity')} AS cogs")
 

@@ -68,24 +68,31 @@ def search_sizes(listings: DataFrame, key_sets: DataFrame) -> DataFrame:
 
 
 def field_profile(pages: DataFrame) -> DataFrame:
-    """Every top-level key of raw orders, products and variants: how often it is there and filled."""
+    """How often each top-level key of raw orders, products and variants is there, and filled."""
     as_map = "from_json({}, 'map<string, string>')".format
-    variants = only_objects("from_json(json, 'variants array<string>').variants", "json", "'variants'")
+    variants = only_objects(
+        "from_json(json, 'variants array<string>').variants", "json", "'variants'"
+    )
     objects = page_records(pages, "orders", "products").selectExpr(
         "endpoint",
         f"""posexplode(array_prepend(
-            coalesce(IF(endpoint = 'products', {variants}, NULL), array()), json)) AS (pos, object)""",
+            coalesce(IF(endpoint = 'products', {variants}, NULL), array()), json))
+            AS (pos, object)""",
     )
     entries = objects.selectExpr(
         "CASE WHEN endpoint = 'orders' THEN 'order' WHEN pos = 0 THEN 'product' ELSE 'variant' END"
         " AS scope",
         f"explode(array({as_map('object')})) AS fields",
-    ).selectExpr("scope", "reverse(map_keys(fields)) AS names", "reverse(map_values(fields)) AS texts")
+    ).selectExpr(
+        "scope", "reverse(map_keys(fields)) AS names", "reverse(map_values(fields)) AS texts"
+    )
     # Of a key that is written twice, the last value counts.
     fields = entries.selectExpr("*", "posexplode(names) AS (pos, field)").where(
         "array_position(names, field) = pos + 1"
     )
-    counted = fields.groupBy("scope", "field").agg(*named(records="count(*)", filled="count(texts[pos])"))
+    counted = fields.groupBy("scope", "field").agg(
+        *named(records="count(*)", filled="count(texts[pos])")
+    )
     topics = " ".join(
         f"WHEN scope = '{scope}' AND field RLIKE '(?iu){'|'.join(keywords)}' THEN '{topic}'"
         for scope, by_topic in TOPIC_KEYWORDS.items()

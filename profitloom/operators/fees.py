@@ -22,7 +22,9 @@ JOIN_FIELDS = {"name": "fee_by_name", "order_number": "fee_by_number"}
 def order_keys(orders: DataFrame, *carried: str) -> DataFrame:
     """One row per order and usable key. Null and empty values identify nothing."""
     pairs = ", ".join(f"'{field}', {field}" for field in JOIN_FIELDS)
-    keys = orders.selectExpr(*carried, f"stack({len(JOIN_FIELDS)}, {pairs}) AS (join_field, join_key)")
+    keys = orders.selectExpr(
+        *carried, f"stack({len(JOIN_FIELDS)}, {pairs}) AS (join_field, join_key)"
+    )
     return keys.where("join_key != ''")
 
 
@@ -30,7 +32,9 @@ def with_fees(orders: DataFrame, fee_totals: DataFrame) -> DataFrame:
     """Orders with their fees. `has_fee_data` tells a fee of 0 from one not yet booked."""
     for field, fee in JOIN_FIELDS.items():
         fees = fee_totals.where(f"join_field = '{field}' AND join_key != ''")
-        orders = lookup(orders, fees.selectExpr(f"join_key AS {field}", f"total_fee AS {fee}"), field)
+        orders = lookup(
+            orders, fees.selectExpr(f"join_key AS {field}", f"total_fee AS {fee}"), field
+        )
     return orders.selectExpr(
         "*",
         "coalesce(fee_by_name, 0) + coalesce(fee_by_number, 0) AS total_fee",

@@ -33,7 +33,9 @@ def reach_rank(days: int, settings: Settings = DEFAULTS) -> str:
 def missed_changes(feed: DataFrame, days: int, settings: Settings = DEFAULTS) -> DataFrame:
     """The orders whose revenue changed after they left a lookback of `days`."""
     copies = describe_orders(feed.where("id IS NOT NULL"), settings).selectExpr(
-        "order_id", "struct(seq, date, net_revenue) AS copy", f"{reach_rank(days, settings)} AS rank"
+        "order_id",
+        "struct(seq, date, net_revenue) AS copy",
+        f"{reach_rank(days, settings)} AS rank",
     )
     versions = copies.groupBy("order_id").agg(
         *named(limited="max_by(copy, rank)", latest="max(copy)")

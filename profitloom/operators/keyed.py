@@ -26,10 +26,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFr
     return top_per_key(rows, keys, order_by, 1, "_position").drop("_position")
 
 
-def top(rows: DataFrame, least_first: Sequence[str], limit: int, position: str = "position") -> DataFrame:
+def top(
+    rows: DataFrame, least_first: Sequence[str], limit: int, position: str = "position"
+) -> DataFrame:
     """The first `limit` rows overall, numbered from 1; each task sends at most that many."""
     first = rows.orderBy(*map(F.expr, least_first)).limit(limit)
-    listed = first.selectExpr(f"collect_list(struct({', '.join(least_first)}, struct(*) AS row)) AS rows")
+    listed = first.selectExpr(
+        f"collect_list(struct({', '.join(least_first)}, struct(*) AS row)) AS rows"
+    )
     numbered = listed.selectExpr("posexplode(sort_array(rows).row) AS (pos, row)")
     return numbered.selectExpr("row.*", f"pos + 1 AS {position}")
 

@@ -122,7 +122,9 @@ def rows_per_source(coded: DataFrame) -> DataFrame:
 
 def merge_effect(stored: DataFrame, added: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per order key, its fees before a merge, what the merge adds, and the new total."""
-    both = stored.selectExpr("*", "false AS added").unionByName(added.selectExpr("*", "true AS added"))
+    both = stored.selectExpr("*", "false AS added").unionByName(
+        added.selectExpr("*", "true AS added")
+    )
     return routed_charges(both, settings).groupBy(*FEE_KEY).agg(
         *named(
             stored_fee=total("IF(added, NULL, amount)"),

@@ -182,5 +182,7 @@ def status_profile(orders: DataFrame) -> DataFrame:
 
 def first_per_channel(feed: DataFrame) -> DataFrame:
     """The first copy that landed on each channel, to see how that channel tags its orders."""
-    copies = feed.selectExpr("source_name AS channel", "seq", "id AS order_id", "name", "tags", "note")
+    copies = feed.selectExpr(
+        "source_name AS channel", "seq", "id AS order_id", "name", "tags", "note"
+    )
     return first_per_key(copies, ["channel"], "seq")

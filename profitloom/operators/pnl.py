@@ -36,7 +36,9 @@ def with_margin(rows: DataFrame) -> DataFrame:
     """Add net revenue, the margin, and the margin as a percentage of net revenue."""
     net = amount("gross_revenue - total_fee")
     margins = rows.selectExpr(
-        "*", f"{net} AS net_revenue", f"{amount(f'{net} - cogs - ads_spend')} AS gross_margin_amount"
+        "*",
+        f"{net} AS net_revenue",
+        f"{amount(f'{net} - cogs - ads_spend')} AS gross_margin_amount",
     )
     percent = rounded_ratio("gross_margin_amount", "net_revenue", 1, times=100)
     return margins.selectExpr("*", f"{percent} AS gross_margin_pct")
@@ -160,7 +162,9 @@ def product_pnl(sold: DataFrame, costs: DataFrame, combo_names: DataFrame) -> Da
     products = labelled.groupBy(*SHOP_DAY, "product", "sku").agg(
         *sums("quantity", "revenue"), *named(cogs=total(extended("unit_cost", "quantity")))
     )
-    margins = products.where("quantity > 0").selectExpr("*", "revenue - cogs AS gross_margin_amount")
+    margins = products.where("quantity > 0").selectExpr(
+        "*", "revenue - cogs AS gross_margin_amount"
+    )
     percent = "try_divide(100 * double(gross_margin_amount), double(revenue))"
     return margins.selectExpr(
         "*", f"IF(round(revenue, 8) = 0, 0, {_round_share(percent, 9, 1)}) AS gross_margin_pct"

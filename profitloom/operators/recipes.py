@@ -102,7 +102,12 @@ def combo_recipes(filled_rows: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
     inner = files.selectExpr("combo_sku AS component_sku", "combo_order AS inner_order")
     return lookup(chosen, inner, "component_sku").selectExpr(
-        "combo_sku", "component_sku", "qty_per", "precedence.file_name", "combo_order", "inner_order"
+        "combo_sku",
+        "component_sku",
+        "qty_per",
+        "precedence.file_name",
+        "combo_order",
+        "inner_order",
     )
 
 

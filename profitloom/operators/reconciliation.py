@@ -63,7 +63,8 @@ def score_order_counts(counted: DataFrame, control: DataFrame) -> DataFrame:
 def score_refund_formulas(orders: DataFrame, control: DataFrame) -> DataFrame:
     """How close each formula comes to the reported refunds, booked on the order's day."""
     computed = orders.where(HAS_REFUNDS).selectExpr(
-        "date", f"posexplode(array({', '.join(REFUND_FORMULAS.values())})) AS (hypothesis, computed)"
+        "date",
+        f"posexplode(array({', '.join(REFUND_FORMULAS.values())})) AS (hypothesis, computed)",
     )
     labels = [f"'{formula}' AS formula" for formula in REFUND_FORMULAS]
     return _score(computed, control, "control_refund", labels).drop("exact_days")
@@ -119,7 +120,9 @@ def daily_net(orders: DataFrame, control: DataFrame) -> DataFrame:
         "date", "before_refund", "explode(array_prepend(refund_events, NULL)) AS refund"
     )
     computed = entries.groupBy(*named(date="coalesce(refund.refund_date, date)")).agg(
-        *named(sold=total("IF(refund IS NULL, before_refund, NULL)"), refunded=total("refund.amount"))
+        *named(
+            sold=total("IF(refund IS NULL, before_refund, NULL)"), refunded=total("refund.amount")
+        )
     )
     sold, refunded = "coalesce(sold, 0)", "coalesce(refunded, 0)"
     figures = {"before_refund": sold, "refund": refunded, "net": f"{sold} - {refunded}"}

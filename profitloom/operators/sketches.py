@@ -9,7 +9,7 @@ from profitloom.functions.columns import named, sums
 from profitloom.functions.dates import month_label
 from profitloom.operators.fees import JOIN_FIELDS, order_keys
 from profitloom.operators.ledger import FEE_KEY
-from profitloom.operators.orders import SHOP, SHOP_DAY, order_lines
+from profitloom.operators.orders import SHOP, order_lines
 from profitloom.sinks.scratch import materialize
 
 QUANTILE_ACCURACY = 10_000
@@ -29,7 +29,8 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
     months = orders.where(_PLACED).groupBy("channel", *named(month="trunc(date, 'MM')")).agg(
         *named(
             orders="count(*)",
-            at=f"percentile_approx(double(before_refund), array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})",
+            at=f"""percentile_approx(
+                double(before_refund), array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})""",
         )
     )
     return months.selectExpr("* EXCEPT (at)", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
@@ -42,7 +43,7 @@ def assortment(orders: DataFrame) -> DataFrame:
     """
     placed = orders.where(_PLACED).selectExpr("*", f"{month_label('date')} AS month")
     lines = order_lines(placed, "month", *SHOP).where("variant_id IS NOT NULL")
-    # Spark sorts the rows of so many sketches by key, which is quickest if the key starts with a hash.
+    # With so many sketches Spark sorts the rows by key, and a leading hash makes that quick.
     shop_months = lines.groupBy(F.xxhash64("month", *SHOP), "month", *SHOP).agg(
         *named(line_count="count(*)", sketch=f"hll_sketch_agg(variant_id, {SKETCH_BITS})")
     )
@@ -51,7 +52,10 @@ def assortment(orders: DataFrame) -> DataFrame:
         *sums("line_count"), *named(variants="hll_sketch_estimate(hll_union_agg(sketch))")
     )
     return merged.selectExpr(
-        "coalesce(month, 'all') AS period", *SHOP, "line_count", "least(variants, line_count) AS variants"
+        "coalesce(month, 'all') AS period",
+        *SHOP,
+        "line_count",
+        "least(variants, line_count) AS variants",
     )
 
 

@@ -71,7 +71,11 @@ def ad_report_shop_totals(
 
 
 def ad_report_gaps(
-    spark: SparkSession, data_dir: str, *, start: dt.date = REPORTS_START, end: dt.date = REPORTS_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: dt.date = REPORTS_START,
+    end: dt.date = REPORTS_END,
 ) -> DataFrame:
     """The days from `start` through `end` for which a shop's report is still missing."""
     return marketplace_ads.missing_days(Books(spark, data_dir).marketplace_days, start, end)

@@ -18,17 +18,23 @@ def combo_group_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.selectExpr("file_name", "row_no", "combo_alias", "combo_sku", "combo_name")
 
 
-def combo_bom_scan(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def combo_bom_scan(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each bundle's components and quantities, and the export that they come from."""
     return reported(Books(spark, data_dir, settings).recipes, *recipes.RECIPE)
 
 
-def combo_name_dim(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def combo_name_dim(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The display name of each bundle."""
     return Books(spark, data_dir, settings).combo_names
 
 
-def combo_explosion(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def combo_explosion(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The plain products inside each bundle at any depth, with circular recipes flagged."""
     return recipes.leaf_products(Books(spark, data_dir, settings).recipes)
 
@@ -42,7 +48,9 @@ def combo_reassembly(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each order as the bundles and single products that were really sold."""
-    books = Books(spark, data_dir, settings).keeping("recipes", baskets=[*_BASKET, "lines_in_order"])
+    books = Books(spark, data_dir, settings).keeping(
+        "recipes", baskets=[*_BASKET, "lines_in_order"]
+    )
     entries = bundles.reassembly_entries(books.baskets, books.recipes)
     return reported(bundles.reassembled_orders(entries))
 

@@ -57,7 +57,11 @@ def fee_match_rate(
 
 
 def join_key_samples(
-    spark: SparkSession, data_dir: str, *, size: int = KEY_SAMPLE_SIZE, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size: int = KEY_SAMPLE_SIZE,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The first order names and ledger keys in text order, to compare their formats by eye."""
     books = Books(spark, data_dir, settings)

@@ -43,7 +43,9 @@ class Merge:
         return kept.unionByName(touched)
 
 
-def merge_pull(out: Output, name: str, keys: list[str], history: DataFrame, pull: DataFrame) -> Merge:
+def merge_pull(
+    out: Output, name: str, keys: list[str], history: DataFrame, pull: DataFrame
+) -> Merge:
     """Upsert a pull into a store, writing only the pulled rows, and note it in `<name>_status`."""
     store = out.keyed(name, keys)
 
@@ -133,7 +135,9 @@ def ad_facts_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
-def variant_map_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def variant_map_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Replace the variant-to-SKU map with the pulled catalogue, and show what changed.
 
     Maintains `variant_store`, its status and `rejected_pages`.

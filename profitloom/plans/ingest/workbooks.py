@@ -37,7 +37,9 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_cells(read_sheets(spread(Books(spark, data_dir).input("workbook_files"))))
 
 
-def expense_ledger_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def expense_ledger_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The charges in the expense workbooks, typed and with repeats kept.
 
     Publishes `workbook_expenses`, and `expense_workbook_audit` with each file's counts or the

@@ -46,7 +46,9 @@ def recon_refund_dating(
     return reported(Books(spark, data_dir, settings).refund_dating_scores.drop("hypothesis"))
 
 
-def recon_daily_net(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def recon_daily_net(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Daily sales, refunds and net revenue in the books beside those in the store's report."""
     return reported(Books(spark, data_dir, settings).net_days)
 

@@ -78,7 +78,10 @@ def datasets(gaps_start: dt.date, gaps_end: dt.date) -> list[Dataset]:
         Dataset("fee_mix", lambda b: b.daily_fee_mix, "amount"),
         Dataset("join_key_discovery", lambda b: b.key_paths, needs=("api_pages",), diagnostic=True),
         Dataset(
-            "revenue_reconciliation", lambda b: b.verdicts, needs=("control_totals",), diagnostic=True
+            "revenue_reconciliation",
+            lambda b: b.verdicts,
+            needs=("control_totals",),
+            diagnostic=True,
         ),
         Dataset("fee_match_rate", lambda b: match_rates(b.fee_totals, b.orders), diagnostic=True),
         Dataset("ad_spend_daily_channel", lambda b: b.social_days.drop("ads"), "spend", social),

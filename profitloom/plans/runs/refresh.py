@@ -68,7 +68,9 @@ def run_control_totals(
     ]
     out = Output(spark, out_dir)
     metrics = reduce(DataFrame.union, map(_as_metrics, figures))
-    latest = out.publish(run_control_totals=metrics.selectExpr("current_timestamp() AS run_at", "*"))
+    latest = out.publish(
+        run_control_totals=metrics.selectExpr("current_timestamp() AS run_at", "*")
+    )
     out.keyed("run_control_history", ["run_at", "metric"]).upsert(latest)
     return latest.drop("run_at")
 

@@ -13,7 +13,9 @@ from profitloom.plans.books import Books
 from profitloom.settings import DEFAULTS, Settings
 
 
-def order_shop_page(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def order_shop_page(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each order's business day, channel and the shop or page named in its tags."""
     return Books(spark, data_dir, settings).orders.selectExpr("order_id", *SHOP_DAY)
 

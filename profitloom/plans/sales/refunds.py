@@ -12,7 +12,9 @@ from profitloom.plans.books import Books
 from profitloom.settings import DEFAULTS, Settings
 
 
-def refund_events(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def refund_events(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One dated amount per refund, so that it can be booked on its own day."""
     return reported(refunds.refund_events(Books(spark, data_dir, settings).orders))
 

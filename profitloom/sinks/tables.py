@@ -175,7 +175,9 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows. Without `best_first` they must be unique by key."""
-        self._write_rows(first_per_key(rows, self.keys, self.best_first) if self.best_first else rows)
+        if self.best_first:
+            rows = first_per_key(rows, self.keys, self.best_first)
+        self._write_rows(rows)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the whole content of some groups, such as dates, in one step.

@@ -27,8 +27,8 @@ _PERIOD = rf"r'^{PERIOD_LABEL}{_DAY}\s*-\s*{_DAY}\z'"
 def parse_reports(files: DataFrame) -> DataFrame:
     """Each CSV at most one folder deep, with its shop, dates and `status`.
 
-    An accepted file has status "ok", its `header` fields and the lines below as `records`. Any other status is
-    the first reason to reject it. A file's name is no guide to its content and is never used.
+    An accepted file has status "ok", its `header` fields and the lines below as `records`. Any
+    other status is the first reason to reject it. A file's name is no guide to its content.
     """
     header_at = f"array_position(transform(lines, l -> startswith(l, '{HEADER_START}')), true)"
     shop_line = _last_in_preamble(f"startswith(l, '{SHOP_LABEL}') AND l != '{SHOP_LABEL}'")
@@ -43,6 +43,7 @@ def parse_reports(files: DataFrame) -> DataFrame:
         ELSE 'ok' END"""
     records = r"filter(table_lines, (l, i) -> i > 0 AND l RLIKE r'\P{IsWhite_Space}')"
     costs = f"transform(records, record -> {csv_figure('record', 'cost_at')})"
+    total_cost = list_total(costs, "cost", number("cost"))
     return (
         files.where(r"path RLIKE r'^([^/]*/)?[^/]*\.csv\z'")
         .selectExpr("path", f"string({_WITHOUT_BYTE_ORDER_MARK}) AS text")
@@ -72,7 +73,7 @@ def parse_reports(files: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "* EXCEPT (cost_at)",
-            f"IF(status = 'ok', {list_total(costs, 'cost', number('cost'))}, NULL) AS spend_before_vat",
+            f"IF(status = 'ok', {total_cost}, NULL) AS spend_before_vat",
         )
     )
 

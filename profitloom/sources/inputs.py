@@ -92,7 +92,9 @@ def _mismatches(where: str, declared: DataType, found: DataType | None) -> list[
         return [
             problem
             for field in declared
-            for problem in _mismatches(f"{where}.{field.name}", field.dataType, types.get(field.name))
+            for problem in _mismatches(
+                f"{where}.{field.name}", field.dataType, types.get(field.name)
+            )
         ]
     if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
         return _mismatches(where, declared.elementType, found.elementType)

@@ -49,7 +49,9 @@ def stream_ad_restatement(
         )
         if first:
             touched = accepted.select("date")
-            days = social_ads.daily_channel_spend(with_keys_in(store.read(first, last), touched, ["date"]))
+            days = social_ads.daily_channel_spend(
+                with_keys_in(store.read(first, last), touched, ["date"])
+            )
             published.replace_groups(touched, reported(days.drop("day_spend")))
 
     insights = stream_input(spark, data_dir, "ad_insights", pace.files_per_batch)
@@ -114,7 +116,9 @@ def stream_ad_reports(
         days = marketplace_ads.daily_spend(files, settings)
         concurrently(
             spark,
-            lambda: published.upsert(reported(days, "shop_page", "date", "spend_before_vat", "spend")),
+            lambda: published.upsert(
+                reported(days, "shop_page", "date", "spend_before_vat", "spend")
+            ),
             lambda: rejects.upsert(rejected_reports(files)),
         )
 

@@ -67,7 +67,9 @@ def stream_order_fees(
     def on_batch(batch: DataFrame) -> None:
         order_rows, charge_rows = separate(batch, spark)
         orders, charges = concurrently(
-            spark, lambda: order_store.preview(order_rows), lambda: charge_store.preview(charge_rows)
+            spark,
+            lambda: order_store.preview(order_rows),
+            lambda: charge_store.preview(charge_rows),
         )
         affected, routed = orders.merged, ledger.routed_charges(charges.merged, settings)
         if published.exists():
@@ -78,7 +80,9 @@ def stream_order_fees(
         concurrently(spark, orders.commit, charges.commit)
 
     copies = stream_input(spark, data_dir, "order_feed", pace.files_per_batch)
-    keys = copies.where("id IS NOT NULL").selectExpr("id AS order_id", "seq", "name", "order_number")
+    keys = copies.where("id IS NOT NULL").selectExpr(
+        "id AS order_id", "seq", "name", "order_number"
+    )
     coded = ledger.coded_rows(stream_input(spark, data_dir, "expense_rows", pace.files_per_batch))
     run_stream(interleave(keys, coded), on_batch, out, "live_order_fees", pace)
     return published.read_or_empty("order_id bigint, total_fee double, has_fee_data boolean")

@@ -49,8 +49,8 @@ def stream_daily_pnl(
     ad_store = out.keyed("live_pnl_ad_days", social_ads.AD_DAY, best_first="seq DESC", by_date=True)
     published = out.keyed("live_daily_pnl", SHOP_DAY, by_date=True)
 
-    copies = stream_input(spark, data_dir, "order_feed", pace.files_per_batch).where("id IS NOT NULL")
-    order_stream = _bookable(describe_orders(copies, settings))
+    copies = stream_input(spark, data_dir, "order_feed", pace.files_per_batch)
+    order_stream = _bookable(describe_orders(copies.where("id IS NOT NULL"), settings))
     insights = stream_input(spark, data_dir, "ad_insights", pace.files_per_batch)
     ad_stream = social_ads.ad_day_copies(insights, "seq")
 
@@ -88,14 +88,20 @@ def touched_dates(orders: Change, ads: Change) -> list[dt.date | None]:
     An entry that the old and the new copy of an order book alike cancels out. So a new status
     touches nothing, and a late refund touches its own day and not the day of the sale.
     """
-    sale = "struct(date, -1 AS pos, struct(name, order_number, variant_ids, quantities) AS sale, before_refund AS amount)"
+    sale = """struct(
+        date, -1 AS pos, struct(name, order_number, variant_ids, quantities) AS sale,
+        before_refund AS amount)"""
     refunds = """transform(refund_events, event -> struct(
         coalesce(event.refund_date, date) AS date, event.refund_pos AS pos, NULL AS sale,
         event.amount AS amount))"""
 
     def entries(copies: DataFrame, sign: int) -> DataFrame:
         return copies.selectExpr(
-            "id", "channel", "shop_page", f"inline(concat(array({sale}), {refunds}))", f"{sign} AS sign"
+            "id",
+            "channel",
+            "shop_page",
+            f"inline(concat(array({sale}), {refunds}))",
+            f"{sign} AS sign",
         )
 
     both = entries(orders.new, 1).unionByName(entries(orders.old, -1))

@@ -53,14 +53,21 @@ def run_stream(
 
 
 def rebuild_if_stale(
-    out: Output, name: str, fixed: Sequence[DataFrame], options: object, rebuild: Callable[[], object]
+    out: Output,
+    name: str,
+    fixed: Sequence[DataFrame],
+    options: object,
+    rebuild: Callable[[], object],
 ) -> None:
     """Call `rebuild` if table `name` was made from other `fixed` tables or `options` than these.
 
     A stream revisits only what new rows touch, so it would never notice such a change. Their
     checksums are kept in `<name>_basis`.
     """
-    sums = (rows.selectExpr(f"{n}", "bit_xor(xxhash64(to_json(struct(*))))") for n, rows in enumerate(fixed))
+    sums = (
+        rows.selectExpr(f"{n}", "bit_xor(xxhash64(to_json(struct(*))))")
+        for n, rows in enumerate(fixed)
+    )
     checksums = repr((options, sorted(map(tuple, reduce(DataFrame.union, sums).collect()))))
     basis = out.table(f"{name}_basis")
     if not basis.exists() or basis.read().first().checksums != checksums:

@@ -10,7 +10,9 @@ import zipfile
 
 
 def line(variant: int | None, quantity: object = 1, price: object = 100, title: str | None = None):
-    return {"variant_id": variant, "quantity": _text(quantity), "price": _text(price), "title": title}
+    return {
+        "variant_id": variant, "quantity": _text(quantity), "price": _text(price), "title": title,
+    }
 
 
 def refund(subtotal: object, processed_at: str | None = None, **fields) -> dict:
@@ -127,18 +129,20 @@ def xlsx(rows: list[list], *, inline: bool = False) -> bytes:
 def xlsx_of(sheet_data: str, shared_strings: str = "") -> bytes:
     formats = "http://schemas.openxmlformats.org"
     main = f'xmlns="{formats}/spreadsheetml/2006/main"'
+    package = f'xmlns="{formats}/package/2006/relationships"'
     links = f"{formats}/officeDocument/2006/relationships"
     parts = {
         "xl/workbook.xml": f"""<workbook {main} xmlns:r="{links}"><sheets>
             <sheet name="Data" sheetId="2" r:id="b"/><sheet name="Notes" sheetId="1" r:id="a"/>
             </sheets></workbook>""",
-        "xl/_rels/workbook.xml.rels": f"""<Relationships xmlns="{formats}/package/2006/relationships">
+        "xl/_rels/workbook.xml.rels": f"""<Relationships {package}>
             <Relationship Id="a" Type="{links}/worksheet" Target="worksheets/sheet1.xml"/>
             <Relationship Id="b" Type="{links}/worksheet" Target="/xl/worksheets/sheet2.xml"/>
             <Relationship Id="c" Type="{links}/sharedStrings" Target="sharedStrings.xml"/>
             </Relationships>""",
         "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData/></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet_data}</sheetData></worksheet>",
+        "xl/worksheets/sheet2.xml": f"""<worksheet {main}>
+            <sheetData>{sheet_data}</sheetData></worksheet>""",
         "xl/sharedStrings.xml": f"<sst {main}>{shared_strings}</sst>",
     }
     content = io.BytesIO()

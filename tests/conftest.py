@@ -50,7 +50,11 @@ def small_shop(folder) -> DataFolder:
     folder.add(
         "order_feed",
         order(
-            1, 300, created_on="2026-06-01T16:59:59Z", total_discounts="30", line_items=[line(1, 3)],
+            1,
+            300,
+            created_on="2026-06-01T16:59:59Z",
+            total_discounts="30",
+            line_items=[line(1, 3)],
             refunds=[refund(90, "2026-06-03T01:00:00Z")],
         ),
         order(

@@ -16,10 +16,20 @@ NUMBERS = [None, "", "N/A", "0", "1", "1", "2", "3", "-1", "0.5", " 40 ", "1e2",
 DAYS = ["2026-06-01", "2026-06-02", "2026-06-30", "2026-07-01", "2026-07-31", "2026-02-30"]
 CLOCKS = ["", "T17:00:00Z", " 16:59:59", "T01:00:00+09:00", "T10:00", " soon"]
 CHANNELS = [None, "", "shopee", "shopee", "Shopee", "lazada", "facebook", "instagram", "pos"]
-TAGS = [None, "", "Shopee_North", " lazada_ North ,x", "page_id_1,page_Kelvuna", "page_kelvuna", "Tiktok_"]
+TAGS = [
+    None,
+    "",
+    "Shopee_North",
+    " lazada_ North ,x",
+    "page_id_1,page_Kelvuna",
+    "page_kelvuna",
+    "Tiktok_",
+]
 SKUS = [None, "", " ", "nan", "A", "A", " A", "a", "B", "B", "C", "K1", "K2", "K3"]
 CODES = [None, "", " ", "M1", "M2", " M2", "M3", "7", "007"]
-FETCHES = [instant(text) for text in ("2026-06-01", "2026-06-30 16:59", "2026-06-30 17:00", "2026-09-09")]
+FETCHES = [
+    instant(text) for text in ("2026-06-01", "2026-06-30 16:59", "2026-06-30 17:00", "2026-09-09")
+]
 
 
 def fill_with_odd_rows(folder: DataFolder, seed: int) -> DataFolder:
@@ -38,7 +48,9 @@ def fill_with_odd_rows(folder: DataFolder, seed: int) -> DataFolder:
 
     def line() -> dict:
         variant, title = pick([None, *range(9)]), pick([None, "", "Tea", "Combo K1"])
-        return {"variant_id": variant, "title": title, "quantity": pick(NUMBERS), **figures("price")}
+        return {
+            "variant_id": variant, "title": title, "quantity": pick(NUMBERS), **figures("price"),
+        }
 
     def refund_line() -> dict:
         amounts = figures("subtotal", "quantity", "total", "line_price", "total_price", "amount")
@@ -72,7 +84,10 @@ def fill_with_odd_rows(folder: DataFolder, seed: int) -> DataFolder:
         return {"variants": some(lambda: {"id": pick([None, *range(8)]), "sku": pick(SKUS)}, 4)}
 
     def insight() -> dict:
-        labels = {name: pick([None, "", "x"]) for name in ("ad_name", "adset_id", "adset_name", "campaign_id")}
+        labels = {
+            name: pick([None, "", "x"])
+            for name in ("ad_name", "adset_id", "adset_name", "campaign_id")
+        }
         return labels | figures("spend", "impressions", "clicks") | {
             "ad_id": pick([None, "", *"abcdefghijkl"]),
             "campaign_name": pick([None, "BIG", "x_ig"]),
@@ -109,7 +124,9 @@ def fill_with_odd_rows(folder: DataFolder, seed: int) -> DataFolder:
             for _ in range(rng.randint(0, 3))
         ]
         date = pick(["01/06/2026", "02/06/2026", "31/06/2026", "01/01/2026"])
-        content = ad_report(pick(["North", " North", "north", ""]), f"{date} - {date}", rows, header)
+        content = ad_report(
+            pick(["North", " North", "north", ""]), f"{date} - {date}", rows, header
+        )
         return {"path": f"{n}.csv", "content": pick([None, content[:-3], *[content] * 6])}
 
     def control(branch: int, date: dt.date) -> dict:
@@ -117,12 +134,19 @@ def fill_with_odd_rows(folder: DataFolder, seed: int) -> DataFolder:
         amounts = {name: Decimal(rng.randrange(8000)) / 4 for name in money}
         return amounts | {"branch_id": branch, "report_date": date, "order_count": rng.randrange(9)}
 
-    for table, make, count in (("order_feed", order, 300), ("product_feed", product, 12), ("ad_insights", insight, 90)):
-        rows = [make() | {"seq": seq, "fetched_at": pick(FETCHES)} for seq in rng.sample(range(999), count)]
+    for table, make, count in (
+        ("order_feed", order, 300), ("product_feed", product, 12), ("ad_insights", insight, 90)
+    ):
+        rows = [
+            make() | {"seq": seq, "fetched_at": pick(FETCHES)}
+            for seq in rng.sample(range(999), count)
+        ]
         folder.add(table, *rows, *rows[:5])
     makers = {"orders": order, "products": product, "insights": insight}
     folder.add("api_pages", *(page(name, *some(makers[name], 9) or []) for name in [*makers] * 3))
-    folder.add("cost_rows", *(export() | {"sku": pick(SKUS)} | figures("unit_cost") for _ in range(15)))
+    folder.add(
+        "cost_rows", *(export() | {"sku": pick(SKUS)} | figures("unit_cost") for _ in range(15))
+    )
     folder.add("combo_rows", *(combo_row() for _ in range(40)))
     folder.add("cost_overrides", *({"sku": pick(SKUS)} | figures("unit_cost") for _ in range(4)))
     folder.add("expense_rows", *(expense() for _ in range(150)))

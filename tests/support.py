@@ -94,7 +94,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         tuple(float(v) if i in floats and v is not None else v for i, v in enumerate(row))
         for row in expected
     )
-    wrong = [(a, b) for a, b in zip(actual, expected) if len(a) != len(b) or not all(map(close, a, b))]
+    wrong = [
+        (a, b) for a, b in zip(actual, expected) if len(a) != len(b) or not all(map(close, a, b))
+    ]
     assert not wrong, f"{len(wrong)} rows differ; (actual, expected): {wrong[:3]}"
     assert len(actual) == len(expected)
 

@@ -14,7 +14,9 @@ from tests.support import day, rows_of
 def test_the_channel_is_read_from_the_campaign_name(spark, folder):
     instagram = ["IG Story", "x_ig_y", "Đig", "myINSTAGRAMads"]
     names = [*instagram, "BIG sale", "ig2", "İG", None]
-    folder.add("ad_insights", *(ad_day(str(n), "2026-06-01", 1, name) for n, name in enumerate(names)))
+    folder.add(
+        "ad_insights", *(ad_day(str(n), "2026-06-01", 1, name) for n, name in enumerate(names))
+    )
     found = dict(rows_of(social.campaign_channel(spark, folder.path), "campaign_name", "channel"))
     assert found == {name: "instagram" if name in instagram else "facebook" for name in names}
 
@@ -30,7 +32,9 @@ def test_ratios_are_taken_after_summing(spark, folder):
 
 
 def test_alert_reasons(spark, folder):
-    folder.add("ad_insights", ad_day("a", "2026-06-01", "3000024.5", impressions="20000", clicks="50"))
+    folder.add(
+        "ad_insights", ad_day("a", "2026-06-01", "3000024.5", impressions="20000", clicks="50")
+    )
     folder.add(
         "ad_rules",
         {"rule_set": "on", "cpc_max": 10_000.5, "ctr_min": 0.5, "spend_no_result_threshold": 1e6},
@@ -62,14 +66,20 @@ def test_each_fault_of_a_report_is_named(spark, folder):
         "no_cost_column": ad_report(header=("Thứ tự", "Chi phí mỗi đơn")),
     }
     ignored = [{"path": path, "content": good} for path in ("a/b/deep.csv", "old.csv.bak")]
-    folder.add("ad_report_files", *ignored, *({"path": f"{n}.csv", "content": c} for n, c in files.items()))
+    folder.add(
+        "ad_report_files",
+        *ignored,
+        *({"path": f"{n}.csv", "content": c} for n, c in files.items()),
+    )
     audit = dict(rows_of(marketplace.ad_report_audit(spark, folder.path), "path", "status"))
     assert audit == {f"{name}.csv": name.removeprefix("shop/") for name in files}
 
 
 def test_campaign_lines_follow_the_header(spark, folder):
     header = ("Thứ tự", "Tên chiến dịch", "Doanh thu", "Chi phí", "Chi phí")
-    rows = [[1, 'Gift "box", red', 900, 40, 1], [], [2, "", "1,200", "N/A", 1, "extra"], [3, "Cut", 5]]
+    rows = [
+        [1, 'Gift "box", red', 900, 40, 1], [], [2, "", "1,200", "N/A", 1, "extra"], [3, "Cut", 5],
+    ]
     folder.add("ad_report_files", {"path": "r.csv", "content": ad_report(rows=rows, header=header)})
     lines = marketplace.ad_report_rows(spark, folder.path).orderBy("row_no")
     assert [tuple(row) for row in lines.select("campaign", "cost", "is_short").collect()] == [
@@ -95,7 +105,9 @@ def test_importing_a_folder_of_downloads(spark, tmp_path, out_dir):
 
     settings = Settings(vat_rate=Decimal("0.1"))
     days = marketplace.ad_report_daily(spark, str(data_dir), out_dir, settings=settings)
-    assert rows_of(days, "date", "files", "spend") == [(day("2026-06-01"), 2, 55), (day("2026-06-03"), 1, 0)]
+    assert rows_of(days, "date", "files", "spend") == [
+        (day("2026-06-01"), 2, 55), (day("2026-06-03"), 1, 0),
+    ]
     out = Output(spark, out_dir)
     rejected = out.table("rejected_ad_reports").read()
     assert rows_of(rejected, "path", "reason") == [("north/notes.csv", "no_preamble")]
@@ -117,11 +129,14 @@ def test_importing_a_folder_of_downloads(spark, tmp_path, out_dir):
         ([300], {"facebook": "Jo's"}, [("Jo's", "pinned", 100)]),
     ],
 )
-@pytest.mark.parametrize("job", [allocation.ads_prorata_allocation, allocation.ads_daily_allocation])
+@pytest.mark.parametrize(
+    "job", [allocation.ads_prorata_allocation, allocation.ads_daily_allocation]
+)
 def test_no_spend_is_lost_in_allocation(spark, folder, job, revenues, pins, expected):
     folder.add("ad_insights", ad_day("a", "2026-06-01", 100), ad_day("b", "2026-06-01", 0, "IG"))
     folder.add("order_feed", *(
-        order(n, revenue, source_name="facebook", tags=f"page_{n}") for n, revenue in enumerate(revenues)
+        order(n, revenue, source_name="facebook", tags=f"page_{n}")
+        for n, revenue in enumerate(revenues)
     ))
     shares = job(spark, folder.path, settings=Settings(pinned_pages=pins))
     assert rows_of(shares, "shop_page", "basis", "ads_spend") == expected

@@ -16,9 +16,13 @@ from tests.support import assert_same_rows, rows_of
 
 
 def test_longer_recipes_take_their_components_first(spark, folder):
-    folder.add("order_feed", order(1, line_items=[line(1, 5, 100), line(2, 2, 200), line(3, 1, 50)]))
+    folder.add(
+        "order_feed", order(1, line_items=[line(1, 5, 100), line(2, 2, 200), line(3, 1, 50)])
+    )
     folder.add("product_feed", product(A=1, B=2, C=3))
-    folder.add("combo_rows", *recipe("K0", {"A": 1, "B": 1}), *recipe("K1", {"A": 2, "B": 1, "C": 1}))
+    folder.add(
+        "combo_rows", *recipe("K0", {"A": 1, "B": 1}), *recipe("K1", {"A": 2, "B": 1, "C": 1})
+    )
     assert rows_of(bundles.combo_reassembly(spark, folder.path)) == [
         (1, "combo", "K0", 1, 300), (1, "combo", "K1", 1, 450), (1, "product", "A", 2, 200),
     ]
@@ -28,12 +32,17 @@ def test_reassembly_equals_trying_every_combo_on_every_order(spark, folder):
     rng = random.Random(11)
     skus = list("ABCDEFG")
     recipes = {
-        f"K{n:02}": {sku: rng.choice([1, 1, 1, 2, 0.5, 0]) for sku in rng.sample(skus, rng.randint(1, 3))}
+        f"K{n:02}": {
+            sku: rng.choice([1, 1, 1, 2, 0.5, 0]) for sku in rng.sample(skus, rng.randint(1, 3))
+        }
         for n in range(30)
     }
     recipes["K99"] = recipes["K01"]
     baskets = {
-        n: [(rng.choice(skus), rng.choice([1, 2, 3, 7, 1.5, -1]), rng.randrange(1000)) for _ in range(n % 9)]
+        n: [
+            (rng.choice(skus), rng.choice([1, 2, 3, 7, 1.5, -1]), rng.randrange(1000))
+            for _ in range(n % 9)
+        ]
         for n in range(200)
     }
     folder.add("product_feed", product(**{sku: n for n, sku in enumerate(skus)}))
@@ -58,12 +67,17 @@ def test_reassembly_equals_trying_every_combo_on_every_order(spark, folder):
             if made:
                 price = sum(units * unit_price[sku] for sku, units in parts.items())
                 expected.append((order_id, "combo", combo, made, made * price))
-        expected += [(order_id, "product", sku, n, n * unit_price[sku]) for sku, n in (+left).items()]
+        expected += [
+            (order_id, "product", sku, n, n * unit_price[sku]) for sku, n in (+left).items()
+        ]
     assert_same_rows(rows_of(bundles.combo_reassembly(spark, folder.path)), expected)
 
 
 def test_a_margin_that_ties_rounds_half_even_though_revenue_is_an_endless_fraction(spark, folder):
-    folder.add("order_feed", order(1, line_items=[line(1, 2, 100_000), line(1, 1, 200_000), line(2, 1, 0)]))
+    folder.add(
+        "order_feed",
+        order(1, line_items=[line(1, 2, 100_000), line(1, 1, 200_000), line(2, 1, 0)]),
+    )
     folder.add("product_feed", product(A=1, B=2))
     folder.add("cost_rows", *costs(A=51_000))
     folder.add("combo_rows", *recipe("K", {"A": 1, "B": 1}))
@@ -78,7 +92,9 @@ def test_frequent_sets_are_exact_however_baskets_are_split(spark, folder, small_
     baskets = [rng.sample(range(12), rng.randint(1, 4)) for _ in range(80)]
     baskets += [rng.sample(range(30), rng.randint(8, 20)) for _ in range(10)]
     folder.add("product_feed", product(**{f"S{n:02}": n for n in range(30)}))
-    folder.add("order_feed", *(order(n, line_items=list(map(line, b))) for n, b in enumerate(baskets)))
+    folder.add(
+        "order_feed", *(order(n, line_items=list(map(line, b))) for n, b in enumerate(baskets))
+    )
     counts = Counter(
         (*(f"S{n:02}" for n in members), None)[:3]
         for basket in baskets

@@ -19,7 +19,9 @@ OLD = {"file_name": "old", "modified_at": instant("2026-01-01")}
 
 def test_overrides_beat_recipes_but_do_not_reach_into_them(spark, folder, out_dir):
     folder.add("cost_rows", *costs(A=40, B="120 đ", K2=1))
-    folder.add("combo_rows", *recipe("K1", {"A": 2, "B": 1, "C": 1}), *recipe("K2", {"A": 1, "B": 1}))
+    folder.add(
+        "combo_rows", *recipe("K1", {"A": 2, "B": 1, "C": 1}), *recipe("K2", {"A": 1, "B": 1})
+    )
     folder.add("cost_overrides", *costs(A=44), {"sku": " A ", "unit_cost": "45"}, {"sku": " "})
     assert rows_of(jobs.effective_cost(spark, folder.path, out_dir)) == [
         ("A", 45, "override"), ("B", 120, "regular"), ("K1", 200, "combo"), ("K2", 160, "combo"),

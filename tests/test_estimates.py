@@ -42,7 +42,9 @@ def test_quantiles_are_values_near_their_rank(spark, large, placed_orders):
 def test_assortment_is_within_five_percent(spark, large, placed_orders):
     groups = defaultdict(list)
     for row in placed_orders:
-        variants = [item["variant_id"] for item in row["line_items"] or [] if item and item["variant_id"]]
+        variants = [
+            item["variant_id"] for item in row["line_items"] or [] if item and item["variant_id"]
+        ]
         for period in (f"{row['date']:%Y-%m}", "all"):
             for shop in (row["shop_page"], None):
                 groups[period, row["channel"], shop] += variants
@@ -56,7 +58,9 @@ def test_assortment_is_within_five_percent(spark, large, placed_orders):
 
 def test_key_overlap_is_close_to_the_exact_match_rate(spark, large):
     exact = {row["join_field"]: row for row in sql_rows(large, "fee_match_rate")}
-    keys = Counter(field for field, _ in {tuple(row.values())[1:] for row in sql_rows(large, "order_keys")})
+    keys = Counter(
+        field for field, _ in {tuple(row.values())[1:] for row in sql_rows(large, "order_keys")}
+    )
     found = sorted(sketches.approx_fee_key_overlap(spark, large).collect())
     assert [row.join_field for row in found] == ["name", "order_number"]
     for row in found:
@@ -99,7 +103,10 @@ def test_the_fee_model_learns_only_from_training_orders(spark, folder):
 
 def test_refund_risk_ranks_well_and_is_calibrated(spark, large, out_dir):
     risks = rows_of(predictions.refund_risk_model(spark, large, out_dir))
-    assert all(0 <= risk <= 1 and (refunded is None) == (split == "open") for _, split, refunded, risk in risks)
+    assert all(
+        0 <= risk <= 1 and (refunded is None) == (split == "open")
+        for _, split, refunded, risk in risks
+    )
     kept = sorted(risk for *_, refunded, risk in risks if refunded is False)
     returned = [risk for *_, refunded, risk in risks if refunded]
     outranked = sum(bisect_left(kept, risk) + bisect_right(kept, risk) for risk in returned) / 2
@@ -132,10 +139,18 @@ def test_the_forecast_beats_the_recent_average(spark, large, placed_orders):
 
 def test_orders_from_the_cutoff_on_do_not_change_the_forecast(spark, folder):
     def forecast():
-        return rows_of(predictions.daily_orders_forecast(spark, folder.path), "channel", "date", "forecast_orders")
+        return rows_of(
+            predictions.daily_orders_forecast(spark, folder.path),
+            "channel",
+            "date",
+            "forecast_orders",
+        )
 
     folder.add("order_feed", order(1), order(2, created_on="1999-01-01", source_name="pos"))
     before = forecast()
     assert len(before) == 56 and all(orders >= 0 for *_, orders in before)
-    folder.add("order_feed", *(order(n, created_on="2026-07-01", source_name=c) for n, c in ((3, "shopee"), (4, "web"))))
+    folder.add(
+        "order_feed",
+        *(order(n, created_on="2026-07-01", source_name=c) for n, c in ((3, "shopee"), (4, "web"))),
+    )
     assert forecast() == before

@@ -30,7 +30,10 @@ def test_both_keys_add_up_and_a_zero_fee_counts_as_booked(spark, folder):
     folder.add("order_feed", order(1), order(2, name="M1"), order(3), order(4, name=""))
     folder.add(
         "expense_rows",
-        charge("M1", 20), charge("X", 5, "web", reference="SON1001"), charge("M3", 0), charge(" ", 9),
+        charge("M1", 20),
+        charge("X", 5, "web", reference="SON1001"),
+        charge("M3", 0),
+        charge(" ", 9),
     )
     fees = matching.order_fees(spark, folder.path)
     assert rows_of(fees, "order_id", "total_fee", "has_fee_data") == [
@@ -57,4 +60,6 @@ def test_the_fee_rate_looks_back_thirty_days(spark, folder):
     folder.add("order_feed", *(order(n, 200, created_on=date) for n, date in enumerate(days)))
     folder.add("expense_rows", charge("M0", 20))
     estimates = matching.fee_estimate_unsettled(spark, folder.path).orderBy("date").collect()
-    assert [(row.fee_rate, row.estimated_fee) for row in estimates] == [(0.1, 0), (0.1, 20), (None, 0)]
+    assert [(row.fee_rate, row.estimated_fee) for row in estimates] == [
+        (0.1, 0), (0.1, 20), (None, 0),
+    ]

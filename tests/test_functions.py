@@ -32,7 +32,9 @@ def test_numbers(spark):
         "12": 12, " -3.5 ": Decimal("-3.5"), "+.5": Decimal("0.5"), "7.": 7, "1.5E3": 1500,
         "0.00005": Decimal("0.0001"), "99999999999999.9999": Decimal("99999999999999.9999"),
     }
-    unreadable = [None, "", "N/A", "1,200", "12k", "1e14", "1e-999999999", "NaN", "１２", "1\n", "1 2"]
+    unreadable = [
+        None, "", "N/A", "1,200", "12k", "1e14", "1e-999999999", "NaN", "１２", "1\n", "1 2",
+    ]
     check(spark, numbers.number("x"), readable | dict.fromkeys(unreadable, 0))
 
 
@@ -88,14 +90,17 @@ def test_business_dates(spark):
         "2026-06-01T16:30:00-00:30": second,
     }
     unreadable = [
-        None, "", "2026-02-30", "0000-01-01", "2026-6-1", "2026-06-01T24:00:00Z", "2026-06-01T10:00",
-        "2026-06-01Z", " 2026-06-01", "2026-06-01T10:00:00+0700",
+        None, "", "2026-02-30", "0000-01-01", "2026-6-1", "2026-06-01T24:00:00Z",
+        "2026-06-01T10:00", "2026-06-01Z", " 2026-06-01", "2026-06-01T10:00:00+0700",
     ]
     check(spark, dates.business_date("x", 420), readable | dict.fromkeys(unreadable))
 
 
 def test_instants_ignore_the_session_zone(spark):
-    cases = {instant("2026-06-01 16:59:59"): day("2026-06-01"), instant("2026-06-01 17:00"): day("2026-06-02")}
+    cases = {
+        instant("2026-06-01 16:59:59"): day("2026-06-01"),
+        instant("2026-06-01 17:00"): day("2026-06-02"),
+    }
     check(spark, dates.instant_date("x", 420), cases, "x timestamp")
 
 
@@ -111,12 +116,16 @@ def test_any_iso_time_lands_on_its_business_day(spark, moments):
 
 def test_trimming_takes_all_unicode_white_space_and_nothing_else(spark):
     invisible = "\N{ZERO WIDTH SPACE}a"
-    cases = {"\t a b\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}\n": "a b", " ": "", invisible: invisible}
+    cases = {
+        "\t a b\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}\n": "a b", " ": "", invisible: invisible,
+    }
     check(spark, text.trimmed("x"), cases)
 
 
 def test_trailing_digits(spark):
-    check(spark, text.trailing_digits("x"), {"SON007": "007", "1a2": "2", "SON": None, "SON1 ": None})
+    check(
+        spark, text.trailing_digits("x"), {"SON007": "007", "1a2": "2", "SON": None, "SON1 ": None}
+    )
 
 
 @pytest.mark.parametrize("value", ["O'Neil", "back\\slash", "${spark.app.name}", "50% {off}\n"])
@@ -130,8 +139,8 @@ def test_csv_lines_round_trip(spark, records):
     lines = io.StringIO()
     for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
         csv.writer(lines, quoting=quoting).writerows(records)
-    readings = f"struct({text.csv_fields('x')}, {text.csv_field_count('x')}, {text.csv_figure('x', '3')})"
-    found = evaluate(spark, readings, lines.getvalue().splitlines())
+    readings = text.csv_fields("x"), text.csv_field_count("x"), text.csv_figure("x", "3")
+    found = evaluate(spark, f"struct({', '.join(readings)})", lines.getvalue().splitlines())
     for record, (fields, count, third) in zip(records * 2, found, strict=True):
         assert (fields, count) == (record, len(record))
         written = "".join(record[2:3])

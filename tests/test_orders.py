@@ -34,8 +34,12 @@ def test_a_damaged_time_keeps_its_written_date_and_the_zone_is_a_setting(spark,
     times = ["2026-06-01T23:00:00Z", "2026-06-01T23:00 or so", "unknown"]
     folder.add("order_feed", *(order(n, created_on=time) for n, time in enumerate(times)))
     for offset, first_day in ((7, "2026-06-02"), (0, "2026-06-01")):
-        placed = orders.order_shop_page(spark, folder.path, settings=Settings(utc_offset_hours=offset))
-        assert rows_of(placed, "order_id", "date") == [(0, day(first_day)), (1, day("2026-06-01")), (2, None)]
+        placed = orders.order_shop_page(
+            spark, folder.path, settings=Settings(utc_offset_hours=offset)
+        )
+        assert rows_of(placed, "order_id", "date") == [
+            (0, day(first_day)), (1, day("2026-06-01")), (2, None),
+        ]
 
 
 def test_only_a_missing_subtotal_falls_back_to_price_times_quantity(spark, folder):
@@ -55,9 +59,12 @@ def test_only_a_missing_subtotal_falls_back_to_price_times_quantity(spark, folde
 
 
 def test_refund_formulas(spark, folder):
-    listed = [refund(80, id=7, amount="81"), refund(None, id=7, total_price="", amount="5"), refund(1)]
+    listed = [
+        refund(80, id=7, amount="81"), refund(None, id=7, total_price="", amount="5"), refund(1),
+    ]
     folder.add("order_feed", order(1, refunds=listed), order(2, refunds=[]))
-    assert dict(rows_of(refunds.refund_formula_variants(spark, folder.path), "formula", "amount")) == {
+    amounts = refunds.refund_formula_variants(spark, folder.path)
+    assert dict(rows_of(amounts, "formula", "amount")) == {
         "price_times_qty": 300, "price_only": 150, "dedup_refund_id": 200, "line_fields": 181,
         "refund_fields": 81, "subtotal_only": 81,
     }

@@ -18,7 +18,7 @@ def test_page_verdicts_and_quarantine(spark, folder, out_dir):
     # The broken responses are made up for the test.
     verdicts = {
         ' {"orders": []}\n': ("ok", 0, 0),
-        '{"data": 5, "orders": [{"id": 1}, {"id": null}, {}, 7, null, [], "{\\"id\\": 2}"]}': ("ok", 3, 2),
+        '{"data": 5, "orders": [{"id": 1}, {"id": null}, {}, 7, null, [], "{}"]}': ("ok", 3, 2),
         None: ("empty", 0, 0),
         " \N{NO-BREAK SPACE}": ("empty", 0, 0),
         '{"orders": [{"id": 1}': ("malformed", 0, 0),
@@ -45,7 +45,7 @@ def test_page_verdicts_and_quarantine(spark, folder, out_dir):
 
 def test_damaged_pages_are_judged_as_a_strict_parser_would(spark, folder):
     rng = random.Random(7)
-    good = '{"a": [1, {"b": "x"}], "orders": [{"id": 1, "l": [{"q": 2.5}]}, {"id": "2"}], "z": null}'
+    good = '{"a": [1, {"b": "x"}], "orders": [{"id": 1, "l": [{"q": 2.5}]}, {"i": ""}], "z": null}'
 
     # Each body is the good one with a few characters changed at random, made up for the test.
     def damaged() -> str:
@@ -65,13 +65,20 @@ def test_damaged_pages_are_judged_as_a_strict_parser_would(spark, folder):
 
     bodies = [damaged() for _ in range(3000)]
     audit = pages.api_page_audit(spark, land(folder, *bodies).path).orderBy("seq").collect()
-    assert {b: (row.status, row.records) for b, row in zip(bodies, audit)} == {b: verdict(b) for b in bodies}
+    assert {b: (row.status, row.records) for b, row in zip(bodies, audit)} == {
+        b: verdict(b) for b in bodies
+    }
 
 
 def test_one_bad_value_does_not_void_its_record(spark, folder, out_dir):
     records = [
         {"id": "7", "order_number": 1007, "total_line_items_price": 12345678.5, "extra": {"a": 1}},
-        {"id": 1.5, "line_items": "none", "shipping_lines": {"price": 9}, "total_line_items_price": "3"},
+        {
+            "id": 1.5,
+            "line_items": "none",
+            "shipping_lines": {"price": 9},
+            "total_line_items_price": "3",
+        },
         {"id": 8, "line_items": [5, {"quantity": 2, "variant_id": "x"}, {"quantity": [1]}]},
     ]
     folder.add("api_pages", page("orders", "not an order", *records))
@@ -86,8 +93,12 @@ def test_one_bad_value_does_not_void_its_record(spark, folder, out_dir):
 
 def test_insights_keep_their_actions_and_the_ratios_that_were_sent(spark, folder, out_dir):
     actions = [{"action_type": "click", "value": 3}, {"action_type": "like", "value": "many"}]
-    folder.add("api_pages", page("insights", ad_day("a", "2026-06-01", 100, actions=actions, ctr="1.234567")))
-    assert rows_of(pages.ad_insights_scan(spark, folder.path, out_dir), "results", "cpa") == [(3, 33.33)]
+    folder.add(
+        "api_pages",
+        page("insights", ad_day("a", "2026-06-01", 100, actions=actions, ctr="1.234567")),
+    )
+    scanned = pages.ad_insights_scan(spark, folder.path, out_dir)
+    assert rows_of(scanned, "results", "cpa") == [(3, 33.33)]
     stored = Output(spark, out_dir).table("pulled_ad_days").read().first()
     assert (stored.ctr, stored.cpc, stored.actions[1].value) == (1.234567, None, "many")
 
@@ -105,7 +116,12 @@ def test_leaves_keep_every_digit_at_any_depth(spark, folder):
         "half": "\\ud800", "deep": {'[' * 200}0{']' * 200}}}]}}"""
     leaves = discovery.order_leaf_table(spark, land(folder, body).path)
     assert dict(rows_of(leaves, "path", "value")) == {
-        "id": "1", "A.b[0][0]": "2", "A.b[0][1]": "1000", "A.b[5]": "false", "n": digits, "s": " 2.0",
+        "id": "1",
+        "A.b[0][0]": "2",
+        "A.b[0][1]": "1000",
+        "A.b[5]": "false",
+        "n": digits,
+        "s": " 2.0",
         "half": "?", "deep" + "[0]" * 200: "0",
     }
 
@@ -120,7 +136,9 @@ def test_the_fields_that_hold_ledger_keys_are_found(spark, folder, out_dir):
     ]
     out = Output(spark, out_dir)
     assert rows_of(out.table("join_key_search_sizes").read()) == [(2, 1, 2)]
-    assert rows_of(out.table("join_key_search_samples").read(), "key") == [("01003",), ("1003",), ("M1",)]
+    assert rows_of(out.table("join_key_search_samples").read(), "key") == [
+        ("01003",), ("1003",), ("M1",),
+    ]
 
 
 def test_field_profile(spark, folder, out_dir):

@@ -25,7 +25,8 @@ def test_daily_profit(spark, small_shop, out_dir):
 
 
 def test_lifetime_profit_is_published_largest_first(spark, small_shop, out_dir):
-    assert [tuple(row) for row in reports.channel_pnl(spark, small_shop.path, out_dir).collect()] == [
+    shops = reports.channel_pnl(spark, small_shop.path, out_dir)
+    assert [tuple(row) for row in shops.collect()] == [
         ("shopee", "North", 2, 380, 27, 180, 353, 240, 54, 59, 16.7, 59),
         ("facebook", "Kelvuna", 1, 100, 0, 100, 100, 40, 35, 25, 25.0, 25),
     ]

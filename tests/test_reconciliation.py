@@ -9,8 +9,17 @@ from tests.support import day, rows_of
 
 
 def control(date: str, orders: int, sold: int, refunded: int) -> dict:
-    money = {"item_revenue": sold, "discount": 0, "refund_value": refunded, "net_revenue": sold - refunded}
-    return {"report_date": day(date), "order_count": orders, **{k: Decimal(v) for k, v in money.items()}}
+    money = {
+        "item_revenue": sold,
+        "discount": 0,
+        "refund_value": refunded,
+        "net_revenue": sold - refunded,
+    }
+    return {
+        "report_date": day(date),
+        "order_count": orders,
+        **{k: Decimal(v) for k, v in money.items()},
+    }
 
 
 def test_the_planted_rules_win_and_the_evidence_is_published(spark, folder, out_dir):
@@ -21,7 +30,9 @@ def test_the_planted_rules_win_and_the_evidence_is_published(spark, folder, out_
         order(3, created_on="2026-06-01T21:00:00Z", status="cancelled"),
         order(4, financial_status="voided"),
     )
-    folder.add("control_totals", control("2026-06-01", 1, 100, 25), control("2026-06-02", 2, 200, 30))
+    folder.add(
+        "control_totals", control("2026-06-01", 1, 100, 25), control("2026-06-02", 2, 200, 30)
+    )
     verdicts = reconciliation.revenue_reconciliation(spark, folder.path, out_dir)
     assert rows_of(verdicts, "check_name", "best", "sum_abs_diff") == [
         ("daily_net", "production", 115),

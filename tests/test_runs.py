@@ -41,12 +41,16 @@ def test_a_stopped_export_is_replaced_by_the_next(spark, small_shop, out_dir):
         assert json.loads(entry.rule_thresholds)[0]["rule_set"] == "waste"
 
 
-def test_failing_ad_sources_and_diagnostics_leave_the_rest_intact(spark, small_shop, out_dir, monkeypatch):
+def test_failing_ad_sources_and_diagnostics_leave_the_rest_intact(
+    spark, small_shop, out_dir, monkeypatch
+):
     # A damaged file, a missing input and a broken diagnostic, all made up for the test.
     (small_shop.root / "ad_insights.parquet" / "part-9.parquet").write_bytes(b"not parquet")
     (small_shop.root / "control_totals.parquet" / "part-0000.parquet").unlink()
     monkeypatch.setattr(
-        export, "match_rates", lambda fees, orders: fees.selectExpr("int(raise_error('broken')) AS n")
+        export, "match_rates", lambda fees, orders: fees.selectExpr(
+            "int(raise_error('broken')) AS n"
+        )
     )
     export.full_report_export(spark, small_shop.path, out_dir)
     out = Output(spark, out_dir)
@@ -66,7 +70,9 @@ def test_failing_ad_sources_and_diagnostics_leave_the_rest_intact(spark, small_s
 
 
 def test_a_misshapen_fee_input_stops_the_run_before_it_publishes(spark, folder, out_dir):
-    pq.write_table(pa.table({"amount": [1.5]}), folder.root / "expense_rows.parquet" / "part-0000.parquet")
+    pq.write_table(
+        pa.table({"amount": [1.5]}), folder.root / "expense_rows.parquet" / "part-0000.parquet"
+    )
     with pytest.raises(InputError, match="document_code is missing.*amount is double, not string"):
         export.full_report_export(spark, folder.path, out_dir)
     assert not Path(out_dir).exists()
@@ -81,7 +87,8 @@ def test_json_pages_hold_every_row_once(spark, tmp_path):
 
 def test_control_totals_of_every_run_are_kept(spark, small_shop, out_dir):
     for _ in range(2):
-        assert dict(rows_of(run_control_totals(spark, small_shop.path, out_dir)))["reported_fee"] == 27
+        metrics = dict(rows_of(run_control_totals(spark, small_shop.path, out_dir)))
+        assert metrics["reported_fee"] == 27
     history = Output(spark, out_dir).keyed("run_control_history", ["run_at", "metric"]).read()
     assert rows_of(history.groupBy("run_at").count(), "count") == [(16,), (16,)]
 
@@ -101,7 +108,9 @@ def test_every_job_is_described_in_the_help():
     assert all(name in described for name in JOBS)
 
 
-@pytest.mark.parametrize("wrong", [{"vat_rate": 8}, {"utc_offset_hours": 420}, {"direct_sources": ["shopee"]}])
+@pytest.mark.parametrize(
+    "wrong", [{"vat_rate": 8}, {"utc_offset_hours": 420}, {"direct_sources": ["shopee"]}]
+)
 def test_settings_that_make_no_sense_are_refused(wrong):
     with pytest.raises(ValueError):
         Settings(**wrong)

@@ -41,7 +41,9 @@ def skewed_orders(spark):
 
 def test_a_hot_variant_is_split_even_against_a_freshly_grouped_dimension(spark, skewed_orders):
     sightings = spark.range(1000).selectExpr("id % 500 AS variant_id", "id AS n")
-    variants = sightings.groupBy("variant_id").count().selectExpr("*", "count AS unit_cost", "'A' AS sku")
+    variants = sightings.groupBy("variant_id").count().selectExpr(
+        "*", "count AS unit_cost", "'A' AS sku"
+    )
     with session_conf(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(costs.order_cogs(skewed_orders, variants))
         assert "skew=true" in final_plan(bundles.sku_baskets(skewed_orders, variants))
@@ -50,13 +52,16 @@ def test_a_hot_variant_is_split_even_against_a_freshly_grouped_dimension(spark,
 def test_a_hot_key_is_split_even_when_the_next_step_groups_by_it(spark, skewed_orders):
     names = spark.range(1000).selectExpr("string(id) AS name", "id AS weight")
     with session_conf(spark, AS_IF_LARGE):
-        grouped = keyed.lookup(skewed_orders, names, "name").groupBy("name", "order_id").sum("weight")
+        weighed = keyed.lookup(skewed_orders, names, "name")
+        grouped = weighed.groupBy("name", "order_id").sum("weight")
         assert "skew=true" in final_plan(grouped)
 
 
 def test_shared_and_missing_fee_keys_are_split(spark, skewed_orders):
     charges = spark.range(1000).selectExpr(
-        "IF(id % 2 = 0, 'name', 'order_number') AS join_field", "string(id) AS join_key", "id AS amount"
+        "IF(id % 2 = 0, 'name', 'order_number') AS join_field",
+        "string(id) AS join_key",
+        "id AS amount",
     )
     totals = Books(spark, "unused", routed_charges=charges).fee_totals
     with session_conf(spark, AS_IF_LARGE):
@@ -66,8 +71,11 @@ def test_shared_and_missing_fee_keys_are_split(spark, skewed_orders):
 
 
 def test_copies_are_thinned_out_before_the_shuffle(spark, small_shop):
-    for rows in (Books(spark, small_shop.path).current_orders, Books(spark, small_shop.path).ad_days):
-        assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", final_plan(rows))
+    books = Books(spark, small_shop.path)
+    for rows in (books.current_orders, books.ad_days):
+        assert re.search(
+            r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", final_plan(rows)
+        )
 
 
 def test_the_profit_reports_skip_titles_and_prices(spark, small_shop):

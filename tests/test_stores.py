@@ -33,7 +33,9 @@ def test_an_empty_store_is_loaded_in_full(spark, folder, out_dir):
 
 def test_restated_figures_replace_and_the_spend_tables_follow(spark, folder, out_dir):
     folder.add("ad_insights", ad_day("a", "2026-06-01", 10), ad_day("a", "2026-06-02", 20))
-    folder.add("api_pages", page("insights", ad_day("a", "2026-06-02", 15), ad_day("a", "2026-06-03", 5)))
+    folder.add(
+        "api_pages", page("insights", ad_day("a", "2026-06-02", 15), ad_day("a", "2026-06-03", 5))
+    )
     merged = stores.ad_facts_upsert(spark, folder.path, out_dir)
     assert rows_of(merged, "action", "spend", "previous_spend") == [
         ("inserted", 5, None), ("kept", 10, 10), ("replaced", 15, 20),

@@ -38,7 +38,9 @@ from tests.support import (
         ("stream_daily_pnl", ["order_feed", "ad_insights"], "live_pnl_ad_days"),
     ],
 )
-def test_shuffled_repeated_and_interrupted(spark, folder, test_data, out_dir, name, streamed, stop_in):
+def test_shuffled_repeated_and_interrupted(
+    spark, folder, test_data, out_dir, name, streamed, stop_in
+):
     source, rng, batches = test_data / "sf0.001", random.Random(stop_in), {}
     for table in INPUTS:
         rows = stored_rows(source, table)
@@ -62,7 +64,8 @@ def test_shuffled_repeated_and_interrupted(spark, folder, test_data, out_dir, na
 def test_batches_leave_no_scratch_tables_behind(spark, small_shop, out_dir):
     scratch = Path(scratch_path(spark).removeprefix("file:")).parent
     before = set(scratch.iterdir())
-    assert stream_order_fees(spark, small_shop.path, out_dir, pace=Pace(files_per_batch=1)).count() == 3
+    fees = stream_order_fees(spark, small_shop.path, out_dir, pace=Pace(files_per_batch=1))
+    assert fees.count() == 3
     assert set(scratch.iterdir()) == before
 
 
@@ -101,8 +104,11 @@ def test_a_restatement_moves_spend_and_a_late_one_is_set_aside(spark, folder, ou
         ad_day("a", "2026-06-01", 12, "IG", fetched_at=instant("2026-06-04 16:59")),
         ad_day("a", "2026-06-01", 99, fetched_at=instant("2026-06-04 17:00")),
     )
-    assert rows_of(stream_ad_restatement(spark, folder.path, out_dir)) == [(day("2026-06-01"), "instagram", 1, 12)]
-    assert rows_of(Output(spark, out_dir).keyed("late_ad_copies", ["seq"]).read(), "spend") == [(99,)]
+    assert rows_of(stream_ad_restatement(spark, folder.path, out_dir)) == [
+        (day("2026-06-01"), "instagram", 1, 12)
+    ]
+    late = Output(spark, out_dir).keyed("late_ad_copies", ["seq"]).read()
+    assert rows_of(late, "spend") == [(99,)]
 
 
 def test_an_alert_clears_when_results_come_in(spark, folder, out_dir):
@@ -133,12 +139,15 @@ def test_only_touched_dates_are_republished(spark, small_shop, out_dir):
 
     def republished() -> set[str]:
         before = table.live_versions()
-        assert_matches_sql(stream_daily_pnl(spark, small_shop.path, out_dir), small_shop.path, "daily_pnl")
+        assert_matches_sql(
+            stream_daily_pnl(spark, small_shop.path, out_dir), small_shop.path, "daily_pnl"
+        )
         written = (f"{table.path}/{name}" for name in table.live_versions() if name not in before)
         return {str(row.date) for path in written for row in spark.read.parquet(path).collect()}
 
     def second_order(**changes) -> dict:
-        return order(2, 200, created_on="2026-06-01T17:00:00Z", line_items=[line(2, 1, 200)]) | changes
+        as_before = order(2, 200, created_on="2026-06-01T17:00:00Z", line_items=[line(2, 1, 200)])
+        return as_before | changes
 
     assert len(republished()) == 3
     small_shop.add("order_feed", second_order(status="closed"), order(1, 5, seq=0))

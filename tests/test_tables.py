@@ -32,7 +32,9 @@ def test_a_stopped_write_leaves_the_earlier_content(spark, tmp_path):
 
 def test_a_date_range_opens_only_its_months(spark, tmp_path):
     table = Table(spark, str(tmp_path), by_date=True)
-    dates = spark.range(100).selectExpr("date_add(DATE'2026-01-01', int(nullif(id, 99))) AS date", "id")
+    dates = spark.range(100).selectExpr(
+        "date_add(DATE'2026-01-01', int(nullif(id, 99))) AS date", "id"
+    )
     assert rows_of(table.replace(dates)) == rows_of(dates)
     for file in tmp_path.glob("*/in_month=2026-01-01/*.parquet"):
         file.write_bytes(b"damage, made up for the test")
@@ -54,7 +56,9 @@ def test_upserts_behave_like_a_dict_across_compactions(spark, tmp_path, monkeypa
     for _ in range(6):
         rows = {key: rng.randrange(100) for key in rng.sample([None, *range(5)], 3)}
         table.upsert(values(spark, "key, seq", *rows.items()))
-        expected |= {k: max(seq, expected.get(k, 0)) if best_first else seq for k, seq in rows.items()}
+        expected |= {
+            k: max(seq, expected.get(k, 0)) if best_first else seq for k, seq in rows.items()
+        }
         assert rows_of(table.read()) == in_order(expected.items())
         assert len(table.live_versions()) <= 3
 
@@ -62,7 +66,9 @@ def test_upserts_behave_like_a_dict_across_compactions(spark, tmp_path, monkeypa
 def test_replaced_groups_lose_the_rows_that_are_not_given_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["shop", "item"])
     table.replace(values(spark, "shop, item, n", (1, 1, 0), (1, 2, 0), (None, 1, 0), (3, 1, 0)))
-    table.replace_groups(values(spark, "shop", (1,), (None,)), values(spark, "shop, item, n", (1, 2, 9)))
+    table.replace_groups(
+        values(spark, "shop", (1,), (None,)), values(spark, "shop, item, n", (1, 2, 9))
+    )
     assert rows_of(table.read()) == [(1, 2, 9), (3, 1, 0)]
 
 

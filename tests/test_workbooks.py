@@ -25,7 +25,9 @@ def as_workbooks(rows: list[dict], export: Export, folder: str, write=xlsx) -> l
     rows = sorted(rows, key=lambda row: (row["file_name"], row["row_no"]))
     files = [list(group) for _, group in groupby(rows, lambda row: row["file_name"])]
     return [
-        file[0] | {"path": f"{folder}/{file[0]['file_name']}", "content": write(sheet(export, file))}
+        file[0] | {
+            "path": f"{folder}/{file[0]['file_name']}", "content": write(sheet(export, file)),
+        }
         for file in files
     ]
 
@@ -73,18 +75,25 @@ def test_costs_from_workbooks_equal_costs_from_their_rows(spark, folder, test_da
         *as_workbooks(stored("cost_rows"), PRODUCTS, "costs"),
         *as_workbooks(stored("combo_rows"), COMBOS, "costs"),
         {"path": "costs/products_export_bare.xlsx", "content": xlsx([["Mã SKU"], ["NEW"]])},
-        {"path": "costs/old/products_export.xlsx", "content": xlsx(sheet(PRODUCTS, [{"sku": "NEW"}]))},
+        {
+            "path": "costs/old/products_export.xlsx",
+            "content": xlsx(sheet(PRODUCTS, [{"sku": "NEW"}])),
+        },
     )
     imported = workbooks.cost_workbook_import(spark, folder.path, out_dir)
     assert_matches_sql(imported, test_data / "sf0.01", "effective_cost")
     out = Output(spark, out_dir)
-    assert_matches_sql(out.table("workbook_combo_names").read(), test_data / "sf0.01", "combo_name_dim")
+    assert_matches_sql(
+        out.table("workbook_combo_names").read(), test_data / "sf0.01", "combo_name_dim"
+    )
     skipped = out.table("cost_workbook_audit").read().where("skip_reason IS NOT NULL")
     assert rows_of(skipped, "skip_reason") == [("missing headers: Giá vốn",)]
 
 
 @pytest.mark.parametrize("write", [xlsx, html_table])
-def test_merging_half_the_exports_as_workbooks_gives_the_whole_ledger(spark, folder, test_data, write):
+def test_merging_half_the_exports_as_workbooks_gives_the_whole_ledger(
+    spark, folder, test_data, write
+):
     rows = stored_rows(test_data / "sf0.01", "expense_rows")
     names = sorted({row["file_name"] for row in rows})
     later = set(names[len(names) // 2:])
@@ -99,13 +108,24 @@ def test_merging_half_the_exports_as_workbooks_gives_the_whole_ledger(spark, fol
 def test_merging_twice_adds_nothing(spark, folder, out_dir):
     folder.add("expense_rows", charge("M1", 20, fee_name=None))
     exported = [charge("M1 ", "20.0", fee_name=None), charge("M1", 7), charge("M1", 7, "cash book")]
-    folder.add("workbook_files", {"path": "expenses/new.xls", "content": xlsx(sheet(EXPENSES, exported))})
-    assert rows_of(workbooks.expense_ledger_merge(spark, folder.path, out_dir)) == [("name", "M1", 20, 1, 7, 27)]
-    assert rows_of(workbooks.expense_ledger_merge(spark, folder.path, out_dir)) == [("name", "M1", 27, 0, 0, 27)]
+    folder.add(
+        "workbook_files", {"path": "expenses/new.xls", "content": xlsx(sheet(EXPENSES, exported))}
+    )
+    assert rows_of(workbooks.expense_ledger_merge(spark, folder.path, out_dir)) == [
+        ("name", "M1", 20, 1, 7, 27)
+    ]
+    assert rows_of(workbooks.expense_ledger_merge(spark, folder.path, out_dir)) == [
+        ("name", "M1", 27, 0, 0, 27)
+    ]
 
 
 def test_ledger_scan_reports_each_file(spark, folder, out_dir):
-    rows = [["Giá trị ghi nhận", "Mã chứng từ", "Mã chứng từ"], ["N/A", " M1", "x"], [5, None, "x"], [6, " "]]
+    rows = [
+        ["Giá trị ghi nhận", "Mã chứng từ", "Mã chứng từ"],
+        ["N/A", " M1", "x"],
+        [5, None, "x"],
+        [6, " "],
+    ]
     folder.add(
         "workbook_files",
         {"path": "expenses/a.xlsx", "content": xlsx(rows)},
@@ -113,7 +133,9 @@ def test_ledger_scan_reports_each_file(spark, folder, out_dir):
         {"path": "expenses/c.xls", "content": None},
     )
     ledger = workbooks.expense_ledger_scan(spark, folder.path, out_dir)
-    assert rows_of(ledger, "row_no", "document_code", "amount", "source") == [(1, "M1", 0, None), (3, "", 6, None)]
+    assert rows_of(ledger, "row_no", "document_code", "amount", "source") == [
+        (1, "M1", 0, None), (3, "", 6, None),
+    ]
     assert rows_of(Output(spark, out_dir).table("expense_workbook_audit").read()) == [
         ("expenses/a.xlsx", None, 3, 2),
         ("expenses/b.xls", "missing headers: Giá trị ghi nhận", 1, 0),
@@ -140,7 +162,9 @@ def test_one_audit_covers_every_raw_source(spark, folder):
 
 def test_workbooks_can_be_left_as_files(spark, tmp_path):
     (tmp_path / "workbook_files" / "expenses").mkdir(parents=True)
-    (tmp_path / "workbook_files" / "expenses" / "a.xlsx").write_bytes(xlsx(sheet(EXPENSES, [charge("M1", 5)])))
+    (tmp_path / "workbook_files" / "expenses" / "a.xlsx").write_bytes(
+        xlsx(sheet(EXPENSES, [charge("M1", 5)]))
+    )
     ledger = workbooks.expense_ledger_scan(spark, str(tmp_path))
     assert rows_of(ledger, "path", "amount") == [("expenses/a.xlsx", 5)]
 
