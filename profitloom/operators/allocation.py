@@ -20,11 +20,6 @@ from profitloom.operators.orders import SHOP
 from profitloom.operators.social_ads import CHANNELS
 
 
-def needs_revenue(pins: Mapping[str, str]) -> bool:
-    """Whether any social spend is shared by revenue rather than pinned."""
-    return not set(CHANNELS) <= set(pins)
-
-
 def direct_spend(spend: DataFrame, basis: str = "direct") -> DataFrame:
     """Spend that already names its shop."""
     return spend.where("spend != 0").selectExpr(
@@ -71,7 +66,7 @@ def allocate(
     parts = []
     if social is not None and pins:
         parts.append(pinned_spend(social, pins))
-    if social is not None and needs_revenue(pins):
+    if social is not None and not set(CHANNELS) <= set(pins):
         parts.append(shared_spend(social.where(f"NOT {is_among('channel', pins)}"), revenue))
     if marketplace is not None:
         parts.append(direct_spend(marketplace))

@@ -29,12 +29,12 @@ def sku_baskets(orders: DataFrame, variants: DataFrame, *carried: str) -> DataFr
     )
 
 
-def reassembly_entries(baskets: DataFrame, recipes: DataFrame, *carried: str) -> DataFrame:
-    """What was sold, as entries of kind "product" and "combo" that still have to be summed.
+def combo_transfers(baskets: DataFrame, recipes: DataFrame, *carried: str) -> DataFrame:
+    """The entries that turn basket rows into combos.
 
-    Basket rows pass through untouched. Each component that goes into a combo adds two entries,
-    which move its units and their share of revenue from the product to the combo. So only orders
-    that hold a combo are ever regrouped, and revenue is conserved exactly.
+    Each component that goes into a combo gives two, which move its units and their share of
+    revenue from kind "product" to kind "combo". So only orders that hold a combo are ever
+    regrouped, and revenue is conserved exactly.
 
     Both inputs are read several times and should be stored tables.
     """
@@ -45,7 +45,7 @@ def reassembly_entries(baskets: DataFrame, recipes: DataFrame, *carried: str) ->
             cast(double(part.revenue) * double(units) / double(part.quantity) AS {SHARE}))
             AS share""",
     )
-    transfers = moves.selectExpr(
+    return moves.selectExpr(
         "order_id",
         *carried,
         f"""stack(2,
@@ -53,11 +53,14 @@ def reassembly_entries(baskets: DataFrame, recipes: DataFrame, *carried: str) ->
             'combo', combo_sku, NULL, cast(IF(pos = 0, made, 0) AS {_QUANTITY}), share
         ) AS (kind, sku, title, quantity, revenue)""",
     )
-    products = stocked.selectExpr(
-        "order_id", *carried, "'product' AS kind", "sku", "title", "quantity",
-        f"cast(revenue AS {SHARE}) AS revenue",
+
+
+def sold_entries(baskets: DataFrame, transfers: DataFrame) -> DataFrame:
+    """What was sold, as product and combo entries that still have to be summed."""
+    products = baskets.where("quantity > 0").selectExpr(
+        "* EXCEPT (revenue)", "'product' AS kind", f"cast(revenue AS {SHARE}) AS revenue"
     )
-    return products.unionByName(transfers)
+    return products.selectExpr(*transfers.columns).union(transfers)
 
 
 def reassembled_orders(entries: DataFrame) -> DataFrame:

@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from profitloom.functions.columns import named, sums, totals
 from profitloom.functions.dates import date_literal, month_label
 from profitloom.functions.numbers import amount, extended, rounded_ratio, total
-from profitloom.operators.allocation import allocate, needs_revenue
+from profitloom.operators.allocation import allocate
 from profitloom.operators.fees import if_settled
 from profitloom.operators.keyed import lookup, top_per_key
 from profitloom.operators.orders import SHOP, SHOP_DAY, daily_sales
-from profitloom.sinks.scratch import materialize
 
 MARGIN = ["gross_margin_amount", "gross_margin_pct"]
 MEASURES = [
@@ -65,52 +64,37 @@ def shop_sales(orders: DataFrame, **more: str) -> DataFrame:
     )
 
 
-def daily_pnl(
-    orders_with_fees: DataFrame,
-    costed_lines: DataFrame,
-    social: DataFrame,
-    marketplace: DataFrame,
-    pins: Mapping[str, str],
-) -> DataFrame:
-    """Profit per day and shop. Only refunds move to their own day; all else stays with the sale."""
-    sales = daily_sales(
-        orders_with_fees, total_fee="total_fee", revenue_recorded=if_settled("before_refund")
-    )
-    return _profit(SHOP_DAY, costed_lines, *_with_spend(sales, social, marketplace, pins))
+def daily_sales_and_fees(orders_with_fees: DataFrame) -> DataFrame:
+    """Per day and shop. Only refunds move to their own day; fees stay with the sale."""
+    recorded = if_settled("before_refund")
+    return daily_sales(orders_with_fees, total_fee="total_fee", revenue_recorded=recorded)
+
 
+def lifetime_sales_and_fees(orders_with_fees: DataFrame) -> DataFrame:
+    """Per shop over all history. Here `revenue_recorded` is after refunds."""
+    recorded = if_settled("net_revenue")
+    return shop_sales(orders_with_fees, total_fee="total_fee", revenue_recorded=recorded)
 
-def lifetime_pnl(
-    orders_with_fees: DataFrame,
+
+def pnl_after_ads(
+    sales: DataFrame,
     costed_lines: DataFrame,
     social: DataFrame,
     marketplace: DataFrame,
     pins: Mapping[str, str],
 ) -> DataFrame:
-    """Profit per shop over all history. Here `revenue_recorded` is after refunds."""
-    entries = _with_spend(_sales_and_fees(orders_with_fees), social, marketplace, pins)
-    shops = _profit(SHOP, costed_lines, *entries)
-    return shops.selectExpr("*", "gross_margin_amount AS net_profit_after_ads")
+    """Profit per shop, and per day if sales and spend have a `date`."""
+    keys = SHOP_DAY if "date" in sales.columns else SHOP
+    return _profit(keys, costed_lines, sales, allocate(sales, social, marketplace, pins))
 
 
-def pnl_before_ads(
-    orders_with_fees: DataFrame, costed_lines: DataFrame, ad_days: DataFrame
-) -> DataFrame:
+def pnl_before_ads(sales: DataFrame, costed_lines: DataFrame, ad_days: DataFrame) -> DataFrame:
     """Margin per shop without ads, with the social spend shown beside it as one total."""
-    sales = _sales_and_fees(orders_with_fees).selectExpr("*", "0 AS ads_spend")
-    shops = _profit(SHOP, costed_lines, sales).drop("revenue_recorded", "ads_spend")
-    return shops.withColumn("unallocated_ads_spend", ad_days.selectExpr(total("spend")).scalar())
-
-
-def _sales_and_fees(orders: DataFrame) -> DataFrame:
-    return shop_sales(orders, total_fee="total_fee", revenue_recorded=if_settled("net_revenue"))
-
-
-def _with_spend(
-    sales: DataFrame, social: DataFrame, marketplace: DataFrame, pins: Mapping[str, str]
-) -> tuple[DataFrame, DataFrame]:
-    if needs_revenue(pins):
-        sales = materialize(sales)
-    return sales, allocate(sales, social, marketplace, pins)
+    shops = _profit(SHOP, costed_lines, sales.selectExpr("*", "0 AS ads_spend"))
+    unallocated = ad_days.selectExpr(total("spend")).scalar()
+    return shops.drop("revenue_recorded", "ads_spend").withColumn(
+        "unallocated_ads_spend", unallocated
+    )
 
 
 def _profit(keys: list[str], costed_lines: DataFrame, *entries: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ LOAD_ORDER = "struct(-unix_micros(modified_at) AS age, file_name)"
 
 _GROUP = ["file_name", "modified_at", "combo_alias"]
 _FILLED = ("combo_sku", "combo_name")
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def export_sku(text: str) -> str:
@@ -39,40 +40,44 @@ def fill_groups(combo_rows: DataFrame, block_rows: int = FILL_BLOCK_ROWS) -> Dat
     """Copy a combo's SKU and name onto every row of its alias: from above, else from below.
 
     A window over a whole alias would send it to one task, however long. So rows are filled
-    within blocks of row numbers, and one summary row per block carries values across the edges.
-    Rows without an alias belong to no combo.
+    within blocks of row numbers. If any sheet is longer than a block, one summary row per block
+    carries values across the edges. Rows without an alias belong to no combo.
     """
-    group = ", ".join(_GROUP)
-    rows_above = f"PARTITION BY {group}, block ORDER BY row_no ROWS UNBOUNDED PRECEDING"
-    blocks = f"PARTITION BY {group} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND"
     rows = combo_rows.selectExpr("*", f"row_no div {int(block_rows)} AS block")
-    block_ends = rows.groupBy(*_GROUP, "block").agg(
+    in_block = f"PARTITION BY {', '.join(_GROUP)}, block ORDER BY row_no"
+    if combo_rows.where(f"row_no NOT BETWEEN 0 AND {int(block_rows) - 1}").isEmpty():
+        beyond = {column: f"first({column}, true) OVER ({in_block} {_ALL})" for column in _FILLED}
+    else:
+        rows = rows.join(_carried_into_blocks(rows), [*_GROUP, "block"], "left")
+        beyond = {column: f"carried_{column}" for column in _FILLED}
+    filled = {
+        column: f"""IF(combo_alias IS NULL, NULL, coalesce(
+            last({column}, true) OVER ({in_block} ROWS UNBOUNDED PRECEDING), {beyond[column]}))"""
+        for column in _FILLED
+    }
+    return rows.selectExpr(*(f"{filled.get(name, name)} AS {name}" for name in combo_rows.columns))
+
+
+def _carried_into_blocks(rows: DataFrame) -> DataFrame:
+    """Per block, the last value in the blocks above it, or else the first of the whole group."""
+    ends = rows.groupBy(*_GROUP, "block").agg(
         *named(**{
             f"{end}_{column}": f"{pick}({column}, IF({column} IS NULL, NULL, row_no))"
             for column in _FILLED
             for end, pick in (("first", "min_by"), ("last", "max_by"))
         })
     )
-    carried = block_ends.selectExpr(
+    in_group = f"PARTITION BY {', '.join(_GROUP)} ORDER BY block"
+    above = f"{in_group} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return ends.selectExpr(
         *_GROUP,
         "block",
         *(
-            f"""coalesce(last(last_{column}, true) OVER ({blocks} 1 PRECEDING),
-                first(first_{column}, true) OVER ({blocks} UNBOUNDED FOLLOWING))
-                AS carried_{column}"""
+            f"""coalesce(last(last_{column}, true) OVER ({above}),
+                first(first_{column}, true) OVER ({in_group} {_ALL})) AS carried_{column}"""
             for column in _FILLED
         ),
     )
-    in_block = rows.selectExpr(
-        "*", *(f"last({column}, true) OVER ({rows_above}) AS above_{column}" for column in _FILLED)
-    )
-    filled = {
-        column: f"IF(combo_alias IS NULL, NULL, coalesce(above_{column}, carried_{column}))"
-        for column in _FILLED
-    }
-    return in_block.join(carried, [*_GROUP, "block"], "left").selectExpr(
-        *(f"{filled.get(column, column)} AS {column}" for column in combo_rows.columns)
-    )
 
 
 def combo_recipes(filled_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

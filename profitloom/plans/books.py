@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property, partial
+from collections.abc import Callable, Sequence
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,24 @@ from profitloom.sources.ad_reports import parse_reports
 from profitloom.sources.inputs import read_input, spread
 from profitloom.sources.json_leaves import latest_listings, order_leaves
 from profitloom.sources.pages import validate_pages
+from profitloom.sources.schemas import INPUTS
+
+
+class derived:
+    """A table of the books: built once, on first use, from whichever thread asks first."""
+
+    def __init__(self, build: Callable[[Books], DataFrame]) -> None:
+        self.build = build
+        self.name = build.__name__
+
+    def __get__(self, books: Books, owner: type) -> DataFrame:
+        with books.locks.setdefault(self.name, Lock()):
+            if self.name not in vars(books):
+                rows = self.build(books)
+                if columns := books.kept_columns.get(self.name):
+                    rows = books.given[self.name] = materialize(rows.selectExpr(*columns))
+                vars(books)[self.name] = rows
+        return vars(books)[self.name]
 
 
 class Books:
@@ -40,34 +59,35 @@ class Books:
     def __init__(
         self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, **tables: DataFrame
     ) -> None:
+        if unknown := set(tables) - set(INPUTS) - set(vars(Books)):
+            raise TypeError(f"no such tables: {sorted(unknown)}")
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
-        self._given = tables
+        self.given = tables
+        self.kept_columns: dict[str, Sequence[str]] = {}
+        self.locks: dict[str, Lock] = {}
         vars(self).update(tables)
 
     def input(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
+        if name in self.given:
+            return self.given[name]
         return read_input(self.spark, self.data_dir, name)
 
     def using(self, **tables: DataFrame) -> Books:
-        """The same books with more tables given."""
-        return Books(self.spark, self.data_dir, self.settings, **(self._given | tables))
+        """New books with more tables given. Given and kept tables carry over as they are."""
+        return Books(self.spark, self.data_dir, self.settings, **(self.given | tables))
 
     def keeping(self, *whole: str, **trimmed: Sequence[str]) -> Books:
-        """The same books with some tables computed now, side by side, for all later steps.
+        """New books with some tables computed now, side by side, for all later steps.
 
-        A keyword lists the only columns of that table that the job goes on to use.
+        A keyword lists the only columns of that table that the job goes on to use. A table that
+        depends on another of them waits for it, and reads it as kept.
         """
-        wanted = {name: ["*"] for name in whole} | trimmed
-        names = [name for name in wanted if name not in self._given]
-
-        def keep(name: str) -> DataFrame:
-            return materialize(getattr(self, name).selectExpr(*wanted[name]))
-
-        kept = concurrently(self.spark, *(partial(keep, name) for name in names))
-        return self.using(**dict(zip(names, kept)))
+        books = self.using()
+        books.kept_columns = {name: ["*"] for name in whole} | trimmed
+        concurrently(self.spark, *(partial(getattr, books, name) for name in books.kept_columns))
+        return books
 
     def ready_for_profit(self, *also: str) -> Books:
         """Keep the tables that a profit report reads more than once, and `also` some others."""
@@ -80,181 +100,198 @@ class Books:
 
     def ready_for_products(self) -> Books:
         """Keep the tables that the product report reads more than once."""
-        return self.keeping("costs", "baskets", "recipes", "combo_names")
+        return self.keeping("costs", "baskets", "recipes", "combo_names", "combo_transfers")
 
     # Orders
 
-    @cached_property
+    @derived
     def current_orders(self) -> DataFrame:
         return orders.current_orders(self.input("order_feed"))
 
-    @cached_property
+    @derived
     def orders(self) -> DataFrame:
         return orders.describe_orders(self.current_orders, self.settings)
 
-    @cached_property
+    @derived
     def orders_with_first_seq(self) -> DataFrame:
         return self.orders.join(orders.first_seen(self.input("order_feed")), "order_id")
 
-    @cached_property
+    @derived
     def pages(self) -> DataFrame:
         return validate_pages(spread(self.input("api_pages")))
 
     # Catalogue and costs
 
-    @cached_property
+    @derived
     def variants(self) -> DataFrame:
         return catalogue.variant_skus(self.input("product_feed"))
 
-    @cached_property
+    @derived
     def filled_combo_rows(self) -> DataFrame:
         return recipes.fill_groups(self.input("combo_rows"))
 
-    @cached_property
+    @derived
     def recipes(self) -> DataFrame:
         return recipes.combo_recipes(self.filled_combo_rows, self.settings)
 
-    @cached_property
+    @derived
     def combo_names(self) -> DataFrame:
         return recipes.combo_names(self.filled_combo_rows, self.settings)
 
-    @cached_property
+    @derived
     def product_costs(self) -> DataFrame:
         return costs.product_costs(self.input("cost_rows"), self.settings)
 
-    @cached_property
+    @derived
     def combo_costs(self) -> DataFrame:
         return costs.combo_costs(self.recipes, self.product_costs)
 
-    @cached_property
+    @derived
     def costs(self) -> DataFrame:
         overrides = costs.override_costs(self.input("cost_overrides"))
         return costs.effective_costs(self.product_costs, self.combo_costs, overrides)
 
-    @cached_property
+    @derived
     def variant_costs(self) -> DataFrame:
         return costs.variant_costs(self.variants, self.costs)
 
     # Fees
 
-    @cached_property
+    @derived
     def coded_expenses(self) -> DataFrame:
         return ledger.coded_rows(self.input("expense_rows"))
 
-    @cached_property
+    @derived
     def charges(self) -> DataFrame:
         return ledger.distinct_charges(self.coded_expenses)
 
-    @cached_property
+    @derived
     def routed_charges(self) -> DataFrame:
         return ledger.routed_charges(self.charges, self.settings)
 
-    @cached_property
+    @derived
     def fee_totals(self) -> DataFrame:
         return ledger.fee_totals(self.routed_charges)
 
-    @cached_property
+    @derived
     def ledger_keys(self) -> DataFrame:
         return ledger.ledger_keys(self.routed_charges)
 
-    @cached_property
+    @derived
     def named_fee_totals(self) -> DataFrame:
         return ledger.fee_totals_by_name(self.routed_charges)
 
-    @cached_property
+    @derived
     def orders_with_fees(self) -> DataFrame:
         return fees.with_fees(self.orders, self.fee_totals)
 
     # Ads
 
-    @cached_property
+    @derived
     def ad_days(self) -> DataFrame:
         return social_ads.ad_days(self.input("ad_insights"))
 
-    @cached_property
+    @derived
     def ads(self) -> DataFrame:
         return social_ads.ad_totals(self.ad_days)
 
-    @cached_property
+    @derived
     def rule_sets(self) -> DataFrame:
         return self.input("ad_rules")
 
-    @cached_property
+    @derived
     def social_days(self) -> DataFrame:
         return social_ads.daily_channel_spend(self.ad_days)
 
-    @cached_property
+    @derived
     def social_totals(self) -> DataFrame:
         return social_ads.spend_by(self.ads, "channel")
 
-    @cached_property
+    @derived
     def ad_reports(self) -> DataFrame:
         return parse_reports(spread(self.input("ad_report_files")))
 
-    @cached_property
+    @derived
     def marketplace_days(self) -> DataFrame:
         return marketplace_ads.daily_spend(self.ad_reports, self.settings)
 
-    @cached_property
+    @derived
     def marketplace_totals(self) -> DataFrame:
         return marketplace_ads.shop_totals(self.marketplace_days)
 
     # Profit
 
-    @cached_property
+    @derived
     def costed_lines(self) -> DataFrame:
         return costs.costed_lines(self.orders, self.variant_costs, *orders.SHOP_DAY)
 
-    @cached_property
+    @derived
+    def daily_sales(self) -> DataFrame:
+        return pnl.daily_sales_and_fees(self.orders_with_fees)
+
+    @derived
     def daily_pnl(self) -> DataFrame:
         spend = self.social_days, self.marketplace_days, self.settings.pinned_pages
-        return pnl.daily_pnl(self.orders_with_fees, self.costed_lines, *spend)
+        return pnl.pnl_after_ads(self.daily_sales, self.costed_lines, *spend)
+
+    @derived
+    def lifetime_sales(self) -> DataFrame:
+        return pnl.lifetime_sales_and_fees(self.orders_with_fees)
 
-    @cached_property
+    @derived
     def lifetime_pnl(self) -> DataFrame:
         spend = self.social_totals, self.marketplace_totals, self.settings.pinned_pages
-        return pnl.lifetime_pnl(self.orders_with_fees, self.costed_lines, *spend)
+        shops = pnl.pnl_after_ads(self.lifetime_sales, self.costed_lines, *spend)
+        return shops.selectExpr("*", "gross_margin_amount AS net_profit_after_ads")
 
-    @cached_property
+    @derived
+    def lifetime_fee_mix(self) -> DataFrame:
+        return fees.fee_mix(self.orders, self.named_fee_totals, orders.SHOP)
+
+    @derived
     def daily_fee_mix(self) -> DataFrame:
         return fees.fee_mix(self.orders, self.named_fee_totals, orders.SHOP_DAY)
 
-    @cached_property
+    @derived
     def baskets(self) -> DataFrame:
         return bundles.sku_baskets(self.orders, self.variants, *orders.SHOP_DAY)
 
-    @cached_property
+    @derived
+    def combo_transfers(self) -> DataFrame:
+        return bundles.combo_transfers(self.baskets, self.recipes, *orders.SHOP_DAY)
+
+    @derived
     def product_pnl(self) -> DataFrame:
-        sold = bundles.reassembly_entries(self.baskets, self.recipes, *orders.SHOP_DAY)
+        sold = bundles.sold_entries(self.baskets, self.combo_transfers)
         return pnl.product_pnl(sold, self.costs, self.combo_names)
 
     # Reconciliation
 
-    @cached_property
+    @derived
     def control_days(self) -> DataFrame:
         return reconciliation.control_days(self.input("control_totals"))
 
-    @cached_property
+    @derived
     def counted_days(self) -> DataFrame:
         return reconciliation.counted_days(self.orders)
 
-    @cached_property
+    @derived
     def order_count_scores(self) -> DataFrame:
         return reconciliation.score_order_counts(self.counted_days, self.control_days)
 
-    @cached_property
+    @derived
     def refund_formula_scores(self) -> DataFrame:
         return reconciliation.score_refund_formulas(self.orders, self.control_days)
 
-    @cached_property
+    @derived
     def refund_dating_scores(self) -> DataFrame:
         return reconciliation.score_refund_dating(self.orders, self.control_days, self.settings)
 
-    @cached_property
+    @derived
     def net_days(self) -> DataFrame:
         return reconciliation.daily_net(self.orders, self.control_days)
 
-    @cached_property
+    @derived
     def verdicts(self) -> DataFrame:
         return reconciliation.verdicts(
             self.order_count_scores,
@@ -265,18 +302,18 @@ class Books:
 
     # Key discovery
 
-    @cached_property
+    @derived
     def listings(self) -> DataFrame:
         return latest_listings(self.pages)
 
-    @cached_property
+    @derived
     def order_leaves(self) -> DataFrame:
         return order_leaves(spread(self.input("api_pages")), self.listings)
 
-    @cached_property
+    @derived
     def ledger_key_sets(self) -> DataFrame:
         return discovery.ledger_key_sets(self.coded_expenses, self.settings)
 
-    @cached_property
+    @derived
     def key_paths(self) -> DataFrame:
         return discovery.rank_key_paths(self.order_leaves, self.ledger_key_sets)

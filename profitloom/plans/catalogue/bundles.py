@@ -51,8 +51,8 @@ def combo_reassembly(
     books = Books(spark, data_dir, settings).keeping(
         "recipes", baskets=[*_BASKET, "lines_in_order"]
     )
-    entries = bundles.reassembly_entries(books.baskets, books.recipes)
-    return reported(bundles.reassembled_orders(entries))
+    transfers = bundles.combo_transfers(books.baskets, books.recipes)
+    return reported(bundles.reassembled_orders(bundles.sold_entries(books.baskets, transfers)))
 
 
 def bundle_candidates(

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.functions.columns import reported
 from profitloom.functions.dates import date_literal
-from profitloom.operators import costs, fees, pnl
-from profitloom.operators.orders import SHOP, recent
+from profitloom.operators import costs, pnl
+from profitloom.operators.orders import SHOP_DAY, recent
 from profitloom.plans.books import Books
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
 
 AS_OF = dt.date(2026, 7, 31)
 
+_DAILY_PARTS = ("daily_sales", "social_days", "marketplace_days")
+
 
 def daily_pnl(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
@@ -29,7 +31,7 @@ def daily_pnl(
 
 
 def publish_daily_pnl(books: Books, out: Output) -> DataFrame:
-    books = books.ready_for_profit("social_days", "marketplace_days")
+    books = books.ready_for_profit(*_DAILY_PARTS, "daily_fee_mix")
     return out.publish(daily_pnl=books.daily_pnl, fee_mix=books.daily_fee_mix)
 
 
@@ -40,10 +42,11 @@ def channel_pnl(
 
     Publishes `channel_pnl`, largest revenue first, and its fees by kind in `channel_fee_mix`.
     """
-    books = Books(spark, data_dir, settings).ready_for_profit("social_totals", "marketplace_totals")
+    books = Books(spark, data_dir, settings).ready_for_profit(
+        "lifetime_sales", "social_totals", "marketplace_totals", "lifetime_fee_mix"
+    )
     return Output(spark, out_dir).publish(
-        channel_pnl=books.lifetime_pnl,
-        channel_fee_mix=fees.fee_mix(books.orders, books.named_fee_totals, SHOP),
+        channel_pnl=books.lifetime_pnl, channel_fee_mix=books.lifetime_fee_mix
     )
 
 
@@ -65,9 +68,13 @@ def order_profit(
 
     Publishes `order_profit`, readable by date range.
     """
-    books = Books(spark, data_dir, settings).ready_for_profit()
-    costed = books.orders.join(costs.order_cogs(books.orders, books.variant_costs), "order_id")
-    margins = pnl.order_margins(fees.with_fees(costed, books.fee_totals))
+    settled = ["order_id", *SHOP_DAY, "net_revenue", "total_fee", "has_fee_data"]
+    books = Books(spark, data_dir, settings).keeping(
+        "variant_costs", orders_with_fees=[*settled, "variant_ids", "quantities"]
+    )
+    orders = books.orders_with_fees
+    cogs = costs.order_cogs(orders, books.variant_costs)
+    margins = pnl.order_margins(orders.join(cogs, "order_id"))
     return Output(spark, out_dir).publish(order_profit=margins)
 
 
@@ -88,9 +95,9 @@ def recent_channel_report(
     ad_days = recent(books.ad_days, as_of, days)
     if days is not None:
         ad_days = ad_days.where(f"date <= {date_literal(as_of)}")
-    books.orders = recent(books.orders, as_of, days)
-    books = books.ready_for_profit()
-    report = pnl.pnl_before_ads(books.orders_with_fees, books.costed_lines, ad_days)
+    in_period = recent(books.orders, as_of, days).selectExpr(*books.current_orders.columns)
+    books = books.using(current_orders=in_period).ready_for_profit("lifetime_sales")
+    report = pnl.pnl_before_ads(books.lifetime_sales, books.costed_lines, ad_days)
     return Output(spark, out_dir).publish(recent_channel_report=report)
 
 
@@ -103,7 +110,7 @@ def pnl_period_rollup(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Profit by month, year and recent days, for shops, channels and the whole business."""
-    books = Books(spark, data_dir, settings).ready_for_profit("social_days", "marketplace_days")
+    books = Books(spark, data_dir, settings).ready_for_profit(*_DAILY_PARTS)
     return reported(pnl.period_rollup(books.daily_pnl, as_of, trailing_days))
 
 

@@ -150,9 +150,8 @@ def _load(books: Books) -> tuple[Books, dict[str, str]]:
             return getattr(books.using(**{source: empty_input(spark, source)}), table)
 
     def essential() -> Books:
-        tables = ("costs", "recipes", "combo_names", "variants", "routed_charges")
-        kept = books.keeping(*tables, orders=_ORDER_COLUMNS)
-        return kept.keeping("variant_costs", "baskets", orders_with_fees=_SALES_COLUMNS)
+        whole = ("variant_costs", "costs", "baskets", "recipes", "combo_names", "routed_charges")
+        return books.keeping(*whole, orders=_ORDER_COLUMNS, orders_with_fees=_SALES_COLUMNS)
 
     kept, *tables = concurrently(
         spark, essential, *(partial(optional, *pair) for pair in OPTIONAL_INPUTS.items())

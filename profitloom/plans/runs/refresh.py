@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.operators.costs import sku_counts
-from profitloom.operators.orders import describe_orders
 from profitloom.plans.books import Books
 from profitloom.plans.ingest.pages import quarantine_pages
 from profitloom.plans.ingest.stores import merge_ad_days, merge_orders, reload_variants
@@ -35,7 +34,7 @@ def scheduled_report_refresh(
         lambda: books.keeping("costs", "routed_charges", "marketplace_days"),
     )
     refreshed = unchanged.using(
-        orders=describe_orders(orders.after, settings), ad_days=ad_days.after, variants=variants
+        current_orders=orders.after, ad_days=ad_days.after, variants=variants
     )
     return publish_daily_pnl(refreshed, out)
 
@@ -48,8 +47,8 @@ def run_control_totals(
     Publishes them with the time of the run as `run_control_totals`, and keeps those of all runs
     in `run_control_history`.
     """
-    inputs = Books(spark, data_dir, settings)
-    books = inputs.ready_for_profit("ad_days", "marketplace_days")
+    books = Books(spark, data_dir, settings)
+    books = books.ready_for_profit("daily_sales", "ad_days", "marketplace_days")
     figures = [
         books.input("order_feed").selectExpr(
             "count(*) AS order_copies", "count_if(id IS NULL) AS copies_without_id"
@@ -60,7 +59,7 @@ def run_control_totals(
             "count_if(date IS NULL) AS orders_without_date",
         ),
         books.variants.selectExpr("count(*) AS variants"),
-        sku_counts(inputs.product_costs, inputs.combo_costs, inputs.costs),
+        sku_counts(books.product_costs, books.combo_costs, books.costs),
         books.fee_totals.selectExpr("count(*) AS fee_keys", "sum(total_fee) AS ledger_fee"),
         books.ad_days.selectExpr("count(DISTINCT ad_id) AS ads", "sum(spend) AS social_spend"),
         books.daily_pnl.selectExpr("count(*) AS daily_rows", "sum(total_fee) AS reported_fee"),

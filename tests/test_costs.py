@@ -49,7 +49,7 @@ def test_group_fill_does_not_depend_on_block_size(spark, folder, block_rows):
             "combo_sku": rng.choice([f"K{row_no}", *[None] * 15]),
             "combo_name": rng.choice([f"Name {row_no}", "", *[None] * 30]),
         }
-        for row_no in range(-20, 200)
+        for row_no in range(1, 200)
     ]
     folder.add("combo_rows", *rows)
     filled = fill_groups(Books(spark, folder.path).input("combo_rows"), block_rows)

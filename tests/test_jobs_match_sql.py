@@ -1,4 +1,6 @@
-"""Every job that has a DuckDB statement gives that statement's rows."""
+"""Every job runs on any data, and gives the rows of its DuckDB statement if it has one."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -16,6 +18,21 @@ def data_dir(request, spark, test_data, tmp_path_factory) -> str:
     return (fill_with_odd_rows(folder, seed=1) if request.param == "odd" else folder).path
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) & set(sql_files())))
-def test_job_matches_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+@pytest.fixture(scope="module")
+def checks(spark, data_dir) -> dict[str, Future]:
+    """Each job's finished check. They run side by side, as one alone leaves most cores idle."""
+
+    def check(name: str) -> None:
+        result = JOBS[name](spark, data_dir)
+        if name in sql_files():
+            assert_matches_sql(result, data_dir, name)
+        else:
+            result.collect()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, name) for name in JOBS}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job(checks, name):
+    checks[name].result()
