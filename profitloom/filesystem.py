@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +22,15 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._as_path(self._path, name))
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file inside the folder."""
+        with closing(self._files.create(self._as_path(self._path, name))) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._as_path(self._path, name))) as file:
+            return file.readAllBytes().decode()
+
     def names(self) -> list[str]:
         """The names directly inside the folder in text order; none if it does not exist."""
         if not self.exists():

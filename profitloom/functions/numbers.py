@@ -76,7 +76,7 @@ def rounded_ratio(
     unit = 10**places
     tie = f"(rint(try_divide(double({numerator}) * {times * unit}, {denominator}) - 0.5) + 0.5)"
     # Both sides are scaled up because Spark keeps only six decimals of a wide product.
-    excess = f"""{amount(numerator)} * {times * unit * 1000}
-        - {amount(denominator)} * 1000 * try_cast({tie} AS decimal(16,1))"""
+    excess = f"""try_multiply({amount(numerator)}, {times * unit * 1000})
+        - try_multiply({amount(denominator)} * 1000, try_cast({tie} AS decimal(16,1)))"""
     side = f"coalesce(sign({excess}) * sign({denominator}), 0)"
     return f"coalesce((rint({tie} + {side} / 4) + 0) / {unit}, {if_zero})"

@@ -43,7 +43,7 @@ def fit(training: DataFrame) -> FeeModel:
     """Fit `total_fee` on `before_refund` by iteratively reweighted least squares."""
     flat_rate, unit = training.selectExpr(
         "coalesce(try_divide(double(sum(total_fee)), double(sum(before_refund))), 0)",
-        "greatest(double(avg(abs(before_refund))), 1)",
+        "greatest(double(avg(abs(before_refund) + abs(total_fee))), 1)",
     ).first()
     model = FeeModel(flat_rate)
     moments = {"w": "w", "x": "w * x", "y": "w * y", "xx": "w * x * x", "xy": "w * x * y"}

@@ -65,25 +65,20 @@ class Dataset:
     """The column that the manifest sums."""
     needs: tuple[str, ...] = ()
     """The optional inputs without which it is published empty."""
-    diagnostic: bool = False
-    """Whether the run survives a failure of this table itself."""
+    essential: bool = False
+    """Whether a failure of this table fails the run."""
 
 
 def datasets(gaps_start: dt.date, gaps_end: dt.date) -> list[Dataset]:
     margin, social, reports = "gross_margin_amount", ("ad_insights",), ("ad_report_files",)
     return [
-        Dataset("product_pnl", lambda b: b.product_pnl, margin),
-        Dataset("daily_pnl", lambda b: b.daily_pnl, margin),
-        Dataset("channel_pnl", lambda b: b.lifetime_pnl, margin),
-        Dataset("fee_mix", lambda b: b.daily_fee_mix, "amount"),
-        Dataset("join_key_discovery", lambda b: b.key_paths, needs=("api_pages",), diagnostic=True),
-        Dataset(
-            "revenue_reconciliation",
-            lambda b: b.verdicts,
-            needs=("control_totals",),
-            diagnostic=True,
-        ),
-        Dataset("fee_match_rate", lambda b: match_rates(b.fee_totals, b.orders), diagnostic=True),
+        Dataset("product_pnl", lambda b: b.product_pnl, margin, essential=True),
+        Dataset("daily_pnl", lambda b: b.daily_pnl, margin, essential=True),
+        Dataset("channel_pnl", lambda b: b.lifetime_pnl, margin, essential=True),
+        Dataset("fee_mix", lambda b: b.daily_fee_mix, "amount", essential=True),
+        Dataset("join_key_discovery", lambda b: b.key_paths, needs=("api_pages",)),
+        Dataset("revenue_reconciliation", lambda b: b.verdicts, needs=("control_totals",)),
+        Dataset("fee_match_rate", lambda b: match_rates(b.fee_totals, b.orders)),
         Dataset("ad_spend_daily_channel", lambda b: b.social_days.drop("ads"), "spend", social),
         Dataset("ad_lifetime", lambda b: b.ads, "spend", social),
         Dataset("ad_hierarchy_rollup", lambda b: hierarchy_totals(b.ads), "spend", social),
@@ -173,7 +168,7 @@ def _publish(
     try:
         stored = write(rows.limit(0) if error else rows)
     except _FAILURES as failure:
-        if not dataset.diagnostic:
+        if dataset.essential:
             raise
         error, stored = _describe(dataset.name, failure), write(rows.limit(0))
     json_path = f"{json_dir}/{dataset.name}"

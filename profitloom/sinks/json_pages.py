@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from profitloom.functions.columns import named
+from profitloom.functions.text import literal
 
 ROWS_PER_PAGE = 20_000
 
 
 def write_json_pages(stored: DataFrame, path: str, rows_per_page: int = ROWS_PER_PAGE) -> None:
-    """Write a stored table as files that each hold one JSON list; an empty table gives `[]`.
+    """Write a stored table as files that each hold `{"columns": [...], "rows": [...]}`.
 
-    Rows are paged by their position, so they must come straight from files, which a retried task
-    reads in the same order.
+    The first file has no rows, so that even an empty table shows its columns. Rows are paged by
+    position, so they must come straight from files, which a retried task reads in the same order.
     """
-    rows = stored.selectExpr(
+    numbered = stored.selectExpr(
         f"monotonically_increasing_id() div {int(rows_per_page)} AS page", "struct(*) AS row"
     )
-    first_page = stored.sparkSession.range(0, 1, 1, 1).selectExpr("id AS page")
-    pages = rows.unionByName(first_page, allowMissingColumns=True).groupBy("page").agg(
-        *named(json="to_json(collect_list(row), map('ignoreNullFields', 'false'))")
-    )
-    pages.write.partitionBy("page").text(path)
+    pages = numbered.groupBy("page").agg(*named(rows="collect_list(row)")).drop("page")
+    first = stored.sparkSession.range(0, 1, 1, 1).selectExpr("array() AS rows")
+    columns = f"array({', '.join(map(literal, stored.columns))}) AS columns"
+    documents = first.union(pages).selectExpr(columns, "rows")
+    documents.write.options(maxRecordsPerFile=1, ignoreNullFields=False).json(path)

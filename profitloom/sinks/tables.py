@@ -1,8 +1,8 @@
 """Published Parquet tables that a stopped run cannot damage.
 
-Every write goes to a new numbered folder and counts only once Spark has put its `_SUCCESS`
-marker there. Nothing is overwritten or deleted, so readers keep seeing the last complete state.
-A table has one writer at a time.
+Every write goes to a new numbered folder and counts only once a `_SUCCESS` marker has been put
+there. Nothing is overwritten or deleted, so readers keep seeing the last complete state. A table
+has one writer at a time.
 
     daily_pnl/00000001-full/        replaces everything before it
     daily_pnl/00000002-changes/     upserts and deletions on top of that
@@ -11,12 +11,13 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,12 +26,18 @@ from profitloom.functions.dates import date_literal
 from profitloom.operators.keyed import first_per_key, with_keys_in, without_keys_in
 from profitloom.sinks.scratch import materialize
 
+COMPLETE = "_SUCCESS"
+KEYING = "_keys.json"
 MONTH = "in_month"
 MAX_CHANGE_VERSIONS = 12
 
 _VERSION = re.compile(r"\d{8}-(full|changes)")
 
 
+def _unmarked(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
 class Table:
     """A table that is replaced as a whole.
 
@@ -52,7 +59,7 @@ class Table:
         """The newest complete full version and the complete changes after it, oldest first."""
         live = []
         for version in reversed(self._versions()):
-            if self._folder.holds(f"{version}/_SUCCESS"):
+            if self._folder.holds(f"{version}/{COMPLETE}"):
                 live.insert(0, version)
                 if version.endswith("full"):
                     break
@@ -67,8 +74,9 @@ class Table:
         """The current rows, optionally only those dated from `start` through `end`."""
         full, *changes = self._require_versions()
         if changes:
-            raise ValueError(f"{self.path} holds upserts; read it as a KeyedTable")
-        return self._read_version(full, start, end)
+            keying = json.loads(self._folder.read_text(f"{changes[-1]}/{KEYING}"))
+            return KeyedTable(self.spark, self.path, **keying).read(start, end)
+        return self._scan([full], start, end)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The current rows, or none with `schema` if nothing has been written yet."""
@@ -79,45 +87,52 @@ class Table:
 
         `within_date` lists SQL expressions that sort each date's rows in a table kept by date.
         """
-        return self._read_version(self._write_version(rows, "full", within_date))
+        version = f"{self._next_number():08d}-full"
+        path = f"{self.path}/{version}"
+        if self.by_date:
+            rows = rows.hint("rebalance", "date").selectExpr("*", f"trunc(date, 'MM') AS {MONTH}")
+            in_order = rows.sortWithinPartitions(*map(F.expr, (MONTH, "date", *within_date)))
+            _unmarked(in_order).partitionBy(MONTH).parquet(path)
+            # Spark writes no file for an empty partitioned table, and the schema would be lost.
+            if not any(name.startswith(MONTH) for name in Folder(self.spark, path).names()):
+                _unmarked(rows.limit(0)).mode("append").parquet(path)
+        else:
+            _unmarked(rows).parquet(path)
+        self._complete(version, rows.schema)
+        return self._scan([version])
 
     def _versions(self) -> list[str]:
         return [name for name in self._folder.names() if _VERSION.fullmatch(name)]
 
+    def _next_number(self) -> int:
+        return max((int(version[:8]) for version in self._versions()), default=0) + 1
+
     def _require_versions(self) -> list[str]:
         if versions := self.live_versions():
             return versions
         raise FileNotFoundError(f"nothing has been published at {self.path}")
 
-    def _write_version(self, rows: DataFrame, kind: str, within_date: Sequence[str] = ()) -> str:
-        last = max((int(version[:8]) for version in self._versions()), default=0)
-        version = f"{last + 1:08d}-{kind}"
-        path = f"{self.path}/{version}"
-        if self.by_date:
-            rows = rows.hint("rebalance", "date").selectExpr("*", f"trunc(date, 'MM') AS {MONTH}")
-            in_order = rows.sortWithinPartitions(*map(F.expr, (MONTH, "date", *within_date)))
-            in_order.write.partitionBy(MONTH).parquet(path)
-            # Spark writes no file for an empty partitioned table, and the schema would be lost.
-            if not any(name.startswith(MONTH) for name in Folder(self.spark, path).names()):
-                rows.limit(0).write.mode("append").parquet(path)
-        else:
-            rows.write.parquet(path)
-        self._schemas[version] = rows.schema
-        return version
+    def _complete(self, version: str, schema: StructType) -> None:
+        self._folder.write_text(f"{version}/{COMPLETE}", "")
+        self._schemas[version] = schema
 
-    def _read_version(
-        self, version: str, start: dt.date | None = None, end: dt.date | None = None
+    def _scan(
+        self, versions: list[str], start: dt.date | None = None, end: dt.date | None = None
     ) -> DataFrame:
         reader = self.spark.read
-        if version in self._schemas:
-            reader = reader.schema(self._schemas[version])
-        rows = reader.parquet(f"{self.path}/{version}")
-        for comparison, day in ((">=", start), ("<=", end)):
-            if day:
-                rows = rows.where(f"date {comparison} {date_literal(day)}")
-                if MONTH in rows.columns:
-                    rows = rows.where(f"{MONTH} {comparison} {date_literal(day.replace(day=1))}")
-        return rows.drop(MONTH) if MONTH in rows.columns else rows
+        if versions[-1] in self._schemas:
+            reader = reader.schema(self._schemas[versions[-1]])
+        rows = reader.parquet(*(f"{self.path}/{version}" for version in versions))
+        return _dated(rows, start, end).drop(MONTH)
+
+
+def _dated(rows: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    for comparison, day in ((">=", start), ("<=", end)):
+        if day:
+            rows = rows.where(f"date {comparison} {date_literal(day)}")
+            if MONTH in rows.columns:
+                rows = rows.where(f"{MONTH} {comparison} {date_literal(day.replace(day=1))}")
+    return rows
 
 
 @dataclass(frozen=True)
@@ -157,21 +172,32 @@ class KeyedTable(Table):
     def read(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         """The current rows. Only keys that changed since the last full version are regrouped."""
         if (start or end) and "date" not in self.keys:
-            raise ValueError("a date range needs the date to be part of the key")
-        full, *changes = (self._read_version(v, start, end) for v in self._require_versions())
+            return _dated(self.read(), start, end)
+        full, *changes = self._require_versions()
+        stored = self._scan([full], start, end)
         if not changes:
-            return full
-        numbered = (rows.selectExpr("*", f"{n} AS _version") for n, rows in enumerate(changes, 1))
-        contenders = changed = reduce(DataFrame.unionByName, numbered)
-        if self.best_first:
-            stored = with_keys_in(full, changed, self.keys)
-            contenders = changed.unionByName(
-                stored.selectExpr("*", "false AS _deleted", "0 AS _version")
-            )
-        if self.best_first or len(changes) > 1:
-            contenders = first_per_key(contenders, self.keys, self._ordering("_version DESC"))
-        surviving = contenders.where("NOT _deleted").drop("_deleted", "_version")
-        return without_keys_in(full, changed, self.keys).unionByName(surviving)
+            return stored
+        changed = self._scan(changes, start, end)
+        rivals = with_keys_in(stored, changed, self.keys) if self.best_first else stored.limit(0)
+        return without_keys_in(stored, changed, self.keys).unionByName(
+            self._settle(rivals, changed)
+        )
+
+    def read_groups(
+        self, groups: DataFrame, start: dt.date | None = None, end: dt.date | None = None
+    ) -> DataFrame:
+        """The current rows that agree with a row of `groups`, which holds part or all of the key.
+
+        Versions are filtered before they are merged, so while `groups` is small enough to
+        broadcast, the rest of the table is never shuffled. If the groups are dates, giving their
+        range spares scanning it too.
+        """
+        full, *changes = self._require_versions()
+
+        def wanted(versions: list[str]) -> DataFrame:
+            return with_keys_in(self._scan(versions, start, end), groups, groups.columns)
+
+        return self._settle(wanted([full]), wanted(changes)) if changes else wanted([full])
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows. Without `best_first` they must be unique by key."""
@@ -184,53 +210,61 @@ class KeyedTable(Table):
 
         `groups` holds part of the key. A group that has no rows any more is cleared.
         """
-        self._replace_part(lambda stored: with_keys_in(stored, groups, groups.columns), rows)
+        self._replace_part(lambda: self.read_groups(groups), rows)
 
     def replace_where(self, condition: str, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that meet a SQL condition, in one step."""
-        self._replace_part(lambda stored: stored.where(condition), rows)
+        self._replace_part(lambda: self.read().where(condition), rows)
 
-    def preview(self, rows: DataFrame) -> Change:
-        """Work out an upsert without making it. Repeats of stored rows are no change."""
-        if not self.best_first:
-            raise ValueError("a preview needs an ordering to tell new rows from stale ones")
-        offered = first_per_key(rows, self.keys, self.best_first)
+    def preview(self, rows: DataFrame, best_first: str) -> Change:
+        """Work out, without making it, an upsert of the rows that beat the stored ones.
+
+        Stale rows and repeats of stored rows are no change.
+        """
+        offered = first_per_key(rows, self.keys, best_first)
         if not self.exists():
             new = materialize(offered, self.spark)
             return Change(new, new.limit(0), new, partial(self._write_rows, new))
-        stored = self.read()
         pairs = offered.selectExpr("*", "true AS _offered").unionByName(
-            with_keys_in(stored, rows, self.keys).selectExpr("*", "false AS _offered")
+            self.read_groups(rows.selectExpr(*self.keys)).selectExpr("*", "false AS _offered")
         )
-        by_key = f"PARTITION BY {', '.join(self.keys)} ORDER BY {self._ordering('_offered')}"
+        by_key = f"PARTITION BY {', '.join(self.keys)} ORDER BY {best_first}, _offered"
         decided = pairs.selectExpr("*", f"first(_offered) OVER ({by_key}) AS _changes")
         decided = materialize(decided.where("_changes").drop("_changes"), self.spark)
         new = decided.where("_offered").drop("_offered")
         old = decided.where("NOT _offered").drop("_offered")
-        merged = without_keys_in(stored, new, self.keys).unionByName(new)
+        merged = without_keys_in(self.read(), new, self.keys).unionByName(new)
         return Change(new, old, merged, partial(self._write_rows, new))
 
-    def _replace_part(self, part: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
+    def _settle(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        rivals = stored.selectExpr("*", "false AS _deleted", "0 AS _version").unionByName(changed)
+        ordering = ", ".join(filter(None, [self.best_first, "_version DESC"]))
+        winners = first_per_key(rivals, self.keys, ordering)
+        return winners.where("NOT _deleted").drop("_deleted", "_version")
+
+    def _replace_part(self, part: Callable[[], DataFrame], rows: DataFrame) -> None:
         if self.best_first:
             raise ValueError("rows can only be replaced where the last write wins")
         if not self.exists():
-            self._write_version(rows, "full")
+            self.replace(rows)
             return
         both = rows.selectExpr("*", "false AS _deleted").unionByName(
-            part(self.read()).selectExpr(*self.keys, "true AS _deleted"), allowMissingColumns=True
+            part().selectExpr(*self.keys, "true AS _deleted"), allowMissingColumns=True
         )
         self._write_changes(first_per_key(both, self.keys, "_deleted"))
 
-    def _ordering(self, tie_break: str) -> str:
-        return f"{self.best_first}, {tie_break}" if self.best_first else tie_break
-
     def _write_rows(self, rows: DataFrame) -> None:
         if self.exists():
             self._write_changes(rows.selectExpr("*", "false AS _deleted"))
         else:
-            self._write_version(rows, "full")
+            self.replace(rows)
 
     def _write_changes(self, rows: DataFrame) -> None:
-        self._write_version(rows, "changes")
+        number = self._next_number()
+        version, rows = f"{number:08d}-changes", rows.selectExpr("*", f"{number} AS _version")
+        _unmarked(rows).parquet(f"{self.path}/{version}")
+        keying = {"keys": self.keys, "best_first": self.best_first}
+        self._folder.write_text(f"{version}/{KEYING}", json.dumps(keying))
+        self._complete(version, rows.schema)
         if len(self.live_versions()) > MAX_CHANGE_VERSIONS:
-            self._write_version(self.read(), "full")
+            self.replace(self.read())

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from profitloom.functions.columns import reported
 from profitloom.functions.dates import instant_date
 from profitloom.operators import ad_rules, marketplace_ads, social_ads
-from profitloom.operators.keyed import with_keys_in
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
@@ -49,9 +48,7 @@ def stream_ad_restatement(
         )
         if first:
             touched = accepted.select("date")
-            days = social_ads.daily_channel_spend(
-                with_keys_in(store.read(first, last), touched, ["date"])
-            )
+            days = social_ads.daily_channel_spend(store.read_groups(touched, first, last))
             published.replace_groups(touched, reported(days.drop("day_spend")))
 
     insights = stream_input(spark, data_dir, "ad_insights", pace.files_per_batch)
@@ -81,7 +78,7 @@ def stream_ad_alerts(
         copies = materialize(batch, spark)
         store.upsert(copies)
         touched = copies.select("ad_id")
-        published.replace_groups(touched, alerts(with_keys_in(store.read(), touched, ["ad_id"])))
+        published.replace_groups(touched, alerts(store.read_groups(touched)))
 
     rebuild_if_stale(
         out, "live_ad_alerts", [rule_sets], None, lambda: published.replace(alerts(store.read()))

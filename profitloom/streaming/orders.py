@@ -60,16 +60,16 @@ def stream_order_fees(
     stores its own rows: if it stops in between, its repeat finds the same orders affected.
     """
     out = Output(spark, out_dir)
-    order_store = out.keyed("live_order_keys", ["order_id"], best_first="seq DESC")
-    charge_store = out.keyed("live_charges", ledger.CHARGE, best_first=ledger.EXPORT_ORDER)
+    order_store = out.keyed("live_order_keys", ["order_id"])
+    charge_store = out.keyed("live_charges", ledger.CHARGE)
     published = out.keyed("live_order_fees", ["order_id"])
 
     def on_batch(batch: DataFrame) -> None:
         order_rows, charge_rows = separate(batch, spark)
         orders, charges = concurrently(
             spark,
-            lambda: order_store.preview(order_rows),
-            lambda: charge_store.preview(charge_rows),
+            lambda: order_store.preview(order_rows, "seq DESC"),
+            lambda: charge_store.preview(charge_rows, ledger.EXPORT_ORDER),
         )
         affected, routed = orders.merged, ledger.routed_charges(charges.merged, settings)
         if published.exists():

@@ -45,8 +45,8 @@ def stream_daily_pnl(
     """
     out = Output(spark, out_dir)
     books = Books(spark, data_dir, settings).keeping(*_FIXED)
-    order_store = out.keyed("live_pnl_orders", ["id"], best_first="seq DESC", by_date=True)
-    ad_store = out.keyed("live_pnl_ad_days", social_ads.AD_DAY, best_first="seq DESC", by_date=True)
+    order_store = out.keyed("live_pnl_orders", ["id"], by_date=True)
+    ad_store = out.keyed("live_pnl_ad_days", social_ads.AD_DAY, by_date=True)
     published = out.keyed("live_daily_pnl", SHOP_DAY, by_date=True)
 
     copies = stream_input(spark, data_dir, "order_feed", pace.files_per_batch)
@@ -64,7 +64,9 @@ def stream_daily_pnl(
     def on_batch(batch: DataFrame) -> None:
         order_rows, ad_rows = separate(batch, spark)
         orders, ads = concurrently(
-            spark, lambda: order_store.preview(order_rows), lambda: ad_store.preview(ad_rows)
+            spark,
+            lambda: order_store.preview(order_rows, "seq DESC"),
+            lambda: ad_store.preview(ad_rows, "seq DESC"),
         )
         if not published.exists():
             published.replace(report(orders.merged, ads.merged))

@@ -1,9 +1,11 @@
 """The profit reports, on a shop small enough to work out by hand."""
 
+import pytest
+
 from profitloom import Settings
 from profitloom.plans.profit import reports
 from profitloom.sinks.output import Output
-from tests.builders import order
+from tests.builders import line, order
 from tests.support import day, rows_of
 
 JUNE_1, JUNE_2, JUNE_3 = (day(f"2026-06-0{n}") for n in (1, 2, 3))
@@ -47,3 +49,18 @@ def test_the_recent_report_takes_any_period(spark, small_shop):
     assert rows_of(one_day, *shown) == [("North", 1, 80, 10)]
     all_history = reports.recent_channel_report(spark, small_shop.path, days=None)
     assert rows_of(all_history, *shown) == [("Kelvuna", 1, 60, 35), ("North", 2, 113, 35)]
+
+
+@pytest.mark.parametrize("report", [reports.daily_pnl, reports.product_pnl])
+def test_the_largest_figures_and_the_remotest_dates_do_not_fail_a_report(spark, small_shop, report):
+    largest = "99999999999999"
+    small_shop.add("cost_overrides", {"sku": "A", "unit_cost": largest})
+    small_shop.add(
+        "order_feed",
+        order(7, "0.0001", created_on="0001-01-01", line_items=[line(1, largest, "0.0001")]),
+        order(8, largest, created_on="1582-10-10", line_items=[line(2, largest, largest)]),
+        order(9, created_on="9999-12-31T23:00:00Z", line_items=[line(2)]),
+    )
+    rows = report(spark, small_shop.path).where("year(date) != 2026")
+    margins = dict(rows_of(rows.selectExpr("year(date)", "gross_margin_amount")))
+    assert (margins[1], margins[10000]) == (pytest.approx(-1e28), -20) and 1582 in margins

@@ -19,9 +19,9 @@ from tests.support import assert_matches_sql, day, rows_of, stopped_while_writin
 
 
 def json_rows(folder: str) -> list[dict]:
-    pages = list(Path(folder).rglob("part-*"))
+    pages = list(Path(folder).glob("*.json"))
     assert pages
-    return [row for page in pages for row in json.loads(page.read_text(encoding="utf-8"))]
+    return [row for page in pages for row in json.loads(page.read_bytes())["rows"]]
 
 
 def test_a_stopped_export_is_replaced_by_the_next(spark, small_shop, out_dir):

@@ -59,7 +59,7 @@ def test_upserts_behave_like_a_dict_across_compactions(spark, tmp_path, monkeypa
         expected |= {
             k: max(seq, expected.get(k, 0)) if best_first else seq for k, seq in rows.items()
         }
-        assert rows_of(table.read()) == in_order(expected.items())
+        assert rows_of(Table(spark, table.path).read()) == in_order(expected.items())
         assert len(table.live_versions()) <= 3
 
 
@@ -73,9 +73,10 @@ def test_replaced_groups_lose_the_rows_that_are_not_given_again(spark, tmp_path)
 
 
 def test_a_preview_tells_new_rows_from_stale_and_repeated_ones(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], best_first="seq DESC")
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(values(spark, "key, seq", (1, 5), (2, 5), (3, 5)))
-    change = table.preview(values(spark, "key, seq", (1, 4), (2, 5), (3, 6), (3, 7), (4, 1)))
+    offered = values(spark, "key, seq", (1, 4), (2, 5), (3, 6), (3, 7), (4, 1))
+    change = table.preview(offered, "seq DESC")
     assert (rows_of(change.new), rows_of(change.old)) == ([(3, 7), (4, 1)], [(3, 5)])
     assert rows_of(change.merged) == [(1, 5), (2, 5), (3, 7), (4, 1)]
     assert table.read().count() == 3
