@@ -22,6 +22,9 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._as_path(self._path, name))
 
+    def bytes_in(self, name: str) -> int:
+        return self._files.getContentSummary(self._as_path(self._path, name)).getLength()
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file inside the folder."""
         with closing(self._files.create(self._as_path(self._path, name))) as file:

@@ -29,7 +29,11 @@ from profitloom.sinks.scratch import materialize
 COMPLETE = "_SUCCESS"
 KEYING = "_keys.json"
 MONTH = "in_month"
-MAX_CHANGE_VERSIONS = 12
+
+# Every so many upserts, they are folded into a new full version if they have grown to this share
+# of the last one. So a large table is not rewritten for a trickle of changes.
+FOLD_EVERY = 12
+FOLD_AT_SHARE = 0.1
 
 _VERSION = re.compile(r"\d{8}-(full|changes)")
 
@@ -266,5 +270,11 @@ class KeyedTable(Table):
         keying = {"keys": self.keys, "best_first": self.best_first}
         self._folder.write_text(f"{version}/{KEYING}", json.dumps(keying))
         self._complete(version, rows.schema)
-        if len(self.live_versions()) > MAX_CHANGE_VERSIONS:
-            self.replace(self.read())
+        self._fold_if_due()
+
+    def _fold_if_due(self) -> None:
+        versions = self.live_versions()
+        if (len(versions) - 1) % FOLD_EVERY == 0:
+            full, *changes = map(self._folder.bytes_in, versions)
+            if sum(changes) >= FOLD_AT_SHARE * full:
+                self.replace(self.read())

@@ -50,7 +50,7 @@ def test_an_empty_table_keeps_its_schema(spark, tmp_path, by_date):
 
 @pytest.mark.parametrize("best_first", [None, "seq DESC"])
 def test_upserts_behave_like_a_dict_across_compactions(spark, tmp_path, monkeypatch, best_first):
-    monkeypatch.setattr(tables, "MAX_CHANGE_VERSIONS", 3)
+    monkeypatch.setattr(tables, "FOLD_EVERY", 3)
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], best_first=best_first), {}
     rng = random.Random(4)
     for _ in range(6):
@@ -63,6 +63,16 @@ def test_upserts_behave_like_a_dict_across_compactions(spark, tmp_path, monkeypa
         assert len(table.live_versions()) <= 3
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 1)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(100_000))
+    table.upsert(spark.range(10))
+    assert table.live_versions() == ["00000001-full", "00000002-changes"]
+    table.upsert(spark.range(50_000))
+    assert table.live_versions() == ["00000004-full"]
+
+
 def test_replaced_groups_lose_the_rows_that_are_not_given_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["shop", "item"])
     table.replace(values(spark, "shop, item, n", (1, 1, 0), (1, 2, 0), (None, 1, 0), (3, 1, 0)))
