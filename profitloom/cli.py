@@ -28,6 +28,7 @@ _OPTION_TYPES = {
     int: {"type": int, "metavar": "N"},
     int | None: {"type": _int_or_none, "metavar": "N|none"},
     Sequence[int]: {"type": int, "nargs": "+", "metavar": "N"},
+    str | None: {"metavar": "FOLDER"},
     dt.date: {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
 }
 

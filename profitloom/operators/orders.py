@@ -116,8 +116,8 @@ def describe_orders(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 def _tag_after(prefix: str) -> str:
     """The trimmed, non-empty rest of the first comma-separated tag that starts with `prefix`."""
     space = r"\p{IsWhite_Space}"
-    pattern = f"(?:^|,){space}*+(?i:{prefix}){space}*+([^,]*[^,{space}])"
-    return f"get(regexp_extract_all(tags, r'{pattern}', 1), 0)"
+    pattern = f",{space}*+(?i:{prefix}){space}*+([^,]*[^,{space}])"
+    return f"nullif(regexp_extract(concat(',', tags), r'{pattern}', 1), '')"
 
 
 def order_lines(orders: DataFrame, *columns: str, keep_empty: bool = False) -> DataFrame:

@@ -26,11 +26,16 @@ from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.scratch import materialize
 from profitloom.sources.ad_reports import parse_reports
-from profitloom.sources.inputs import read_input, spread
+from profitloom.sources.inputs import check_input, read_input, spread
 from profitloom.sources.json_leaves import latest_listings, order_leaves
 from profitloom.sources.pages import validate_pages
 from profitloom.sources.schemas import INPUTS
 
+# Profit figures would be wrong without these.
+ESSENTIAL_INPUTS = (
+    "order_feed", "product_feed", "cost_rows", "combo_rows", "cost_overrides", "expense_rows",
+)
+
 
 class derived:
     """A table of the books: built once, on first use, from whichever thread asks first."""
@@ -39,7 +44,9 @@ class derived:
         self.build = build
         self.name = build.__name__
 
-    def __get__(self, books: Books, owner: type) -> DataFrame:
+    def __get__(self, books: Books | None, owner: type) -> DataFrame | derived:
+        if books is None:
+            return self
         with books.locks.setdefault(self.name, Lock()):
             if self.name not in vars(books):
                 rows = self.build(books)
@@ -74,6 +81,13 @@ class Books:
             return self.given[name]
         return read_input(self.spark, self.data_dir, name)
 
+    def check_essential_inputs(self) -> None:
+        """Fail unless orders, costs and fees all have their declared columns."""
+        checks = (
+            partial(check_input, self.spark, self.data_dir, name) for name in ESSENTIAL_INPUTS
+        )
+        concurrently(self.spark, *checks)
+
     def using(self, **tables: DataFrame) -> Books:
         """New books with more tables given. Given and kept tables carry over as they are."""
         return Books(self.spark, self.data_dir, self.settings, **(self.given | tables))

@@ -21,6 +21,20 @@ from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
 from profitloom.sources.pages import page_insights, page_orders, page_products
 
+# The table of the books that each store is a newer version of.
+STORES = {
+    "current_orders": "order_store",
+    "ad_days": "ad_day_store",
+    "variants": "variant_store",
+    "charges": "ledger_store",
+}
+
+
+def with_stores(books: Books, stores: Output) -> Books:
+    """The books as they stand after all pulls and workbooks that were merged into `stores`."""
+    tables = {name: stores.table(store) for name, store in STORES.items()}
+    return books.using(**{name: table.read() for name, table in tables.items() if table.exists()})
+
 
 @dataclass(frozen=True)
 class Merge:

@@ -22,6 +22,7 @@ from profitloom.operators.orders import PROFIT_COLUMNS, SHOP_DAY
 from profitloom.operators.social_ads import hierarchy_totals
 from profitloom.plans.ads.marketplace import REPORTS_END, REPORTS_START
 from profitloom.plans.books import Books
+from profitloom.plans.ingest.stores import with_stores
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.json_pages import write_json_pages
@@ -31,11 +32,6 @@ from profitloom.sources.inputs import InputError, check_input, empty_input
 
 log = logging.getLogger(__name__)
 
-# Profit figures would be wrong without these, so a fault in one stops the run.
-ESSENTIAL_INPUTS = (
-    "order_feed", "product_feed", "cost_rows", "combo_rows", "cost_overrides", "expense_rows",
-)
-
 # The run goes on without these. Each is read to the end by building the table named beside it.
 OPTIONAL_INPUTS = {
     "ad_insights": "ad_days",
@@ -103,6 +99,7 @@ def full_report_export(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    stores_dir: str | None = None,
     gaps_start: dt.date = REPORTS_START,
     gaps_end: dt.date = REPORTS_END,
     settings: Settings = DEFAULTS,
@@ -113,10 +110,14 @@ def full_report_export(
     diagnostic gives empty tables, zero spend and an error in the `manifest`. That table is
     written last and says where each dataset's JSON lies, so a dashboard that follows it never
     sees half a run.
+
+    With `stores_dir`, the stores that the refresh and the ledger merge keep there take the place
+    of the history in the data folder.
     """
     run_at = dt.datetime.now(dt.timezone.utc)
     out = Output(spark, out_dir)
-    books, errors = _load(Books(spark, data_dir, settings))
+    books = Books(spark, data_dir, settings)
+    books, errors = _load(with_stores(books, Output(spark, stores_dir)) if stores_dir else books)
     json_dir = out.path(f"json/{run_at:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}")
     publish = partial(_publish, books=books, errors=errors, out=out, json_dir=json_dir)
     entries = concurrently(
@@ -134,7 +135,7 @@ def full_report_export(
 def _load(books: Books) -> tuple[Books, dict[str, str]]:
     """Check and read every input once. Returns the books and the optional inputs that failed."""
     spark, errors = books.spark, {}
-    concurrently(spark, *(partial(check_input, spark, books.data_dir, n) for n in ESSENTIAL_INPUTS))
+    books.check_essential_inputs()
 
     def optional(source: str, table: str) -> DataFrame:
         try:
@@ -142,7 +143,8 @@ def _load(books: Books) -> tuple[Books, dict[str, str]]:
             return materialize(getattr(books, table))
         except _FAILURES as error:
             errors[source] = _describe(source, error)
-            return getattr(books.using(**{source: empty_input(spark, source)}), table)
+            without = Books(spark, books.data_dir, **{source: empty_input(spark, source)})
+            return getattr(without, table)
 
     def essential() -> Books:
         whole = ("variant_costs", "costs", "baskets", "recipes", "combo_names", "routed_charges")

@@ -25,6 +25,7 @@ def scheduled_report_refresh(
     All days are recomputed, because a reloaded catalogue changes the cost of old orders too.
     """
     books, out = Books(spark, data_dir, settings), Output(spark, out_dir)
+    books.check_essential_inputs()
     orders, ad_days, (_, variants), _, unchanged = concurrently(
         spark,
         lambda: merge_orders(books, out),

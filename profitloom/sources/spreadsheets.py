@@ -25,6 +25,7 @@ Sheet = dict[int, dict[int, str]]
 """Cell text by row and column, both counted from 0."""
 
 _MAX_COLUMNS = 16_384
+_OLD_BINARY_FORMAT = b"\xd0\xcf\x11\xe0"
 _DAMAGED = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, RuntimeError,
     LookupError, ValueError, ArithmeticError, AssertionError,
@@ -44,6 +45,8 @@ def _sheet_rows(content: bytes | None) -> Iterator[tuple]:
     try:
         if not content:
             raise ValueError("no content")
+        if content.startswith(_OLD_BINARY_FORMAT):
+            raise ValueError("old binary format; save the file as .xlsx")
         sheet = _xlsx_sheet(content) if content.startswith(b"PK") else _html_sheet(content)
         rows = {row_no: _as_list(cells) for row_no, cells in sheet.items()}
     except _DAMAGED as error:

@@ -17,7 +17,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             # Far from both UTC and the business's zone, so that relying on it shows.

@@ -15,6 +15,7 @@ from profitloom.sinks.json_pages import write_json_pages
 from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
 from profitloom.sources.inputs import InputError
+from tests.builders import order, page
 from tests.support import assert_matches_sql, day, rows_of, stopped_while_writing
 
 
@@ -78,6 +79,16 @@ def test_a_misshapen_fee_input_stops_the_run_before_it_publishes(spark, folder,
     assert not Path(out_dir).exists()
 
 
+def test_an_export_can_build_on_what_the_refresh_has_merged(spark, small_shop, out_dir):
+    small_shop.add("api_pages", page("orders", order(9, 70, tags="Shopee_South")))
+    places = ["--data", small_shop.path, "--out", out_dir]
+    cli.main(["scheduled_report_refresh", *places])
+    cli.main(["full_report_export", *places, "--stores-dir", out_dir])
+    out = Output(spark, out_dir)
+    assert_matches_sql(out.table("daily_pnl").read(), small_shop.path, "scheduled_report_refresh")
+    assert ("South", 70) in rows_of(out.table("channel_pnl").read(), "shop_page", "gross_revenue")
+
+
 def test_json_pages_hold_every_row_once(spark, tmp_path):
     rows = materialize(spark.range(0, 25, 1, 2).selectExpr("id", "string(NULL) AS note"))
     write_json_pages(rows, str(tmp_path / "json"), rows_per_page=4)
