@@ -45,6 +45,12 @@ def instant_date(timestamp: str, utc_offset_minutes: int) -> str:
     return f"date_from_unix_date(int(floor(({local_seconds}) / 86400)))"
 
 
+def end_of_day(day: dt.date, utc_offset_minutes: int) -> str:
+    """The instant at which a business day ends, as a constant that a scan can filter by."""
+    midnight = f"(unix_date({date_literal(day)}) + 1) * 86400L"
+    return f"timestamp_seconds({midnight} - {utc_offset_minutes * 60})"
+
+
 def month_label(day: str) -> str:
     """The month of a date, written like 2026-06."""
     return f"substring_index(string({day}), '-', 2)"

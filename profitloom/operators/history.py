@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from profitloom.functions.columns import named, totals
-from profitloom.functions.dates import date_literal, instant_date
+from profitloom.functions.dates import date_literal, end_of_day, instant_date
 from profitloom.operators.orders import (
     SHOP_DAY,
     current_orders,
@@ -63,7 +63,7 @@ def restated_days(
             *SHOP_DAY, f"orders AS {side}_orders", f"gross_revenue AS {side}_revenue"
         )
 
-    known = feed.where(f"{instant_date('fetched_at', settings.utc_offset_minutes)} <= {last_day}")
+    known = feed.where(f"fetched_at < {end_of_day(closed_through, settings.utc_offset_minutes)}")
     sides = figures(known, "closed").unionByName(figures(feed, "current"), allowMissingColumns=True)
     compared = sides.groupBy(*SHOP_DAY).agg(
         *named(

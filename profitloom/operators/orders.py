@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from profitloom.functions.columns import named, sums, totals
 from profitloom.functions.dates import business_date, date_literal, leading_date
 from profitloom.functions.numbers import amount, line_value, list_total, number, total
-from profitloom.operators.keyed import first_per_key
+from profitloom.operators.keyed import first_per_key, lookup
 from profitloom.settings import DEFAULTS, Settings
 
 SHOP = ["channel", "shop_page"]
@@ -181,8 +181,12 @@ def status_profile(orders: DataFrame) -> DataFrame:
 
 
 def first_per_channel(feed: DataFrame) -> DataFrame:
-    """The first copy that landed on each channel, to see how that channel tags its orders."""
-    copies = feed.selectExpr(
+    """The first copy that landed on each channel, to see how that channel tags its orders.
+
+    The winners are found from two narrow columns, so that long notes and tags are never sorted.
+    """
+    firsts = feed.groupBy("source_name").agg(*named(seq="min(seq)"))
+    copies = lookup(feed, firsts, "seq", "left_semi").selectExpr(
         "source_name AS channel", "seq", "id AS order_id", "name", "tags", "note"
     )
-    return first_per_key(copies, ["channel"], "seq")
+    return copies.distinct()

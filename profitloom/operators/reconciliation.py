@@ -25,7 +25,6 @@ COUNTING_RULES = [(policy, rule) for policy in CANCELLATION_POLICIES for rule in
 OLD_COUNTING_RULE = ("status_or_cancelled_on", "raw")
 
 COMPONENTS = ["item_revenue", "discount", "refund_value", "net_revenue", "shipping_fee"]
-SCORES = ["computed_total", "control_total", "diff_total", "sum_abs_diff"]
 
 
 def control_days(control_totals: DataFrame) -> DataFrame:

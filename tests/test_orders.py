@@ -87,3 +87,16 @@ def test_an_order_that_moves_after_the_close_restates_both_shops(spark, folder):
     folder.add("order_feed", order(1), order(2, tags="Shopee_East"), moved)
     restated = orders.revenue_restatement(spark, folder.path)
     assert rows_of(restated, "shop_page", "revenue_change") == [("North", -100), ("South", 100)]
+
+
+def test_the_close_follows_the_business_zone(spark, folder):
+    evening = {"created_on": "2026-07-01T02:00:00Z"}
+    folder.add(
+        "order_feed",
+        order(1, 100, fetched_at=instant("2026-07-01 04:59"), **evening),
+        order(1, 60, fetched_at=instant("2026-07-01 05:00"), **evening),
+    )
+    restated = orders.revenue_restatement(
+        spark, folder.path, settings=Settings(utc_offset_hours=-5)
+    )
+    assert rows_of(restated, "date", "revenue_change") == [(day("2026-06-30"), -40)]
