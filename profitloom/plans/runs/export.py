@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -50,6 +51,11 @@ _SALES_COLUMNS = [
 ]
 _FAILURES = (InputError, PySparkException, Py4JJavaError)
 
+# These say nothing about the data. Running again helps; publishing zero spend would mislead.
+_CLUSTER_TROUBLE = re.compile(
+    "ExecutorLostFailure|FetchFailed|OutOfMemoryError|SPARK_JOB_CANCELLED|SparkContext was shut"
+)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -142,7 +148,7 @@ def _load(books: Books) -> tuple[Books, dict[str, str]]:
             check_input(spark, books.data_dir, source)
             return materialize(getattr(books, table))
         except _FAILURES as error:
-            errors[source] = _describe(source, error)
+            errors[source] = _tolerate(source, error)
             without = Books(spark, books.data_dir, **{source: empty_input(spark, source)})
             return getattr(without, table)
 
@@ -172,7 +178,7 @@ def _publish(
     except _FAILURES as failure:
         if dataset.essential:
             raise
-        error, stored = _describe(dataset.name, failure), write(rows.limit(0))
+        error, stored = _tolerate(dataset.name, failure), write(rows.limit(0))
     json_path = f"{json_dir}/{dataset.name}"
     write_json_pages(stored, json_path)
     exact_total = f"coalesce(sum(cast({dataset.total} AS decimal(38,8))), 0)"
@@ -186,7 +192,10 @@ def _publish(
     )
 
 
-def _describe(what: str, error: Exception) -> str:
-    log.warning("%s failed and is published empty", what, exc_info=error)
+def _tolerate(what: str, error: Exception) -> str:
+    """The manifest's text for a failure that the run can go on from. Any other is raised."""
     cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    if _CLUSTER_TROUBLE.search(cause):
+        raise error
+    log.warning("%s failed and is published empty", what, exc_info=error)
     return f"{what}: {cause.strip().splitlines()[0]}"

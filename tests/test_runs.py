@@ -6,9 +6,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from profitloom import Settings, cli
 from profitloom.jobs import JOBS
+from profitloom.operators import social_ads
 from profitloom.plans.runs import export
 from profitloom.plans.runs.refresh import run_control_totals
 from profitloom.sinks.json_pages import write_json_pages
@@ -70,6 +72,18 @@ def test_failing_ad_sources_and_diagnostics_leave_the_rest_intact(
     assert rows_of(shops, "channel", "ads_spend") == [("facebook", 0), ("shopee", 54)]
 
 
+def test_lost_executors_are_not_mistaken_for_a_bad_ad_source(spark, folder, out_dir, monkeypatch):
+    def lose_executors(insights):
+        # An error text made up for the test.
+        raise PySparkException("Job aborted due to stage failure: ExecutorLostFailure")
+
+    monkeypatch.setattr(social_ads, "ad_days", lose_executors)
+    with pytest.raises(PySparkException, match="ExecutorLostFailure") as failure:
+        export.full_report_export(spark, folder.path, out_dir)
+    assert failure.value.__context__ is None
+    assert not Path(out_dir).exists()
+
+
 def test_a_misshapen_fee_input_stops_the_run_before_it_publishes(spark, folder, out_dir):
     pq.write_table(
         pa.table({"amount": [1.5]}), folder.root / "expense_rows.parquet" / "part-0000.parquet"
