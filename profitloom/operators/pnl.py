@@ -146,15 +146,24 @@ def product_pnl(sold: DataFrame, costs: DataFrame, combo_names: DataFrame) -> Da
     products = labelled.groupBy(*SHOP_DAY, "product", "sku").agg(
         *sums("quantity", "revenue"), *named(cogs=total(extended("unit_cost", "quantity")))
     )
-    margins = products.where("quantity > 0").selectExpr(
-        "*", "revenue - cogs AS gross_margin_amount"
-    )
-    percent = "try_divide(100 * double(gross_margin_amount), double(revenue))"
-    return margins.selectExpr(
-        "*", f"IF(round(revenue, 8) = 0, 0, {_round_share(percent, 9, 1)}) AS gross_margin_pct"
+    return products.where("quantity > 0").selectExpr(
+        "*", "revenue - cogs AS gross_margin_amount", f"{_product_margin_pct()} AS gross_margin_pct"
     )
 
 
+def _product_margin_pct() -> str:
+    """The margin in percent to one decimal, half-even.
+
+    Revenue can be an endless fraction, such as a third of a line. Cutting it off would tip an
+    exact tie either way, so a result within that error of a tie is taken to be the tie.
+    """
+    cost_per_mille = "try_divide(1000 * double(cogs), double(revenue))"
+    tie = f"(rint({cost_per_mille} - 0.5) + 0.5)"
+    error = f"abs({tie}) * (try_divide(1e-9, abs(revenue)) + 1e-14)"
+    rounded = f"rint(IF(abs({cost_per_mille} - {tie}) <= {error}, {tie}, {cost_per_mille}))"
+    return f"IF(abs(revenue) < 1e-9, 0, (1000 - {rounded}) / 10)"
+
+
 def top_products(products: DataFrame, size: int) -> DataFrame:
     """Each shop's most profitable SKUs of each month."""
     dated = products.where("date IS NOT NULL AND sku != ''").selectExpr(
@@ -162,17 +171,10 @@ def top_products(products: DataFrame, size: int) -> DataFrame:
     )
     months = dated.groupBy("month", *SHOP, "sku").agg(
         *sums("quantity", "revenue"),
-        *named(gross_margin_amount=_round_share("sum(gross_margin_amount)", 7, 2)),
+        # The first rounding drops the noise of cut-off fractions, which would tip a tie.
+        *named(gross_margin_amount="bround(round(sum(gross_margin_amount), 7), 2)"),
     )
     ranked = top_per_key(months, ["month", *SHOP], "gross_margin_amount DESC, sku", size)
     return ranked.selectExpr(
         "month", *SHOP, "position", "sku", "quantity", "revenue", "gross_margin_amount"
     )
-
-
-def _round_share(value: str, reliable_places: int, places: int) -> str:
-    """Round half-even a figure built from endless fractions, such as thirds of a line's revenue.
-
-    Its last digits are noise that would tip an exact tie either way, so they are dropped first.
-    """
-    return f"bround(round({value}, {reliable_places}), {places})"

@@ -86,6 +86,17 @@ def test_a_margin_that_ties_rounds_half_even_though_revenue_is_an_endless_fracti
     assert rows_of(products, "product", "gross_margin_pct") == [("A", 61.8), ("Combo K", 61.8)]
 
 
+def test_a_tie_is_found_in_a_large_loss_on_little_revenue(spark, folder):
+    lines = [line(1, "1239.25", 0), line(1, 1, 4000), line(2, 1239, 0)]
+    folder.add("order_feed", order(1, line_items=lines))
+    folder.add("product_feed", product(A=1, B=2))
+    folder.add("cost_rows", *costs(A=40))
+    folder.add("combo_rows", *recipe("K", {"A": 1, "B": 1}))
+    assert 100 * (1 - 40 / (4000 / Fraction("1240.25"))) == Fraction("-1140.25")
+    left_over = reports.product_pnl(spark, folder.path).where("sku = 'A'")
+    assert rows_of(left_over, "quantity", "gross_margin_pct") == [(1.25, -1140.2)]
+
+
 @pytest.mark.parametrize("small_basket", [1, 4, 100])
 def test_frequent_sets_are_exact_however_baskets_are_split(spark, folder, small_basket):
     rng = random.Random(2)
