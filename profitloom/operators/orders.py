@@ -117,7 +117,8 @@ def _tag_after(prefix: str) -> str:
     """The trimmed, non-empty rest of the first comma-separated tag that starts with `prefix`."""
     space = r"\p{IsWhite_Space}"
     pattern = f",{space}*+(?i:{prefix}){space}*+([^,]*[^,{space}])"
-    return f"nullif(regexp_extract(concat(',', tags), r'{pattern}', 1), '')"
+    # `nullif(regexp_extract(...))` would add a projection that keeps the scan from skipping fields.
+    return f"get(regexp_extract_all(concat(',', tags), r'{pattern}', 1), 0)"
 
 
 def order_lines(orders: DataFrame, *columns: str, keep_empty: bool = False) -> DataFrame:
