@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from profitloom.functions.columns import sums
 from profitloom.operators.social_ads import ADSET, CPA, CPC, CTR, FIGURES
 
+RULE_SETS_PER_PASS = 1_000
 THRESHOLDS = ["cpc_max", "cpa_max", "ctr_min", "spend_no_result_threshold"]
 
 # The alert texts, in the language of the team that reads them.
@@ -33,11 +37,20 @@ _RULES = [
 ]
 
 
-def violations(subjects: DataFrame, rule_sets: DataFrame) -> DataFrame:
+def violations(
+    subjects: DataFrame, rule_sets: DataFrame, per_pass: int = RULE_SETS_PER_PASS
+) -> DataFrame:
     """One row per subject and rule set that it breaks, with the `violation_reasons`.
 
-    Rule sets are a short hand-kept list, so they reach each task as one constant.
+    Rule sets reach each task as one constant. Should that hand-kept list ever outgrow `per_pass`,
+    it is split by name and the subjects are tested against each part.
     """
+    passes = max(1, math.ceil(rule_sets.count() / per_pass))
+    parts = (rule_sets.where(f"pmod(hash(rule_set), {passes}) = {n}") for n in range(passes))
+    return reduce(DataFrame.union, (_test(subjects, part) for part in parts))
+
+
+def _test(subjects: DataFrame, rule_sets: DataFrame) -> DataFrame:
     thresholds = ", ".join(f"nanvl({name}, NULL) AS {name}" for name in THRESHOLDS)
     listed = rule_sets.selectExpr(f"collect_list(struct(rule_set, {thresholds}))").scalar()
     reasons = ", ".join(

@@ -117,7 +117,7 @@ def _tag_after(prefix: str) -> str:
     """The trimmed, non-empty rest of the first comma-separated tag that starts with `prefix`."""
     space = r"\p{IsWhite_Space}"
     pattern = f",{space}*+(?i:{prefix}){space}*+([^,]*[^,{space}])"
-    # `nullif(regexp_extract(...))` would add a projection that keeps the scan from skipping fields.
+    # `nullif(regexp_extract(...))` would add a projection that stops the scan skipping fields.
     return f"get(regexp_extract_all(concat(',', tags), r'{pattern}', 1), 0)"
 
 

@@ -5,7 +5,9 @@ from decimal import Decimal
 import pytest
 
 from profitloom import Settings
+from profitloom.operators.ad_rules import violations
 from profitloom.plans.ads import allocation, marketplace, social
+from profitloom.plans.books import Books
 from profitloom.sinks.output import Output
 from tests.builders import ad_day, ad_report, order
 from tests.support import day, rows_of
@@ -52,6 +54,16 @@ def test_alert_reasons(spark, folder):
     ]
 
 
+def test_a_long_list_of_rule_sets_is_tested_in_parts(spark, folder):
+    folder.add("ad_insights", ad_day("a", "2026-06-01", 7))
+    folder.add(
+        "ad_rules", *({"rule_set": str(n), "spend_no_result_threshold": n} for n in range(9))
+    )
+    books = Books(spark, folder.path)
+    broken = violations(books.ads, books.rule_sets, per_pass=2)
+    assert rows_of(broken, "rule_set") == [(str(n),) for n in range(7)]
+
+
 def test_each_fault_of_a_report_is_named(spark, folder):
     good = ad_report(rows=[[1, "Candles", 40]])
     # The damage in these files is made up for the test.
