@@ -36,10 +36,14 @@ def _session_scratch(spark: SparkSession, shared: str) -> str:
     return path
 
 
+def application_scratch(spark: SparkSession) -> str:
+    """This application's own folder inside the shared one, which is removed when it ends."""
+    return _session_scratch(spark, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts until the application, or a `short_lived_scratch` block, ends."""
-    parent = _short_lived.get() or _session_scratch(spark, shared_folder(spark))
-    return f"{parent}/{uuid.uuid4().hex}"
+    return f"{_short_lived.get() or application_scratch(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
