@@ -4,22 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
-# Hadoop's names for stores that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-def task_filesystem(address: str) -> tuple[FileSystem, str]:
-    """The store and path behind a qualified address, for Python tasks, which have no JVM."""
-    scheme, _, path = address.partition(":")
-    if scheme == "file":
-        return LocalFileSystem(), f"/{path.lstrip('/')}"
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, safe='/:@')}")
-
 
 class Folder:
     """A path on one of the session's Hadoop file systems."""

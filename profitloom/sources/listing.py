@@ -1,0 +1,54 @@
+"""Listing and reading files in tasks, including those that Spark's file sources pass over."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from urllib.parse import quote
+
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from profitloom.filesystem import Folder
+from profitloom.functions.python_rows import expand_rows
+
+# Hadoop's names for stores that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file at any depth: its `path` inside the folder, `address`, `length` and time.
+
+    Each subfolder is listed by a task. A folder that does not exist has no files.
+    """
+    top = spark.range(0, 1, 1, 1).select(F.lit(Folder(spark, folder).qualified()).alias("top"))
+    branches = expand_rows(top, [], ["top"], _branches, "top string, branch string")
+    branches = branches.repartition(spark.sparkContext.defaultParallelism)
+    schema = "path string, address string, length bigint, modified_at timestamp"
+    return expand_rows(branches, [], ["top", "branch"], _files, schema)
+
+
+def task_filesystem(address: str) -> tuple[FileSystem, str]:
+    """The store and path behind a qualified address, for Python tasks, which have no JVM."""
+    scheme, _, path = address.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), f"/{path.lstrip('/')}"
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, safe='/:@')}")
+
+
+def _branches(top: str) -> Iterator[tuple[str, str]]:
+    """The folder's subfolders, and "" for the files directly inside it."""
+    store, root = task_filesystem(top)
+    yield top, ""
+    for entry in store.get_file_info(FileSelector(root, allow_not_found=True)):
+        if entry.type == FileType.Directory:
+            yield top, f"/{entry.base_name}"
+
+
+def _files(top: str, branch: str) -> Iterator[tuple]:
+    store, root = task_filesystem(top)
+    selector = FileSelector(root + branch, allow_not_found=True, recursive=bool(branch))
+    for entry in store.get_file_info(selector):
+        if entry.type == FileType.File:
+            path = entry.path[len(root) + 1 :]
+            yield path, f"{top}/{path}", entry.size, entry.mtime_ns // 1_000_000 * 1_000
