@@ -10,7 +10,8 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from profitloom.filesystem import Folder, task_filesystem
+from profitloom.filesystem import Folder
+from profitloom.sources.listing import task_filesystem
 
 
 def new_folder(spark: SparkSession, path: str) -> str:

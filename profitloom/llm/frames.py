@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from profitloom.llm.arrays import word_counts
+from profitloom.llm.tasks import array_function
 from profitloom.operators.keyed import lookup
 
 BROADCAST_ROWS = 500_000
@@ -20,7 +22,16 @@ def text_of(column: str = "text") -> Column:
 
 def text_key(column: str = "text") -> Column:
     """Sixteen bytes that stand for a text in joins and groupings."""
-    return F.unhex(F.substring(F.sha2(text_of(column), 256), 1, 32))
+    return short_digest(text_of(column))
+
+
+def short_digest(value: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
+
+
+def word_count(spark: SparkSession, column: str = "text") -> Column:
+    """The number of runs between ASCII white space."""
+    return array_function(spark, word_counts, "long")(text_of(column))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

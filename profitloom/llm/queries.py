@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profitloom.llm.html.extraction import extract_main_text
 from profitloom.llm.pieces.coding import encode_pieces
+from profitloom.llm.recipe import SHARDS, is_held_out, toxicity_scorer, training_mix
+from profitloom.llm.sharding import assign_shards
+from profitloom.llm.similarity.jaccard import JaccardJoin
+from profitloom.llm.similarity.range_join import near_duplicate_vectors
 from profitloom.llm.tables import BYTE_BPE, PIECE_MODEL, read_table, tokenizer_file
 from profitloom.llm.tokens.store import read_token_files, write_token_files
 from profitloom.sinks.scratch import scratch_path
@@ -19,6 +24,42 @@ def sentencepiece_ids(
     return encode_pieces(read_table(spark, data_dir, "documents"), model)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.9, its component, and whether it is the one kept."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.9)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes from each document, beside its source's target."""
+    return training_mix(read_table(spark, data_dir, "documents")).usage()
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot. `law` names what the shards are certain to be level in."""
+    placed = assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot",
+        "int(NULL) AS grown_shard", "tokens",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, and whether its label was held out from the models."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = toxicity_scorer(docs, read_table(spark, data_dir, "labels")).scores(docs)
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "ratio")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
+
+
 def stored_token_ids(
     spark: SparkSession,
     data_dir: str,

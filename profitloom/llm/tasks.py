@@ -12,7 +12,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,8 @@ from profitloom.filesystem import Folder
 from profitloom.llm.arrays import cut_points, value_offsets
 from profitloom.sinks.scratch import application_scratch
 
+SLICE_BYTES = 1 << 20
+
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -40,6 +43,20 @@ def map_batches(
     return rows.mapInArrow(run, result)
 
 
+def array_function(
+    spark: SparkSession, compute: Callable[..., pa.Array | np.ndarray], result_type: str
+) -> Callable[..., Column]:
+    """A column function of a text column and any others, which `compute` gets in slices."""
+    _ship_library(spark)
+
+    def run(*columns: pa.Array) -> pa.Array:
+        cuts = pairwise(cut_points(value_offsets(columns[0]), SLICE_BYTES))
+        parts = (compute(*(column[first:last] for column in columns)) for first, last in cuts)
+        return pa.concat_arrays([pa.array(part) for part in parts])
+
+    return F.arrow_udf(run, result_type)
+
+
 def slices(batches: Batches, column: str, size: int) -> Batches:
     """Cut batches between rows, so that each holds about `size` bytes or items of `column`."""
     for batch in batches:
