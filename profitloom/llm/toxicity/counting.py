@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from profitloom.llm.arrays import list_array, offsets_of, scramble
 from profitloom.llm.frames import shuffle_partitions
 from profitloom.llm.tasks import Batches, Columns, map_batches, slices, whole_groups
-from profitloom.llm.toxicity.kneser_ney import RARE, VOCABULARY, bigrams
+from profitloom.llm.toxicity.kneser_ney import RARE, STEM, VOCABULARY, split_words
 
 # A bigram gets an estimate of its own once it occurs this often, and once per so much of the
 # corpus. A word takes two bytes at least, so no more than a million bigrams can.
 LISTED_FROM_COUNT = 32
 LISTED_FROM_SHARE = 2**-21
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 SHARD_BYTES = 8 << 20
 
 _GROUP_BITS = 4
@@ -29,9 +29,9 @@ _GROUP_BITS = 4
 def count_bigrams(texts: DataFrame) -> DataFrame:
     """The `count` of each `gram` in each `group`, from rows of `text` and a `group` below 16.
 
-    Every bigram is counted exactly. Those too rare to be listed are then summed per word under the
-    context `RARE`. A task sends each distinct bigram once, to a shard chosen by its hash, so a
-    frequent word or pair makes no shard larger.
+    Every bigram and stem is counted exactly. Bigrams too rare to be listed are then summed per word
+    under the context `RARE`. A slice of text sends each distinct one once, to a shard chosen by its
+    hash, so a frequent word or pair makes no shard larger.
     """
     size = texts.agg(F.sum(F.octet_length("text") + 3)).first()[0] or 0
     shards = max(shuffle_partitions(texts.sparkSession), size // SHARD_BYTES)
@@ -53,7 +53,8 @@ def count_bigrams(texts: DataFrame) -> DataFrame:
 
 def _count_slices(shards: int, batches: Batches) -> Iterator[Columns]:
     for batch in slices(batches, "text", SLICE_BYTES):
-        grams, offsets = bigrams(batch["text"])
+        grams, stems, offsets = split_words(batch["text"])
+        grams = np.stack([grams, STEM * VOCABULARY + stems])
         groups = np.repeat(batch["group"].to_numpy(), np.diff(offsets))
         keys, counts = np.unique(grams << _GROUP_BITS | groups, return_counts=True)
         shard = scramble((keys >> _GROUP_BITS).view(np.uint64)) % shards
@@ -70,8 +71,8 @@ def _sum_shards(listed_from: float, batches: Batches) -> Iterator[Columns]:
             shard = batch[first:last]
             keys, counts = _summed(shard["keys"].flatten(), shard["counts"].flatten())
             _, gram = np.unique(keys >> _GROUP_BITS, return_inverse=True)
-            rare = np.bincount(gram, counts)[gram] < listed_from
             per_context = VOCABULARY << _GROUP_BITS
+            rare = (np.bincount(gram, counts)[gram] < listed_from) & (keys < STEM * per_context)
             yield _summed(np.where(rare, RARE * per_context + keys % per_context, keys), counts)
 
 

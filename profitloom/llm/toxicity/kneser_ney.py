@@ -1,17 +1,20 @@
 """Interpolated Kneser-Ney bigram models of toxic and of ordinary text.
 
-    P(w | v, class) = (count(v w) - D) / count(v)        + backoff(v) * P(w | class)
-    P(w | class)    = (continuations(w) - D) / their sum + backoff    * P(w)
+    P(w | v, class) = (count(v w) - D) / count(v) + backoff(v) * P(w | class)
+    P(w | class)    = (1 - b) * (continuations(w) - D) / their sum + b * P(w) * lean(stem, class)
 
-Both models share P(w), which counts the classes that w occurs in. So a rare expression has about
-the same probability in either and is evidence for neither. Words are hashed to `VOCABULARY`
-numbers: every word has an estimate, and the models' size does not depend on the corpus.
+P(w) is shared: it is made of the counts that were discounted in either class. So a rare or new word
+is evidence for neither, except as far as one class leans more on words that start like it.
+
+Words and stems are hashed to a fixed number of ids. Each has an estimate, and the models' size does
+not depend on the corpus.
 """
 
 from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,65 +22,90 @@ import pyarrow.compute as pc
 
 from profitloom.llm.arrays import hash_spans, raw_bytes, word_spans
 
-VOCABULARY = 1 << 21
+VOCABULARY, STEMS = 1 << 21, 1 << 18
+STEM_BYTES = 5
 DISCOUNT = 1.0
 UNSEEN_COUNT = 0.01
 
-# The word that ends a text and precedes its first, and the context of all rare bigrams.
-EDGE, RARE = 0, VOCABULARY
+# The word that ends a text and precedes its first.
+EDGE = 0
+# The contexts under which all rare bigrams, and all stems, are counted.
+RARE, STEM = VOCABULARY, VOCABULARY + 1
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """`context * VOCABULARY + word` for each word and each text's end, and each text's offset.
+class Words(NamedTuple):
+    """For each word and each text's end: `context * VOCABULARY + word`, and the word's stem."""
 
-    Case is ignored, and punctuation parts words just as white space does.
-    """
+    grams: np.ndarray
+    stems: np.ndarray
+    offsets: np.ndarray
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Case is ignored, and punctuation parts words just as white space does."""
     data, offsets = raw_bytes(pc.utf8_lower(texts))
     data = np.frombuffer(bytearray(data).translate(_PUNCTUATION_TO_SPACE), np.uint8)
     # Dashes and curly quotes, from U+2000 to U+203F, are the sequences E2 80 xx.
     typographic = np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))
     data[typographic[:, None] + np.arange(3)] = 0x20
     starts, ends, offsets = word_spans(data, offsets)
-    words = (hash_spans(data, starts, ends) % (VOCABULARY - 1) + 1).view(np.int64)
-    words = np.insert(words, offsets[1:], EDGE)
-    return np.roll(words, 1) * VOCABULARY + words, offsets + np.arange(len(offsets))
+
+    def ids(ends: np.ndarray, size: int) -> np.ndarray:
+        hashed = hash_spans(data, starts, ends) % (size - 1) + 1
+        return np.insert(hashed.view(np.int64), offsets[1:], EDGE)
+
+    words, stems = ids(ends, VOCABULARY), ids(np.minimum(ends, starts + STEM_BYTES), STEMS)
+    return Words(np.roll(words, 1) * VOCABULARY + words, stems, offsets + np.arange(len(offsets)))
 
 
 @dataclass(frozen=True)
 class ModelPair:
-    """log P(w | v, toxic) - log P(w | v, ordinary), in backoff form."""
+    """The two models in backoff form. A ratio is the log of the toxic over the ordinary value.
+
+    `shared_parts` and `leanings` have a row for each class, the ordinary one first.
+    """
 
     listed: np.ndarray
     listed_ratio: np.ndarray
     backoff_ratio: np.ndarray
     word_ratio: np.ndarray
+    shared_parts: np.ndarray
+    leanings: np.ndarray
 
     @classmethod
     def from_counts(cls, grams: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> ModelPair:
         """Smooth counts of bigrams by class. Those with the context `RARE` go to the backoff."""
-        rare = grams >= RARE * VOCABULARY
-        listed, places = np.unique(grams[~rare], return_inverse=True)
+
+        def by_class(rows: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+            cells = np.bincount(places + size * toxic[rows], counts[rows], 2 * size)
+            return cells.astype(np.float32).reshape(2, size)
+
+        def under(context: int, size: int) -> np.ndarray:
+            rows = grams // VOCABULARY == context
+            return by_class(rows, grams[rows] % VOCABULARY, size)
+
+        is_listed = grams < RARE * VOCABULARY
+        listed, places = np.unique(grams[is_listed], return_inverse=True)
         contexts, words = np.divmod(listed, VOCABULARY)
-        tallies = []
-        for in_class in (~toxic, toxic):
-            own = np.bincount(places, (counts * in_class)[~rare], len(listed))
-            unlisted = _per_word(grams[rare & in_class] % VOCABULARY, counts[rare & in_class])
-            tallies.append((own, unlisted, unlisted + _per_word(words, own > 0)))
-        shared = sum(np.minimum(continuations, 1) for *_, continuations in tallies) + UNSEEN_COUNT
-        shared /= shared.sum()
-
-        models = []
-        for own, unlisted, continuations in tallies:
-            lower = _interpolate(continuations, shared)
-            # Each use of a word is the context of exactly one bigram.
-            uses = np.maximum(unlisted + _per_word(words, own), 1)
-            kept = np.maximum(own - DISCOUNT, 0) / uses[contexts]
-            backoff = np.maximum(1 - _per_word(contexts, kept), DISCOUNT / uses)
-            parts = (kept + backoff[contexts] * lower[words], backoff, lower)
-            models.append([np.log(part) for part in parts])
-        return cls(listed, *((one - other).astype(np.float16) for other, one in zip(*models)))
+        own, unlisted = by_class(is_listed, places, len(listed)), under(RARE, VOCABULARY)
+        lower, shared = _smooth(unlisted + _per_word(words, own > 0))
+
+        # Each use of a word is the context of exactly one bigram.
+        uses = np.maximum(unlisted + _per_word(words, own), 1)
+        kept = np.maximum(own - DISCOUNT, 0) / uses[:, contexts]
+        backoff = np.maximum(1 - _per_word(contexts, kept), DISCOUNT / uses)
+        parts = (kept + backoff[:, contexts] * lower[:, words], backoff, lower)
+
+        stem_counts = under(STEM, STEMS)
+        stems, _ = _smooth(stem_counts)
+        return cls(
+            listed,
+            *(np.log(part[1] / part[0]).astype(np.float16) for part in parts),
+            (shared / lower).astype(np.float16),
+            stems / np.average(stems, axis=0, weights=stem_counts.sum(axis=1) + 1),
+        )
 
     def log_ratios(self, texts: pa.Array, toxic_share: float) -> np.ndarray:
         """Each text's toxic minus ordinary log-likelihood per word; 0 if it has no words.
@@ -85,22 +113,28 @@ class ModelPair:
         Toxic text is mostly ordinary words, so its likelihood takes each word from the toxic model
         with probability `toxic_share`, and from the ordinary model otherwise.
         """
-        grams, offsets = bigrams(texts)
+        grams, stems, offsets = split_words(texts)
         contexts, words = np.divmod(grams, VOCABULARY)
+        shared = self.shared_parts.take(words, axis=1).astype(np.float32)
+        ordinary, toxic = 1 - shared + shared * self.leanings.take(stems, axis=1)
         ratio = np.add(self.backoff_ratio[contexts], self.word_ratio[words], dtype=np.float64)
+        ratio = np.exp(ratio) * toxic / ordinary
         places = np.searchsorted(self.listed, grams)
         found = np.flatnonzero(np.append(self.listed, -1)[places] == grams)
-        ratio[found] = self.listed_ratio[places[found]]
-        totals = np.add.reduceat(np.log1p(toxic_share * np.expm1(ratio)), offsets[:-1])
+        ratio[found] = np.exp(self.listed_ratio[places[found]], dtype=np.float64)
+        totals = np.add.reduceat(np.log1p(toxic_share * (ratio - 1)), offsets[:-1])
         lengths = np.diff(offsets)
         return np.where(lengths > 1, totals / lengths, 0.0)
 
 
 def _per_word(words: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    return np.bincount(words, amounts, VOCABULARY).astype(np.float32)
+    return np.array([np.bincount(words, row, VOCABULARY) for row in amounts], np.float32)
 
 
-def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    total = float(counts.sum(dtype=np.float64))
-    backoff = DISCOUNT * int(np.count_nonzero(counts)) / total if total else 1.0
-    return np.maximum(counts - DISCOUNT, 0) / max(total, 1.0) + backoff * lower
+def _smooth(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each class's probabilities, and the term b * P(w) that they share."""
+    discounted = np.minimum(counts, DISCOUNT)
+    own, shared = counts - discounted, discounted.sum(axis=0) + UNSEEN_COUNT
+    weight = (discounted.sum() + 1) / (counts.sum() + 2)
+    shared *= weight / shared.sum()
+    return own * ((1 - weight) / np.maximum(own.sum(axis=1, keepdims=True), 1)) + shared, shared

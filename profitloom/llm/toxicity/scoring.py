@@ -64,7 +64,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_share: float = 0.002)
     labelled both ways is toxic. Without any label, nothing is rejected.
 
     What reaches the application is a table of counts whose size is bounded by the hashed
-    vocabulary, and a histogram. A pair of models takes at most 18 MiB.
+    vocabulary, and a histogram. A pair of models takes at most 28 MiB.
     """
     spark = docs.sparkSession
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
