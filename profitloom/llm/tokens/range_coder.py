@@ -41,8 +41,8 @@ class _Predictor:
 class _Mixture:
     """P(x) = w0 * order-0 frequency of x + w1 * [order 1 predicts x] + w2 * [order 2 predicts x].
 
-    The weights are how often each order has been right in the same situation, that is with the
-    same two confidences and the same agreement between the predictions.
+    The weights follow each order's share in the probability of earlier symbols that came in the
+    same situation: with the same two confidences, and the same agreement between the predictions.
     """
 
     def __init__(self, alphabet: int, lanes: int) -> None:
@@ -51,8 +51,8 @@ class _Mixture:
         self._order_1, self._order_2 = _Predictor(alphabet), _Predictor(1 << _ORDER_2_BITS)
         self._last = self._before_last = np.zeros(lanes, np.int32)
         self._counts = np.ones(alphabet, np.int64)
-        self._outcomes = np.ones((32, 4), np.int64)
-        self._uncounted: list[tuple[np.ndarray, np.ndarray]] = []
+        self._credit = np.full((3, 32), 1 << _WEIGHT_BITS, np.int64)
+        self._uncounted: list[np.ndarray] = []
         self._steps = 0
         self._rescale()
 
@@ -84,30 +84,31 @@ class _Mixture:
         hit_2 = (two.symbols == symbols).astype(np.int32)
         start = self._w0 * self._starts.take(index)
         start += self._w1 * (one.symbols < symbols) + self._w2 * (two.symbols < symbols)
-        width = self._w0 * self._widths.take(index) + self._w1 * hit_1 + self._w2 * hit_2
+        shares = self._w0 * self._widths.take(index), self._w1 * hit_1, self._w2 * hit_2
+        width = shares[0] + shares[1] + shares[2]
 
         one.learn(symbols, hit_1)
         two.learn(symbols, hit_2)
         self._before_last, self._last = self._last, symbols
-        self._uncounted.append((index, (self._situation << 2) + (hit_1 + (hit_2 << 1))))
+        self._uncounted.append(index)
         self._steps += 1
         if self._steps.bit_count() == 1 or self._steps % 32 == 0:
-            self._count()
+            self._count(shares, width)
             self._rescale()
         return start.view(np.uint64), width.view(np.uint64)
 
-    def _count(self) -> None:
-        symbols, outcomes = map(np.concatenate, zip(*self._uncounted))
-        self._counts += np.bincount(symbols, minlength=len(self._counts))
-        self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
+    def _count(self, shares: tuple[np.ndarray, ...], width: np.ndarray) -> None:
+        self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
         self._uncounted.clear()
+        self._credit -= self._credit >> 1
+        for credit, share in zip(self._credit, shares):
+            np.add.at(credit, self._situation, (share << _WEIGHT_BITS) // width)
 
     def _rescale(self) -> None:
         spare = (1 << self._order_0_bits) - len(self._counts)
         self._widths = 1 + self._counts * spare // self._counts.sum()
         self._starts, self._owners = offsets_of(self._widths), None
-        neither, only_1, only_2, both = self._outcomes.T
-        credit = np.array([2 * neither, 2 * only_1 + both, 2 * only_2 + both])
+        credit = self._credit + (1 << _WEIGHT_BITS - 2)
         self._weights = 1 + credit * ((1 << _WEIGHT_BITS) - 3) // credit.sum(axis=0)
         self._weights[1:] <<= self._order_0_bits
 
