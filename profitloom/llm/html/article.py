@@ -28,14 +28,19 @@ def article_blocks(pattern: Term) -> list[int]:
     kept = set(_outside_furniture(pattern, sum(map(_weight, pattern.slots()))))
     slots = [slot for main in _marked(pattern, kept) for slot in main.slots() if slot in kept]
     if slots:
-        slots = [slot for slot in slots if not _is_template(slot, TEMPLATE_PAGES_IN_MAIN)] or slots
+        slots = _without_template(slots, TEMPLATE_PAGES_IN_MAIN)
     else:
-        prose = {slot for slot in kept if not _is_menu(slot)}
-        kept = {slot for slot in prose if not _is_template(slot, TEMPLATE_PAGES)} or prose
+        kept = set(_without_template([slot for slot in kept if not _is_menu(slot)], TEMPLATE_PAGES))
         slots = [slot for term in _densest(pattern, kept) for slot in term.slots() if slot in kept]
     return sorted(block for slot in slots for block in slot.blocks)
 
 
+def _without_template(slots: list[Term], proof: int) -> list[Term]:
+    """A constant slot that few of the pages have, or that is all there is, is a copied article."""
+    pages = max((slot.seen.pages for slot in slots if slot.seen), default=0)
+    return [s for s in slots if not (_is_constant(s, proof) and 2 * s.seen.pages > pages)] or slots
+
+
 def _outside_furniture(term: Term, page_weight: float, in_main: bool = False) -> Iterator[Term]:
     if term.token == TEXT:
         yield term
@@ -77,14 +82,14 @@ def _titles(term: Term) -> list[Term]:
 
 def _weight(slot: Term) -> float:
     """Unlinked, varying characters per page."""
-    if not slot.seen or _is_template(slot, TEMPLATE_PAGES):
+    if not slot.seen or _is_constant(slot, TEMPLATE_PAGES):
         return 0.0
     return max(slot.seen.chars - slot.seen.linked_chars, 0) / slot.seen.pages
 
 
-def _is_template(slot: Term, pages: int) -> bool:
-    is_constant = bool(slot.seen) and slot.seen.least_hash == slot.seen.greatest_hash
-    return is_constant and slot.seen.contents.bit_count() >= pages
+def _is_constant(slot: Term, proof: int) -> bool:
+    never_differs = bool(slot.seen) and slot.seen.least_hash == slot.seen.greatest_hash
+    return never_differs and slot.seen.contents.bit_count() >= proof
 
 
 def _is_menu(slot: Term) -> bool:

@@ -75,7 +75,7 @@ def _layouts(batches: Batches) -> Iterator[list]:
             page = tokenize(html)
             layout, slots = _layout(page.tokens)
             hashes = [zlib.crc32(block.encode()) for block in page.blocks]
-            longest = max(zip(map(len, page.blocks), hashes), default=(0, 0))[1]
+            content_bit = 1 << sum(hashes) % 61
             seen = [
                 Seen(
                     1,
@@ -83,7 +83,7 @@ def _layouts(batches: Batches) -> Iterator[list]:
                     sum(page.linked_chars[block] for block in blocks),
                     filling := sum(hashes[block] for block in blocks),
                     filling,
-                    1 << longest % 61,
+                    content_bit,
                 )
                 for blocks in slots
             ]
