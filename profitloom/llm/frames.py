@@ -38,14 +38,6 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A column name like `name` that `rows` does not have."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's partition count, for steps whose cost Spark cannot tell from their bytes."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -42,7 +42,7 @@ class Mix:
 
     def blocks(self, docs: DataFrame) -> DataFrame:
         """Per drawn block: `shard`, `slot`, `source`, `n_words`, and its documents' `texts`."""
-        pieces = self._with_texts(docs).selectExpr("source", "inline(arrays_zip(spans, texts))")
+        pieces = self._with_texts(docs).selectExpr("doc.source", "inline(arrays_zip(spans, texts))")
         return pieces.groupBy("spans.shard", "spans.slot", "source").agg(
             F.sum("spans.n_words").alias("n_words"),
             F.expr("sort_array(collect_list(struct(spans.position, texts))).texts AS texts"),

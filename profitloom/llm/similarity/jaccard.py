@@ -22,13 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.llm.arrays import cut_points, offsets_of, ranges, raw_bytes, value_offsets
-from profitloom.llm.frames import (
-    broadcast_if_small,
-    id_and_text,
-    shuffle_partitions,
-    text_key,
-    unused_name,
-)
+from profitloom.llm.frames import broadcast_if_small, id_and_text, shuffle_partitions, text_key
 from profitloom.llm.similarity.classes import TALLY_SCHEMA, LinkTally, classify, distinct_nodes
 from profitloom.llm.similarity.minhash import BAND_BYTES, MinHashTest, ShingleSets
 from profitloom.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches, slices, whole_groups
@@ -68,10 +62,10 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each class, with all its columns: the one with the least id."""
-        key = unused_name(docs, "key")
         followers = self._classify(docs, self._sign(docs)).where("NOT leads").select("key")
-        firsts = first_per_key(docs.withColumn(key, text_key()), [key], "doc_id NULLS LAST")
-        return firsts.join(followers.toDF(key), key, "left_anti").drop(key)
+        keyed = docs.select(text_key().alias("key"), F.struct("*").alias("doc"))
+        firsts = first_per_key(keyed, ["key"], "doc.doc_id NULLS LAST")
+        return firsts.join(followers, "key", "left_anti").select("doc.*")
 
     @cached_property
     def _test(self) -> MinHashTest:
