@@ -1,4 +1,4 @@
-"""The bridge to Python, for the two decoders that Spark lacks: spreadsheets and free-form JSON."""
+"""The bridge to Python, for what Spark lacks: spreadsheets, free-form JSON and hidden files."""
 
 from __future__ import annotations
 
@@ -9,13 +9,15 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 ROWS_PER_BATCH = 20_000
 
-_MAX_EXPONENT = 1_000
+# No column can be relied on to hold a number that has more zeros than this.
+_MOST_ZEROS = 1_000_000
 
 
 def expand_rows(
@@ -24,15 +26,14 @@ def expand_rows(
     arguments: Sequence[str],
     expand: Callable[..., Iterable[tuple]],
     schema: str,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """Turn each row into the tuples that `expand(*arguments)` yields, after its `carried` columns.
 
     Rows cross to Python and back as Arrow batches of bounded length, however many one input row
     gives. `schema` describes the result.
     """
-    # Sending the code along with the task spares executors an installed copy of this package.
-    for module in (__name__, expand.__module__):
-        cloudpickle.register_pickle_by_value(sys.modules[module])
+    _send_along(expand)
     result = StructType.fromDDL(schema)
     added_types = to_arrow_schema(result).types[len(carried):]
 
@@ -43,7 +44,7 @@ def expand_rows(
                 for origin, cells in enumerate(zip(*batch.columns[len(carried):]))
                 for values in expand(*(cell.as_py() for cell in cells))
             )
-            while chunk := list(islice(expanded, ROWS_PER_BATCH)):
+            while chunk := list(islice(expanded, rows_per_batch)):
                 origins, *added = zip(*chunk)
                 columns = batch.select(carried).take(pa.array(origins)).columns
                 columns += [pa.array(values, kind) for values, kind in zip(added, added_types)]
@@ -52,12 +53,33 @@ def expand_rows(
     return rows.selectExpr(*carried, *arguments).mapInArrow(expand_batches, result)
 
 
+def struct_from(argument: str, convert: Callable[..., tuple | None], fields: str) -> Column:
+    """The struct that `convert` makes of the fields of a struct, which is skipped where null."""
+    _send_along(convert)
+    result = StructType.fromDDL(fields)
+    kind = to_arrow_type(result)
+
+    def convert_all(values: pa.Array) -> pa.Array:
+        return pa.array([value and convert(**value) for value in values.to_pylist()], kind)
+
+    return F.arrow_udf(convert_all, result)(F.expr(argument))
+
+
 def plain_decimal(numeral: str) -> str:
-    """A numeral with all its digits, but no exponent and no zeros at the end of its fraction."""
-    value = Decimal(numeral)
-    if not value:
+    """A numeral with all its digits, but no exponent and no zeros at the end of its fraction.
+
+    One that cannot be written out raises an `ArithmeticError`.
+    """
+    if not Decimal(numeral.lower().partition("e")[0]):
         return "0"
-    if abs(value.adjusted()) > _MAX_EXPONENT:
-        return numeral
+    value = Decimal(numeral)
+    if abs(value.adjusted()) > _MOST_ZEROS + len(numeral):
+        raise OverflowError(f"{numeral} has too many digits")
     text = format(value, "f")
     return text.rstrip("0").rstrip(".") if "." in text else text
+
+
+def _send_along(function: Callable) -> None:
+    """Sending the code with the task spares executors an installed copy of this package."""
+    for module in (__name__, function.__module__):
+        cloudpickle.register_pickle_by_value(sys.modules[module])

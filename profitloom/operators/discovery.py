@@ -71,12 +71,12 @@ def field_profile(pages: DataFrame) -> DataFrame:
     """How often each top-level key of raw orders, products and variants is there, and filled."""
     as_map = "from_json({}, 'map<string, string>')".format
     variants = only_objects(
-        "from_json(json, 'variants array<string>').variants", "json", "'variants'"
+        "from_json(readable, 'variants array<string>').variants", "readable", "'variants'"
     )
     objects = page_records(pages, "orders", "products").selectExpr(
         "endpoint",
         f"""posexplode(array_prepend(
-            coalesce(IF(endpoint = 'products', {variants}, NULL), array()), json))
+            coalesce(IF(endpoint = 'products', {variants}, NULL), array()), readable))
             AS (pos, object)""",
     )
     entries = objects.selectExpr(

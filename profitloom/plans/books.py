@@ -26,15 +26,20 @@ from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.scratch import materialize
 from profitloom.sources.ad_reports import parse_reports
-from profitloom.sources.inputs import check_input, read_input, spread
+from profitloom.sources.inputs import check_input, empty_input, has_input, read_input, spread
 from profitloom.sources.json_leaves import latest_listings, order_leaves
 from profitloom.sources.pages import validate_pages
 from profitloom.sources.schemas import INPUTS
 
-# Profit figures would be wrong without these.
-ESSENTIAL_INPUTS = (
-    "order_feed", "product_feed", "cost_rows", "combo_rows", "cost_overrides", "expense_rows",
-)
+# Profit figures would be wrong without these, unless the table beside one is given.
+ESSENTIAL_INPUTS = {
+    "order_feed": "current_orders",
+    "product_feed": "variants",
+    "cost_rows": "product_costs",
+    "combo_rows": "recipes",
+    "cost_overrides": "costs",
+    "expense_rows": "charges",
+}
 
 
 class derived:
@@ -83,10 +88,21 @@ class Books:
 
     def check_essential_inputs(self) -> None:
         """Fail unless orders, costs and fees all have their declared columns."""
-        checks = (
-            partial(check_input, self.spark, self.data_dir, name) for name in ESSENTIAL_INPUTS
-        )
-        concurrently(self.spark, *checks)
+        self.check(*(name for name, table in ESSENTIAL_INPUTS.items() if table not in self.given))
+
+    def check(self, *inputs: str) -> None:
+        """Fail unless each of these inputs is given or has its declared columns."""
+        check = partial(check_input, self.spark, self.data_dir)
+        concurrently(self.spark, *(partial(check, n) for n in inputs if n not in self.given))
+
+    def without(self, *inputs: str) -> Books:
+        """New books in which these inputs are empty."""
+        return self.using(**{name: empty_input(self.spark, name) for name in inputs})
+
+    def allowing_absent(self, *inputs: str) -> Books:
+        """New books in which those of these inputs that the data folder lacks are empty."""
+        unknown = (name for name in inputs if name not in self.given)
+        return self.without(*(n for n in unknown if not has_input(self.spark, self.data_dir, n)))
 
     def using(self, **tables: DataFrame) -> Books:
         """New books with more tables given. Given and kept tables carry over as they are."""
@@ -98,9 +114,14 @@ class Books:
         A keyword lists the only columns of that table that the job goes on to use. A table that
         depends on another of them waits for it, and reads it as kept.
         """
+        books = self.sharing(*whole, **trimmed)
+        concurrently(self.spark, *(partial(getattr, books, name) for name in books.kept_columns))
+        return books
+
+    def sharing(self, *whole: str, **trimmed: Sequence[str]) -> Books:
+        """Like `keeping`, but each table is computed only when a step first asks for it."""
         books = self.using()
         books.kept_columns = {name: ["*"] for name in whole} | trimmed
-        concurrently(self.spark, *(partial(getattr, books, name) for name in books.kept_columns))
         return books
 
     def ready_for_profit(self, *also: str) -> Books:
@@ -116,6 +137,14 @@ class Books:
         """Keep the tables that the product report reads more than once."""
         return self.keeping("costs", "baskets", "recipes", "combo_names", "combo_transfers")
 
+    def ready_for_all_reports(self) -> Books:
+        """Keep the tables that the daily, lifetime and product reports read more than once."""
+        return self.keeping(
+            *("costs", "variant_costs", "baskets", "recipes", "combo_names", "combo_transfers"),
+            *("routed_charges", "daily_sales", "lifetime_sales", "ad_days", "marketplace_days"),
+            orders=[*orders.PROFIT_COLUMNS, "prices", "titles", "item_revenue", "discount"],
+        )
+
     # Orders
 
     @derived
@@ -322,7 +351,7 @@ class Books:
 
     @derived
     def order_leaves(self) -> DataFrame:
-        return order_leaves(spread(self.input("api_pages")), self.listings)
+        return order_leaves(spread(self.listings))
 
     @derived
     def ledger_key_sets(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.plans.books import Books
 from profitloom.plans.ingest.workbooks import decode_once
-from profitloom.sources.ad_reports import report_audit
+from profitloom.sources.ad_reports import IS_REPORT, report_audit
 from profitloom.sources.pages import page_audit
 from profitloom.sources.workbooks import COMBOS, EXPENSES, PRODUCTS, export_audit
 
@@ -16,9 +16,13 @@ _WORKBOOKS = {"expense_workbook": EXPENSES, "product_workbook": PRODUCTS, "combo
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each API page, ad report and workbook: the rows it gives, or why it gives none."""
+    """Each API page, ad report and workbook: the rows it gives, or why it gives none.
+
+    Files that no job reads, because of their name or place, are listed too.
+    """
     books = Books(spark, data_dir)
     sheets = decode_once(books, *_WORKBOOKS.values())
+    is_export = " OR ".join(export.matches for export in _WORKBOOKS.values())
     verdicts = [
         page_audit(books.pages).selectExpr(
             "'api_page'", "concat(endpoint, '/', seq)", "nullif(status, 'ok')", "records"
@@ -26,6 +30,12 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         report_audit(books.ad_reports).selectExpr(
             "'ad_report'", "path", "nullif(status, 'ok')", "coalesce(row_count, 0)"
         ),
+        books.input("ad_report_files").where(f"NOT {IS_REPORT}").selectExpr(
+            "'ad_report'", "path", "IF(endswith(path, '.csv'), 'too_deep', 'not_csv')", "0"
+        ),
+        books.input("workbook_files").where(f"NOT ({is_export})").selectExpr(
+            "'other_workbook'", "path", "'unknown_name'", "0"
+        ),
         *(
             export_audit(sheets, export).selectExpr(f"'{kind}'", "path", "skip_reason", "rows_kept")
             for kind, export in _WORKBOOKS.items()

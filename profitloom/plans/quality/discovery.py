@@ -16,7 +16,7 @@ KEY_SAMPLE_SIZE = 10
 
 def order_leaf_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the raw JSON of each pulled order, with its path."""
-    return Books(spark, data_dir).order_leaves
+    return Books(spark, data_dir).keeping("listings").order_leaves
 
 
 def join_key_discovery(
@@ -42,7 +42,7 @@ def source_field_profile(
 
     Publishes `source_field_profile`, `variant_types` and `special_products`.
     """
-    pages = Books(spark, data_dir).pages
+    pages = Books(spark, data_dir).keeping("pages").pages
     products = page_products(pages)
     return Output(spark, out_dir).publish(
         source_field_profile=discovery.field_profile(pages),

@@ -18,6 +18,7 @@ CLICKS = "Lượt nhấp"
 AD_REVENUE = "Doanh thu"
 
 PREAMBLE_LINES = 10
+IS_REPORT = r"path RLIKE r'^([^/]*/)?[^/]*\.csv\z'"
 
 _WITHOUT_BYTE_ORDER_MARK = "IF(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content)"
 _DAY = r"(\d\d)/(\d\d)/(\d{4})"
@@ -45,7 +46,7 @@ def parse_reports(files: DataFrame) -> DataFrame:
     costs = f"transform(records, record -> {csv_figure('record', 'cost_at')})"
     total_cost = list_total(costs, "cost", number("cost"))
     return (
-        files.where(r"path RLIKE r'^([^/]*/)?[^/]*\.csv\z'")
+        files.where(IS_REPORT)
         .selectExpr("path", f"string({_WITHOUT_BYTE_ORDER_MARK}) AS text")
         .selectExpr("*", r"split(replace(text, '\r\n', '\n'), '\n') AS lines")
         .selectExpr(

@@ -7,6 +7,8 @@ just as they were downloaded:
     workbook_files/{costs,expenses}/    spreadsheet exports
     api_pages/<endpoint>/<seq>.json     API responses
     cost_overrides.csv                  the hand-kept cost list, with headers sku and gia_von
+
+The cost list can also be left out.
 """
 
 from __future__ import annotations
@@ -17,10 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from profitloom.filesystem import Folder
+from profitloom.sources.listing import list_files, with_content
 from profitloom.sources.schemas import INPUTS
 
 _RAW_FOLDERS = ("ad_report_files", "workbook_files", "api_pages")
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark's file sources leave out empty files and those with these names, at any level.
+_PASSED_OVER = r"(length = 0 OR path RLIKE r'(^|/)[_.]|\._COPYING_(/|\z)')"
+_CHECKSUM_FILE = r"path RLIKE r'(^|/)\.[^/]*\.crc\z'"
 
 
 class InputError(ValueError):
@@ -29,12 +35,24 @@ class InputError(ValueError):
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input with its declared schema."""
+    if name == "cost_overrides" and not has_input(spark, data_dir, name):
+        return empty_input(spark, name)
     path = locate(spark, data_dir, name)
     if path.endswith(".parquet"):
         return spark.read.schema(INPUTS[name]).parquet(_unglobbed(path))
     if path.endswith(".csv"):
         return _cost_list(spark, path)
-    return _raw_files(spark, spark.read, path, name)
+    return _raw_files(spark, spark.read, path, name).union(passed_over(spark, path, name))
+
+
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, locate(spark, data_dir, name)).exists()
+
+
+def passed_over(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows of a raw folder's files that Spark does not see, and so no stream delivers."""
+    files = list_files(spark, folder).where(f"{_PASSED_OVER} AND NOT {_CHECKSUM_FILE}")
+    return _as_input(with_content(files), name)
 
 
 def empty_input(spark: SparkSession, name: str) -> DataFrame:
@@ -73,7 +91,7 @@ def check_input(spark: SparkSession, data_dir: str, name: str) -> None:
     """
     declared = read_input(spark, data_dir, name).schema
     path = locate(spark, data_dir, name)
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and has_input(spark, data_dir, name):
         if problems := _mismatches(name, declared, spark.read.parquet(_unglobbed(path)).schema):
             raise InputError("; ".join(problems))
 
@@ -111,8 +129,15 @@ def _raw_files(spark: SparkSession, reader, folder: str, name: str) -> DataFrame
     reader = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
     prefix = f"{Folder(spark, folder).qualified()}/"
     files = reader.load(_unglobbed(folder)).selectExpr(
-        f"substr(path, {len(prefix) + 1}) AS path", "modificationTime AS modified_at", "content"
+        f"substr(path, {len(prefix) + 1}) AS path",
+        "modificationTime AS modified_at",
+        "content",
+        "length",
     )
+    return _as_input(files.where(f"NOT {_PASSED_OVER}").drop("length"), name)
+
+
+def _as_input(files: DataFrame, name: str) -> DataFrame:
     if name != "api_pages":
         return files
     page_path = r"r'^([^/]+)/(\d{1,18})\.json\z'"

@@ -2,62 +2,31 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 
-from profitloom.functions.columns import named
 from profitloom.functions.numbers import whole_number
-from profitloom.functions.python_rows import expand_rows, plain_decimal
+from profitloom.functions.python_rows import expand_rows
+from profitloom.operators.keyed import first_per_key
+from profitloom.sources.deep_json import leaves
 from profitloom.sources.pages import page_records
 
 
 def latest_listings(pages: DataFrame) -> DataFrame:
-    """Where each order was last listed in validated pages: `order_id`, `seq` and `pos`."""
-    ids = page_records(pages, "orders").selectExpr(
-        "seq", "pos", "inline(array(from_json(json, 'id string')))"
-    )
-    listings = ids.groupBy(*named(order_id=whole_number("id"))).agg(
-        *named(place="max(struct(seq, pos))")
+    """Each order of validated pages as it was last listed: `order_id` and its full `json`."""
+    listed = page_records(pages, "orders").selectExpr(
+        "seq", "pos", "json", "inline(array(from_json(readable, 'id string')))"
     )
-    return listings.where("order_id IS NOT NULL").selectExpr("order_id", "place.*")
+    identified = listed.selectExpr("*", f"{whole_number('id')} AS order_id")
+    last = first_per_key(identified.dropna(subset="order_id"), ["order_id"], "seq DESC, pos DESC")
+    return last.select("order_id", "json")
 
 
-def order_leaves(raw_pages: DataFrame, listings: DataFrame) -> DataFrame:
+def order_leaves(listings: DataFrame) -> DataFrame:
     """One row per non-empty string, number or boolean of each listed order, at any depth.
 
-    Built-in functions would take one pass per level of nesting and turn long numbers into
-    floats. So each page is walked once in Python, for the orders that it has the last word on.
+    Built-in functions would take one pass per level of nesting and turn long numbers into floats,
+    so each order is walked once in Python. A null `value` reports a number, such as 1e999999999,
+    that is too long to write out.
     """
-    wanted = listings.groupBy("seq").agg(*named(orders="collect_list(struct(pos, order_id))"))
-    pages = raw_pages.where("endpoint = 'orders'").join(wanted, "seq")
-    return expand_rows(
-        pages, [], ["body", "orders"], _page_leaves, "order_id bigint, path string, value string"
-    )
-
-
-def _page_leaves(body: str, wanted: list[dict]) -> Iterator[tuple[int, str, str]]:
-    orders = json.loads(body, parse_float=plain_decimal, parse_int=_integer_text)["orders"]
-    # An escape can spell half of a surrogate pair, which is not text that Arrow will take.
-    repair = _without_surrogates if "\\ud" in body or "\\uD" in body else str
-    for listing in wanted:
-        pending = list(orders[listing["pos"]].items())
-        while pending:
-            path, value = pending.pop()
-            if isinstance(value, dict):
-                pending.extend((f"{path}.{key}", child) for key, child in value.items())
-            elif isinstance(value, list):
-                pending.extend((f"{path}[{index}]", child) for index, child in enumerate(value))
-            elif isinstance(value, bool):
-                yield listing["order_id"], repair(path), "true" if value else "false"
-            elif value:
-                yield listing["order_id"], repair(path), repair(value)
-
-
-def _integer_text(numeral: str) -> str:
-    return "0" if numeral == "-0" else numeral
-
-
-def _without_surrogates(text: str) -> str:
-    return text.encode(errors="replace").decode()
+    schema = "order_id bigint, path string, value string"
+    return expand_rows(listings, ["order_id"], ["json"], leaves, schema)

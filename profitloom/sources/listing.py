@@ -28,6 +28,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return expand_rows(branches, [], ["top", "branch"], _files, schema)
 
 
+def with_content(files: DataFrame) -> DataFrame:
+    """Listed files as `path`, `modified_at` and `content`, which is null if it cannot be read."""
+    schema = "path string, modified_at timestamp, content binary"
+    return expand_rows(files, ["path", "modified_at"], ["address"], _content, schema, 8)
+
+
 def task_filesystem(address: str) -> tuple[FileSystem, str]:
     """The store and path behind a qualified address, for Python tasks, which have no JVM."""
     scheme, _, path = address.partition(":")
@@ -52,3 +58,12 @@ def _files(top: str, branch: str) -> Iterator[tuple]:
         if entry.type == FileType.File:
             path = entry.path[len(root) + 1 :]
             yield path, f"{top}/{path}", entry.size, entry.mtime_ns // 1_000_000 * 1_000
+
+
+def _content(address: str) -> Iterator[tuple[bytes | None]]:
+    store, path = task_filesystem(address)
+    try:
+        with store.open_input_file(path) as file:
+            yield (file.read(),)
+    except (FileNotFoundError, PermissionError):
+        yield (None,)

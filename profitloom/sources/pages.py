@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.functions.numbers import whole_number
+from profitloom.functions.python_rows import struct_from
 from profitloom.functions.text import trimmed
+from profitloom.sources.deep_json import recheck_page
 from profitloom.sources.schemas import AD_INSIGHT, ORDER, PRODUCT
 
 # The key under which each endpoint lists its records, and the field that identifies a record.
@@ -16,6 +18,14 @@ ID_FIELDS = {"orders": "id", "products": "id", "insights": "ad_id"}
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END = "end of page"
 
+# Spark would read a bare decimal through a double and change its digits. So such numbers are put in
+# quotes first, behind a mark that tells them from strings. The pattern steps over everything else.
+_BARE = "\ufdd0bare\ufdd0"
+_INEXACT_NUMBER = (
+    r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d{1,18}+(?![\d.eE]))*+)"""
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
+
 
 def validate_pages(pages: DataFrame) -> DataFrame:
     """Each page with its `status`, and for a good page its list as JSON texts in `records`.
@@ -23,32 +33,43 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     Spark's JSON reader stops after the first value and ignores what follows. So the body is read
     as the first item of a list, and is complete only if an end marker comes out as the second.
     Only a rejected page keeps its `body`.
+
+    The reader also refuses valid JSON that is nested too deep, so what it calls malformed gets a
+    second look. If that accepts it, `records` are cut off in depth and `whole_records` are not.
     """
     by_endpoint = " ".join(
         f"""WHEN '{endpoint}' THEN from_json(
-            concat('[', body, ',{{"{key}":["{_END}"]}}]'),
+            concat('[', exact, ',{{"{key}":["{_END}"]}}]'),
             'array<struct<{key}: array<string>>>', {_STRICT}).{key}"""
         for endpoint, key in LIST_KEYS.items()
     )
-    any_value = f"""from_json(concat('[', body, ',"{_END}"]'), 'array<string>', {_STRICT})"""
+    any_value = f"""from_json(concat('[', exact, ',"{_END}"]'), 'array<string>', {_STRICT})"""
     status = f"""CASE
         WHEN list_key IS NULL THEN 'unknown_endpoint'
         WHEN slice(lists, 2, 2) = array(array('{_END}')) AND get(lists, 0) IS NOT NULL THEN 'ok'
         WHEN body IS NULL OR {trimmed('body')} = '' THEN 'empty'
         WHEN slice({any_value}, 2, 2) = array('{_END}') THEN 'no_list'
         ELSE 'malformed' END"""
-    parsed = pages.selectExpr(
+    exact = f"""regexp_replace(body, r'{_INEXACT_NUMBER}', '$1"{_BARE}$2"') AS exact"""
+    parsed = pages.selectExpr("*", exact).selectExpr(
         "*", f"{_by_endpoint(LIST_KEYS)} AS list_key", f"CASE endpoint {by_endpoint} END AS lists"
     ).selectExpr("*", f"{status} AS status")
+    second = struct_from(
+        "IF(status = 'malformed', struct(make_valid_utf8(body) AS body, list_key), NULL)",
+        recheck_page,
+        "status string, records array<string>, whole_records array<string>",
+    )
+    records = only_objects("get(lists, 0)", "exact", "list_key")
     # Columns that come out of a generator are not recomputed by filters further down.
-    return parsed.selectExpr(
+    return parsed.withColumn("second", second).selectExpr(
         "seq",
         "fetched_at",
         "endpoint",
         f"""inline(array(named_struct(
-            'status', status,
-            'records', IF(status = 'ok', {only_objects('get(lists, 0)', 'body', 'list_key')}, NULL),
-            'body', IF(status = 'ok', NULL, body))))""",
+            'status', coalesce(second.status, status),
+            'records', IF(status = 'ok', {records}, second.records),
+            'whole_records', second.whole_records,
+            'body', IF(coalesce(second.status, status) = 'ok', NULL, body))))""",
     )
 
 
@@ -91,11 +112,23 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_records(pages: DataFrame, *endpoints: str) -> DataFrame:
-    """One row per listed object, as `json`, with its page's `seq` and its place `pos`."""
+    """One row per listed object, as `json`, with its page's `seq` and its place `pos`.
+
+    `readable` is the same in a form from which Spark reads every declared field exactly.
+    """
     listed = pages.where(F.col("endpoint").isin(*endpoints)).selectExpr(
-        "seq", "fetched_at", "endpoint", "posexplode(records) AS (pos, json)"
+        "seq",
+        "fetched_at",
+        "endpoint",
+        """posexplode(transform(records, (record, n) ->
+            struct(record AS marked, get(whole_records, n) AS whole))) AS (pos, item)""",
+    )
+    unquoted = f"""regexp_replace(item.marked, '"{_BARE}([^"]*+)"', '$1')"""
+    return listed.where("item.marked IS NOT NULL").selectExpr(
+        "* EXCEPT (item)",
+        f"coalesce(item.whole, {unquoted}) AS json",
+        f"replace(item.marked, '{_BARE}', '') AS readable",
     )
-    return listed.where("json IS NOT NULL")
 
 
 def page_orders(pages: DataFrame) -> DataFrame:
@@ -134,8 +167,8 @@ def _typed_records(pages: DataFrame, endpoint: str, schema: str) -> DataFrame:
     about go through the slower variant cast, which nulls just that element.
     """
     schema = f"{schema}, _misshapen string"
-    quick = f"from_json(json, '{schema}', map('columnNameOfCorruptRecord', '_misshapen'))"
-    careful = f"try_variant_get(try_parse_json(json), '$', '{schema}')"
+    quick = f"from_json(readable, '{schema}', map('columnNameOfCorruptRecord', '_misshapen'))"
+    careful = f"try_variant_get(try_parse_json(readable), '$', '{schema}')"
     return (
         page_records(pages, endpoint)
         .selectExpr("*", f"{quick} AS quick")

@@ -7,6 +7,7 @@ only the step from bytes to rows of text; every rule about those rows is applied
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import zipfile
 import zlib
@@ -18,13 +19,12 @@ from pyspark.sql import DataFrame
 
 from profitloom.functions.python_rows import expand_rows, plain_decimal
 
-SHEET_ROWS = """path string, modified_at timestamp, error string, header array<string>,
-    row_no bigint, cells array<string>"""
+SHEET_ROWS = """path string, modified_at timestamp, error string, header map<int, string>,
+    row_no bigint, cells map<int, string>"""
 
 Sheet = dict[int, dict[int, str]]
 """Cell text by row and column, both counted from 0."""
 
-_MAX_COLUMNS = 16_384
 _OLD_BINARY_FORMAT = b"\xd0\xcf\x11\xe0"
 _DAMAGED = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, RuntimeError,
@@ -35,6 +35,8 @@ _DAMAGED = (
 def read_sheets(files: DataFrame) -> DataFrame:
     """The first sheet of each file, one row per non-empty sheet row, each beside the `header`.
 
+    Both map column numbers to the cells that hold text, so a row's width costs nothing.
+
     Every file also gets a row numbered 0 without cells. If the file cannot be read, that is its
     only row and `error` says why.
     """
@@ -48,22 +50,22 @@ def _sheet_rows(content: bytes | None) -> Iterator[tuple]:
         if content.startswith(_OLD_BINARY_FORMAT):
             raise ValueError("old binary format; save the file as .xlsx")
         sheet = _xlsx_sheet(content) if content.startswith(b"PK") else _html_sheet(content)
-        rows = {row_no: _as_list(cells) for row_no, cells in sheet.items()}
+        rows = {row_no: _filled(cells) for row_no, cells in sheet.items()}
     except _DAMAGED as error:
         yield f"{type(error).__name__}: {error}", None, 0, None
         return
     header = rows.get(0, [])
     yield None, header, 0, None
     for row_no, cells in rows.items():
-        if row_no > 0 and any(cells):
+        if row_no > 0 and cells:
             yield None, header, row_no, cells
 
 
-def _as_list(cells: dict[int, str]) -> list[str | None]:
-    width = max(cells, default=-1) + 1
-    if width > _MAX_COLUMNS:
-        raise ValueError("more columns than a spreadsheet can have")
-    return [cells.get(column) or None for column in range(width)]
+def _filled(cells: dict[int, str]) -> list[tuple[int, str]]:
+    filled = sorted((column + 1, text) for column, text in cells.items() if text)
+    if any(column.bit_length() > 31 for column, _ in filled):
+        raise OverflowError("a column number does not fit an int")
+    return filled
 
 
 def _xlsx_sheet(content: bytes) -> Sheet:
@@ -129,7 +131,10 @@ def _html_sheet(content: bytes) -> Sheet:
 
 
 class _FirstTable(HTMLParser):
-    """Collects the cells of a page's first table. Inner tables count as their cell's text."""
+    """Collects the cells of a page's first table. Inner tables count as their cell's text.
+
+    A cell that spans rows or columns has its text in the first of them and keeps the others free.
+    """
 
     def __init__(self) -> None:
         super().__init__()
@@ -138,6 +143,8 @@ class _FirstTable(HTMLParser):
         self._depth = self._next_column = 0
         self._cells: dict[int, str] = {}
         self._column: int | None = None
+        # For each cell from above: its first column, the column after it, and its last row.
+        self._covered: dict[int, tuple[int, float]] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "table" and not self.complete:
@@ -146,13 +153,23 @@ class _FirstTable(HTMLParser):
             self._cells = self.sheet.setdefault(len(self.sheet), {})
             self._column, self._next_column = None, 0
         elif tag in ("td", "th") and self._depth == 1:
-            span = dict(attrs).get("colspan") or ""
-            self._column = self._next_column
-            self._next_column += max(int(span), 1) if span.isdecimal() else 1
+            self._start_cell(dict(attrs))
+
+    def _start_cell(self, attributes: dict[str, str | None]) -> None:
+        row, column = len(self.sheet), self._next_column
+        while column in self._covered and self._covered[column][1] >= row:
+            column = self._covered[column][0]
+        spans = ((attributes.get(name) or "").strip() for name in ("colspan", "rowspan"))
+        width, height = (int(span) if span.isdecimal() else 1 for span in spans)
+        self._column, self._next_column = column, column + max(width, 1)
+        if height != 1:
+            self._covered[column] = self._next_column, row + (height or math.inf) - 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in ("td", "th", "tr", "table") and self._depth == 1:
             self._column = None
+        if tag in ("thead", "tbody", "tfoot") and self._depth == 1:
+            self._covered.clear()
         if tag == "table" and self._depth:
             self._depth -= 1
             self.complete = not self._depth

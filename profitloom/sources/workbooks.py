@@ -25,12 +25,14 @@ class Export:
 
     @property
     def missing_headers(self) -> str:
-        return f"array_except(array({', '.join(map(literal, self.required.values()))}), header)"
+        required = ", ".join(map(literal, self.required.values()))
+        return f"array_except(array({required}), map_values(header))"
 
     def cell(self, column: str) -> str:
         """The cell under the leftmost header of a column; null if there is no such header."""
         heading = {**self.required, **self.optional}[column]
-        return f"get(cells, int(array_position(header, {literal(heading)})) - 1)"
+        place = f"int(array_position(map_values(header), {literal(heading)})) - 1"
+        return f"try_element_at(cells, get(map_keys(header), {place}))"
 
 
 # File names and column headers, as the store platform exports them.
@@ -63,13 +65,13 @@ COMBOS = Export(
 def sheet_cells(sheets: DataFrame) -> DataFrame:
     """One row per non-empty cell below a header, and a single marker row per unreadable file."""
     cells = sheets.selectExpr(
-        "path", "row_no", "header", "error", "posexplode_outer(cells) AS (pos, value)"
+        "path", "row_no", "header", "error", "explode_outer(cells) AS (column_no, value)"
     )
     return cells.where("value IS NOT NULL OR error IS NOT NULL").selectExpr(
         "path",
         "row_no",
-        "coalesce(pos + 1, 0) AS column_no",
-        "get(header, pos) AS header",
+        "coalesce(column_no, 0) AS column_no",
+        "try_element_at(header, column_no) AS header",
         "value",
         "error IS NULL AS readable",
     )

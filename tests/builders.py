@@ -8,6 +8,8 @@ import io
 import json
 import zipfile
 
+from profitloom.sources.workbooks import Export
+
 
 def line(variant: int | None, quantity: object = 1, price: object = 100, title: str | None = None):
     return {
@@ -96,6 +98,11 @@ def ad_report(
     return text.getvalue().encode("utf-8-sig")
 
 
+def sheet(export: Export, rows: list[dict]) -> list[list]:
+    columns = {**export.optional, **export.required}
+    return [list(columns.values()), *([row.get(name) for name in columns] for row in rows)]
+
+
 def html_table(rows: list[list]) -> bytes:
     def cell(value: object) -> str:
         return f"<td>{html.escape(_text(value) or '')}</td>"

@@ -3,9 +3,14 @@
 import json
 import random
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from profitloom.plans.ingest import pages
 from profitloom.plans.quality import discovery
 from profitloom.sinks.output import Output
+from profitloom.sources.deep_json import recheck_page
 from tests.builders import ad_day, charge, order, page
 from tests.support import rows_of
 
@@ -152,3 +157,61 @@ def test_field_profile(spark, folder, out_dir):
         ("variant", "type", 2, 2, None),
     ]
     assert Output(spark, out_dir).table("special_products").read().count() == 1
+
+
+def test_bare_numbers_keep_their_digits(spark, folder, out_dir):
+    record = """{"id":9007199254740993.0,"name":1.50,"order_number":12345678.0,"tags":"a\\":1.50,",\
+"status":-0,"total_line_items_price":99999999999999.9999}"""
+    land(folder, f'{{"orders": [{record}]}}', '{"orders": [], 1.5: 2}', '{"orders": [01.5]}')
+    shown = "order_id", "name", "order_number", "tags", "status", "item_revenue"
+    assert rows_of(pages.orders_scan(spark, folder.path, out_dir), *shown) == [
+        (9007199254740993, "1.50", "12345678.0", 'a":1.50,', "-0", 99999999999999.9999)
+    ]
+    out = Output(spark, out_dir)
+    assert out.table("pulled_orders").read().first().json == record
+    assert rows_of(out.table("rejected_pages").read(), "reason") == [("malformed",)] * 2
+
+    body = '{"data": [{"ad_id": 12345678.0, "spend": 99999999999999.9999}]}'
+    folder.add("api_pages", {"endpoint": "insights", "body": body})
+    assert rows_of(pages.ad_insights_scan(spark, folder.path), "ad_id", "spend") == [
+        ("12345678.0", 99999999999999.9999)
+    ]
+
+
+@pytest.mark.parametrize("depth", [1200, 30_000])
+def test_a_page_of_any_depth_is_read(spark, folder, depth):
+    deep = f'{{"id": 1, "name": 1.50, "x": {"[" * depth}2.0{"]" * depth}}}'
+    land(folder, f'{{"orders": [{deep}, 7, {{"id": 2}}]}}', f"[{deep}]", f'{{"orders": [{deep},]}}')
+    assert rows_of(pages.api_page_audit(spark, folder.path), "seq", "status", "records") == [
+        (1, "ok", 2), (2, "no_list", 0), (3, "malformed", 0),
+    ]
+    scanned = pages.orders_scan(spark, folder.path)
+    assert rows_of(scanned, "pos", "order_id", "name") == [(0, 1, "1.50"), (2, 2, None)]
+    assert rows_of(discovery.order_leaf_table(spark, folder.path)) == [
+        (1, "id", "1"), (1, "name", "1.5"), (1, "x" + "[0]" * depth, "2"), (2, "id", "2"),
+    ]
+
+
+def test_no_accepted_page_fails_the_flattening(spark, folder):
+    endless = "e99999999999999999999"
+    land(
+        folder,
+        f'{{"orders": [{{"id": 4, "long": 1e1001, "endless": 1{endless}, "zero": 0{endless}}}]}}',
+        '{"orders": [{"id": 5}], "orders": 5}',
+    )
+    leaves = discovery.order_leaf_table(spark, folder.path).where("path != 'id'")
+    assert dict(rows_of(leaves, "path", "value")) == {
+        "long": "1" + "0" * 1001, "endless": None, "zero": "0",
+    }
+
+
+@given(st.lists(st.sampled_from([*"{}[],: ", '"orders"', '{"orders":[', "1", "null"])).map("".join))
+@settings(max_examples=500)
+def test_the_second_look_agrees_with_the_standard_parser(body):
+    try:
+        document = json.loads(body)
+        listed = isinstance(document, dict) and isinstance(document.get("orders"), list)
+        expected = "ok" if listed else "no_list"
+    except ValueError:
+        expected = "malformed"
+    assert recheck_page(body, "orders")[0] == expected

@@ -11,15 +11,10 @@ from profitloom.plans.ingest import workbooks
 from profitloom.plans.ingest.audit import ingest_audit
 from profitloom.sinks.output import Output
 from profitloom.sources.workbooks import COMBOS, EXPENSES, PRODUCTS, Export
-from tests.builders import ad_report, charge, html_table, page, xlsx, xlsx_of
+from tests.builders import ad_report, charge, html_table, page, sheet, xlsx, xlsx_of
 from tests.support import assert_matches_sql, rows_of, session_conf, stored_rows
 
 
-def sheet(export: Export, rows: list[dict]) -> list[list]:
-    columns = {**export.optional, **export.required}
-    return [list(columns.values()), *([row.get(name) for name in columns] for row in rows)]
-
-
 def as_workbooks(rows: list[dict], export: Export, folder: str, write=xlsx) -> list[dict]:
     """Stored sheet rows put back into the files that they came from."""
     rows = sorted(rows, key=lambda row: (row["file_name"], row["row_no"]))
@@ -174,3 +169,23 @@ def test_the_last_line_of_a_cost_list_wins_however_the_file_is_split(spark, tmp_
     (tmp_path / "cost_overrides.csv").write_text(f"gia_von,note,sku\n{lines}", encoding="utf-8-sig")
     with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         assert rows_of(cost_override_scan(spark, str(tmp_path))) == [("S0", 298), ("S1", 299)]
+
+
+def test_cells_that_span_rows_keep_later_rows_in_their_columns(spark, folder):
+    table = """<table><tr><td>Ngày ghi nhận<td>Mã chứng từ<td>Giá trị ghi nhận
+        <tr><td rowspan=2>05/06/2026<td>M1<td>10<tr><td>M2<td>20
+        <tr><td>06/06/2026<td>M3<td>30</table>""".replace("\n        ", "")
+    folder.add("workbook_files", {"path": "expenses/a.xls", "content": table.encode()})
+    charges = workbooks.expense_ledger_scan(spark, folder.path)
+    assert rows_of(charges, "document_code", "amount", "recorded_on") == [
+        ("M1", 10, "05/06/2026"), ("M2", 20, None), ("M3", 30, "06/06/2026"),
+    ]
+
+
+def test_a_very_wide_row_is_read(spark, folder):
+    table = b"<table><tr><td>h<tr><td colspan=20000 rowspan=2>a<td>b<tr><td>c</table>"
+    folder.add("workbook_files", {"path": "wide.xls", "content": table})
+    cells = workbooks.workbook_scan(spark, folder.path)
+    assert rows_of(cells, "value", "row_no", "column_no", "header") == [
+        ("a", 1, 1, "h"), ("b", 1, 20001, None), ("c", 2, 20001, None),
+    ]
