@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame
 
 from profitloom.functions.columns import named
 from profitloom.functions.dates import date_literal
+from profitloom.operators.keyed import lookup
 from profitloom.sinks.scratch import materialize
 
-HISTORY_DAYS = 364
 LEVEL_HALF_LIFE_DAYS = 42
+PATTERN_HALF_LIFE_DAYS = 182
 BASELINE_DAYS = 28
-MIN_TREND_DAYS = 56
+
+TREND_PRIOR_DAYS = 56
+"""The length of history at which half of the measured growth is believed."""
 
 MIN_TREND = 0.05
 """The least share of its usual level that a falling trend is followed down to."""
@@ -28,68 +31,89 @@ MIN_TREND = 0.05
 PATTERN_PRIOR_ORDERS = 500
 """The orders a channel needs on a kind of day for its own pattern to count half."""
 
+_LEVEL_WEIGHT, _PATTERN_WEIGHT = (
+    f"IF(day < 0, pow(0.5, -day / {days}), 0)"
+    for days in (LEVEL_HALF_LIFE_DAYS, PATTERN_HALF_LIFE_DAYS)
+)
+_KINDS = range(8)
+
 
 def forecast_orders(orders: DataFrame, cutoff: dt.date, horizon_days: int) -> DataFrame:
     """Per channel and day from `cutoff` on: the forecast, the recent average and the outcome.
 
-    Orders are counted per channel and day first. From there a window never spans more than one
-    row per calendar day.
+    Every earlier order counts, by its recency. A channel has rows only for its days with orders;
+    the empty ones enter through sums over the one calendar that all channels share.
     """
-    days = materialize(_channel_days(orders, cutoff, horizon_days))
-    channel, kind = "OVER (PARTITION BY channel)", "OVER (PARTITION BY channel, kind)"
-    recency = f"pow(0.5, -day / {LEVEL_HALF_LIFE_DAYS})"
-    levelled = days.join(_expected_totals(days), "day").selectExpr(
-        "*",
-        f"""coalesce(total * try_divide(sum({recency} * known) {channel},
-            sum(IF(known IS NULL, NULL, {recency} * total)) {channel}), 0) AS expected""",
-        f"""coalesce(sum(IF(day >= -{BASELINE_DAYS}, known, NULL)) {channel}, 0) / {BASELINE_DAYS}
-            AS baseline_orders""",
-    )
-    own_pattern = f"""(coalesce(sum(known) {kind}, 0) + {PATTERN_PRIOR_ORDERS})
-        / (sum(IF(known IS NULL, 0, expected)) {kind} + {PATTERN_PRIOR_ORDERS})"""
-    forecast = levelled.selectExpr("*", f"round(expected * {own_pattern}, 6) AS forecast_orders")
-    return forecast.where("day >= 0").selectExpr(
-        "channel", "date", "orders AS actual_orders", "baseline_orders", "forecast_orders"
-    )
-
-
-def _channel_days(orders: DataFrame, cutoff: dt.date, horizon_days: int) -> DataFrame:
-    """A row for every channel and day since its first order. `known` ends at the cutoff."""
     start = date_literal(cutoff)
-    counts = (
-        orders.where("channel IS NOT NULL")
-        .groupBy("channel", *named(day=f"datediff(date, {start})"))
+    counts = materialize(
+        orders.where(f"channel IS NOT NULL AND datediff(date, {start}) < {horizon_days}")
+        .groupBy("channel", *named(day=f"datediff(date, {start})", kind=_kind("date")))
         .agg(*named(orders="count(*)"))
     )
-    in_range = f"day BETWEEN -{HISTORY_DAYS} AND {horizon_days - 1}"
-    channels = counts.groupBy("channel").agg(
+    calendar = materialize(_calendar(counts.where("day < 0"), start, horizon_days))
+    channels = counts.where("day < 0").groupBy("channel").agg(
         *named(
-            first_day="min(day)",
-            counts=f"map_from_entries(collect_list(struct(day, orders)) FILTER (WHERE {in_range}))",
+            day="min(day)",
+            recent=f"sum({_LEVEL_WEIGHT} * orders)",
+            by_kind=_by_kind("orders"),
+            baseline_orders=f"sum(IF(day >= -{BASELINE_DAYS}, orders, 0)) / {BASELINE_DAYS}",
         )
     )
-    calendar = f"sequence(greatest(first_day, -{HISTORY_DAYS}), {horizon_days - 1})"
-    days = channels.where("first_day < 0").selectExpr("*", f"explode({calendar}) AS day")
-    dated = days.selectExpr(
-        "channel", "day", f"date_add({start}, day) AS date", "coalesce(counts[day], 0) AS orders"
+    ahead = lookup(channels, calendar, "day").selectExpr(
+        "* EXCEPT (day, date, kind, total)",
+        "coalesce(try_divide(recent, all_recent), 0) AS share",
+        f"explode(sequence(0, {horizon_days - 1})) AS day",
     )
-    return dated.selectExpr(
-        "*",
-        "IF(dayofmonth(date) = month(date), 0, dayofweek(date)) AS kind",
-        "IF(day < 0, orders, NULL) AS known",
+    pattern = f"""(by_kind[kind] + {PATTERN_PRIOR_ORDERS})
+        / (share * all_by_kind[kind] + {PATTERN_PRIOR_ORDERS})"""
+    days = lookup(ahead, calendar.select("day", "date", "kind", "total"), "day")
+    return days.join(counts.drop("kind"), ["channel", "day"], "left").selectExpr(
+        "channel",
+        "date",
+        "coalesce(orders, 0) AS actual_orders",
+        "baseline_orders",
+        f"round(share * total * {pattern}, 6) AS forecast_orders",
     )
 
 
-def _expected_totals(days: DataFrame) -> DataFrame:
-    """All channels' expected orders per day: the usual for its kind, along a straight trend."""
-    totals = days.groupBy("day", "kind").agg(*named(known="sum(known)"))
-    usual = totals.selectExpr("*", "avg(known) OVER (PARTITION BY kind) AS usual")
-    relative = "try_divide(known, usual), day"
-    fit = usual.selectExpr(
-        f"""struct(count(known) AS days, avg(known) AS mean,
-            regr_intercept({relative}) AS at_cutoff, regr_slope({relative}) AS growth)"""
+def _calendar(counts: DataFrame, start: str, horizon_days: int) -> DataFrame:
+    """All channels' expected `total` for each day, and its weighted sums from that day on.
+
+    The total is the usual for its kind of day, along a straight trend. The windows here span one
+    row per calendar day, however many orders there are.
+    """
+    days = counts.selectExpr(f"explode(sequence(min(day), {horizon_days - 1})) AS day")
+    days = days.selectExpr("day", f"date_add({start}, day) AS date", f"{_PATTERN_WEIGHT} AS weight")
+    known = counts.groupBy("day").agg(*named(known="sum(orders)"))
+    days = days.join(known, "day", "left").fillna(0).selectExpr("*", f"{_kind('date')} AS kind")
+
+    def mean(value: str, over: str = "") -> str:
+        return f"try_divide(sum(weight * {value}) OVER ({over}), sum(weight) OVER ({over}))"
+
+    usual = days.selectExpr(
+        "*",
+        f"coalesce({mean('known', 'PARTITION BY kind')}, {mean('known')}, 0) AS usual",
+        f"day - {mean('day')} AS offset",
     )
-    trend = f"IF(fit.days < {MIN_TREND_DAYS}, NULL, fit.at_cutoff + fit.growth * day)"
-    return usual.withColumn("fit", fit.scalar()).selectExpr(
-        "day", f"coalesce(usual, fit.mean) * greatest(coalesce({trend}, 1), {MIN_TREND}) AS total"
+    # A ridge penalty, worth the spread of so many consecutive days, shrinks the slope.
+    growth = f"""sum(weight * offset * coalesce(try_divide(known, usual), 1)) OVER ()
+        / (sum(weight * offset * offset) OVER () + {TREND_PRIOR_DAYS**3 / 12}D)"""
+    totals = usual.selectExpr("*", f"usual * greatest(1 + offset * {growth}, {MIN_TREND}) AS total")
+    onward = "OVER (ORDER BY day DESC)"
+    return totals.selectExpr(
+        "day",
+        "date",
+        "kind",
+        "total",
+        f"sum({_LEVEL_WEIGHT} * total) {onward} AS all_recent",
+        f"{_by_kind('total', onward)} AS all_by_kind",
     )
+
+
+def _kind(date: str) -> str:
+    return f"IF(dayofmonth({date}) = month({date}), 0, dayofweek({date}))"
+
+
+def _by_kind(value: str, over: str = "") -> str:
+    sums = (f"sum(IF(kind = {kind}, {_PATTERN_WEIGHT} * {value}, 0)) {over}" for kind in _KINDS)
+    return f"array({', '.join(sums)})"

@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 
 from profitloom.functions.columns import named
 from profitloom.functions.dates import business_time, date_literal
-from profitloom.functions.text import literal
+from profitloom.operators.keyed import lookup
 from profitloom.operators.refunds import events_within
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.scratch import materialize
 
-NAMED_CHANNELS = 32
-"""The busiest channels get a weight of their own; the others share the intercept."""
-
 PRIOR_ORDERS = 10
 """The strength of the pull towards no effect, which fades as training orders grow."""
 
@@ -37,26 +34,33 @@ def order_traits(settings: Settings = DEFAULTS) -> dict[str, str]:
     }
 
 
+def channel_effects(training: DataFrame) -> DataFrame:
+    """How far each channel's odds of a refund lie from everyone's, pulled in if it is small."""
+    counts = training.groupBy("channel").agg(*named(orders="count(*)", hits="count_if(refunded)"))
+    usual = training.selectExpr("(count_if(refunded) + 1) / (count(*) + 2)").scalar()
+    own = f"(hits + {PRIOR_ORDERS} * usual) / (orders - hits + {PRIOR_ORDERS} * (1 - usual))"
+    return counts.withColumn("usual", usual).selectExpr(
+        "channel", f"round(ln({own}) - ln(usual / (1 - usual)), 2) AS channel_effect"
+    )
+
+
 def fit(training: DataFrame) -> str:
     """Fit a logistic regression and return SQL for the risk of an order.
 
     The optimiser passes many times over its input, so it is given one weighted row per
     combination of traits instead of one row per order.
     """
-    cells = materialize(
-        training.groupBy("channel", *order_traits(), "refunded").agg(*named(orders="count(*)"))
-    )
+    alike = training.groupBy("channel_effect", *order_traits(), "refunded")
+    cells = materialize(alike.agg(*named(orders="count(*)")))
     orders, refunded = cells.selectExpr("sum(orders)", "sum(IF(refunded, orders, 0))").first()
     if not refunded or refunded == orders:
         return "1D" if refunded else "0D"
-    busiest = cells.groupBy("channel").agg(*named(orders="sum(orders)"))
-    channels = busiest.orderBy(F.desc("orders"), "channel").take(NAMED_CHANNELS)
     features = [
+        "channel_effect",
         "discount_share",
         "log_value",
         "log_lines",
         *(f"double(day_part <=> {part})" for part in range(_DAY_PARTS)),
-        *(f"double(channel = {literal(row.channel)})" for row in channels),
     ]
     rows = cells.select(
         array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
@@ -92,6 +96,8 @@ def predict_risk(
             *(f"{trait} AS {name}" for name, trait in order_traits(settings).items()),
         )
     )
+    effects = channel_effects(described.where("split = 'train'"))
+    described = lookup(described, effects, "channel").fillna(0, ["channel_effect"])
     risk = fit(described.where("split = 'train'"))
     return described.where("split != 'train'").selectExpr(
         "order_id", "split", "IF(split = 'test', refunded, NULL) AS refunded", f"{risk} AS risk"

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from profitloom.functions.columns import named, sums
 from profitloom.functions.dates import month_label
 from profitloom.operators.fees import JOIN_FIELDS, order_keys
-from profitloom.operators.ledger import FEE_KEY
 from profitloom.operators.orders import SHOP, order_lines
-from profitloom.sinks.scratch import materialize
 
 QUANTILE_ACCURACY = 10_000
 """A quantile is off by at most one position in this many."""
@@ -18,9 +16,6 @@ QUANTILE_ACCURACY = 10_000
 SKETCH_BITS = 14
 """A HyperLogLog sketch of 2^14 buckets: a standard error near 0.8%, and exact for small sets."""
 
-SAMPLED_KEYS = 20_000
-"""Ledger keys checked per kind, for a standard error below 0.4% of the ledger."""
-
 _PLACED = "date IS NOT NULL AND channel IS NOT NULL"
 
 
@@ -59,39 +54,31 @@ def assortment(orders: DataFrame) -> DataFrame:
     )
 
 
-def fee_key_overlap(
-    orders: DataFrame, routed: DataFrame, sampled_keys: int = SAMPLED_KEYS
-) -> DataFrame:
+def fee_key_overlap(orders: DataFrame, routed: DataFrame) -> DataFrame:
     """Estimated distinct order keys, ledger keys and keys in both, per kind of key.
 
-    The overlap of two sketches is only as good as the larger set allows. Instead a fixed number
-    of ledger keys is picked by hash and looked for among the orders, so the error is a small
-    share of the ledger however the two sizes compare. A small ledger is checked in full.
+    The overlap of two sketches is only as good as the larger set allows. So every ledger key is
+    looked for among the orders, as an eight-byte hash, and those found get a sketch of their own.
     """
 
+    def hashed(keys: DataFrame) -> DataFrame:
+        return keys.selectExpr("join_field", "xxhash64(join_key) AS key")
+
     def distinct(condition: str) -> str:
-        sketch = f"hll_sketch_agg(IF({condition}, xxhash64(join_key), NULL), {SKETCH_BITS + 2})"
+        sketch = f"hll_sketch_agg(IF({condition}, key, NULL), {SKETCH_BITS + 2})"
         return f"hll_sketch_estimate({sketch})"
 
-    ledger = materialize(routed.selectExpr(*FEE_KEY))
-    counted = dict(ledger.groupBy("join_field").agg(*named(keys=distinct("true"))).collect())
-    sizes = ", ".join(f"'{field}', {counted.get(field, 0)}L" for field in JOIN_FIELDS)
-    one_in = f"greatest(map({sizes})[join_field] div {int(sampled_keys)}, 1)"
-    sample = ledger.where(f"pmod(xxhash64(join_key, 1), {one_in}) = 0").distinct()
-    sample = sample.selectExpr("*", "true AS sampled")
-    # About `sampled_keys` to twice as many keys of each kind, whatever the size of the ledger.
-    seen = order_keys(orders).join(F.broadcast(sample), FEE_KEY, "left")
-    both = seen.selectExpr("*", "true AS ordered").union(sample.selectExpr("*", "false"))
-    estimates = both.groupBy("join_field").agg(
-        *named(
-            order_keys=distinct("ordered"),
-            found=f"try_divide({distinct('ordered AND sampled')}, {distinct('sampled')})",
-        )
+    fields = orders.sparkSession.range(1).select(F.explode(F.lit(list(JOIN_FIELDS))))
+    sides = (
+        hashed(order_keys(orders)).selectExpr("*", "1 AS sides")
+        .union(hashed(routed).selectExpr("*", "2"))
+        .union(fields.selectExpr("*", "NULL", "0"))
+    )
+    keys = sides.groupBy("join_field", "key").agg(*named(sides="bit_or(sides)"))
+    estimates = keys.groupBy("join_field").agg(
+        *named(order_keys=distinct("sides & 1 > 0"), ledger_keys=distinct("sides & 2 > 0")),
+        *named(both=distinct("sides = 3")),
     )
-    fields = orders.sparkSession.sql(f"SELECT explode(map({sizes})) AS (join_field, ledger_keys)")
-    return fields.join(estimates, "join_field", "left").fillna(0).selectExpr(
-        "join_field",
-        "order_keys",
-        "ledger_keys",
-        "least(order_keys, ledger_keys, bigint(round(found * ledger_keys))) AS matched_keys",
+    return estimates.selectExpr(
+        "* EXCEPT (both)", "least(order_keys, ledger_keys, both) AS matched_keys"
     )

@@ -154,3 +154,29 @@ def test_orders_from_the_cutoff_on_do_not_change_the_forecast(spark, folder):
         *(order(n, created_on="2026-07-01", source_name=c) for n, c in ((3, "shopee"), (4, "web"))),
     )
     assert forecast() == before
+
+
+def test_an_order_of_four_hundred_days_ago_moves_the_forecast(spark, folder):
+    def forecast():
+        return rows_of(predictions.daily_orders_forecast(spark, folder.path), "forecast_orders")
+
+    folder.add("order_feed", order(0, created_on="2025-01-01"))
+    folder.add("order_feed", *(order(n, created_on=f"2026-06-{n:02}") for n in range(1, 31)))
+    before = forecast()
+    folder.add("order_feed", order(99, created_on="2025-05-27"))
+    assert forecast() != before
+
+
+def test_every_channel_gets_a_risk_of_its_own(spark, folder):
+    def placed(channel, number):
+        refunded = channel == 33 or channel < 33 and number < 4
+        return order(
+            100 * channel + number,
+            source_name=f"channel {channel}",
+            created_on="2026-05-01" if number else "2026-06-01",
+            refunds=[refund(5)] * refunded,
+        )
+
+    folder.add("order_feed", *(placed(c, n) for c in range(1, 35) for n in range(21 - c // 33)))
+    risks = dict(rows_of(predictions.refund_risk_model(spark, folder.path), "order_id", "risk"))
+    assert risks[3300] > 0.7 > 0.25 > risks[100] > 2 * risks[3400]
