@@ -47,10 +47,11 @@ def extended(unit_amount: str, quantity: str) -> str:
     """An amount times a quantity.
 
     Spark cuts a product of wide decimals to six places. Narrowing the factors keeps all eight,
-    and only factors too large for that take the wide route.
+    and only factors too large for that take the wide route. Beyond an amount's range it is null.
     """
     narrow = f"try_cast({unit_amount} AS decimal(23,8)) * try_cast({quantity} AS {NUMBER})"
-    return f"coalesce({amount(narrow)}, {amount(f'{unit_amount} * {quantity}')})"
+    wide = f"try_multiply({unit_amount}, {quantity})"
+    return f"coalesce(try_cast({narrow} AS {AMOUNT}), try_cast({wide} AS {AMOUNT}))"
 
 
 def total(value: str) -> str:

@@ -38,14 +38,15 @@ def pinned_spend(spend: DataFrame, pins: Mapping[str, str]) -> DataFrame:
 def shared_spend(spend: DataFrame, revenue: DataFrame) -> DataFrame:
     """Each channel's spend over its pages: by revenue, or equally if they earned nothing in all.
 
-    The channel's total is a separate aggregate that is joined back. A window would put all pages
-    of a channel into one task.
+    The channel's total is a separate aggregate that comes back by an inner join, which Spark can
+    broadcast or split. A window or an outer join would put all pages of a channel into one task.
     """
     keys = [*_period(spend), "channel"]
     pages = revenue.selectExpr(*keys, "shop_page", "gross_revenue")
     earned = pages.groupBy(*keys).agg(*named(earned="sum(gross_revenue)", pages="count(*)"))
     budgets = spend.where("spend != 0").selectExpr(*keys, "spend").join(earned, keys, "left")
-    return lookup(pages, budgets, keys, "right").selectExpr(
+    unassigned = budgets.where("pages IS NULL")
+    return lookup(pages, budgets, keys, "inner").unionByName(unassigned, True).selectExpr(
         *keys,
         "coalesce(shop_page, '') AS shop_page",
         """CASE WHEN pages IS NULL THEN 'unassigned' WHEN earned > 0 THEN 'revenue' ELSE 'equal' END

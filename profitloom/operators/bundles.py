@@ -34,31 +34,37 @@ def combo_transfers(baskets: DataFrame, recipes: DataFrame, *carried: str) -> Da
 
     Each component that goes into a combo gives two, which move its units and their share of
     revenue from kind "product" to kind "combo". So only orders that hold a combo are ever
-    regrouped, and revenue is conserved exactly.
+    regrouped, and revenue is conserved exactly. For a share that is only part of a line, `fraction`
+    is its size and `remainder` what its last decimal leaves out.
 
     Both inputs are read several times and should be stored tables.
     """
     stocked = baskets.where("quantity > 0")
-    moves = _moves(_fitting_combos(stocked, recipes, carried)).selectExpr(
-        "*",
-        f"""IF(units = part.quantity, cast(part.revenue AS {SHARE}),
-            cast(double(part.revenue) * double(units) / double(part.quantity) AS {SHARE}))
-            AS share""",
+    fraction = """IF(units = part.quantity, NULL,
+        double(part.revenue) * double(units) / double(part.quantity)) AS fraction"""
+    moves = _moves(_fitting_combos(stocked, recipes, carried)).selectExpr("*", fraction).selectExpr(
+        "*", f"coalesce(cast(fraction AS {SHARE}), cast(part.revenue AS {SHARE})) AS share"
     )
     return moves.selectExpr(
         "order_id",
         *carried,
         f"""stack(2,
-            'product', part.sku, part.title, -units, -share,
-            'combo', combo_sku, NULL, cast(IF(pos = 0, made, 0) AS {_QUANTITY}), share
-        ) AS (kind, sku, title, quantity, revenue)""",
+            'product', part.sku, part.title, -units, -share, share - fraction,
+            'combo', combo_sku, NULL, cast(IF(pos = 0, made, 0) AS {_QUANTITY}),
+                share, fraction - share
+        ) AS (kind, sku, title, quantity, revenue, remainder)""",
+        "abs(fraction) AS fraction",
     )
 
 
 def sold_entries(baskets: DataFrame, transfers: DataFrame) -> DataFrame:
     """What was sold, as product and combo entries that still have to be summed."""
     products = baskets.where("quantity > 0").selectExpr(
-        "* EXCEPT (revenue)", "'product' AS kind", f"cast(revenue AS {SHARE}) AS revenue"
+        "* EXCEPT (revenue)",
+        "'product' AS kind",
+        f"cast(revenue AS {SHARE}) AS revenue",
+        "double(NULL) AS remainder",
+        "double(NULL) AS fraction",
     )
     return products.selectExpr(*transfers.columns).union(transfers)
 

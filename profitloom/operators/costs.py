@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from profitloom.functions.columns import named, sums, totals
-from profitloom.functions.numbers import amount, extended, number, total
+from profitloom.functions.columns import named, reported, sums, totals
+from profitloom.functions.numbers import AMOUNT, amount, extended, number, total
 from profitloom.functions.text import trimmed
 from profitloom.operators.keyed import first_per_key, lookup
 from profitloom.operators.orders import order_lines
@@ -40,6 +41,8 @@ def combo_costs(recipes: DataFrame, products: DataFrame) -> DataFrame:
 
     A combo is costed through an inner combo only if that one comes earlier in combo order.
     Any other component costs what the product exports say, so even circular recipes end.
+
+    A cost beyond the 28 digits of the books is null, as if unknown, and is in `outsized_cost`.
     """
     listed = products.selectExpr("sku AS component_sku", "unit_cost AS listed_cost")
     nested = "inner_order < combo_order"
@@ -58,11 +61,23 @@ def combo_costs(recipes: DataFrame, products: DataFrame) -> DataFrame:
             missing_components="count(component_sku) - count(inner_sku) - count(value)",
         )
     )
+    cost = f"IF(excess = 0, value, try_cast(value + excess AS {AMOUNT}))"
     return roll_up(terms).join(counts, "combo_sku", "left").selectExpr(
-        "combo_sku", "value AS unit_cost", "components", "missing_components", "depth"
+        "combo_sku",
+        f"{cost} AS unit_cost",
+        "components",
+        "missing_components",
+        "depth",
+        f"IF({cost} IS NULL, value + excess, NULL) AS outsized_cost",
     )
 
 
+def reported_costs(costs: DataFrame) -> DataFrame:
+    """Combo or effective costs as a report shows them, outsized ones included."""
+    shown = reported(costs).withColumn("unit_cost", F.coalesce("unit_cost", "outsized_cost"))
+    return shown.drop("outsized_cost")
+
+
 def effective_costs(products: DataFrame, combos: DataFrame, overrides: DataFrame) -> DataFrame:
     """The cost that counts for each SKU: its override, else its recipe's, else the export's.
 
@@ -75,6 +90,7 @@ def effective_costs(products: DataFrame, combos: DataFrame, overrides: DataFrame
             f"{amount('unit_cost')} AS unit_cost",
             f"'{origin}' AS origin",
             f"{rank} AS rank",
+            "outsized_cost" if costs is combos else "double(NULL) AS outsized_cost",
         )
 
     offers = (

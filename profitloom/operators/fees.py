@@ -72,6 +72,15 @@ def fee_mix(orders: DataFrame, named_totals: DataFrame, keys: list[str]) -> Data
     return fees.groupBy(*keys, "fee_name").agg(*named(orders="count(*)"), *totals("amount"))
 
 
+def with_fee_breakdown(profit: DataFrame, mix: DataFrame, keys: list[str]) -> DataFrame:
+    """Profit rows with `fee_breakdown`, a map from each kind of fee to its amount."""
+    fees = "map_from_entries(sort_array(collect_list(struct(fee_name, double(amount)))))"
+    nested = mix.groupBy(*keys).agg(*named(fees=fees))
+    return lookup(profit, nested, keys, match_nulls=True).selectExpr(
+        "* EXCEPT (fees)", "coalesce(fees, map()) AS fee_breakdown"
+    )
+
+
 def with_matching_orders(fee_totals: DataFrame, orders: DataFrame) -> DataFrame:
     """Ledger keys with the number of orders that carry each."""
     counts = order_keys(orders).groupBy(*FEE_KEY).agg(*named(matching_orders="count(*)"))

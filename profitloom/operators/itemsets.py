@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from profitloom.functions.columns import named
+from profitloom.functions.columns import named, sums
 from profitloom.operators.keyed import lookup, top_per_key
 from profitloom.sinks.scratch import materialize
 
 SMALL_BASKET = 16
 """The most SKUs a basket may have for its pairs to be counted directly."""
 
-_PAIR = ["a", "b"]
+HEADS_PER_PART = 64
+"""A longer basket is shared out among tasks in parts that pair up this many of its SKUs."""
 
 
 def frequent_sets(
@@ -25,21 +26,15 @@ def frequent_sets(
     """
     items = basket_rows.where("sku != '' AND quantity > 0").select("order_id", "sku")
     support = items.groupBy("sku").agg(*named(support="count(*)")).where(f"support >= {min_orders}")
-    baskets = materialize(
-        lookup(items, support, "sku", "inner")
-        .groupBy("order_id")
-        .agg(*named(skus="sort_array(collect_list(struct(support, sku))).sku"))
-        .where("size(skus) > 1")
+    baskets = lookup(items, support, "sku", "inner").groupBy("order_id").agg(
+        *named(skus="sort_array(collect_list(struct(support, sku))).sku", orders="1L")
     )
-    sightings = materialize(_pair_sightings(baskets, min_orders, small_basket))
-    pairs = _frequent(sightings, _PAIR, min_orders)
-    partners = (
-        lookup(sightings, pairs, _PAIR, "left_semi")
-        .groupBy("order_id", "a")
-        .agg(*named(skus="sort_array(collect_list(b))"))
-        .withColumnRenamed("a", "c")
+    pairs, sightings = _frequent_pairs(_distinct_baskets(baskets), [], min_orders, small_basket)
+    # A triple is a frequent pair among the frequent partners of its rarest member.
+    partners = sightings.groupBy("basket", "orders", *named(c="a")).agg(
+        *named(skus="sort_array(collect_list(b))")
     )
-    triples = _frequent(_pairs_within(partners, "c"), [*_PAIR, "c"], min_orders)
+    triples, _ = _frequent_pairs(_distinct_baskets(partners, "c"), ["c"], min_orders, small_basket)
     sets = pairs.selectExpr("sort_array(array(a, b)) AS skus", "orders").unionByName(
         triples.selectExpr("sort_array(array(a, b, c)) AS skus", "orders")
     )
@@ -60,45 +55,55 @@ def frequent_sets(
     )
 
 
-def _pair_sightings(baskets: DataFrame, min_orders: int, small_basket: int) -> DataFrame:
-    """Rows (order_id, a, b) that include every sighting of every pair that can be frequent.
+def _distinct_baskets(baskets: DataFrame, *given: str) -> DataFrame:
+    """Equal lists of `skus` as one numbered `basket`, with the `orders` that it stands for."""
+    alike = baskets.where("size(skus) > 1").groupBy(*given, "skus").agg(*sums("orders"))
+    return materialize(alike.selectExpr("*", "monotonically_increasing_id() AS basket"))
 
-    A wholesale basket is never expanded into all its pairs; it is only probed for pairs that
-    have a chance. One kind is seen in small baskets often enough for the large ones to make up
-    the rest. The other is frequent among large baskets alone. Such a pair still shares a basket
-    after each SKU has left its `min_orders - 1` largest, which is the prefix filter of
-    set-similarity joins (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+
+def _frequent_pairs(
+    baskets: DataFrame, given: list[str], min_orders: int, small_basket: int
+) -> tuple[DataFrame, DataFrame]:
+    """The frequent pairs (a, b) among baskets with the same `given` SKUs, and their sightings.
+
+    Pairs are counted as they are produced, never stored. But a SKU heads no pairs in its few
+    longest baskets, which are too few to make a pair frequent: that is the prefix filter of
+    set-similarity joins (Chaudhuri, Ganti and Kaushik, ICDE 2006). Those baskets are probed only
+    for the pairs that the count has brought within their reach. So a rare wholesale order costs
+    next to nothing, and there are never more probes than counted pairs.
     """
-    direct = _pairs_within(baskets.where(f"size(skus) <= {small_basket}"), "order_id")
-    large = baskets.where(f"size(skus) > {small_basket}").selectExpr(
-        "order_id", "size(skus) AS basket_size", "posexplode(skus) AS (pos, sku)"
+    head, pair, most_spared = [*given, "a"], [*given, "a", "b"], min_orders // 2
+    long = baskets.where(f"size(skus) > {small_basket}")
+    members = long.selectExpr(
+        *given, "basket", "orders", "size(skus) AS length", "posexplode(skus) AS (pos, a)"
     )
-    hopeful = direct.groupBy(*_PAIR).agg(*named(orders="count(*)"))
-    for end in _PAIR:
-        in_large = large.selectExpr(f"sku AS {end}").groupBy(end).agg(*named(more="count(*)"))
-        hopeful = lookup(hopeful, in_large, end, "inner")
-        hopeful = hopeful.where(f"orders + more >= {min_orders}").drop("more")
-
-    largest = top_per_key(large, ["sku"], "basket_size DESC, order_id", min_orders - 1)
-    thinned = (
-        large.join(largest, ["order_id", "sku"], "left_anti")
-        .groupBy("order_id")
-        .agg(*named(skus="sort_array(collect_list(struct(pos, sku))).sku"))
+    spared = top_per_key(members.where("orders = 1"), head, "length DESC, basket", most_spared)
+    spared = materialize(spared.select(*head, "basket", "orders"))
+    parts = members.join(spared, ["basket", "a"], "left_anti").groupBy(
+        "basket", *named(part=f"pos div {HEADS_PER_PART}")
+    )
+    parts = lookup(parts.agg(*named(heads="collect_list(pos)")), long, "basket", "inner")
+    tasks = baskets.sparkSession.sparkContext.defaultParallelism
+    heads = baskets.where(f"size(skus) <= {small_basket}").selectExpr(
+        "*", "sequence(0, size(skus) - 2) AS heads"
+    ).unionByName(parts.repartition(tasks, "basket", "part").drop("part"))
+    seen = heads.selectExpr("*", "explode(heads) AS pos").selectExpr(
+        *given,
+        "basket",
+        "orders",
+        "skus[pos] AS a",
+        "explode(slice(skus, pos + 2, size(skus))) AS b",
     )
-    candidates = hopeful.select(*_PAIR).union(_pairs_within(thinned)).distinct()
-    probes = lookup(large.selectExpr("order_id", "sku AS a"), candidates, "a", "inner")
-    found = lookup(probes, large.selectExpr("order_id", "sku AS b"), ["order_id", "b"], "left_semi")
-    return direct.unionByName(found)
-
 
-def _pairs_within(lists: DataFrame, *carried: str) -> DataFrame:
-    heads = lists.selectExpr(*carried, "skus", "posexplode(skus) AS (pos, a)")
-    return heads.selectExpr(*carried, "a", "explode(slice(skus, pos + 2, size(skus))) AS b")
+    hopeful = materialize(_frequent(seen, pair, min_orders - most_spared))
+    probes = lookup(hopeful.drop("orders"), spared, head, "inner")
+    found = lookup(probes, members.selectExpr("basket", "a AS b"), ["basket", "b"], "left_semi")
+    pairs = materialize(_frequent(hopeful.unionByName(found.drop("basket")), pair, min_orders))
+    return pairs, lookup(seen.unionByName(found), pairs.drop("orders"), pair, "left_semi")
 
 
 def _frequent(sightings: DataFrame, members: list[str], min_orders: int) -> DataFrame:
-    counted = sightings.groupBy(*members).agg(*named(orders="count(*)"))
-    return counted.where(f"orders >= {min_orders}")
+    return sightings.groupBy(*members).agg(*sums("orders")).where(f"orders >= {min_orders}")
 
 
 def _short_recipes(recipes: DataFrame) -> DataFrame:

@@ -56,13 +56,11 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     theirs = [f"_their_{key}" for key in keys]
     equals = "<=>" if match_nulls else "="
-    conditions = [f"{_hash(keys)} = {_hash(theirs)}"]
+    conditions = [f"{key_hash(keys)} = {key_hash(theirs)}"]
     conditions += [f"{key} {equals} {their}" for key, their in zip(keys, theirs)]
     joined = facts.join(
         dimension.withColumnsRenamed(dict(zip(keys, theirs))), F.expr(" AND ".join(conditions)), how
     )
-    if how == "right":
-        return joined.drop(*keys).withColumnsRenamed(dict(zip(theirs, keys)))
     return joined.drop(*theirs)
 
 
@@ -76,6 +74,6 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return lookup(rows, others.selectExpr(*keys).distinct(), keys, "left_anti", match_nulls=True)
 
 
-def _hash(columns: Sequence[str]) -> str:
+def key_hash(columns: Sequence[str]) -> str:
     """Hashed as text, so that an int and a bigint of the same value agree."""
     return f"xxhash64({', '.join(f'string({column})' for column in columns)})"

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -144,24 +145,51 @@ def product_pnl(sold: DataFrame, costs: DataFrame, combo_names: DataFrame) -> Da
         "*", "IF(kind = 'combo', coalesce(combo_name, concat('Combo ', sku)), title) AS product"
     )
     products = labelled.groupBy(*SHOP_DAY, "product", "sku").agg(
-        *sums("quantity", "revenue"), *named(cogs=total(extended("unit_cost", "quantity")))
+        *sums("quantity", "revenue", "remainder", "fraction"),
+        *named(cogs=total(extended("unit_cost", "quantity"))),
     )
     return products.where("quantity > 0").selectExpr(
-        "*", "revenue - cogs AS gross_margin_amount", f"{_product_margin_pct()} AS gross_margin_pct"
+        "* EXCEPT (remainder, fraction)",
+        "revenue - cogs AS gross_margin_amount",
+        f"{_product_margin_pct()} AS gross_margin_pct",
     )
 
 
 def _product_margin_pct() -> str:
     """The margin in percent to one decimal, half-even.
 
-    Revenue can be an endless fraction, such as a third of a line. Cutting it off would tip an
-    exact tie either way, so a result within that error of a tie is taken to be the tie.
+    Revenue can hold endless fractions, such as a third of a line, which are known to the precision
+    of a double. That would tip an exact tie either way, so a result so near a tie is the tie.
     """
-    cost_per_mille = "try_divide(1000 * double(cogs), double(revenue))"
+    revenue, noise = "(revenue + coalesce(remainder, 0))", "coalesce(fraction, 0) * 1e-15"
+    cost_per_mille = f"try_divide(1000 * double(cogs), {revenue})"
     tie = f"(rint({cost_per_mille} - 0.5) + 0.5)"
-    error = f"abs({tie}) * (try_divide(1e-9, abs(revenue)) + 1e-14)"
+    error = f"abs({tie}) * (try_divide({noise}, abs({revenue})) + 1e-15)"
     rounded = f"rint(IF(abs({cost_per_mille} - {tie}) <= {error}, {tie}, {cost_per_mille}))"
-    return f"IF(abs(revenue) < 1e-9, 0, (1000 - {rounded}) / 10)"
+    return f"IF(abs({revenue}) <= {noise}, 0, (1000 - {rounded}) / 10)"
+
+
+def margin_bridge(
+    daily: DataFrame, sales: DataFrame, orders: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Per day and shop, the steps that lead from the products' margin to the daily one."""
+    entries = [
+        daily.selectExpr(*SHOP_DAY, "cogs AS cost_gap", "total_fee", "ads_spend", MARGIN[0]),
+        sales.selectExpr(*SHOP_DAY, "refund_amount"),
+        orders.selectExpr(*SHOP_DAY, "item_revenue AS revenue_gap", "discount"),
+        products.selectExpr(
+            *SHOP_DAY,
+            "-revenue AS revenue_gap",
+            "-cogs AS cost_gap",
+            f"{amount('revenue')} - cogs AS product_margin",
+        ),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+    gaps = ("product_margin", "revenue_gap", "cost_gap")
+    return stacked.where("channel IS NOT NULL").groupBy(*SHOP_DAY).agg(
+        *named(**{gap: f"bround(round({total(gap)}, 6), 4)" for gap in gaps}),
+        *totals("discount", "refund_amount", "total_fee", "ads_spend", "gross_margin_amount"),
+    )
 
 
 def top_products(products: DataFrame, size: int) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from profitloom.functions.columns import named
 from profitloom.functions.numbers import amount, number, total
 from profitloom.functions.text import trimmed
-from profitloom.operators.keyed import lookup
+from profitloom.operators.keyed import lookup, without_keys_in
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.scratch import materialize
 
 FILL_BLOCK_ROWS = 65_536
 LEVELS_PER_PASS = 4
+EXACT_BELOW = "1e18"
 
 RECIPE = ["combo_sku", "component_sku", "qty_per", "file_name"]
 
@@ -131,6 +132,7 @@ def roll_up(terms: DataFrame) -> DataFrame:
 
     A term adds its `value` to its `combo_sku`, plus `qty_per` times the value of the combo
     `inner_sku` if it has one. `terms` is read several times and should be a stored table.
+    What is too large for a decimal is summed apart, as the double `excess`.
 
     This is tree contraction (Miller and Reif, FOCS 1985): an inner combo is substituted into the
     terms that use it once it waits for at most one combo itself. That never adds a row, however
@@ -139,7 +141,7 @@ def roll_up(terms: DataFrame) -> DataFrame:
     terms = terms.selectExpr(
         "combo_sku",
         "inner_sku",
-        f"{amount('coalesce(value, 0)')} AS value",
+        *_split("value"),
         "double(qty_per) AS units",
         "1 AS levels_down",
         "1 AS depth",
@@ -150,7 +152,8 @@ def roll_up(terms: DataFrame) -> DataFrame:
         waiting = terms.where("inner_sku IS NOT NULL")
         if waiting.isEmpty() or (now_waiting := waiting.count()) == was_waiting:
             return terms.groupBy("combo_sku").agg(
-                *named(value=total("value"), depth="IF(count(inner_sku) = 0, max(depth), NULL)")
+                *named(value=total("value"), excess="sum(excess)"),
+                *named(depth="IF(count(inner_sku) = 0, max(depth), NULL)"),
             )
         was_waiting = now_waiting
 
@@ -159,7 +162,7 @@ def _substitute(terms: DataFrame) -> DataFrame:
     combos = terms.groupBy("combo_sku").agg(
         *named(
             waits_for="count(inner_sku)",
-            known=f"struct({total('value')} AS value, max(depth) AS depth)",
+            known=f"struct({total('value')} + sum(excess) AS value, max(depth) AS depth)",
             next="max(struct(inner_sku, units, levels_down))",
         )
     )
@@ -169,7 +172,7 @@ def _substitute(terms: DataFrame) -> DataFrame:
         waiting = lookup(waiting, ready, "inner_sku").selectExpr(
             "combo_sku",
             "IF(known IS NULL, inner_sku, next.inner_sku) AS inner_sku",
-            f"""{amount(f"value + coalesce({amount('units * known.value')}, 0)")} AS value""",
+            *_split("IF(known.value = 0, 0, units * known.value)", "value", "excess"),
             "units * coalesce(next.units, 1) AS units",
             "try_add(levels_down, coalesce(next.levels_down, 0)) AS levels_down",
             "greatest(depth, try_add(levels_down, known.depth)) AS depth",
@@ -177,41 +180,57 @@ def _substitute(terms: DataFrame) -> DataFrame:
     return terms.where("inner_sku IS NULL").unionByName(waiting)
 
 
+def _split(value: str, exact_so_far: str = "0", excess_so_far: str = "0D") -> list[str]:
+    """Add a value to the exact sum, or to the double `excess` if that sum might overflow."""
+    fits = f"abs({value}) < {EXACT_BELOW}"
+    return [
+        f"""{amount(f"{exact_so_far} + {amount(f'IF({fits}, {value}, 0)')}")} AS value""",
+        f"{excess_so_far} + IF(NOT {fits}, double({value}), 0) AS excess",
+    ]
+
+
 def leaf_products(recipes: DataFrame) -> DataFrame:
     """Expand nested combos down to plain products, and flag those that run in a circle.
 
-    Chains that lead to the same leaf are summed as soon as they meet, so no level holds more
-    rows than the result.
+    As in `roll_up`, a pass expands only the inner combos that wait for at most one other, so a long
+    chain takes logarithmically many. Chains that lead to the same leaf are summed as they meet.
     """
     edges = materialize(
         recipes.selectExpr(
             "combo_sku",
             "IF(inner_order IS NULL, component_sku, NULL) AS leaf_sku",
             "IF(inner_order IS NULL, NULL, component_sku) AS inner_sku",
-            "qty_per",
+            "double(qty_per) AS units",
+            "1 AS depth",
         )
     )
     combos = roll_up(edges.selectExpr("combo_sku", "inner_sku", "0 AS value", "1 AS qty_per"))
-    finite = lookup(edges, combos.where("depth IS NOT NULL"), "combo_sku", "left_semi")
-    leaves = direct = finite.where("leaf_sku IS NOT NULL").selectExpr(
-        "combo_sku", "leaf_sku", "double(qty_per) AS units", "1 AS depth"
+    terms = lookup(edges, combos.where("depth IS NOT NULL"), "combo_sku", "left_semi")
+    terms = materialize(_expand_ready(terms))
+    while not terms.where("inner_sku IS NOT NULL").isEmpty():
+        terms = materialize(_expand_ready(terms))
+    leaves = terms.where("leaf_sku IS NOT NULL").selectExpr(
+        "combo_sku", "leaf_sku", "'ok' AS status", "units", "depth"
     )
-    for level in range(1, combos.selectExpr("coalesce(max(depth), 1)").first()[0]):
-        inner = leaves.withColumnRenamed("combo_sku", "inner_sku")
-        inherited = lookup(finite.drop("leaf_sku"), inner, "inner_sku", "inner").selectExpr(
-            "combo_sku", "leaf_sku", "double(qty_per) * units AS units", "depth + 1 AS depth"
-        )
-        leaves = direct.unionByName(inherited).groupBy("combo_sku", "leaf_sku").agg(
-            *named(units="sum(units)", depth="max(depth)")
-        )
-        if level % LEVELS_PER_PASS == 0:
-            leaves = materialize(leaves)
-    return lookup(
-        leaves, combos.selectExpr("combo_sku", "depth IS NULL AS cyclic"), "combo_sku", "right"
-    ).selectExpr(
+    bare = without_keys_in(combos, leaves, ["combo_sku"]).selectExpr(
+        "combo_sku", "IF(depth IS NULL, 'cyclic', 'empty') AS status"
+    )
+    return leaves.unionByName(bare, allowMissingColumns=True)
+
+
+def _expand_ready(terms: DataFrame) -> DataFrame:
+    waits = terms.groupBy("combo_sku").agg(*named(waits_for="count(inner_sku)"))
+    ready = lookup(terms, waits.where("waits_for <= 1"), "combo_sku", "left_semi").selectExpr(
+        "combo_sku AS inner_sku", "struct(leaf_sku, inner_sku, units, depth) AS part"
+    )
+    expanded = lookup(terms.where("inner_sku IS NOT NULL"), ready, "inner_sku").selectExpr(
         "combo_sku",
-        "leaf_sku",
-        "CASE WHEN cyclic THEN 'cyclic' WHEN leaf_sku IS NULL THEN 'empty' ELSE 'ok' END AS status",
-        "units",
-        "depth",
+        "part.leaf_sku",
+        "IF(part IS NULL, inner_sku, part.inner_sku) AS inner_sku",
+        "units * coalesce(part.units, 1) AS units",
+        "depth + coalesce(part.depth, 0) AS depth",
+    )
+    both = terms.where("inner_sku IS NULL").unionByName(expanded)
+    return both.groupBy("combo_sku", "leaf_sku", "inner_sku").agg(
+        *named(units="sum(units)", depth="max(depth)")
     )

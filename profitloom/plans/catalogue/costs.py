@@ -30,7 +30,7 @@ def cost_override_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combo_cost(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The cost of each bundle, rolled up from its components through nested bundles."""
-    return reported(Books(spark, data_dir, settings).combo_costs)
+    return costs.reported_costs(Books(spark, data_dir, settings).combo_costs)
 
 
 def effective_cost(
@@ -42,7 +42,7 @@ def effective_cost(
     """
     books = Books(spark, data_dir, settings)
     return Output(spark, out_dir).publish(
-        effective_cost=books.costs,
+        effective_cost=costs.reported_costs(books.costs),
         sku_counts=costs.sku_counts(books.product_costs, books.combo_costs, books.costs),
     )
 

@@ -4,13 +4,16 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
+import numpy as np
 import pytest
 
 from profitloom.operators.itemsets import frequent_sets
 from profitloom.plans.books import Books
 from profitloom.plans.catalogue import bundles
 from profitloom.plans.profit import reports
+from profitloom.sinks.scratch import materialize
 from tests.builders import costs, line, order, product, recipe
 from tests.support import assert_same_rows, rows_of
 
@@ -118,3 +121,36 @@ def test_frequent_sets_are_exact_however_baskets_are_split(spark, folder, small_
         rows_of(found, "sku_1", "sku_2", "sku_3", "orders"),
         [(*members, orders) for members, orders in counts.items() if orders >= 4],
     )
+
+
+def test_wholesale_baskets_are_counted_before_they_are_probed(spark):
+    rng = np.random.default_rng(0)
+    held = np.zeros((600, 3000), np.float32)
+    for basket in held:
+        basket[rng.choice(3000, 200, replace=False)] = 1
+    held[0] = 1
+    together = np.triu(held.T @ held, 1)
+    rows = [(int(number), f"S{sku:04}", 1) for number, sku in zip(*held.nonzero())]
+    baskets = spark.createDataFrame(rows, "order_id long, sku string, quantity long")
+    recipes = spark.createDataFrame([], "combo_sku string, component_sku string")
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    with mock.patch("profitloom.operators.itemsets.materialize", store):
+        found = rows_of(frequent_sets(baskets, recipes, 14), "sku_1", "sku_2", "sku_3", "orders")
+    assert found and found == [
+        (f"S{a:04}", f"S{b:04}", None, together[a, b]) for a, b in zip(*np.nonzero(together >= 14))
+    ]
+    assert max(rows.count() for rows in stored) < len(rows)
+
+
+def test_the_margin_of_a_tiny_share_of_revenue(spark, folder):
+    folder.add("product_feed", product(A=1)).add("cost_rows", *costs(A=10))
+    folder.add("combo_rows", *recipe("K", {"A": 2}))
+    folder.add("order_feed", order(1, line_items=[line(1, 2, "0.0001"), line(1, 1, 0)]))
+    assert rows_of(reports.product_pnl(spark, folder.path), "sku", "gross_margin_pct") == [
+        ("A", -14999900.0), ("K", -14999900.0),
+    ]

@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from unittest import mock
 
 import pytest
 
@@ -10,7 +11,9 @@ from profitloom.operators.recipes import fill_groups
 from profitloom.plans.books import Books
 from profitloom.plans.catalogue import bundles
 from profitloom.plans.catalogue import costs as jobs
+from profitloom.plans.profit.reports import daily_pnl
 from profitloom.sinks.output import Output
+from profitloom.sinks.scratch import materialize
 from tests.builders import costs, recipe
 from tests.support import assert_matches_sql, assert_same_rows, instant, rows_of
 
@@ -98,3 +101,25 @@ def test_densely_nested_bundles_match_plain_recursion(spark, folder):
     found = rows_of(jobs.combo_cost(spark, folder.path), "combo_sku", "unit_cost")
     assert_same_rows(found, [(sku, cost(sku)) for sku in recipes])
     assert_matches_sql(bundles.combo_explosion(spark, folder.path), folder.path, "combo_explosion")
+
+
+def test_a_cost_beyond_the_decimals_is_reported_and_stops_nothing(spark, small_shop):
+    chain = (recipe(f"K{n:02}", {f"K{n - 1:02}" if n > 1 else "B": 10}) for n in range(1, 41))
+    small_shop.add("combo_rows", *(row for rows in chain for row in rows))
+    expected = [(f"K{n:02}", 120.0 * 10**n) for n in range(1, 41)]
+    combos = jobs.combo_cost(spark, small_shop.path)
+    assert_same_rows(rows_of(combos, "combo_sku", "unit_cost"), expected)
+    effective = jobs.effective_cost(spark, small_shop.path).where("origin = 'combo'")
+    assert_same_rows(rows_of(effective, "sku", "unit_cost"), expected)
+    assert sum(cogs for cogs, in rows_of(daily_pnl(spark, small_shop.path), "cogs")) == 280
+
+
+def test_a_long_chain_is_exploded_in_few_passes(spark, folder):
+    chain = (recipe(f"K{n:03}", {f"K{n - 1:03}": 1, "A": 2}) for n in range(1, 201))
+    folder.add("combo_rows", *(row for rows in chain for row in rows))
+    with mock.patch("profitloom.operators.recipes.materialize", wraps=materialize) as passes:
+        leaves = bundles.combo_explosion(spark, folder.path).where("leaf_sku = 'A'")
+    assert passes.call_count < 20
+    assert rows_of(leaves, "combo_sku", "units", "depth") == [
+        (f"K{n:03}", 2 * n, n) for n in range(1, 201)
+    ]
