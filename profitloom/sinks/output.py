@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -31,6 +33,24 @@ SORTED_REPORTS = {
     "ad_spend_daily": ["date"],
 }
 
+# The order of the rows in JSON pages. Rounding keeps the last digits of a share from breaking ties.
+READING_ORDERS = {
+    "channel_pnl": ["-bround(gross_revenue, 4)", "channel", "shop_page"],
+    "daily_pnl": ["date", "channel", "shop_page"],
+    "product_pnl": [
+        "date", "channel", "-bround(round(revenue, 8), 4)", "shop_page", "product", "sku",
+    ],
+    "fee_mix": ["date", "channel", "shop_page", "fee_name"],
+    "ad_report_daily": ["shop_page", "date"],
+    "ad_spend_daily_channel": ["date", "channel"],
+}
+
+
+def in_reading_order(name: str, rows: DataFrame) -> DataFrame:
+    """A report as it is shown, sorted if it has an order."""
+    order = READING_ORDERS.get(name)
+    return reported(rows.orderBy(*map(F.expr, order)) if order else rows)
+
 
 class Output:
     """Named tables under `out_dir`. Without one they last only as long as the application."""
@@ -42,18 +62,15 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def run_folder(self, name: str, run_at: dt.datetime) -> str:
+        """A folder for the files of one run, which no other run writes to."""
+        return self.path(f"{name}/{run_at:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}")
+
     def table(self, name: str, *, by_date: bool = False) -> Table:
         return Table(self.spark, self.path(name), by_date=by_date)
 
-    def keyed(
-        self,
-        name: str,
-        keys: Sequence[str],
-        *,
-        best_first: str | None = None,
-        by_date: bool = False,
-    ) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), keys, best_first=best_first, by_date=by_date)
+    def keyed(self, name: str, keys: Sequence[str], **layout) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), keys, **layout)
 
     def publish(self, **reports: DataFrame) -> DataFrame:
         """Replace one table per keyword, side by side, and return the first as stored."""

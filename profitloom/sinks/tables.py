@@ -6,6 +6,7 @@ has one writer at a time.
 
     daily_pnl/00000001-full/        replaces everything before it
     daily_pnl/00000002-changes/     upserts and deletions on top of that
+    daily_pnl/00000014-merged/      all the changes so far, as one
 """
 
 from __future__ import annotations
@@ -23,19 +24,21 @@ from pyspark.sql.types import StructType
 
 from profitloom.filesystem import Folder
 from profitloom.functions.dates import date_literal
-from profitloom.operators.keyed import first_per_key, with_keys_in, without_keys_in
+from profitloom.operators.keyed import first_per_key, key_hash, with_keys_in, without_keys_in
 from profitloom.sinks.scratch import materialize
 
 COMPLETE = "_SUCCESS"
 KEYING = "_keys.json"
 MONTH = "in_month"
+BUCKET, BUCKETS = "_bucket", 4096
 
 # Every so many upserts, they are folded into a new full version if they have grown to this share
-# of the last one. So a large table is not rewritten for a trickle of changes.
+# of the last one, and else merged with each other. So a large table is not rewritten for a trickle
+# of changes, and a reader never opens more than a few folders.
 FOLD_EVERY = 12
 FOLD_AT_SHARE = 0.1
 
-_VERSION = re.compile(r"\d{8}-(full|changes)")
+_VERSION = re.compile(r"\d{8}-(full|changes|merged)")
 
 
 def _unmarked(rows: DataFrame) -> DataFrameWriter:
@@ -60,9 +63,11 @@ class Table:
         return bool(self.live_versions())
 
     def live_versions(self) -> list[str]:
-        """The newest complete full version and the complete changes after it, oldest first."""
+        """The newest complete full version and the changes that apply to it, oldest first."""
         live = []
         for version in reversed(self._versions()):
+            if live and live[0].endswith("merged") and not version.endswith("full"):
+                continue
             if self._folder.holds(f"{version}/{COMPLETE}"):
                 live.insert(0, version)
                 if version.endswith("full"):
@@ -71,8 +76,9 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that no new reader will open, for the owner's retention policy to expire."""
-        oldest_live = min(self.live_versions(), default="")
-        return [f"{self.path}/{version}" for version in self._versions() if version < oldest_live]
+        live = self.live_versions()
+        older = (version for version in self._versions() if version < max(live, default=""))
+        return [f"{self.path}/{version}" for version in older if version not in live]
 
     def read(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         """The current rows, optionally only those dated from `start` through `end`."""
@@ -121,13 +127,20 @@ class Table:
         self._schemas[version] = schema
 
     def _scan(
-        self, versions: list[str], start: dt.date | None = None, end: dt.date | None = None
+        self,
+        versions: list[str],
+        start: dt.date | None = None,
+        end: dt.date | None = None,
+        buckets: Sequence[int] | None = None,
     ) -> DataFrame:
         reader = self.spark.read
         if versions[-1] in self._schemas:
             reader = reader.schema(self._schemas[versions[-1]])
         rows = reader.parquet(*(f"{self.path}/{version}" for version in versions))
-        return _dated(rows, start, end).drop(MONTH)
+        if buckets is not None and BUCKET in rows.columns:
+            listed = ", ".join(map(str, buckets)) or "NULL"
+            rows = rows.where(f"{BUCKET} IN ({listed}) OR {BUCKET} IS NULL")
+        return _dated(rows, start, end).drop(MONTH, BUCKET)
 
 
 def _dated(rows: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
@@ -149,6 +162,8 @@ class Change:
     """The stored rows that they displace."""
     merged: DataFrame
     """The whole table afterwards."""
+    groups: Callable[[DataFrame], DataFrame]
+    """Reads only some groups of that, as `read_groups` does."""
     commit: Callable[[], None]
     """Makes the upsert."""
 
@@ -158,6 +173,9 @@ class KeyedTable(Table):
 
     `best_first` is a SQL ordering that picks among the rows of a key, such as `seq DESC`. With
     it, upserts can be repeated and reordered freely. Without it the last upsert wins.
+
+    With `bucket_by`, which is part of the key, rows are clustered by a hash of those columns.
+    Reading a few groups then skips the files, row groups and pages of all other buckets.
     """
 
     def __init__(
@@ -168,10 +186,15 @@ class KeyedTable(Table):
         *,
         best_first: str | None = None,
         by_date: bool = False,
+        bucket_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, by_date=by_date)
         self.keys = list(keys)
         self.best_first = best_first
+        self.bucket_by = list(bucket_by)
+
+    def replace(self, rows: DataFrame, within_date: Sequence[str] = ()) -> DataFrame:
+        return super().replace(self._clustered(rows), within_date)
 
     def read(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         """The current rows. Only keys that changed since the last full version are regrouped."""
@@ -197,17 +220,22 @@ class KeyedTable(Table):
         range spares scanning it too.
         """
         full, *changes = self._require_versions()
+        buckets = None
+        if self.bucket_by and set(self.bucket_by) <= set(groups.columns):
+            buckets = [row[0] for row in groups.selectExpr(self._bucket()).distinct().collect()]
 
         def wanted(versions: list[str]) -> DataFrame:
-            return with_keys_in(self._scan(versions, start, end), groups, groups.columns)
+            return with_keys_in(self._scan(versions, start, end, buckets), groups, groups.columns)
 
         return self._settle(wanted([full]), wanted(changes)) if changes else wanted([full])
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows. Without `best_first` they must be unique by key."""
-        if self.best_first:
-            rows = first_per_key(rows, self.keys, self.best_first)
-        self._write_rows(rows)
+        best = first_per_key(rows, self.keys, self.best_first) if self.best_first else rows
+        if not self.exists():
+            self.replace(best)
+        elif not rows.isEmpty():
+            self._write_changes(best.selectExpr("*", "false AS _deleted"))
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the whole content of some groups, such as dates, in one step.
@@ -228,7 +256,7 @@ class KeyedTable(Table):
         offered = first_per_key(rows, self.keys, best_first)
         if not self.exists():
             new = materialize(offered, self.spark)
-            return Change(new, new.limit(0), new, partial(self._write_rows, new))
+            return self._change(new, new.limit(0))
         pairs = offered.selectExpr("*", "true AS _offered").unionByName(
             self.read_groups(rows.selectExpr(*self.keys)).selectExpr("*", "false AS _offered")
         )
@@ -237,14 +265,35 @@ class KeyedTable(Table):
         decided = materialize(decided.where("_changes").drop("_changes"), self.spark)
         new = decided.where("_offered").drop("_offered")
         old = decided.where("NOT _offered").drop("_offered")
-        merged = without_keys_in(self.read(), new, self.keys).unionByName(new)
-        return Change(new, old, merged, partial(self._write_rows, new))
+        return self._change(new, old)
+
+    def _change(self, new: DataFrame, old: DataFrame) -> Change:
+        def over(stored: Callable[[], DataFrame], rows: DataFrame) -> DataFrame:
+            if not self.exists():
+                return rows
+            return without_keys_in(stored(), new, self.keys).unionByName(rows)
+
+        def groups(keys: DataFrame) -> DataFrame:
+            return over(lambda: self.read_groups(keys), with_keys_in(new, keys, keys.columns))
+
+        return Change(new, old, over(self.read, new), groups, partial(self.upsert, new))
+
+    def _bucket(self) -> str:
+        return f"int(pmod({key_hash(self.bucket_by)}, {BUCKETS})) AS {BUCKET}"
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by:
+            return rows
+        bucketed = rows.selectExpr("*", self._bucket()).hint("rebalance", BUCKET)
+        return bucketed.sortWithinPartitions(BUCKET)
 
     def _settle(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         rivals = stored.selectExpr("*", "false AS _deleted", "0 AS _version").unionByName(changed)
+        return self._winners(rivals).where("NOT _deleted").drop("_deleted", "_version")
+
+    def _winners(self, rivals: DataFrame) -> DataFrame:
         ordering = ", ".join(filter(None, [self.best_first, "_version DESC"]))
-        winners = first_per_key(rivals, self.keys, ordering)
-        return winners.where("NOT _deleted").drop("_deleted", "_version")
+        return first_per_key(rivals, self.keys, ordering)
 
     def _replace_part(self, part: Callable[[], DataFrame], rows: DataFrame) -> None:
         if self.best_first:
@@ -257,24 +306,19 @@ class KeyedTable(Table):
         )
         self._write_changes(first_per_key(both, self.keys, "_deleted"))
 
-    def _write_rows(self, rows: DataFrame) -> None:
-        if self.exists():
-            self._write_changes(rows.selectExpr("*", "false AS _deleted"))
-        else:
-            self.replace(rows)
-
     def _write_changes(self, rows: DataFrame) -> None:
-        number = self._next_number()
-        version, rows = f"{number:08d}-changes", rows.selectExpr("*", f"{number} AS _version")
+        self._append("changes", rows.selectExpr("*", f"{self._next_number()} AS _version"))
+        full, *changes = self.live_versions()
+        if len(changes) < FOLD_EVERY:
+            return
+        if sum(map(self._folder.bytes_in, changes)) >= FOLD_AT_SHARE * self._folder.bytes_in(full):
+            self.replace(self.read())
+        elif len(changes) > 1:
+            self._append("merged", self._winners(self._scan(changes)))
+
+    def _append(self, kind: str, rows: DataFrame) -> None:
+        version, rows = f"{self._next_number():08d}-{kind}", self._clustered(rows)
         _unmarked(rows).parquet(f"{self.path}/{version}")
         keying = {"keys": self.keys, "best_first": self.best_first}
         self._folder.write_text(f"{version}/{KEYING}", json.dumps(keying))
         self._complete(version, rows.schema)
-        self._fold_if_due()
-
-    def _fold_if_due(self) -> None:
-        versions = self.live_versions()
-        if (len(versions) - 1) % FOLD_EVERY == 0:
-            full, *changes = map(self._folder.bytes_in, versions)
-            if sum(changes) >= FOLD_AT_SHARE * full:
-                self.replace(self.read())

@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from profitloom.functions.columns import reported
 from profitloom.operators import fees, ledger
 from profitloom.operators.history import reach_rank
-from profitloom.operators.keyed import with_keys_in
+from profitloom.operators.ledger import CHARGE, FEE_KEY
 from profitloom.operators.orders import SHOP_DAY, describe_orders
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
-from profitloom.sinks.tables import Change
 from profitloom.sources.inputs import empty_input, stream_input
-from profitloom.streaming.runner import CATCH_UP, Pace, interleave, run_stream, separate
+from profitloom.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    interleave,
+    rebuild_if_stale,
+    run_stream,
+    separate,
+)
 
 
 def stream_orders_upsert(
@@ -58,12 +64,41 @@ def stream_order_fees(
     Every charge stays in `live_charges`, matched or not, as an order can arrive or change its
     keys at any time. A batch recomputes only the orders it affects, and publishes them before it
     stores its own rows: if it stops in between, its repeat finds the same orders affected.
+
+    Two indexes say which orders and charges have ever had a fee key, so a batch reads only the
+    buckets that it touches. If the lists of sources have changed, all orders are matched afresh.
     """
     out = Output(spark, out_dir)
-    order_store = out.keyed("live_order_keys", ["order_id"])
-    charge_store = out.keyed("live_charges", ledger.CHARGE)
+    order_store = out.keyed("live_order_keys", ["order_id"], bucket_by=["order_id"])
+    charge_store = out.keyed("live_charges", CHARGE, bucket_by=CHARGE)
+    orders_by_key = out.keyed("live_orders_by_key", [*FEE_KEY, "order_id"], bucket_by=FEE_KEY)
+    charges_by_key = out.keyed("live_charges_by_key", [*FEE_KEY, *CHARGE], bucket_by=FEE_KEY)
     published = out.keyed("live_order_fees", ["order_id"])
 
+    copies = stream_input(spark, data_dir, "order_feed", pace.files_per_batch)
+    keys = copies.where("id IS NOT NULL").selectExpr(
+        "id AS order_id", "seq", "name", "order_number"
+    )
+    coded = ledger.coded_rows(stream_input(spark, data_dir, "expense_rows", pace.files_per_batch))
+
+    def index(orders: DataFrame, charges: DataFrame) -> None:
+        keyed = ledger.with_fee_keys(charges, settings).where("join_key IS NOT NULL")
+        concurrently(
+            spark,
+            lambda: orders_by_key.upsert(fees.order_keys(orders, "order_id")),
+            lambda: charges_by_key.upsert(keyed.select(*FEE_KEY, *CHARGE)),
+        )
+
+    def publish(orders: DataFrame, charges: DataFrame) -> None:
+        totals = ledger.fee_totals(ledger.routed_charges(charges, settings))
+        matched = reported(fees.with_fees(orders, totals), "order_id", "total_fee", "has_fee_data")
+        published.upsert(materialize(matched))
+
+    def rematch() -> None:
+        stored = order_store.read_or_empty(keys.schema), charge_store.read_or_empty(coded.schema)
+        index(*stored)
+        publish(*stored)
+
     def on_batch(batch: DataFrame) -> None:
         order_rows, charge_rows = separate(batch, spark)
         orders, charges = concurrently(
@@ -71,26 +106,18 @@ def stream_order_fees(
             lambda: order_store.preview(order_rows, "seq DESC"),
             lambda: charge_store.preview(charge_rows, ledger.EXPORT_ORDER),
         )
-        affected, routed = orders.merged, ledger.routed_charges(charges.merged, settings)
+        index(orders.new, charges.new)
         if published.exists():
-            affected = materialize(_affected_orders(orders, charges, settings))
-            routed = with_keys_in(routed, fees.order_keys(affected), ledger.FEE_KEY)
-        matched = fees.with_fees(affected, ledger.fee_totals(routed))
-        published.upsert(reported(matched, "order_id", "total_fee", "has_fee_data"))
+            moved = ledger.routed_charges(charges.new.unionByName(charges.old), settings)
+            charged = orders_by_key.read_groups(moved.select(*FEE_KEY)).select("order_id")
+            affected = materialize(orders.groups(charged.union(orders.new.select("order_id"))))
+            theirs = charges_by_key.read_groups(fees.order_keys(affected)).select(*CHARGE)
+            publish(affected, charges.groups(materialize(theirs)))
+        else:
+            publish(orders.merged, charges.merged)
         concurrently(spark, orders.commit, charges.commit)
 
-    copies = stream_input(spark, data_dir, "order_feed", pace.files_per_batch)
-    keys = copies.where("id IS NOT NULL").selectExpr(
-        "id AS order_id", "seq", "name", "order_number"
-    )
-    coded = ledger.coded_rows(stream_input(spark, data_dir, "expense_rows", pace.files_per_batch))
+    sources = sorted(settings.marketplace_sources), sorted(settings.direct_sources)
+    rebuild_if_stale(out, "live_order_fees", [], sources, rematch)
     run_stream(interleave(keys, coded), on_batch, out, "live_order_fees", pace)
     return published.read_or_empty("order_id bigint, total_fee double, has_fee_data boolean")
-
-
-def _affected_orders(orders: Change, charges: Change, settings: Settings) -> DataFrame:
-    """The changed orders, and those that a changed charge points to now or did before."""
-    moved = ledger.routed_charges(charges.new.unionByName(charges.old), settings)
-    charged = with_keys_in(fees.order_keys(orders.merged, "order_id"), moved, ledger.FEE_KEY)
-    ids = charged.select("order_id").union(orders.new.select("order_id"))
-    return with_keys_in(orders.merged, ids, ["order_id"])

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from profitloom.functions.columns import named, reported
 from profitloom.functions.dates import date_literal
 from profitloom.operators import social_ads
-from profitloom.operators.orders import PROFIT_COLUMNS, SHOP_DAY, describe_orders
+from profitloom.operators.fees import order_keys
+from profitloom.operators.keyed import with_keys_in
+from profitloom.operators.ledger import FEE_KEY
+from profitloom.operators.orders import PROFIT_COLUMNS, SHOP_DAY, describe_orders, order_lines
 from profitloom.plans.books import Books
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
+from profitloom.sinks.scratch import materialize
 from profitloom.sinks.tables import Change
 from profitloom.sources.inputs import stream_input
 from profitloom.streaming.runner import (
@@ -54,8 +58,8 @@ def stream_daily_pnl(
     insights = stream_input(spark, data_dir, "ad_insights", pace.files_per_batch)
     ad_stream = social_ads.ad_day_copies(insights, "seq")
 
-    def report(orders: DataFrame, ad_days: DataFrame) -> DataFrame:
-        return reported(books.using(orders=orders, ad_days=ad_days).daily_pnl)
+    def report(orders: DataFrame, ad_days: DataFrame, fixed: Books = books) -> DataFrame:
+        return reported(fixed.using(orders=orders, ad_days=ad_days).daily_pnl)
 
     def republish_stored() -> None:
         orders = order_store.read_or_empty(order_stream.schema)
@@ -72,7 +76,8 @@ def stream_daily_pnl(
             published.replace(report(orders.merged, ads.merged))
         elif dates := touched_dates(orders, ads):
             touched = _is_any_of("date", dates)
-            rows = report(orders.merged.where(_books_on(dates)), ads.merged.where(touched))
+            booked = materialize(orders.merged.where(_books_on(dates)))
+            rows = report(booked, ads.merged.where(touched), narrowed_to(booked, books))
             published.replace_where(touched, rows.where(touched))
         concurrently(spark, orders.commit, ads.commit)
 
@@ -84,6 +89,18 @@ def stream_daily_pnl(
     return published.read()
 
 
+def narrowed_to(orders: DataFrame, books: Books) -> Books:
+    """The books with only the fees and costs of some stored orders.
+
+    While the orders are few, their keys filter the scans, and the ledger is never shuffled.
+    """
+    sold = order_lines(orders).select("variant_id")
+    return books.using(
+        fee_totals=with_keys_in(books.fee_totals, materialize(order_keys(orders)), FEE_KEY),
+        variant_costs=with_keys_in(books.variant_costs, materialize(sold), ["variant_id"]),
+    )
+
+
 def touched_dates(orders: Change, ads: Change) -> list[dt.date | None]:
     """The dates whose figures a batch can change; at most one value per calendar day.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,26 +29,40 @@ class Pace:
 
 
 CATCH_UP = Pace()
+SWEEP_SECONDS = 60
 
 
 def run_stream(
-    stream: DataFrame, on_batch: Callable[[DataFrame], object], out: Output, name: str, pace: Pace
+    stream: DataFrame,
+    on_batch: Callable[[DataFrame], object],
+    out: Output,
+    name: str,
+    pace: Pace,
+    sweep: Callable[[], object] | None = None,
 ) -> None:
-    """Feed a stream to `on_batch`. A batch that did not return is repeated on the next start."""
+    """Feed a stream to `on_batch`. A batch that did not return is repeated on the next start.
+
+    `sweep` takes in what the stream cannot see. It runs at the start and then between batches.
+    """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    writing = Lock()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_scratch(out.spark):
-            on_batch(batch)
+    def alone(work: Callable, *arguments: DataFrame) -> None:
+        with writing, short_lived_scratch(out.spark):
+            work(*arguments)
 
+    if sweep:
+        alone(sweep)
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(lambda batch, _: alone(on_batch, batch))
         .option("checkpointLocation", out.path(f"checkpoints/{name}"))
         .trigger(**trigger)
         .start()
     )
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(SWEEP_SECONDS):
+            if sweep:
+                alone(sweep)
     finally:
         query.stop()
 
@@ -68,7 +83,8 @@ def rebuild_if_stale(
         rows.selectExpr(f"{n}", "bit_xor(xxhash64(to_json(struct(*))))")
         for n, rows in enumerate(fixed)
     )
-    checksums = repr((options, sorted(map(tuple, reduce(DataFrame.union, sums).collect()))))
+    sums = reduce(DataFrame.union, sums).collect() if fixed else []
+    checksums = repr((options, sorted(map(tuple, sums))))
     basis = out.table(f"{name}_basis")
     if not basis.exists() or basis.read().first().checksums != checksums:
         if out.table(name).exists():

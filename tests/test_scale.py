@@ -5,9 +5,11 @@ import re
 import pytest
 
 from profitloom.jobs import JOBS
-from profitloom.operators import bundles, costs, fees, keyed
+from profitloom.operators import allocation, bundles, costs, fees, keyed
 from profitloom.operators.orders import PROFIT_COLUMNS
 from profitloom.plans.books import Books
+from profitloom.sinks.scratch import materialize
+from profitloom.streaming.profit import narrowed_to
 from tests.support import session_conf
 
 # Makes a few megabytes look like a cluster's worth: nothing is broadcast and skew shows early.
@@ -91,7 +93,7 @@ def test_costing_reads_only_the_fields_that_it_needs(spark, small_shop):
 
 
 @pytest.mark.parametrize(
-    "table", ["daily_pnl", "lifetime_pnl", "product_pnl", "daily_fee_mix", "verdicts", "pages"]
+    "table", ["daily_pnl", "lifetime_pnl", "product_pnl", "daily_fee_mix", "verdicts"]
 )
 def test_reports_stay_in_the_jvm_and_never_pair_all_rows(spark, small_shop, table):
     rows = getattr(Books(spark, small_shop.path), table)
@@ -99,6 +101,13 @@ def test_reports_stay_in_the_jvm_and_never_pair_all_rows(spark, small_shop, tabl
     assert not re.search("Python|MapIn|Cartesian|NestedLoop", plan)
 
 
+def test_only_pages_that_spark_rejects_go_to_python(spark, small_shop):
+    plan = final_plan(Books(spark, small_shop.path).pages)
+    assert not re.search("MapIn|Cartesian|NestedLoop", plan)
+    [step] = re.findall(".*Python.*", plan)
+    assert re.search(r"if \(\(status#\d+ = malformed\)\) struct\(.*\) else null", step)
+
+
 @pytest.mark.parametrize("name", ["daily_pnl", "product_pnl", "ads_daily_allocation"])
 def test_results_do_not_depend_on_partitioning_or_ansi_mode(spark, test_data, name):
     def result():
@@ -107,3 +116,29 @@ def test_results_do_not_depend_on_partitioning_or_ansi_mode(spark, test_data, na
     usual = result()
     with session_conf(spark, AS_IF_LARGE | {"spark.sql.ansi.enabled": "false"}):
         assert result() == usual
+
+
+def test_a_channel_with_most_pages_is_split_and_its_spend_conserved(spark):
+    channel = "CASE WHEN id < 100000 THEN 'hot' WHEN id < 100010 THEN 'idle' ELSE string(id) END"
+    revenue = spark.range(0, 120_000, 1, 16).selectExpr(
+        f"{channel} AS channel", "hex(xxhash64(id)) AS shop_page", "int(id < 100000) gross_revenue"
+    )
+    spend = spark.sql("VALUES ('hot', 700), ('idle', 30), ('absent', 5) AS t(channel, spend)")
+    with session_conf(spark, AS_IF_LARGE):
+        shares = allocation.shared_spend(spend, revenue)
+        assert "skew=true" in final_plan(shares)
+        totals = dict(shares.groupBy("basis").sum("ads_spend").collect())
+    assert totals == pytest.approx({"revenue": 700, "equal": 30, "unassigned": 5})
+
+
+def test_a_batch_of_one_order_does_not_shuffle_the_ledger(spark, small_shop):
+    ledger = spark.range(200_000).selectExpr(
+        "'name' AS join_field", "concat('M', id) AS join_key", "id AS total_fee"
+    )
+    books = Books(spark, small_shop.path, fee_totals=materialize(ledger))
+    one = materialize(books.orders.where("order_id = 1"))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        matched = fees.with_fees(one, narrowed_to(one, books).fee_totals)
+        plan = final_plan(matched)
+    assert matched.first().total_fee == 1
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(?:(?!.*Exchange).*\n)*?.*FileScan", plan)

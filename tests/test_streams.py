@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from profitloom import Settings
 from profitloom.jobs import JOBS
 from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import scratch_path
@@ -33,7 +34,7 @@ from tests.support import (
         ("stream_order_fees", ["order_feed", "expense_rows"], "live_charges"),
         ("stream_ad_restatement", ["ad_insights"], "live_social_spend"),
         ("stream_ad_alerts", ["ad_insights"], "live_ad_alerts"),
-        ("stream_ad_reports", ["ad_report_files"], "live_rejected_ad_reports"),
+        ("stream_ad_reports", ["ad_report_files"], "live_marketplace_spend"),
         ("stream_daily_pnl", ["order_feed", "ad_insights"], "live_daily_pnl"),
         ("stream_daily_pnl", ["order_feed", "ad_insights"], "live_pnl_ad_days"),
     ],
@@ -158,3 +159,15 @@ def test_only_touched_dates_are_republished(spark, small_shop, out_dir):
     assert republished() == {"2026-06-02", "2026-07-09", "None"}
     small_shop.add("expense_rows", charge("M2", 11))
     assert len(republished()) == 4
+
+
+def test_changed_settings_reach_what_is_already_stored(spark, small_shop, out_dir):
+    def results(settings):
+        days = stream_ad_reports(spark, small_shop.path, out_dir, settings=settings)
+        fees = stream_order_fees(spark, small_shop.path, out_dir, settings=settings)
+        return days.first().spend, fees.where("order_id = 1").first().total_fee
+
+    assert results(Settings(marketplace_sources=["lazada"])) == (54, 0)
+    assert results(Settings(vat_rate=0.1)) == (55, 27)
+    small_shop.add("expense_rows", charge("M1", 3))
+    assert results(Settings(vat_rate=0.1)) == (55, 30)

@@ -101,3 +101,29 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_many_small_upserts_leave_few_live_versions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(300_000).selectExpr("id", "0 AS n"))
+    table.replace_where("id = 99", table.read().limit(0))
+    for n in range(1, 51):
+        table.upsert(spark.sql(f"SELECT {n % 20}L AS id, {n} AS n"))
+        assert len(table.live_versions()) <= tables.FOLD_EVERY
+    versions = table.live_versions()
+    table.upsert(table.read().limit(0))
+    assert table.live_versions() == versions and versions[0] == "00000001-full"
+    assert len(table.superseded()) == len(list(tmp_path.iterdir())) - len(versions)
+    changed = Table(spark, table.path).read().where("n > 0 OR id = 99")
+    assert rows_of(changed) == in_order((n % 20, n) for n in range(31, 51))
+
+
+def test_a_few_groups_are_read_from_their_buckets_only(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["ad", "day"], bucket_by=["ad"])
+    table.upsert(spark.range(300_000).selectExpr("id div 3 AS ad", "id % 3 AS day"))
+    table.upsert(spark.sql("SELECT 7L AS ad, 3L AS day"))
+    groups = table.read_groups(values(spark, "ad", (7,), (None,)))
+    assert rows_of(groups) == [(7, n) for n in range(4)]
+    scans = groups._jdf.queryExecution().sparkPlan().toString()
+    assert scans.count("PushedFilters: [Or(In(_bucket") == 2
+    assert Table(spark, table.path).read().columns == ["ad", "day"]
