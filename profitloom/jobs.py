@@ -14,14 +14,14 @@ from profitloom.plans.fees import ledger, matching
 from profitloom.plans.ingest import audit, pages, stores, workbooks
 from profitloom.plans.profit import reports
 from profitloom.plans.quality import discovery, reconciliation
-from profitloom.plans.runs import export, refresh
+from profitloom.plans.runs import dashboard, export, refresh
 from profitloom.plans.sales import orders, refunds
 from profitloom.streaming import ads as live_ads
 from profitloom.streaming import orders as live_orders
 from profitloom.streaming import profit as live_profit
 
 _MODULES = (
-    export, refresh, reports, orders, refunds, costs, bundles, ledger, matching, social,
+    export, refresh, dashboard, reports, orders, refunds, costs, bundles, ledger, matching, social,
     marketplace, allocation, pages, stores, workbooks, audit, reconciliation, discovery, sketches,
     predictions, live_orders, live_ads, live_profit,
 )

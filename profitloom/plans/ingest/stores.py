@@ -1,11 +1,12 @@
 """Merging the newest API pull into the stored orders, ad-days and variant map.
 
 The stores live in `out_dir`. One that is missing or empty is first loaded from the history in
-the data folder. Each step can be repeated, so a stopped run is simply started again.
+the data folder, if any. Each step can be repeated, so a stopped run is simply started again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,9 @@ STORES = {
     "ad_days": "ad_day_store",
     "variants": "variant_store",
     "charges": "ledger_store",
+    "product_costs": "cost_store",
+    "recipes": "recipe_store",
+    "combo_names": "combo_name_store",
 }
 
 
@@ -58,7 +62,7 @@ class Merge:
 
 
 def merge_pull(
-    out: Output, name: str, keys: list[str], history: DataFrame, pull: DataFrame
+    out: Output, name: str, keys: list[str], history: DataFrame, pull: Callable[[], DataFrame]
 ) -> Merge:
     """Upsert a pull into a store, writing only the pulled rows, and note it in `<name>_status`."""
     store = out.keyed(name, keys)
@@ -68,7 +72,7 @@ def merge_pull(
             return rows
         return store.replace(history)
 
-    before, fresh = concurrently(out.spark, stored, lambda: materialize(pull))
+    before, fresh = concurrently(out.spark, stored, lambda: materialize(pull()))
     store.upsert(fresh)
     after = store.read()
     record_update(out, name, fresh, after)
@@ -86,13 +90,19 @@ def record_update(out: Output, name: str, fetched: DataFrame, stored: DataFrame)
 
 
 def merge_orders(books: Books, out: Output) -> Merge:
-    history = books.current_orders.selectExpr("*", "string(NULL) AS json")
-    pull = current_orders(page_orders(books.pages), "seq DESC, pos DESC")
-    return merge_pull(out, "order_store", ["id"], history, pull.selectExpr(*history.columns))
+    history = books.current_orders.drop("json").selectExpr("*", "string(NULL) AS json")
+
+    def pull() -> DataFrame:
+        latest = current_orders(page_orders(books.pages), "seq DESC, pos DESC")
+        return latest.selectExpr(*history.columns)
+
+    return merge_pull(out, "order_store", ["id"], history, pull)
 
 
 def merge_ad_days(books: Books, out: Output) -> Merge:
-    pull = social_ads.ad_days(page_insights(books.pages), ("seq", "pos"))
+    def pull() -> DataFrame:
+        return social_ads.ad_days(page_insights(books.pages), ("seq", "pos"))
+
     merge = merge_pull(out, "ad_day_store", social_ads.AD_DAY, books.ad_days, pull)
     days = materialize(social_ads.daily_channel_spend(merge.after).drop("ads"))
     out.publish(
@@ -120,7 +130,8 @@ def orders_upsert(
 
     Maintains `order_store`, `order_store_status` and `rejected_pages`.
     """
-    books, out = Books(spark, data_dir, settings), Output(spark, out_dir)
+    books = Books(spark, data_dir, settings).allowing_absent("order_feed").sharing("pages")
+    out = Output(spark, out_dir)
     merge, _ = concurrently(
         spark, lambda: merge_orders(books, out), lambda: quarantine_pages(books, out, "orders")
     )
@@ -138,7 +149,8 @@ def ad_facts_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Maintains `ad_day_store`, its status, `ad_spend_daily`, `ad_spend_daily_channel` and
     `rejected_pages`.
     """
-    books, out = Books(spark, data_dir), Output(spark, out_dir)
+    books = Books(spark, data_dir).allowing_absent("ad_insights").sharing("pages")
+    out = Output(spark, out_dir)
     merge, _ = concurrently(
         spark, lambda: merge_ad_days(books, out), lambda: quarantine_pages(books, out, "insights")
     )
@@ -156,7 +168,8 @@ def variant_map_refresh(
 
     Maintains `variant_store`, its status and `rejected_pages`.
     """
-    books, out = Books(spark, data_dir), Output(spark, out_dir)
+    books = Books(spark, data_dir).allowing_absent("product_feed").sharing("pages")
+    out = Output(spark, out_dir)
     (old, new), _ = concurrently(
         spark, lambda: reload_variants(books, out), lambda: quarantine_pages(books, out, "products")
     )

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.functions.columns import reported
 from profitloom.operators import ledger
+from profitloom.operators.costs import reported_costs
 from profitloom.operators.keyed import without_keys_in
 from profitloom.operators.recipes import RECIPE
 from profitloom.plans.books import Books
+from profitloom.plans.ingest.stores import STORES
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
@@ -25,6 +29,8 @@ from profitloom.sources.workbooks import (
     sheet_cells,
 )
 
+_COST_TABLES = {"product_costs": PRODUCTS, "recipes": COMBOS, "combo_names": COMBOS}
+
 
 def decode_once(books: Books, *exports: Export) -> DataFrame:
     """The sheet rows of some kinds of export, stored so that no file is decoded twice."""
@@ -32,6 +38,39 @@ def decode_once(books: Books, *exports: Export) -> DataFrame:
     return materialize(read_sheets(spread(files)))
 
 
+def merge_ledger(books: Books, out: Output, sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add to `ledger_store` the charges that it lacks. Returns the earlier and the added ones."""
+    store = out.keyed(STORES["charges"], ledger.CHARGE)
+    stored = store.read() if store.exists() else store.replace(books.charges)
+    offered = ledger.distinct_charges(ledger.coded_rows(export_rows(sheets, EXPENSES)))
+    added = materialize(without_keys_in(offered, stored, ledger.CHARGE))
+    store.upsert(added)
+    out.publish(
+        ledger_totals=books.using(charges=stored.unionByName(added)).ledger_keys,
+        expense_workbook_audit=export_audit(sheets, EXPENSES),
+    )
+    return stored, added
+
+
+def reload_costs(books: Books, out: Output, sheets: DataFrame) -> Books:
+    """Replace the stored costs, recipes and names by those of the workbooks, which are returned.
+
+    A kind of export without an accepted file changes nothing.
+    """
+    fresh = Books(books.spark, books.data_dir, books.settings).using(
+        cost_rows=export_rows(sheets, PRODUCTS), combo_rows=export_rows(sheets, COMBOS)
+    ).sharing(*_COST_TABLES)
+
+    def reload(table: str, export: Export) -> None:
+        if not export_audit(sheets, export).where("skip_reason IS NULL").isEmpty():
+            out.table(STORES[table]).replace(getattr(fresh, table))
+
+    audit = export_audit(sheets, PRODUCTS).union(export_audit(sheets, COMBOS))
+    reloads = (partial(reload, *pair) for pair in _COST_TABLES.items())
+    concurrently(books.spark, *reloads, lambda: out.publish(cost_workbook_audit=audit))
+    return fresh
+
+
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spreadsheet exports as one table of cells, with a marker for each unreadable file."""
     return sheet_cells(read_sheets(spread(Books(spark, data_dir).input("workbook_files"))))
@@ -61,20 +100,8 @@ def expense_ledger_merge(
     A charge is added only if the ledger lacks it, so a rerun adds nothing twice. Maintains
     `ledger_store`, `ledger_totals` and `expense_workbook_audit`.
     """
-    books, out = Books(spark, data_dir, settings), Output(spark, out_dir)
-    store = out.keyed("ledger_store", ledger.CHARGE)
-    sheets, stored = concurrently(
-        spark,
-        lambda: decode_once(books, EXPENSES),
-        lambda: store.read() if store.exists() else store.replace(books.charges),
-    )
-    offered = ledger.distinct_charges(ledger.coded_rows(export_rows(sheets, EXPENSES)))
-    added = materialize(without_keys_in(offered, stored, ledger.CHARGE))
-    store.upsert(added)
-    out.publish(
-        ledger_totals=books.using(charges=stored.unionByName(added)).ledger_keys,
-        expense_workbook_audit=export_audit(sheets, EXPENSES),
-    )
+    books = Books(spark, data_dir, settings).allowing_absent("expense_rows")
+    stored, added = merge_ledger(books, Output(spark, out_dir), decode_once(books, EXPENSES))
     return reported(ledger.merge_effect(stored, added, settings))
 
 
@@ -84,19 +111,13 @@ def cost_workbook_import(
     """The unit cost of every SKU, straight from the product and bundle workbooks.
 
     Publishes `workbook_costs`, `workbook_recipes`, `workbook_combo_names`, and
-    `cost_workbook_audit` with each file's counts or the reason it was skipped.
+    `cost_workbook_audit` with each file's counts or the reason it was skipped. Maintains the cost,
+    recipe and name stores, which later refreshes and exports use.
     """
     books, out = Books(spark, data_dir, settings), Output(spark, out_dir)
-    sheets = decode_once(books, PRODUCTS, COMBOS)
-    books = books.using(
-        cost_rows=export_rows(sheets, PRODUCTS), combo_rows=export_rows(sheets, COMBOS)
+    books = reload_costs(books, out, decode_once(books, PRODUCTS, COMBOS))
+    return out.publish(
+        workbook_costs=reported_costs(books.costs),
+        workbook_recipes=books.recipes.selectExpr(*RECIPE),
+        workbook_combo_names=books.combo_names,
     )
-    return concurrently(
-        spark,
-        lambda: out.publish(workbook_costs=books.costs),
-        lambda: out.publish(
-            workbook_recipes=books.recipes.selectExpr(*RECIPE),
-            workbook_combo_names=books.combo_names,
-            cost_workbook_audit=export_audit(sheets, PRODUCTS).union(export_audit(sheets, COMBOS)),
-        ),
-    )[0]

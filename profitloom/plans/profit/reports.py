@@ -31,10 +31,21 @@ def daily_pnl(
 
 
 def publish_daily_pnl(books: Books, out: Output) -> DataFrame:
-    books = books.ready_for_profit(*_DAILY_PARTS, "daily_fee_mix")
+    books = books.ready_for_profit(*_DAILY_PARTS)
     return out.publish(daily_pnl=books.daily_pnl, fee_mix=books.daily_fee_mix)
 
 
+def publish_all_profit(books: Books, out: Output) -> DataFrame:
+    """Publish the daily, lifetime and product reports and the fee mix. Returns the first."""
+    books = books.ready_for_all_reports()
+    return out.publish(
+        daily_pnl=books.daily_pnl,
+        channel_pnl=books.lifetime_pnl,
+        product_pnl=books.product_pnl,
+        fee_mix=books.daily_fee_mix,
+    )
+
+
 def channel_pnl(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -43,7 +54,7 @@ def channel_pnl(
     Publishes `channel_pnl`, largest revenue first, and its fees by kind in `channel_fee_mix`.
     """
     books = Books(spark, data_dir, settings).ready_for_profit(
-        "lifetime_sales", "social_totals", "marketplace_totals", "lifetime_fee_mix"
+        "lifetime_sales", "social_totals", "marketplace_totals"
     )
     return Output(spark, out_dir).publish(
         channel_pnl=books.lifetime_pnl, channel_fee_mix=books.lifetime_fee_mix
@@ -61,6 +72,19 @@ def product_pnl(
     return Output(spark, out_dir).publish(product_pnl=products)
 
 
+def product_margin_bridge(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Why each day's product margin differs from its daily profit, cause by cause.
+
+    The two gaps are order totals and costs that no product row has. The other causes are the
+    discounts, refunds, fees and ads that the product report leaves out.
+    """
+    books = Books(spark, data_dir, settings).ready_for_all_reports()
+    parts = books.daily_pnl, books.daily_sales, books.orders, books.product_pnl
+    return reported(pnl.margin_bridge(*parts))
+
+
 def order_profit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -27,9 +26,10 @@ from profitloom.plans.ingest.stores import with_stores
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.json_pages import write_json_pages
-from profitloom.sinks.output import Output
+from profitloom.sinks.output import Output, in_reading_order
 from profitloom.sinks.scratch import materialize
-from profitloom.sources.inputs import InputError, check_input, empty_input
+from profitloom.sources.inputs import InputError, empty_input
+from profitloom.sources.schemas import INPUTS
 
 log = logging.getLogger(__name__)
 
@@ -114,17 +114,17 @@ def full_report_export(
 
     All inputs are checked and read before anything is published. A failed ad source or
     diagnostic gives empty tables, zero spend and an error in the `manifest`. That table is
-    written last and says where each dataset's JSON lies, so a dashboard that follows it never
-    sees half a run.
+    written last and lists each dataset's JSON `pages` in order, so a dashboard that follows it
+    never sees half a run.
 
-    With `stores_dir`, the stores that the refresh and the ledger merge keep there take the place
-    of the history in the data folder.
+    With `stores_dir`, the stores that the refreshes and imports keep there take the place of the
+    history in the data folder.
     """
     run_at = dt.datetime.now(dt.timezone.utc)
     out = Output(spark, out_dir)
     books = Books(spark, data_dir, settings)
     books, errors = _load(with_stores(books, Output(spark, stores_dir)) if stores_dir else books)
-    json_dir = out.path(f"json/{run_at:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}")
+    json_dir = out.run_folder("json", run_at)
     publish = partial(_publish, books=books, errors=errors, out=out, json_dir=json_dir)
     entries = concurrently(
         spark, *(partial(publish, dataset) for dataset in datasets(gaps_start, gaps_end))
@@ -145,7 +145,8 @@ def _load(books: Books) -> tuple[Books, dict[str, str]]:
 
     def optional(source: str, table: str) -> DataFrame:
         try:
-            check_input(spark, books.data_dir, source)
+            if table not in books.given:
+                books.check(source)
             return materialize(getattr(books, table))
         except _FAILURES as error:
             errors[source] = _tolerate(source, error)
@@ -171,16 +172,17 @@ def _publish(
     def write(rows: DataFrame) -> DataFrame:
         return out.publish(**{dataset.name: rows})
 
-    rows = dataset.build(books)
     error = " | ".join(errors[source] for source in dataset.needs if source in errors)
     try:
+        rows = dataset.build(books)
         stored = write(rows.limit(0) if error else rows)
     except _FAILURES as failure:
         if dataset.essential:
             raise
-        error, stored = _tolerate(dataset.name, failure), write(rows.limit(0))
+        error = _tolerate(dataset.name, failure)
+        stored = write(dataset.build(Books(out.spark, books.data_dir).without(*INPUTS)).limit(0))
     json_path = f"{json_dir}/{dataset.name}"
-    write_json_pages(stored, json_path)
+    pages = write_json_pages(in_reading_order(dataset.name, stored), json_path)
     exact_total = f"coalesce(sum(cast({dataset.total} AS decimal(38,8))), 0)"
     return stored.selectExpr(
         f"'{dataset.name}' AS dataset",
@@ -189,7 +191,7 @@ def _publish(
         f"{bool(error)} AS failed",
         f"nullif({literal(error)}, '') AS error",
         f"{literal(json_path)} AS json_path",
-    )
+    ).withColumn("pages", pages.scalar())
 
 
 def _tolerate(what: str, error: Exception) -> str:

@@ -1,4 +1,8 @@
-"""The refresh that follows each API pull, and the figures that show a run went well."""
+"""The runs that take in pulls and workbooks, and the figures that show a run went well.
+
+Each starts from the stores in `out_dir` and falls back on the history in the data folder where
+there is no store yet. Every step can be repeated, so a stopped run is simply started again.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +13,48 @@ from pyspark.sql import DataFrame, SparkSession
 from profitloom.operators.costs import sku_counts
 from profitloom.plans.books import Books
 from profitloom.plans.ingest.pages import quarantine_pages
-from profitloom.plans.ingest.stores import merge_ad_days, merge_orders, reload_variants
-from profitloom.plans.profit.reports import publish_daily_pnl
+from profitloom.plans.ingest.stores import (
+    STORES,
+    merge_ad_days,
+    merge_orders,
+    reload_variants,
+    with_stores,
+)
+from profitloom.plans.ingest.workbooks import decode_once, merge_ledger, reload_costs
+from profitloom.plans.profit.reports import publish_all_profit, publish_daily_pnl
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
+from profitloom.sources.ad_reports import rejected_reports
+from profitloom.sources.workbooks import COMBOS, EXPENSES, PRODUCTS
+
+_HISTORY = ("order_feed", "product_feed", "ad_insights", "cost_rows", "combo_rows", "expense_rows")
+
+
+def first_run_from_raw(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Create every store from API pages, workbooks and ad reports alone, and publish profit.
+
+    Only the pages must be there. Publishes `daily_pnl`, which is returned, `channel_pnl`,
+    `product_pnl` and `fee_mix`, and lists the pages, workbooks and reports that it rejected.
+    """
+    books, out = Books(spark, data_dir, settings).without(*_HISTORY), Output(spark, out_dir)
+    books = books.allowing_absent("workbook_files", "ad_report_files")
+    books.check("api_pages", "workbook_files", "cost_overrides")
+    books, sheets = concurrently(
+        spark, lambda: books.keeping("pages", "ad_reports"), lambda: _decode(books)
+    )
+    concurrently(
+        spark,
+        lambda: _take_in_pull(books, out),
+        lambda: _take_in_workbooks(books, out, sheets),
+        lambda: out.publish(rejected_ad_reports=rejected_reports(books.ad_reports)),
+    )
+    for table, store in STORES.items():
+        if not out.table(store).exists():
+            out.table(store).replace(getattr(books, table))
+    return publish_all_profit(with_stores(books, out), out)
 
 
 def scheduled_report_refresh(
@@ -24,20 +65,71 @@ def scheduled_report_refresh(
     Maintains the order, ad-day and variant stores with their status tables, and `rejected_pages`.
     All days are recomputed, because a reloaded catalogue changes the cost of old orders too.
     """
-    books, out = Books(spark, data_dir, settings), Output(spark, out_dir)
+    out = Output(spark, out_dir)
+    return publish_daily_pnl(_after_pull(Books(spark, data_dir, settings), out), out)
+
+
+def workbook_report_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Take in new cost and expense workbooks and republish all profit tables. Returns the daily.
+
+    New charges join the ledger. Accepted cost and bundle exports replace the stored ones whole.
+    """
+    out = Output(spark, out_dir)
+    books = _as_stored(Books(spark, data_dir, settings), out)
+    books.check("workbook_files")
+    _take_in_workbooks(books, out, _decode(books))
+    return publish_all_profit(with_stores(books, out), out)
+
+
+def workbook_profit_cycle(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Take in the workbooks, then the pull, and show the daily profit that each `run` publishes."""
+    out = Output(spark, out_dir)
+    first = workbook_report_refresh(spark, data_dir, out.root, settings=settings)
+    second = publish_all_profit(_after_pull(Books(spark, data_dir, settings), out), out)
+    return first.selectExpr("1 AS run", "*").union(second.selectExpr("2", "*"))
+
+
+def _as_stored(books: Books, out: Output) -> Books:
+    books = with_stores(books, out).allowing_absent("ad_report_files")
     books.check_essential_inputs()
-    orders, ad_days, (_, variants), _, unchanged = concurrently(
-        spark,
+    return books
+
+
+def _after_pull(books: Books, out: Output) -> Books:
+    books = _as_stored(books, out).sharing("pages")
+    merged, unchanged = concurrently(
+        books.spark,
+        lambda: _take_in_pull(books, out),
+        lambda: books.keeping("costs", "routed_charges", "marketplace_days"),
+    )
+    return unchanged.using(**merged)
+
+
+def _take_in_pull(books: Books, out: Output) -> dict[str, DataFrame]:
+    orders, ad_days, (_, variants), _ = concurrently(
+        books.spark,
         lambda: merge_orders(books, out),
         lambda: merge_ad_days(books, out),
         lambda: reload_variants(books, out),
         lambda: quarantine_pages(books, out),
-        lambda: books.keeping("costs", "routed_charges", "marketplace_days"),
     )
-    refreshed = unchanged.using(
-        current_orders=orders.after, ad_days=ad_days.after, variants=variants
+    return {"current_orders": orders.after, "ad_days": ad_days.after, "variants": variants}
+
+
+def _decode(books: Books) -> DataFrame:
+    return decode_once(books, EXPENSES, PRODUCTS, COMBOS)
+
+
+def _take_in_workbooks(books: Books, out: Output, sheets: DataFrame) -> None:
+    concurrently(
+        books.spark,
+        lambda: merge_ledger(books, out, sheets),
+        lambda: reload_costs(books, out, sheets),
     )
-    return publish_daily_pnl(refreshed, out)
 
 
 def run_control_totals(

@@ -1,26 +1,76 @@
-"""JSON for a dashboard, in files that a browser can fetch and parse one at a time."""
+"""JSON for a dashboard, in numbered pages that a browser can fetch and parse one at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, StructType
 
 from profitloom.functions.columns import named
 from profitloom.functions.text import literal
+from profitloom.sinks.scratch import materialize
 
 ROWS_PER_PAGE = 20_000
 
 
-def write_json_pages(stored: DataFrame, path: str, rows_per_page: int = ROWS_PER_PAGE) -> None:
-    """Write a stored table as files that each hold `{"columns": [...], "rows": [...]}`.
+def write_json_pages(rows: DataFrame, path: str, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
+    """Write rows in their order, and return one row whose `pages` lists the files in that order.
 
-    The first file has no rows, so that even an empty table shows its columns. Rows are paged by
-    position, so they must come straight from files, which a retried task reads in the same order.
+    `page_no=N` holds one file with the `page` number and `first_position`, both counted from 1,
+    the `columns` and the `rows`. An empty table has one page without rows. Pages are cut inside
+    partitions, so nothing is shuffled, and only each partition's counts are collected.
     """
-    numbered = stored.selectExpr(
-        f"monotonically_increasing_id() div {int(rows_per_page)} AS page", "struct(*) AS row"
+    spark = rows.sparkSession
+    pages = materialize(_cut_into_pages(rows, rows_per_page))
+    parts = sorted(pages.groupBy("part").agg(*named(pages="count(*)", rows="sum(size)")).collect())
+
+    def before(measure: str) -> str:
+        starts = zip(parts, accumulate((part[measure] for part in parts), initial=0))
+        return f"map({', '.join(f'{part.part}, {start}L' for part, start in starts)})[part]"
+
+    if parts:
+        first = f"{before('rows')} + place * {int(rows_per_page)} + 1"
+        pages = pages.selectExpr(f"{before('pages')} + place + 1", first, "rows")
+    else:
+        pages = spark.sql("SELECT 1L, 1L, array()")
+    documents = pages.toDF("page", "first_position", "rows").selectExpr(
+        "page AS page_no", f"array({', '.join(map(literal, rows.columns))}) AS columns", "*"
     )
-    pages = numbered.groupBy("page").agg(*named(rows="collect_list(row)")).drop("page")
-    first = stored.sparkSession.range(0, 1, 1, 1).selectExpr("array() AS rows")
-    columns = f"array({', '.join(map(literal, stored.columns))}) AS columns"
-    documents = first.union(pages).selectExpr(columns, "rows")
-    documents.write.options(maxRecordsPerFile=1, ignoreNullFields=False).json(path)
+    documents.write.partitionBy("page_no").json(path, ignoreNullFields=False)
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("sort_array(collect_list(struct(page_no, path))).path AS pages")
+
+
+def read_json_pages(like: DataFrame, path: str) -> DataFrame:
+    """The rows of written pages, with the columns of `like` and their `page` and `position`."""
+    schema = StructType.fromDDL("page bigint, first_position bigint")
+    reader = like.sparkSession.read.schema(schema.add("rows", ArrayType(like.schema)))
+    listed = reader.json(path, mode="FAILFAST").selectExpr("*", "posexplode(rows) AS (pos, row)")
+    return listed.selectExpr("first_position + pos AS position", "page", "row.*")
+
+
+def _cut_into_pages(rows: DataFrame, rows_per_page: int) -> DataFrame:
+    """Spark can gather rows into lists only after a shuffle; Arrow does it in place."""
+
+    def full_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+        rest = []
+        for batch in batches:
+            waiting = pa.concat_arrays([*rest, batch["row"]])
+            whole = len(waiting) - len(waiting) % rows_per_page
+            yield from (waiting.slice(at, rows_per_page) for at in range(0, whole, rows_per_page))
+            rest = [waiting[whole:]]
+        yield from filter(len, rest)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, page in enumerate(full_pages(batches)):
+            counts = [TaskContext.get().partitionId()], [place], [len(page)]
+            listed = pa.ListArray.from_arrays([0, len(page)], page)
+            yield pa.record_batch([*counts, listed], names=schema.names)
+
+    schema = StructType.fromDDL("part bigint, place bigint, size bigint")
+    schema.add("rows", ArrayType(rows.schema))
+    return rows.selectExpr("struct(*) AS row").mapInArrow(cut, schema)

@@ -15,14 +15,13 @@ from profitloom.plans.runs import export
 from profitloom.plans.runs.refresh import run_control_totals
 from profitloom.sinks.json_pages import write_json_pages
 from profitloom.sinks.output import Output
-from profitloom.sinks.scratch import materialize
 from profitloom.sources.inputs import InputError
 from tests.builders import order, page
 from tests.support import assert_matches_sql, day, rows_of, stopped_while_writing
 
 
 def json_rows(folder: str) -> list[dict]:
-    pages = list(Path(folder).glob("*.json"))
+    pages = sorted(Path(folder).glob("*/*.json"), key=lambda p: int(p.parent.name.split("=")[1]))
     assert pages
     return [row for page in pages for row in json.loads(page.read_bytes())["rows"]]
 
@@ -103,11 +102,10 @@ def test_an_export_can_build_on_what_the_refresh_has_merged(spark, small_shop, o
     assert ("South", 70) in rows_of(out.table("channel_pnl").read(), "shop_page", "gross_revenue")
 
 
-def test_json_pages_hold_every_row_once(spark, tmp_path):
-    rows = materialize(spark.range(0, 25, 1, 2).selectExpr("id", "string(NULL) AS note"))
+def test_json_pages_hold_every_row_once_and_in_order(spark, tmp_path):
+    rows = spark.range(0, 25, 1, 2).selectExpr("id", "string(NULL) AS note")
     write_json_pages(rows, str(tmp_path / "json"), rows_per_page=4)
-    found = sorted(json_rows(tmp_path / "json"), key=lambda row: row["id"])
-    assert found == [{"id": n, "note": None} for n in range(25)]
+    assert json_rows(tmp_path / "json") == [{"id": n, "note": None} for n in range(25)]
 
 
 def test_control_totals_of_every_run_are_kept(spark, small_shop, out_dir):
