@@ -12,7 +12,9 @@ not depend on the corpus.
 
 from __future__ import annotations
 
+import pickle
 import string
+import zlib
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -74,6 +76,13 @@ class ModelPair:
     shared_parts: np.ndarray
     leanings: np.ndarray
 
+    def __getstate__(self) -> bytes:
+        """Compressed, because every executor keeps a broadcast on disk and most ids are unused."""
+        return zlib.compress(pickle.dumps(vars(self)), 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        vars(self).update(pickle.loads(zlib.decompress(state)))
+
     @classmethod
     def from_counts(cls, grams: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> ModelPair:
         """Smooth counts of bigrams by class. Those with the context `RARE` go to the backoff."""

@@ -81,7 +81,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_share: float = 0.002)
 
     by_fold = spark.sparkContext.broadcast([models_without(fold) for fold in range(FOLDS)])
     curve = _fit_curve(_held_out_histogram(texts, by_fold, toxic_share))
-    by_fold.unpersist()
+    by_fold.destroy()
     return ToxicityScorer(spark.sparkContext.broadcast(models_without(None)), toxic_share, *curve)
 
 
