@@ -1,4 +1,4 @@
-"""The three machines whose composition turns a text into piece ids."""
+"""The two machines whose composition turns a normalised text into piece ids."""
 
 from __future__ import annotations
 
@@ -8,11 +8,9 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from profitloom.llm.arrays import GOLDEN
-from profitloom.llm.pieces.model import BYTE, NORMAL, SPACE_MARK, PieceModel
+from profitloom.llm.pieces.model import BYTE, NORMAL, PieceModel
 
 # How much worse than its rarest piece a unigram model rates an unknown character.
 UNKNOWN_PENALTY = 10.0
@@ -28,22 +26,6 @@ class Arcs(NamedTuple):
     piece: np.ndarray
 
 
-class Normaliser:
-    """The model's white-space rules, as a cascade of rewrite automata."""
-
-    def __init__(self, model: PieceModel) -> None:
-        self._rules = [(SPACE_MARK, " ")]
-        if model.squeezes_spaces:
-            self._rules = [(" +", " "), (r"\A ", ""), *self._rules, (r" +\z", "")]
-        if model.adds_prefix:
-            self._rules.append((r"(?s)\A(.)", r" \1"))
-
-    def apply(self, texts: pa.Array) -> pa.Array:
-        for pattern, replacement in self._rules:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        return texts
-
-
 class Lexicon:
     """Reads a piece's bytes and writes its id; spells a character that is no piece in byte pieces.
 

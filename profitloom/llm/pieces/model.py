@@ -22,10 +22,11 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """Pieces by id, spelt with plain spaces, and the normaliser's switches."""
+    """Pieces by id, spelt with plain spaces, and the normaliser's rules."""
 
     pieces: list[Piece]
     by_merges: bool
+    character_map: bytes
     adds_prefix: bool
     squeezes_spaces: bool
     unknown_surface: str
@@ -51,7 +52,6 @@ def parse_model(content: bytes) -> PieceModel:
         "a type other than unigram or BPE": trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE),
         "no byte fallback": not trainer.get(35),
         "spaces as suffixes": trainer.get(24),
-        "a character map": normaliser.get(2),
         "unescaped spaces": not normaliser.get(5, True),
         "user-defined or unused pieces": any(p.kind in (USER_DEFINED, UNUSED) for p in pieces),
     }
@@ -60,6 +60,7 @@ def parse_model(content: bytes) -> PieceModel:
     return PieceModel(
         pieces,
         by_merges=trainer.get(3) == BPE,
+        character_map=normaliser.get(2, b""),
         adds_prefix=bool(normaliser.get(3, True)),
         squeezes_spaces=bool(normaliser.get(4, True)),
         unknown_surface=trainer.get(44, " ⁇ ".encode()).decode(),

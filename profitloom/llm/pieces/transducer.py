@@ -10,8 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from profitloom.llm.arrays import distinct_chunks, join_chunks, list_array, offsets_of, raw_bytes
-from profitloom.llm.pieces.machines import Arcs, Lexicon, MergeFilter, Normaliser
+from profitloom.llm.pieces.machines import Arcs, Lexicon, MergeFilter
 from profitloom.llm.pieces.model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel, parse_model
+from profitloom.llm.pieces.normaliser import Normaliser
 
 # Lattices advance side by side this far. Few are longer, so those go on one arc at a time.
 _LOCKSTEP_BYTES = 254

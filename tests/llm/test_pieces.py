@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from profitloom.llm.pieces.coding import decode_pieces, encode_pieces
 from profitloom.llm.pieces.model import parse_model
@@ -19,13 +19,18 @@ LIBRARY = SentencePieceProcessor(model_proto=MODEL)
 
 # Fields that override the model's own when they are appended to its file.
 SQUEEZED, UNPREFIXED, AS_UNIGRAM = b"\x1a\x02\x20\x01", b"\x1a\x02\x18\x00", b"\x12\x02\x18\x01"
-WITH_CHARACTER_MAP = b"\x1a\x03\x12\x01x"
+WITHOUT_FALLBACK = b"\x12\x03\x98\x02\x00"
+NFKC = SentencePieceNormalizer(rule_name="nmt_nfkc_cf", escape_whitespaces=True)
 
-FRAGMENTS = st.sampled_from([" ", "  ", "▁", "the", "ing", "a", "=", "\n", "é", "語", "𠀀"])
+FRAGMENTS = st.sampled_from(["  ", "the", "ing", *" ▁aE=\n\0\1é\u0301ﬁｶﾞ語𠀀"])
 TEXTS = st.lists(FRAGMENTS | st.text(max_size=3), max_size=25).map("".join)
 
 
-@pytest.fixture(scope="module", params=[b"", SQUEEZED, UNPREFIXED])
+@pytest.fixture(
+    scope="module",
+    params=[b"", SQUEEZED, UNPREFIXED, NFKC.serialized_model_proto() + SQUEEZED],
+    ids=["as given", "squeezed", "unprefixed", "with a character map"],
+)
 def both(request):
     model = MODEL + request.param
     return Transducer(parse_model(model)), SentencePieceProcessor(model_proto=model)
@@ -55,8 +60,8 @@ def test_a_unigram_model_gets_its_most_likely_path():
 
 
 def test_a_model_that_cannot_be_followed_is_refused():
-    with pytest.raises(ValueError, match="character map"):
-        parse_model(MODEL + WITH_CHARACTER_MAP)
+    with pytest.raises(ValueError, match="no byte fallback"):
+        parse_model(MODEL + WITHOUT_FALLBACK)
 
 
 def test_generated_documents(spark, test_data):
