@@ -42,6 +42,40 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     Null and empty texts are one group, of size 1 each. Every row gets a slot, whether its id is
     null or repeated; ties are broken by hash. An empty table gives no rows.
     """
+    placed, row_count = _place(docs, shards)
+    placed = materialize(placed.withColumn("order", F.xxhash64("doc_id", "key")))
+    bucket = hash_bucket("order", row_count)
+    slotted = with_offsets(placed, ["shard"], bucket, ["order", "doc_id", "key"], F.lit(1))
+    return slotted.withColumnRenamed("offset", "slot").drop("key", "order")
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
+    """Write the rows, with all their columns, as Parquet under `folder/shard=N`.
+
+    A shard is spread over as many files as its size takes, so no task has to write a whole one. A
+    column of `docs` that is itself called `shard` is replaced. `folder` must not exist.
+    """
+    homes = _place(docs, shards)[0].select("key", "shard").distinct()
+    rows = lookup(docs.select(text_key().alias("key"), F.struct("*").alias("doc")), homes, "key")
+    placed = rows.select(F.col("doc").withField("shard", F.col("shard")).alias("doc"))
+    placed.select("doc.*").hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+
+
+def pack(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
+    """The bin of each demand. One whose bytes fit nowhere goes where most are free."""
+    demands, residual = demands * _EMPHASIS, capacity * _EMPHASIS
+    free_bytes, slack = residual[:, 0], BYTE_SLACK * residual[:, 0].mean()
+    chosen = np.empty(len(demands), np.int32)
+    for number in np.argsort(-demands.sum(axis=1), kind="stable"):
+        demand = demands[number]
+        fits = free_bytes >= min(demand[0] - slack, free_bytes.max())
+        chosen[number] = best = np.where(fits, residual @ demand, -np.inf).argmax()
+        residual[best] -= demand
+    return chosen
+
+
+def _place(docs: DataFrame, shards: int) -> tuple[DataFrame, int]:
+    """Each row's measures, `key` and `shard`, and the number of rows."""
     measured = docs.select(
         "doc_id",
         (F.octet_length(text_of()) + 1).cast("long").alias("size"),
@@ -68,24 +102,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     portions = _portions(loads.round(9))
     small = _pack_lanes(groups.where(~is_large), lanes, lambda demand: portions * demand)
 
-    placed = lookup(rows, large.union(small).select("key", "shard"), "key")
-    placed = materialize(placed.withColumn("order", F.xxhash64("doc_id", "key")))
-    bucket = hash_bucket("order", totals[-1])
-    slotted = with_offsets(placed, ["shard"], bucket, ["order", "doc_id", "key"], F.lit(1))
-    return slotted.withColumnRenamed("offset", "slot").drop("key", "order")
-
-
-def pack(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
-    """The bin of each demand. One whose bytes fit nowhere goes where most are free."""
-    demands, residual = demands * _EMPHASIS, capacity * _EMPHASIS
-    free_bytes, slack = residual[:, 0], BYTE_SLACK * residual[:, 0].mean()
-    chosen = np.empty(len(demands), np.int32)
-    for number in np.argsort(-demands.sum(axis=1), kind="stable"):
-        demand = demands[number]
-        fits = free_bytes >= min(demand[0] - slack, free_bytes.max())
-        chosen[number] = best = np.where(fits, residual @ demand, -np.inf).argmax()
-        residual[best] -= demand
-    return chosen
+    return lookup(rows, large.union(small).select("key", "shard"), "key"), totals[-1]
 
 
 def _pack_lanes(

@@ -3,7 +3,7 @@ import zlib
 import numpy as np
 
 from profitloom.llm.queries import document_shards
-from profitloom.llm.sharding import assign_shards, pack
+from profitloom.llm.sharding import assign_shards, pack, write_shards
 from tests.llm.corpus import ODD_DOCUMENTS, in_order, prose, rows_in
 
 
@@ -52,5 +52,13 @@ def test_odd_rows(odd_docs):
     assert loads(placed).index.isin(range(16)).all()
 
 
+def test_written_shards_hold_the_rows_as_assigned(spark, odd_docs, out_dir):
+    write_shards(odd_docs, out_dir, 4)
+    written = spark.read.parquet(out_dir)
+    assert rows_in(written.drop("shard")) == rows_in(odd_docs.drop("shard"))
+    assigned = assign_shards(odd_docs, 4)
+    assert rows_in(written, "doc_id", "shard") == rows_in(assigned, "doc_id", "shard")
+
+
 def test_no_rows(no_docs):
     assert not assign_shards(no_docs, 4).collect()
