@@ -6,6 +6,8 @@ before any join, so no join multiplies rows, however many orders or charges shar
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from profitloom.functions.columns import named, totals
@@ -60,16 +62,31 @@ def coverage(orders_with_fees: DataFrame) -> DataFrame:
     )
 
 
-def fees_by_order_and_name(orders: DataFrame, named_totals: DataFrame, *carried: str) -> DataFrame:
-    """Each order's fees by kind, over both of its keys."""
-    matched = lookup(order_keys(orders, "order_id", *carried), named_totals, FEE_KEY, "inner")
-    return matched.groupBy("order_id", *carried, "fee_name").agg(*totals("amount"))
+def fees_by_order_and_name(
+    orders: DataFrame, named_totals: DataFrame, *carried: str, figures: Sequence[str] = ()
+) -> DataFrame:
+    """Each order's fees by kind, over both of its keys, beside some of its columns."""
+    keys = order_keys(orders, "order_id", *carried, *figures)
+    matched = lookup(keys, named_totals, FEE_KEY, "inner").repartition("order_id")
+    return matched.groupBy("order_id", *carried, "fee_name").agg(
+        *totals("amount"), *named(**{name: f"max({name})" for name in figures})
+    )
+
+
+def booked_fees(orders: DataFrame, named_totals: DataFrame) -> DataFrame:
+    """The one match of orders with the ledger from which profit and its fee mix both follow.
+
+    Every row carries its order's revenue, and one row of each order `is_first`.
+    """
+    placed, revenue = orders.where("channel IS NOT NULL"), ("before_refund", "net_revenue")
+    return fees_by_order_and_name(placed, named_totals, *SHOP_DAY, figures=revenue).selectExpr(
+        "*", "row_number() OVER (PARTITION BY order_id ORDER BY fee_name) = 1 AS is_first"
+    )
 
 
-def fee_mix(orders: DataFrame, named_totals: DataFrame, keys: list[str]) -> DataFrame:
+def fee_mix(booked: DataFrame, keys: list[str]) -> DataFrame:
     """The fees of each profit row by kind. They fall on the order's date, not the ledger's."""
-    fees = fees_by_order_and_name(orders.where("channel IS NOT NULL"), named_totals, *keys)
-    return fees.groupBy(*keys, "fee_name").agg(*named(orders="count(*)"), *totals("amount"))
+    return booked.groupBy(*keys, "fee_name").agg(*named(orders="count(*)"), *totals("amount"))
 
 
 def with_fee_breakdown(profit: DataFrame, mix: DataFrame, keys: list[str]) -> DataFrame:

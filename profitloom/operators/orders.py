@@ -139,24 +139,22 @@ def recent(rows: DataFrame, as_of: dt.date, days: int | None) -> DataFrame:
     return rows.where(f"date >= {date_literal(as_of - dt.timedelta(days=days))}")
 
 
-def daily_sales(orders: DataFrame, **on_sale_date: str) -> DataFrame:
+def daily_sales(orders: DataFrame) -> DataFrame:
     """Revenue per day and shop, with sales on the order's day and refunds on their own.
 
-    Each keyword adds a sum of an order-level amount that stays on the day of the sale. Orders
-    without a channel belong to no shop and are left out.
+    Orders without a channel belong to no shop and are left out.
     """
     entries = orders.where("channel IS NOT NULL").selectExpr(
         "*", "explode(array_prepend(refund_events, NULL)) AS refund"
     )
-    amounts = {"before_refund": "before_refund", **on_sale_date}
     booked = entries.selectExpr(
         "coalesce(refund.refund_date, date) AS date",
         *SHOP,
         "IF(refund IS NULL, 1, 0) AS orders",
         "refund.amount AS refund_amount",
-        *(f"IF(refund IS NULL, {value}, NULL) AS {name}" for name, value in amounts.items()),
+        "IF(refund IS NULL, before_refund, NULL) AS before_refund",
     )
-    days = booked.groupBy(*SHOP_DAY).agg(*sums("orders"), *totals(*amounts, "refund_amount"))
+    days = booked.groupBy(*SHOP_DAY).agg(*sums("orders"), *totals("before_refund", "refund_amount"))
     return days.selectExpr("*", f"{amount('before_refund - refund_amount')} AS gross_revenue")
 
 

@@ -4,9 +4,9 @@
     net_revenue         = gross_revenue - fees
     gross_margin_amount = net_revenue - cost of goods - ad spend
 
-A refund gives back neither fees nor the cost of goods. Sales, costed order lines and ad spend
-are stacked and summed in one aggregation. That needs no join between them, and keeps the rows
-that have only one of the three.
+A refund gives back neither fees nor the cost of goods. Sales, fees, costed order lines and ad
+spend are stacked and summed in one aggregation. That needs no join between them, and keeps the
+rows that have only one of the four.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from profitloom.functions.columns import named, sums, totals
 from profitloom.functions.dates import date_literal, month_label
 from profitloom.functions.numbers import amount, extended, rounded_ratio, total
 from profitloom.operators.allocation import allocate
-from profitloom.operators.fees import if_settled
 from profitloom.operators.keyed import lookup, top_per_key
-from profitloom.operators.orders import SHOP, SHOP_DAY, daily_sales
+from profitloom.operators.orders import SHOP, SHOP_DAY
 
 MARGIN = ["gross_margin_amount", "gross_margin_pct"]
 MEASURES = [
@@ -57,28 +56,16 @@ def order_margins(orders: DataFrame) -> DataFrame:
     ).selectExpr("*", "margin_before_ads < 0 AS is_loss")
 
 
-def shop_sales(orders: DataFrame, **more: str) -> DataFrame:
-    """Orders and revenue after all refunds per shop. Each keyword adds another sum."""
-    amounts = {"gross_revenue": "net_revenue", **more}
+def shop_sales(orders: DataFrame) -> DataFrame:
+    """Orders and revenue after all refunds per shop."""
     return orders.where("channel IS NOT NULL").groupBy(*SHOP).agg(
-        *named(orders="count(*)", **{name: total(value) for name, value in amounts.items()})
+        *named(orders="count(*)", gross_revenue=total("net_revenue"))
     )
 
 
-def daily_sales_and_fees(orders_with_fees: DataFrame) -> DataFrame:
-    """Per day and shop. Only refunds move to their own day; fees stay with the sale."""
-    recorded = if_settled("before_refund")
-    return daily_sales(orders_with_fees, total_fee="total_fee", revenue_recorded=recorded)
-
-
-def lifetime_sales_and_fees(orders_with_fees: DataFrame) -> DataFrame:
-    """Per shop over all history. Here `revenue_recorded` is after refunds."""
-    recorded = if_settled("net_revenue")
-    return shop_sales(orders_with_fees, total_fee="total_fee", revenue_recorded=recorded)
-
-
 def pnl_after_ads(
     sales: DataFrame,
+    booked_fees: DataFrame,
     costed_lines: DataFrame,
     social: DataFrame,
     marketplace: DataFrame,
@@ -86,21 +73,30 @@ def pnl_after_ads(
 ) -> DataFrame:
     """Profit per shop, and per day if sales and spend have a `date`."""
     keys = SHOP_DAY if "date" in sales.columns else SHOP
-    return _profit(keys, costed_lines, sales, allocate(sales, social, marketplace, pins))
+    spend = allocate(sales, social, marketplace, pins)
+    return _profit(keys, booked_fees, costed_lines, sales, spend)
 
 
-def pnl_before_ads(sales: DataFrame, costed_lines: DataFrame, ad_days: DataFrame) -> DataFrame:
+def pnl_before_ads(
+    sales: DataFrame, booked_fees: DataFrame, costed_lines: DataFrame, ad_days: DataFrame
+) -> DataFrame:
     """Margin per shop without ads, with the social spend shown beside it as one total."""
-    shops = _profit(SHOP, costed_lines, sales.selectExpr("*", "0 AS ads_spend"))
+    shops = _profit(SHOP, booked_fees, costed_lines, sales.selectExpr("*", "0 AS ads_spend"))
     unallocated = ad_days.selectExpr(total("spend")).scalar()
     return shops.drop("revenue_recorded", "ads_spend").withColumn(
         "unallocated_ads_spend", unallocated
     )
 
 
-def _profit(keys: list[str], costed_lines: DataFrame, *entries: DataFrame) -> DataFrame:
-    stacked = costed_lines.where("channel IS NOT NULL")
-    for more in entries:
+def _profit(
+    keys: list[str], booked_fees: DataFrame, costed_lines: DataFrame, *entries: DataFrame
+) -> DataFrame:
+    """Fees stay on the sale's day, as does `revenue_recorded`: by day it is before refunds."""
+    revenue = "before_refund" if "date" in keys else "net_revenue"
+    stacked = booked_fees.selectExpr(
+        *keys, "amount AS total_fee", f"IF(is_first, {revenue}, 0) AS revenue_recorded"
+    )
+    for more in (costed_lines.where("channel IS NOT NULL"), *entries):
         stacked = stacked.unionByName(more, allowMissingColumns=True)
     rows = stacked.groupBy(*keys).agg(
         *named(orders="coalesce(sum(orders), 0)"),

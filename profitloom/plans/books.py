@@ -128,6 +128,7 @@ class Books:
         """Keep the tables that a profit report reads more than once, and `also` some others."""
         return self.keeping(
             "variant_costs",
+            "booked_fees",
             *also,
             orders=orders.PROFIT_COLUMNS,
             routed_charges=[*ledger.FEE_KEY, "fee_name", "amount"],
@@ -141,7 +142,7 @@ class Books:
         """Keep the tables that the daily, lifetime and product reports read more than once."""
         return self.keeping(
             *("costs", "variant_costs", "baskets", "recipes", "combo_names", "combo_transfers"),
-            *("routed_charges", "daily_sales", "lifetime_sales", "ad_days", "marketplace_days"),
+            *("routed_charges", "booked_fees", "daily_sales", "ad_days", "marketplace_days"),
             orders=[*orders.PROFIT_COLUMNS, "prices", "titles", "item_revenue", "discount"],
         )
 
@@ -228,6 +229,10 @@ class Books:
     def orders_with_fees(self) -> DataFrame:
         return fees.with_fees(self.orders, self.fee_totals)
 
+    @derived
+    def booked_fees(self) -> DataFrame:
+        return fees.booked_fees(self.orders, self.named_fee_totals)
+
     # Ads
 
     @derived
@@ -270,30 +275,30 @@ class Books:
 
     @derived
     def daily_sales(self) -> DataFrame:
-        return pnl.daily_sales_and_fees(self.orders_with_fees)
+        return orders.daily_sales(self.orders)
 
     @derived
     def daily_pnl(self) -> DataFrame:
         spend = self.social_days, self.marketplace_days, self.settings.pinned_pages
-        return pnl.pnl_after_ads(self.daily_sales, self.costed_lines, *spend)
+        return pnl.pnl_after_ads(self.daily_sales, self.booked_fees, self.costed_lines, *spend)
 
     @derived
     def lifetime_sales(self) -> DataFrame:
-        return pnl.lifetime_sales_and_fees(self.orders_with_fees)
+        return pnl.shop_sales(self.orders)
 
     @derived
     def lifetime_pnl(self) -> DataFrame:
         spend = self.social_totals, self.marketplace_totals, self.settings.pinned_pages
-        shops = pnl.pnl_after_ads(self.lifetime_sales, self.costed_lines, *spend)
+        shops = pnl.pnl_after_ads(self.lifetime_sales, self.booked_fees, self.costed_lines, *spend)
         return shops.selectExpr("*", "gross_margin_amount AS net_profit_after_ads")
 
     @derived
     def lifetime_fee_mix(self) -> DataFrame:
-        return fees.fee_mix(self.orders, self.named_fee_totals, orders.SHOP)
+        return fees.fee_mix(self.booked_fees, orders.SHOP)
 
     @derived
     def daily_fee_mix(self) -> DataFrame:
-        return fees.fee_mix(self.orders, self.named_fee_totals, orders.SHOP_DAY)
+        return fees.fee_mix(self.booked_fees, orders.SHOP_DAY)
 
     @derived
     def baskets(self) -> DataFrame:

@@ -50,6 +50,7 @@ def fee_match_rate(
     Publishes `fee_match_rate` and `join_key_samples`.
     """
     books = Books(spark, data_dir, settings)
+    books = books.keeping("fee_totals", current_orders=list(fees.JOIN_FIELDS))
     return Output(spark, out_dir).publish(
         fee_match_rate=fees.match_rates(books.fee_totals, books.current_orders),
         join_key_samples=fees.key_samples(books.fee_totals, books.current_orders, KEY_SAMPLE_SIZE),

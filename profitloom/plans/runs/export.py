@@ -18,7 +18,7 @@ from profitloom.functions.text import literal
 from profitloom.operators.ad_rules import ad_and_adset_violations
 from profitloom.operators.fees import match_rates
 from profitloom.operators.marketplace_ads import missing_days
-from profitloom.operators.orders import PROFIT_COLUMNS, SHOP_DAY
+from profitloom.operators.orders import PROFIT_COLUMNS
 from profitloom.operators.social_ads import hierarchy_totals
 from profitloom.plans.ads.marketplace import REPORTS_END, REPORTS_START
 from profitloom.plans.books import Books
@@ -46,9 +46,6 @@ _ORDER_COLUMNS = [
     *PROFIT_COLUMNS, "prices", "titles", "created_on", "cancelled_on", "status", "financial_status",
     "refunds", "item_revenue", "discount", "refund_value", "shipping_fee",
 ]
-_SALES_COLUMNS = [
-    *SHOP_DAY, "before_refund", "net_revenue", "refund_events", "total_fee", "has_fee_data",
-]
 _FAILURES = (InputError, PySparkException, Py4JJavaError)
 
 # These say nothing about the data. Running again helps; publishing zero spend would mislead.
@@ -155,7 +152,7 @@ def _load(books: Books) -> tuple[Books, dict[str, str]]:
 
     def essential() -> Books:
         whole = ("variant_costs", "costs", "baskets", "recipes", "combo_names", "routed_charges")
-        return books.keeping(*whole, orders=_ORDER_COLUMNS, orders_with_fees=_SALES_COLUMNS)
+        return books.keeping(*whole, "booked_fees", orders=_ORDER_COLUMNS)
 
     kept, *tables = concurrently(
         spark, essential, *(partial(optional, *pair) for pair in OPTIONAL_INPUTS.items())

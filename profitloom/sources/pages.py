@@ -123,7 +123,8 @@ def page_records(pages: DataFrame, *endpoints: str) -> DataFrame:
         """posexplode(transform(records, (record, n) ->
             struct(record AS marked, get(whole_records, n) AS whole))) AS (pos, item)""",
     )
-    unquoted = f"""regexp_replace(item.marked, '"{_BARE}([^"]*+)"', '$1')"""
+    unquoted = f"""IF(contains(item.marked, '{_BARE}'),
+        regexp_replace(item.marked, '"{_BARE}([^"]*+)"', '$1'), item.marked)"""
     return listed.where("item.marked IS NOT NULL").selectExpr(
         "* EXCEPT (item)",
         f"coalesce(item.whole, {unquoted}) AS json",

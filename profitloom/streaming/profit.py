@@ -29,7 +29,7 @@ from profitloom.streaming.runner import (
     separate,
 )
 
-_FIXED = ("variant_costs", "fee_totals", "marketplace_days")
+_FIXED = ("variant_costs", "named_fee_totals", "marketplace_days")
 
 
 def stream_daily_pnl(
@@ -94,9 +94,9 @@ def narrowed_to(orders: DataFrame, books: Books) -> Books:
 
     While the orders are few, their keys filter the scans, and the ledger is never shuffled.
     """
-    sold = order_lines(orders).select("variant_id")
+    keys, sold = order_keys(orders), order_lines(orders).select("variant_id")
     return books.using(
-        fee_totals=with_keys_in(books.fee_totals, materialize(order_keys(orders)), FEE_KEY),
+        named_fee_totals=with_keys_in(books.named_fee_totals, materialize(keys), FEE_KEY),
         variant_costs=with_keys_in(books.variant_costs, materialize(sold), ["variant_id"]),
     )
 

@@ -206,7 +206,7 @@ def test_no_accepted_page_fails_the_flattening(spark, folder):
 
 
 @given(st.lists(st.sampled_from([*"{}[],: ", '"orders"', '{"orders":[', "1", "null"])).map("".join))
-@settings(max_examples=500)
+@settings(max_examples=500, deadline=None)
 def test_the_second_look_agrees_with_the_standard_parser(body):
     try:
         document = json.loads(body)

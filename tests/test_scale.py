@@ -133,12 +133,12 @@ def test_a_channel_with_most_pages_is_split_and_its_spend_conserved(spark):
 
 def test_a_batch_of_one_order_does_not_shuffle_the_ledger(spark, small_shop):
     ledger = spark.range(200_000).selectExpr(
-        "'name' AS join_field", "concat('M', id) AS join_key", "id AS total_fee"
+        "'name' AS join_field", "concat('M', id) AS join_key", "'' AS fee_name", "id AS amount"
     )
-    books = Books(spark, small_shop.path, fee_totals=materialize(ledger))
+    books = Books(spark, small_shop.path, named_fee_totals=materialize(ledger))
     one = materialize(books.orders.where("order_id = 1"))
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
-        matched = fees.with_fees(one, narrowed_to(one, books).fee_totals)
+        matched = narrowed_to(one, books).using(orders=one).booked_fees
         plan = final_plan(matched)
-    assert matched.first().total_fee == 1
+    assert matched.first().amount == 1
     assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(?:(?!.*Exchange).*\n)*?.*FileScan", plan)
