@@ -15,7 +15,8 @@ MENU_LINK_SHARE = 0.6
 ARTICLE_SHARE = 0.7
 
 _PROSE = re.compile(r"(?:p|h\d|li|ul|ol|dl|pre|blockquote)\b")
-_TITLE = re.compile(r"h1\b")
+_TITLE, _HEADING = re.compile(r"h1\b"), re.compile(r"h\d\b")
+_NEVER_WRAPS = re.compile(r"^(?:aside|footer|nav)\b|^(?!article|main).*(?:comment|related|replies)")
 
 
 def article_blocks(pattern: Term) -> list[int]:
@@ -48,12 +49,14 @@ def _outside_furniture(term: Term, page_weight: float, in_main: bool = False) ->
         if not child.token.endswith(FURNITURE) or _wraps_article(child, page_weight):
             yield from _outside_furniture(child, page_weight, in_main or child.token.endswith(MAIN))
         elif in_main and "header" in child.token:
-            yield from (slot for title in _titles(child) for slot in title.slots())
+            yield from (slot for heading in _headings(child) for slot in heading.slots())
 
 
 def _wraps_article(term: Term, page_weight: float) -> bool:
-    """A form or a `sidebar-layout` around the title and most of the text is not furniture."""
-    holds_title = any(_TITLE.match(token) or token.startswith("main") for token in term.inside)
+    """A form or a `sidebar-layout` around the article and most of the text is not furniture."""
+    if _NEVER_WRAPS.search(term.token):
+        return False
+    holds_title = any(_TITLE.match(token) or token.endswith(MAIN) for token in term.inside)
     holds_prose = any(re.match(r"p\b", token) for token in term.inside)
     return holds_title and holds_prose and 2 * sum(map(_weight, term.slots())) > page_weight
 
@@ -76,8 +79,8 @@ def _densest(term: Term, kept: set[Term]) -> list[Term]:
     return [term]
 
 
-def _titles(term: Term) -> list[Term]:
-    return [term] if _TITLE.match(term.token) else [t for c in term.body for t in _titles(c)]
+def _headings(term: Term) -> list[Term]:
+    return [term] if _HEADING.match(term.token) else [h for t in term.body for h in _headings(t)]
 
 
 def _weight(slot: Term) -> float:

@@ -91,6 +91,14 @@ def test_furniture_goes_and_all_of_the_article_stays(spark):
     ]
 
 
+def test_a_layout_class_does_not_hide_the_article_and_long_comments_do_not_win(spark):
+    story, reply = "Long enough to be most of the page.", "Me too! " * 99
+    article = f"<article><h2 class=section-header>Part</h2><p>{story}</article>"
+    wrapped = f"<div class=content-sidebar-wrap>{article}<div class=sidebar>Links</div></div>"
+    discussed = f"{article}<section id=comments><h1>Replies</h1><article><p>{reply}</section>"
+    assert texts_of(one_host(spark, [wrapped, discussed])) == [f"Part\n{story}"] * 2
+
+
 def test_generated_pages(spark, test_data):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
