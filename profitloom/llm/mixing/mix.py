@@ -21,6 +21,8 @@ MAX_SOURCES = 1_000_000
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
+_PLAN = pa.schema({"source": "string", "source_no": "i8", "source_size": "i8", "target": "f8"})
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -104,8 +106,7 @@ def mix_sources(
     targets = capped_targets(sizes, shares, budget, max_epochs)
 
     plan = spark.createDataFrame(
-        list(zip(sources, range(len(sources)), sizes, targets)),
-        "source string, source_no long, source_size long, target double",
+        pa.table([sources, range(len(sources)), sizes, targets], schema=_PLAN)
     )
     documents = lookup(sized, F.broadcast(plan), "source", "inner", match_nulls=True)
     wanted = np.rint(targets).astype(np.int64)

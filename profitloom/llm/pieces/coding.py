@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from profitloom.llm.frames import id_and_text
 from profitloom.llm.pieces.model import parse_model
 from profitloom.llm.pieces.transducer import compile_model
-from profitloom.llm.tasks import Batches, Columns, map_batches, slices
+from profitloom.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches, slices
 
-SLICE_BYTES = 2 << 20
 SLICE_IDS = 1 << 20
 
 

@@ -39,6 +39,7 @@ def map_batches(
         for columns in work(batch for batch in batches if batch.num_rows):
             arrays = [pa.array(c, kind) for c, kind in zip(columns, arrow.types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, result)
 
