@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from profitloom.llm.arrays import list_array, offsets_of, scramble
 from profitloom.llm.frames import shuffle_partitions
 from profitloom.llm.tasks import Batches, Columns, map_batches, slices, whole_groups
-from profitloom.llm.toxicity.kneser_ney import RARE, STEM, VOCABULARY, split_words
+from profitloom.llm.toxicity.kneser_ney import RARE, STEM, STEMS, VOCABULARY, split_words
+from profitloom.sinks.scratch import materialize
 
 # A bigram gets an estimate of its own once it occurs this often, and once per so much of the
 # corpus. A word takes two bytes at least, so no more than a million bigrams can.
@@ -24,6 +26,7 @@ SLICE_BYTES = 4 << 20
 SHARD_BYTES = 8 << 20
 
 _GROUP_BITS = 4
+_BLOCK_CELLS = 1 << 13
 
 
 def count_bigrams(texts: DataFrame) -> DataFrame:
@@ -34,13 +37,14 @@ def count_bigrams(texts: DataFrame) -> DataFrame:
     hash, so a frequent word or pair makes no shard larger.
     """
     size = texts.agg(F.sum(F.octet_length("text") + 3)).first()[0] or 0
-    shards = max(shuffle_partitions(texts.sparkSession), size // SHARD_BYTES)
+    tasks = shuffle_partitions(texts.sparkSession)
+    shards = max(tasks, size // SHARD_BYTES)
     listed_from = max(LISTED_FROM_COUNT, size * LISTED_FROM_SHARE)
     parcels = map_batches(
-        texts, partial(_count_slices, shards), "shard long, keys array<long>, counts array<int>"
+        texts, partial(_count_slices, shards), "shard int, keys array<long>, counts array<int>"
     )
     totals = map_batches(
-        parcels.repartition("shard").sortWithinPartitions("shard"),
+        parcels.repartitionById(tasks, "shard").sortWithinPartitions("shard"),
         partial(_sum_shards, listed_from),
         "key long, count long",
     )
@@ -51,6 +55,35 @@ def count_bigrams(texts: DataFrame) -> DataFrame:
     )
 
 
+def gather_counts(counts: DataFrame, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The listed bigrams, and a row for each group in the layout that `ModelPair` is built from.
+
+    Words and stems travel as compressed blocks, of which there is a fixed number.
+    """
+    counts = materialize(counts).withColumn("cell", F.col("gram") - RARE * VOCABULARY)
+    frequent = counts.where("cell < 0").drop("cell").toArrow()
+    listed, places = np.unique(frequent["gram"].to_numpy(), return_inverse=True)
+    table = np.zeros((groups, VOCABULARY + STEMS + len(listed)), np.float32)
+    table[frequent["group"].to_numpy(), VOCABULARY + STEMS + places] = frequent["count"].to_numpy()
+
+    cells = counts.where("cell >= 0").selectExpr(
+        "group", f"cell - cell % {_BLOCK_CELLS} AS first", f"cell % {_BLOCK_CELLS}", "count"
+    )
+    cells = cells.repartition("group", "first").sortWithinPartitions("group", "first")
+    blocks = map_batches(cells, _pack_blocks, "group int, first long, block binary")
+    for group, first, block in blocks.collect():
+        table[group, first : first + _BLOCK_CELLS] = np.frombuffer(zlib.decompress(block), "<f4")
+    return listed, table
+
+
+def _pack_blocks(batches: Batches) -> Iterator[Columns]:
+    for batch, offsets in whole_groups(batches, ["group", "first"]):
+        group, first, places, counts = (column.to_numpy() for column in batch.columns)
+        for start, end in pairwise(offsets):
+            block = np.bincount(places[start:end], counts[start:end], _BLOCK_CELLS).astype("<f4")
+            yield [group[start]], [first[start]], [zlib.compress(block)]
+
+
 def _count_slices(shards: int, batches: Batches) -> Iterator[Columns]:
     for batch in slices(batches, "text", SLICE_BYTES):
         grams, stems, offsets = split_words(batch["text"])

@@ -84,21 +84,10 @@ class ModelPair:
         vars(self).update(pickle.loads(zlib.decompress(state)))
 
     @classmethod
-    def from_counts(cls, grams: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> ModelPair:
-        """Smooth counts of bigrams by class. Those with the context `RARE` go to the backoff."""
-
-        def by_class(rows: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
-            cells = np.bincount(places + size * toxic[rows], counts[rows], 2 * size)
-            return cells.astype(np.float32).reshape(2, size)
-
-        def under(context: int, size: int) -> np.ndarray:
-            rows = grams // VOCABULARY == context
-            return by_class(rows, grams[rows] % VOCABULARY, size)
-
-        is_listed = grams < RARE * VOCABULARY
-        listed, places = np.unique(grams[is_listed], return_inverse=True)
+    def from_counts(cls, listed: np.ndarray, counts: np.ndarray) -> ModelPair:
+        """Smooth each class's counts: rare bigrams by word, then stems, then `listed` bigrams."""
+        unlisted, stem_counts, own = np.split(counts, [VOCABULARY, VOCABULARY + STEMS], axis=1)
         contexts, words = np.divmod(listed, VOCABULARY)
-        own, unlisted = by_class(is_listed, places, len(listed)), under(RARE, VOCABULARY)
         lower, shared = _smooth(unlisted + _per_word(words, own > 0))
 
         # Each use of a word is the context of exactly one bigram.
@@ -107,7 +96,6 @@ class ModelPair:
         backoff = np.maximum(1 - _per_word(contexts, kept), DISCOUNT / uses)
         parts = (kept + backoff[:, contexts] * lower[:, words], backoff, lower)
 
-        stem_counts = under(STEM, STEMS)
         stems, _ = _smooth(stem_counts)
         return cls(
             listed,

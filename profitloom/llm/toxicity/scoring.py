@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from profitloom.llm.frames import broadcast_if_small, id_and_text, text_of
 from profitloom.llm.tasks import SLICE_BYTES, Batches, Columns, array_function, map_batches, slices
-from profitloom.llm.toxicity.counting import count_bigrams
+from profitloom.llm.toxicity.counting import count_bigrams, gather_counts
 from profitloom.llm.toxicity.kneser_ney import ModelPair
 from profitloom.sinks.scratch import materialize
 
@@ -63,8 +63,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_share: float = 0.002)
     other folds. Copies of a text fall in one fold. Null labels and ids are left out, and an id
     labelled both ways is toxic. Without any label, nothing is rejected.
 
-    What reaches the application is a table of counts whose size is bounded by the hashed
-    vocabulary, and a histogram. A pair of models takes at most 28 MiB.
+    What reaches the application is a histogram and a table of counts, which the hashed vocabulary
+    bounds to 104 MiB. A pair of models takes at most 28 MiB.
     """
     spark = docs.sparkSession
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
@@ -72,12 +72,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_share: float = 0.002)
     texts = id_and_text(docs).join(broadcast_if_small(known), "doc_id").select(
         "text", (2 * F.pmod(F.xxhash64("text"), F.lit(FOLDS)) + F.col("toxic")).alias("group")
     )
-    counts = count_bigrams(texts).withColumn("count", F.col("count").cast("float")).toArrow()
-    grams, groups, amounts = (column.to_numpy() for column in counts.columns)
+    listed, counts = gather_counts(count_bigrams(texts), 2 * FOLDS)
 
     def models_without(fold: int | None) -> ModelPair:
-        used = groups // 2 != fold
-        return ModelPair.from_counts(grams[used], groups[used] % 2 == 1, amounts[used])
+        others = (own for other, own in enumerate(np.split(counts, FOLDS)) if other != fold)
+        return ModelPair.from_counts(listed, sum(others))
 
     by_fold = spark.sparkContext.broadcast([models_without(fold) for fold in range(FOLDS)])
     curve = _fit_curve(_held_out_histogram(texts, by_fold, toxic_share))

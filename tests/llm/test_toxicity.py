@@ -10,7 +10,7 @@ import pytest
 from profitloom.llm.queries import toxicity_scores
 from profitloom.llm.recipe import toxicity_scorer
 from profitloom.llm.tables import read_table
-from profitloom.llm.toxicity.counting import LISTED_FROM_COUNT, count_bigrams
+from profitloom.llm.toxicity.counting import LISTED_FROM_COUNT, count_bigrams, gather_counts
 from profitloom.llm.toxicity.kneser_ney import (
     RARE,
     STEM,
@@ -64,7 +64,7 @@ def test_counts_equal_those_of_one_pass(spark):
     assert {(*divmod(gram, VOCABULARY), group): n for gram, group, n in counted} == expected
 
 
-def test_ratios_equal_the_formula_worked_out_word_by_word():
+def test_ratios_equal_the_formula_worked_out_word_by_word(spark):
     seen = [steps(prose(n, 400, 100 + 50 * n)) for n in (0, 1)]
     pairs = [Counter(step[:2] for step in own) for own in seen]
     follows = [Counter(word for _, word in own) for own in pairs]
@@ -86,7 +86,8 @@ def test_ratios_equal_the_formula_worked_out_word_by_word():
 
     rows = [(v * VOCABULARY + w, kind, n) for kind in (0, 1) for (v, w), n in pairs[kind].items()]
     rows += [(STEM * VOCABULARY + s, kind, n) for kind in (0, 1) for s, n in stems[kind].items()]
-    models, text = ModelPair.from_counts(*map(np.array, zip(*rows))), prose(9, 200, 200)
+    counts = spark.createDataFrame(rows, "gram long, group byte, count long")
+    models, text = ModelPair.from_counts(*gather_counts(counts, 2)), prose(9, 200, 200)
     ratios = [probability(1, *step) / probability(0, *step) for step in steps(text)]
     expected = np.mean([math.log(0.5 + 0.5 * ratio) for ratio in ratios])
     assert models.log_ratios(pa.array([text]), 0.5)[0] == pytest.approx(expected, abs=1e-3)
