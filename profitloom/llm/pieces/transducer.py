@@ -31,6 +31,7 @@ class Transducer:
             " " in text.lstrip(" ") for text, _, kind in model.pieces if kind == NORMAL
         )
         self._silent = np.array([piece.kind == CONTROL for piece in model.pieces])
+        self._squeezed = np.array([model.squeezes_spaces and p.text == " " for p in model.pieces])
         self._surfaces = pa.array([*_surfaces(model, False), *_surfaces(model, True)], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -52,7 +53,8 @@ class Transducer:
         spoken = np.flatnonzero(~self._silent[ids])
         offsets = np.searchsorted(spoken, offsets_of(id_lists.value_lengths().to_numpy()))
         ids = ids[spoken]
-        ids[offsets[:-1][np.diff(offsets) > 0]] += len(self._silent)
+        written = offsets_of(~self._squeezed[ids])
+        ids[written[:-1] == np.repeat(written[offsets[:-1]], np.diff(offsets))] += len(self._silent)
         texts = pc.binary_join(list_array(self._surfaces.take(ids), offsets), b"")
         try:
             return texts.cast(pa.string())
@@ -123,7 +125,7 @@ def _trace_back(ends: np.ndarray, came_from: np.ndarray) -> np.ndarray:
 
 
 def _surfaces(model: PieceModel, opens_text: bool) -> list[bytes]:
-    """What each id decodes to. The first piece of a text loses the space that encoding added."""
+    """What each id decodes to. A piece that opens a text loses the space that encoding added."""
     added = " " if opens_text and (model.adds_prefix or model.squeezes_spaces) else ""
     return [
         bytes([int(text[1:-1], 16)]) if kind == BYTE

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
@@ -38,6 +38,7 @@ def both(request):
 
 @settings(deadline=None)
 @given(st.lists(TEXTS, min_size=1, max_size=8))
+@example(["▁:", "▁▁ a"])
 def test_any_text_is_coded_as_the_library_does(both, texts):
     transducer, library = both
     ids = transducer.encode(pa.array(texts))
