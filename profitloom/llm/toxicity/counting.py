@@ -17,16 +17,15 @@ from profitloom.llm.tasks import Batches, Columns, map_batches, slices, whole_gr
 from profitloom.llm.toxicity.kneser_ney import RARE, STEM, STEMS, VOCABULARY, split_words
 from profitloom.sinks.scratch import materialize
 
-# A bigram gets an estimate of its own once it occurs this often, and once per so much of the
-# corpus. A word takes two bytes at least, so no more than a million bigrams can.
+# A bigram gets an estimate of its own once it occurs this often, in a corpus of any size.
 LISTED_FROM_COUNT = 32
-LISTED_FROM_SHARE = 2**-21
 
 SLICE_BYTES = 4 << 20
 SHARD_BYTES = 8 << 20
 
 _GROUP_BITS = 4
 _BLOCK_CELLS = 1 << 13
+_IS_LISTED = f"gram < {RARE * VOCABULARY}"
 
 
 def count_bigrams(texts: DataFrame) -> DataFrame:
@@ -39,41 +38,53 @@ def count_bigrams(texts: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text") + 3)).first()[0] or 0
     tasks = shuffle_partitions(texts.sparkSession)
     shards = max(tasks, size // SHARD_BYTES)
-    listed_from = max(LISTED_FROM_COUNT, size * LISTED_FROM_SHARE)
     parcels = map_batches(
         texts, partial(_count_slices, shards), "shard int, keys array<long>, counts array<int>"
     )
     totals = map_batches(
         parcels.repartitionById(tasks, "shard").sortWithinPartitions("shard"),
-        partial(_sum_shards, listed_from),
+        _sum_shards,
         "key long, count long",
     )
-    return totals.groupBy("key").agg(F.sum("count").alias("count")).select(
+    counts = totals.groupBy("key").agg(F.sum("count").alias("count")).select(
         F.shiftright("key", _GROUP_BITS).alias("gram"),
         (F.col("key") % (1 << _GROUP_BITS)).cast("byte").alias("group"),
         "count",
     )
+    return materialize(counts)
 
 
-def gather_counts(counts: DataFrame, groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """The listed bigrams, and a row for each group in the layout that `ModelPair` is built from.
+def split_counts(counts: DataFrame, most_listed: int) -> tuple[DataFrame, DataFrame | None]:
+    """The counts with at most `most_listed` listed bigrams, the commonest, and any others."""
+    totals = counts.where(_IS_LISTED).groupBy("gram").agg(F.sum("count").alias("total"))
+    listed, occurrences = totals.agg(F.count("*"), F.sum("total")).first()
+    if listed <= most_listed:
+        return counts, None
+    uncommon = totals.where(F.col("total") <= occurrences / most_listed).select("gram")
+    return counts.join(uncommon, "gram", "left_anti"), materialize(counts.join(uncommon, "gram"))
 
-    Words and stems travel as compressed blocks, of which there is a fixed number.
-    """
-    counts = materialize(counts).withColumn("cell", F.col("gram") - RARE * VOCABULARY)
-    frequent = counts.where("cell < 0").drop("cell").toArrow()
-    listed, places = np.unique(frequent["gram"].to_numpy(), return_inverse=True)
+
+def gather_counts(counts: DataFrame, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The listed bigrams, and a row for each group in the layout that `estimate` takes."""
+    by_group = (F.expr(f"float(sum(if(group = {group}, count, 0)))") for group in range(groups))
+    frequent = counts.where(_IS_LISTED).groupBy("gram").agg(*by_group).toArrow().sort_by("gram")
+    listed, *own = (column.to_numpy() for column in frequent.columns)
     table = np.zeros((groups, VOCABULARY + STEMS + len(listed)), np.float32)
-    table[frequent["group"].to_numpy(), VOCABULARY + STEMS + places] = frequent["count"].to_numpy()
+    table[:, VOCABULARY + STEMS :] = own
+    cells = counts.where(f"NOT {_IS_LISTED}").withColumn("cell", F.col("gram") - RARE * VOCABULARY)
+    return listed, gather_cells(cells, table)
+
 
-    cells = counts.where("cell >= 0").selectExpr(
+def gather_cells(cells: DataFrame, table: np.ndarray) -> np.ndarray:
+    """Fill `table[group, cell]` with `count`. The cells travel as a bounded number of blocks."""
+    cells = cells.selectExpr(
         "group", f"cell - cell % {_BLOCK_CELLS} AS first", f"cell % {_BLOCK_CELLS}", "count"
     )
     cells = cells.repartition("group", "first").sortWithinPartitions("group", "first")
     blocks = map_batches(cells, _pack_blocks, "group int, first long, block binary")
     for group, first, block in blocks.collect():
         table[group, first : first + _BLOCK_CELLS] = np.frombuffer(zlib.decompress(block), "<f4")
-    return listed, table
+    return table
 
 
 def _pack_blocks(batches: Batches) -> Iterator[Columns]:
@@ -98,14 +109,15 @@ def _count_slices(shards: int, batches: Batches) -> Iterator[Columns]:
         yield np.flatnonzero(sizes), *parcels
 
 
-def _sum_shards(listed_from: float, batches: Batches) -> Iterator[Columns]:
+def _sum_shards(batches: Batches) -> Iterator[Columns]:
     for batch, offsets in whole_groups(batches, ["shard"]):
         for first, last in pairwise(offsets):
             shard = batch[first:last]
             keys, counts = _summed(shard["keys"].flatten(), shard["counts"].flatten())
             _, gram = np.unique(keys >> _GROUP_BITS, return_inverse=True)
             per_context = VOCABULARY << _GROUP_BITS
-            rare = (np.bincount(gram, counts)[gram] < listed_from) & (keys < STEM * per_context)
+            rare = np.bincount(gram, counts)[gram] < LISTED_FROM_COUNT
+            rare &= keys < STEM * per_context
             yield _summed(np.where(rare, RARE * per_context + keys % per_context, keys), counts)
 
 

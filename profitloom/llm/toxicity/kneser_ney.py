@@ -6,8 +6,8 @@
 P(w) is shared: it is made of the counts that were discounted in either class. So a rare or new word
 is evidence for neither, except as far as one class leans more on words that start like it.
 
-Words and stems are hashed to a fixed number of ids. Each has an estimate, and the models' size does
-not depend on the corpus.
+Words and stems are hashed to a fixed number of ids, each with an estimate. The listed bigrams grow
+with the corpus.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import pickle
 import string
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -44,6 +45,12 @@ class Words(NamedTuple):
     stems: np.ndarray
     offsets: np.ndarray
 
+    @property
+    def weights(self) -> np.ndarray:
+        """What one word counts for in each text's mean; 0 in a text without words."""
+        lengths = np.diff(self.offsets)
+        return (lengths > 1) / lengths
+
 
 def split_words(texts: pa.Array) -> Words:
     """Case is ignored, and punctuation parts words just as white space does."""
@@ -66,7 +73,8 @@ def split_words(texts: pa.Array) -> Words:
 class ModelPair:
     """The two models in backoff form. A ratio is the log of the toxic over the ordinary value.
 
-    `shared_parts` and `leanings` have a row for each class, the ordinary one first.
+    `shared_parts` and `leanings` have a row for each class, the ordinary one first. Only the listed
+    bigrams that are broadcast are held here.
     """
 
     listed: np.ndarray
@@ -83,45 +91,78 @@ class ModelPair:
     def __setstate__(self, state: bytes) -> None:
         vars(self).update(pickle.loads(zlib.decompress(state)))
 
-    @classmethod
-    def from_counts(cls, listed: np.ndarray, counts: np.ndarray) -> ModelPair:
-        """Smooth each class's counts: rare bigrams by word, then stems, then `listed` bigrams."""
-        unlisted, stem_counts, own = np.split(counts, [VOCABULARY, VOCABULARY + STEMS], axis=1)
-        contexts, words = np.divmod(listed, VOCABULARY)
-        lower, shared = _smooth(unlisted + _per_word(words, own > 0))
-
-        # Each use of a word is the context of exactly one bigram.
-        uses = np.maximum(unlisted + _per_word(words, own), 1)
-        kept = np.maximum(own - DISCOUNT, 0) / uses[:, contexts]
-        backoff = np.maximum(1 - _per_word(contexts, kept), DISCOUNT / uses)
-        parts = (kept + backoff[:, contexts] * lower[:, words], backoff, lower)
-
-        stems, _ = _smooth(stem_counts)
-        return cls(
-            listed,
-            *(np.log(part[1] / part[0]).astype(np.float16) for part in parts),
-            (shared / lower).astype(np.float16),
-            stems / np.average(stems, axis=0, weights=stem_counts.sum(axis=1) + 1),
-        )
-
     def log_ratios(self, texts: pa.Array, toxic_share: float) -> np.ndarray:
-        """Each text's toxic minus ordinary log-likelihood per word; 0 if it has no words.
+        """Each text's toxic minus ordinary log-likelihood per word; 0 if it has no words."""
+        words = split_words(texts)
+        totals = np.add.reduceat(self.terms(words, toxic_share)[0], words.offsets[:-1])
+        return np.where(words.weights, totals * words.weights, 0.0)
+
+    def terms(self, text: Words, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's toxic minus ordinary log-likelihood, and whether its bigram is held here.
 
         Toxic text is mostly ordinary words, so its likelihood takes each word from the toxic model
         with probability `toxic_share`, and from the ordinary model otherwise.
         """
-        grams, stems, offsets = split_words(texts)
-        contexts, words = np.divmod(grams, VOCABULARY)
+        contexts, words = np.divmod(text.grams, VOCABULARY)
         shared = self.shared_parts.take(words, axis=1).astype(np.float32)
-        ordinary, toxic = 1 - shared + shared * self.leanings.take(stems, axis=1)
+        ordinary, toxic = 1 - shared + shared * self.leanings.take(text.stems, axis=1)
         ratio = np.add(self.backoff_ratio[contexts], self.word_ratio[words], dtype=np.float64)
         ratio = np.exp(ratio) * toxic / ordinary
-        places = np.searchsorted(self.listed, grams)
-        found = np.flatnonzero(np.append(self.listed, -1)[places] == grams)
-        ratio[found] = np.exp(self.listed_ratio[places[found]], dtype=np.float64)
-        totals = np.add.reduceat(np.log1p(toxic_share * (ratio - 1)), offsets[:-1])
-        lengths = np.diff(offsets)
-        return np.where(lengths > 1, totals / lengths, 0.0)
+        places = np.searchsorted(self.listed, text.grams)
+        held = places < len(self.listed)
+        held[held] = self.listed[places[held]] == text.grams[held]
+        ratio[held] = np.exp(self.listed_ratio[places[held]], dtype=np.float64)
+        return np.log1p(toxic_share * (ratio - 1)), held
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """Per class and word: its `uses` and `backoff` weight as a context, and P(w | class)."""
+
+    uses: np.ndarray
+    backoff: np.ndarray
+    lower: np.ndarray
+
+    def listed_ratios(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The ratio of each bigram, from a row of its counts for each class."""
+        contexts, words = np.divmod(grams, VOCABULARY)
+        kept = np.maximum(counts - DISCOUNT, 0) / self.uses[:, contexts]
+        return _log_ratio(kept + self.backoff[:, contexts] * self.lower[:, words])
+
+
+def estimate(
+    listed: np.ndarray, counts: np.ndarray, elsewhere: Sequence[np.ndarray | int] = (0, 0, 0)
+) -> tuple[ModelPair, Smoothing]:
+    """Smooth each class's counts: rare bigrams by word, then stems, then `listed` bigrams.
+
+    `elsewhere` sums up further listed bigrams per class and word: how many end in it, how often
+    they occur, and the discounted count of those that start with it.
+    """
+    unlisted, stem_counts, own = np.split(counts, [VOCABULARY, VOCABULARY + STEMS], axis=1)
+    contexts, words = np.divmod(listed, VOCABULARY)
+    continuations, occurrences, kept = elsewhere
+    lower, shared = _smooth(unlisted + _per_word(words, own > 0) + continuations)
+
+    # Each use of a word is the context of exactly one bigram.
+    uses = np.maximum(unlisted + _per_word(words, own) + occurrences, 1)
+    backoff = uses - _per_word(contexts, np.maximum(own - DISCOUNT, 0)) - kept
+    backoff = np.maximum(backoff, DISCOUNT) / uses
+    smoothing = Smoothing(uses, backoff, lower)
+
+    stems, _ = _smooth(stem_counts)
+    pair = ModelPair(
+        listed,
+        smoothing.listed_ratios(listed, own),
+        _log_ratio(backoff),
+        _log_ratio(lower),
+        (shared / lower).astype(np.float16),
+        stems / np.average(stems, axis=0, weights=stem_counts.sum(axis=1) + 1),
+    )
+    return pair, smoothing
+
+
+def _log_ratio(by_class: np.ndarray) -> np.ndarray:
+    return np.log(by_class[1] / by_class[0]).astype(np.float16)
 
 
 def _per_word(words: np.ndarray, amounts: np.ndarray) -> np.ndarray:

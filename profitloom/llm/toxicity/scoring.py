@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.llm.frames import broadcast_if_small, id_and_text, text_of
-from profitloom.llm.tasks import SLICE_BYTES, Batches, Columns, array_function, map_batches, slices
-from profitloom.llm.toxicity.counting import count_bigrams, gather_counts
-from profitloom.llm.toxicity.kneser_ney import ModelPair
+from profitloom.llm.frames import broadcast_if_small, id_and_text
+from profitloom.llm.toxicity.counting import count_bigrams
+from profitloom.llm.toxicity.models import FoldCounts, Models
 from profitloom.sinks.scratch import materialize
 
 FOLDS = 4
+BROADCAST_BIGRAMS = 1 << 20
 
 # The intercept and slope that hold without labels, and how many documents that belief is worth.
 _PRIOR, _PRIOR_WEIGHT = np.array([-3.0, 3.0]), 0.5
@@ -28,82 +26,67 @@ class ToxicityScorer:
 
     A score depends on the whole text and on nothing else. A text without words, null included, has
     a ratio of 0 and a low score. Null ids and repeated rows pass through, an empty table gives no
-    rows, and no shuffle is needed.
+    rows, and nothing is shuffled as long as the models fit a broadcast.
     """
 
-    models: Broadcast[ModelPair]
-    toxic_share: float
+    models: Models
     intercept: float
     slope: float
 
     def scores(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `score`, `predicted` and the log-likelihood `ratio` per word."""
-        rated = docs.select("doc_id", self._ratio(docs.sparkSession).alias("ratio"))
-        score = self._score(F.col("ratio"))
-        predicted = (score >= 0.5).cast("int").alias("predicted")
-        return rated.select("doc_id", score.alias("score"), predicted, "ratio")
+        rated = self.models.rate(docs.select("doc_id", "text"), F.lit(0))
+        predicted = (self._score() >= 0.5).cast("int").alias("predicted")
+        return rated.select("doc.doc_id", self._score().alias("score"), predicted, "ratio")
 
     def without_toxic(self, docs: DataFrame, reject_from: float = 0.5) -> DataFrame:
         """The rows, with all their columns, that score below `reject_from`."""
-        return docs.where(self._score(self._ratio(docs.sparkSession)) < reject_from)
+        return self.models.rate(docs, F.lit(0)).where(self._score() < reject_from).select("doc.*")
 
-    def _ratio(self, spark: SparkSession) -> Column:
-        models, share = self.models, self.toxic_share
-        rate = array_function(spark, lambda texts: models.value.log_ratios(texts, share), "double")
-        return rate(text_of())
+    def _score(self) -> Column:
+        return 1 / (1 + F.exp(-self.intercept - self.slope * _evidence(self.models)))
 
-    def _score(self, ratio: Column) -> Column:
-        return 1 / (1 + F.exp(-self.intercept - self.slope * _evidence(ratio, self.toxic_share)))
 
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_share: float = 0.002) -> ToxicityScorer:
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    toxic_share: float = 0.002,
+    *,
+    broadcast_bigrams: int = BROADCAST_BIGRAMS,
+) -> ToxicityScorer:
     """Count on every document that has a row of `doc_id` and `toxic` (0 or 1) in `labels`.
 
     The curve is fitted to the ratios that each fold of those documents gets from the models of the
     other folds. Copies of a text fall in one fold. Null labels and ids are left out, and an id
     labelled both ways is toxic. Without any label, nothing is rejected.
 
-    What reaches the application is a histogram and a table of counts, which the hashed vocabulary
-    bounds to 104 MiB. A pair of models takes at most 28 MiB.
+    At most `broadcast_bigrams` bigrams are collected and broadcast. Any others are joined in, which
+    gives the same scores. By default the collected counts take at most 104 MiB, and the broadcast
+    part of a pair of models 30 MiB.
     """
-    spark = docs.sparkSession
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = materialize(known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic")))
     texts = id_and_text(docs).join(broadcast_if_small(known), "doc_id").select(
         "text", (2 * F.pmod(F.xxhash64("text"), F.lit(FOLDS)) + F.col("toxic")).alias("group")
     )
-    listed, counts = gather_counts(count_bigrams(texts), 2 * FOLDS)
-
-    def models_without(fold: int | None) -> ModelPair:
-        others = (own for other, own in enumerate(np.split(counts, FOLDS)) if other != fold)
-        return ModelPair.from_counts(listed, sum(others))
-
-    by_fold = spark.sparkContext.broadcast([models_without(fold) for fold in range(FOLDS)])
-    curve = _fit_curve(_held_out_histogram(texts, by_fold, toxic_share))
-    by_fold.destroy()
-    return ToxicityScorer(spark.sparkContext.broadcast(models_without(None)), toxic_share, *curve)
+    counts = FoldCounts(count_bigrams(texts), FOLDS, broadcast_bigrams)
+    others = [[other for other in range(FOLDS) if other != fold] for fold in range(FOLDS)]
+    by_fold = counts.models(others, toxic_share)
+    curve = _fit_curve(_held_out_histogram(texts, by_fold))
+    by_fold.pairs.destroy()
+    return ToxicityScorer(counts.models([range(FOLDS)], toxic_share), *curve)
 
 
-def _evidence(ratio: Column, toxic_share: float) -> Column:
+def _evidence(models: Models) -> Column:
     """Ratios span orders of magnitude, so the curve is fitted on a logarithmic scale."""
-    return F.asinh(ratio / toxic_share)
+    return F.asinh(F.col("ratio") / models.toxic_share)
 
 
-def _held_out_histogram(
-    texts: DataFrame, by_fold: Broadcast[list[ModelPair]], toxic_share: float
-) -> np.ndarray:
+def _held_out_histogram(texts: DataFrame, by_fold: Models) -> np.ndarray:
     """Rows of evidence, documents and toxic documents."""
-
-    def rate(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches, "text", FOLDS * SLICE_BYTES):
-            folds, toxic = np.divmod(batch["group"].to_numpy(), 2)
-            for fold in np.unique(folds):
-                own = batch["text"].filter(folds == fold)
-                yield by_fold.value[fold].log_ratios(own, toxic_share), toxic[folds == fold]
-
-    rated = map_batches(texts, rate, "ratio double, toxic long")
-    bins = rated.groupBy(F.round(_evidence(F.col("ratio"), toxic_share), 2))
-    return np.array(sorted(bins.agg(F.count("*"), F.sum("toxic")).collect())).reshape(-1, 3)
+    bins = by_fold.rate(texts, F.expr("group DIV 2")).groupBy(F.round(_evidence(by_fold), 2))
+    counted = bins.agg(F.count("*"), F.sum(F.col("doc.group") % 2))
+    return np.array(sorted(counted.collect())).reshape(-1, 3)
 
 
 def _fit_curve(histogram: np.ndarray) -> list[float]:

@@ -17,11 +17,11 @@ from profitloom.llm.toxicity.kneser_ney import (
     STEMS,
     UNSEEN_COUNT,
     VOCABULARY,
-    ModelPair,
+    estimate,
     split_words,
 )
 from profitloom.llm.toxicity.scoring import fit_toxicity
-from tests.llm.corpus import ODD_DOCUMENTS, prose, rows_in
+from tests.llm.corpus import ODD_DOCUMENTS, prose, rows_in, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
 # Insults that are made up for the test. The last one is made of two harmless words.
@@ -87,7 +87,7 @@ def test_ratios_equal_the_formula_worked_out_word_by_word(spark):
     rows = [(v * VOCABULARY + w, kind, n) for kind in (0, 1) for (v, w), n in pairs[kind].items()]
     rows += [(STEM * VOCABULARY + s, kind, n) for kind in (0, 1) for s, n in stems[kind].items()]
     counts = spark.createDataFrame(rows, "gram long, group byte, count long")
-    models, text = ModelPair.from_counts(*gather_counts(counts, 2)), prose(9, 200, 200)
+    models, text = estimate(*gather_counts(counts, 2))[0], prose(9, 200, 200)
     ratios = [probability(1, *step) / probability(0, *step) for step in steps(text)]
     expected = np.mean([math.log(0.5 + 0.5 * ratio) for ratio in ratios])
     assert models.log_ratios(pa.array([text]), 0.5)[0] == pytest.approx(expected, abs=1e-3)
@@ -114,6 +114,35 @@ def test_held_out_labels_are_never_learnt(remarks, scorer):
     assert rows_in(again.scores(remarks)) == rows_in(scorer.scores(remarks))
 
 
+def test_a_larger_corpus_lists_more_bigrams(spark):
+    def listed(texts):
+        rows = [(prose(n, 200, vocabulary=20 + n // 50), 0) for n in range(texts)]
+        counts = count_bigrams(spark.createDataFrame(rows, "text string, group long"))
+        return set(gather_counts(counts, 1)[0])
+
+    assert set() < listed(100) < listed(600)
+
+
+def test_bigrams_beyond_the_broadcast_are_joined_in_with_the_same_scores(spark):
+    rows = [
+        (n, prose(n, 150, 25) + " w1 w2" * 9 + " w3 w4" * (n % 5 == 0), int(n % 5 == 0))
+        for n in range(200)
+    ]
+    rows += rows[:9] + [(doc_id, text, None) for doc_id, text, _ in ODD_DOCUMENTS]
+    labels = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs = with_clashing_columns(labels)
+    whole, split = fit_toxicity(docs, labels), fit_toxicity(docs, labels, broadcast_bigrams=50)
+    assert whole.models.stored is None
+    held = [len(scorer.models.pairs.value[0].listed) for scorer in (whole, split)]
+    assert 0 < held[1] <= 50 < held[0] == held[1] + split.models.stored.count()
+
+    def scores(scorer):
+        return scorer.scores(docs).fillna(-1).orderBy("doc_id", "ratio").toPandas().to_numpy()
+
+    assert scores(split) == pytest.approx(scores(whole), rel=1e-9, abs=1e-15)
+    assert rows_in(split.without_toxic(docs, 0.2)) == rows_in(whole.without_toxic(docs, 0.2))
+
+
 def test_held_out_accuracy_on_generated_documents(spark, test_data):
     folder = str(test_data / "sf0.1")
     rows = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
