@@ -41,7 +41,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot. `law` names what the shards are certain to be level in."""
-    placed = assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
+    placed = assign_shards(read_table(spark, data_dir, "documents"), SHARDS, split_oversized=True)
     return placed.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot",
         "int(NULL) AS grown_shard", "tokens",

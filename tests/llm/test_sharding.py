@@ -37,6 +37,21 @@ def test_a_third_of_the_rows_being_copies(spark):
     assert own > 2 and max(others) / min(others) < 1.02
 
 
+def test_only_a_group_that_outweighs_a_shard_is_split(spark, out_dir):
+    rows = [(n, prose(n % 999, 10 + n % 9) if n % 3 else prose(0, 60)) for n in range(3000)]
+    docs = spark.createDataFrame(rows + [(None, prose(0, 60))] * 2, "doc_id long, text string")
+    placed = assign_shards(docs, 8, split_oversized=True)
+    found = placed.toPandas()
+    totals = found.assign(rows=1).groupby("shard")[["size", "tokens", "rows"]].sum()
+    assert ((totals / totals.mean() - 1).abs().max() < [0.01, 0.01, 0.05]).all()
+    assert all(sorted(s) == list(range(len(s))) for _, s in found.groupby("shard").slot)
+    assert sorted(found.groupby("text_crc32").shard.nunique())[-2:] == [1, 8]
+
+    write_shards(docs, out_dir, 8, split_oversized=True)
+    written = spark.read.parquet(out_dir)
+    assert rows_in(written, "doc_id", "shard") == rows_in(placed, "doc_id", "shard")
+
+
 def test_the_partitioning_does_not_matter(spark):
     rows = [(n, prose(n % 900, n % 30)) for n in range(1500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
