@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from profitloom.functions.columns import named, sums, totals
-from profitloom.operators.keyed import first_per_key, lookup
+from profitloom.operators.keyed import first_per_key, lookup, with_keys_in
 from profitloom.operators.orders import LINE_COLUMNS, order_lines
 
 UNTITLED = "(không tên)"
@@ -105,14 +105,16 @@ def _moves(fitting: DataFrame) -> DataFrame:
 def _fitting_combos(stocked: DataFrame, recipes: DataFrame, carried: tuple[str, ...]) -> DataFrame:
     """Per order, the `combos` that it holds enough of every component for, longest recipe first.
 
-    Quantities only fall as combos are made, so no other combo could come to fit later.
+    Quantities only fall as combos are made, so no other combo could come to fit later. Basket rows
+    of SKUs that are in no recipe are dropped before they are joined by order.
     """
+    components = with_keys_in(stocked, recipes.selectExpr("component_sku AS sku"), ["sku"])
     held = stocked.select("order_id", "sku", "lines_in_order")
     leads = lookup(held, _anchored_recipes(recipes, held), "sku", "inner")
     needed = leads.where("lines_in_order >= size(recipe)").selectExpr(
         "order_id", "combo_order", "size(recipe) AS components", "inline(recipe)"
     )
-    met = needed.join(stocked, ["order_id", "sku"]).where("quantity >= qty_per")
+    met = needed.join(components, ["order_id", "sku"]).where("quantity >= qty_per")
     combos = met.groupBy("order_id", "components", "combo_order", *carried).agg(
         *named(parts="collect_list(struct(sku, title, qty_per, quantity, revenue))")
     )

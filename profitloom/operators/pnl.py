@@ -134,18 +134,23 @@ def product_pnl(sold: DataFrame, costs: DataFrame, combo_names: DataFrame) -> Da
 
     Revenue is at list price. Discounts, refunds, fees and ads belong to whole orders or shops,
     so this table does not add up to the others.
+
+    Only combo entries look up a name, and costs are joined to the sums, so plain order lines meet
+    no other table.
     """
+    sold = sold.where("channel IS NOT NULL")
     names = combo_names.selectExpr("combo_sku AS sku", "combo_name")
-    details = costs.selectExpr("sku", "unit_cost").join(names, "sku", "full")
-    labelled = lookup(sold.where("channel IS NOT NULL"), details, "sku").selectExpr(
-        "*", "IF(kind = 'combo', coalesce(combo_name, concat('Combo ', sku)), title) AS product"
+    combos = lookup(sold.where("kind = 'combo'"), names, "sku").selectExpr(
+        *sold.columns, "coalesce(combo_name, concat('Combo ', sku)) AS product"
     )
+    labelled = sold.where("kind != 'combo'").selectExpr("*", "title AS product").union(combos)
     products = labelled.groupBy(*SHOP_DAY, "product", "sku").agg(
-        *sums("quantity", "revenue", "remainder", "fraction"),
-        *named(cogs=total(extended("unit_cost", "quantity"))),
+        *sums("quantity", "revenue", "remainder", "fraction")
     )
-    return products.where("quantity > 0").selectExpr(
-        "* EXCEPT (remainder, fraction)",
+    priced = lookup(products.where("quantity > 0"), costs.selectExpr("sku", "unit_cost"), "sku")
+    cogs = f"coalesce({extended('unit_cost', 'quantity')}, 0) AS cogs"
+    return priced.selectExpr("*", cogs).selectExpr(
+        "* EXCEPT (remainder, fraction, unit_cost)",
         "revenue - cogs AS gross_margin_amount",
         f"{_product_margin_pct()} AS gross_margin_pct",
     )
