@@ -39,12 +39,23 @@ def control_days(control_totals: DataFrame) -> DataFrame:
     )
 
 
-def counted_days(orders: DataFrame) -> DataFrame:
+def _in_control_period(rows: DataFrame, control: DataFrame, *dates: str) -> DataFrame:
+    """The rows with any of `dates` between the first and the last control day.
+
+    A report covers little of the history, so this spares reading the figures of most orders.
+    """
+    period = control.selectExpr("struct(min(date) AS since, max(date) AS until)").scalar()
+    inside = " OR ".join(f"({day} >= period.since AND {day} <= period.until)" for day in dates)
+    return rows.withColumn("period", period).where(inside).drop("period")
+
+
+def counted_days(orders: DataFrame, control: DataFrame) -> DataFrame:
     """Orders and revenue parts per day under every counting rule, numbered by `hypothesis`.
 
     Orders are first summed by the few things that any rule looks at, and only those sums are
-    repeated for each rule.
+    repeated for each rule. Days outside the control period are incomplete.
     """
+    orders = _in_control_period(orders, control, *DATE_RULES.values())
     traits = {f"{rule}_date": day for rule, day in DATE_RULES.items()} | CANCELLATION_POLICIES
     alike = orders.groupBy(*named(**traits)).agg(*named(orders="count(*)"), *totals(*COMPONENTS))
     days = ", ".join(f"IF({policy}, {rule}_date, NULL)" for policy, rule in COUNTING_RULES)
@@ -61,7 +72,7 @@ def score_order_counts(counted: DataFrame, control: DataFrame) -> DataFrame:
 
 def score_refund_formulas(orders: DataFrame, control: DataFrame) -> DataFrame:
     """How close each formula comes to the reported refunds, booked on the order's day."""
-    computed = orders.where(HAS_REFUNDS).selectExpr(
+    computed = _in_control_period(orders.where(HAS_REFUNDS), control, "date").selectExpr(
         "date",
         f"posexplode(array({', '.join(REFUND_FORMULAS.values())})) AS (hypothesis, computed)",
     )

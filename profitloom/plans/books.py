@@ -321,7 +321,7 @@ class Books:
 
     @derived
     def counted_days(self) -> DataFrame:
-        return reconciliation.counted_days(self.orders)
+        return reconciliation.counted_days(self.orders, self.control_days)
 
     @derived
     def order_count_scores(self) -> DataFrame:
