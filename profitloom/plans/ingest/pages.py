@@ -12,6 +12,7 @@ from profitloom.operators.social_ads import CPA, FIGURES, LABELS, typed_insights
 from profitloom.plans.books import Books
 from profitloom.session import concurrently
 from profitloom.sinks.output import Output
+from profitloom.sinks.scratch import materialize
 from profitloom.sources.pages import page_audit, page_insights, page_orders, rejected_pages
 
 LINE_COUNT = "coalesce(array_size(variant_ids), 0) AS line_count"
@@ -23,6 +24,11 @@ def quarantine_pages(books: Books, out: Output, *endpoints: str) -> None:
     out.keyed("rejected_pages", ["seq"]).upsert(rejected_pages(pages))
 
 
+def _with_pages_of(books: Books, endpoint: str) -> Books:
+    """Books with one endpoint's pages, validated once for both their records and the quarantine."""
+    return books.using(pages=materialize(books.pages.where(is_among("endpoint", [endpoint]))))
+
+
 def api_page_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whether each landed response is usable, and how many records it lists.
 
@@ -38,7 +44,7 @@ def orders_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Publishes `pulled_orders`, nested and beside their full JSON, and `rejected_pages`.
     """
-    books, out = Books(spark, data_dir), Output(spark, out_dir)
+    books, out = _with_pages_of(Books(spark, data_dir), "orders"), Output(spark, out_dir)
     pulled = page_orders(books.pages)
     stored, _ = concurrently(
         spark,
@@ -60,7 +66,7 @@ def ad_insights_scan(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Publishes `pulled_ad_days`, with the raw actions and the source's own ratios, and
     `rejected_pages`.
     """
-    books, out = Books(spark, data_dir), Output(spark, out_dir)
+    books, out = _with_pages_of(Books(spark, data_dir), "insights"), Output(spark, out_dir)
     sent_ratios = (f"{try_number(name, 'double')} AS {name}" for name in ("ctr", "cpc"))
     pulled = typed_insights(page_insights(books.pages), "seq", "pos", "actions", *sent_ratios)
     stored, _ = concurrently(
