@@ -133,17 +133,12 @@ def product_pnl(sold: DataFrame, costs: DataFrame, combo_names: DataFrame) -> Da
     """Sales and margin per day, shop and product, from the entries of reassembled orders.
 
     Revenue is at list price. Discounts, refunds, fees and ads belong to whole orders or shops,
-    so this table does not add up to the others.
-
-    Only combo entries look up a name, and costs are joined to the sums, so plain order lines meet
-    no other table.
+    so this table does not add up to the others. Costs are joined to the sums, not to every line.
     """
-    sold = sold.where("channel IS NOT NULL")
     names = combo_names.selectExpr("combo_sku AS sku", "combo_name")
-    combos = lookup(sold.where("kind = 'combo'"), names, "sku").selectExpr(
-        *sold.columns, "coalesce(combo_name, concat('Combo ', sku)) AS product"
+    labelled = lookup(sold.where("channel IS NOT NULL"), names, "sku").selectExpr(
+        "*", "IF(kind = 'combo', coalesce(combo_name, concat('Combo ', sku)), title) AS product"
     )
-    labelled = sold.where("kind != 'combo'").selectExpr("*", "title AS product").union(combos)
     products = labelled.groupBy(*SHOP_DAY, "product", "sku").agg(
         *sums("quantity", "revenue", "remainder", "fraction")
     )
