@@ -25,6 +25,8 @@ SHARD_BYTES = 8 << 20
 
 _GROUP_BITS = 4
 _BLOCK_CELLS = 1 << 13
+_LEVELS_PER_DOUBLING = 32
+_FILTER_WORDS = 1 << 21
 _IS_LISTED = f"gram < {RARE * VOCABULARY}"
 
 
@@ -55,13 +57,35 @@ def count_bigrams(texts: DataFrame) -> DataFrame:
 
 
 def split_counts(counts: DataFrame, most_listed: int) -> tuple[DataFrame, DataFrame | None]:
-    """The counts with at most `most_listed` listed bigrams, the commonest, and any others."""
-    totals = counts.where(_IS_LISTED).groupBy("gram").agg(F.sum("count").alias("total"))
-    listed, occurrences = totals.agg(F.count("*"), F.sum("total")).first()
-    if listed <= most_listed:
-        return counts, None
-    uncommon = totals.where(F.col("total") <= occurrences / most_listed).select("gram")
-    return counts.join(uncommon, "gram", "left_anti"), materialize(counts.join(uncommon, "gram"))
+    """The counts with at most `most_listed` listed bigrams, the commonest, and any others.
+
+    The cut is read off a histogram of the logarithms of their totals, of at most 2,016 rows.
+    """
+    logarithm = F.floor(F.log2(F.sum("count")) * _LEVELS_PER_DOUBLING)
+    levels = counts.where(_IS_LISTED).groupBy("gram").agg(logarithm.alias("level"))
+    listed = 0
+    for level, bigrams in sorted(levels.groupBy("level").count().collect(), reverse=True):
+        listed += bigrams
+        if listed > most_listed:
+            others = levels.where(F.col("level") <= level).select("gram")
+            return counts.join(others, "gram", "anti"), materialize(counts.join(others, "gram"))
+    return counts, None
+
+
+def presence_filter(counts: DataFrame) -> np.ndarray:
+    """A set bit for each bigram of a stored table, in at most 16 MiB, for `may_be_present`."""
+    words = np.zeros(min(counts.count() // 4 + 1, _FILTER_WORDS), np.int64)
+    bits = counts.selectExpr(f"gram % {64 * len(words) - 1} AS bit")
+    used = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+    places, values = (column.to_numpy() for column in used.toArrow().columns)
+    words[places] = values
+    return words
+
+
+def may_be_present(words: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """True for every bigram that the filter was made of, and by chance for some others."""
+    bits = grams % (64 * len(words) - 1)
+    return (words[bits >> 6] >> (bits & 63) & 1).astype(bool)
 
 
 def gather_counts(counts: DataFrame, groups: int) -> tuple[np.ndarray, np.ndarray]:

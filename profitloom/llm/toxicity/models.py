@@ -3,6 +3,7 @@
 The per-word tables and the commonest bigrams are broadcast. If more bigrams are listed than a
 broadcast may hold, the others stay in a table and are joined to the texts. Where a bigram is kept
 changes the plan but not the ratios, and the bigrams that would be hot keys never reach the join.
+Nor do those that a bit filter shows not to be in the table.
 """
 
 from __future__ import annotations
@@ -19,7 +20,13 @@ from pyspark.sql import functions as F
 
 from profitloom.llm.frames import text_key, text_of
 from profitloom.llm.tasks import SLICE_BYTES, Batches, Columns, array_function, map_batches, slices
-from profitloom.llm.toxicity.counting import gather_cells, gather_counts, split_counts
+from profitloom.llm.toxicity.counting import (
+    gather_cells,
+    gather_counts,
+    may_be_present,
+    presence_filter,
+    split_counts,
+)
 from profitloom.llm.toxicity.kneser_ney import (
     DISCOUNT,
     VOCABULARY,
@@ -38,6 +45,7 @@ class Models:
 
     pairs: Broadcast[list[ModelPair]]
     stored: DataFrame | None
+    stored_filter: Broadcast[np.ndarray] | None
     toxic_share: float
 
     def rate(self, rows: DataFrame, pair: Column) -> DataFrame:
@@ -55,7 +63,7 @@ class Models:
         texts = rows.select(text_key().alias("key"), pair.alias("pair"), text_of().alias("text"))
         backed_off = map_batches(
             first_per_key(texts, ["key"], "key"),
-            partial(_backed_off, self.pairs, self.toxic_share),
+            partial(_backed_off, self.pairs, self.stored_filter, self.toxic_share),
             "key binary, pair int, gram long, weight double, given double",
         )
         term = f"weight * log1p({self.toxic_share}D * expm1(listed_ratio)) - given"
@@ -72,12 +80,15 @@ class FoldCounts:
         self._listed, table = gather_counts(common, 2 * folds)
         self._tables = np.split(table, folds)
         self._context = counts.sparkSession.sparkContext
+        self._filter = None
+        if self._stored is not None:
+            self._filter = self._context.broadcast(presence_filter(self._stored))
 
     def models(self, fold_sets: Sequence[Sequence[int]], toxic_share: float) -> Models:
         """One pair of models for each set of folds, numbered in that order."""
         pairs, stored = zip(*(self._estimate(*numbered) for numbered in enumerate(fold_sets)))
         stored = None if self._stored is None else reduce(DataFrame.union, stored)
-        return Models(self._context.broadcast(list(pairs)), stored, toxic_share)
+        return Models(self._context.broadcast(list(pairs)), stored, self._filter, toxic_share)
 
     def _estimate(self, number: int, folds: Sequence[int]) -> tuple[ModelPair, DataFrame | None]:
         table = sum(self._tables[fold] for fold in folds)
@@ -122,8 +133,10 @@ def _ratios(pairs: Broadcast, toxic_share: float, texts: pa.Array, numbers: pa.A
     return ratios
 
 
-def _backed_off(pairs: Broadcast, toxic_share: float, batches: Batches) -> Iterator[Columns]:
-    """Each text's distinct bigrams that its pair lacks, with their weight and part in its ratio."""
+def _backed_off(
+    pairs: Broadcast, stored_filter: Broadcast, toxic_share: float, batches: Batches
+) -> Iterator[Columns]:
+    """Each text's distinct bigrams that may be stored, with their weight and part in its ratio."""
     for batch in slices(batches, "text", SLICE_BYTES):
         numbers = batch["pair"].to_numpy()
         for number in np.unique(numbers):
@@ -131,9 +144,10 @@ def _backed_off(pairs: Broadcast, toxic_share: float, batches: Batches) -> Itera
             words = split_words(own["text"])
             terms, held = pairs.value[number].terms(words, toxic_share)
             owners = np.repeat(np.arange(own.num_rows), np.diff(words.offsets))
-            cells = (owners * VOCABULARY**2 + words.grams)[~held]
+            sought = ~held & may_be_present(stored_filter.value, words.grams)
+            cells = (owners * VOCABULARY**2 + words.grams)[sought]
             cells, places, counts = np.unique(cells, return_inverse=True, return_counts=True)
             owners, grams = np.divmod(cells, VOCABULARY**2)
             weights = words.weights[owners]
-            given = np.bincount(places, terms[~held]) * weights
+            given = np.bincount(places, terms[sought]) * weights
             yield *own.drop_columns("text").take(owners).columns, grams, counts * weights, given

@@ -10,7 +10,14 @@ import pytest
 from profitloom.llm.queries import toxicity_scores
 from profitloom.llm.recipe import toxicity_scorer
 from profitloom.llm.tables import read_table
-from profitloom.llm.toxicity.counting import LISTED_FROM_COUNT, count_bigrams, gather_counts
+from profitloom.llm.toxicity.counting import (
+    LISTED_FROM_COUNT,
+    count_bigrams,
+    gather_counts,
+    may_be_present,
+    presence_filter,
+    split_counts,
+)
 from profitloom.llm.toxicity.kneser_ney import (
     RARE,
     STEM,
@@ -143,6 +150,23 @@ def test_bigrams_beyond_the_broadcast_are_joined_in_with_the_same_scores(spark):
     assert rows_in(split.without_toxic(docs, 0.2)) == rows_in(whole.without_toxic(docs, 0.2))
 
 
+def test_a_few_very_common_bigrams_do_not_leave_the_broadcast_empty(spark):
+    counts = spark.range(1, 1001).selectExpr(
+        "id AS gram", "tinyint(0) AS group", "100000000 DIV (id * id) AS count"
+    )
+    common, others = (sorted(part.toPandas().gram) for part in split_counts(counts, 200))
+    assert 190 <= len(common) <= 200
+    assert common + others == list(range(1, 1001))
+    assert split_counts(counts, 1000)[1] is None
+
+
+def test_the_filter_passes_every_stored_bigram_and_few_others(spark):
+    stored, absent = np.random.default_rng(0).integers(VOCABULARY**2, size=(2, 5000))
+    words = presence_filter(spark.createDataFrame(pa.table({"gram": stored})))
+    assert may_be_present(words, stored).all()
+    assert may_be_present(words, absent).mean() < 0.1
+
+
 def test_held_out_accuracy_on_generated_documents(spark, test_data):
     folder = str(test_data / "sf0.1")
     rows = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
