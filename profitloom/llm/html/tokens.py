@@ -41,6 +41,8 @@ _FURNITURE_WORDS = set(
 )
 # Classes such as `has-sidebar` or `tag-social` describe an element's surroundings or subject.
 _DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
+# Elements whose id names one piece of content rather than a place in the layout.
+_ITEMS = set("article blockquote dd dt figure li pre section tr".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?
@@ -147,22 +149,31 @@ class _Builder:
 
 @lru_cache(maxsize=4096)
 def _token(tag: str, attributes: str) -> str:
-    """The tag with its classes and id, without the numbers that differ from page to page."""
+    """The tag with its classes and id, less the numbers and subjects that differ between pages.
+
+    Those would give every page a layout of its own, and its host a wrapper as large as all of them.
+    """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     # The ids of headings and paragraphs are anchors made from their own words.
     anchor = "" if re.fullmatch(r"h\d|p|span|a", tag) else values.get("id", "")
-    named = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", f"{values.get('class', '')} {anchor}").lower()
-    names = sorted(set(re.sub(r"[^a-z_\s-]", "", named).split()))
-    words = {w for name in names if not _DESCRIPTIVE.search(name) for w in re.split("[-_]", name)}
+    classes = _names(values.get("class", ""))
+    names = classes | _names(anchor)
+    words = {word for name in names for word in re.split("[-_]", name)}
     words.add(role := values.get("role", "").lower())
     hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", ""))
-    token = ".".join([tag, *names])
     if tag in _FURNITURE_TAGS or hidden or words & _FURNITURE_WORDS:
-        return token + FURNITURE
+        return ".".join([tag, *sorted(names)]) + FURNITURE
+    token = ".".join([tag, *sorted(classes if tag in _ITEMS else names)])
     is_main = {tag, role} & {"article", "main"} or values.get("itemprop") == "articleBody"
     return token + MAIN if is_main else token
 
 
+def _names(value: str) -> set[str]:
+    hyphenated = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()
+    names = re.sub(r"[^a-z_\s-]", "", hyphenated).split()
+    return {name for name in names if not _DESCRIPTIVE.search(name)}
+
+
 @lru_cache(maxsize=None)
 def _end_tag(tag: str) -> re.Pattern:
     return re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)

@@ -99,6 +99,17 @@ def test_a_layout_class_does_not_hide_the_article_and_long_comments_do_not_win(s
     assert texts_of(one_host(spark, [wrapped, discussed])) == [f"Part\n{story}"] * 2
 
 
+def test_subjects_in_classes_and_ids_do_not_grow_the_wrapper(spark):
+    subjects = [first + second for first in "bcdfg" for second in "aeiou"]
+    pages = [
+        f"""<article id=on-{subject} class="post tag-{subject} category-{subject}">
+        <section id=of-{subject}><p>All about {subject}</section><center>Tell a friend</center>"""
+        for subject in subjects
+    ]
+    assert str(wrapper_of(*pages)) == str(wrapper_of(pages[0]))
+    assert texts_of(one_host(spark, pages)) == [f"All about {subject}" for subject in subjects]
+
+
 def test_generated_pages(spark, test_data):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
