@@ -57,6 +57,15 @@ def combo_transfers(baskets: DataFrame, recipes: DataFrame, *carried: str) -> Da
     )
 
 
+def with_combo_titles(transfers: DataFrame, combo_names: DataFrame) -> DataFrame:
+    """The transfers with each combo's name as its `title`. Plain basket rows need no such join."""
+    names = combo_names.selectExpr("combo_sku AS sku", "combo_name")
+    return lookup(transfers, names, "sku").selectExpr(
+        "* EXCEPT (title, combo_name)",
+        "IF(kind = 'combo', coalesce(combo_name, concat('Combo ', sku)), title) AS title",
+    )
+
+
 def sold_entries(baskets: DataFrame, transfers: DataFrame) -> DataFrame:
     """What was sold, as product and combo entries that still have to be summed."""
     products = baskets.where("quantity > 0").selectExpr(

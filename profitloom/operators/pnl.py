@@ -129,16 +129,13 @@ def period_rollup(daily: DataFrame, as_of: dt.date, trailing_days: Sequence[int]
     )
 
 
-def product_pnl(sold: DataFrame, costs: DataFrame, combo_names: DataFrame) -> DataFrame:
-    """Sales and margin per day, shop and product, from the entries of reassembled orders.
+def product_pnl(sold: DataFrame, costs: DataFrame) -> DataFrame:
+    """Sales and margin per day, shop and product, from the titled entries of reassembled orders.
 
     Revenue is at list price. Discounts, refunds, fees and ads belong to whole orders or shops,
     so this table does not add up to the others. Costs are joined to the sums, not to every line.
     """
-    names = combo_names.selectExpr("combo_sku AS sku", "combo_name")
-    labelled = lookup(sold.where("channel IS NOT NULL"), names, "sku").selectExpr(
-        "*", "IF(kind = 'combo', coalesce(combo_name, concat('Combo ', sku)), title) AS product"
-    )
+    labelled = sold.where("channel IS NOT NULL").withColumnRenamed("title", "product")
     products = labelled.groupBy(*SHOP_DAY, "product", "sku").agg(
         *sums("quantity", "revenue", "remainder", "fraction")
     )

@@ -310,8 +310,8 @@ class Books:
 
     @derived
     def product_pnl(self) -> DataFrame:
-        sold = bundles.sold_entries(self.baskets, self.combo_transfers)
-        return pnl.product_pnl(sold, self.costs, self.combo_names)
+        transfers = bundles.with_combo_titles(self.combo_transfers, self.combo_names)
+        return pnl.product_pnl(bundles.sold_entries(self.baskets, transfers), self.costs)
 
     # Reconciliation
 
