@@ -19,8 +19,10 @@ def data_dir(request, spark, test_data, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def checks(spark, data_dir) -> dict[str, Future]:
-    """Each job's finished check. They run side by side, as one alone leaves most cores idle."""
+def checks(request, spark, data_dir) -> dict[str, Future]:
+    """Each selected job's finished check. They run side by side, as one leaves most cores idle."""
+    own = (item for item in request.session.items if item.function is test_job)
+    selected = {item.callspec.params["name"] for item in own}
 
     def check(name: str) -> None:
         result = JOBS[name](spark, data_dir)
@@ -30,7 +32,7 @@ def checks(spark, data_dir) -> dict[str, Future]:
             result.collect()
 
     with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(check, name) for name in JOBS}
+        return {name: pool.submit(check, name) for name in JOBS if name in selected}
 
 
 @pytest.mark.parametrize("name", JOBS)
