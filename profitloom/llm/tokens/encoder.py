@@ -33,20 +33,21 @@ _BYTE_KINDS[list(f"{string.punctuation}\n".encode())] |= _PUNCTUATION
 
 
 class TextEncoder:
-    """Encodes texts without adding special tokens; their spelling in a text is ordinary text.
+    """Gives the ids that the library gives with `add_special_tokens=False`.
 
     A byte-level tokenizer never merges across the space before a word, nor from a letter into
     punctuation. Its texts are cut there, and the ids of the words seen before are remembered, up
-    to `MEMO_BYTES`. Any other tokenizer is given the texts whole.
+    to `MEMO_BYTES`. A text that spells out an added token is given to the library whole, as are
+    all texts for any other tokenizer.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         vocabulary = tokenizer.get_vocab()
         self._by_word = _splits_at_words(tokenizer)
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._words = pa.array([], pa.string())
@@ -54,8 +55,20 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
-            found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
+            return self._encode_whole(texts)
+        ids, content = self._encode_by_word(texts), raw_bytes(texts)[0].tobytes()
+        if spelled := [token for token in self._added if token.encode() in content]:
+            rows = np.flatnonzero(np.any([pc.match_substring(texts, t) for t in spelled], axis=0))
+            chosen = np.arange(len(texts))
+            chosen[rows] = len(texts) + np.arange(len(rows))
+            return pa.concat_arrays([ids, self._encode_whole(texts.take(rows))]).take(chosen)
+        return ids
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = raw_bytes(texts)
         kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS.tobytes()), np.uint8)
         opens = np.zeros(len(data), bool)
@@ -99,6 +112,19 @@ def worker_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
+def with_end_id(ids: pa.ListArray, end_id: int) -> pa.ListArray:
+    offsets = value_offsets(ids)
+    values = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
+    return list_array(values, offsets + np.arange(len(offsets)))
+
+
+def as_bytes(ids: pa.ListArray) -> pa.Array:
+    """Each list as little-endian 32-bit integers, without a copy."""
+    offsets = pa.array(4 * value_offsets(ids), pa.int32())
+    buffers = [None, offsets.buffers()[1], ids.values.buffers()[1]]
+    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+
+
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
@@ -109,5 +135,4 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
         and not getattr(model, "continuing_subword_prefix", None)
         and not getattr(model, "end_of_word_suffix", None)
         and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )

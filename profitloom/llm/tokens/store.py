@@ -7,18 +7,17 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitloom.filesystem import Folder
-from profitloom.llm.arrays import list_array, value_offsets
+from profitloom.llm.arrays import value_offsets
 from profitloom.llm.files import create_file, new_folder, open_file
 from profitloom.llm.frames import id_and_text, shuffle_partitions, with_offsets
 from profitloom.llm.tasks import Batches, Columns, columns_of, map_batches, rows_of, slices
 from profitloom.llm.tokens.blocks import pack_block, unpack_block
-from profitloom.llm.tokens.encoder import worker_encoder
+from profitloom.llm.tokens.encoder import as_bytes, with_end_id, worker_encoder
 from profitloom.sinks.scratch import materialize
 
 _BLOCKS = "part int, first_byte long, n_bytes long, n_tokens long"
@@ -35,7 +34,7 @@ def write_token_files(
 
     A null or empty text is stored as `end_id` alone, and a very long one makes its block longer.
     Every row is stored, repeated ones too: null ids first, and equal ids in the order of their
-    texts. An empty table gives an empty index.
+    texts. Further columns are ignored whatever their names. An empty table gives an empty index.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, folder)
@@ -48,7 +47,7 @@ def write_token_files(
         part, blocks = TaskContext.get().partitionId(), []
         with create_file(_part_file(folder, part)) as file:
             for batch in slices(chain([first], batches), "text", block_bytes):
-                ids = _ended(encoder.encode(batch["text"]), end_id)
+                ids = with_end_id(encoder.encode(batch["text"]), end_id)
                 block = pack_block(batch["doc_id"], ids)
                 blocks.append((part, file.tell(), len(block), len(ids.values)))
                 file.write(block)
@@ -73,7 +72,7 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
             with open_file(_part_file(folder, part)) as file:
                 doc_ids, ids = unpack_block(file.read_at(n_bytes, first_byte))
             offsets = value_offsets(ids)
-            yield doc_ids, start + offsets[:-1], np.diff(offsets), _packed(ids) if packed else ids
+            yield doc_ids, start + offsets[:-1], np.diff(offsets), as_bytes(ids) if packed else ids
 
     index = spark.read.schema(f"{_BLOCKS}, start long").parquet(f"{folder}/index")
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
@@ -82,15 +81,3 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
 
 def _part_file(folder: str, part: int) -> str:
     return f"{folder}/part-{part:07d}.tok"
-
-
-def _ended(ids: pa.ListArray, end_id: int) -> pa.ListArray:
-    offsets = value_offsets(ids)
-    values = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
-    return list_array(values, offsets + np.arange(len(offsets)))
-
-
-def _packed(ids: pa.ListArray) -> pa.Array:
-    offsets = pa.array(4 * value_offsets(ids), pa.int32())
-    buffers = [None, offsets.buffers()[1], ids.values.buffers()[1]]
-    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)

@@ -17,12 +17,12 @@ from tests.llm.corpus import ODD_DOCUMENTS, in_order, prose, rows_in
 
 TOKENIZER_FILE = tokenizer_file(BYTE_BPE)
 FRAGMENTS = st.sampled_from([" ", "\n", " ", " ", "\x1f", "it", "'s", "'", ".", "1", "я"])
-TEXTS = st.lists(FRAGMENTS | st.text(max_size=3), max_size=25).map("".join)
+ADDED = st.sampled_from(["<|endoftext|>", "<|endof", "text|>"])
+TEXTS = st.lists(FRAGMENTS | ADDED | st.text(max_size=3), max_size=25).map("".join)
 
 
 def library(file):
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
@@ -89,6 +89,14 @@ def test_odd_rows_are_stored_in_order(spark, odd_docs, out_dir):
         write_token_files(odd_docs, out_dir, TOKENIZER_FILE, end_id=0)
 
 
+def test_a_text_that_spells_a_special_token(spark, out_dir):
+    docs = spark.createDataFrame([(1, "a <|endoftext|> b"), (2, "a")], "doc_id long, text string")
+    write_token_files(docs, out_dir, TOKENIZER_FILE, end_id=0)
+    assert rows_in(read_token_files(spark, out_dir)) == [
+        (1, 0, 5, [64, 220, 50256, 275, 0]), (2, 5, 2, [64, 0]),
+    ]
+
+
 def test_generated_documents(spark, test_data):
     folder = str(test_data / "sf0.01")
     docs = rows_in(read_table(spark, folder, "documents"), "doc_id", "text")
