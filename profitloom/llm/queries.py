@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitloom.llm.html.extraction import extract_main_text
+from profitloom.llm.packing import Packer
 from profitloom.llm.pieces.coding import encode_pieces
 from profitloom.llm.recipe import SHARDS, is_held_out, toxicity_scorer, training_mix
 from profitloom.llm.sharding import assign_shards
@@ -73,3 +74,14 @@ def stored_token_ids(
     write_token_files(docs, folder, tokenizer_file(BYTE_BPE, tokenizer_dir), end_id=0)
     stored = read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where every piece of every document lies in windows of 1,024 ids, with its checksum."""
+    packer = Packer(tokenizer_file(BYTE_BPE, tokenizer_dir), end_id=0)
+    return packer.pieces(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id",
+        "offset",
+    )
