@@ -4,14 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cache
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject, JVMView
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_CANNOT_OPEN = ("FileNotFoundException", "AccessControlException", "AccessDeniedException")
+
+
+class File(NamedTuple):
+    """A file by its `path` inside some folder."""
+
+    path: str
+    length: int
+    modified_millis: int
+
 
 class Folder:
     """A path on one of the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -43,6 +58,42 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def files(self) -> Iterator[File]:
+        """Every file at any depth, hidden and empty ones too; none if the folder does not exist."""
+        waiting = [""] if self.exists() else []
+        while waiting:
+            inside = waiting.pop()
+            entries = self._files.listStatus(self._as_path(self._path, f"./{inside}"))
+            getters = "getPath", "isDirectory", "getLen", "getModificationTime"
+            for path, is_folder, length, modified in zip(*_fields(self._jvm, entries, getters)):
+                path = inside + path.rpartition("/")[2]
+                if is_folder == "true":
+                    waiting.append(f"{path}/")
+                else:
+                    yield File(path, int(length), int(modified))
+
+    def copy_in(self, name: str, head: bytes, source: Folder, path: str) -> None:
+        """Create a file of `head`, a line break and another file, which appears once complete.
+
+        If the other file is gone or may not be read, there is only `head`.
+        """
+        unfinished = self._as_path(self._path, f".{name}")
+        with closing(self._files.create(unfinished)) as copy:
+            copy.write(head)
+            if original := source._open_if_possible(path):
+                with closing(original):
+                    copy.write(b"\n")
+                    original.transferTo(copy)
+        if not self._files.rename(unfinished, self._as_path(self._path, name)):
+            raise OSError(f"cannot create {name} in {self.qualified()}")
+
+    def resolved(self) -> str:
+        """The address on the store that holds the folder, behind any mount table."""
+        known, rest = self._files.makeQualified(self._path), ""
+        while not self._files.exists(known):
+            known, rest = known.getParent(), f"/{known.getName()}{rest}"
+        return self._files.resolvePath(known).toString().rstrip("/") + rest
+
     def qualified(self) -> str:
         """The path with its scheme, as Spark's file sources report it."""
         return self._files.makeQualified(self._path).toString()
@@ -65,3 +116,32 @@ class Folder:
         if self.exists():
             raise FileExistsError(self.qualified())
         self._files.mkdirs(self._path)
+
+    def _open_if_possible(self, path: str) -> JavaObject | None:
+        try:
+            return self._files.open(self._as_path(self._path, f"./{path}"))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _CANNOT_OPEN:
+                return None
+            raise
+
+
+def _fields(jvm: JVMView, entries: JavaObject, getters: tuple[str, ...]) -> Iterator[list[str]]:
+    """Each field of all the file statuses as text. A call for every file would take far longer."""
+    wrapped = getattr(jvm, "scala.Predef").genericWrapArray(entries)
+    listed = getattr(jvm, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(wrapped)
+    join = getattr(jvm, "org.apache.hadoop.util.StringUtils").join
+    for getter in getters if len(entries) else ():
+        values = getattr(jvm, "java.util.ArrayList")(listed)
+        values.replaceAll(_method_reference(jvm, getter))
+        yield join("\0", values).split("\0")
+
+
+@cache
+def _method_reference(jvm: JVMView, getter: str) -> JavaObject:
+    """What Java writes as `FileStatus::getter`."""
+    handles, named = jvm.java.lang.invoke, jvm.java.lang.Class.forName
+    method = named("org.apache.hadoop.fs.FileStatus").getMethod(getter, None)
+    handle = handles.MethodHandles.publicLookup().unreflect(method)
+    operator = named("java.util.function.UnaryOperator")
+    return handles.MethodHandleProxies.asInterfaceInstance(operator, handle)

@@ -9,9 +9,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from profitloom.filesystem import Folder
+from profitloom.functions.columns import named
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -68,3 +69,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_observing(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
+    """Like `materialize`, with some SQL aggregates of the rows that are gathered on the way."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *named(**aggregates)))
+    return stored, Row(**observation.get)
