@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from profitloom.llm.archives import warc
 from profitloom.llm.archives.arc import Damage, read_arc
 from profitloom.llm.archives.streams import digest, open_archive, split_http
-from profitloom.llm.files import create_file, new_folder
+from profitloom.llm.files import create_file, list_files, new_folder
 from profitloom.llm.frames import shuffle_partitions
 from profitloom.llm.tasks import Batches, columns_of, map_batches, rows_of
 from profitloom.operators.keyed import first_per_key, lookup
 from profitloom.sinks.scratch import materialize
-from profitloom.sources.listing import list_files
 
 _RECORD = """archive string, number long, record_id string, record_type string, url string,
     captured_at string, http_head string, payload_bytes long, payload_digest string"""

@@ -1,4 +1,8 @@
-"""Files that tasks write themselves, on a store that all executors share."""
+"""Files that tasks list, read and write themselves, on a store that all executors share.
+
+Python tasks have no Hadoop client and use Arrow's file systems. A folder on a mount table such as
+`viewfs://` is therefore first resolved to the store behind it.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,19 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profitloom.filesystem import Folder
-from profitloom.sources.listing import task_filesystem
+from profitloom.functions.python_rows import expand_rows
+from profitloom.llm.tasks import ship_library
+
+# Hadoop's names for stores that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
@@ -19,7 +30,7 @@ def new_folder(spark: SparkSession, path: str) -> str:
     folder = Folder(spark, path)
     if folder.names():
         raise FileExistsError(f"{path} is not empty")
-    return folder.qualified()
+    return folder.resolved()
 
 
 @contextmanager
@@ -41,3 +52,41 @@ def create_file(address: str) -> Iterator[pa.NativeFile]:
 def open_file(address: str) -> pa.NativeFile:
     store, path = task_filesystem(address)
     return store.open_input_file(path)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file at any depth: its `path` inside the folder and its full `address`.
+
+    Each subfolder is listed by a task. A folder that does not exist has no files.
+    """
+    ship_library(spark)
+    top = spark.range(0, 1, 1, 1).select(F.lit(Folder(spark, folder).resolved()).alias("top"))
+    branches = expand_rows(top, [], ["top"], _branches, "top string, branch string")
+    branches = branches.repartition(spark.sparkContext.defaultParallelism)
+    return expand_rows(branches, [], ["top", "branch"], _files, "path string, address string")
+
+
+def task_filesystem(address: str) -> tuple[FileSystem, str]:
+    """The store and path behind a full address."""
+    scheme, _, path = address.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), f"/{path.lstrip('/')}"
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, safe='/:@')}")
+
+
+def _branches(top: str) -> Iterator[tuple[str, str]]:
+    """The folder's subfolders, and "" for the files directly inside it."""
+    store, root = task_filesystem(top)
+    yield top, ""
+    for entry in store.get_file_info(FileSelector(root, allow_not_found=True)):
+        if entry.type == FileType.Directory:
+            yield top, f"/{entry.base_name}"
+
+
+def _files(top: str, branch: str) -> Iterator[tuple[str, str]]:
+    store, root = task_filesystem(top)
+    selector = FileSelector(root + branch, allow_not_found=True, recursive=bool(branch))
+    for entry in store.get_file_info(selector):
+        if entry.type == FileType.File:
+            path = entry.path[len(root) + 1 :]
+            yield path, f"{top}/{path}"

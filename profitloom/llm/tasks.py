@@ -31,7 +31,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Pass each partition through `work`, which yields lists of columns in `schema`'s order."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     result = StructType.fromDDL(schema)
     arrow = to_arrow_schema(result)
 
@@ -48,7 +48,7 @@ def array_function(
     spark: SparkSession, compute: Callable[..., pa.Array | np.ndarray], result_type: str
 ) -> Callable[..., Column]:
     """A column function of a text column and any others, which `compute` gets in slices."""
-    _ship_library(spark)
+    ship_library(spark)
 
     def run(*columns: pa.Array) -> pa.Array:
         cuts = pairwise(cut_points(value_offsets(columns[0]), SLICE_BYTES))
@@ -98,7 +98,7 @@ def whole_groups(
 
 
 @cache
-def _ship_library(spark: SparkSession) -> None:
+def ship_library(spark: SparkSession) -> None:
     """Let executors import this library even where it is not installed."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
