@@ -34,6 +34,28 @@ def whole_number(text: str) -> str:
         WHEN {value} % 1 = 0 THEN try_cast({value} AS bigint) END"""
 
 
+def written_out(numeral: str, most_zeros: int) -> str:
+    """A JSON numeral with all its digits, but no exponent and no zeros at the end of its fraction.
+
+    It is null if the exponent would add more than `most_zeros`.
+    """
+    whole, fraction, exponent = (
+        rf"regexp_extract({numeral}, r'(\d++)\.?(\d*+)[eE]?(.*)', {group})" for group in (1, 2, 3)
+    )
+    unpadded = f"trim(LEADING '0' FROM {whole} || {fraction})"
+    parts = f"""struct(
+        IF(startswith({numeral}, '-'), '-', '') AS sign,
+        trim(TRAILING '0' FROM {unpadded}) AS digits,
+        length({unpadded}) - length({fraction}) + coalesce(try_cast({exponent} AS double), 0)
+            AS point)"""
+    return f"""transform(array({parts}), n -> CASE
+        WHEN n.digits = '' THEN '0'
+        WHEN greatest(-n.point, n.point - length(n.digits)) > {most_zeros} THEN NULL
+        WHEN n.point <= 0 THEN concat(n.sign, '0.', repeat('0', int(-n.point)), n.digits)
+        WHEN n.point >= length(n.digits) THEN n.sign || rpad(n.digits, int(n.point), '0')
+        ELSE n.sign || overlay(n.digits, '.', int(n.point) + 1, 0) END)[0]"""
+
+
 def amount(value: str) -> str:
     return f"cast({value} AS {AMOUNT})"
 

@@ -1,4 +1,4 @@
-"""The bridge to Python, for what Spark lacks: spreadsheets, free-form JSON and hidden files."""
+"""The bridge to Python, for what Spark lacks: spreadsheets, and JSON that it refuses."""
 
 from __future__ import annotations
 
@@ -9,9 +9,8 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 ROWS_PER_BATCH = 20_000
@@ -53,16 +52,12 @@ def expand_rows(
     return rows.selectExpr(*carried, *arguments).mapInArrow(expand_batches, result)
 
 
-def struct_from(argument: str, convert: Callable[..., tuple | None], fields: str) -> Column:
-    """The struct that `convert` makes of the fields of a struct, which is skipped where null."""
-    _send_along(convert)
-    result = StructType.fromDDL(fields)
-    kind = to_arrow_type(result)
-
-    def convert_all(values: pa.Array) -> pa.Array:
-        return pa.array([value and convert(**value) for value in values.to_pylist()], kind)
-
-    return F.arrow_udf(convert_all, result)(F.expr(argument))
+def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows that the driver holds, as one partition that no Python worker has to serve."""
+    result = StructType.fromDDL(schema)
+    listed = [dict(zip(result.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(listed, to_arrow_schema(result))
+    return spark.createDataFrame(table, result).coalesce(1)
 
 
 def plain_decimal(numeral: str) -> str:

@@ -56,10 +56,20 @@ class derived:
             if self.name not in vars(books):
                 rows = self.build(books)
                 if columns := books.kept_columns.get(self.name):
-                    rows = books.given[self.name] = materialize(rows.selectExpr(*columns))
+                    rows = books.given[self.name] = self.keep(books, rows.selectExpr(*columns))
                 vars(books)[self.name] = rows
         return vars(books)[self.name]
 
+    def keep(self, books: Books, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
+
+
+class stored(derived):
+    """A table of the books that is written as it is built, whether or not a job keeps it."""
+
+    def keep(self, books: Books, rows: DataFrame) -> DataFrame:
+        return rows
+
 
 class Books:
     """The retailer's tables, each built on first use from the ones it depends on.
@@ -160,7 +170,7 @@ class Books:
     def orders_with_first_seq(self) -> DataFrame:
         return self.orders.join(orders.first_seen(self.input("order_feed")), "order_id")
 
-    @derived
+    @stored
     def pages(self) -> DataFrame:
         return validate_pages(spread(self.input("api_pages")))
 
@@ -350,17 +360,17 @@ class Books:
 
     # Key discovery
 
-    @derived
+    @stored
     def listings(self) -> DataFrame:
-        return latest_listings(self.pages)
+        return materialize(latest_listings(self.pages))
 
     @derived
     def order_leaves(self) -> DataFrame:
-        return order_leaves(spread(self.listings))
+        return order_leaves(self.listings)
 
-    @derived
+    @stored
     def ledger_key_sets(self) -> DataFrame:
-        return discovery.ledger_key_sets(self.coded_expenses, self.settings)
+        return materialize(discovery.ledger_key_sets(self.coded_expenses, self.settings))
 
     @derived
     def key_paths(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""One view of everything that has landed raw, to check before a run."""
+"""One view of everything that has landed raw: each file's rows, or why it gives none."""
 
 from __future__ import annotations
 
@@ -20,13 +20,19 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Files that no job reads, because of their name or place, are listed too.
     """
-    books = Books(spark, data_dir)
-    sheets = decode_once(books, *_WORKBOOKS.values())
+    books = Books(spark, data_dir).allowing_absent("workbook_files", "ad_report_files")
+    return landed_files(books, decode_all(books))
+
+
+def decode_all(books: Books) -> DataFrame:
+    return decode_once(books, *_WORKBOOKS.values())
+
+
+def landed_files(books: Books, sheets: DataFrame) -> DataFrame:
+    """The audit of the books' three raw inputs, given the decoded `sheets` of their workbooks."""
     is_export = " OR ".join(export.matches for export in _WORKBOOKS.values())
     verdicts = [
-        page_audit(books.pages).selectExpr(
-            "'api_page'", "concat(endpoint, '/', seq)", "nullif(status, 'ok')", "records"
-        ),
+        page_audit(books.pages).selectExpr("'api_page'", "path", "nullif(status, 'ok')", "records"),
         report_audit(books.ad_reports).selectExpr(
             "'ad_report'", "path", "nullif(status, 'ok')", "coalesce(row_count, 0)"
         ),

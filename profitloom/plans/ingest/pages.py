@@ -12,7 +12,6 @@ from profitloom.operators.social_ads import CPA, FIGURES, LABELS, typed_insights
 from profitloom.plans.books import Books
 from profitloom.session import concurrently
 from profitloom.sinks.output import Output
-from profitloom.sinks.scratch import materialize
 from profitloom.sources.pages import page_audit, page_insights, page_orders, rejected_pages
 
 LINE_COUNT = "coalesce(array_size(variant_ids), 0) AS line_count"
@@ -21,22 +20,23 @@ LINE_COUNT = "coalesce(array_size(variant_ids), 0) AS line_count"
 def quarantine_pages(books: Books, out: Output, *endpoints: str) -> None:
     """Add the rejected pages of some endpoints, or of all, to `rejected_pages`."""
     pages = books.pages.where(is_among("endpoint", endpoints)) if endpoints else books.pages
-    out.keyed("rejected_pages", ["seq"]).upsert(rejected_pages(pages))
+    out.keyed("rejected_pages", ["path"]).upsert(rejected_pages(pages))
 
 
 def _with_pages_of(books: Books, endpoint: str) -> Books:
-    """Books with one endpoint's pages, validated once for both their records and the quarantine."""
-    return books.using(pages=materialize(books.pages.where(is_among("endpoint", [endpoint]))))
+    """Books that validate only one endpoint's pages."""
+    return books.using(api_pages=books.input("api_pages").where(is_among("endpoint", [endpoint])))
 
 
 def api_page_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whether each landed response is usable, and how many records it lists.
 
-    Keeps the bad ones, with body and reason, in `rejected_pages`.
+    Keeps the bad ones, with body and reason, in `rejected_pages`. A raw file that is not named
+    `<endpoint>/<number>.json` has no place in the order of pages, and is rejected as "bad_name".
     """
     books = Books(spark, data_dir)
     quarantine_pages(books, Output(spark, out_dir))
-    return page_audit(books.pages)
+    return page_audit(books.pages).drop("path")
 
 
 def orders_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,14 +9,22 @@ from profitloom.operators.keyed import top_per_key
 from profitloom.plans.books import Books
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
+from profitloom.sources.json_leaves import endless_numbers
 from profitloom.sources.pages import page_products
 
 KEY_SAMPLE_SIZE = 10
 
 
-def order_leaf_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value in the raw JSON of each pulled order, with its path."""
-    return Books(spark, data_dir).keeping("listings").order_leaves
+def order_leaf_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every value in the raw JSON of each pulled order, with its path.
+
+    Publishes `order_leaf_table`. A number that no column could hold in full, such as 1e999999999,
+    has no value there, and is kept as it was written in `rejected_leaves`.
+    """
+    books = Books(spark, data_dir)
+    return Output(spark, out_dir).publish(
+        order_leaf_table=books.order_leaves, rejected_leaves=endless_numbers(books.listings)
+    )
 
 
 def join_key_discovery(

@@ -7,8 +7,6 @@ import re
 from collections.abc import Iterator
 from typing import Any
 
-from profitloom.functions.python_rows import plain_decimal
-
 # No declared field lies this deep in a record.
 _TYPED_DEPTH = 16
 
@@ -20,6 +18,10 @@ class Numeral(str):
     """A bare number, as it was written."""
 
 
+def second_look(body: str, list_key: str) -> Iterator[tuple]:
+    yield recheck_page(body, list_key)
+
+
 def recheck_page(body: str, list_key: str) -> tuple[str, list | None, list | None]:
     """A page's status, its records cut off below the declared fields, and its records in full."""
     sources: dict[int, str] = {}
@@ -33,8 +35,8 @@ def recheck_page(body: str, list_key: str) -> tuple[str, list | None, list | Non
     return "ok", [text and json.dumps(_cut_off(item)) for item, text in zip(items, whole)], whole
 
 
-def leaves(record: str) -> Iterator[tuple[str, str | None]]:
-    """The path and text of each non-empty scalar. A number too long to write out has no text."""
+def leaves(record: str, number_mark: str) -> Iterator[tuple[str, str]]:
+    """The path and text of each non-empty scalar. A number is as it was written, behind a mark."""
     try:
         fields = _decoder().decode(record)
     except RecursionError:
@@ -45,7 +47,7 @@ def leaves(record: str) -> Iterator[tuple[str, str | None]]:
     while pending:
         path, value = pending.pop()
         if isinstance(value, Numeral):
-            yield repair(path), _number_text(value)
+            yield repair(path), number_mark + value
         elif isinstance(value, dict):
             pending.extend((f"{path}.{key}", child) for key, child in value.items())
         elif isinstance(value, list):
@@ -108,12 +110,5 @@ def _cut_off(value: Any, depth: int = _TYPED_DEPTH) -> Any:
     return value
 
 
-def _number_text(numeral: str) -> str | None:
-    try:
-        return str(numeral) if numeral.isdigit() else plain_decimal(numeral)
-    except ArithmeticError:
-        return None
-
-
 def _without_surrogates(text: str) -> str:
     return text.encode(errors="replace").decode()

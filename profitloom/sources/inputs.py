@@ -13,20 +13,18 @@ The cost list can also be left out.
 
 from __future__ import annotations
 
-import re
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from profitloom.filesystem import Folder
-from profitloom.sources.listing import list_files, with_content
+from profitloom.sources import raw_folders
+from profitloom.sources.raw_folders import even_if_absent, unglobbed
 from profitloom.sources.schemas import INPUTS
 
-_RAW_FOLDERS = ("ad_report_files", "workbook_files", "api_pages")
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark's file sources leave out empty files and those with these names, at any level.
-_PASSED_OVER = r"(length = 0 OR path RLIKE r'(^|/)[_.]|\._COPYING_(/|\z)')"
-_CHECKSUM_FILE = r"path RLIKE r'(^|/)\.[^/]*\.crc\z'"
+RAW_FOLDERS = ("api_pages", "workbook_files", "ad_report_files")
 
 
 class InputError(ValueError):
@@ -39,20 +37,22 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return empty_input(spark, name)
     path = locate(spark, data_dir, name)
     if path.endswith(".parquet"):
-        return spark.read.schema(INPUTS[name]).parquet(_unglobbed(path))
+        return spark.read.schema(INPUTS[name]).parquet(unglobbed(path))
     if path.endswith(".csv"):
         return _cost_list(spark, path)
-    return _raw_files(spark, spark.read, path, name).union(passed_over(spark, path, name))
+    return _as_input(raw_folders.read_files(spark, path), name)
 
 
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, locate(spark, data_dir, name)).exists()
 
 
-def passed_over(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The rows of a raw folder's files that Spark does not see, and so no stream delivers."""
-    files = list_files(spark, folder).where(f"{_PASSED_OVER} AND NOT {_CHECKSUM_FILE}")
-    return _as_input(with_content(files), name)
+def input_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest that changes whenever an input's files do. None of them is opened for it."""
+    digest = hashlib.sha256()
+    for file in sorted(Folder(spark, locate(spark, data_dir, name)).files()):
+        digest.update(repr(file).encode())
+    return digest.hexdigest()
 
 
 def empty_input(spark: SparkSession, name: str) -> DataFrame:
@@ -63,24 +63,47 @@ def empty_input(spark: SparkSession, name: str) -> DataFrame:
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One input as a stream that picks up each file added under a new name."""
-    path = locate(spark, data_dir, name)
-    # By default a file stamped a week before the newest is skipped, as a copied-in backfill is.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not path.endswith(".parquet"):
-        return _raw_files(spark, reader, path, name)
-    # A stream refuses a path to a single file, but takes a pattern that matches file or folder.
-    return reader.schema(INPUTS[name]).parquet(f"{_unglobbed(str(data_dir))}/{{{name}.parquet}}")
+    """A Parquet input as a stream that picks up each file added under a new name."""
+    reader = _stream_reader(spark, files_per_batch).schema(INPUTS[name])
+    return reader.parquet(even_if_absent(f"{data_dir}/{name}.parquet"))
+
+
+class Landing:
+    """A stream of one of the inputs that can be left raw. It need not exist yet.
+
+    Spark's file streams pass over hidden and empty files. `sweep` copies the new ones of those
+    into `staging`, which the stream reads too.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, staging: str) -> None:
+        self.spark, self.data_dir, self.name, self.staging = spark, data_dir, name, staging
+        self._is_raw = not Folder(spark, f"{data_dir}/{name}.parquet").exists()
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        def reader() -> DataStreamReader:
+            return _stream_reader(self.spark, files_per_batch).option("ignoreMissingFiles", True)
+
+        staged = _as_input(raw_folders.stream_staged(reader(), self.staging), self.name)
+        if self._is_raw:
+            visible = raw_folders.stream_visible(self.spark, reader(), self._folder())
+            return _as_input(visible, self.name).union(staged)
+        stored = stream_input(self.spark, self.data_dir, self.name, files_per_batch)
+        return stored.unionByName(staged, allowMissingColumns=True)
+
+    def sweep(self) -> None:
+        if self._is_raw:
+            raw_folders.stage_passed_over(self.spark, self._folder(), self.staging)
+
+    def _folder(self) -> str:
+        return f"{self.data_dir}/{self.name}"
 
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
     """The path of an input. Parquet is preferred where both forms are present."""
     stored = f"{data_dir}/{name}.parquet"
-    if name not in (*_RAW_FOLDERS, "cost_overrides") or Folder(spark, stored).exists():
+    if name not in (*RAW_FOLDERS, "cost_overrides") or Folder(spark, stored).exists():
         return stored
-    raw = f"{data_dir}/{name}" if name in _RAW_FOLDERS else f"{data_dir}/{name}.csv"
+    raw = f"{data_dir}/{name}" if name in RAW_FOLDERS else f"{data_dir}/{name}.csv"
     return raw if Folder(spark, raw).exists() else stored
 
 
@@ -89,10 +112,12 @@ def check_input(spark: SparkSession, data_dir: str, name: str) -> None:
 
     Spark reads a missing column as nulls, which would silently turn into zero revenue or cost.
     """
-    declared = read_input(spark, data_dir, name).schema
     path = locate(spark, data_dir, name)
+    if path.endswith(RAW_FOLDERS):
+        return
+    declared = read_input(spark, data_dir, name).schema
     if path.endswith(".parquet") and has_input(spark, data_dir, name):
-        if problems := _mismatches(name, declared, spark.read.parquet(_unglobbed(path)).schema):
+        if problems := _mismatches(name, declared, spark.read.parquet(unglobbed(path)).schema):
             raise InputError("; ".join(problems))
 
 
@@ -121,37 +146,28 @@ def _mismatches(where: str, declared: DataType, found: DataType | None) -> list[
     return []
 
 
-def _unglobbed(path: str) -> str:
-    return re.sub(r"([*?\[\]{}])", r"\\\1", path)
-
-
-def _raw_files(spark: SparkSession, reader, folder: str, name: str) -> DataFrame:
-    reader = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    prefix = f"{Folder(spark, folder).qualified()}/"
-    files = reader.load(_unglobbed(folder)).selectExpr(
-        f"substr(path, {len(prefix) + 1}) AS path",
-        "modificationTime AS modified_at",
-        "content",
-        "length",
-    )
-    return _as_input(files.where(f"NOT {_PASSED_OVER}").drop("length"), name)
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default a file stamped a week before the newest is skipped, as a copied-in backfill is.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def _as_input(files: DataFrame, name: str) -> DataFrame:
+    """Raw pages keep their `path`. One whose name does not give its place in order has no `seq`."""
     if name != "api_pages":
         return files
-    page_path = r"r'^([^/]+)/(\d{1,18})\.json\z'"
-    return files.where(f"path RLIKE {page_path}").selectExpr(
-        f"try_cast(regexp_extract(path, {page_path}, 2) AS bigint) AS seq",
+    return files.selectExpr(
+        r"try_cast(regexp_extract(path, r'^[^/]+/(\d+)\.json\z') AS bigint) AS seq",
         "modified_at AS fetched_at",
-        f"regexp_extract(path, {page_path}, 1) AS endpoint",
+        "regexp_extract(path, '^([^/]+)/') AS endpoint",
         "make_valid_utf8(string(content)) AS body",
+        "path",
     )
 
 
 def _cost_list(spark: SparkSession, path: str) -> DataFrame:
     """The list's rows, numbered so that a later line has a greater `row_no` in any split."""
-    rows = spark.read.csv(_unglobbed(path), header=True, escape='"').selectExpr(
+    rows = spark.read.csv(unglobbed(path), header=True, escape='"').selectExpr(
         "sku",
         "gia_von AS unit_cost",
         "_metadata.file_block_start AS split_start",

@@ -1,32 +1,102 @@
-"""Flattening raw order JSON, whose shape nobody has declared, into path and value rows."""
+"""Flattening raw order JSON, whose shape nobody has declared, into path and value rows.
+
+Orders are taken apart as variants, in the JVM. A variant would turn long numbers into floats, so
+those arrive as marked strings and are written out at the end. Python gets only the records that
+Spark cannot parse: over a thousand levels deep, or with a name twice in one object.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from profitloom.functions.numbers import whole_number
+from profitloom.functions.numbers import whole_number, written_out
 from profitloom.functions.python_rows import expand_rows
 from profitloom.operators.keyed import first_per_key
 from profitloom.sources.deep_json import leaves
-from profitloom.sources.pages import page_records
+from profitloom.sources.inputs import spread
+from profitloom.sources.pages import BARE, page_records
+
+# A longer string would not get through a task's row and page buffers.
+MOST_ZEROS = 1 << 25
+
+_NUMERAL = f"substr(text, {len(BARE) + 1})"
 
 
 def latest_listings(pages: DataFrame) -> DataFrame:
-    """Each order of validated pages as it was last listed: `order_id` and its full `json`."""
+    """Each order of validated pages as it was last listed, by `order_id`.
+
+    Its JSON is in `marked` if Spark can parse it, and else in `refused`.
+    """
     listed = page_records(pages, "orders").selectExpr(
-        "seq", "pos", "json", "inline(array(from_json(readable, 'id string')))"
+        "seq",
+        "pos",
+        "inline(array(from_json(readable, 'id string')))",
+        "IF(try_parse_json(marked) IS NULL, array(NULL, json), array(marked, NULL)) AS forms",
     )
     identified = listed.selectExpr("*", f"{whole_number('id')} AS order_id")
     last = first_per_key(identified.dropna(subset="order_id"), ["order_id"], "seq DESC, pos DESC")
-    return last.select("order_id", "json")
+    return last.selectExpr("order_id", "forms[0] AS marked", "forms[1] AS refused")
 
 
 def order_leaves(listings: DataFrame) -> DataFrame:
-    """One row per non-empty string, number or boolean of each listed order, at any depth.
+    """One row per non-empty string, number or boolean of each stored listing, at any depth.
 
-    Built-in functions would take one pass per level of nesting and turn long numbers into floats,
-    so each order is walked once in Python. A null `value` reports a number, such as 1e999999999,
-    that is too long to write out.
+    The `value` is null for the `endless_numbers`.
     """
-    schema = "order_id bigint, path string, value string"
-    return expand_rows(listings, ["order_id"], ["json"], leaves, schema)
+    value = f"IF(startswith(text, '{BARE}'), {written_out(_NUMERAL, MOST_ZEROS)}, text)"
+    return _scalars(listings).selectExpr("order_id", "path", f"{value} AS value")
+
+
+def endless_numbers(listings: DataFrame) -> DataFrame:
+    """The leaves whose exponent is too large to write out, with their `numeral`."""
+    long_exponent = rf"RLIKE r'\d[eE][+-]?\d{{{len(str(MOST_ZEROS))}}}'"
+    suspects = _scalars(listings.where(f"coalesce(marked, refused) {long_exponent}"))
+    numbers = suspects.where(f"startswith(text, '{BARE}') AND text {long_exponent}")
+    return numbers.where(f"{written_out(_NUMERAL, MOST_ZEROS)} IS NULL").selectExpr(
+        "order_id", "path", f"{_NUMERAL} AS numeral", "'too_many_digits' AS reason"
+    )
+
+
+def _scalars(listings: DataFrame) -> DataFrame:
+    """Rows of `order_id`, `path` and `text`."""
+    parsed = spread(listings.where("marked IS NOT NULL")).selectExpr(
+        "order_id",
+        "parse_json(marked) AS record",
+        "octet_length(marked) - octet_length(replace(replace(marked, '{'), '[')) AS brackets",
+    )
+    fields = parsed.lateralJoin(listings.sparkSession.tvf.variant_explode(F.col("record").outer()))
+    found = fields.selectExpr("order_id", f"inline({_scalars_under('key', 'value', 'brackets')})")
+    found = found.where("text != ''")
+    refused = listings.where("refused IS NOT NULL").withColumn("mark", F.lit(BARE))
+    if refused.isEmpty():
+        return found
+    schema = "order_id bigint, path string, text string"
+    return found.union(expand_rows(refused, ["order_id"], ["refused", "mark"], leaves, schema))
+
+
+def _scalars_under(path: str, variant: str, most_levels: str) -> str:
+    """SQL that opens a variant level by level, inside its row, so that any depth takes one plan."""
+
+    def opened(path: str, variant: str) -> str:
+        children = f"""coalesce(
+            transform(map_entries(try_cast({variant} AS map<string, variant>)),
+                field -> struct(concat({path}, '.', field.key) AS path, field.value AS part)),
+            transform(try_cast({variant} AS array<variant>),
+                (item, n) -> struct(concat({path}, '[', n, ']') AS path, item AS part)))"""
+        return f"struct({path} AS path, {variant} AS part, {children} AS children)"
+
+    scalars = """transform(filter(walk.level, node -> node.children IS NULL),
+        node -> struct(node.path, try_cast(node.part AS string) AS text))"""
+    below = f"""transform(flatten(array_compact(walk.level.children)),
+        child -> {opened('child.path', 'child.part')})"""
+    nothing = "cast(array() AS array<struct<path: string, text: string>>)"
+    return f"""IF(
+        try_cast({variant} AS struct<>) IS NULL AND try_cast({variant} AS array<variant>) IS NULL,
+        array(struct({path} AS path, try_cast({variant} AS string) AS text)),
+        aggregate(
+            sequence(1, {most_levels}),
+            struct(array({opened(path, variant)}) AS level, {nothing} AS found),
+            (walk, step) -> IF(size(walk.level) = 0, walk,
+                struct({below} AS level, concat(walk.found, {scalars}) AS found)),
+            walk -> walk.found))"""

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.functions.numbers import whole_number
-from profitloom.functions.python_rows import struct_from
+from profitloom.functions.python_rows import expand_rows
 from profitloom.functions.text import trimmed
-from profitloom.sources.deep_json import recheck_page
+from profitloom.sinks.scratch import materialize, materialize_observing
+from profitloom.sources.deep_json import second_look
 from profitloom.sources.schemas import AD_INSIGHT, ORDER, PRODUCT
 
 # The key under which each endpoint lists its records, and the field that identifies a record.
@@ -17,10 +18,12 @@ ID_FIELDS = {"orders": "id", "products": "id", "insights": "ad_id"}
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END = "end of page"
+_ENDS_OF_JSON = r'\{\}|\[\]|""|[\d-]\d'
+_LABELS = ["seq", "fetched_at", "endpoint", "path"]
 
 # Spark would read a bare decimal through a double and change its digits. So such numbers are put in
 # quotes first, behind a mark that tells them from strings. The pattern steps over everything else.
-_BARE = "\ufdd0bare\ufdd0"
+BARE = "\ufdd0bare\ufdd0"
 _INEXACT_NUMBER = (
     r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d{1,18}+(?![\d.eE]))*+)"""
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
@@ -28,14 +31,30 @@ _INEXACT_NUMBER = (
 
 
 def validate_pages(pages: DataFrame) -> DataFrame:
-    """Each page with its `status`, and for a good page its list as JSON texts in `records`.
+    """A stored table of each page with its `status`, and a good page's list as JSON `records`.
+
+    Only a rejected page keeps its `body`. Spark's reader also refuses valid JSON that is nested
+    too deep, so a page that it calls malformed, but that starts and ends like JSON, gets a second
+    look in Python. If that accepts it, `records` are cut off in depth and `whole_records` are not.
+    """
+    judged, found = materialize_observing(_first_look(pages), doubts="count_if(doubtful)")
+    settled = judged.where("NOT doubtful").drop("doubtful")
+    if not found.doubts:
+        return settled
+    doubtful = judged.where("doubtful").selectExpr(
+        "*", "make_valid_utf8(body) AS text", f"{_by_endpoint(LIST_KEYS)} AS list_key"
+    )
+    arguments, schema = ["text", "list_key"], settled.schema.toDDL()
+    second = expand_rows(doubtful, [*_LABELS, "body"], arguments, second_look, schema, 8)
+    body = F.expr("IF(status = 'ok', NULL, body)")
+    return settled.union(materialize(second.withColumn("body", body)))
+
+
+def _first_look(pages: DataFrame) -> DataFrame:
+    """Judge the pages in the JVM.
 
     Spark's JSON reader stops after the first value and ignores what follows. So the body is read
     as the first item of a list, and is complete only if an end marker comes out as the second.
-    Only a rejected page keeps its `body`.
-
-    The reader also refuses valid JSON that is nested too deep, so what it calls malformed gets a
-    second look. If that accepts it, `records` are cut off in depth and `whole_records` are not.
     """
     by_endpoint = " ".join(
         f"""WHEN '{endpoint}' THEN from_json(
@@ -45,31 +64,31 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     )
     any_value = f"""from_json(concat('[', exact, ',"{_END}"]'), 'array<string>', {_STRICT})"""
     status = f"""CASE
+        WHEN seq IS NULL THEN 'bad_name'
         WHEN list_key IS NULL THEN 'unknown_endpoint'
         WHEN slice(lists, 2, 2) = array(array('{_END}')) AND get(lists, 0) IS NOT NULL THEN 'ok'
         WHEN body IS NULL OR {trimmed('body')} = '' THEN 'empty'
         WHEN slice({any_value}, 2, 2) = array('{_END}') THEN 'no_list'
         ELSE 'malformed' END"""
-    exact = f"""regexp_replace(body, r'{_INEXACT_NUMBER}', '$1"{_BARE}$2"') AS exact"""
+    exact = f"""regexp_replace(body, r'{_INEXACT_NUMBER}', '$1"{BARE}$2"') AS exact"""
     parsed = pages.selectExpr("*", exact).selectExpr(
         "*", f"{_by_endpoint(LIST_KEYS)} AS list_key", f"CASE endpoint {by_endpoint} END AS lists"
     ).selectExpr("*", f"{status} AS status")
-    second = struct_from(
-        "IF(status = 'malformed', struct(make_valid_utf8(body) AS body, list_key), NULL)",
-        recheck_page,
-        "status string, records array<string>, whole_records array<string>",
-    )
     records = only_objects("get(lists, 0)", "exact", "list_key")
-    # Columns that come out of a generator are not recomputed by filters further down.
-    return parsed.withColumn("second", second).selectExpr(
+    file = "path" if "path" in pages.columns else "NULL"
+    ends = f"left({trimmed('body')}, 1) || right({trimmed('body')}, 1)"
+    # Columns that come out of a generator are not recomputed by the steps further down.
+    return parsed.selectExpr(
         "seq",
         "fetched_at",
         "endpoint",
+        f"coalesce({file}, concat_ws('/', endpoint, seq)) AS path",
         f"""inline(array(named_struct(
-            'status', coalesce(second.status, status),
-            'records', IF(status = 'ok', {records}, second.records),
-            'whole_records', second.whole_records,
-            'body', IF(coalesce(second.status, status) = 'ok', NULL, body))))""",
+            'body', IF(status = 'ok', NULL, body),
+            'status', status,
+            'records', IF(status = 'ok', {records}, NULL),
+            'whole_records', cast(NULL AS array<string>),
+            'doubtful', status = 'malformed' AND {ends} RLIKE r'{_ENDS_OF_JSON}')))""",
     )
 
 
@@ -95,6 +114,7 @@ def page_audit(pages: DataFrame) -> DataFrame:
     )
     objects = pages.selectExpr("*", "array_compact(coalesce(records, array())) AS objects")
     return objects.selectExpr(
+        "path",
         "seq",
         "endpoint",
         "status",
@@ -106,15 +126,14 @@ def page_audit(pages: DataFrame) -> DataFrame:
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """The validated pages that gave no list, with their body and the reason."""
-    return pages.where("status != 'ok'").selectExpr(
-        "seq", "fetched_at", "endpoint", "status AS reason", "body"
-    )
+    return pages.where("status != 'ok'").selectExpr(*_LABELS, "status AS reason", "body")
 
 
 def page_records(pages: DataFrame, *endpoints: str) -> DataFrame:
     """One row per listed object, as `json`, with its page's `seq` and its place `pos`.
 
-    `readable` is the same in a form from which Spark reads every declared field exactly.
+    `readable` is the same in a form from which Spark reads every declared field exactly. In
+    `marked`, inexact numbers are strings behind `BARE`; it is null if Spark refused the page.
     """
     listed = pages.where(F.col("endpoint").isin(*endpoints)).selectExpr(
         "seq",
@@ -123,12 +142,13 @@ def page_records(pages: DataFrame, *endpoints: str) -> DataFrame:
         """posexplode(transform(records, (record, n) ->
             struct(record AS marked, get(whole_records, n) AS whole))) AS (pos, item)""",
     )
-    unquoted = f"""IF(contains(item.marked, '{_BARE}'),
-        regexp_replace(item.marked, '"{_BARE}([^"]*+)"', '$1'), item.marked)"""
+    unquoted = f"""IF(contains(item.marked, '{BARE}'),
+        regexp_replace(item.marked, '"{BARE}([^"]*+)"', '$1'), item.marked)"""
     return listed.where("item.marked IS NOT NULL").selectExpr(
         "* EXCEPT (item)",
         f"coalesce(item.whole, {unquoted}) AS json",
-        f"replace(item.marked, '{_BARE}', '') AS readable",
+        f"replace(item.marked, '{BARE}', '') AS readable",
+        "IF(item.whole IS NULL, item.marked, NULL) AS marked",
     )
 
 

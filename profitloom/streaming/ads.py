@@ -13,7 +13,7 @@ from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
 from profitloom.sources.ad_reports import parse_reports, rejected_reports, report_audit
-from profitloom.sources.inputs import locate, passed_over, read_input, stream_input
+from profitloom.sources.inputs import Landing, read_input, stream_input
 from profitloom.streaming.runner import CATCH_UP, Pace, rebuild_if_stale, run_stream
 
 
@@ -105,7 +105,7 @@ def stream_ad_reports(
 
     No day ever closes, because old days get backfilled. Bad files go to `live_rejected_ad_reports`.
     A changed VAT rate is applied to all stored days at the start. Downloads that Spark's file
-    streams pass over are swept up every minute, and noted in `live_swept_ad_reports`.
+    streams pass over are staged for them every minute.
     """
     out = Output(spark, out_dir)
     rejects = out.keyed("live_rejected_ad_reports", ["path"], best_first="path")
@@ -124,23 +124,14 @@ def stream_ad_reports(
             lambda: rejects.upsert(rejected_reports(files)),
         )
 
-    def sweep() -> None:
-        swept = out.keyed("live_swept_ad_reports", ["path"])
-        unseen = passed_over(spark, source, "ad_report_files")
-        unseen = materialize(unseen.join(swept.read_or_empty("path string"), "path", "left_anti"))
-        if not unseen.isEmpty():
-            on_batch(report_audit(parse_reports(unseen)))
-            swept.upsert(unseen.select("path"))
-
     def apply_vat() -> None:
         spend = F.expr(f"double({marketplace_ads.with_vat('spend_before_vat', settings)})")
         published.replace(published.read().withColumn("spend", spend))
 
     rebuild_if_stale(out, "live_marketplace_spend", [], settings.vat_rate, apply_vat)
-    source = locate(spark, data_dir, "ad_report_files")
-    reports = parse_reports(stream_input(spark, data_dir, "ad_report_files", pace.files_per_batch))
-    if_raw = None if source.endswith(".parquet") else sweep
-    run_stream(report_audit(reports), on_batch, out, "live_marketplace_spend", pace, if_raw)
+    landing = Landing(spark, data_dir, "ad_report_files", out.path("staged/live_marketplace_spend"))
+    reports = parse_reports(landing.stream(pace.files_per_batch))
+    run_stream(report_audit(reports), on_batch, out, "live_marketplace_spend", pace, landing.sweep)
     return published.read_or_empty(
         "shop_page string, date date, spend_before_vat double, spend double"
     )

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,15 @@ def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """`tmp_path` as seen through a Hadoop mount table, which only Spark's own readers can open."""
+    table = f"m{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{table}.link./mount"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{table}/mount"
+
+
 @pytest.fixture
 def small_shop(folder) -> DataFolder:
     """Three orders with a refund, fees and ads, small enough to work out by hand."""

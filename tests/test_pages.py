@@ -7,12 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from profitloom.functions.python_rows import plain_decimal
 from profitloom.plans.ingest import pages
 from profitloom.plans.quality import discovery
 from profitloom.sinks.output import Output
-from profitloom.sources.deep_json import recheck_page
+from profitloom.sources import deep_json
 from tests.builders import ad_day, charge, order, page
-from tests.support import rows_of
+from tests.support import in_order, rows_of
 
 
 def land(folder, *bodies):
@@ -44,7 +45,7 @@ def test_page_verdicts_and_quarantine(spark, folder, out_dir):
     assert [row[2:] for row in rows_of(audit)] == [*verdicts.values(), ("unknown_endpoint", 0, 0)]
 
     pages.api_page_audit(spark, folder.path, out_dir)
-    quarantine = Output(spark, out_dir).keyed("rejected_pages", ["seq"]).read().orderBy("seq")
+    quarantine = Output(spark, out_dir).table("rejected_pages").read().orderBy("seq")
     assert [row.body for row in quarantine.collect()][:-1] == list(verdicts)[2:]
 
 
@@ -192,17 +193,45 @@ def test_a_page_of_any_depth_is_read(spark, folder, depth):
     ]
 
 
-def test_no_accepted_page_fails_the_flattening(spark, folder):
+def test_no_accepted_page_fails_the_flattening(spark, folder, out_dir):
     endless = "e99999999999999999999"
-    land(
-        folder,
-        f'{{"orders": [{{"id": 4, "long": 1e1001, "endless": 1{endless}, "zero": 0{endless}}}]}}',
-        '{"orders": [{"id": 5}], "orders": 5}',
-    )
-    leaves = discovery.order_leaf_table(spark, folder.path).where("path != 'id'")
+    numbers = f'"long": 1e1001, "longer": 1e1000020, "endless": 1{endless}, "zero": 0{endless}'
+    land(folder, f'{{"orders": [{{"id": 4, {numbers}}}]}}', '{"orders": [{"id": 5}], "orders": 5}')
+    leaves = discovery.order_leaf_table(spark, folder.path, out_dir).where("path != 'id'")
     assert dict(rows_of(leaves, "path", "value")) == {
-        "long": "1" + "0" * 1001, "endless": None, "zero": "0",
+        "long": "1" + "0" * 1001, "longer": "1" + "0" * 1_000_020, "endless": None, "zero": "0",
     }
+    assert rows_of(Output(spark, out_dir).table("rejected_leaves").read()) == [
+        (4, "endless", f"1{endless}", "too_many_digits")
+    ]
+
+
+def test_leaves_of_random_records_match_a_walk_in_python(spark, folder):
+    rng = random.Random(2)
+
+    def digits() -> str:
+        return "".join(rng.choices("00019", k=rng.choice([1, 3, 25])))
+
+    def value(depth: int) -> str:
+        kind = rng.randrange(5 if depth else 3)
+        if kind == 0:
+            return json.dumps(rng.choice([None, True, "", "{}", "[1]", " 1.0", 'é"\\{', "😀"]))
+        if kind < 3:
+            fraction = rng.choice(["", f".{digits()}"])
+            exponent = rng.choice(["", "e0", "E+2", "e-03", "e40", "e-40"])
+            return f"{rng.choice(['', '-'])}{int(digits())}{fraction}{exponent}"
+        names = rng.sample(["a", "A", "", "a.b", "[0]"], rng.randrange(4))
+        if kind == 3:
+            return f"[{', '.join(value(depth - 1) for _ in names)}]"
+        return "{" + ", ".join(f'"{name}": {value(depth - 1)}' for name in names) + "}"
+
+    records = [f'{{"id": {n}, "x": {value(6)}, "": {value(3)}}}' for n in range(1500)]
+    land(folder, f'{{"orders": [{", ".join(records)}]}}')
+    assert rows_of(discovery.order_leaf_table(spark, folder.path)) == in_order(
+        (order_id, path, plain_decimal(text[1:]) if text.startswith("#") else text)
+        for order_id, record in enumerate(records)
+        for path, text in deep_json.leaves(record, "#")
+    )
 
 
 @given(st.lists(st.sampled_from([*"{}[],: ", '"orders"', '{"orders":[', "1", "null"])).map("".join))
@@ -214,4 +243,4 @@ def test_the_second_look_agrees_with_the_standard_parser(body):
         expected = "ok" if listed else "no_list"
     except ValueError:
         expected = "malformed"
-    assert recheck_page(body, "orders")[0] == expected
+    assert deep_json.recheck_page(body, "orders")[0] == expected

@@ -1,6 +1,7 @@
 """Inputs left as they were downloaded, from the first run to later refreshes."""
 
 import json
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 
 from profitloom.jobs import JOBS
 from profitloom.sinks.output import Output
-from profitloom.sources.inputs import InputError
+from profitloom.sources.inputs import InputError, read_input
 from profitloom.sources.workbooks import COMBOS, EXPENSES, PRODUCTS
 from tests.builders import (
     ad_day,
@@ -82,6 +83,51 @@ def test_hidden_and_empty_files_are_read_too(spark, land, out_dir):
     assert rows_of(rejected, "path") == [("empty.csv",)]
 
 
+def test_every_file_is_read_alike_from_a_local_and_a_mounted_folder(spark, land, mounted):
+    names = [
+        "a.csv", "_b.csv", "_may/c.csv", "_may/x/.old/d [1].csv", "_may/_e", "_x=1/f", "_y=2.csv",
+        "g._COPYING_", "tiệm 😀/h%20.csv", "_tiệm\n😀", "_metadata/i", "_" + "j" * 240,
+    ]
+    files = {name: f"\n{name}\n".encode() + b"\xff\0" for name in names} | {"_may/none": b""}
+    local = land({f"ad_report_files/{name}": content for name, content in files.items()}, "a [b]")
+    os.utime(f"{local}/ad_report_files/_b.csv", (0, 1_000_000))
+    found = rows_of(read_input(spark, local, "ad_report_files"))
+    assert [(path, content) for path, _, content in found] == sorted(files.items())
+    assert {path: time.timestamp() for path, time, _ in found}["_b.csv"] == 1_000_000
+    assert rows_of(read_input(spark, f"{mounted}/a [b]", "ad_report_files")) == found
+
+
+def test_only_files_that_are_hidden_themselves_are_copied(spark, land):
+    data_dir = land({f"workbook_files/{name}": b"x" for name in ("a", "_old/b", "_old/c/d", "_e")})
+    files = read_input(spark, data_dir, "workbook_files").inputFiles()
+    assert sorted(data_dir in file for file in files) == [False, True, True, True]
+
+
+def test_a_whole_run_and_a_stream_on_a_mounted_folder(spark, land, new_shop, mounted):
+    land({"ad_report_files/_b.csv": ad_report(rows=[[1, "Candles", 100]])})
+    days = JOBS["first_run_from_raw"](spark, f"{mounted}/raw", f"{mounted}/out")
+    assert rows_of(days, *PROFIT)[1] == ("shopee", 300, 20, 90, 108, 82)
+    spend = JOBS["stream_ad_reports"](spark, f"{mounted}/raw", f"{mounted}/out")
+    assert rows_of(spend, "spend") == [(108,)]
+
+
+def test_no_page_is_lost_for_its_name(spark, land, out_dir):
+    body = page("orders", order(1))["body"]
+    misnamed = ["orders/page_1.json", "orders/may/2.json", "orders/_3.json", "4.json", "orders/5"]
+    misnamed.append(f"orders/{'9' * 30}.json")
+    named = {"orders/6.json": body, f"orders/{7:030}.json": body, "products/6.json": ""}
+    files = dict.fromkeys(misnamed, body) | named
+    data_dir = land({f"api_pages/{name}": text.encode() for name, text in files.items()})
+    problems = dict.fromkeys(misnamed, "bad_name") | {"products/6.json": "empty"}
+    audit = JOBS["ingest_audit"](spark, data_dir)
+    assert dict(rows_of(audit, "item", "problem")) == dict.fromkeys(named) | problems
+    JOBS["api_page_audit"](spark, data_dir, out_dir)
+    rejected = Output(spark, out_dir).table("rejected_pages").read()
+    assert rows_of(rejected, "path", "reason", "body") == sorted(
+        (name, reason, files[name]) for name, reason in problems.items()
+    )
+
+
 def test_misplaced_files_are_audited(spark, folder, test_data):
     folder.add("ad_report_files", {"path": "a/b/c.csv"}, {"path": "a.csv.bak"})
     folder.add("workbook_files", {"path": "costs/prices.xlsx"})
