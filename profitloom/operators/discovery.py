@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from profitloom.functions.columns import named
 from profitloom.functions.numbers import try_number
 from profitloom.functions.text import trimmed
+from profitloom.operators.bloom import maybe_among
 from profitloom.operators.keyed import lookup, top_per_key
 from profitloom.operators.ledger import with_fee_keys
 from profitloom.settings import DEFAULTS, Settings
@@ -36,18 +37,28 @@ def ledger_key_sets(coded: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     ).distinct()
 
 
+def likely_keys(leaves: DataFrame, key_sets: DataFrame) -> DataFrame:
+    """The leaves that may be ledger keys, once for each `reading` as a `key` of some `family`.
+
+    A value is read as text, and against order numbers once more as a whole number. A Bloom filter
+    drops nearly all other leaves where they are produced, so they are never shuffled.
+    """
+    readings = leaves.selectExpr("path", "value", f"{trimmed('value')} AS text").selectExpr(
+        "path",
+        "value",
+        f"""stack(3, 1, 'document', text, 2, 'reference', text,
+            3, 'reference', string(bigint({try_number('value')}))) AS (reading, family, key)""",
+    )
+    return maybe_among(readings, key_sets)
+
+
 def rank_key_paths(leaves: DataFrame, key_sets: DataFrame, size: int = 20) -> DataFrame:
     """For each family of ledger keys, the JSON paths whose values match it most often.
 
-    A value scores once as text, and against order numbers once more as a whole number. Equal
-    values at one path are counted first, so a currency code in every order is probed only once.
+    Each reading of a value that matches scores a point. `key_sets` should be a stored table.
     """
-    values = leaves.groupBy("path", "value").agg(*named(leaves="count(*)"))
-    probes = values.selectExpr(
-        "*",
-        f"""stack(3, 'document', {trimmed('value')}, 'reference', {trimmed('value')},
-            'reference', string(bigint({try_number('value')}))) AS (family, key)""",
-    )
+    probes = likely_keys(leaves, key_sets)
+    probes = probes.groupBy(*probes.columns).agg(*named(leaves="count(*)"))
     hits = lookup(probes, key_sets, ["key", "family"], "left_semi")
     per_value = hits.groupBy("family", "path", "value", "leaves").agg(*named(points="count(*)"))
     paths = per_value.groupBy("family", "path").agg(

@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from profitloom.functions.python_rows import expand_rows
 from profitloom.jobs import JOBS
-from profitloom.operators import allocation, bundles, costs, fees, keyed
+from profitloom.operators import allocation, bloom, bundles, costs, discovery, fees, keyed
 from profitloom.operators.orders import PROFIT_COLUMNS
 from profitloom.plans.books import Books
 from profitloom.sinks.scratch import materialize
+from profitloom.sources import json_leaves, pages
 from profitloom.streaming.profit import narrowed_to
-from tests.support import session_conf
+from tests.builders import order, page
+from tests.support import rows_of, session_conf
 
 # Makes a few megabytes look like a cluster's worth: nothing is broadcast and skew shows early.
 AS_IF_LARGE = {
@@ -101,11 +104,46 @@ def test_reports_stay_in_the_jvm_and_never_pair_all_rows(spark, small_shop, tabl
     assert not re.search("Python|MapIn|Cartesian|NestedLoop", plan)
 
 
-def test_only_pages_that_spark_rejects_go_to_python(spark, small_shop):
-    plan = final_plan(Books(spark, small_shop.path).pages)
-    assert not re.search("MapIn|Cartesian|NestedLoop", plan)
-    [step] = re.findall(".*Python.*", plan)
-    assert re.search(r"if \(\(status#\d+ = malformed\)\) struct\(.*\) else null", step)
+def test_only_what_spark_cannot_parse_goes_to_python(spark, folder, monkeypatch):
+    sent = []
+
+    def counted(rows, *arguments):
+        sent.append(rows.count())
+        return expand_rows(rows, *arguments)
+
+    for module in (pages, json_leaves):
+        monkeypatch.setattr(module, "expand_rows", counted)
+    # The broken responses are made up for the test.
+    broken = [{"endpoint": "orders", "body": body} for body in ("<html>", '{"orders": [{"id": 1')]
+    folder.add("api_pages", page("orders", order(1, more=[[{"n": 1.5}]]), order(2)), *broken)
+    assert not re.search("Python|MapIn", final_plan(Books(spark, folder.path).order_leaves))
+    assert not sent
+
+    twice = '{"orders": [{"id": 3, "n": 1, "n": 2.50}, {"id": 4}]}'
+    folder.add("api_pages", *({"endpoint": "orders", "body": body} for body in (twice, "{,}")))
+    leaves = Books(spark, folder.path).order_leaves
+    assert rows_of(leaves.where("order_id = 3")) == [(3, "id", "3"), (3, "n", "2.5")]
+    assert sent == [1, 1]
+
+
+@pytest.mark.parametrize("most_words, strangers", [(bloom.MOST_WORDS, 0.01), (1500, 0.2), (9, 1)])
+def test_a_bloom_filter_loses_no_key_however_full_it_is(spark, most_words, strangers):
+    rows = spark.range(200_000).selectExpr("id", "string(id) AS key")
+    keys = rows.where("id < 20000").select("key")
+    passed = bloom.maybe_among(rows, keys, most_words)
+    known, other = passed.selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
+    assert known == 20_000 and strangers / 10 < other / 180_000 <= strangers
+
+
+def test_leaves_that_cannot_be_ledger_keys_are_not_shuffled(spark, test_data):
+    books = Books(spark, str(test_data / "sf0.01"))
+    leaves = materialize(books.order_leaves)
+    with session_conf(spark, AS_IF_LARGE):
+        likely = discovery.likely_keys(leaves, books.ledger_key_sets)
+        plan = final_plan(likely)
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(?:(?!.*Exchange).*\n)*?.*FileScan", plan)
+    matching = likely.join(books.ledger_key_sets, ["family", "key"], "left_semi").count()
+    assert 0 < matching <= likely.count() < matching + 0.02 * leaves.count()
 
 
 @pytest.mark.parametrize("name", ["daily_pnl", "product_pnl", "ads_daily_allocation"])
