@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from profitloom.functions.numbers import total
+from profitloom.functions.numbers import total, with_excess
 
 
 def named(**expressions: str) -> list[Column]:
@@ -25,11 +25,13 @@ def totals(*columns: str) -> list[Column]:
 
 
 def reported(rows: DataFrame, *columns: str) -> DataFrame:
-    """The given columns, or all, as a report shows them: exact decimals become doubles."""
+    """The given columns, or all, as a report shows them: decimals are doubles, with any excess."""
     exact = {field.name for field in rows.schema if isinstance(field.dataType, DecimalType)}
-    return rows.selectExpr(
-        *(
-            f"double({name}) AS {name}" if name in exact else name
-            for name in columns or rows.columns
-        )
-    )
+    excess = {f"{name}_excess" for name in exact} & set(rows.columns)
+
+    def shown(name: str) -> str:
+        if f"{name}_excess" in excess:
+            return f"{with_excess(name)} AS {name}"
+        return f"double({name}) AS {name}" if name in exact else name
+
+    return rows.selectExpr(*(shown(name) for name in columns or rows.columns if name not in excess))

@@ -18,6 +18,13 @@ def iso_date(text: str) -> str:
     return rf"CASE WHEN {text} RLIKE r'^{_DAY}\z' THEN try_cast({text} AS date) END"
 
 
+def day_first_date(text: str) -> str:
+    """The date in `text` when it is exactly a valid DD/MM/YYYY, else null."""
+    pattern = r"r'^(\d\d)/(\d\d)/(\d{4})\z'"
+    turned = f"regexp_replace({text}, {pattern}, '$3-$2-$1')"
+    return f"CASE WHEN {text} RLIKE {pattern} THEN {iso_date(turned)} END"
+
+
 def leading_date(text: str) -> str:
     """The date that a time starts with, as written and whatever its zone."""
     return iso_date(f"left({text}, 10)")

@@ -8,6 +8,14 @@ NUMBER = "decimal(18,4)"
 AMOUNT = "decimal(36,8)"
 """A price times a quantity. Three of them add up without Spark dropping decimals."""
 
+EXACT_BELOW = "1e18BD"
+"""Ten billion amounts below this add up within `AMOUNT`.
+
+Nested recipes can multiply a cost beyond any decimal. A money column `x` may therefore have a
+companion `x_excess`, a double that is null as a rule. It takes the larger terms of a sum, the
+others stay exact in `x`, and a report shows the two added together.
+"""
+
 # An exponent of more than three digits overflows or vanishes, and is slow to find that out.
 _NUMERAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})? *+\z"
 
@@ -76,6 +84,31 @@ def extended(unit_amount: str, quantity: str) -> str:
     return f"coalesce(try_cast({narrow} AS {AMOUNT}), try_cast({wide} AS {AMOUNT}))"
 
 
+def split_product(name: str, unit: str, quantity: str) -> list[str]:
+    """The columns `name` and `name_excess` of `unit`, with its own excess, times a quantity.
+
+    Both are null if the unit amount is unknown.
+    """
+    product = extended(unit, quantity)
+    fits = f"{unit}_excess IS NULL AND abs({product}) < {EXACT_BELOW}"
+    return [
+        f"IF({fits}, {product}, NULL) AS {name}",
+        f"IF({fits} OR {quantity} = 0, NULL, {with_excess(unit)} * {quantity}) AS {name}_excess",
+    ]
+
+
+def with_excess(column: str) -> str:
+    """A money column and its excess as one double, which is null only if both are."""
+    return f"coalesce({column}_excess + coalesce(double({column}), 0), double({column}))"
+
+
+def reported_total(value: str) -> str:
+    """The aggregate sum of a double, in decimals as far as they reach; 0 over no rows."""
+    fits = f"abs(double({value})) < {EXACT_BELOW}"
+    exact = total(f"IF({fits}, {amount(value)}, NULL)")
+    return f"double({exact}) + coalesce(sum(IF({fits}, NULL, double({value}))), 0)"
+
+
 def total(value: str) -> str:
     """The aggregate sum of an amount, 0 over no rows."""
     return amount(f"coalesce(sum({value}), 0)")

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from profitloom.functions.columns import named, reported, sums, totals
-from profitloom.functions.numbers import AMOUNT, amount, extended, number, total
+from profitloom.functions.columns import named, sums, totals
+from profitloom.functions.numbers import AMOUNT, amount, extended, number, split_product
 from profitloom.functions.text import trimmed
 from profitloom.operators.keyed import first_per_key, lookup
 from profitloom.operators.orders import order_lines
@@ -14,6 +13,11 @@ from profitloom.operators.recipes import export_sku, file_precedence, roll_up
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.scratch import materialize
 
+UNIT_COST = ["unit_cost", "unit_cost_excess"]
+LINE_COST = split_product("cogs", "unit_cost", "quantity")
+
+_IS_COSTED = "unit_cost IS NOT NULL OR unit_cost_excess IS NOT NULL"
+
 
 def product_costs(cost_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One cost per SKU: the last row for it in the export that wins.
@@ -42,7 +46,7 @@ def combo_costs(recipes: DataFrame, products: DataFrame) -> DataFrame:
     A combo is costed through an inner combo only if that one comes earlier in combo order.
     Any other component costs what the product exports say, so even circular recipes end.
 
-    A cost beyond the 28 digits of the books is null, as if unknown, and is in `outsized_cost`.
+    A cost beyond the 28 digits of the books is in `unit_cost_excess` instead.
     """
     listed = products.selectExpr("sku AS component_sku", "unit_cost AS listed_cost")
     nested = "inner_order < combo_order"
@@ -68,16 +72,10 @@ def combo_costs(recipes: DataFrame, products: DataFrame) -> DataFrame:
         "components",
         "missing_components",
         "depth",
-        f"IF({cost} IS NULL, value + excess, NULL) AS outsized_cost",
+        f"IF({cost} IS NULL, value + excess, NULL) AS unit_cost_excess",
     )
 
 
-def reported_costs(costs: DataFrame) -> DataFrame:
-    """Combo or effective costs as a report shows them, outsized ones included."""
-    shown = reported(costs).withColumn("unit_cost", F.coalesce("unit_cost", "outsized_cost"))
-    return shown.drop("outsized_cost")
-
-
 def effective_costs(products: DataFrame, combos: DataFrame, overrides: DataFrame) -> DataFrame:
     """The cost that counts for each SKU: its override, else its recipe's, else the export's.
 
@@ -90,7 +88,7 @@ def effective_costs(products: DataFrame, combos: DataFrame, overrides: DataFrame
             f"{amount('unit_cost')} AS unit_cost",
             f"'{origin}' AS origin",
             f"{rank} AS rank",
-            "outsized_cost" if costs is combos else "double(NULL) AS outsized_cost",
+            "unit_cost_excess" if costs is combos else "double(NULL) AS unit_cost_excess",
         )
 
     offers = (
@@ -115,31 +113,30 @@ def sku_counts(products: DataFrame, combos: DataFrame, costs: DataFrame) -> Data
 
 def variant_costs(variants: DataFrame, costs: DataFrame) -> DataFrame:
     """Each variant with its SKU and unit cost, so that order lines need only one join."""
-    return lookup(variants, costs.selectExpr("sku", "unit_cost"), "sku")
+    return lookup(variants, costs.selectExpr("sku", *UNIT_COST), "sku")
 
 
 def costed_lines(orders: DataFrame, variants: DataFrame, *carried: str) -> DataFrame:
-    """Each order line's `cogs`, null if unknown, beside the order's `carried` columns."""
+    """Each order line's `cogs` and its excess, null if unknown, beside some `carried` columns."""
     lines = lookup(order_lines(orders, "quantity", *carried), variants, "variant_id")
-    return lines.selectExpr(*carried, f"{extended('unit_cost', 'quantity')} AS cogs")
+    return lines.selectExpr(*carried, *LINE_COST)
 
 
 def order_cogs(orders: DataFrame, variants: DataFrame) -> DataFrame:
-    """Each order's `cogs` and line counts. A line of unknown cost adds 0."""
+    """Each order's `cogs` with its excess, and line counts. A line of unknown cost adds 0."""
     lines = order_lines(orders, "order_id", "quantity", keep_empty=True)
-    return lookup(lines, variants, "variant_id").groupBy("order_id").agg(
-        *named(
-            line_count="count(pos)",
-            uncosted_lines="count(pos) - count(unit_cost)",
-            cogs=total(extended("unit_cost", "quantity")),
-        )
+    costed = lookup(lines, variants, "variant_id").selectExpr("*", *LINE_COST)
+    return costed.groupBy("order_id").agg(
+        *named(line_count="count(pos)", uncosted_lines=f"count(pos) - count_if({_IS_COSTED})"),
+        *totals("cogs"),
+        *sums("cogs_excess"),
     )
 
 
 def uncosted_variants(orders: DataFrame, variants: DataFrame) -> DataFrame:
     """The sold variants that cost nothing in the books, why, and how much they sold."""
     lines = lookup(order_lines(orders, "order_id", "quantity", "revenue"), variants, "variant_id")
-    free = lines.where("coalesce(unit_cost, 0) = 0").selectExpr(
+    free = lines.where("coalesce(unit_cost, 0) = 0 AND unit_cost_excess IS NULL").selectExpr(
         "*",
         """CASE WHEN variant_id IS NULL THEN 'no_variant' WHEN sku IS NULL THEN 'unknown_variant'
             WHEN sku = '' THEN 'no_sku' WHEN unit_cost IS NULL THEN 'no_cost'

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from profitloom.functions.columns import named, totals
+from profitloom.functions.columns import named, sums, totals
+from profitloom.functions.dates import day_first_date
 from profitloom.functions.numbers import rounded_ratio, total
 from profitloom.functions.text import is_among
 from profitloom.operators.keyed import lookup, top_per_key
-from profitloom.operators.ledger import FEE_KEY
+from profitloom.operators.ledger import FEE_KEY, with_fee_keys
 from profitloom.operators.orders import SHOP, SHOP_DAY
 from profitloom.settings import DEFAULTS, Settings
 
@@ -135,6 +136,27 @@ def key_exceptions(ledger_keys: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def monthly_corrections(
+    charges: DataFrame, orders: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per month of booking, what sets the whole ledger apart from the fees in the profit reports.
+
+    `overhead` has no order source, `unmatched_fee` finds no order with a channel, and
+    `overcounted_fee` was given to further orders of the same key. Charges are summed before they
+    are matched, so a key has one row for each month.
+    """
+    month = f"trunc({day_first_date('recorded_on')}, 'MM')"
+    booked = with_fee_keys(charges, settings).groupBy(*named(month=month), *FEE_KEY)
+    placed = orders.where("channel IS NOT NULL")
+    return with_matching_orders(booked.agg(*sums("amount")), placed).groupBy("month").agg(
+        *named(
+            overhead=total("IF(join_field IS NULL, amount, 0)"),
+            unmatched_fee=total("IF(join_field IS NOT NULL AND matching_orders = 0, amount, 0)"),
+            overcounted_fee=total("amount * greatest(matching_orders - 1, 0)"),
+        )
+    )
+
+
 def key_samples(fee_totals: DataFrame, orders: DataFrame, size: int) -> DataFrame:
     """The first distinct order names and ledger keys in text order, to compare their format."""
     names = orders.where("name != ''").selectExpr("'order_name' AS side", "name AS value")

@@ -19,17 +19,19 @@ from pyspark.sql import DataFrame
 
 from profitloom.functions.columns import named, sums, totals
 from profitloom.functions.dates import date_literal, month_label
-from profitloom.functions.numbers import amount, extended, rounded_ratio, total
+from profitloom.functions.numbers import amount, rounded_ratio, total, with_excess
 from profitloom.operators.allocation import allocate
+from profitloom.operators.costs import LINE_COST, UNIT_COST
 from profitloom.operators.keyed import lookup, top_per_key
 from profitloom.operators.orders import SHOP, SHOP_DAY
 
-MARGIN = ["gross_margin_amount", "gross_margin_pct"]
 MEASURES = [
     "orders", "gross_revenue", "total_fee", "revenue_recorded", "net_revenue", "cogs", "ads_spend",
-    *MARGIN,
+    "gross_margin_amount", "gross_margin_pct", "cogs_excess", "gross_margin_amount_excess",
 ]
 
+_MARGIN_EXCESS = "-cogs_excess AS gross_margin_amount_excess"
+
 
 def with_margin(rows: DataFrame) -> DataFrame:
     """Add net revenue, the margin, and the margin as a percentage of net revenue."""
@@ -38,9 +40,11 @@ def with_margin(rows: DataFrame) -> DataFrame:
         "*",
         f"{net} AS net_revenue",
         f"{amount(f'{net} - cogs - ads_spend')} AS gross_margin_amount",
+        _MARGIN_EXCESS,
     )
-    percent = rounded_ratio("gross_margin_amount", "net_revenue", 1, times=100)
-    return margins.selectExpr("*", f"{percent} AS gross_margin_pct")
+    exact = rounded_ratio("gross_margin_amount", "net_revenue", 1, times=100)
+    outsized = "rint(try_divide(1000 * (-cogs_excess + gross_margin_amount), net_revenue)) / 10"
+    return margins.selectExpr("*", f"coalesce({outsized}, {exact}) AS gross_margin_pct")
 
 
 def order_margins(orders: DataFrame) -> DataFrame:
@@ -52,8 +56,10 @@ def order_margins(orders: DataFrame) -> DataFrame:
         "total_fee",
         "has_fee_data",
         "cogs",
+        "cogs_excess",
         "net_revenue - total_fee - cogs AS margin_before_ads",
-    ).selectExpr("*", "margin_before_ads < 0 AS is_loss")
+        "-cogs_excess AS margin_before_ads_excess",
+    ).selectExpr("*", f"{with_excess('margin_before_ads')} < 0 AS is_loss")
 
 
 def shop_sales(orders: DataFrame) -> DataFrame:
@@ -96,11 +102,16 @@ def _profit(
     stacked = booked_fees.selectExpr(
         *keys, "amount AS total_fee", f"IF(is_first, {revenue}, 0) AS revenue_recorded"
     )
-    for more in (costed_lines.where("channel IS NOT NULL"), *entries):
-        stacked = stacked.unionByName(more, allowMissingColumns=True)
+    return summed(keys, stacked, costed_lines.where("channel IS NOT NULL"), *entries)
+
+
+def summed(keys: list[str], *entries: DataFrame) -> DataFrame:
+    """Profit rows from entries that each hold the `keys` and some of the amounts."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
     rows = stacked.groupBy(*keys).agg(
         *named(orders="coalesce(sum(orders), 0)"),
         *totals("gross_revenue", "total_fee", "revenue_recorded", "cogs", "ads_spend"),
+        *sums("cogs_excess"),
     )
     return with_margin(rows).selectExpr(*keys, *MEASURES)
 
@@ -108,23 +119,23 @@ def _profit(
 def period_rollup(daily: DataFrame, as_of: dt.date, trailing_days: Sequence[int]) -> DataFrame:
     """Daily profit summed by month, year and trailing period, for shops, channels and all."""
     age = f"datediff({date_literal(as_of)}, date)"
-    periods = [
+    labels = [
         month_label("date"),
         "substring_index(string(date), '-', 1)",
         *(f"IF({age} BETWEEN 0 AND {n - 1}, 'last_{n}_days', NULL)" for n in trailing_days),
     ]
-    dated = daily.selectExpr("*", f"explode(array({', '.join(periods)})) AS period")
+    dated = daily.selectExpr("*", f"explode(array({', '.join(labels)})) AS period")
     level = """CASE WHEN grouping(channel) = 1 THEN 'total'
         WHEN grouping(shop_page) = 1 THEN 'channel' ELSE 'shop' END"""
     grouped = dated.where("period IS NOT NULL").groupingSets(
         [["period", *SHOP], ["period", "channel"], ["period"]], "period", *SHOP
     )
-    summed = grouped.agg(
+    periods = grouped.agg(
         *named(level=level),
-        *sums("orders"),
+        *sums("orders", "cogs_excess"),
         *totals("gross_revenue", "total_fee", "cogs", "ads_spend"),
     )
-    return with_margin(summed).selectExpr(
+    return with_margin(periods).selectExpr(
         "period", "level", *SHOP, *(name for name in MEASURES if name != "revenue_recorded")
     )
 
@@ -139,11 +150,11 @@ def product_pnl(sold: DataFrame, costs: DataFrame) -> DataFrame:
     products = labelled.groupBy(*SHOP_DAY, "product", "sku").agg(
         *sums("quantity", "revenue", "remainder", "fraction")
     )
-    priced = lookup(products.where("quantity > 0"), costs.selectExpr("sku", "unit_cost"), "sku")
-    cogs = f"coalesce({extended('unit_cost', 'quantity')}, 0) AS cogs"
-    return priced.selectExpr("*", cogs).selectExpr(
-        "* EXCEPT (remainder, fraction, unit_cost)",
+    priced = lookup(products.where("quantity > 0"), costs.selectExpr("sku", *UNIT_COST), "sku")
+    return priced.selectExpr("*", *LINE_COST).fillna(0, ["cogs"]).drop(*UNIT_COST).selectExpr(
+        "* EXCEPT (remainder, fraction)",
         "revenue - cogs AS gross_margin_amount",
+        _MARGIN_EXCESS,
         f"{_product_margin_pct()} AS gross_margin_pct",
     )
 
@@ -155,7 +166,7 @@ def _product_margin_pct() -> str:
     of a double. That would tip an exact tie either way, so a result so near a tie is the tie.
     """
     revenue, noise = "(revenue + coalesce(remainder, 0))", "coalesce(fraction, 0) * 1e-15"
-    cost_per_mille = f"try_divide(1000 * double(cogs), {revenue})"
+    cost_per_mille = f"try_divide(1000 * {with_excess('cogs')}, {revenue})"
     tie = f"(rint({cost_per_mille} - 0.5) + 0.5)"
     error = f"abs({tie}) * (try_divide({noise}, abs({revenue})) + 1e-15)"
     rounded = f"rint(IF(abs({cost_per_mille} - {tie}) <= {error}, {tie}, {cost_per_mille}))"
@@ -167,14 +178,19 @@ def margin_bridge(
 ) -> DataFrame:
     """Per day and shop, the steps that lead from the products' margin to the daily one."""
     entries = [
-        daily.selectExpr(*SHOP_DAY, "cogs AS cost_gap", "total_fee", "ads_spend", MARGIN[0]),
+        daily.selectExpr(
+            *SHOP_DAY, "cogs AS cost_gap", "cogs_excess AS cost_gap_excess", "total_fee",
+            "ads_spend", "gross_margin_amount", "gross_margin_amount_excess",
+        ),
         sales.selectExpr(*SHOP_DAY, "refund_amount"),
         orders.selectExpr(*SHOP_DAY, "item_revenue AS revenue_gap", "discount"),
         products.selectExpr(
             *SHOP_DAY,
             "-revenue AS revenue_gap",
             "-cogs AS cost_gap",
+            "-cogs_excess AS cost_gap_excess",
             f"{amount('revenue')} - cogs AS product_margin",
+            "-cogs_excess AS product_margin_excess",
         ),
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
@@ -182,6 +198,23 @@ def margin_bridge(
     return stacked.where("channel IS NOT NULL").groupBy(*SHOP_DAY).agg(
         *named(**{gap: f"bround(round({total(gap)}, 6), 4)" for gap in gaps}),
         *totals("discount", "refund_amount", "total_fee", "ads_spend", "gross_margin_amount"),
+        *sums("product_margin_excess", "cost_gap_excess", "gross_margin_amount_excess"),
+    )
+
+
+def operating_profit(daily: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per month, the margin after the ledger's `corrections`, so that each charge counts once."""
+    months = daily.selectExpr("trunc(date, 'MM') AS month", "*")
+    closed = months.unionByName(corrections, allowMissingColumns=True).groupBy("month").agg(
+        *totals("gross_revenue", "total_fee", "cogs", "ads_spend", "gross_margin_amount"),
+        *totals("overhead", "unmatched_fee", "overcounted_fee"),
+        *sums("cogs_excess", "gross_margin_amount_excess"),
+    )
+    unbooked = amount("overhead + unmatched_fee - overcounted_fee")
+    return closed.selectExpr(
+        "*",
+        f"gross_margin_amount - {unbooked} AS operating_profit",
+        "gross_margin_amount_excess AS operating_profit_excess",
     )
 
 
@@ -191,11 +224,12 @@ def top_products(products: DataFrame, size: int) -> DataFrame:
         "*", "trunc(date, 'MM') AS month"
     )
     months = dated.groupBy("month", *SHOP, "sku").agg(
-        *sums("quantity", "revenue"),
+        *sums("quantity", "revenue", "gross_margin_amount_excess"),
         # The first rounding drops the noise of cut-off fractions, which would tip a tie.
         *named(gross_margin_amount="bround(round(sum(gross_margin_amount), 7), 2)"),
     )
-    ranked = top_per_key(months, ["month", *SHOP], "gross_margin_amount DESC, sku", size)
-    return ranked.selectExpr(
-        "month", *SHOP, "position", "sku", "quantity", "revenue", "gross_margin_amount"
+    best_first = f"{with_excess('gross_margin_amount')} DESC, gross_margin_amount DESC, sku"
+    return top_per_key(months, ["month", *SHOP], best_first, size).selectExpr(
+        "month", *SHOP, "position", "sku", "quantity", "revenue", "gross_margin_amount",
+        "gross_margin_amount_excess",
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from profitloom.functions.columns import named
-from profitloom.functions.numbers import amount, number, total
+from profitloom.functions.numbers import EXACT_BELOW, amount, number, total
 from profitloom.functions.text import trimmed
 from profitloom.operators.keyed import lookup, without_keys_in
 from profitloom.settings import DEFAULTS, Settings
@@ -13,7 +13,6 @@ from profitloom.sinks.scratch import materialize
 
 FILL_BLOCK_ROWS = 65_536
 LEVELS_PER_PASS = 4
-EXACT_BELOW = "1e18"
 
 RECIPE = ["combo_sku", "component_sku", "qty_per", "file_name"]
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.functions.columns import reported
 from profitloom.operators import ledger
-from profitloom.operators.costs import reported_costs
 from profitloom.operators.keyed import without_keys_in
 from profitloom.operators.recipes import RECIPE
 from profitloom.plans.books import Books
@@ -117,7 +116,7 @@ def cost_workbook_import(
     books, out = Books(spark, data_dir, settings), Output(spark, out_dir)
     books = reload_costs(books, out, decode_once(books, PRODUCTS, COMBOS))
     return out.publish(
-        workbook_costs=reported_costs(books.costs),
+        workbook_costs=books.costs,
         workbook_recipes=books.recipes.selectExpr(*RECIPE),
         workbook_combo_names=books.combo_names,
     )

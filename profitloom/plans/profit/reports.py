@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.functions.columns import reported
 from profitloom.functions.dates import date_literal
-from profitloom.operators import costs, pnl
+from profitloom.operators import costs, fees, pnl
 from profitloom.operators.orders import SHOP_DAY, recent
 from profitloom.plans.books import Books
 from profitloom.settings import DEFAULTS, Settings
@@ -139,6 +139,19 @@ def pnl_period_rollup(
     return reported(pnl.period_rollup(books.daily_pnl, as_of, trailing_days))
 
 
+def monthly_operating_profit(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The books closed by month: profit after overheads, with every ledger charge counted once.
+
+    The daily report knows only the fees that find an order, and gives a fee to every order that
+    has its key. Both are set right here, in the month in which the charge was booked.
+    """
+    books = Books(spark, data_dir, settings).ready_for_profit("charges", *_DAILY_PARTS)
+    corrections = fees.monthly_corrections(books.charges, books.orders, settings)
+    return reported(pnl.operating_profit(books.daily_pnl, corrections))
+
+
 def top_products_by_shop(
     spark: SparkSession, data_dir: str, *, size: int = 10, settings: Settings = DEFAULTS
 ) -> DataFrame:

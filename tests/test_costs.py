@@ -7,6 +7,9 @@ from unittest import mock
 import pytest
 
 from profitloom import Settings
+from profitloom.functions.columns import reported
+from profitloom.operators import pnl
+from profitloom.operators.costs import order_cogs, uncosted_variants
 from profitloom.operators.recipes import fill_groups
 from profitloom.plans.books import Books
 from profitloom.plans.catalogue import bundles
@@ -14,8 +17,8 @@ from profitloom.plans.catalogue import costs as jobs
 from profitloom.plans.profit.reports import daily_pnl
 from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
-from tests.builders import costs, recipe
-from tests.support import assert_matches_sql, assert_same_rows, instant, rows_of
+from tests.builders import costs, line, order, product, recipe
+from tests.support import DataFolder, assert_matches_sql, assert_same_rows, day, instant, rows_of
 
 OLD = {"file_name": "old", "modified_at": instant("2026-01-01")}
 
@@ -114,6 +117,51 @@ def test_a_cost_beyond_the_decimals_is_reported_and_stops_nothing(spark, small_s
     assert sum(cogs for cogs, in rows_of(daily_pnl(spark, small_shop.path), "cogs")) == 280
 
 
+@pytest.fixture(scope="module")
+def outsized_books(spark, tmp_path_factory) -> Books:
+    """Bundles of ten, 26 levels deep, sold on three days: 1e27 twenty times, 1e29 twice, and A."""
+    folder = DataFolder(tmp_path_factory.mktemp("outsized"))
+    chain = (recipe(f"K{n:02}", {f"K{n - 1:02}" if n > 1 else "B": 10}) for n in range(1, 27))
+    folder.add("combo_rows", *(row for rows in chain for row in rows))
+    folder.add("cost_rows", *costs(A=0.5, B=1000)).add("product_feed", product(A=1, K24=2, K26=3))
+    folder.add(
+        "order_feed",
+        *(order(n, line_items=[line(2)]) for n in range(10, 30)),
+        order(1, created_on="2026-06-02", line_items=[line(3, 2), line(1), line(9)]),
+        order(2, created_on="2026-06-03", line_items=[line(1), line(3), line(3, -1), line(3, 0)]),
+    )
+    return Books(spark, folder.path).ready_for_all_reports()
+
+
+def test_an_outsized_cost_counts_in_its_order(spark, outsized_books):
+    found = jobs.order_cogs(spark, outsized_books.data_dir).where("order_id <= 10")
+    assert_same_rows(rows_of(found), [(1, 3, 1, 2e29), (2, 4, 0, 0.5), (10, 1, 0, 1e27)])
+    free = uncosted_variants(outsized_books.orders, outsized_books.variant_costs)
+    assert rows_of(free, "variant_id") == [(9,)]
+
+
+def test_an_outsized_cost_counts_in_every_profit_report(outsized_books):
+    def check(rows, columns: str, *expected: tuple) -> None:
+        assert not any("excess" in name for name in reported(rows).columns)
+        assert_same_rows(rows_of(reported(rows), *columns.split()), expected)
+
+    books, margins = outsized_books, "cogs gross_margin_amount gross_margin_pct"
+    first, second, third = (day(f"2026-06-0{n}") for n in (1, 2, 3))
+    days = (first, 2e28, -2e28, -1e27), (second, 2e29, -2e29, -2e29), (third, 0.5, 99.5, 99.5)
+    check(books.daily_pnl, f"date {margins}", *days)
+    check(books.lifetime_pnl, "net_revenue net_profit_after_ads", (2200, -2.2e29))
+    check(books.product_pnl.where("sku = 'K26' AND quantity = 2"), margins, (2e29, -2e29, -1e29))
+    year = pnl.period_rollup(books.daily_pnl, day("2026-06-03"), []).where("level = 'total'")
+    check(year.where("period = '2026'"), margins, (2.2e29, -2.2e29, -1e28))
+    ranked = pnl.top_products(books.product_pnl, 2)
+    check(ranked, "position sku gross_margin_amount", (1, "A", 199), (2, "K24", -2e28))
+    bridge = pnl.margin_bridge(books.daily_pnl, books.daily_sales, books.orders, books.product_pnl)
+    check(bridge, "date product_margin", (first, -2e28), (second, -2e29), (third, 99.5))
+    costed = books.orders_with_fees.join(order_cogs(books.orders, books.variant_costs), "order_id")
+    orders = pnl.order_margins(costed).where("order_id < 3")
+    check(orders, "is_loss margin_before_ads", (True, -2e29), (False, 99.5))
+
+
 def test_a_long_chain_is_exploded_in_few_passes(spark, folder):
     chain = (recipe(f"K{n:03}", {f"K{n - 1:03}": 1, "A": 2}) for n in range(1, 201))
     folder.add("combo_rows", *(row for rows in chain for row in rows))

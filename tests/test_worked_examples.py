@@ -248,3 +248,24 @@ def test_the_bridge_from_product_margin_to_daily_profit(small_shop, gives):
         (JUNE_2, "shopee", "North", 80, 0, 0, 0, 0, 0, 0, 80),
         (JUNE_3, "shopee", "North", 0, 0, 0, 0, 90, 0, 0, -90),
     )
+
+
+def test_the_monthly_close_counts_every_charge_once(folder, gives):
+    folder.add("order_feed", order(1), order(2, name="M1"), order(3, source_name=None))
+    folder.add(
+        "expense_rows",
+        charge("M1", 10, recorded_on="02/07/2026"),
+        charge("M3", 4),
+        charge("X", 2, "pos", reference="no digits"),
+        charge("Rent", 50, "cash book"),
+        charge("Y", -3, None, recorded_on="2026-06-05"),
+        charge("M9", 1, recorded_on="31/06/2026"),
+    )
+    gives(
+        "monthly_operating_profit",
+        """month gross_revenue total_fee cogs ads_spend gross_margin_amount overhead unmatched_fee
+        overcounted_fee operating_profit""",
+        (day("2026-06-01"), 200, 20, 0, 0, 180, 50, 6, 0, 124),
+        (day("2026-07-01"), 0, 0, 0, 0, 0, 0, 0, 10, 10),
+        (None, 0, 0, 0, 0, 0, -3, 1, 0, 2),
+    )
