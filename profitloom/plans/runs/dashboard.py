@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profitloom.functions.python_rows import local_rows
 from profitloom.operators.fees import with_fee_breakdown
 from profitloom.operators.orders import SHOP, SHOP_DAY
 from profitloom.plans.books import Books
@@ -16,6 +17,8 @@ from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.json_pages import read_json_pages, write_json_pages
 from profitloom.sinks.output import Output, in_reading_order
 
+_MANIFEST = "run_at timestamp, dataset string, json_index string, json_pages bigint"
+
 
 def dashboard_json_feed(
     spark: SparkSession,
@@ -28,7 +31,7 @@ def dashboard_json_feed(
     """Publish the profit tables as ordered JSON pages, and list their records as read back.
 
     Shop and day records nest their fees by kind. Every run writes to a new folder, and
-    `feed_manifest`, which lists each dataset's pages in order, is replaced only when all are there.
+    `feed_manifest`, which names the index of each dataset's pages, is replaced when all are there.
     """
     run_at, out = dt.datetime.now(dt.UTC), Output(spark, out_dir)
     books = Books(spark, data_dir, settings).ready_for_all_reports()
@@ -40,18 +43,16 @@ def dashboard_json_feed(
     records = {name: in_reading_order(name, rows) for name, rows in records.items()}
     folder = out.run_folder("feed", run_at)
 
-    def publish(name: str) -> DataFrame:
-        pages = write_json_pages(records[name], f"{folder}/{name}", page_size)
-        described = {"dataset": name, "run_at": run_at, "json_path": f"{folder}/{name}"}
-        return pages.withColumns({column: F.lit(value) for column, value in described.items()})
+    def publish(name: str) -> tuple:
+        return run_at, name, *write_json_pages(records[name], f"{folder}/{name}", page_size)
 
     entries = concurrently(spark, *(partial(publish, name) for name in records))
-    manifest = out.publish(feed_manifest=reduce(DataFrame.union, entries).hint("rebalance"))
+    manifest = out.publish(feed_manifest=local_rows(spark, entries, _MANIFEST))
     write_json_pages(manifest, f"{folder}/manifest")
 
     found = (
-        read_json_pages(records[name], path).withColumn("dataset", F.lit(name))
-        for name, path in manifest.select("dataset", "json_path").collect()
+        read_json_pages(spark, index, records[name].schema).withColumn("dataset", F.lit(name))
+        for name, index in manifest.select("dataset", "json_index").collect()
     )
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found).selectExpr(
         "dataset", "position", "page", *SHOP_DAY, "product", "sku",

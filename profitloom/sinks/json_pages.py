@@ -1,56 +1,121 @@
-"""JSON for a dashboard, in numbered pages that a browser can fetch and parse one at a time."""
+"""JSON for a dashboard, in numbered pages that a browser can fetch and parse one at a time.
+
+    index.json                            the root: `pages`, `rows`, `levels` and `entries`
+    level-1/shelf=0/page_no=1/part-...    if `levels` is 1 or more: `entries` of the level below
+    level-0/shelf=0/page_no=1/part-...    the `page` number, `first_position`, `columns` and `rows`
+
+`entries` are the next level's files in reading order, relative to the root's folder. No list and
+no folder has more than `fan_out` of them, so a reader gets to page n through one file per level.
+The root is written last, and a folder that has it is complete.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
+from profitloom.filesystem import Folder
 from profitloom.functions.columns import named
+from profitloom.functions.python_rows import local_rows
 from profitloom.functions.text import literal
-from profitloom.sinks.scratch import materialize
+from profitloom.operators.prefix_sums import prefix_sums
+from profitloom.sinks.scratch import materialize, materialize_observing
 
 ROWS_PER_PAGE = 20_000
+FAN_OUT = 1000
+ROOT = "index.json"
 
+_FILE = "substring_index(_metadata.file_path, '/', -4) AS file"
 
-def write_json_pages(rows: DataFrame, path: str, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
-    """Write rows in their order, and return one row whose `pages` lists the files in that order.
 
-    `page_no=N` holds one file with the `page` number and `first_position`, both counted from 1,
-    the `columns` and the `rows`. An empty table has one page without rows. Pages are cut inside
-    partitions, so nothing is shuffled, and only each partition's counts are collected.
-    """
-    spark = rows.sparkSession
-    pages = materialize(_cut_into_pages(rows, rows_per_page))
-    parts = sorted(pages.groupBy("part").agg(*named(pages="count(*)", rows="sum(size)")).collect())
+class Paged(NamedTuple):
+    """Where a written dataset starts, and its number of pages."""
 
-    def before(measure: str) -> str:
-        starts = zip(parts, accumulate((part[measure] for part in parts), initial=0))
-        return f"map({', '.join(f'{part.part}, {start}L' for part, start in starts)})[part]"
+    index: str
+    pages: int
 
-    if parts:
-        first = f"{before('rows')} + place * {int(rows_per_page)} + 1"
-        pages = pages.selectExpr(f"{before('pages')} + place + 1", first, "rows")
-    else:
-        pages = spark.sql("SELECT 1L, 1L, array()")
-    documents = pages.toDF("page", "first_position", "rows").selectExpr(
-        "page AS page_no", f"array({', '.join(map(literal, rows.columns))}) AS columns", "*"
-    )
-    documents.write.partitionBy("page_no").json(path, ignoreNullFields=False)
-    files = spark.read.format("binaryFile").load(path)
-    return files.selectExpr("sort_array(collect_list(struct(page_no, path))).path AS pages")
 
+def write_json_pages(
+    rows: DataFrame, path: str, rows_per_page: int = ROWS_PER_PAGE, fan_out: int = FAN_OUT
+) -> Paged:
+    """Write rows in their order. Pages and positions count from 1, and no rows give one page.
 
-def read_json_pages(like: DataFrame, path: str) -> DataFrame:
-    """The rows of written pages, with the columns of `like` and their `page` and `position`."""
-    schema = StructType.fromDDL("page bigint, first_position bigint")
-    reader = like.sparkSession.read.schema(schema.add("rows", ArrayType(like.schema)))
-    listed = reader.json(path, mode="FAILFAST").selectExpr("*", "posexplode(rows) AS (pos, row)")
-    return listed.selectExpr("first_position + pos AS position", "page", "row.*")
+    Pages are cut inside partitions and numbered by a prefix sum over those, so rows are never
+    gathered. Only the root's entries reach the driver.
+    """
+    if rows_per_page < 1 or fan_out < 2:
+        raise ValueError("a page needs room for one row, and an index for two entries")
+    spark = rows.sparkSession
+    pages, page_count, row_count = _numbered_pages(rows, rows_per_page, fan_out)
+    columns = f"array({', '.join(map(literal, rows.columns))}) AS columns"
+    documents, count, level = pages.selectExpr("page AS page_no", columns, "*"), page_count, 0
+    while True:
+        files = _write_level(documents, f"{path}/level-{level}", fan_out)
+        if count <= fan_out:
+            break
+        documents = files.groupBy(*named(page_no="shelf + 1")).agg(
+            *named(entries="sort_array(collect_list(struct(page_no, file))).file")
+        )
+        count, level = -(-count // fan_out), level + 1
+    entries = [file for _, file in sorted(files.select("page_no", "file").collect())]
+    root = {"pages": page_count, "rows": row_count, "levels": level, "fan_out": fan_out}
+    Folder(spark, path).write_text(ROOT, json.dumps(root | {"entries": entries}))
+    return Paged(f"{path}/{ROOT}", page_count)
+
+
+def read_json_pages(spark: SparkSession, index: str, schema: StructType) -> DataFrame:
+    """The rows of the pages that a root leads to, with their `page` and `position`."""
+    path = index.removesuffix(f"/{ROOT}")
+    root = json.loads(Folder(spark, path).read_text(ROOT))
+
+    def among(listed: DataFrame, level: int, fields: StructType | str) -> DataFrame:
+        reader = spark.read.schema(fields).option("recursiveFileLookup", True)
+        documents = reader.json(f"{path}/level-{level}", mode="FAILFAST").selectExpr("*", _FILE)
+        return documents.join(listed, "file", "left_semi")
+
+    listed = local_rows(spark, zip(root["entries"]), "file string")
+    for level in range(root["levels"], 0, -1):
+        listed = among(listed, level, "entries array<string>").selectExpr("explode(entries) file")
+    fields = StructType.fromDDL("page bigint, first_position bigint").add("rows", ArrayType(schema))
+    rows = among(listed, 0, fields).selectExpr("*", "posexplode(rows) AS (pos, row)")
+    return rows.selectExpr("first_position + pos AS position", "page", "row.*")
+
+
+def _write_level(documents: DataFrame, path: str, fan_out: int) -> DataFrame:
+    """Write one file for each `page_no`, and list them with their `shelf`."""
+    shelved = documents.selectExpr("*", f"(page_no - 1) DIV {int(fan_out)} AS shelf")
+    shelved.write.partitionBy("shelf", "page_no").json(path, ignoreNullFields=False)
+    written = documents.sparkSession.read.format("binaryFile").load(path)
+    return written.selectExpr("shelf", "page_no", _FILE)
+
+
+def _numbered_pages(
+    rows: DataFrame, rows_per_page: int, fan_out: int
+) -> tuple[DataFrame, int, int]:
+    """Rows of `page`, `first_position` and `rows`, with the numbers of pages and rows in all."""
+    pages, cut = materialize_observing(
+        _cut_into_pages(rows, rows_per_page), pages="count(*)", rows="sum(size)", last="max(part)"
+    )
+    if not cut.pages:
+        return rows.sparkSession.sql("SELECT 1L page, 1L first_position, array() rows"), 1, 0
+    if cut.last:
+        parts = pages.groupBy("part").agg(*named(pages_before="count(*)", rows_before="sum(size)"))
+        before = prefix_sums(parts, ["pages_before", "rows_before"], cut.last, fan_out)
+        pages = pages.join(materialize(before), "part")
+    else:
+        pages = pages.selectExpr("*", "0 AS pages_before", "0 AS rows_before")
+    numbered = pages.selectExpr(
+        "pages_before + place + 1 AS page",
+        f"rows_before + place * {int(rows_per_page)} + 1 AS first_position",
+        "rows",
+    )
+    return numbered, cut.pages, cut.rows
 
 
 def _cut_into_pages(rows: DataFrame, rows_per_page: int) -> DataFrame:

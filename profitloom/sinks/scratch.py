@@ -71,7 +71,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_observing(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
+def materialize_observing(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Row]:
     """Like `materialize`, with some SQL aggregates of the rows that are gathered on the way."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *named(**aggregates)))

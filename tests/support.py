@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -128,17 +129,21 @@ class Stopped(Exception):
 @contextmanager
 def stopped_while_writing(table: str) -> Iterator[None]:
     """Expect the enclosed run to die while it writes `table`, leaving an unfinished folder."""
-    write = DataFrameWriter.parquet
 
-    def die(writer: DataFrameWriter, path: str) -> None:
-        if Path(path).parent.name != table:
-            return write(writer, path)
-        Path(path).mkdir(parents=True)
-        # A half-written file, made up for the test.
-        (Path(path) / "part-00000.parquet").write_bytes(b"PAR1")
-        raise Stopped(f"stopped in {table}")
+    def dying(write: Callable) -> Callable:
+        def die(writer: DataFrameWriter, *arguments: str, **options: str) -> None:
+            folder = Path(options.get("path", arguments[0]).removeprefix("file:"))
+            if folder.parent.name != table:
+                return write(writer, *arguments, **options)
+            folder.mkdir(parents=True)
+            # A half-written file, made up for the test.
+            (folder / "part-00000.parquet").write_bytes(b"PAR1")
+            raise Stopped(f"stopped in {table}")
 
-    with mock.patch.object(DataFrameWriter, "parquet", die):
+        return die
+
+    writes = {name: dying(getattr(DataFrameWriter, name)) for name in ("parquet", "saveAsTable")}
+    with mock.patch.multiple(DataFrameWriter, **writes):
         with pytest.raises((Stopped, StreamingQueryException), match=f"stopped in {table}"):
             yield
 
@@ -156,3 +161,22 @@ def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def json_pages(index: str) -> list[dict]:
+    """A dataset's pages, found the way a dashboard would: from the root, level by level."""
+
+    def fetch(file: str) -> dict:
+        return json.loads((Path(index).parent / file).read_bytes())
+
+    documents = [root := fetch(Path(index).name)]
+    for _ in range(root["levels"] + 1):
+        assert all(len(document["entries"]) <= root["fan_out"] for document in documents)
+        documents = [fetch(file) for document in documents for file in document["entries"]]
+    assert [page["page"] for page in documents] == list(range(1, root["pages"] + 1))
+    assert sum(len(page["rows"]) for page in documents) == root["rows"]
+    return documents
+
+
+def json_rows(index: str) -> list[dict]:
+    return [row for page in json_pages(index) for row in page["rows"]]
