@@ -9,13 +9,18 @@ from profitloom.functions.columns import named
 
 def variant_skus(products: DataFrame, landing_order: str = "seq") -> DataFrame:
     """The SKU that each variant was last seen with, exactly as written; "" if it had none."""
+    return last_sightings(products, landing_order).drop("seq")
+
+
+def last_sightings(products: DataFrame, landing_order: str) -> DataFrame:
+    """Each variant's last SKU, with the `seq` at which it was seen."""
     variants = products.selectExpr("*", "posexplode(variants) AS (variant_pos, variant)")
     sightings = variants.where("variant.id IS NOT NULL").selectExpr(
         "variant.id AS variant_id",
         "coalesce(variant.sku, '') AS sku",
         f"struct({landing_order}, variant_pos) AS seen",
     )
-    return sightings.groupBy("variant_id").agg(*named(sku="max_by(sku, seen)"))
+    return sightings.groupBy("variant_id").agg(*named(sku="max_by(sku, seen)", seq="max(seen.seq)"))
 
 
 def variant_changes(old: DataFrame, new: DataFrame) -> DataFrame:

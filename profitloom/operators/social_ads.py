@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from profitloom.functions.columns import named, sums
-from profitloom.functions.dates import iso_date
+from profitloom.functions.dates import instant_date, iso_date
 from profitloom.functions.numbers import counter, list_total, number, rounded_ratio, total
 from profitloom.operators.keyed import first_per_key
+from profitloom.settings import DEFAULTS, Settings
 
 AD_DAY = ["ad_id", "date"]
 CAMPAIGN = ["channel", "campaign_id", "campaign_name"]
@@ -17,6 +18,9 @@ FIGURES = ["spend", "impressions", "clicks", "results"]
 
 CHANNELS = ("facebook", "instagram")
 
+OPEN_DAYS = 3
+"""How long after a day its figures are still fetched again."""
+
 # The source does not say where an ad ran; the team marks it in the campaign's name.
 INSTAGRAM_MARK = "(?i)instagram|(?<![a-z0-9])ig(?![a-z0-9])"
 
@@ -45,11 +49,27 @@ def ad_day_copies(insights: DataFrame, *carried: str) -> DataFrame:
     return typed_insights(insights, *carried).where("ad_id IS NOT NULL AND date IS NOT NULL")
 
 
-def ad_days(insights: DataFrame, landing_order: tuple[str, ...] = ("seq",)) -> DataFrame:
+def ad_days(insights: DataFrame) -> DataFrame:
     """The latest figures of each ad and day. A restatement replaces; it is never added."""
-    newest_first = ", ".join(f"{column} DESC" for column in landing_order)
-    copies = ad_day_copies(insights, *landing_order)
-    return first_per_key(copies, AD_DAY, newest_first).drop(*landing_order)
+    return first_per_key(ad_day_copies(insights, "seq"), AD_DAY, "seq DESC").drop("seq")
+
+
+def listed_ad_days(records: DataFrame) -> DataFrame:
+    """The last listing of each ad and day in the records of some pages, with its page's `seq`."""
+    copies = ad_day_copies(records, "seq", "pos")
+    return first_per_key(copies, AD_DAY, "seq DESC, pos DESC").drop("pos")
+
+
+def latest(copies: DataFrame) -> DataFrame:
+    """The copy of each ad-day with the greatest `seq`, as an aggregation that a stream can keep."""
+    days = copies.groupBy(*AD_DAY).agg(*named(copy="max_by(struct(*), seq)"))
+    return days.selectExpr("copy.*")
+
+
+def fetched_in_time(open_days: int, settings: Settings = DEFAULTS) -> str:
+    """SQL for whether a copy was fetched while its day was still open."""
+    fetched = instant_date("fetched_at", settings.utc_offset_minutes)
+    return f"datediff({fetched}, date) <= {int(open_days)}"
 
 
 def spend_by(days: DataFrame, *keys: str) -> DataFrame:
@@ -102,3 +122,26 @@ def hierarchy_totals(ads: DataFrame) -> DataFrame:
         *named(level=level), *sums(*FIGURES)
     )
     return levels.selectExpr("level", *ADSET, *FIGURES, CTR, CPC, CPA)
+
+
+def lifetime_ads(records: DataFrame) -> DataFrame:
+    """The last record of each ad in lifetime pages. `ctr` and `cpc` are the source's own."""
+    sent = (f"{number(name)} AS {name}" for name in ("ctr", "cpc"))
+    typed = typed_insights(records, "seq", "pos", "actions", *sent).where("ad_id IS NOT NULL")
+    return first_per_key(typed, ["ad_id"], "seq DESC, pos DESC").selectExpr(
+        "ad_id", *LABELS, "channel", *FIGURES, "ctr", "cpc", CPA, "actions"
+    )
+
+
+def drift(ads: DataFrame, days: DataFrame) -> DataFrame:
+    """Lifetime ads beside the sums of their stored days, and whether any figure differs."""
+    stored = days.groupBy("ad_id").agg(
+        *named(stored_days="count(*)", **{f"stored_{name}": f"sum({name})" for name in FIGURES})
+    )
+    return ads.join(stored, "ad_id", "left").fillna(0, stored.columns[1:]).selectExpr(
+        "ad_id", "campaign_name", "channel", *FIGURES, "ctr", "cpc", "cpa",
+        "stored_days",
+        "stored_spend",
+        "spend - stored_spend AS spend_drift",
+        f"{' OR '.join(f'{name} != stored_{name}' for name in FIGURES)} AS needs_reload",
+    )

@@ -25,6 +25,7 @@ from profitloom.operators import (
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.scratch import materialize
+from profitloom.sinks.tally import Tally
 from profitloom.sources.ad_reports import parse_reports
 from profitloom.sources.inputs import check_input, empty_input, has_input, read_input, spread
 from profitloom.sources.json_leaves import latest_listings, order_leaves
@@ -61,7 +62,8 @@ class derived:
         return vars(books)[self.name]
 
     def keep(self, books: Books, rows: DataFrame) -> DataFrame:
-        return materialize(rows)
+        with books.tally.watching(self.name, None, rows) as watched:
+            return materialize(watched)
 
 
 class stored(derived):
@@ -89,6 +91,7 @@ class Books:
         self.given = tables
         self.kept_columns: dict[str, Sequence[str]] = {}
         self.locks: dict[str, Lock] = {}
+        self.tally = Tally()
         vars(self).update(tables)
 
     def input(self, name: str) -> DataFrame:
@@ -116,7 +119,15 @@ class Books:
 
     def using(self, **tables: DataFrame) -> Books:
         """New books with more tables given. Given and kept tables carry over as they are."""
-        return Books(self.spark, self.data_dir, self.settings, **(self.given | tables))
+        books = Books(self.spark, self.data_dir, self.settings, **(self.given | tables))
+        books.tally = self.tally
+        return books
+
+    def counting_into(self, tally: Tally) -> Books:
+        """New books that give a tally its metrics of each table, as they keep it."""
+        books = self.using()
+        books.tally = tally
+        return books
 
     def keeping(self, *whole: str, **trimmed: Sequence[str]) -> Books:
         """New books with some tables computed now, side by side, for all later steps.
@@ -300,7 +311,11 @@ class Books:
     def lifetime_pnl(self) -> DataFrame:
         spend = self.social_totals, self.marketplace_totals, self.settings.pinned_pages
         shops = pnl.pnl_after_ads(self.lifetime_sales, self.booked_fees, self.costed_lines, *spend)
-        return shops.selectExpr("*", "gross_margin_amount AS net_profit_after_ads")
+        return shops.selectExpr(
+            "*",
+            "gross_margin_amount AS net_profit_after_ads",
+            "gross_margin_amount_excess AS net_profit_after_ads_excess",
+        )
 
     @derived
     def lifetime_fee_mix(self) -> DataFrame:
@@ -360,9 +375,9 @@ class Books:
 
     # Key discovery
 
-    @stored
+    @derived
     def listings(self) -> DataFrame:
-        return materialize(latest_listings(self.pages))
+        return latest_listings(self.pages)
 
     @derived
     def order_leaves(self) -> DataFrame:

@@ -6,12 +6,16 @@ the data folder, if any. Each step can be repeated, so a stopped run is simply s
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from profitloom.functions.columns import reported
+from profitloom.functions.python_rows import local_rows
 from profitloom.operators import catalogue, social_ads
 from profitloom.operators.orders import SHOP_DAY, current_orders, describe_orders
 from profitloom.plans.books import Books
@@ -19,7 +23,9 @@ from profitloom.plans.ingest.pages import LINE_COUNT, quarantine_pages
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
-from profitloom.sinks.scratch import materialize
+from profitloom.sinks.scratch import materialize, materialize_observing
+from profitloom.sinks.tables import Table
+from profitloom.sources.inputs import locate
 from profitloom.sources.pages import page_insights, page_orders, page_products
 
 # The table of the books that each store is a newer version of.
@@ -33,13 +39,39 @@ STORES = {
     "combo_names": "combo_name_store",
 }
 
+# The inputs that hold what was there before the stores.
+HISTORY = ("order_feed", "product_feed", "ad_insights", "cost_rows", "combo_rows", "expense_rows")
+
+_BUCKETED = {"order_store": ["id"], "ad_day_store": social_ads.AD_DAY}
+_STATUS = "updated_at timestamp, fetched_rows bigint, total_rows bigint, version string"
+
+
+def open_store(out: Output, name: str) -> Table:
+    return out.bucketed(name, _BUCKETED[name]) if name in _BUCKETED else out.table(name)
+
 
 def with_stores(books: Books, stores: Output) -> Books:
     """The books as they stand after all pulls and workbooks that were merged into `stores`."""
-    tables = {name: stores.table(store) for name, store in STORES.items()}
+    tables = {name: open_store(stores, store) for name, store in STORES.items()}
     return books.using(**{name: table.read() for name, table in tables.items() if table.exists()})
 
 
+def from_raw_inputs(books: Books) -> Books:
+    """The books without any prepared table. Of the cost lists, only the hand-kept CSV is raw."""
+    prepared = locate(books.spark, books.data_dir, "cost_overrides").endswith(".parquet")
+    return books.without(*HISTORY, *(["cost_overrides"] if prepared else []))
+
+
+def create_missing_stores(books: Books, out: Output) -> None:
+    """Load the stores that no input has reached, so that later runs can start from them alone."""
+
+    def create(table: str, store: Table) -> None:
+        store.replace(_whole_orders(books) if table == "current_orders" else getattr(books, table))
+
+    stores = ((table, open_store(out, name)) for table, name in STORES.items())
+    concurrently(out.spark, *(partial(create, *pair) for pair in stores if not pair[1].exists()))
+
+
 @dataclass(frozen=True)
 class Merge:
     """A store before and after the `fresh` rows of a pull were merged in."""
@@ -47,63 +79,88 @@ class Merge:
     keys: list[str]
     before: DataFrame
     fresh: DataFrame
+    replaced: DataFrame
+    """The keys that both had, with the `previous_` value of some columns."""
     after: DataFrame
 
-    def with_actions(self, *previous: str) -> DataFrame:
-        """The merged rows with what happened to each, and the `previous_` value of some columns."""
-        earlier = self.before.selectExpr(
-            *self.keys, "'replaced' AS action", *(f"{name} AS previous_{name}" for name in previous)
-        )
+    def with_actions(self) -> DataFrame:
+        """The merged rows with what happened to each, and their previous values."""
+        earlier = self.replaced.selectExpr("'replaced' AS action", "*")
         touched = self.fresh.join(earlier, self.keys, "left").fillna("inserted", ["action"])
+        previous = self.replaced.drop(*self.keys).columns
         kept = self.before.join(self.fresh, self.keys, "left_anti").selectExpr(
-            "*", "'kept' AS action", *(f"{name} AS previous_{name}" for name in previous)
+            "*", "'kept' AS action", *(f"{n.removeprefix('previous_')} AS {n}" for n in previous)
         )
         return kept.unionByName(touched)
 
 
 def merge_pull(
-    out: Output, name: str, keys: list[str], history: DataFrame, pull: Callable[[], DataFrame]
+    out: Output, name: str, history: DataFrame, pull: Callable[[], DataFrame], *compared: str
 ) -> Merge:
-    """Upsert a pull into a store, writing only the pulled rows, and note it in `<name>_status`."""
-    store = out.keyed(name, keys)
-
-    def stored() -> DataFrame:
-        if store.exists() and not (rows := store.read()).isEmpty():
-            return rows
-        return store.replace(history)
-
-    before, fresh = concurrently(out.spark, stored, lambda: materialize(pull()))
-    store.upsert(fresh)
-    after = store.read()
-    record_update(out, name, fresh, after)
-    return Merge(keys, before, fresh, after)
-
-
-def record_update(out: Output, name: str, fetched: DataFrame, stored: DataFrame) -> None:
-    rows = fetched.selectExpr("true AS fetched").union(stored.selectExpr("false"))
-    status = rows.selectExpr(
-        "current_timestamp() AS updated_at",
-        "count_if(fetched) AS fetched_rows",
-        "count_if(NOT fetched) AS total_rows",
+    """Upsert a pull into a store, writing only the pulled rows, and note it in `<name>_status`.
+
+    The stored rows are never shuffled. To tell replaced rows from new ones, only the keys and the
+    `compared` columns are read, and only in the range of ids or dates that the pull covers.
+    """
+    store = open_store(out, name)
+    recency = store.keys[-1]
+
+    def stored() -> tuple[DataFrame, int]:
+        if store.exists() and (count := _row_count(out, name)):
+            return store.read(), count
+        rows = store.replace(history)
+        return rows, rows.count()
+
+    def pulled() -> tuple[DataFrame, Row]:
+        span = {"first": f"min({recency})", "last": f"max({recency})"}
+        return materialize_observing(pull(), rows="count(*)", **span)
+
+    (before, count), (fresh, got) = concurrently(out.spark, stored, pulled)
+    in_span = before.where(F.col(recency).between(F.lit(got.first), F.lit(got.last)))
+    matches = in_span.join(fresh, store.keys, "left_semi").selectExpr(
+        *store.keys, *(f"{column} AS previous_{column}" for column in compared)
+    )
+    (replaced, matched), _ = concurrently(
+        out.spark,
+        lambda: materialize_observing(matches, rows="count(*)"),
+        partial(store.upsert if count else store.replace, fresh),
     )
-    out.table(f"{name}_status").replace(status)
+    record_update(out, name, got.rows, count + got.rows - matched.rows)
+    return Merge(store.keys, before, fresh, replaced, store.read())
 
 
-def merge_orders(books: Books, out: Output) -> Merge:
-    history = books.current_orders.drop("json").selectExpr("*", "string(NULL) AS json")
+def record_update(out: Output, name: str, fetched: int, total: int) -> None:
+    status = dt.datetime.now(dt.UTC), fetched, total, out.table(name).live_versions()[-1]
+    out.table(f"{name}_status").replace(local_rows(out.spark, [status], _STATUS))
+
+
+def _row_count(out: Output, name: str) -> int:
+    """From the last status, unless the store was written since, such as by a run that stopped."""
+    store, status = open_store(out, name), out.table(f"{name}_status")
+    last = status.read().first().asDict() if status.exists() else {}
+    is_current = last.get("version") == store.live_versions()[-1]
+    return last["total_rows"] if is_current else store.read().count()
 
-    def pull() -> DataFrame:
-        latest = current_orders(page_orders(books.pages), "seq DESC, pos DESC")
-        return latest.selectExpr(*history.columns)
 
-    return merge_pull(out, "order_store", ["id"], history, pull)
+def _whole_orders(books: Books) -> DataFrame:
+    return books.current_orders.drop("json").selectExpr("*", "string(NULL) AS json")
+
+
+def pulled_orders(books: Books) -> DataFrame:
+    """The last listing of each order in the books' pages, shaped for the order store."""
+    latest = current_orders(page_orders(books.pages), "seq DESC, pos DESC")
+    return latest.selectExpr("* EXCEPT (pos, json)", "json")
+
+
+def merge_orders(books: Books, out: Output) -> Merge:
+    return merge_pull(out, "order_store", _whole_orders(books), partial(pulled_orders, books))
 
 
 def merge_ad_days(books: Books, out: Output) -> Merge:
     def pull() -> DataFrame:
-        return social_ads.ad_days(page_insights(books.pages), ("seq", "pos"))
+        return social_ads.listed_ad_days(page_insights(books.pages)).drop("seq")
 
-    merge = merge_pull(out, "ad_day_store", social_ads.AD_DAY, books.ad_days, pull)
+    merge = merge_pull(out, "ad_day_store", books.ad_days, pull, "spend")
     days = materialize(social_ads.daily_channel_spend(merge.after).drop("ads"))
     out.publish(
         ad_spend_daily_channel=days,
@@ -119,7 +176,8 @@ def reload_variants(books: Books, out: Output) -> tuple[DataFrame, DataFrame]:
     pulled = catalogue.variant_skus(page_products(books.pages), "seq, pos")
     no_catalogue = books.pages.where("endpoint = 'products' AND status = 'ok'").isEmpty()
     new = store.replace(old if no_catalogue else pulled)
-    record_update(out, "variant_store", new.limit(0) if no_catalogue else new, new)
+    count = new.count()
+    record_update(out, "variant_store", 0 if no_catalogue else count, count)
     return old, new
 
 
@@ -155,7 +213,7 @@ def ad_facts_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
         spark, lambda: merge_ad_days(books, out), lambda: quarantine_pages(books, out, "insights")
     )
     return reported(
-        merge.with_actions("spend"),
+        merge.with_actions(),
         *social_ads.AD_DAY, "action", "campaign_name", "channel", *social_ads.FIGURES,
         "previous_spend",
     )

@@ -21,7 +21,7 @@ def order_leaf_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Publishes `order_leaf_table`. A number that no column could hold in full, such as 1e999999999,
     has no value there, and is kept as it was written in `rejected_leaves`.
     """
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir).keeping("listings")
     return Output(spark, out_dir).publish(
         order_leaf_table=books.order_leaves, rejected_leaves=endless_numbers(books.listings)
     )

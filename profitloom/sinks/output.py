@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from profitloom.functions.columns import reported
 from profitloom.session import concurrently
+from profitloom.sinks.bucketed import BucketedTable
 from profitloom.sinks.scratch import scratch_path
 from profitloom.sinks.tables import KeyedTable, Table
+from profitloom.sinks.tally import Tally
 
 # Several jobs publish the same report, so its layout is fixed here. These are stored so that a
 # date range can be read alone, each date in the given order.
@@ -55,8 +57,11 @@ def in_reading_order(name: str, rows: DataFrame) -> DataFrame:
 class Output:
     """Named tables under `out_dir`. Without one they last only as long as the application."""
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, out_dir: str | None = None, tally: Tally | None = None
+    ) -> None:
         self.spark = spark
+        self.tally = tally
         self.root = str(out_dir).rstrip("/") if out_dir else scratch_path(spark)
 
     def path(self, name: str) -> str:
@@ -67,10 +72,13 @@ class Output:
         return self.path(f"{name}/{run_at:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}")
 
     def table(self, name: str, *, by_date: bool = False) -> Table:
-        return Table(self.spark, self.path(name), by_date=by_date)
+        return Table(self.spark, self.path(name), by_date=by_date, tally=self.tally)
 
     def keyed(self, name: str, keys: Sequence[str], **layout) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), keys, **layout)
+        return KeyedTable(self.spark, self.path(name), keys, tally=self.tally, **layout)
+
+    def bucketed(self, name: str, keys: Sequence[str]) -> BucketedTable:
+        return BucketedTable(self.spark, self.path(name), keys, tally=self.tally)
 
     def publish(self, **reports: DataFrame) -> DataFrame:
         """Replace one table per keyword, side by side, and return the first as stored."""

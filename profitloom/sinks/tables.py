@@ -15,6 +15,7 @@ import datetime as dt
 import json
 import re
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,6 +27,7 @@ from profitloom.filesystem import Folder
 from profitloom.functions.dates import date_literal
 from profitloom.operators.keyed import first_per_key, key_hash, with_keys_in, without_keys_in
 from profitloom.sinks.scratch import materialize
+from profitloom.sinks.tally import Tally
 
 COMPLETE = "_SUCCESS"
 KEYING = "_keys.json"
@@ -41,7 +43,7 @@ FOLD_AT_SHARE = 0.1
 _VERSION = re.compile(r"\d{8}-(full|changes|merged)")
 
 
-def _unmarked(rows: DataFrame) -> DataFrameWriter:
+def unmarked(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
@@ -52,10 +54,13 @@ class Table:
     date range skips the other folders and most row groups, without a tiny file for every day.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *, by_date: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, *, by_date: bool = False, tally: Tally | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.by_date = by_date
+        self.tally = tally
         self._folder = Folder(spark, path)
         self._schemas: dict[str, StructType] = {}
 
@@ -101,16 +106,22 @@ class Table:
         path = f"{self.path}/{version}"
         if self.by_date:
             rows = rows.hint("rebalance", "date").selectExpr("*", f"trunc(date, 'MM') AS {MONTH}")
-            in_order = rows.sortWithinPartitions(*map(F.expr, (MONTH, "date", *within_date)))
-            _unmarked(in_order).partitionBy(MONTH).parquet(path)
+            with self._watching(version, rows) as watched:
+                in_order = watched.sortWithinPartitions(*map(F.expr, (MONTH, "date", *within_date)))
+                unmarked(in_order).partitionBy(MONTH).parquet(path)
             # Spark writes no file for an empty partitioned table, and the schema would be lost.
             if not any(name.startswith(MONTH) for name in Folder(self.spark, path).names()):
-                _unmarked(rows.limit(0)).mode("append").parquet(path)
+                unmarked(rows.limit(0)).mode("append").parquet(path)
         else:
-            _unmarked(rows).parquet(path)
+            with self._watching(version, rows) as watched:
+                unmarked(watched).parquet(path)
         self._complete(version, rows.schema)
         return self._scan([version])
 
+    def _watching(self, version: str, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        name = self.path.rpartition("/")[2]
+        return self.tally.watching(name, version, rows) if self.tally else nullcontext(rows)
+
     def _versions(self) -> list[str]:
         return [name for name in self._folder.names() if _VERSION.fullmatch(name)]
 
@@ -140,10 +151,10 @@ class Table:
         if buckets is not None and BUCKET in rows.columns:
             listed = ", ".join(map(str, buckets)) or "NULL"
             rows = rows.where(f"{BUCKET} IN ({listed}) OR {BUCKET} IS NULL")
-        return _dated(rows, start, end).drop(MONTH, BUCKET)
+        return within(rows, start, end).drop(MONTH, BUCKET)
 
 
-def _dated(rows: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+def within(rows: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
     for comparison, day in ((">=", start), ("<=", end)):
         if day:
             rows = rows.where(f"date {comparison} {date_literal(day)}")
@@ -160,8 +171,8 @@ class Change:
     """The offered rows that win their key."""
     old: DataFrame
     """The stored rows that they displace."""
-    merged: DataFrame
-    """The whole table afterwards."""
+    merged: Callable[[], DataFrame]
+    """Reads the whole table as it would be afterwards."""
     groups: Callable[[DataFrame], DataFrame]
     """Reads only some groups of that, as `read_groups` does."""
     commit: Callable[[], None]
@@ -187,8 +198,9 @@ class KeyedTable(Table):
         best_first: str | None = None,
         by_date: bool = False,
         bucket_by: Sequence[str] = (),
+        tally: Tally | None = None,
     ) -> None:
-        super().__init__(spark, path, by_date=by_date)
+        super().__init__(spark, path, by_date=by_date, tally=tally)
         self.keys = list(keys)
         self.best_first = best_first
         self.bucket_by = list(bucket_by)
@@ -199,7 +211,7 @@ class KeyedTable(Table):
     def read(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         """The current rows. Only keys that changed since the last full version are regrouped."""
         if (start or end) and "date" not in self.keys:
-            return _dated(self.read(), start, end)
+            return within(self.read(), start, end)
         full, *changes = self._require_versions()
         stored = self._scan([full], start, end)
         if not changes:
@@ -240,9 +252,10 @@ class KeyedTable(Table):
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the whole content of some groups, such as dates, in one step.
 
-        `groups` holds part of the key. A group that has no rows any more is cleared.
+        `groups` holds part or all of the key. A group that has no rows any more is cleared.
         """
-        self._replace_part(lambda: self.read_groups(groups), rows)
+        whole_keys = set(self.keys) <= set(groups.columns)
+        self._replace_part(lambda: groups if whole_keys else self.read_groups(groups), rows)
 
     def replace_where(self, condition: str, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that meet a SQL condition, in one step."""
@@ -251,14 +264,15 @@ class KeyedTable(Table):
     def preview(self, rows: DataFrame, best_first: str) -> Change:
         """Work out, without making it, an upsert of the rows that beat the stored ones.
 
-        Stale rows and repeats of stored rows are no change.
+        Stale rows and repeats of stored rows are no change. Columns that `rows` lacks are null.
         """
         offered = first_per_key(rows, self.keys, best_first)
         if not self.exists():
             new = materialize(offered, self.spark)
             return self._change(new, new.limit(0))
         pairs = offered.selectExpr("*", "true AS _offered").unionByName(
-            self.read_groups(rows.selectExpr(*self.keys)).selectExpr("*", "false AS _offered")
+            self.read_groups(rows.selectExpr(*self.keys)).selectExpr("*", "false AS _offered"),
+            allowMissingColumns=True,
         )
         by_key = f"PARTITION BY {', '.join(self.keys)} ORDER BY {best_first}, _offered"
         decided = pairs.selectExpr("*", f"first(_offered) OVER ({by_key}) AS _changes")
@@ -276,7 +290,7 @@ class KeyedTable(Table):
         def groups(keys: DataFrame) -> DataFrame:
             return over(lambda: self.read_groups(keys), with_keys_in(new, keys, keys.columns))
 
-        return Change(new, old, over(self.read, new), groups, partial(self.upsert, new))
+        return Change(new, old, partial(over, self.read, new), groups, partial(self.upsert, new))
 
     def _bucket(self) -> str:
         return f"int(pmod({key_hash(self.bucket_by)}, {BUCKETS})) AS {BUCKET}"
@@ -318,7 +332,8 @@ class KeyedTable(Table):
 
     def _append(self, kind: str, rows: DataFrame) -> None:
         version, rows = f"{self._next_number():08d}-{kind}", self._clustered(rows)
-        _unmarked(rows).parquet(f"{self.path}/{version}")
+        with self._watching(version, rows) as watched:
+            unmarked(watched).parquet(f"{self.path}/{version}")
         keying = {"keys": self.keys, "best_first": self.best_first}
         self._folder.write_text(f"{version}/{KEYING}", json.dumps(keying))
         self._complete(version, rows.schema)

@@ -9,9 +9,10 @@ from profitloom.jobs import JOBS
 from profitloom.operators import allocation, bloom, bundles, costs, discovery, fees, keyed
 from profitloom.operators.orders import PROFIT_COLUMNS
 from profitloom.plans.books import Books
+from profitloom.plans.ingest import stores
+from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
 from profitloom.sources import json_leaves, pages
-from profitloom.streaming.profit import narrowed_to
 from tests.builders import order, page
 from tests.support import rows_of, session_conf
 
@@ -47,7 +48,7 @@ def skewed_orders(spark):
 def test_a_hot_variant_is_split_even_against_a_freshly_grouped_dimension(spark, skewed_orders):
     sightings = spark.range(1000).selectExpr("id % 500 AS variant_id", "id AS n")
     variants = sightings.groupBy("variant_id").count().selectExpr(
-        "*", "count AS unit_cost", "'A' AS sku"
+        "*", "count AS unit_cost", "double(NULL) AS unit_cost_excess", "'A' AS sku"
     )
     with session_conf(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(costs.order_cogs(skewed_orders, variants))
@@ -169,14 +170,30 @@ def test_a_channel_with_most_pages_is_split_and_its_spend_conserved(spark):
     assert totals == pytest.approx({"revenue": 700, "equal": 30, "unassigned": 5})
 
 
-def test_a_batch_of_one_order_does_not_shuffle_the_ledger(spark, small_shop):
-    ledger = spark.range(200_000).selectExpr(
-        "'name' AS join_field", "concat('M', id) AS join_key", "'' AS fee_name", "id AS amount"
+def exchanges_above(plan: str, scanned: str) -> list[str]:
+    """The exchanges on the way from any scan of a folder to the top of a printed plan."""
+    found, above = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [*(node for node in above if node[0] < depth), (depth, line)]
+        if "FileScan" in line and scanned in line:
+            found += [text for _, text in above if "Exchange" in text]
+    assert scanned in plan
+    return found
+
+
+@pytest.mark.parametrize("merge", [stores.merge_orders, stores.merge_ad_days])
+def test_an_upsert_never_shuffles_the_stored_history(spark, test_data, out_dir, monkeypatch, merge):
+    written, write = [], stores.materialize_observing
+    monkeypatch.setattr(
+        stores, "materialize_observing", lambda df, **sums: written.append(df) or write(df, **sums)
     )
-    books = Books(spark, small_shop.path, named_fee_totals=materialize(ledger))
-    one = materialize(books.orders.where("order_id = 1"))
-    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
-        matched = narrowed_to(one, books).using(orders=one).booked_fees
-        plan = final_plan(matched)
-    assert matched.first().amount == 1
-    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(?:(?!.*Exchange).*\n)*?.*FileScan", plan)
+    books = Books(spark, str(test_data / "sf0.001"))
+    for partitions in ("4", "7"):
+        with session_conf(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": partitions}):
+            merged = merge(books, Output(spark, out_dir))
+            for rows in (merged.after, merged.with_actions(), written[-1]):
+                plan = final_plan(rows)
+                assert "Bucketed: true" in plan and "Broadcast" not in plan
+                assert not exchanges_above(plan, "_store/00000001-full")
+    assert not spark.catalog.listTables()

@@ -1,5 +1,7 @@
 """Merging API pulls into the stores, including repeated and stopped runs."""
 
+from unittest import mock
+
 import pytest
 
 from profitloom.plans.ingest import stores
@@ -25,6 +27,21 @@ def test_a_pulled_order_replaces_the_stored_one_whole(spark, folder, out_dir):
     assert out.keyed("order_store", ["id"]).read().orderBy("id").collect() == stored
 
 
+def test_the_row_count_is_carried_forward_and_survives_a_stop(spark, folder, out_dir):
+    def pull(*ids: int) -> list[tuple]:
+        folder.add("api_pages", page("orders", *map(order, ids)))
+        stores.orders_upsert(spark, folder.path, out_dir)
+        return rows_of(Output(spark, out_dir).table("order_store_status").read(), "total_rows")
+
+    folder.add("order_feed", order(1), order(5), order(9))
+    assert pull(5, 6) == [(4,)]
+    with mock.patch.object(type(spark.range(0)), "count", side_effect=AssertionError("recounted")):
+        assert pull(7) == [(5,)]
+    with stopped_while_writing("order_store_status"):
+        pull(8)
+    assert pull() == [(6,)]
+
+
 def test_an_empty_store_is_loaded_in_full(spark, folder, out_dir):
     assert stores.orders_upsert(spark, folder.path, out_dir).isEmpty()
     folder.add("order_feed", order(1))

@@ -88,7 +88,7 @@ def test_a_preview_tells_new_rows_from_stale_and_repeated_ones(spark, tmp_path):
     offered = values(spark, "key, seq", (1, 4), (2, 5), (3, 6), (3, 7), (4, 1))
     change = table.preview(offered, "seq DESC")
     assert (rows_of(change.new), rows_of(change.old)) == ([(3, 7), (4, 1)], [(3, 5)])
-    assert rows_of(change.merged) == [(1, 5), (2, 5), (3, 7), (4, 1)]
+    assert rows_of(change.merged()) == [(1, 5), (2, 5), (3, 7), (4, 1)]
     assert table.read().count() == 3
 
 
