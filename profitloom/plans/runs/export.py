@@ -7,14 +7,13 @@ import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from profitloom.functions.text import literal
+from profitloom.functions.python_rows import local_rows
 from profitloom.operators.ad_rules import ad_and_adset_violations
 from profitloom.operators.fees import match_rates
 from profitloom.operators.marketplace_ads import missing_days
@@ -23,11 +22,13 @@ from profitloom.operators.social_ads import hierarchy_totals
 from profitloom.plans.ads.marketplace import REPORTS_END, REPORTS_START
 from profitloom.plans.books import Books
 from profitloom.plans.ingest.stores import with_stores
+from profitloom.plans.runs.totals import Run, recorded_run
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.json_pages import write_json_pages
 from profitloom.sinks.output import Output, in_reading_order
 from profitloom.sinks.scratch import materialize
+from profitloom.sinks.tally import Tally
 from profitloom.sources.inputs import InputError, empty_input
 from profitloom.sources.schemas import INPUTS
 
@@ -46,6 +47,8 @@ _ORDER_COLUMNS = [
     *PROFIT_COLUMNS, "prices", "titles", "created_on", "cancelled_on", "status", "financial_status",
     "refunds", "item_revenue", "discount", "refund_value", "shipping_fee",
 ]
+_MANIFEST = """dataset string, row_count bigint, total double, failed boolean, error string,
+    json_index string, json_pages bigint"""
 _FAILURES = (InputError, PySparkException, Py4JJavaError)
 
 # These say nothing about the data. Running again helps; publishing zero spend would mislead.
@@ -67,6 +70,21 @@ class Dataset:
     essential: bool = False
     """Whether a failure of this table fails the run."""
 
+    def process[T](
+        self, books: Books, errors: dict[str, str], action: Callable[[DataFrame], T]
+    ) -> tuple[T, str | None]:
+        """Run an action on the rows, or on none if they or their inputs fail, and say why."""
+        error = " | ".join(errors[source] for source in self.needs if source in errors)
+        try:
+            rows = self.build(books)
+            return action(rows.limit(0) if error else rows), error or None
+        except _FAILURES as failure:
+            if self.essential:
+                raise
+            error = _tolerate(self.name, failure)
+        nothing = Books(books.spark, books.data_dir).without(*INPUTS)
+        return action(self.build(nothing).limit(0)), error
+
 
 def datasets(gaps_start: dt.date, gaps_end: dt.date) -> list[Dataset]:
     margin, social, reports = "gross_margin_amount", ("ad_insights",), ("ad_report_files",)
@@ -111,33 +129,22 @@ def full_report_export(
 
     All inputs are checked and read before anything is published. A failed ad source or
     diagnostic gives empty tables, zero spend and an error in the `manifest`. That table is
-    written last and lists each dataset's JSON `pages` in order, so a dashboard that follows it
-    never sees half a run.
+    written last and names the `json_index` of each dataset's pages, so a dashboard that follows it
+    never sees half a run. Its counts and totals are observed while the tables are written.
 
     With `stores_dir`, the stores that the refreshes and imports keep there take the place of the
     history in the data folder.
     """
-    run_at = dt.datetime.now(dt.timezone.utc)
-    out = Output(spark, out_dir)
     books = Books(spark, data_dir, settings)
-    books, errors = _load(with_stores(books, Output(spark, stores_dir)) if stores_dir else books)
-    json_dir = out.run_folder("json", run_at)
-    publish = partial(_publish, books=books, errors=errors, out=out, json_dir=json_dir)
-    entries = concurrently(
-        spark, *(partial(publish, dataset) for dataset in datasets(gaps_start, gaps_end))
-    )
-    thresholds = books.rule_sets.selectExpr("to_json(sort_array(collect_list(struct(*))))")
-    manifest = reduce(DataFrame.union, entries).withColumns(
-        {"run_at": F.lit(run_at), "rule_thresholds": thresholds.scalar()}
-    )
-    manifest = out.publish(manifest=manifest.hint("rebalance"))
-    write_json_pages(manifest, f"{json_dir}/manifest")
+    books = with_stores(books, Output(spark, stores_dir)) if stores_dir else books
+    with recorded_run(spark, out_dir, "full_report_export") as run:
+        manifest = publish_datasets(*load(books, run.tally), datasets(gaps_start, gaps_end), run)
     return manifest.selectExpr("dataset", "row_count", "total", "failed")
 
 
-def _load(books: Books) -> tuple[Books, dict[str, str]]:
+def load(books: Books, tally: Tally) -> tuple[Books, dict[str, str]]:
     """Check and read every input once. Returns the books and the optional inputs that failed."""
-    spark, errors = books.spark, {}
+    spark, books, errors = books.spark, books.counting_into(tally), {}
     books.check_essential_inputs()
 
     def optional(source: str, table: str) -> DataFrame:
@@ -152,7 +159,7 @@ def _load(books: Books) -> tuple[Books, dict[str, str]]:
 
     def essential() -> Books:
         whole = ("variant_costs", "costs", "baskets", "recipes", "combo_names", "routed_charges")
-        return books.keeping(*whole, "booked_fees", orders=_ORDER_COLUMNS)
+        return books.keeping(*whole, "fee_totals", "booked_fees", orders=_ORDER_COLUMNS)
 
     kept, *tables = concurrently(
         spark, essential, *(partial(optional, *pair) for pair in OPTIONAL_INPUTS.items())
@@ -161,34 +168,25 @@ def _load(books: Books) -> tuple[Books, dict[str, str]]:
     return kept.using(**dict(zip(OPTIONAL_INPUTS.values(), tables)), **stand_ins), errors
 
 
-def _publish(
-    dataset: Dataset, *, books: Books, errors: dict[str, str], out: Output, json_dir: str
+def publish_datasets(
+    books: Books, errors: dict[str, str], chosen: list[Dataset], run: Run
 ) -> DataFrame:
-    """Publish one dataset and return its row of the manifest."""
-
-    def write(rows: DataFrame) -> DataFrame:
-        return out.publish(**{dataset.name: rows})
-
-    error = " | ".join(errors[source] for source in dataset.needs if source in errors)
-    try:
-        rows = dataset.build(books)
-        stored = write(rows.limit(0) if error else rows)
-    except _FAILURES as failure:
-        if dataset.essential:
-            raise
-        error = _tolerate(dataset.name, failure)
-        stored = write(dataset.build(Books(out.spark, books.data_dir).without(*INPUTS)).limit(0))
-    json_path = f"{json_dir}/{dataset.name}"
-    pages = write_json_pages(in_reading_order(dataset.name, stored), json_path)
-    exact_total = f"coalesce(sum(cast({dataset.total} AS decimal(38,8))), 0)"
-    return stored.selectExpr(
-        f"'{dataset.name}' AS dataset",
-        "count(*) AS row_count",
-        f"double({exact_total if dataset.total else 'NULL'}) AS total",
-        f"{bool(error)} AS failed",
-        f"nullif({literal(error)}, '') AS error",
-        f"{literal(json_path)} AS json_path",
-    ).withColumn("pages", pages.scalar())
+    """Publish datasets of loaded books as tables and as JSON, and then their manifest."""
+    json_dir = run.run_folder("json", run.at)
+
+    def publish(dataset: Dataset) -> tuple:
+        name = dataset.name
+        stored, error = dataset.process(books, errors, lambda rows: run.publish(**{name: rows}))
+        paged = write_json_pages(in_reading_order(name, stored), f"{json_dir}/{name}")
+        written = run.tally.last(name)
+        return name, written["row_count"], written.get(dataset.total), bool(error), error, *paged
+
+    entries = concurrently(run.spark, *(partial(publish, dataset) for dataset in chosen))
+    thresholds = books.rule_sets.selectExpr("to_json(sort_array(collect_list(struct(*))))")
+    manifest = run.stamped(local_rows(run.spark, entries, _MANIFEST))
+    manifest = run.publish(manifest=manifest.withColumn("rule_thresholds", thresholds.scalar()))
+    write_json_pages(manifest, f"{json_dir}/manifest")
+    return manifest
 
 
 def _tolerate(what: str, error: Exception) -> str:

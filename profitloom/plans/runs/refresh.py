@@ -1,34 +1,26 @@
-"""The runs that take in pulls and workbooks, and the figures that show a run went well.
+"""The runs that take in pulls and workbooks.
 
 Each starts from the stores in `out_dir` and falls back on the history in the data folder where
-there is no store yet. Every step can be repeated, so a stopped run is simply started again.
+there is no store yet. Every step can be repeated, so a stopped run is simply started again. A run
+that finishes adds the row counts and money totals of what it wrote to `written_totals`.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from profitloom.operators.costs import sku_counts
 from profitloom.plans.books import Books
+from profitloom.plans.ingest import stores
+from profitloom.plans.ingest.audit import decode_all, landed_files
 from profitloom.plans.ingest.pages import quarantine_pages
-from profitloom.plans.ingest.stores import (
-    STORES,
-    merge_ad_days,
-    merge_orders,
-    reload_variants,
-    with_stores,
-)
-from profitloom.plans.ingest.workbooks import decode_once, merge_ledger, reload_costs
+from profitloom.plans.ingest.stores import with_stores
+from profitloom.plans.ingest.workbooks import merge_ledger, reload_costs
 from profitloom.plans.profit.reports import publish_all_profit, publish_daily_pnl
+from profitloom.plans.runs.totals import recorded_run
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
 from profitloom.sources.ad_reports import rejected_reports
-from profitloom.sources.workbooks import COMBOS, EXPENSES, PRODUCTS
-
-_HISTORY = ("order_feed", "product_feed", "ad_insights", "cost_rows", "combo_rows", "expense_rows")
 
 
 def first_run_from_raw(
@@ -36,25 +28,28 @@ def first_run_from_raw(
 ) -> DataFrame:
     """Create every store from API pages, workbooks and ad reports alone, and publish profit.
 
-    Only the pages must be there. Publishes `daily_pnl`, which is returned, `channel_pnl`,
-    `product_pnl` and `fee_mix`, and lists the pages, workbooks and reports that it rejected.
+    Only the pages must be there. A `cost_overrides.csv` applies, and prepared tables are ignored.
+    Publishes `daily_pnl`, which is returned, `channel_pnl`, `product_pnl` and `fee_mix`, and lists
+    every file in `landed_files` with the rows it gave or the reason why it gave none.
     """
-    books, out = Books(spark, data_dir, settings).without(*_HISTORY), Output(spark, out_dir)
+    books = stores.from_raw_inputs(Books(spark, data_dir, settings))
     books = books.allowing_absent("workbook_files", "ad_report_files")
     books.check("api_pages", "workbook_files", "cost_overrides")
     books, sheets = concurrently(
-        spark, lambda: books.keeping("pages", "ad_reports"), lambda: _decode(books)
+        spark, lambda: books.keeping("pages", "ad_reports"), lambda: decode_all(books)
     )
-    concurrently(
-        spark,
-        lambda: _take_in_pull(books, out),
-        lambda: _take_in_workbooks(books, out, sheets),
-        lambda: out.publish(rejected_ad_reports=rejected_reports(books.ad_reports)),
-    )
-    for table, store in STORES.items():
-        if not out.table(store).exists():
-            out.table(store).replace(getattr(books, table))
-    return publish_all_profit(with_stores(books, out), out)
+    with recorded_run(spark, out_dir, "first_run_from_raw") as run:
+        concurrently(
+            spark,
+            lambda: take_in_pull(books, run),
+            lambda: take_in_workbooks(books, run, sheets),
+            lambda: run.publish(
+                rejected_ad_reports=rejected_reports(books.ad_reports),
+                landed_files=landed_files(books, sheets),
+            ),
+        )
+        stores.create_missing_stores(books, run)
+        return publish_all_profit(with_stores(books, run), run)
 
 
 def scheduled_report_refresh(
@@ -65,8 +60,8 @@ def scheduled_report_refresh(
     Maintains the order, ad-day and variant stores with their status tables, and `rejected_pages`.
     All days are recomputed, because a reloaded catalogue changes the cost of old orders too.
     """
-    out = Output(spark, out_dir)
-    return publish_daily_pnl(_after_pull(Books(spark, data_dir, settings), out), out)
+    with recorded_run(spark, out_dir, "scheduled_report_refresh") as run:
+        return publish_daily_pnl(_after_pull(Books(spark, data_dir, settings), run), run)
 
 
 def workbook_report_refresh(
@@ -76,23 +71,43 @@ def workbook_report_refresh(
 
     New charges join the ledger. Accepted cost and bundle exports replace the stored ones whole.
     """
-    out = Output(spark, out_dir)
-    books = _as_stored(Books(spark, data_dir, settings), out)
-    books.check("workbook_files")
-    _take_in_workbooks(books, out, _decode(books))
-    return publish_all_profit(with_stores(books, out), out)
+    with recorded_run(spark, out_dir, "workbook_report_refresh") as run:
+        books = _as_stored(Books(spark, data_dir, settings), run)
+        books.check("workbook_files")
+        take_in_workbooks(books, run, decode_all(books))
+        return publish_all_profit(with_stores(books, run), run)
 
 
 def workbook_profit_cycle(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Take in the workbooks, then the pull, and show the daily profit that each `run` publishes."""
-    out = Output(spark, out_dir)
-    first = workbook_report_refresh(spark, data_dir, out.root, settings=settings)
-    second = publish_all_profit(_after_pull(Books(spark, data_dir, settings), out), out)
+    with recorded_run(spark, out_dir, "workbook_profit_cycle") as run:
+        first = workbook_report_refresh(spark, data_dir, run.root, settings=settings)
+        second = publish_all_profit(_after_pull(Books(spark, data_dir, settings), run), run)
     return first.selectExpr("1 AS run", "*").union(second.selectExpr("2", "*"))
 
 
+def take_in_pull(books: Books, out: Output, *, with_ads: bool = True) -> dict[str, DataFrame]:
+    """Merge the books' pages into the stores. Returns those by the tables that they stand for."""
+    merges = {
+        "current_orders": lambda: stores.merge_orders(books, out).after,
+        "variants": lambda: stores.reload_variants(books, out)[1],
+    }
+    if with_ads:
+        merges["ad_days"] = lambda: stores.merge_ad_days(books, out).after
+    merged = concurrently(books.spark, *merges.values(), lambda: quarantine_pages(books, out))
+    return dict(zip(merges, merged))
+
+
+def take_in_workbooks(books: Books, out: Output, sheets: DataFrame) -> None:
+    concurrently(
+        books.spark,
+        lambda: merge_ledger(books, out, sheets),
+        lambda: reload_costs(books, out, sheets),
+    )
+
+
 def _as_stored(books: Books, out: Output) -> Books:
     books = with_stores(books, out).allowing_absent("ad_report_files")
     books.check_essential_inputs()
@@ -100,73 +115,10 @@ def _as_stored(books: Books, out: Output) -> Books:
 
 
 def _after_pull(books: Books, out: Output) -> Books:
-    books = _as_stored(books, out).sharing("pages")
+    books = _as_stored(books, out)
     merged, unchanged = concurrently(
         books.spark,
-        lambda: _take_in_pull(books, out),
+        lambda: take_in_pull(books, out),
         lambda: books.keeping("costs", "routed_charges", "marketplace_days"),
     )
     return unchanged.using(**merged)
-
-
-def _take_in_pull(books: Books, out: Output) -> dict[str, DataFrame]:
-    orders, ad_days, (_, variants), _ = concurrently(
-        books.spark,
-        lambda: merge_orders(books, out),
-        lambda: merge_ad_days(books, out),
-        lambda: reload_variants(books, out),
-        lambda: quarantine_pages(books, out),
-    )
-    return {"current_orders": orders.after, "ad_days": ad_days.after, "variants": variants}
-
-
-def _decode(books: Books) -> DataFrame:
-    return decode_once(books, EXPENSES, PRODUCTS, COMBOS)
-
-
-def _take_in_workbooks(books: Books, out: Output, sheets: DataFrame) -> None:
-    concurrently(
-        books.spark,
-        lambda: merge_ledger(books, out, sheets),
-        lambda: reload_costs(books, out, sheets),
-    )
-
-
-def run_control_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Counts and totals at each stage of a run, to spot lost or doubled data at a glance.
-
-    Publishes them with the time of the run as `run_control_totals`, and keeps those of all runs
-    in `run_control_history`.
-    """
-    books = Books(spark, data_dir, settings)
-    books = books.ready_for_profit("daily_sales", "ad_days", "marketplace_days")
-    figures = [
-        books.input("order_feed").selectExpr(
-            "count(*) AS order_copies", "count_if(id IS NULL) AS copies_without_id"
-        ),
-        books.orders.selectExpr(
-            "count(*) AS orders",
-            "count_if(channel IS NULL) AS orders_without_channel",
-            "count_if(date IS NULL) AS orders_without_date",
-        ),
-        books.variants.selectExpr("count(*) AS variants"),
-        sku_counts(books.product_costs, books.combo_costs, books.costs),
-        books.fee_totals.selectExpr("count(*) AS fee_keys", "sum(total_fee) AS ledger_fee"),
-        books.ad_days.selectExpr("count(DISTINCT ad_id) AS ads", "sum(spend) AS social_spend"),
-        books.daily_pnl.selectExpr("count(*) AS daily_rows", "sum(total_fee) AS reported_fee"),
-        books.marketplace_days.selectExpr("sum(spend) AS marketplace_spend"),
-    ]
-    out = Output(spark, out_dir)
-    metrics = reduce(DataFrame.union, map(_as_metrics, figures))
-    latest = out.publish(
-        run_control_totals=metrics.selectExpr("current_timestamp() AS run_at", "*")
-    )
-    out.keyed("run_control_history", ["run_at", "metric"]).upsert(latest)
-    return latest.drop("run_at")
-
-
-def _as_metrics(figures: DataFrame) -> DataFrame:
-    pairs = ", ".join(f"'{name}', coalesce(double({name}), 0)" for name in figures.columns)
-    return figures.selectExpr(f"stack({len(figures.columns)}, {pairs}) AS (metric, value)")

@@ -1,6 +1,5 @@
 """Inputs left as they were downloaded, from the first run to later refreshes."""
 
-import json
 import os
 from pathlib import Path
 
@@ -25,7 +24,7 @@ from tests.builders import (
     sheet,
     xlsx,
 )
-from tests.support import assert_same_rows, rows_of, stopped_while_writing
+from tests.support import assert_same_rows, json_pages, rows_of, stopped_while_writing
 
 PROFIT = "channel", "gross_revenue", "total_fee", "cogs", "ads_spend", "gross_margin_amount"
 
@@ -147,6 +146,8 @@ def test_from_raw_inputs_to_profit_and_on(spark, land, new_shop, out_dir):
     days = JOBS["first_run_from_raw"](spark, new_shop, out_dir)
     assert rows_of(days, *PROFIT) == [ads, ("shopee", 300, 20, 90, 54, 136)]
     assert rows_of(out.table("product_pnl").read(), "sku", "cogs") == [("B", 10), ("K", 80)]
+    assert out.table("landed_files").read().where("problem IS NULL").count() == 7
+    assert ("ledger_fee", 20) in rows_of(JOBS["run_control_totals"](spark, new_shop, out_dir))
 
     land({
         "workbook_files/costs/products_export.xlsx": xlsx(sheet(PRODUCTS, costs(A=50))),
@@ -201,8 +202,7 @@ def test_the_feed_manifest_leads_to_ordered_pages(spark, small_shop, out_dir):
     found = JOBS["dashboard_json_feed"](spark, small_shop.path, out_dir, page_size=2)
 
     manifest = Output(spark, out_dir).table("feed_manifest").read()
-    files = manifest.where("dataset = 'channel_pnl'").first().pages
-    read = [json.loads(Path(file.removeprefix("file:")).read_bytes()) for file in files]
+    read = json_pages(manifest.where("dataset = 'channel_pnl'").first().json_index)
     records = [(each["page"], row) for each in read for row in each["rows"]]
     assert [each["page"] for each in read] == list(range(1, len(read) + 1))
     assert max(len(each["rows"]) for each in read) == 2

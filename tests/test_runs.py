@@ -12,18 +12,11 @@ from profitloom import Settings, cli
 from profitloom.jobs import JOBS
 from profitloom.operators import social_ads
 from profitloom.plans.runs import export
-from profitloom.plans.runs.refresh import run_control_totals
-from profitloom.sinks.json_pages import write_json_pages
+from profitloom.plans.runs.totals import run_control_totals
 from profitloom.sinks.output import Output
 from profitloom.sources.inputs import InputError
 from tests.builders import order, page
-from tests.support import assert_matches_sql, day, rows_of, stopped_while_writing
-
-
-def json_rows(folder: str) -> list[dict]:
-    pages = sorted(Path(folder).glob("*/*.json"), key=lambda p: int(p.parent.name.split("=")[1]))
-    assert pages
-    return [row for page in pages for row in json.loads(page.read_bytes())["rows"]]
+from tests.support import assert_matches_sql, day, json_rows, rows_of, stopped_while_writing
 
 
 def test_a_stopped_export_is_replaced_by_the_next(spark, small_shop, out_dir):
@@ -38,7 +31,7 @@ def test_a_stopped_export_is_replaced_by_the_next(spark, small_shop, out_dir):
     assert len(manifest) == 14
     for entry in manifest:
         assert_matches_sql(out.table(entry.dataset).read(), small_shop.path, entry.dataset)
-        assert len(json_rows(entry.json_path)) == entry.row_count
+        assert len(json_rows(entry.json_index)) == entry.row_count
         assert entry.run_at and not entry.failed and entry.error is None
         assert json.loads(entry.rule_thresholds)[0]["rule_set"] == "waste"
 
@@ -65,7 +58,7 @@ def test_failing_ad_sources_and_diagnostics_leave_the_rest_intact(
         "revenue_reconciliation": "control_totals",
         "fee_match_rate": "fee_match_rate",
     }
-    assert all(row.row_count == 0 and json_rows(row.json_path) == [] for row in failed)
+    assert all(row.row_count == 0 and json_rows(row.json_index) == [] for row in failed)
     assert "ctr" in out.table("ad_lifetime").read().columns
     shops = out.table("channel_pnl").read()
     assert rows_of(shops, "channel", "ads_spend") == [("facebook", 0), ("shopee", 54)]
@@ -101,11 +94,18 @@ def test_an_export_can_build_on_what_the_refresh_has_merged(spark, small_shop, o
     assert_matches_sql(out.table("daily_pnl").read(), small_shop.path, "scheduled_report_refresh")
     assert ("South", 70) in rows_of(out.table("channel_pnl").read(), "shop_page", "gross_revenue")
 
-
-def test_json_pages_hold_every_row_once_and_in_order(spark, tmp_path):
-    rows = spark.range(0, 25, 1, 2).selectExpr("id", "string(NULL) AS note")
-    write_json_pages(rows, str(tmp_path / "json"), rows_per_page=4)
-    assert json_rows(tmp_path / "json") == [{"id": n, "note": None} for n in range(25)]
+    metrics = dict(rows_of(run_control_totals(spark, small_shop.path, out_dir)))
+    assert (metrics["orders"], metrics["order_copies"], metrics["daily_rows"]) == (4, 4, 6)
+    written = out.table("written_totals").read()
+    refresh = written.where("job = 'scheduled_report_refresh'")
+    assert rows_of(refresh.where("table = 'order_store'"), "version", "figure", "value") == [
+        ("00000001-full", "row_count", 3), ("00000002-changes", "row_count", 1),
+    ]
+    for days in (refresh, written.where("job = 'full_report_export'")):
+        assert dict(rows_of(days.where("table = 'daily_pnl'"), "figure", "value")) == {
+            "row_count": 6, "gross_revenue": 550, "total_fee": 27, "cogs": 280, "ads_spend": 89,
+            "gross_margin_amount": 154,
+        }
 
 
 def test_control_totals_of_every_run_are_kept(spark, small_shop, out_dir):
