@@ -27,12 +27,16 @@ def direct_spend(spend: DataFrame, basis: str = "direct") -> DataFrame:
     )
 
 
+def pinned_page(pins: Mapping[str, str]) -> str:
+    """SQL for the page that a row's `channel` is pinned to, or null."""
+    pages = ", ".join(f"{literal(channel)}, {literal(page)}" for channel, page in pins.items())
+    return f"try_element_at(cast(map({pages}) AS map<string, string>), channel)"
+
+
 def pinned_spend(spend: DataFrame, pins: Mapping[str, str]) -> DataFrame:
     """The whole spend of each pinned channel, on its page."""
-    pages = ", ".join(f"{literal(channel)}, {literal(page)}" for channel, page in pins.items())
-    page = f"try_element_at(cast(map({pages}) AS map<string, string>), channel)"
-    pinned = spend.where(is_among("channel", pins)).selectExpr("*", f"{page} AS shop_page")
-    return direct_spend(pinned, "pinned")
+    pinned = spend.where(is_among("channel", pins))
+    return direct_spend(pinned.selectExpr("*", f"{pinned_page(pins)} AS shop_page"), "pinned")
 
 
 def shared_spend(spend: DataFrame, revenue: DataFrame) -> DataFrame:

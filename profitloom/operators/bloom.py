@@ -33,7 +33,8 @@ def maybe_among(rows: DataFrame, keys: DataFrame, most_words: int = MOST_WORDS)
     size = min(1 + count // KEYS_PER_WORD, most_words)
 
     def hashed(side: DataFrame) -> DataFrame:
-        bits = (f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+        places = (f"int(shiftright(_hash, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
+        bits = (f"shiftleft(1L, {place})" for place in places)
         return side.selectExpr("*", f"xxhash64({', '.join(keys.columns)}) AS _hash").selectExpr(
             "* EXCEPT (_hash)",
             f"shiftrightunsigned(_hash, {6 * _BITS_PER_KEY}) % {size} AS _word",

@@ -39,6 +39,17 @@ def daily_spend(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return days.selectExpr("*", f"{with_vat('spend_before_vat', settings)} AS spend")
 
 
+def largest_totals(reports: DataFrame) -> DataFrame:
+    """One row per rejected file, and one without a `path` for all accepted files of a shop-day.
+
+    A maximum does not depend on arrival order, so a stream can keep it without a watermark.
+    """
+    rejected_path = named(path="IF(status = 'ok', NULL, path)")
+    return reports.groupBy("status", "shop_name", "date_from", "date_to", *rejected_path).agg(
+        *named(spend_before_vat="max(spend_before_vat)")
+    )
+
+
 def repeated_reports(reports: DataFrame, days: DataFrame) -> DataFrame:
     """The accepted files of each shop-day that has several, with each file's total."""
     accepted = reports.where("status = 'ok'").selectExpr(

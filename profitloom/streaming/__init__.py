@@ -1,7 +1,8 @@
 """Keeping tables current as files arrive.
 
-Sources restate old records weeks later, so nothing can be dropped by a watermark. State lives in
-keyed tables whose winner is decided by the data (the greatest `seq`, the first export row, the
-largest total) and not by arrival. Batch split, arrival order, repeated delivery and replay after
-a stop therefore all give the same result.
+Sources restate old records weeks later, so nothing can be dropped by a watermark. Small state, one
+row per ad-day or shop-day, is an aggregation in Spark's state store. Orders and charges are kept in
+keyed tables. Either way the winner is decided by the data (the greatest `seq`, the first export
+row, the largest total) and not by arrival. Batch split, arrival order, repeated delivery and
+replay after a stop therefore all give the same result.
 """

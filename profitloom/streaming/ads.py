@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitloom.functions.columns import reported
-from profitloom.functions.dates import instant_date
 from profitloom.operators import ad_rules, marketplace_ads, social_ads
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
-from profitloom.sources.ad_reports import parse_reports, rejected_reports, report_audit
-from profitloom.sources.inputs import Landing, read_input, stream_input
-from profitloom.streaming.runner import CATCH_UP, Pace, rebuild_if_stale, run_stream
+from profitloom.sources.ad_reports import parse_reports, rejected_reports
+from profitloom.sources.inputs import Landing, input_version, read_input, stream_input
+from profitloom.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    interleave,
+    rebuild_if_stale,
+    run_stream,
+    separate,
+)
 
 
 def stream_ad_restatement(
@@ -22,39 +28,39 @@ def stream_ad_restatement(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    open_days: int = 3,
+    open_days: int = social_ads.OPEN_DAYS,
     pace: Pace = CATCH_UP,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep daily social spend in `live_social_spend`, closing each day after `open_days`.
 
-    Lateness is judged by when a copy was fetched, not when it got here. Accepted ad-days are kept
-    in `live_open_ad_days`; later copies are set aside in `late_ad_copies` for a batch backfill.
+    Lateness is judged by when a copy was fetched, not when it got here. The stream's state holds
+    the latest accepted copy of each ad-day, and those that a batch touches are written to
+    `live_open_ad_days`. Later copies are set aside in `late_ad_copies` for a batch backfill.
     """
     out = Output(spark, out_dir)
-    store = out.keyed("live_open_ad_days", social_ads.AD_DAY, best_first="seq DESC", by_date=True)
+    store = out.keyed("live_open_ad_days", social_ads.AD_DAY, by_date=True)
     late = out.keyed("late_ad_copies", ["seq"], best_first="seq")
     published = out.keyed("live_social_spend", ["date", "channel"])
-    fetched = instant_date("fetched_at", settings.utc_offset_minutes)
-    in_time = f"datediff({fetched}, date) <= {int(open_days)}"
 
-    def on_batch(batch: DataFrame) -> None:
-        copies = materialize(batch, spark)
-        accepted = copies.where(in_time)
+    def on_batch(batch: DataFrame, _: int) -> None:
+        winners, too_late = separate(batch, spark)
         (first, last), *_ = concurrently(
             spark,
-            accepted.selectExpr("min(date)", "max(date)").first,
-            lambda: store.upsert(accepted),
-            lambda: late.upsert(copies.where(f"NOT {in_time}")),
+            winners.selectExpr("min(date)", "max(date)").first,
+            lambda: store.upsert(winners),
+            lambda: late.upsert(too_late),
         )
         if first:
-            touched = accepted.select("date")
+            touched = winners.select("date")
             days = social_ads.daily_channel_spend(store.read_groups(touched, first, last))
             published.replace_groups(touched, reported(days.drop("day_spend")))
 
     insights = stream_input(spark, data_dir, "ad_insights", pace.files_per_batch)
     copies = social_ads.ad_day_copies(insights, "seq", "fetched_at")
-    run_stream(copies, on_batch, out, "live_social_spend", pace)
+    in_time = social_ads.fetched_in_time(open_days, settings)
+    both = interleave(social_ads.latest(copies.where(in_time)), copies.where(f"NOT {in_time}"))
+    run_stream(both, on_batch, out, "live_social_spend", pace)
     return published.read_or_empty("date date, channel string, ads bigint, spend double")
 
 
@@ -77,15 +83,17 @@ def stream_ad_alerts(
         broken = ad_rules.violations(social_ads.ad_totals(ad_days), rule_sets)
         return reported(broken, "rule_set", "ad_id", "spend", "violation_reasons")
 
-    def on_batch(batch: DataFrame) -> None:
+    def on_batch(batch: DataFrame, _: int) -> None:
         copies = materialize(batch, spark)
         store.upsert(copies)
         touched = copies.select("ad_id")
         published.replace_groups(touched, alerts(store.read_groups(touched)))
 
-    rebuild_if_stale(
-        out, "live_ad_alerts", [rule_sets], None, lambda: published.replace(alerts(store.read()))
-    )
+    def retest() -> None:
+        if published.exists():
+            published.replace(alerts(store.read()))
+
+    rebuild_if_stale(out, "live_ad_alerts", input_version(spark, data_dir, "ad_rules"), retest)
     insights = stream_input(spark, data_dir, "ad_insights", pace.files_per_batch)
     run_stream(social_ads.ad_day_copies(insights, "seq"), on_batch, out, "live_ad_alerts", pace)
     return published.read_or_empty(
@@ -103,35 +111,34 @@ def stream_ad_reports(
 ) -> DataFrame:
     """Keep the largest reported total of each shop and day in `live_marketplace_spend`.
 
-    No day ever closes, because old days get backfilled. Bad files go to `live_rejected_ad_reports`.
-    A changed VAT rate is applied to all stored days at the start. Downloads that Spark's file
-    streams pass over are staged for them every minute.
+    No day ever closes, because old days get backfilled, so the stream's state holds the maximum
+    of every shop-day. Bad files go to `live_rejected_ad_reports`. A changed VAT rate is applied to
+    all stored days at the start.
     """
-    out = Output(spark, out_dir)
+    out, name = Output(spark, out_dir), "live_marketplace_spend"
     rejects = out.keyed("live_rejected_ad_reports", ["path"], best_first="path")
-    published = out.keyed(
-        "live_marketplace_spend", ["shop_page", "date"], best_first="spend_before_vat DESC"
-    )
+    published = out.keyed(name, ["shop_page", "date"])
 
-    def on_batch(batch: DataFrame) -> None:
-        files = materialize(batch, spark)
-        days = marketplace_ads.daily_spend(files, settings)
+    def on_batch(batch: DataFrame, _: int) -> None:
+        updated = materialize(batch, spark)
+        days = marketplace_ads.daily_spend(updated, settings)
         concurrently(
             spark,
             lambda: published.upsert(
                 reported(days, "shop_page", "date", "spend_before_vat", "spend")
             ),
-            lambda: rejects.upsert(rejected_reports(files)),
+            lambda: rejects.upsert(rejected_reports(updated)),
         )
 
     def apply_vat() -> None:
-        spend = F.expr(f"double({marketplace_ads.with_vat('spend_before_vat', settings)})")
-        published.replace(published.read().withColumn("spend", spend))
-
-    rebuild_if_stale(out, "live_marketplace_spend", [], settings.vat_rate, apply_vat)
-    landing = Landing(spark, data_dir, "ad_report_files", out.path("staged/live_marketplace_spend"))
-    reports = parse_reports(landing.stream(pace.files_per_batch))
-    run_stream(report_audit(reports), on_batch, out, "live_marketplace_spend", pace, landing.sweep)
+        if published.exists():
+            spend = F.expr(f"double({marketplace_ads.with_vat('spend_before_vat', settings)})")
+            published.replace(published.read().withColumn("spend", spend))
+
+    rebuild_if_stale(out, name, settings.vat_rate, apply_vat)
+    landing = Landing(spark, data_dir, "ad_report_files", out.path(f"staged/{name}"))
+    largest = marketplace_ads.largest_totals(parse_reports(landing.stream(pace.files_per_batch)))
+    run_stream(largest, on_batch, out, name, pace, landings=[landing])
     return published.read_or_empty(
         "shop_page string, date date, spend_before_vat double, spend double"
     )

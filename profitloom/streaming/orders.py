@@ -41,8 +41,8 @@ def stream_orders_upsert(
     out = Output(spark, out_dir)
     rank = "seq" if horizon_days is None else reach_rank(horizon_days, settings)
     store = out.keyed("live_orders", ["id"], best_first=f"{rank} DESC")
-    copies = stream_input(spark, data_dir, "order_feed", pace.files_per_batch)
-    run_stream(copies.where("id IS NOT NULL"), store.upsert, out, "live_orders", pace)
+    copies = stream_input(spark, data_dir, "order_feed", pace.files_per_batch).dropna(subset="id")
+    run_stream(copies, lambda batch, _: store.upsert(batch), out, "live_orders", pace)
     orders = store.read() if store.exists() else empty_input(spark, "order_feed")
     return reported(
         describe_orders(orders, settings),
@@ -95,11 +95,13 @@ def stream_order_fees(
         published.upsert(materialize(matched))
 
     def rematch() -> None:
+        if not published.exists():
+            return
         stored = order_store.read_or_empty(keys.schema), charge_store.read_or_empty(coded.schema)
         index(*stored)
         publish(*stored)
 
-    def on_batch(batch: DataFrame) -> None:
+    def on_batch(batch: DataFrame, _: int) -> None:
         order_rows, charge_rows = separate(batch, spark)
         orders, charges = concurrently(
             spark,
@@ -114,10 +116,10 @@ def stream_order_fees(
             theirs = charges_by_key.read_groups(fees.order_keys(affected)).select(*CHARGE)
             publish(affected, charges.groups(materialize(theirs)))
         else:
-            publish(orders.merged, charges.merged)
+            publish(orders.merged(), charges.merged())
         concurrently(spark, orders.commit, charges.commit)
 
     sources = sorted(settings.marketplace_sources), sorted(settings.direct_sources)
-    rebuild_if_stale(out, "live_order_fees", [], sources, rematch)
+    rebuild_if_stale(out, "live_order_fees", sources, rematch)
     run_stream(interleave(keys, coded), on_batch, out, "live_order_fees", pace)
     return published.read_or_empty("order_id bigint, total_fee double, has_fee_data boolean")

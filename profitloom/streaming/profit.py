@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
-from profitloom.functions.columns import named, reported
-from profitloom.functions.dates import date_literal
 from profitloom.operators import social_ads
-from profitloom.operators.fees import order_keys
-from profitloom.operators.keyed import with_keys_in
-from profitloom.operators.ledger import FEE_KEY
-from profitloom.operators.orders import PROFIT_COLUMNS, SHOP_DAY, describe_orders, order_lines
+from profitloom.operators.orders import PROFIT_COLUMNS, SHOP_DAY, describe_orders
 from profitloom.plans.books import Books
 from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
-from profitloom.sinks.scratch import materialize
-from profitloom.sinks.tables import Change
-from profitloom.sources.inputs import stream_input
+from profitloom.sources.inputs import input_version, stream_input
+from profitloom.streaming.live_books import LiveBooks
 from profitloom.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -29,7 +21,9 @@ from profitloom.streaming.runner import (
     separate,
 )
 
-_FIXED = ("variant_costs", "named_fee_totals", "marketplace_days")
+_FIXED_INPUTS = (
+    "product_feed", "cost_rows", "combo_rows", "cost_overrides", "expense_rows", "ad_report_files",
+)
 
 
 def stream_daily_pnl(
@@ -40,112 +34,46 @@ def stream_daily_pnl(
     pace: Pace = CATCH_UP,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Keep `live_daily_pnl` equal to the batch report, republishing only the dates that change.
+    """Keep `live_daily_pnl` equal to the batch report, republishing only the rows that change.
 
-    Current orders and ad-days are kept in `live_pnl_orders` and `live_pnl_ad_days`. A batch
-    publishes before it stores its own rows: if it stops in between, its repeat finds the same
-    dates touched. Costs, fees and marketplace spend are read once per start; if they differ from
-    the last start's, all dates are republished.
+    A new copy takes back what the old one booked and adds its own amounts, so no other order is
+    read for it. Current orders and ad-days are kept in `live_pnl_orders` and `live_pnl_ad_days`.
+    Costs, fees and marketplace spend are read at the first start, and again only if their files
+    or the settings have changed since; all orders are then priced afresh.
     """
     out = Output(spark, out_dir)
-    books = Books(spark, data_dir, settings).keeping(*_FIXED)
-    order_store = out.keyed("live_pnl_orders", ["id"], by_date=True)
-    ad_store = out.keyed("live_pnl_ad_days", social_ads.AD_DAY, by_date=True)
-    published = out.keyed("live_daily_pnl", SHOP_DAY, by_date=True)
-
-    copies = stream_input(spark, data_dir, "order_feed", pace.files_per_batch)
-    order_stream = _bookable(describe_orders(copies.where("id IS NOT NULL"), settings))
-    insights = stream_input(spark, data_dir, "ad_insights", pace.files_per_batch)
-    ad_stream = social_ads.ad_day_copies(insights, "seq")
+    live = LiveBooks(out, "live_daily_pnl", "live_pnl", settings)
 
-    def report(orders: DataFrame, ad_days: DataFrame, fixed: Books = books) -> DataFrame:
-        return reported(fixed.using(orders=orders, ad_days=ad_days).daily_pnl)
-
-    def republish_stored() -> None:
-        orders = order_store.read_or_empty(order_stream.schema)
-        published.replace(report(orders, ad_store.read_or_empty(ad_stream.schema)))
-
-    def on_batch(batch: DataFrame) -> None:
-        order_rows, ad_rows = separate(batch, spark)
-        orders, ads = concurrently(
+    def load_fixed_inputs() -> None:
+        books = Books(spark, data_dir, settings)
+        spend = books.marketplace_days.select(*SHOP_DAY, "spend_before_vat")
+        concurrently(
             spark,
-            lambda: order_store.preview(order_rows, "seq DESC"),
-            lambda: ad_store.preview(ad_rows, "seq DESC"),
+            lambda: live.costs.replace(books.variant_costs),
+            lambda: live.fees.replace(books.fee_totals),
+            lambda: live.marketplace_days.replace(spend),
         )
-        if not published.exists():
-            published.replace(report(orders.merged, ads.merged))
-        elif dates := touched_dates(orders, ads):
-            touched = _is_any_of("date", dates)
-            booked = materialize(orders.merged.where(_books_on(dates)))
-            rows = report(booked, ads.merged.where(touched), narrowed_to(booked, books))
-            published.replace_where(touched, rows.where(touched))
-        concurrently(spark, orders.commit, ads.commit)
-
-    fixed = [getattr(books, name) for name in _FIXED]
-    rebuild_if_stale(out, "live_daily_pnl", fixed, settings, republish_stored)
-    run_stream(interleave(order_stream, ad_stream), on_batch, out, "live_daily_pnl", pace)
-    if not published.exists():
-        republish_stored()
-    return published.read()
-
-
-def narrowed_to(orders: DataFrame, books: Books) -> Books:
-    """The books with only the fees and costs of some stored orders.
-
-    While the orders are few, their keys filter the scans, and the ledger is never shuffled.
-    """
-    keys, sold = order_keys(orders), order_lines(orders).select("variant_id")
-    return books.using(
-        named_fee_totals=with_keys_in(books.named_fee_totals, materialize(keys), FEE_KEY),
-        variant_costs=with_keys_in(books.variant_costs, materialize(sold), ["variant_id"]),
-    )
-
-
-def touched_dates(orders: Change, ads: Change) -> list[dt.date | None]:
-    """The dates whose figures a batch can change; at most one value per calendar day.
-
-    An entry that the old and the new copy of an order book alike cancels out. So a new status
-    touches nothing, and a late refund touches its own day and not the day of the sale.
-    """
-    sale = """struct(
-        date, -1 AS pos, struct(name, order_number, variant_ids, quantities) AS sale,
-        before_refund AS amount)"""
-    refunds = """transform(refund_events, event -> struct(
-        coalesce(event.refund_date, date) AS date, event.refund_pos AS pos, NULL AS sale,
-        event.amount AS amount))"""
-
-    def entries(copies: DataFrame, sign: int) -> DataFrame:
-        return copies.selectExpr(
-            "id",
-            "channel",
-            "shop_page",
-            f"inline(concat(array({sale}), {refunds}))",
-            f"{sign} AS sign",
+        if live.orders.exists():
+            live.orders.replace(live.priced(live.orders.read()))
+        if live.published.exists():
+            live.republish()
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        copies, ad_copies = separate(batch, spark)
+        orders, ad_days = concurrently(
+            spark,
+            lambda: live.preview_orders(copies),
+            lambda: live.ad_days.preview(ad_copies, "seq DESC"),
         )
+        live.post(number, {live.orders: orders, live.ad_days: ad_days})
 
-    both = entries(orders.new, 1).unionByName(entries(orders.old, -1))
-    balance = both.groupBy(*both.drop("sign").columns).agg(*named(sign="sum(sign)"))
-    dates = balance.where("sign != 0").select("date").union(ads.new.select("date"))
-    return [row.date for row in dates.distinct().collect()]
-
-
-def _bookable(orders: DataFrame) -> DataFrame:
-    """What the profit table needs of an order."""
-    return orders.selectExpr(
-        "id",
-        "seq",
-        *PROFIT_COLUMNS,
-        "array_max(refund_events.refund_date) AS last_refund_date",
+    versions = [input_version(spark, data_dir, name) for name in _FIXED_INPUTS]
+    rebuild_if_stale(out, "live_daily_pnl", (settings, versions), load_fixed_inputs)
+    feed = stream_input(spark, data_dir, "order_feed", pace.files_per_batch)
+    insights = stream_input(spark, data_dir, "ad_insights", pace.files_per_batch)
+    both = interleave(
+        describe_orders(feed.where("id IS NOT NULL"), settings).select("seq", *PROFIT_COLUMNS),
+        social_ads.ad_day_copies(insights, "seq"),
     )
-
-
-def _is_any_of(column: str, dates: list[dt.date | None]) -> str:
-    known = ", ".join(date_literal(day) for day in dates if day) or "NULL"
-    return f"({column} IN ({known}) OR {column} IS NULL AND {None in dates})"
-
-
-def _books_on(dates: list[dt.date | None]) -> str:
-    """Whether an order has a sale or refund on one of the dates, in terms a scan can skip by."""
-    earliest = date_literal(min(filter(None, dates), default=dt.date.max))
-    refunded = f"exists(refund_events.refund_date, day -> {_is_any_of('day', dates)})"
-    return f"{_is_any_of('date', dates)} OR last_refund_date >= {earliest} AND {refunded}"
+    run_stream(both, on_batch, out, "live_daily_pnl", pace)
+    return live.read()

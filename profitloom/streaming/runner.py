@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from threading import Lock
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitloom.functions.text import literal
+from profitloom.functions.python_rows import local_rows
 from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize, short_lived_scratch
+from profitloom.sources.inputs import Landing
 
 
 @dataclass(frozen=True)
@@ -34,75 +34,71 @@ SWEEP_SECONDS = 60
 
 def run_stream(
     stream: DataFrame,
-    on_batch: Callable[[DataFrame], object],
+    on_batch: Callable[[DataFrame, int], object],
     out: Output,
     name: str,
     pace: Pace,
-    sweep: Callable[[], object] | None = None,
+    *,
+    landings: Sequence[Landing] = (),
 ) -> None:
-    """Feed a stream to `on_batch`. A batch that did not return is repeated on the next start.
+    """Feed a stream's numbered batches to `on_batch`; of an aggregation, the rows that changed.
 
-    `sweep` takes in what the stream cannot see. It runs at the start and then between batches.
+    A batch that did not return is repeated on the next start, with the same number and rows. The
+    `landings` that the stream reads are swept at the start and then every minute.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writing = Lock()
 
-    def alone(work: Callable, *arguments: DataFrame) -> None:
-        with writing, short_lived_scratch(out.spark):
-            work(*arguments)
+    def take(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(out.spark):
+            on_batch(batch, number)
 
-    if sweep:
-        alone(sweep)
+    def sweep() -> None:
+        for landing in landings:
+            landing.sweep()
+
+    sweep()
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: alone(on_batch, batch))
+        stream.writeStream.outputMode("update")
+        .foreachBatch(take)
         .option("checkpointLocation", out.path(f"checkpoints/{name}"))
         .trigger(**trigger)
         .start()
     )
     try:
         while not query.awaitTermination(SWEEP_SECONDS):
-            if sweep:
-                alone(sweep)
+            sweep()
     finally:
         query.stop()
 
 
-def rebuild_if_stale(
-    out: Output,
-    name: str,
-    fixed: Sequence[DataFrame],
-    options: object,
-    rebuild: Callable[[], object],
-) -> None:
-    """Call `rebuild` if table `name` was made from other `fixed` tables or `options` than these.
+def rebuild_if_stale(out: Output, name: str, basis: object, rebuild: Callable[[], object]) -> None:
+    """Call `rebuild` unless stream `name` last started on this `basis` of settings and inputs.
 
-    A stream revisits only what new rows touch, so it would never notice such a change. Their
-    checksums are kept in `<name>_basis`.
+    A stream revisits only what new rows touch, so it would never notice such a change. The basis
+    is kept with the checkpoint, so a stream that starts over is rebuilt as well, and it is struck
+    out first, so a rebuild that stops halfway is never taken for the earlier state.
     """
-    sums = (
-        rows.selectExpr(f"{n}", "bit_xor(xxhash64(to_json(struct(*))))")
-        for n, rows in enumerate(fixed)
-    )
-    sums = reduce(DataFrame.union, sums).collect() if fixed else []
-    checksums = repr((options, sorted(map(tuple, sums))))
-    basis = out.table(f"{name}_basis")
-    if not basis.exists() or basis.read().first().checksums != checksums:
-        if out.table(name).exists():
-            rebuild()
-        basis.replace(out.spark.sql(f"SELECT {literal(checksums)} AS checksums"))
-
-
-def interleave(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Two streams as one, so that they share a checkpoint and never write at the same time."""
-    return first.selectExpr("struct(*) AS first").unionByName(
-        second.selectExpr("struct(*) AS second"), allowMissingColumns=True
-    )
+    noted = out.table(f"checkpoints/{name}/basis")
 
+    def note(text: str) -> None:
+        noted.replace(local_rows(out.spark, [[text]], "basis string"))
 
-def separate(batch: DataFrame, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    """The rows that each of two interleaved streams put into a batch."""
+    if noted.exists():
+        if noted.read().first().basis == repr(basis):
+            return
+        note("")
+    with short_lived_scratch(out.spark):
+        rebuild()
+    note(repr(basis))
+
+
+def interleave(*streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that they share a checkpoint and never write at the same time."""
+    wrapped = (stream.selectExpr(f"struct(*) AS from_{n}") for n, stream in enumerate(streams))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+
+
+def separate(batch: DataFrame, spark: SparkSession) -> list[DataFrame]:
+    """The rows that each of the interleaved streams put into a batch."""
     rows = materialize(batch, spark)
-    return (
-        rows.where("first IS NOT NULL").select("first.*"),
-        rows.where("second IS NOT NULL").select("second.*"),
-    )
+    return [rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in rows.columns]

@@ -37,6 +37,7 @@ from tests.support import (
         ("stream_ad_reports", ["ad_report_files"], "live_marketplace_spend"),
         ("stream_daily_pnl", ["order_feed", "ad_insights"], "live_daily_pnl"),
         ("stream_daily_pnl", ["order_feed", "ad_insights"], "live_pnl_ad_days"),
+        ("stream_daily_pnl", ["order_feed", "ad_insights"], "live_pnl_balances"),
     ],
 )
 def test_shuffled_repeated_and_interrupted(
@@ -112,6 +113,23 @@ def test_a_restatement_moves_spend_and_a_late_one_is_set_aside(spark, folder, ou
     assert rows_of(late, "spend") == [(99,)]
 
 
+def test_the_state_alone_knows_the_winners_of_the_ad_streams(spark, small_shop, out_dir):
+    def run() -> list[tuple]:
+        social = stream_ad_restatement(spark, small_shop.path, out_dir)
+        marketplace = stream_ad_reports(spark, small_shop.path, out_dir)
+        return rows_of(social, "spend") + rows_of(marketplace, "spend")
+
+    first = run()
+    for table in ("ad_insights", "ad_report_files"):
+        for file in (small_shop.root / f"{table}.parquet").iterdir():
+            file.write_bytes(b"archived since, as made up for the test")
+    small_shop.add("ad_insights", ad_day("a", "2026-06-01", 1, seq=0))
+    small_shop.add("ad_report_files", {"path": "noon.csv", "content": ad_report(rows=[[1, "", 9]])})
+    assert run() == first == [(10,), (25,), (54,)]
+    for stream in ("live_social_spend", "live_marketplace_spend"):
+        assert any(Path(out_dir, "checkpoints", stream, "state").iterdir())
+
+
 def test_an_alert_clears_when_results_come_in(spark, folder, out_dir):
     folder.add("ad_rules", {"rule_set": "waste", "spend_no_result_threshold": 5.0})
     folder.add("ad_insights", ad_day("a", "2026-06-01", 10), ad_day("b", "2026-06-01", 10))
