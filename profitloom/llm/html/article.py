@@ -1,99 +1,280 @@
-"""Which slots of a wrapper hold the article."""
+"""Finding a page's article among the slots of its host's wrapper.
+
+A block is worth the unlinked text that varies in its slot, on the host's average page. Template
+text and links are worth nothing, and so are, nearly, the repeated records of comments and teasers.
+The article is the element in which the worth gathers, from its title to its last varying block.
+Whatever stands between those edges stays, varying or not, unless it says that it is something else.
+
+What elements say about themselves only weighs their worth, so it settles close calls and helps
+where a host has a single page. It cannot hide an article that the page has nowhere else.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from itertools import accumulate
+
+from profitloom.llm.html.roles import ASIDE, CHROME, DOUBTFUL, HEADER, MAIN
+from profitloom.llm.html.tokens import CLOSE, TEXT, Page
+from profitloom.llm.html.wrapper import Term, block_key
+
+# Shares of some worth.
+MOST, SOME, LITTLE = 0.7, 0.25, 0.05
+BYLINE_CHARS = 60
+
+_HEADINGS = {f"h{level}" for level in range(1, 7)}
+_PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
+_RUNNING_TEXT = _HEADINGS - {"h1"} | set("blockquote dl ol p pre ul".split())
+
+
+@dataclass(slots=True, eq=False)
+class _Element:
+    """An element of the page itself, which holds the blocks from `first` up to `end`."""
+
+    tag: str
+    role: str
+    term: Term | None
+    parent: _Element | None
+    first: int
+    end: int = 0
+    children: list[_Element] = field(default_factory=list)
+    in_article: bool = False
+    in_record: bool = False
+    is_suspect: bool = False
+    trust: float = 1.0
+    is_firm: bool = True
+    """Whether nothing around it is suspect, short of holding a title or an article."""
+
+    def with_ancestors(self) -> Iterator[_Element]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
+class _Sum:
+    """A number per block, summed over any element at once."""
 
-from profitloom.llm.html.tokens import FURNITURE, MAIN, TEXT
-from profitloom.llm.html.wrapper import GROUP, Term
+    def __init__(self, values: Iterable[float]) -> None:
+        self._before = list(accumulate(values, initial=0))
 
-# Text is template once so many different pages agree on it. More proof is asked inside an element
-# that declares itself the article.
-TEMPLATE_PAGES, TEMPLATE_PAGES_IN_MAIN = 2, 8
-MENU_LINK_SHARE = 0.6
-ARTICLE_SHARE = 0.7
+    def __call__(self, element: _Element) -> float:
+        return self.between(element.first, element.end)
 
-_PROSE = re.compile(r"(?:p|h\d|li|ul|ol|dl|pre|blockquote)\b")
-_TITLE, _HEADING = re.compile(r"h1\b"), re.compile(r"h\d\b")
-_NEVER_WRAPS = re.compile(r"^(?:aside|footer|nav)\b|^(?!article|main).*(?:comment|related|replies)")
+    def between(self, first: int, end: int) -> float:
+        return self._before[end] - self._before[first]
 
 
-def article_blocks(pattern: Term) -> list[int]:
-    """The numbers of a page's article blocks, given its pattern as matched to the wrapper.
+def article_blocks(page: Page, terms: Sequence[Term | None]) -> list[int]:
+    """The numbers of a page's article blocks, given the wrapper's term for each of its tokens."""
+    reading = _Reading(page, terms)
+    if any(terms) and not reading.worth(reading.elements[0]):
+        # Nothing varies, so the host has only copies of this article.
+        reading = _Reading(page, [None] * len(terms))
+    return reading.article()
 
-    Elements that announce themselves as furniture go, and so does template text. If the page marks
-    its article, that is the rest. Otherwise lists of links go too, and the article is the smallest
-    element that holds most of the text which varies between the host's pages.
-    """
-    kept = set(_outside_furniture(pattern, sum(map(_weight, pattern.slots()))))
-    slots = [slot for main in _marked(pattern, kept) for slot in main.slots() if slot in kept]
-    if slots:
-        slots = _without_template(slots, TEMPLATE_PAGES_IN_MAIN)
-    else:
-        kept = set(_without_template([slot for slot in kept if not _is_menu(slot)], TEMPLATE_PAGES))
-        slots = [slot for term in _densest(pattern, kept) for slot in term.slots() if slot in kept]
-    return sorted(block for slot in slots for block in slot.blocks)
 
+class _Reading:
+    """A page's elements and blocks, with what the wrapper knows about each."""
 
-def _without_template(slots: list[Term], proof: int) -> list[Term]:
-    """A constant slot that few of the pages have, or that is all there is, is a copied article."""
-    pages = max((slot.seen.pages for slot in slots if slot.seen), default=0)
-    return [s for s in slots if not (_is_constant(s, proof) and 2 * s.seen.pages > pages)] or slots
+    def __init__(self, page: Page, terms: Sequence[Term | None]) -> None:
+        self.page = page
+        self.elements, self.holders, slots = _tree(page.tokens, terms)
+        self.tags = [holder.tag for holder in self.holders]
+        templates = {slot: set(slot.seen.template) for slot in set(slots) if slot}
+        self.is_template = [
+            bool(templates.get(slot)) and block_key(text, chars) in templates[slot]
+            for slot, text, chars in zip(slots, page.blocks, page.unlinked_chars)
+        ]
+        self.varies = [
+            bool(slot) and slot.seen.is_compared and not is_template
+            for slot, is_template in zip(slots, self.is_template)
+        ]
+        self.chars = [chars * (not t) for chars, t in zip(page.unlinked_chars, self.is_template)]
+        self.titles = _Sum(tag == "h1" and not t for tag, t in zip(self.tags, self.is_template))
+        self._weigh_elements()
 
+        in_slot = Counter()
+        for slot, chars in zip(slots, self.chars):
+            in_slot[slot] += chars
+        self.values = [
+            (slot.seen.varying_chars / in_slot[slot] if slot and chars else 1)
+            * chars
+            * holder.trust
+            * (1 if holder.tag in _PROSE else SOME)
+            for slot, chars, holder in zip(slots, self.chars, self.holders)
+        ]
+        self.worth = _Sum(self.values)
+        self.body_worth = self._worth_where(tag not in _HEADINGS for tag in self.tags)
 
-def _outside_furniture(term: Term, page_weight: float, in_main: bool = False) -> Iterator[Term]:
-    if term.token == TEXT:
-        yield term
-    for child in term.body:
-        if not child.token.endswith(FURNITURE) or _wraps_article(child, page_weight):
-            yield from _outside_furniture(child, page_weight, in_main or child.token.endswith(MAIN))
-        elif in_main and "header" in child.token:
-            yield from (slot for heading in _headings(child) for slot in heading.slots())
+    def article(self) -> list[int]:
+        declared = self._declared_article()
+        body = declared or self._densest()
+        path, end = set(body.with_ancestors()), self._end_of_story(body)
+        left_out = self._left_out(path, (ASIDE, CHROME, HEADER, DOUBTFUL, MAIN))
+        inside = range(body.first, end)
+        if all(self.tags[b] in _HEADINGS or self.holders[b] in left_out for b in inside):
+            left_out = self._left_out(path, (ASIDE, CHROME, HEADER))
+        blocks = [*self._opening(body, path, left_out), *inside]
+        blocks = [block for block in blocks if self.holders[block] not in left_out]
+        return self._within_edges(blocks, bool(declared))
 
+    def _worth_where(self, chosen: Iterable[bool]) -> _Sum:
+        return _Sum(value * is_chosen for value, is_chosen in zip(self.values, chosen))
 
-def _wraps_article(term: Term, page_weight: float) -> bool:
-    """A form or a `sidebar-layout` around the article and most of the text is not furniture."""
-    if _NEVER_WRAPS.search(term.token):
-        return False
-    holds_title = any(_TITLE.match(token) or token.endswith(MAIN) for token in term.inside)
-    holds_prose = any(re.match(r"p\b", token) for token in term.inside)
-    return holds_title and holds_prose and 2 * sum(map(_weight, term.slots())) > page_weight
+    def _weigh_elements(self) -> None:
+        """Say, from the top down, which elements are suspect and how far their text counts."""
+        text = _Sum(self.chars)
+        prose = _Sum(chars * (tag in _PROSE) for chars, tag in zip(self.chars, self.tags))
+        headings = _Sum(chars * (tag in _HEADINGS) for chars, tag in zip(self.chars, self.tags))
+        headlines = _Sum(varies and tag in _HEADINGS for varies, tag in zip(self.varies, self.tags))
+        length, holding_article = _Sum(map(len, self.page.blocks)), set()
+        for element in reversed(self.elements):
+            if element.role == MAIN or element in holding_article:
+                holding_article.add(element.parent)
 
+        for element in self.elements[1:]:
+            parent, role = element.parent, element.role
+            element.in_article = parent.in_article or role == MAIN
+            element.is_suspect = {
+                "": False,
+                MAIN: parent.in_article and element.tag == "article",
+                HEADER: not (parent.in_article or parent.tag == "main" or headlines(element)),
+                DOUBTFUL: 2 * prose(element) <= length(element),
+            }.get(role, True)
+            element.in_record = parent.in_record or self._is_record(element)
+            element.trust = parent.trust * (LITTLE if element.in_record > parent.in_record else 1)
+            element.is_firm = parent.is_firm
+            if element.is_suspect and role != MAIN:
+                has_story = text(element) > headings(element) > 0
+                wraps = element in holding_article or has_story and self.titles(element) > 0
+                element.is_firm &= wraps and role != ASIDE
+                if role == ASIDE:
+                    element.trust *= wraps * LITTLE**2
+                elif wraps or has_story:
+                    element.trust *= SOME
+                else:
+                    element.trust *= LITTLE * (role == DOUBTFUL or prose(element) > 0)
 
-def _marked(term: Term, kept: set[Term]) -> list[Term]:
-    """The outermost articles, or else the main elements, that have any text left."""
-    is_main = term.token.endswith(MAIN) and not kept.isdisjoint(term.slots())
-    if is_main and term.token.startswith("article"):
-        return [term]
-    return [main for child in term.body for main in _marked(child, kept)] or [term] * is_main
+    def _is_record(self, element: _Element) -> bool:
+        """One turn of a repeated term that starts with a byline and goes on with longer text."""
+        if not (element.term and element.term.repeated and element.end - element.first > 1):
+            return False
+        byline = self.page.blocks[element.first]
+        return (
+            element.tag in ("article", "div", "li")
+            and self.tags[element.first] not in ("h1", "h2", "h3", "li", "td", "th", "dt")
+            and len(byline) <= min(BYLINE_CHARS, len(self.page.blocks[element.end - 1]))
+            and not byline.endswith((".", "!", "?"))
+            and not self.is_template[element.first]
+        )
 
+    def _declared_article(self) -> _Element | None:
+        """The worthiest element that calls itself an article, unless it is a mere teaser."""
+        firm = self._worth_where(holder.is_firm for holder in self.holders)
+        declared = (e for e in self.elements if e.role == MAIN and e.is_firm)
+        best = max(declared, key=firm, default=None)
+        return best if best and firm(best) >= SOME * firm(self.elements[0]) else None
 
-def _densest(term: Term, kept: set[Term]) -> list[Term]:
-    """The element to take, and any title that stands beside it on the way down."""
-    weights = [sum(_weight(slot) for slot in child.slots() if slot in kept) for child in term.body]
-    for child, weight in zip(term.body, weights):
-        is_container = child.token not in (TEXT, GROUP) and not _PROSE.match(child.token)
-        if is_container and weight > ARTICLE_SHARE * sum(weights):
-            return [*(t for t in term.body if _TITLE.match(t.token)), *_densest(child, kept)]
-    return [term]
+    def _densest(self) -> _Element:
+        """Go down while one child has the title and some of the story, or alone has most of it."""
+        element = self.elements[0]
+        while boxes := [c for c in element.children if c.tag not in _RUNNING_TEXT | {"h1"}]:
+            heaviest, total = max(boxes, key=self.worth), self.worth(element)
+            titled = [
+                box
+                for box in boxes
+                if self.titles(box)
+                and self.body_worth(box) > SOME * total
+                and (box is heaviest or box.end - box.first > 2)
+                and box.role != HEADER
+                and box.tag != "section"
+            ]
+            goes_on = any(
+                other.tag in _RUNNING_TEXT or other.tag == heaviest.tag == "section"
+                for other in element.children
+                if other is not heaviest and self.worth(other) and not other.is_suspect
+            )
+            if not titled and (goes_on or self.worth(heaviest) <= MOST * total):
+                break
+            element = max(titled, key=self.worth, default=heaviest)
+        return element
 
+    def _end_of_story(self, body: _Element) -> int:
+        """Where a thread starts: records after all of the story, which only some pages have."""
+        records = self._worth_where(holder.in_record for holder in self.holders)
+        end, waiting = body.end, list(body.children)
+        while waiting:
+            if not self.worth(last := waiting.pop()):
+                continue
+            is_thread = last.term and last.term.optional and records(last) > MOST * self.worth(last)
+            is_last = not self.worth.between(last.end, end)
+            if is_thread and is_last and self.body_worth.between(body.first, last.first):
+                end = last.first
+            else:
+                waiting = list(last.children)
+        while body.first < end < body.end and self.is_template[end - 1]:
+            end -= 1
+        return end
 
-def _headings(term: Term) -> list[Term]:
-    return [term] if _HEADING.match(term.token) else [h for t in term.body for h in _headings(t)]
+    def _left_out(self, path: set[_Element], roles: Sequence[str]) -> set[_Element]:
+        """The suspects of these roles, other than those around the article, and all inside them."""
+        left_out = set()
+        for element in self.elements:
+            is_other = element.is_suspect and element.role in roles and element not in path
+            if is_other or element.parent in left_out:
+                left_out.add(element)
+        return left_out
 
+    def _opening(self, body: _Element, path: set[_Element], left_out: set[_Element]) -> list[int]:
+        """A title that stands before the body, and the prose beside it."""
+        if body.first == body.end or self.titles(body):
+            return []
+        is_untitled = self.tags[body.first] not in _HEADINGS
+        before = [b for b in range(body.first) if self.holders[b] not in left_out]
+        before = [block for block in before if not self.is_template[block]]
+        titles = [b for b in before if self.tags[b] == "h1" and (is_untitled or self.varies[b])]
+        if is_untitled and not titles:
+            titles = [block for block in before[-1:] if self.tags[block] in _HEADINGS]
+        if not titles:
+            return []
+        near = path | {self.holders[title := titles[-1]].parent}
+        lead = (b for b in before if b > title and self.tags[b] in _PROSE and self.chars[b])
+        return [title, *(block for block in lead if self.holders[block].parent in near)]
 
-def _weight(slot: Term) -> float:
-    """Unlinked, varying characters per page."""
-    if not slot.seen or _is_constant(slot, TEMPLATE_PAGES):
-        return 0.0
-    return max(slot.seen.chars - slot.seen.linked_chars, 0) / slot.seen.pages
+    def _within_edges(self, blocks: list[int], is_declared: bool) -> list[int]:
+        """Cut template text off both ends; and links and scraps, unless markup gives the edges."""
+        total = sum(self.values[block] for block in blocks)
+        is_prose = sum(self.values[b] for b in blocks if self.tags[b] in _PROSE) > MOST * total
 
+        def belongs(block: int) -> bool:
+            tag, is_template = self.tags[block], self.is_template[block]
+            if is_declared:
+                return tag in _PROSE or not is_template
+            is_text = self.chars[block] >= SOME * len(self.page.blocks[block])
+            return (tag == "h1" or is_text and (tag in _PROSE or not is_prose)) and not is_template
 
-def _is_constant(slot: Term, proof: int) -> bool:
-    never_differs = bool(slot.seen) and slot.seen.least_hash == slot.seen.greatest_hash
-    return never_differs and slot.seen.contents.bit_count() >= proof
+        kept = [place for place, block in enumerate(blocks) if belongs(block)]
+        return blocks[kept[0] : kept[-1] + 1] if kept else blocks * is_declared
 
 
-def _is_menu(slot: Term) -> bool:
-    return bool(slot.seen) and slot.seen.linked_chars > MENU_LINK_SHARE * slot.seen.chars
+def _tree(
+    tokens: Sequence[str], terms: Sequence[Term | None]
+) -> tuple[list[_Element], list[_Element], list[Term | None]]:
+    """All elements in page order, and each block's element and slot."""
+    current = _Element("html", "", None, None, 0)
+    elements, holders, slots = [current], [], []
+    for token, term in zip(tokens, terms):
+        if token == TEXT:
+            holders.append(current)
+            slots.append(term)
+        elif token == CLOSE:
+            current.end, current = len(holders), current.parent
+        else:
+            tag, _, role = token.partition("/")
+            current.children.append(child := _Element(tag, role, term, current, len(holders)))
+            elements.append(current := child)
+    current.end = len(holders)
+    return elements, holders, slots

@@ -6,25 +6,28 @@ import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.llm.frames import text_of
+from profitloom.llm.frames import broadcast_if_small, shuffle_partitions, text_of
 from profitloom.llm.html.article import article_blocks
-from profitloom.llm.html.tokens import tokenize
-from profitloom.llm.html.wrapper import Seen, Term, match, page_pattern
+from profitloom.llm.html.tokens import TEXT, tokenize
+from profitloom.llm.html.wrapper import Seen, Term, block_key, match, page_pattern
 from profitloom.llm.tasks import Batches, columns_of, map_batches, rows_of
 from profitloom.operators.keyed import lookup
 from profitloom.sinks.scratch import materialize
 
-# A host's layouts are aligned in this many independent parts, whose wrappers are then aligned.
-HOST_PARTS = 64
+# A host's layouts are aligned in independent parts, whose wrappers are then aligned in fewer.
+HOST_PARTS = (4096, 64, 1)
 BROADCAST_BYTES = 16 << 20
+PAGES_PER_SHARE = 8192
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
+_WRAPPERS = "host string, part long, wrapper string, seen string"
+_ARTICLES = "page_id long, url string, text string, n_chars long"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -33,10 +36,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Pages of one layout are summed up before they are shuffled, and layouts are aligned in a fixed
     order. So a large host makes no task large, and the partitioning does not change the result.
     """
-    schema = "host string, part int, wrapper string, seen string"
-    layouts = map_batches(_hosted(pages).select("host", "html"), _layouts, schema)
-    parts = _align(layouts, schema).withColumn("part", F.lit(0))
-    return _align(parts, schema).select("host", "wrapper")
+    wrappers = map_batches(_hosted(pages).select("host", "html"), _layouts, _WRAPPERS)
+    for parts in HOST_PARTS:
+        wrappers = _align(wrappers.withColumn("part", F.col("part") % parts))
+    return wrappers.select("host", "wrapper")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -44,18 +47,38 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     Character references are decoded, and white space inside a block becomes one space. The
     wrappers are inferred from `pages` unless stored ones are given; a page that has none, or
-    departs from it, is read by its markup alone.
+    departs from it, is read by its own text and markup alone. Few wrappers are broadcast. Many are
+    shuffled with the pages, once for each share of a host.
 
-    Null or empty html gives an empty text, and broken or very long html is read to its end. Pages
-    without a host share one wrapper. Null ids and repeated rows pass through, and an empty table
-    gives no rows.
+    Null or empty html gives an empty text, and broken, deep or very long html is read to its end.
+    Of equally good alignments or articles, the earliest counts. Pages without a host share one
+    wrapper. Null ids and repeated rows pass through, further columns are ignored whatever their
+    names, and an empty table gives no rows.
     """
     wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers
     size = wrappers.selectExpr("sum(octet_length(host) + octet_length(wrapper))").first()[0]
-    wrappers = F.broadcast(wrappers) if (size or 0) <= BROADCAST_BYTES else wrappers
-    wrapped = lookup(_hosted(pages), wrappers, "host").select("page_id", "url", "html", "wrapper")
-    schema = "page_id long, url string, text string, n_chars long"
-    return map_batches(wrapped, lambda batches: columns_of(_articles(batches), 256), schema)
+    are_few = (size or 0) <= BROADCAST_BYTES
+    rows = _hosted(pages).withColumn("wrapper", F.lit(None).cast("string"))
+    by_host = dict(wrappers.select("host", "wrapper").collect() if are_few else ())
+    shared = pages.sparkSession.sparkContext.broadcast(by_host)
+    return map_batches(
+        rows if are_few else _behind_their_wrappers(rows, wrappers),
+        lambda batches: columns_of(_articles(batches, shared.value), 256),
+        _ARTICLES,
+    )
+
+
+def _behind_their_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The pages by share of their host, each share after a row that holds only the wrapper."""
+    shares = F.ceil(F.count("*") / PAGES_PER_SHARE).alias("shares")
+    large = broadcast_if_small(materialize(pages.groupBy("host").agg(shares).where("shares > 1")))
+    own = F.expr("pmod(xxhash64(page_id, url), coalesce(shares, 1))")
+    each = F.expr("explode(sequence(0L, coalesce(shares, 1) - 1))")
+    both = lookup(pages, large, "host").withColumn("share", own).unionByName(
+        lookup(wrappers, large, "host").withColumn("share", each), allowMissingColumns=True
+    )
+    dealt = both.repartition(shuffle_partitions(pages.sparkSession), "host", "share")
+    return dealt.sortWithinPartitions("host", "share", F.isnull("wrapper")).select(pages.columns)
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
@@ -74,23 +97,22 @@ def _layouts(batches: Batches) -> Iterator[list]:
         for host, html in rows_of([batch]):
             page = tokenize(html)
             layout, slots = _layout(page.tokens)
-            hashes = [zlib.crc32(block.encode()) for block in page.blocks]
-            content_bit = 1 << sum(hashes) % 61
+            keys = list(map(block_key, page.blocks, page.unlinked_chars))
+            checksum = sum(keys)
             seen = [
                 Seen(
                     1,
-                    sum(len(page.blocks[block]) for block in blocks),
-                    sum(page.linked_chars[block] for block in blocks),
-                    filling := sum(hashes[block] for block in blocks),
-                    filling,
-                    content_bit,
+                    sum(page.unlinked_chars[block] for block in blocks),
+                    sorted({keys[block] for block in blocks}),
+                    checksum,
+                    checksum,
                 )
                 for blocks in slots
             ]
             earlier = found.get((host, layout))
             found[host, layout] = list(map(Seen.joined, earlier, seen)) if earlier else seen
         yield from columns_of(
-            (host, zlib.crc32(layout.encode()) % HOST_PARTS, layout, json.dumps(seen))
+            (host, zlib.crc32(layout.encode()), layout, json.dumps(seen))
             for (host, layout), seen in found.items()
         )
 
@@ -98,10 +120,11 @@ def _layouts(batches: Batches) -> Iterator[list]:
 @lru_cache(maxsize=1024)
 def _layout(tokens: tuple[str, ...]) -> tuple[str, list[list[int]]]:
     pattern = page_pattern(tokens)
-    return pattern.to_json(), [slot.blocks for slot in pattern.slots()]
+    block_at = list(accumulate((token == TEXT for token in tokens), initial=0))
+    return pattern.to_json(), [[block_at[at] for at in slot.places] for slot in pattern.slots()]
 
 
-def _align(rows: DataFrame, schema: str) -> DataFrame:
+def _align(rows: DataFrame) -> DataFrame:
     """Fold the wrappers of each host and part into one."""
 
     def fold(batches: Batches) -> Iterator[tuple]:
@@ -113,7 +136,7 @@ def _align(rows: DataFrame, schema: str) -> DataFrame:
             yield host, part, wrapper.to_json(), "[]"
 
     ordered = rows.repartition("host", "part").sortWithinPartitions("host", "part", "wrapper")
-    return map_batches(ordered, lambda batches: columns_of(fold(batches), 256), schema)
+    return map_batches(ordered, lambda batches: columns_of(fold(batches), 256), _WRAPPERS)
 
 
 def _filled(layout: str, rows: Iterator[tuple]) -> Term:
@@ -124,18 +147,13 @@ def _filled(layout: str, rows: Iterator[tuple]) -> Term:
     return wrapper
 
 
-def _articles(batches: Batches) -> Iterator[tuple]:
-    parse = lru_cache(maxsize=256)(Term.from_json)
-
-    @lru_cache(maxsize=4096)
-    def blocks_of(wrapper: Term | None, tokens: tuple[str, ...]) -> list[int]:
-        pattern = page_pattern(tokens)
+def _articles(batches: Batches, wrappers: dict[str, str]) -> Iterator[tuple]:
+    parse, terms_of = lru_cache(maxsize=256)(Term.from_json), lru_cache(maxsize=1024)(match)
+    for page_id, url, html, host, wrapper in rows_of(batches):
         if wrapper:
-            match(pattern, wrapper)
-        return article_blocks(pattern)
-
-    for page_id, url, html, wrapper in rows_of(batches):
+            wrappers = {host: wrapper}
+            continue
         page = tokenize(html)
-        blocks = blocks_of(wrapper and parse(wrapper), page.tokens)
-        text = "\n".join([page.blocks[block] for block in blocks])
+        terms = terms_of(page.tokens, parse(wrappers[host]) if host in wrappers else None)
+        text = "\n".join([page.blocks[block] for block in article_blocks(page, terms)])
         yield page_id, url, text, len(text)

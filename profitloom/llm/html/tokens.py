@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from functools import lru_cache
+from functools import cache, lru_cache
 from html import unescape
 from typing import NamedTuple
 
+from profitloom.llm.html.roles import ASIDE, CHROME, role_of
+
+# An opening token is a tag, with its role if it has one: `div/aside`.
 TEXT, CLOSE = "#text", "/"
-# What an element says about itself ends its token: `div.post.wide=main`.
-MAIN, FURNITURE = "=main", "=furniture"
-# Deeper elements give no tokens unless they have a role. Their text is kept all the same.
-NESTING = 48
 
 # Elements by how HTML treats them.
 _UNRENDERED = set("script style title textarea noscript template iframe svg select".split())
@@ -31,26 +30,14 @@ _ENDED_BY_NEXT = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, and words of a class, id or role, that announce something other than the article.
-_FURNITURE_TAGS = set("aside button dialog footer form header menu nav".split())
-_FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies share sharing
-    sidebar social sponsor sponsored subscribe widget""".split()
-)
-# Classes such as `has-sidebar` or `tag-social` describe an element's surroundings or subject.
-_DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
-# Elements whose id names one piece of content rather than a place in the layout.
-_ITEMS = set("article blockquote dd dt figure li pre section tr".split())
-
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?
     |(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
     re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+# Python refuses to read thousands of digits. Eight are enough to tell a number that is too large.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Page(NamedTuple):
@@ -58,7 +45,7 @@ class Page(NamedTuple):
 
     tokens: tuple[str, ...]
     blocks: list[str]
-    linked_chars: list[int]
+    unlinked_chars: list[int]
 
 
 def tokenize(html: str) -> Page:
@@ -71,8 +58,8 @@ def tokenize(html: str) -> Page:
         closing, tag, attributes = found.groups("")
         tag = tag.lower()
         if tag in _UNRENDERED:
-            if not closing and not attributes.endswith("/"):
-                at = _end_tag(tag).search(html, at).start()
+            if not closing and (tag == "script" or not _SELF_CLOSING.search(attributes)):
+                at = _end_of(tag, html, at)
         elif closing:
             builder.close(tag)
         elif tag:
@@ -85,40 +72,42 @@ class _Builder:
     def __init__(self) -> None:
         self._tokens: list[str] = []
         self._blocks: list[str] = []
-        self._linked_chars: list[int] = []
-        self._stack: list[tuple[str, bool]] = []
+        self._unlinked_chars: list[int] = []
+        self._stack: list[str] = []
         self._open: Counter[str] = Counter()
-        self._depth = 0
         self._run: list[str] = []
-        self._linked, self._in_link = 0, False
+        self._linked, self._in_link, self._in_code = 0, False, False
         self._muted: list[str] = []
 
     def text(self, raw: str) -> None:
         if not self._muted:
-            self._run.append(unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw)
-            self._linked += self._in_link * len(raw.strip())
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+            self._run.append(text)
+            self._linked += self._in_link * (len(text.strip()) + 1)
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _INLINE:
             self._in_link |= tag == "a"
-            if tag not in _VOID and (self._muted or _token(tag, attributes).endswith(FURNITURE)):
+            self._in_code |= tag == "code"
+            # In a listing, names such as `comment` only colour the text.
+            is_listing = self._in_code or self._open["pre"]
+            is_other = _role(tag, attributes) in (ASIDE, CHROME) and not is_listing
+            if tag not in _VOID and (self._muted or is_other):
                 self._muted.append(tag)
             return
         self._end_block()
         if tag in _IMPLIED:
             return
-        while self._stack and self._stack[-1][0] in ("p", *_ENDED_BY_NEXT.get(tag, ())):
+        while self._stack and self._stack[-1] in ("p", *_ENDED_BY_NEXT.get(tag, ())):
             self._pop()
-        token = _token(tag, attributes)
-        shown = self._depth < NESTING * (1 + token.endswith((MAIN, FURNITURE)))
-        self._stack.append((tag, shown))
+        self._stack.append(tag)
         self._open[tag] += 1
-        self._depth += shown
-        self._tokens += [token] * shown
+        self._tokens.append(f"{tag}/{role}" if (role := _role(tag, attributes)) else tag)
 
     def close(self, tag: str) -> None:
         if tag in _INLINE:
             self._in_link &= tag != "a"
+            self._in_code &= tag != "code"
             if self._muted and self._muted.pop() != tag and tag in self._muted[:1]:
                 self._muted.clear()
         elif self._open[tag]:
@@ -129,13 +118,12 @@ class _Builder:
 
     def finish(self) -> Page:
         self._end_block()
-        return Page((*self._tokens, *[CLOSE] * self._depth), self._blocks, self._linked_chars)
+        tokens = *self._tokens, *[CLOSE] * len(self._stack)
+        return Page(tokens, self._blocks, self._unlinked_chars)
 
     def _pop(self) -> str:
-        tag, shown = self._stack.pop()
-        self._open[tag] -= 1
-        self._depth -= shown
-        self._tokens += [CLOSE] * shown
+        self._open[tag := self._stack.pop()] -= 1
+        self._tokens.append(CLOSE)
         return tag
 
     def _end_block(self) -> None:
@@ -143,37 +131,26 @@ class _Builder:
             if block := " ".join("".join(self._run).split()):
                 self._tokens.append(TEXT)
                 self._blocks.append(block)
-                self._linked_chars.append(self._linked)
+                self._unlinked_chars.append(max(len(block) - self._linked, 0))
             self._run, self._linked = [], 0
 
 
-@lru_cache(maxsize=4096)
-def _token(tag: str, attributes: str) -> str:
-    """The tag with its classes and id, less the numbers and subjects that differ between pages.
-
-    Those would give every page a layout of its own, and its host a wrapper as large as all of them.
-    """
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    # The ids of headings and paragraphs are anchors made from their own words.
-    anchor = "" if re.fullmatch(r"h\d|p|span|a", tag) else values.get("id", "")
-    classes = _names(values.get("class", ""))
-    names = classes | _names(anchor)
-    words = {word for name in names for word in re.split("[-_]", name)}
-    words.add(role := values.get("role", "").lower())
-    hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", ""))
-    if tag in _FURNITURE_TAGS or hidden or words & _FURNITURE_WORDS:
-        return ".".join([tag, *sorted(names)]) + FURNITURE
-    token = ".".join([tag, *sorted(classes if tag in _ITEMS else names)])
-    is_main = {tag, role} & {"article", "main"} or values.get("itemprop") == "articleBody"
-    return token + MAIN if is_main else token
-
-
-def _names(value: str) -> set[str]:
-    hyphenated = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()
-    names = re.sub(r"[^a-z_\s-]", "", hyphenated).split()
-    return {name for name in names if not _DESCRIPTIVE.search(name)}
-
-
-@lru_cache(maxsize=None)
-def _end_tag(tag: str) -> re.Pattern:
-    return re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+_role = lru_cache(maxsize=4096)(role_of)
+
+
+def _end_of(tag: str, html: str, at: int) -> int:
+    """Where the content of an unrendered element ends. Only drawings and templates can nest."""
+    depth = 1
+    for found in _own_tags(tag).finditer(html, at):
+        if found[1]:
+            depth -= 1
+        elif tag in ("svg", "template"):
+            depth += not _SELF_CLOSING.search(found[2])
+        if not depth:
+            return found.start()
+    return len(html)
+
+
+@cache
+def _own_tags(tag: str) -> re.Pattern:
+    return re.compile(rf"<(/?){tag}(?=[\s/>])([^<>]*+)", re.IGNORECASE)

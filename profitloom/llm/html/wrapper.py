@@ -1,209 +1,233 @@
 """Wrappers: union-free regular expressions over tokens, inferred by alignment.
 
 As in RoadRunner (Crescenzi, Mecca and Merialdo, 2001), the first page is the wrapper, and each
-further one is aligned with it. Where tags mismatch, a repeat of the neighbouring terms becomes a
-repeated group and anything else an optional one. Where strings mismatch, the text is a data slot;
-text that never mismatches belongs to the template.
+further one is aligned with it. A term that only one side has becomes optional. Terms that recur,
+or that the two sides have in different orders, become a repeated group. Where strings mismatch,
+the text is data; text that every page has in a slot belongs to the template.
+
+Tokens are tags, not names, and any two terms of one token can be aligned. So a wrapper stays as
+small as the richest of its pages, however many there are. Nothing here recurses, so elements may
+nest to any depth.
 """
 
 from __future__ import annotations
 
 import json
+import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from difflib import SequenceMatcher
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from profitloom.llm.html.tokens import CLOSE, TEXT
 
-GROUP = ""
-# Longer repeats are still matched, as optional terms.
-LONGEST_GROUP = 4
-
-# Sequences are aligned by how alike their terms are inside, or beyond this by their tokens alone.
-_WEIGHED_CELLS = 2500
-_ALIKE = 0.5
-
 
 class Seen(NamedTuple):
-    """What has filled a text slot. `contents` sets one bit per page, by the hash of its text."""
+    """What has filled a text slot."""
 
     pages: int
-    chars: int
-    linked_chars: int
-    least_hash: int
-    greatest_hash: int
-    contents: int
+    unlinked_chars: int
+    common: list[int]
+    """The `block_key` of each text that all of those pages have there."""
+    least_page: int
+    greatest_page: int
+    """Checksums of whole pages, which differ unless they are all copies of one."""
+
+    @property
+    def template(self) -> list[int]:
+        return self.common if self.is_compared else []
+
+    @property
+    def is_compared(self) -> bool:
+        return self.least_page != self.greatest_page
+
+    @property
+    def varying_chars(self) -> float:
+        """The unlinked characters per page that are not template."""
+        return max(self.unlinked_chars / self.pages - sum(key >> 32 for key in self.template), 0)
 
     def joined(self, other: Seen) -> Seen:
         return Seen(
-            *(mine + theirs for mine, theirs in zip(self[:3], other[:3])),
-            min(self.least_hash, other.least_hash),
-            max(self.greatest_hash, other.greatest_hash),
-            self.contents | other.contents,
+            self.pages + other.pages,
+            self.unlinked_chars + other.unlinked_chars,
+            sorted(set(self.common).intersection(other.common)),
+            min(self.least_page, other.least_page),
+            max(self.greatest_page, other.greatest_page),
         )
 
 
+def block_key(text: str, unlinked_chars: int) -> int:
+    return unlinked_chars << 32 | zlib.crc32(text.encode())
+
+
 class Term:
-    """An element with its `body`, a text slot, or a `GROUP` of terms that repeat together.
+    """An element with its `body`, or a text slot.
 
-    A slot of a single page lists the `blocks` that fill it; a host's slot has what it has `seen`.
+    A term that is `joined` is in one repeated group with the term before it. `inside` has a bit
+    for each token below it. A page's term lists the `places` of the tokens that it stands for, and
+    a host's slot has what it has `seen`.
     """
 
-    __slots__ = ("token", "body", "optional", "repeated", "seen", "blocks", "inside")
+    __slots__ = ("token", "body", "inside", "optional", "repeated", "joined", "seen", "places")
 
-    def __init__(self, token: str, body: Sequence[Term] = (), blocks: Iterable[int] = ()) -> None:
-        self.token, self.body, self.blocks = token, list(body), list(blocks)
-        self.optional = self.repeated = False
+    def __init__(self, token: str, places: Iterable[int] = ()) -> None:
+        self.token, self.places = token, list(places)
+        self.body: list[Term] = []
+        self.inside = 0
+        self.optional = self.repeated = self.joined = False
         self.seen: Seen | None = None
-        self.inside = {token for term in body for token in (term.token, *term.inside)} - {GROUP}
 
     def __str__(self) -> str:
-        body = f"({' '.join(map(str, self.body))})" if self.body else ""
-        return f"{self.token}{body}{['', '?', '+', '*'][self.optional + 2 * self.repeated]}"
+        shown: dict[Term, str] = {}
+        for term in reversed(list(self.terms())):
+            groups = ([shown.pop(member) for member in group] for group in term.groups())
+            body = " ".join(f"({' '.join(g)})+" if len(g) > 1 else g[0] for g in groups)
+            count = ["", "?", "+", "*"][term.optional + 2 * term.repeated]
+            shown[term] = f"{term.token}({body}){count}" if body else term.token + count
+        return shown[self]
+
+    def groups(self) -> list[list[Term]]:
+        """The body, cut into repeated groups and single terms."""
+        starts = [n for n, term in enumerate(self.body) if not term.joined]
+        return [self.body[first:end] for first, end in pairwise([*starts, len(self.body)])]
+
+    def terms(self) -> Iterator[Term]:
+        """This term and all below it, in page order."""
+        waiting = [self]
+        while waiting:
+            yield (term := waiting.pop())
+            waiting += reversed(term.body)
 
     def slots(self) -> Iterator[Term]:
-        if self.token == TEXT:
-            yield self
-        for term in self.body:
-            yield from term.slots()
+        return (term for term in self.terms() if term.token == TEXT)
 
     def absorb(self, other: Term) -> None:
         """Generalise this term so that it matches whatever `other` does. `other` is used up."""
-        self.optional |= other.optional
-        self.repeated |= other.repeated
-        self.blocks += other.blocks
-        self.inside |= other.inside
-        self.seen = self.seen.joined(other.seen) if self.seen else other.seen
-        if self.token == TEXT:
-            return
-        body, unmatched = [], set()
-        for mine, theirs in align(_grouped(self.body, other.body), _grouped(other.body, self.body)):
-            if mine and theirs:
-                mine.absorb(theirs)
-            else:
-                unmatched.add(mine or theirs)
-            body.append(mine or theirs)
-        self.body = _resolve(body, unmatched)
+        pairs = [(self, other)]
+        while pairs:
+            ours, theirs = pairs.pop()
+            ours.optional |= theirs.optional
+            ours.repeated |= theirs.repeated
+            ours.inside |= theirs.inside
+            ours.places += theirs.places
+            ours.seen = ours.seen.joined(theirs.seen) if ours.seen else theirs.seen
+            if ours.body or theirs.body:
+                partners = align(theirs.body, ours.body)
+                pairs += (pair for pair in zip(partners, theirs.body) if pair[0])
+                ours.body = _resolved(ours.body, theirs.body, partners)
 
     def to_json(self) -> str:
-        def fields(term: Term) -> list:
-            return [term.token, term.body, term.optional, term.repeated, term.seen]
-
-        return json.dumps(self, default=fields, separators=(",", ":"))
+        fields = (
+            [t.token, len(t.body), t.optional + 2 * t.repeated + 4 * t.joined, t.seen]
+            for t in self.terms()
+        )
+        return json.dumps(list(fields), separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> Term:
-        def build(token: str, body: list, optional: bool, repeated: bool, seen: list) -> Term:
-            term = cls(token, [build(*fields) for fields in body])
-            term.optional, term.repeated, term.seen = optional, repeated, seen and Seen(*seen)
-            return term
+        built: list[Term] = []
+        for token, size, flags, seen in reversed(json.loads(text)):
+            term = cls(token)
+            term.enclose([built.pop() for _ in range(size)])
+            term.optional, term.repeated, term.joined = (bool(flags & bit) for bit in (1, 2, 4))
+            term.seen = seen and Seen(*seen)
+            built.append(term)
+        return built[0]
 
-        return build(*json.loads(text))
+    def enclose(self, body: list[Term]) -> None:
+        self.body = body
+        for term in body:
+            self.inside |= term.inside | 1 << zlib.crc32(term.token.encode()) % 509
 
 
 def page_pattern(tokens: Sequence[str]) -> Term:
-    """The wrapper of one page: its elements that hold text, with adjacent repeats folded."""
-    stack: list[tuple[str, list[Term]]] = [("html", [])]
-    block = 0
-    for token in tokens:
+    """The wrapper of one page: its elements that hold text, with their repeats folded."""
+    stack = [Term("html")]
+    for place, token in enumerate(tokens):
         if token == TEXT:
-            stack[-1][1].append(Term(TEXT, blocks=[block]))
-            block += 1
+            stack[-1].body.append(Term(TEXT, [place]))
         elif token != CLOSE:
-            stack.append((token, []))
-        elif (closed := stack.pop())[1]:
-            stack[-1][1].append(Term(closed[0], _fold_squares(closed[1])))
-    return Term("html", _fold_squares(stack[0][1]))
-
-
-def match(pattern: Term, wrapper: Term) -> None:
-    """Tell each slot of a page's pattern what the wrapper's slot in that place has seen."""
-    pattern.seen = wrapper.seen
-    ours, theirs = _grouped(pattern.body, wrapper.body), _grouped(wrapper.body, pattern.body)
-    for mine, other in align(ours, theirs):
-        if mine and other:
-            match(mine, other)
-
-
-def align(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
-    """Both sequences side by side, with `None` opposite a term that has no counterpart."""
-    i = j = 0
-    for next_i, next_j in [*_matches(ours, theirs), (len(ours), len(theirs))]:
-        yield from ((term, None) for term in ours[i:next_i])
-        yield from ((None, term) for term in theirs[j:next_j])
-        yield from zip(ours[next_i : next_i + 1], theirs[next_j : next_j + 1])
-        i, j = next_i + 1, next_j + 1
-
-
-def _matches(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[int, int]]:
-    if len(ours) * len(theirs) > _WEIGHED_CELLS:
-        tokens = ([term.token for term in terms] for terms in (ours, theirs))
-        for i, j, size in SequenceMatcher(None, *tokens).get_matching_blocks():
-            yield from zip(range(i, i + size), range(j, j + size))
-        return
-    best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-    for i in reversed(range(len(ours))):
-        for j in reversed(range(len(theirs))):
-            paired = _likeness(ours[i], theirs[j]) + best[i + 1][j + 1]
-            best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
-    i = j = 0
-    while best[i][j]:
-        likeness = _likeness(ours[i], theirs[j])
-        if likeness and best[i][j] == likeness + best[i + 1][j + 1]:
-            yield i, j
-            i, j = i + 1, j + 1
-        else:
-            i, j = (i + 1, j) if best[i][j] == best[i + 1][j] else (i, j + 1)
+            stack.append(Term(token, [place]))
+        elif (closed := stack.pop()).body:
+            closed.enclose(_folded(closed.body))
+            stack[-1].body.append(closed)
+    stack[0].enclose(_folded(stack[0].body))
+    return stack[0]
+
+
+def match(tokens: Sequence[str], wrapper: Term | None) -> list[Term | None]:
+    """For each token of a page, the wrapper's term in that place, if it has one."""
+    found: list[Term | None] = [None] * len(tokens)
+    pairs = [(page_pattern(tokens), wrapper)] if wrapper else []
+    while pairs:
+        term, partner = pairs.pop()
+        for place in term.places:
+            found[place] = partner
+        pairs += (pair for pair in zip(term.body, align(term.body, partner.body)) if pair[1])
+    return found
+
+
+def align(terms: list[Term], others: list[Term]) -> list[Term | None]:
+    """Each term's partner of the same token. The most alike inside pair first, then the earliest."""
+    by_token = defaultdict(list)
+    for j, other in enumerate(others):
+        by_token[other.token].append(j)
+    offers = sorted(
+        (-_likeness(term, others[j]), i, j)
+        for i, term in enumerate(terms)
+        for j in by_token[term.token]
+    )
+    partners, free = [None] * len(terms), list(others)
+    for _, i, j in offers:
+        if not partners[i]:
+            partners[i], free[j] = free[j], None
+    return partners
 
 
 def _likeness(one: Term, other: Term) -> float:
-    if one.token != other.token:
-        return 0.0
-    return len(one.inside & other.inside) / len(one.inside | other.inside) if one.inside else 1.0
-
-
-def _alike(ours: Sequence[Term], theirs: Sequence[Term]) -> bool:
-    return len(ours) == len(theirs) and all(_likeness(*pair) > _ALIKE for pair in zip(ours, theirs))
-
-
-def _fold_squares(terms: list[Term]) -> list[Term]:
-    """Turn `x x` into `x+`, then `x y x y` into `(x y)+`, and so on."""
-    for width in range(1, min(LONGEST_GROUP, len(terms) // 2) + 1):
-        folded, at = [], 0
-        while at < len(terms):
-            unit, end = terms[at : at + width], at + width
-            while _alike(unit, terms[end : end + width]):
-                for term, repeat in zip(unit, terms[end : end + width]):
-                    term.absorb(repeat)
-                end += width
-            if end > at + width:
-                folded.append(unit[0] if width == 1 else Term(GROUP, unit))
-                folded[-1].repeated, at = True, end
-            else:
-                folded.append(terms[at])
-                at += 1
-        terms = folded
-    return terms
-
-
-def _grouped(terms: list[Term], others: list[Term]) -> list[Term]:
-    """Bracket a single occurrence of what the other side has as a repeated group."""
-    for group in (other.body for other in others if other.token == GROUP):
-        for at in range(len(terms)):
-            if _alike(group, run := terms[at : at + len(group)]):
-                terms = [*terms[:at], Term(GROUP, run), *terms[at + len(group) :]]
-                break
-    return terms
-
-
-def _resolve(terms: list[Term], unmatched: set[Term]) -> list[Term]:
-    """Make each unmatched term one more turn of a neighbour like it, or else optional."""
-    resolved: list[Term] = []
+    either = (one.inside | other.inside).bit_count()
+    return (one.inside & other.inside).bit_count() / either if either else 1.0
+
+
+def _folded(terms: list[Term]) -> list[Term]:
+    """Each kind of term once: `x x` is `x+`, and `x y x` is `(x? y?)+`."""
+    body, kinds, route = [], {}, []
     for term in terms:
-        if unmatched & {term, *resolved[-1:]} and _alike(resolved[-1:], [term]):
-            resolved[-1].absorb(term)
-            resolved[-1].repeated = True
+        place = kinds.setdefault((term.token, term.inside), len(body))
+        if place == len(body):
+            body.append(term)
         else:
-            term.optional |= term in unmatched
-            resolved.append(term)
-    return resolved
+            body[place].absorb(term)
+            body[place].repeated |= place == route[-1]
+        route.append(place)
+    return _grouped(body, [(to, origin) for origin, to in pairwise(route) if to < origin])
+
+
+def _resolved(ours: list[Term], theirs: list[Term], partners: list[Term | None]) -> list[Term]:
+    """One body that matches both. A term without a partner goes after its predecessor's."""
+    inserted, after = defaultdict(list), None
+    for term, partner in zip(theirs, partners):
+        after = partner or after
+        if not partner:
+            inserted[after].append(term)
+    body = [term for first in (None, *ours) for term in (first, *inserted[first]) if term]
+    for term in set(body).difference(partners):
+        term.optional = True
+
+    place = {term: n for n, term in enumerate(body)}
+    steps = pairwise(place[partner or term] for term, partner in zip(theirs, partners))
+    spans = [(place[before], place[term]) for before, term in pairwise(ours) if term.joined]
+    spans += (sorted(step) for step, to in zip(steps, theirs[1:]) if to.joined or step[1] < step[0])
+    return _grouped(body, spans)
+
+
+def _grouped(body: list[Term], spans: list[Sequence[int]]) -> list[Term]:
+    """Make the terms from the first to the last of each span part of one repeated group."""
+    changes = [0] * len(body)
+    for first, last in spans:
+        changes[first] += 1
+        changes[last] -= 1
+    for (before, term), open_spans in zip(pairwise(body), accumulate(changes)):
+        if open_spans:
+            before.optional = term.optional = term.joined = True
+    return body

@@ -1,5 +1,6 @@
 """The pages here are made up for the tests."""
 
+import hashlib
 import html
 import re
 
@@ -7,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from profitloom.llm.html import extraction
 from profitloom.llm.html.extraction import extract_main_text, infer_wrappers
-from profitloom.llm.html.tokens import tokenize
+from profitloom.llm.html.tokens import CLOSE, TEXT, tokenize
 from profitloom.llm.html.wrapper import Term, match, page_pattern
 from profitloom.llm.queries import page_texts
 from profitloom.llm.tables import read_table
@@ -50,7 +52,7 @@ def unmarked_page(n):
         (["<p>a", "<p>a<p>b"], "p(#text)+"),
         (["<h1>a</h1><p>a", "<p>b"], "h1(#text)? p(#text)"),
         (["<h1>a</h1>", "<h1>a</h1><p>a<p>b"], "h1(#text) p(#text)*"),
-        (["<dt>a<dd>b", "<dt>a<dd>b<dt>c<dd>d<dd>e"], "(dt(#text) dd(#text)+)+"),
+        (["<dt>a<dd>b", "<dt>a<dd>b<dt>c<dd>d<dd>e"], "(dt(#text)? dd(#text)*)+"),
         (["<ul><li>a</ul>", "<ul><li>a<li>b</ul><ul><li>c</ul>"], "ul(li(#text)+)+"),
     ],
 )
@@ -58,15 +60,121 @@ def test_mismatches_become_optional_or_repeated_groups(pages, expected):
     assert str(wrapper_of(*pages)) == str(wrapper_of(*pages[::-1])) == f"html({expected})"
 
 
-@settings(deadline=None)
+def accepts(term, element):
+    """Whether a wrapper's term matches an element, which is a token and a list of elements."""
+    token, children = element
+    reached = {0}
+
+    def after(member, places):
+        return {at + 1 for at in places if at < len(children) and accepts(member, children[at])}
+
+    for group in term.groups() if term.token == token else ():
+        repeats, found, new = len(group) > 1 or group[0].repeated, set(), reached
+        while new := set().union(*(after(member, new) for member in group)) - found:
+            found, new = found | new, new if repeats else ()
+        reached = found | reached if all(member.optional for member in group) else found
+    return term.token == token and len(children) in reached
+
+
+def elements_with_text(tokens):
+    stack = [("html", [])]
+    for token in tokens:
+        if token == TEXT:
+            stack[-1][1].append((TEXT, []))
+        elif token != CLOSE:
+            stack.append((token, []))
+        elif (closed := stack.pop())[1]:
+            stack[-1][1].append(closed)
+    return stack[0]
+
+
+@settings(deadline=None, max_examples=300)
 @given(st.lists(SOUP, min_size=1, max_size=4))
-def test_no_block_of_any_tag_soup_is_lost(pages):
+def test_the_wrapper_matches_every_tag_soup_that_went_into_it(pages):
     wrapper = Term.from_json(wrapper_of(*pages).to_json())
-    for page in map(tokenize, pages):
-        match(pattern := page_pattern(page.tokens), wrapper)
-        placed = [block for slot in pattern.slots() for block in slot.blocks]
-        assert sorted(placed) == list(range(len(page.blocks)))
-        assert pattern.inside <= wrapper.inside
+    for page in pages:
+        tokens = tokenize(page).tokens
+        assert accepts(wrapper, elements_with_text(tokens))
+        slots = [term for term in match(tokens, wrapper_of(page)) if term and term.token == TEXT]
+        assert len(slots) == tokens.count(TEXT)
+
+
+def nameless_hosts():
+    """Rows of host, html and article, for templates whose markup tells nothing."""
+    about = "We are a small team that has written about all sorts of things for many years. " * 4
+    for n in range(9):
+        story = [f"Story {n} goes on and on, at some length, in part {k}." for k in range(2 + n % 3)]
+        text, article = "".join(f"<p>{part}</p>" for part in story), [f"Title {n}", *story]
+        thread = "".join(
+            f"<div><div>Reader {n}{k}</div><p>{f'I have much to add, {n}{k}. ' * 9}</p></div>"
+            for k in range(n % 4)
+        )
+        thread = thread and f"<div><h3>What you say</h3>{thread}</div>"
+        templates = {
+            "columns": f"<div><h3>About</h3><p>{about}</div><div><h2>Title {n}</h2>{text}</div>",
+            "flat": f"<h1>Site</h1><p>{about}<h2>Title {n}</h2>{text}<p>All rights reserved.",
+            "talk": f"<p>We use cookies.<div><h1>Title {n}</h1>{text}{thread}</div>",
+            "split": f"<div><h1>Title {n}</h1></div><div><div>{text}</div>{thread}</div><p>{about}",
+        }
+        yield from ((host, page, "\n".join(article)) for host, page in templates.items())
+
+
+def test_only_the_wrappers_tell_these_articles_from_their_templates(spark, monkeypatch):
+    hosts, pages, expected = zip(*nameless_hosts())
+    rows = spark.createDataFrame(list(zip(range(len(pages)), hosts, pages)), PAGES)
+    wrappers = infer_wrappers(rows).cache()
+    assert texts_of(rows, wrappers) == list(expected)
+    withheld = texts_of(rows, wrappers.limit(0))
+    assert {host for host, found, right in zip(hosts, withheld, expected) if found != right} == {
+        *hosts
+    }
+    monkeypatch.setattr(extraction, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(extraction, "PAGES_PER_SHARE", 2)
+    assert texts_of(rows, wrappers) == list(expected)
+
+
+def test_hashed_class_names_do_not_grow_the_wrapper():
+    def page(n):
+        a, b, c = (hashlib.sha1(f"{n} {k}".encode()).hexdigest() for k in range(3))
+        return f"<div class=x{a}><h1 id=y{b}>T</h1><div class=z{c}>{'<p>x' * (1 + n % 5)}</div></div>"
+
+    few, many = (wrapper_of(*map(page, range(count))) for count in (5, 2000))
+    assert str(few) == str(many) == "html(div(h1(#text) div(p(#text)+)))"
+
+
+STORY = "<p>The story of @, told at some length."
+MISLEADING = {
+    f'<article class="post comments-open"><h1>On @</h1>{STORY}': [],
+    f"<div>Site</div><form id=aspnetForm><h2>On @</h2>{STORY}</form>": [],
+    f'<article><h1>On @</h1><div class="entry-content share-enabled">{STORY}': [],
+    f'<article><h1>On @</h1><div class="share-enabled">{STORY[3:]}': [],
+    f"<article><h1>On @</h1>{STORY}<section id=related-work><p>By @</section>": ["By @"],
+    f"<article><header><h1>On @</h1>{STORY}</header><p>After the lead, @": ["After the lead, @"],
+    f"<article><h1>On @</h1>{STORY}<pre>@ <span class=comment># why</span></pre>": ["@ # why"],
+    f"<article><h1>On @</h1>{STORY}<p>@ <span class=hljs-comment># why</span>": ["@ # why"],
+    f"<article><h1>On @</h1>{STORY}<table><tr class=header><th>Year<tr><td>@": ["Year", "@"],
+    f"<article><h1>On @</h1>{STORY}<h2>Method</h2><p>Stir @<p>Enjoy": ["Method", "Stir @", "Enjoy"],
+    f"<article><h1>On @</h1>{STORY}<ol class=commentlist><li>{'Me too, @! ' * 40}</ol>": [],
+    f"<article><h1>On @</h1>{STORY}<div id=disqus_thread><p>First, @!</div>": [],
+    f"<article><h1>On @</h1>{STORY}<script src=/a/>var x=1;</script><script />x</script>": [],
+    f"<article><h1>On @</h1>{STORY}<svg><svg/><svg></svg><text>A label</text></svg>": [],
+    f"<article><h1>Other</h1><p>A teaser.</article><article><h1>On @</h1>{STORY}</article>": [],
+    f"<article><h1>On @</h1>{STORY}<p>@ &#{'0' * 5000}65;": ["@ A"],
+    f"{'<div>' * 50}<ul><li><a href=/>Home</a></ul><div><h1>On @</h1>{STORY}</div>": [],
+}
+
+
+@pytest.mark.parametrize("pages_per_host", [1, 5, 30])
+def test_misleading_markup_gives_the_same_text_on_a_host_of_any_size(spark, pages_per_host):
+    cases = [
+        (f"http://{host}/", page, "\n".join(["On @", STORY[3:], *rest]), f"topic {n}")
+        for host, (page, rest) in enumerate(MISLEADING.items())
+        for n in range(pages_per_host)
+    ]
+    rows = [(n, url, page.replace("@", topic)) for n, (url, page, _, topic) in enumerate(cases)]
+    assert texts_of(spark.createDataFrame(rows, PAGES)) == [
+        text.replace("@", topic) for _, _, text, topic in cases
+    ]
 
 
 def test_the_wrapper_finds_an_article_that_is_not_marked(spark):
@@ -87,7 +195,7 @@ def test_furniture_goes_and_all_of_the_article_stays(spark):
         <aside>See also</aside><p hidden>Secret</p><footer>Filed under</footer></article>
         <section class=comments><article><p>First!</article></section></main></form>"""
     assert texts_of(one_host(spark, [page])) == [
-        "Café & tea\nOne boldly put, 1 < 2.\nTwo\nThree\nFour\nFive\nFive"
+        "Café & tea\nBy us\nOne boldly put, 1 < 2.\nTwo\nThree\nFour\nFive\nFive"
     ]
 
 
