@@ -6,17 +6,10 @@ from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.llm.frames import (
-    hash_bucket,
-    short_digest,
-    text_key,
-    text_of,
-    with_offsets,
-    word_count,
-)
+from profitloom.llm.frames import hash_bucket, text_key, text_of, with_offsets, word_count
 from profitloom.llm.tasks import Batches, Columns, map_batches, whole_groups
 from profitloom.operators.keyed import lookup
 from profitloom.sinks.scratch import materialize
@@ -34,7 +27,7 @@ _DIMENSIONS = ["size", "tokens", "rows"]
 _EMPHASIS = np.array([1, 1, 1 / 8])
 
 
-def assign_shards(docs: DataFrame, shards: int, *, split_oversized: bool = False) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Per row: `doc_id`, `size`, `tokens`, `text_crc32`, its `shard`, and its `slot` from 0 there.
 
     Equal texts form a group, which stays together. Its demand is its size (UTF-8 bytes plus one
@@ -43,31 +36,28 @@ def assign_shards(docs: DataFrame, shards: int, *, split_oversized: bool = False
 
     The few large groups are packed first. The others are hashed into lanes, which each fill their
     share of the capacity that is left, side by side. Sizes end up near equal, unless a single
-    group outweighs a shard: it then has one to itself, and the other shards are level. With
-    `split_oversized` such a group is packed id by id instead, so that all the shards are level.
-    The result does not depend on the partitioning.
+    group outweighs a shard: it then has one to itself, and the other shards are level. The result
+    does not depend on the partitioning.
 
-    Null and empty texts are one group, of size 1 each. Every row gets a slot, whether its id is
-    null or repeated; ties are broken by hash. An empty table gives no rows.
+    Null and empty texts are one group, of size 1 each, and a very long text is placed whole. Every
+    row gets a slot, whether its id is null or repeated; ties are broken by hash. Further columns
+    are ignored whatever their names. An empty table gives no rows.
     """
-    placed, row_count, _ = _place(docs, shards, split_oversized)
+    placed, row_count = _place(docs, shards)
     placed = materialize(placed.withColumn("order", F.xxhash64("doc_id", "key")))
     bucket = hash_bucket("order", row_count)
     slotted = with_offsets(placed, ["shard"], bucket, ["order", "doc_id", "key"], F.lit(1))
     return slotted.withColumnRenamed("offset", "slot").drop("key", "order")
 
 
-def write_shards(
-    docs: DataFrame, folder: str, shards: int, *, split_oversized: bool = False
-) -> None:
+def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
     """Write the rows, with all their columns, as Parquet under `folder/shard=N`.
 
     A shard is spread over as many files as its size takes, so no task has to write a whole one. A
     column of `docs` that is itself called `shard` is replaced. `folder` must not exist.
     """
-    homes, _, oversized = _place(docs, shards, split_oversized)
-    keyed = docs.select("doc_id", text_key().alias("key"), F.struct("*").alias("doc"))
-    keyed = keyed.withColumn("key", _split_key(oversized))
+    homes, _ = _place(docs, shards)
+    keyed = docs.select(text_key().alias("key"), F.struct("*").alias("doc"))
     rows = lookup(keyed, homes.select("key", "shard").distinct(), "key")
     placed = rows.select(F.col("doc").withField("shard", F.col("shard")).alias("doc"))
     placed.select("doc.*").hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
@@ -86,10 +76,8 @@ def pack(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def _place(
-    docs: DataFrame, shards: int, split_oversized: bool
-) -> tuple[DataFrame, int, list[bytes]]:
-    """Each row's measures, `key` and `shard`, the number of rows, and the keys that were split."""
+def _place(docs: DataFrame, shards: int) -> tuple[DataFrame, int]:
+    """Each row's measures, `key` and `shard`, and the number of rows."""
     measured = docs.select(
         "doc_id",
         (F.octet_length(text_of()) + 1).cast("long").alias("size"),
@@ -102,13 +90,6 @@ def _place(
     groups = materialize(rows.withColumn("rows", F.lit(1)).groupBy("key").agg(*sums))
     count, *totals = (value or 1 for value in groups.agg(F.count("*"), *sums).first())
 
-    # Fewer than `shards` groups can each outweigh a shard.
-    heavy = groups.where(f"rows > 1 AND size > {(1 + BYTE_SLACK) * totals[0] / shards}D")
-    if oversized := [group.key for group in heavy.collect()] if split_oversized else []:
-        rows = rows.withColumn("key", _split_key(oversized))
-        groups = materialize(rows.withColumn("rows", F.lit(1)).groupBy("key").agg(*sums))
-        count = groups.count()
-
     # From here on a demand is in units of one shard's fair share.
     groups = groups.withColumns(
         {name: F.col(name) * (shards / total) for name, total in zip(_DIMENSIONS, totals)}
@@ -123,13 +104,7 @@ def _place(
     portions = _portions(loads.round(9))
     small = _pack_lanes(groups.where(~is_large), lanes, lambda demand: portions * demand)
 
-    return lookup(rows, large.union(small).select("key", "shard"), "key"), totals[-1], oversized
-
-
-def _split_key(oversized: list[bytes]) -> Column:
-    """A row's `key`, or one of its id's own if its group is among the `oversized`."""
-    own = short_digest(F.concat_ws(":", F.hex("key"), "doc_id"))
-    return F.when(F.col("key").isin(oversized), own).otherwise(F.col("key"))
+    return lookup(rows, large.union(small).select("key", "shard"), "key"), totals[-1]
 
 
 def _pack_lanes(

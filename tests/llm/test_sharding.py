@@ -1,6 +1,9 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
 from profitloom.llm.queries import document_shards
 from profitloom.llm.sharding import assign_shards, pack, write_shards
@@ -37,19 +40,28 @@ def test_a_third_of_the_rows_being_copies(spark):
     assert own > 2 and max(others) / min(others) < 1.02
 
 
-def test_only_a_group_that_outweighs_a_shard_is_split(spark, out_dir):
-    rows = [(n, prose(n % 999, 10 + n % 9) if n % 3 else prose(0, 60)) for n in range(3000)]
-    docs = spark.createDataFrame(rows + [(None, prose(0, 60))] * 2, "doc_id long, text string")
-    placed = assign_shards(docs, 8, split_oversized=True)
-    found = placed.toPandas()
-    totals = found.assign(rows=1).groupby("shard")[["size", "tokens", "rows"]].sum()
-    assert ((totals / totals.mean() - 1).abs().max() < [0.01, 0.01, 0.05]).all()
-    assert all(sorted(s) == list(range(len(s))) for _, s in found.groupby("shard").slot)
-    assert sorted(found.groupby("text_crc32").shard.nunique())[-2:] == [1, 8]
-
-    write_shards(docs, out_dir, 8, split_oversized=True)
-    written = spark.read.parquet(out_dir)
-    assert rows_in(written, "doc_id", "shard") == rows_in(placed, "doc_id", "shard")
+@pytest.mark.parametrize("copies", [100, 400])
+def test_the_query_keeps_a_group_whole_whether_or_not_it_outweighs_a_shard(spark, tmp_path, copies):
+    texts = [prose(n, 30) for n in range(3000)] + [prose(0, 30)] * copies
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    *others, fullest = sorted(loads(document_shards(spark, str(tmp_path)))["size"])
+    assert (fullest > 1.5) == (copies == 400) and max(others) / min(others) < 1.03
+
+
+def test_large_groups_are_placed_as_a_plain_greedy_packer_would(spark):
+    texts = [prose(n, 400 + 37 * n, 10 ** (1 + n % 4)) for n in range(11)]
+    copies = {text: 1 + n % 3 for n, text in enumerate(texts)}
+    demands = np.array([[(len(t) + 1) * c, len(t.split()) * c, c] for t, c in copies.items()])
+    fair = np.array([1, 1, 1 / 8])
+    demands, left, expected = 3 * fair * demands / demands.sum(axis=0), np.tile(fair, (3, 1)), {}
+    for demand, text in sorted(zip(demands.tolist(), texts), key=lambda pair: -sum(pair[0])):
+        roomy = [s for s in range(3) if left[s, 0] >= min(demand[0] - 0.01, left[:, 0].max())]
+        expected[zlib.crc32(text.encode())] = shard = max(roomy, key=lambda s: left[s] @ demand)
+        left[shard] -= demand
+    rows = list(enumerate(text for text, count in copies.items() for _ in range(count)))
+    placed = assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 3)
+    assert dict(rows_in(placed, "text_crc32", "shard")) == expected
 
 
 def test_the_partitioning_does_not_matter(spark):
