@@ -2,10 +2,12 @@
 
 On the unit sphere a cosine of t is a distance of r = sqrt(2 - 2t). Each vector's home is the cell
 of its nearest pivot. If x has a neighbour in the cell of pivot p, the triangle inequality gives
-d(x, p) <= d(x, home) + 2r, so x need visit only such cells, and every cell is joined on its own.
+that x is within r of the boundary between the two pivots, which in Euclidean space is a plane. So x
+need visit only such cells, and every cell is joined on its own.
 
-The bound saves most on clustered vectors. Evenly spread ones in many dimensions are near every
-boundary; the work is then quadratic, but still divided into tiles of bounded size.
+The bound prunes once each cluster has a pivot, so there are many, chosen farthest first. Their
+small cells are packed together, and a vector is sent only once to a pack. Evenly spread vectors in
+many dimensions are near every boundary; the work is then quadratic, but in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -28,10 +30,12 @@ from profitloom.llm.tasks import Batches, Columns, map_batches, whole_groups
 from profitloom.operators.keyed import lookup
 from profitloom.sinks.scratch import materialize
 
-MIN_PIVOTS, MAX_PIVOTS = 4, 2048
+MIN_PACKS, MAX_PIVOTS = 4, 2048
+PIVOTS_PER_PACK = 64
+SAMPLE_PER_PIVOT = 8
 
 _ROWS_AT_ONCE = 256
-_ROUNDING = 1e-9
+_ROUNDING, _SINGLE_ROUNDING = 1e-9, 1e-6
 _TILE = ["cell", "block", "stripe"]
 _TARGET, _RESIDENT, _VISITOR = range(3)
 
@@ -43,11 +47,11 @@ def near_duplicate_vectors(
 
     Two rows link if their cosine, in double precision, is at least `threshold`. `component_id` is
     the least id reachable by links, and a row is `kept` if that is its own. `cell_rows` sizes the
-    cells and tiles and does not change the result.
+    packs and tiles and does not change the result. The pivots come from at most 16,384 vectors.
 
     A row links with nothing if its id is null, or its vector is null, empty, zero, or holds a null
     or non-finite component. Vectors of different lengths never link. Repeated rows link like any
-    other copies, and an empty table gives no rows.
+    other copies, further columns are ignored whatever their names, and an empty table gives none.
     """
     kind = "array<float>" if ("embedding", "array<float>") in vectors.dtypes else "array<double>"
     usable = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
@@ -56,7 +60,9 @@ def near_duplicate_vectors(
     rows = rows.selectExpr("*", f"if(id IS NOT NULL AND {usable}, {key}, NULL) AS key")
     nodes = distinct_nodes(rows.where("key IS NOT NULL"))
 
-    locate = partial(_locate, _choose_pivots(nodes, cell_rows), math.sqrt(2 - 2 * threshold))
+    packs = min(max(nodes.count() // cell_rows + 1, MIN_PACKS), MAX_PIVOTS)
+    pivots = _choose_pivots(nodes, min(PIVOTS_PER_PACK * packs, MAX_PIVOTS))
+    locate = partial(_locate, pivots, packs, math.sqrt(2 - 2 * threshold))
     schema = f"node long, copies long, vector {kind}, home long, cells array<long>"
     located = materialize(map_batches(nodes.select("node", "copies", "vector"), locate, schema))
     tallies = map_batches(_tiles(located, cell_rows), partial(_join, threshold), TALLY_SCHEMA)
@@ -69,32 +75,39 @@ def near_duplicate_vectors(
     )
 
 
-def _choose_pivots(nodes: DataFrame, cell_rows: int) -> Broadcast[dict[int, np.ndarray]]:
-    """At most `MAX_PIVOTS` unit vectors, drawn by hash and listed by their length."""
-    count = min(max(nodes.count() // cell_rows + 1, MIN_PIVOTS), MAX_PIVOTS)
-    drawn = nodes.orderBy("key").limit(count).select("vector").toArrow()["vector"].to_numpy()
-    by_length = groupby(sorted(drawn, key=len), len)
-    pivots = {length: _unit(_scaled(np.stack(list(some)))) for length, some in by_length}
+def _choose_pivots(nodes: DataFrame, count: int) -> Broadcast[dict[int, np.ndarray]]:
+    """Up to `count` unit vectors for each length, picked farthest first from a sample by hash."""
+    sample = nodes.orderBy("key").limit(SAMPLE_PER_PIVOT * count).select("vector")
+    pivots = {}
+    for length, some in groupby(sorted(sample.toArrow()["vector"].to_numpy(), key=len), len):
+        units, chosen = _unit(_scaled(np.stack(list(some)))), [0]
+        rough, nearest = units.astype(np.float32), np.full(len(units), -1, np.float32)
+        while len(chosen) * SAMPLE_PER_PIVOT < len(units):
+            np.maximum(nearest, np.einsum("ij,j", rough, rough[chosen[-1]]), out=nearest)
+            chosen.append(nearest.argmin())
+        pivots[length] = units[chosen]
     return nodes.sparkSession.sparkContext.broadcast(pivots)
 
 
-def _locate(all_pivots: Broadcast, radius: float, batches: Batches) -> Iterator[Columns]:
-    """Add each vector's home cell, and all the cells that it is compared in."""
-    reach = radius + math.sqrt(_ROUNDING)
+def _locate(
+    all_pivots: Broadcast, packs: int, radius: float, batches: Batches
+) -> Iterator[Columns]:
+    """Add the pack of each vector's home cell, and all the packs that it is compared in."""
+    reach, numbers = radius + math.sqrt(_ROUNDING), np.arange(packs)
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
         for length in np.unique(lengths).tolist():
             pivots = all_pivots.value.get(length, np.eye(1, length))
-            between, numbers = _distance(pivots @ pivots.T), np.arange(len(pivots))
+            leeway = (reach * _distance(pivots @ pivots.T) + _SINGLE_ROUNDING).astype(np.float32)
             alike = batch.filter(lengths == length)
             for first in range(0, alike.num_rows, _ROWS_AT_ONCE):
                 some = alike.slice(first, _ROWS_AT_ONCE)
-                to_pivot = _distance(_unit(_matrix(some["vector"])) @ pivots.T)
-                home, to_home = to_pivot.argmin(axis=1), to_pivot.min(axis=1, keepdims=True)
-                near = to_pivot <= to_home + 2 * reach
-                # In Euclidean space the plane between the two pivots must be within reach too.
-                near &= to_pivot**2 - to_home**2 <= 2 * reach * between[home] + _ROUNDING
-                # Of two cells only one sends visitors to the other, and each hosts about half.
+                cosines = _unit(_matrix(some["vector"])) @ pivots.T
+                home = cosines.argmax(axis=1)
+                near = cosines + leeway[home] >= cosines.max(axis=1, keepdims=True)
+                near = np.pad(near, [(0, 0), (0, -len(pivots) % packs)])
+                near, home = near.reshape(len(near), -1, packs).any(axis=1), home % packs
+                # Of two packs only one sends visitors to the other, and each hosts about half.
                 gap = numbers - home[:, None]
                 near &= (gap % 2 == 1) == (gap > 0)
                 base = length * MAX_PIVOTS

@@ -3,9 +3,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from profitloom.llm.queries import near_duplicate_documents
+from profitloom.llm.similarity import range_join
 from profitloom.llm.similarity.classes import connected_components
 from profitloom.llm.similarity.jaccard import JaccardJoin
 from profitloom.llm.similarity.minhash import MinHashTest, posteriors
@@ -138,6 +140,18 @@ def test_the_range_join_equals_brute_force(spark, length, threshold, cell_rows):
     assert found == brute_force(ids, lambda one, other: linked[one, other])
 
 
+def test_clustered_vectors_are_sent_to_few_tiles(spark, monkeypatch):
+    chance, count, sent = np.random.default_rng(0), 100_000, []
+    centres, tiles = chance.normal(size=(1000, 64)), range_join._tiles
+    vectors = np.tile(centres, (100, 1)) + 0.15 * chance.normal(size=(count, 64))
+    embeddings = pa.ListArray.from_arrays(range(0, vectors.size + 1, 64), vectors.ravel())
+    rows = spark.createDataFrame(pa.table({"vec_id": range(count), "embedding": embeddings}))
+    monkeypatch.setattr(range_join, "_tiles", lambda *given: sent.append(tiles(*given)) or sent[0])
+    found = near_duplicate_vectors(rows)
+    assert found.where("n_links = 99 AND component_id = vec_id % 1000").count() == count
+    assert sent[0].count() < 2.5 * count
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(100 + n, vector) for n, vector in enumerate(unusable)]
