@@ -1,122 +1,62 @@
-"""Counting the bigrams of labelled texts across the cluster."""
+"""Counting the bigrams of labelled texts across the cluster, for all the folds in one pass."""
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.llm.arrays import list_array, offsets_of, scramble
 from profitloom.llm.frames import shuffle_partitions
-from profitloom.llm.tasks import Batches, Columns, map_batches, slices, whole_groups
-from profitloom.llm.toxicity.kneser_ney import RARE, STEM, STEMS, VOCABULARY, split_words
+from profitloom.llm.tasks import Batches, Columns, map_batches, slices
+from profitloom.llm.toxicity import parcels
+from profitloom.llm.toxicity.kneser_ney import (
+    DISCOUNT,
+    FOLLOWERS,
+    LEADERS,
+    STEM,
+    USES,
+    VOCABULARY,
+    split_words,
+)
+from profitloom.llm.toxicity.parcels import PARCELS
 from profitloom.sinks.scratch import materialize
 
-# A bigram gets an estimate of its own once it occurs this often, in a corpus of any size.
-LISTED_FROM_COUNT = 32
+FOLDS = 4
 
 SLICE_BYTES = 4 << 20
 SHARD_BYTES = 8 << 20
 
-_GROUP_BITS = 4
-_BLOCK_CELLS = 1 << 13
-_LEVELS_PER_DOUBLING = 32
-_FILTER_WORDS = 1 << 21
-_IS_LISTED = f"gram < {RARE * VOCABULARY}"
+# A group is twice the fold plus the class. A bigram that a class has in several folds is a distinct
+# one whichever is left out, and is counted as such under one more fold.
+_SEVERAL, _GROUP_BITS = FOLDS, 4
 
 
 def count_bigrams(texts: DataFrame) -> DataFrame:
-    """The `count` of each `gram` in each `group`, from rows of `text` and a `group` below 16.
+    """A stored table of counts, from rows of `text`, `fold` and `toxic`, for `class_counts`.
 
-    Every bigram and stem is counted exactly. Bigrams too rare to be listed are then summed per word
-    under the context `RARE`. A slice of text sends each distinct one once, to a shard chosen by its
-    hash, so a frequent word or pair makes no shard larger.
+    It has every bigram that survives the discount, and the exact totals of every word and stem. A
+    slice of text sends each distinct bigram once, to a shard chosen by its hash, so a frequent
+    word or pair makes no shard larger.
     """
     size = texts.agg(F.sum(F.octet_length("text") + 3)).first()[0] or 0
-    tasks = shuffle_partitions(texts.sparkSession)
-    shards = max(tasks, size // SHARD_BYTES)
-    parcels = map_batches(
-        texts, partial(_count_slices, shards), "shard int, keys array<long>, counts array<int>"
+    shards = max(shuffle_partitions(texts.sparkSession), size // SHARD_BYTES)
+    grouped = texts.selectExpr("text", "2L * fold + toxic AS group")
+    bigrams = map_batches(grouped, partial(_count_slices, shards), PARCELS)
+    totals = map_batches(parcels.by_shard(bigrams), partial(_word_totals, shards), PARCELS)
+    return materialize(parcels.sum_amounts(totals, 2 * (FOLDS + 1)))
+
+
+def class_counts(counts: DataFrame, left_out: int | None = None) -> DataFrame:
+    """Rows of `gram`, `ordinary` and `toxic`, over all folds or all but one."""
+    folds = [fold for fold in range(FOLDS + 1) if fold != left_out]
+    ordinary, toxic = (" + ".join(f"n{2 * fold + kind}" for fold in folds) for kind in (0, 1))
+    summed = counts.selectExpr(
+        "key AS gram", f"bigint({ordinary}) AS ordinary", f"bigint({toxic}) AS toxic"
     )
-    totals = map_batches(
-        parcels.repartitionById(tasks, "shard").sortWithinPartitions("shard"),
-        _sum_shards,
-        "key long, count long",
-    )
-    counts = totals.groupBy("key").agg(F.sum("count").alias("count")).select(
-        F.shiftright("key", _GROUP_BITS).alias("gram"),
-        (F.col("key") % (1 << _GROUP_BITS)).cast("byte").alias("group"),
-        "count",
-    )
-    return materialize(counts)
-
-
-def split_counts(counts: DataFrame, most_listed: int) -> tuple[DataFrame, DataFrame | None]:
-    """The counts with at most `most_listed` listed bigrams, the commonest, and any others.
-
-    The cut is read off a histogram of the logarithms of their totals, of at most 2,016 rows.
-    """
-    logarithm = F.floor(F.log2(F.sum("count")) * _LEVELS_PER_DOUBLING)
-    levels = counts.where(_IS_LISTED).groupBy("gram").agg(logarithm.alias("level"))
-    listed = 0
-    for level, bigrams in sorted(levels.groupBy("level").count().collect(), reverse=True):
-        listed += bigrams
-        if listed > most_listed:
-            others = levels.where(F.col("level") <= level).select("gram")
-            return counts.join(others, "gram", "anti"), materialize(counts.join(others, "gram"))
-    return counts, None
-
-
-def presence_filter(counts: DataFrame) -> np.ndarray:
-    """A set bit for each bigram of a stored table, in at most 16 MiB, for `may_be_present`."""
-    words = np.zeros(min(counts.count() // 4 + 1, _FILTER_WORDS), np.int64)
-    bits = counts.selectExpr(f"gram % {64 * len(words) - 1} AS bit")
-    used = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
-    places, values = (column.to_numpy() for column in used.toArrow().columns)
-    words[places] = values
-    return words
-
-
-def may_be_present(words: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """True for every bigram that the filter was made of, and by chance for some others."""
-    bits = grams % (64 * len(words) - 1)
-    return (words[bits >> 6] >> (bits & 63) & 1).astype(bool)
-
-
-def gather_counts(counts: DataFrame, groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """The listed bigrams, and a row for each group in the layout that `estimate` takes."""
-    by_group = (F.expr(f"float(sum(if(group = {group}, count, 0)))") for group in range(groups))
-    frequent = counts.where(_IS_LISTED).groupBy("gram").agg(*by_group).toArrow().sort_by("gram")
-    listed, *own = (column.to_numpy() for column in frequent.columns)
-    table = np.zeros((groups, VOCABULARY + STEMS + len(listed)), np.float32)
-    table[:, VOCABULARY + STEMS :] = own
-    cells = counts.where(f"NOT {_IS_LISTED}").withColumn("cell", F.col("gram") - RARE * VOCABULARY)
-    return listed, gather_cells(cells, table)
-
-
-def gather_cells(cells: DataFrame, table: np.ndarray) -> np.ndarray:
-    """Fill `table[group, cell]` with `count`. The cells travel as a bounded number of blocks."""
-    cells = cells.selectExpr(
-        "group", f"cell - cell % {_BLOCK_CELLS} AS first", f"cell % {_BLOCK_CELLS}", "count"
-    )
-    cells = cells.repartition("group", "first").sortWithinPartitions("group", "first")
-    blocks = map_batches(cells, _pack_blocks, "group int, first long, block binary")
-    for group, first, block in blocks.collect():
-        table[group, first : first + _BLOCK_CELLS] = np.frombuffer(zlib.decompress(block), "<f4")
-    return table
-
-
-def _pack_blocks(batches: Batches) -> Iterator[Columns]:
-    for batch, offsets in whole_groups(batches, ["group", "first"]):
-        group, first, places, counts = (column.to_numpy() for column in batch.columns)
-        for start, end in pairwise(offsets):
-            block = np.bincount(places[start:end], counts[start:end], _BLOCK_CELLS).astype("<f4")
-            yield [group[start]], [first[start]], [zlib.compress(block)]
+    return summed.where(f"greatest(ordinary, toxic) > IF(gram < {VOCABULARY**2}, {DISCOUNT}, 0)")
 
 
 def _count_slices(shards: int, batches: Batches) -> Iterator[Columns]:
@@ -125,26 +65,23 @@ def _count_slices(shards: int, batches: Batches) -> Iterator[Columns]:
         grams = np.stack([grams, STEM * VOCABULARY + stems])
         groups = np.repeat(batch["group"].to_numpy(), np.diff(offsets))
         keys, counts = np.unique(grams << _GROUP_BITS | groups, return_counts=True)
-        shard = scramble((keys >> _GROUP_BITS).view(np.uint64)) % shards
-        order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-        sizes = np.bincount(shard.view(np.int64))
-        offsets = offsets_of(sizes[sizes > 0])
-        parcels = (list_array(part[order], offsets) for part in (keys, counts.astype(np.int32)))
-        yield np.flatnonzero(sizes), *parcels
-
-
-def _sum_shards(batches: Batches) -> Iterator[Columns]:
-    for batch, offsets in whole_groups(batches, ["shard"]):
-        for first, last in pairwise(offsets):
-            shard = batch[first:last]
-            keys, counts = _summed(shard["keys"].flatten(), shard["counts"].flatten())
-            _, gram = np.unique(keys >> _GROUP_BITS, return_inverse=True)
-            per_context = VOCABULARY << _GROUP_BITS
-            rare = np.bincount(gram, counts)[gram] < LISTED_FROM_COUNT
-            rare &= keys < STEM * per_context
-            yield _summed(np.where(rare, RARE * per_context + keys % per_context, keys), counts)
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, places = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(places, counts).astype(np.int64)
+        yield parcels.deal_amounts(keys, counts, _GROUP_BITS, shards)
+
+
+def _word_totals(shards: int, batches: Batches) -> Iterator[Columns]:
+    for keys, counts in parcels.shard_totals(batches):
+        grams, groups = np.divmod(keys[keys >> _GROUP_BITS < VOCABULARY**2], 1 << _GROUP_BITS)
+        contexts, words = np.divmod(grams, VOCABULARY)
+        _, first, which, folds = np.unique_all(2 * grams + groups % 2)
+        as_distinct = np.where(folds > 1, 2 * _SEVERAL + groups[first] % 2, groups[first])
+        uses, once = counts[: len(grams)], np.ones(len(first))
+        stays = np.ones(len(keys), bool)
+        stays[: len(grams)] = np.bincount(which, uses)[which] > DISCOUNT
+        entries = [
+            (keys[stays], counts[stays]),
+            (USES * VOCABULARY + contexts << _GROUP_BITS | groups, uses),
+            (FOLLOWERS * VOCABULARY + contexts[first] << _GROUP_BITS | as_distinct, once),
+            (LEADERS * VOCABULARY + words[first] << _GROUP_BITS | as_distinct, once),
+        ]
+        totals = parcels.summed(*map(np.concatenate, zip(*entries)))
+        yield parcels.deal_amounts(*totals, _GROUP_BITS, shards)

@@ -6,16 +6,20 @@
 P(w) is shared: it is made of the counts that were discounted in either class. So a rare or new word
 is evidence for neither, except as far as one class leans more on words that start like it.
 
-Words and stems are hashed to a fixed number of ids, each with an estimate. The listed bigrams grow
-with the corpus.
+A rare expression is smoothed alike: a bigram that survives the discount gets `SHARED_COUNT` more,
+which the classes share as their backoff terms do. Two sightings in one class so say little, and
+many say much. No bigram is left out for being rare. Every context's backoff gets as many counts,
+shared as the classes use it, so that a word which is nearly always followed by the same one does
+not make every exception look telling.
+
+Words and stems are hashed to a fixed number of ids. The bigrams grow with the corpus.
 """
 
 from __future__ import annotations
 
 import pickle
 import string
-import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,16 +28,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from profitloom.llm.arrays import hash_spans, raw_bytes, word_spans
+from profitloom.llm.toxicity.parcels import compressed, decompressed
 
 VOCABULARY, STEMS = 1 << 21, 1 << 18
 STEM_BYTES = 5
-DISCOUNT = 1.0
+DISCOUNT = 1
+SHARED_COUNT = 4
 UNSEEN_COUNT = 0.01
 
 # The word that ends a text and precedes its first.
 EDGE = 0
-# The contexts under which all rare bigrams, and all stems, are counted.
-RARE, STEM = VOCABULARY, VOCABULARY + 1
+# Further contexts, under which are counted: a word's uses, the different words that follow it and
+# that it follows, and a stem's uses.
+USES, FOLLOWERS, LEADERS, STEM = range(VOCABULARY, VOCABULARY + 4)
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -45,12 +52,6 @@ class Words(NamedTuple):
     stems: np.ndarray
     offsets: np.ndarray
 
-    @property
-    def weights(self) -> np.ndarray:
-        """What one word counts for in each text's mean; 0 in a text without words."""
-        lengths = np.diff(self.offsets)
-        return (lengths > 1) / lengths
-
 
 def split_words(texts: pa.Array) -> Words:
     """Case is ignored, and punctuation parts words just as white space does."""
@@ -71,108 +72,86 @@ def split_words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class ModelPair:
-    """The two models in backoff form. A ratio is the log of the toxic over the ordinary value.
+    """The two models, the ordinary one first. Only the bigrams that are broadcast are held here.
 
-    `shared_parts` and `leanings` have a row for each class, the ordinary one first. Only the listed
-    bigrams that are broadcast are held here.
+    Toxic text is mostly ordinary words, so its likelihood takes each word from the toxic model
+    with probability `toxic_share`, and from the ordinary model otherwise.
     """
 
-    listed: np.ndarray
-    listed_ratio: np.ndarray
-    backoff_ratio: np.ndarray
-    word_ratio: np.ndarray
-    shared_parts: np.ndarray
+    bigrams: np.ndarray
+    """Three rows: the bigrams in order, and their counts in each class."""
+    contexts: np.ndarray
+    """Per word: how often it is a context, and how much of that backs off, in each class."""
+    words: np.ndarray
+    """Per word: each class's own part of P(w | class), and b * P(w)."""
     leanings: np.ndarray
+    toxic_share: float
+
+    @classmethod
+    def from_counts(cls, parts: Iterable[np.ndarray], toxic_share: float) -> ModelPair:
+        """Smooth counts that come in parts of three rows: grams, ordinary and toxic counts."""
+        totals, bigrams = np.zeros((3 * VOCABULARY + STEMS, 2), np.float32), [np.zeros((3, 0), int)]
+        for part in parts:
+            cells = part[0] - USES * VOCABULARY
+            totals[cells[cells >= 0]] = part[1:, cells >= 0].T
+            bigrams.append(part[:, cells < 0])
+        bigrams = np.hstack(bigrams)
+        uses, followers, leaders, stems = np.split(totals, VOCABULARY * np.arange(1, 4))
+        uses, followers = np.maximum(uses, 1), np.maximum(followers, 1)
+        shared, of_stem = SHARED_COUNT * uses / (uses[:, :1] + uses[:, 1:]), np.add(*_smooth(stems))
+        return cls(
+            bigrams[:, np.argsort(bigrams[0])].copy(),
+            np.hstack([uses + shared, DISCOUNT * followers + shared]),
+            np.hstack(_smooth(leaders)),
+            of_stem / np.average(of_stem, 1, stems.sum(axis=0, dtype=float) + 1, keepdims=True),
+            toxic_share,
+        )
 
     def __getstate__(self) -> bytes:
         """Compressed, because every executor keeps a broadcast on disk and most ids are unused."""
-        return zlib.compress(pickle.dumps(vars(self)), 1)
+        return compressed(pickle.dumps(vars(self), pickle.HIGHEST_PROTOCOL))
 
     def __setstate__(self, state: bytes) -> None:
-        vars(self).update(pickle.loads(zlib.decompress(state)))
+        vars(self).update(pickle.loads(decompressed(state)))
 
-    def log_ratios(self, texts: pa.Array, toxic_share: float) -> np.ndarray:
+    def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """Each text's toxic minus ordinary log-likelihood per word; 0 if it has no words."""
         words = split_words(texts)
-        totals = np.add.reduceat(self.terms(words, toxic_share)[0], words.offsets[:-1])
-        return np.where(words.weights, totals * words.weights, 0.0)
-
-    def terms(self, text: Words, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's toxic minus ordinary log-likelihood, and whether its bigram is held here.
-
-        Toxic text is mostly ordinary words, so its likelihood takes each word from the toxic model
-        with probability `toxic_share`, and from the ordinary model otherwise.
-        """
-        contexts, words = np.divmod(text.grams, VOCABULARY)
-        shared = self.shared_parts.take(words, axis=1).astype(np.float32)
-        ordinary, toxic = 1 - shared + shared * self.leanings.take(text.stems, axis=1)
-        ratio = np.add(self.backoff_ratio[contexts], self.word_ratio[words], dtype=np.float64)
-        ratio = np.exp(ratio) * toxic / ordinary
-        places = np.searchsorted(self.listed, text.grams)
-        held = places < len(self.listed)
-        held[held] = self.listed[places[held]] == text.grams[held]
-        ratio[held] = np.exp(self.listed_ratio[places[held]], dtype=np.float64)
-        return np.log1p(toxic_share * (ratio - 1)), held
+        return self.totals(words)[0] / np.diff(words.offsets)
 
+    def totals(self, text: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's sum of `terms`, and for each word whether its bigram is held here."""
+        counts = counts_of(self.bigrams, text.grams)
+        terms = np.where(text.grams == EDGE, 0, self.terms(text.grams, text.stems, counts))
+        return np.add.reduceat(terms, text.offsets[:-1]), counts.any(axis=0)
 
-@dataclass(frozen=True)
-class Smoothing:
-    """Per class and word: its `uses` and `backoff` weight as a context, and P(w | class)."""
-
-    uses: np.ndarray
-    backoff: np.ndarray
-    lower: np.ndarray
-
-    def listed_ratios(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The ratio of each bigram, from a row of its counts for each class."""
+    def terms(self, grams: np.ndarray, stems: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Each word's toxic minus ordinary log-likelihood, given its bigram's counts."""
         contexts, words = np.divmod(grams, VOCABULARY)
-        kept = np.maximum(counts - DISCOUNT, 0) / self.uses[:, contexts]
-        return _log_ratio(kept + self.backoff[:, contexts] * self.lower[:, words])
-
-
-def estimate(
-    listed: np.ndarray, counts: np.ndarray, elsewhere: Sequence[np.ndarray | int] = (0, 0, 0)
-) -> tuple[ModelPair, Smoothing]:
-    """Smooth each class's counts: rare bigrams by word, then stems, then `listed` bigrams.
-
-    `elsewhere` sums up further listed bigrams per class and word: how many end in it, how often
-    they occur, and the discounted count of those that start with it.
-    """
-    unlisted, stem_counts, own = np.split(counts, [VOCABULARY, VOCABULARY + STEMS], axis=1)
-    contexts, words = np.divmod(listed, VOCABULARY)
-    continuations, occurrences, kept = elsewhere
-    lower, shared = _smooth(unlisted + _per_word(words, own > 0) + continuations)
-
-    # Each use of a word is the context of exactly one bigram.
-    uses = np.maximum(unlisted + _per_word(words, own) + occurrences, 1)
-    backoff = uses - _per_word(contexts, np.maximum(own - DISCOUNT, 0)) - kept
-    backoff = np.maximum(backoff, DISCOUNT) / uses
-    smoothing = Smoothing(uses, backoff, lower)
-
-    stems, _ = _smooth(stem_counts)
-    pair = ModelPair(
-        listed,
-        smoothing.listed_ratios(listed, own),
-        _log_ratio(backoff),
-        _log_ratio(lower),
-        (shared / lower).astype(np.float16),
-        stems / np.average(stems, axis=0, weights=stem_counts.sum(axis=1) + 1),
-    )
-    return pair, smoothing
-
-
-def _log_ratio(by_class: np.ndarray) -> np.ndarray:
-    return np.log(by_class[1] / by_class[0]).astype(np.float16)
+        uses, backoff = np.split(self.contexts.take(contexts, axis=0).T.astype(float, "C"), 2)
+        own, shared = np.split(self.words.take(words, axis=0).T.astype(float, "C"), [2])
+        backed_off = backoff * (own + shared * self.leanings.take(stems, axis=0).T)
+        # For a bigram without counts, this factor is the same in both classes and cancels out.
+        backed_off *= 1 + SHARED_COUNT / (backed_off[0] + backed_off[1])
+        ordinary, toxic = (np.maximum(counts - DISCOUNT, 0) + backed_off) / uses
+        return np.log1p(self.toxic_share * (toxic / ordinary - 1))
 
 
-def _per_word(words: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    return np.array([np.bincount(words, row, VOCABULARY) for row in amounts], np.float32)
+def counts_of(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The two counts of each bigram in a table like `ModelPair.bigrams`; 0 for one it lacks."""
+    if not table.size:
+        return np.zeros((2, len(grams)), np.int64)
+    distinct, which = np.unique(grams, return_inverse=True)
+    found = table.take(np.searchsorted(table[0], distinct), axis=1, mode="clip")
+    return (found[1:] * (found[0] == distinct)).take(which, axis=1)
 
 
 def _smooth(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each class's probabilities, and the term b * P(w) that they share."""
+    """Each class's own part of its probabilities, and the term b * P(w) that they share."""
     discounted = np.minimum(counts, DISCOUNT)
-    own, shared = counts - discounted, discounted.sum(axis=0) + UNSEEN_COUNT
-    weight = (discounted.sum() + 1) / (counts.sum() + 2)
-    shared *= weight / shared.sum()
-    return own * ((1 - weight) / np.maximum(own.sum(axis=1, keepdims=True), 1)) + shared, shared
+    own, shared = counts - discounted, discounted[:, :1] + discounted[:, 1:] + UNSEEN_COUNT
+    weight = (discounted.sum(dtype=float) + 1) / (counts.sum(dtype=float) + 2)
+    shared *= weight / shared.sum(dtype=float)
+    for column in own.T:
+        column *= (1 - weight) / max(column.sum(dtype=float), 1)
+    return own, shared

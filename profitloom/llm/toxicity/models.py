@@ -1,16 +1,16 @@
 """Language models of any size on the cluster.
 
-The per-word tables and the commonest bigrams are broadcast. If more bigrams are listed than a
-broadcast may hold, the others stay in a table and are joined to the texts. Where a bigram is kept
-changes the plan but not the ratios, and the bigrams that would be hot keys never reach the join.
-Nor do those that a bit filter shows not to be in the table.
+The per-word tables and the commonest bigrams are broadcast. If there are more bigrams than a
+broadcast may hold, the others stay in a table. Texts are then still scored where they are, in one
+pass, and send that table only those of their bigrams which a bit filter says it may have. It
+answers with what its counts change. Where a bigram is kept alters the plan but not the ratios,
+and the bigrams that would be hot keys are never sent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,136 +18,164 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.llm.frames import text_key, text_of
-from profitloom.llm.tasks import SLICE_BYTES, Batches, Columns, array_function, map_batches, slices
-from profitloom.llm.toxicity.counting import (
-    gather_cells,
-    gather_counts,
-    may_be_present,
-    presence_filter,
-    split_counts,
-)
-from profitloom.llm.toxicity.kneser_ney import (
-    DISCOUNT,
-    VOCABULARY,
-    ModelPair,
-    Smoothing,
-    estimate,
-    split_words,
-)
-from profitloom.operators.keyed import first_per_key, lookup
+from profitloom.llm.arrays import scramble
+from profitloom.llm.frames import broadcast_if_small, shuffle_partitions, text_of
+from profitloom.llm.tasks import Batches, Columns, array_function, map_batches, slices
+from profitloom.llm.toxicity import parcels
+from profitloom.llm.toxicity.counting import SLICE_BYTES
+from profitloom.llm.toxicity.kneser_ney import STEMS, VOCABULARY, ModelPair, counts_of, split_words
+from profitloom.llm.toxicity.parcels import PARCELS
+from profitloom.operators.keyed import lookup
 from profitloom.sinks.scratch import materialize
 
+BIGRAMS_PER_SHARD = 1 << 19
+TEXTS_PER_SHARD = 1 << 13
 
-@dataclass(frozen=True)
-class Models:
-    """Numbered `pairs` of models, and the `listed_ratio` of each `pair` and `gram` they lack."""
+_LEVELS_PER_DOUBLING = 32
+_FILTER_WORDS, _MOST_KEYS_PER_WORD = 1 << 21, 32
+_IS_BIGRAM = f"gram < {VOCABULARY**2}"
+_LEVEL = f"floor(log2(ordinary + toxic) * {_LEVELS_PER_DOUBLING})"
+
+# The kinds of parcel, in the order in which a shard takes them.
+_STORED, _ASKED, _SCORED = range(3)
 
-    pairs: Broadcast[list[ModelPair]]
-    stored: DataFrame | None
-    stored_filter: Broadcast[np.ndarray] | None
-    toxic_share: float
 
-    def rate(self, rows: DataFrame, pair: Column) -> DataFrame:
-        """Each row as `doc`, with its text's `ratio`. Equal texts must name the same `pair`."""
-        compute = partial(_ratios, self.pairs, self.toxic_share)
-        ratio = array_function(rows.sparkSession, compute, "double")(text_of(), pair).alias("ratio")
+class Models:
+    """The pair of models that some `class_counts` give, with the bigrams that are `stored`."""
+
+    def __init__(self, counts: DataFrame, toxic_share: float, broadcast_bigrams: int) -> None:
+        self.toxic_share, self._spark = toxic_share, counts.sparkSession
+        level, self._stored_count = _cut(counts, broadcast_bigrams)
+        is_stored = f"{_IS_BIGRAM} AND {_LEVEL} <= {level}"
+        self.stored = counts.where(is_stored) if self._stored_count else None
+        pair = ModelPair.from_counts(_gathered(counts.where(f"NOT ({is_stored})")), toxic_share)
+        self.pair: Broadcast[ModelPair] = self._spark.sparkContext.broadcast(pair)
+
+    def rate(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Some narrow columns of each row, with the `ratio` of its text."""
         if self.stored is None:
-            return rows.select(F.struct("*").alias("doc"), ratio)
-        rated = rows.select(F.struct("*").alias("doc"), ratio, text_key().alias("key"))
-        corrected = lookup(rated, self._corrections(rows, pair), "key")
-        return corrected.selectExpr("doc", "ratio + coalesce(correction, 0) AS ratio")
-
-    def _corrections(self, rows: DataFrame, pair: Column) -> DataFrame:
-        """Per distinct text: what its stored bigrams give, less what their backoff has given."""
-        texts = rows.select(text_key().alias("key"), pair.alias("pair"), text_of().alias("text"))
-        backed_off = map_batches(
-            first_per_key(texts, ["key"], "key"),
-            partial(_backed_off, self.pairs, self.stored_filter, self.toxic_share),
-            "key binary, pair int, gram long, weight double, given double",
-        )
-        term = f"weight * log1p({self.toxic_share}D * expm1(listed_ratio)) - given"
-        # Spark takes the bigrams to be as small as their texts, and must not broadcast them.
-        found = lookup(backed_off.hint("merge"), self.stored, ["pair", "gram"], "inner")
-        return found.groupBy("key").agg(F.expr(f"sum({term}) AS correction"))
-
-
-class FoldCounts:
-    """Bigram counts whose `group` is twice the fold plus the class, to estimate models from."""
-
-    def __init__(self, counts: DataFrame, folds: int, broadcast_bigrams: int) -> None:
-        common, self._stored = split_counts(counts, broadcast_bigrams)
-        self._listed, table = gather_counts(common, 2 * folds)
-        self._tables = np.split(table, folds)
-        self._context = counts.sparkSession.sparkContext
-        self._filter = None
-        if self._stored is not None:
-            self._filter = self._context.broadcast(presence_filter(self._stored))
-
-    def models(self, fold_sets: Sequence[Sequence[int]], toxic_share: float) -> Models:
-        """One pair of models for each set of folds, numbered in that order."""
-        pairs, stored = zip(*(self._estimate(*numbered) for numbered in enumerate(fold_sets)))
-        stored = None if self._stored is None else reduce(DataFrame.union, stored)
-        return Models(self._context.broadcast(list(pairs)), stored, self._filter, toxic_share)
-
-    def _estimate(self, number: int, folds: Sequence[int]) -> tuple[ModelPair, DataFrame | None]:
-        table = sum(self._tables[fold] for fold in folds)
-        if self._stored is None:
-            return estimate(self._listed, table)[0], None
-        counts = self._stored.where(F.expr("group DIV 2").isin(*folds)).groupBy("gram").agg(
-            *(F.expr(f"sum(if(group % 2 = {kind}, count, 0)) AS count_{kind}") for kind in (0, 1))
-        )
-        pair, smoothing = estimate(self._listed, table, _word_totals(counts))
-        shared = self._context.broadcast(smoothing)
-        schema = "gram long, listed_ratio float"
-        ratios = materialize(map_batches(counts, partial(_listed_ratios, shared), schema))
-        shared.destroy()
-        return pair, ratios.withColumn("pair", F.lit(number))
-
-
-def _word_totals(counts: DataFrame) -> list[np.ndarray]:
-    """Stored bigrams summed per class and word, as `estimate` takes them."""
-    word, context = f"gram % {VOCABULARY}", f"gram DIV {VOCABULARY}"
-    entries = ", ".join(
-        f"""{kind}, {word}, sign(count_{kind}), {2 + kind}, {word}, double(count_{kind}),
-        {4 + kind}, {context}, greatest(count_{kind} - {DISCOUNT}D, 0)"""
-        for kind in (0, 1)
-    )
-    cells = counts.selectExpr(f"stack(6, {entries}) AS (group, cell, count)")
-    totals = cells.groupBy("group", "cell").agg(F.sum("count").alias("count"))
-    return np.split(gather_cells(totals, np.zeros((6, VOCABULARY), np.float32)), 3)
-
-
-def _listed_ratios(smoothing: Broadcast[Smoothing], batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        grams, *counts = (column.to_numpy() for column in batch.columns)
-        ratios = smoothing.value.listed_ratios(grams, np.array(counts, np.float32))
-        yield grams, ratios.astype(np.float32)
-
-
-def _ratios(pairs: Broadcast, toxic_share: float, texts: pa.Array, numbers: pa.Array) -> np.ndarray:
-    ratios, numbers = np.empty(len(texts)), numbers.to_numpy()
-    for number in np.unique(numbers):
-        own = numbers == number
-        ratios[own] = pairs.value[number].log_ratios(texts.filter(own), toxic_share)
-    return ratios
-
-
-def _backed_off(
-    pairs: Broadcast, stored_filter: Broadcast, toxic_share: float, batches: Batches
+            return rows.select(*columns, self._ratio())
+        return lookup(rows.select(*columns, _owner()), self._ratios(rows), "key").drop("key")
+
+    def without(self, rows: DataFrame, rejected: Column) -> DataFrame:
+        """The whole rows, less those whose `ratio` meets a condition."""
+        whole = F.struct("*").alias("doc")
+        if self.stored is None:
+            return rows.select(whole, self._ratio()).where(~rejected).select("doc.*")
+        owners = broadcast_if_small(materialize(self._ratios(rows).where(rejected).select("key")))
+        return lookup(rows.select(whole, _owner()), owners, "key", "left_anti").select("doc.*")
+
+    def _ratio(self) -> Column:
+        pair = self.pair
+        ratios = array_function(self._spark, lambda texts: pair.value.log_ratios(texts), "double")
+        return ratios(text_of()).alias("ratio")
+
+    def _ratios(self, rows: DataFrame) -> DataFrame:
+        """The `ratio` of each distinct text by its `key`. Copies add to sum and length alike."""
+        pair, tasks = self.pair, shuffle_partitions(self._spark)
+        shards = max(tasks, self._stored_count // BIGRAMS_PER_SHARD)
+        text_shards = max(tasks, rows.count() // TEXTS_PER_SHARD)
+        bits = self._spark.sparkContext.broadcast(presence_filter(self.stored, self._stored_count))
+
+        def offer(batches: Batches) -> Iterator[Columns]:
+            for entries in (np.stack(batch.columns) for batch in batches):
+                yield parcels.deal(entries, entries[0], shards, _STORED)
+
+        def ask(batches: Batches) -> Iterator[Columns]:
+            for batch in slices(batches, "text", SLICE_BYTES):
+                yield from _questions(batch, pair.value, bits.value, shards)
+
+        asked = map_batches(rows.select(_owner(), text_of().alias("text")), ask, PARCELS)
+        met = parcels.by_shard(asked.union(map_batches(self.stored, offer, PARCELS)))
+        answers = map_batches(met, lambda some: _answers(some, pair.value, text_shards), PARCELS)
+        # Spark cannot tell how many rows come out of parcels, and must not broadcast them.
+        return parcels.sum_amounts(answers, 2).selectExpr("key", "n0 / n1 AS ratio").hint("merge")
+
+
+def presence_filter(stored: DataFrame, count: int) -> np.ndarray:
+    """Three set bits for each of `count` bigrams, in at most 16 MiB; all bits if that is no use."""
+    size = min(count // 4 + 1, _FILTER_WORDS)
+    if count > _MOST_KEYS_PER_WORD * size:
+        return np.array([-1])
+
+    def fill(batches: Batches) -> Iterator[Columns]:
+        words = np.zeros(size, np.int64)
+        for batch in batches:
+            np.bitwise_or.at(words, *_word_and_bits(batch["gram"].to_numpy(), size))
+        yield [[words.tobytes()]]
+
+    halves = map_batches(stored.select("gram").coalesce(2), fill, "words binary").collect()
+    return np.bitwise_or.reduce([np.frombuffer(words, np.int64) for words, in halves])
+
+
+def may_be_present(words: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """True for every bigram that the filter was made of, and by chance for some others."""
+    word, bits = _word_and_bits(grams, len(words))
+    return words[word] & bits == bits
+
+
+def _word_and_bits(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes = scramble(grams.view(np.uint64)).view(np.int64)
+    bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
+    return (hashes >> 18) % size, bits
+
+
+def _owner() -> Column:
+    return F.shiftright(F.xxhash64(text_of()), 1).alias("key")
+
+
+def _cut(counts: DataFrame, room: int) -> tuple[int, int]:
+    """The highest level of counts for which there is no room, and the bigrams up to it."""
+    histogram = sorted(counts.where(_IS_BIGRAM).groupBy(F.expr(_LEVEL)).count().collect())
+    while histogram and histogram[-1][1] <= room:
+        room -= histogram.pop()[1]
+    return histogram[-1][0] if histogram else -1, sum(bigrams for _, bigrams in histogram)
+
+
+def _gathered(counts: DataFrame) -> Iterator[np.ndarray]:
+    def packed(batches: Batches) -> Iterator[Columns]:
+        return ([[parcels.pack(np.stack(batch.columns))]] for batch in batches)
+
+    return (parcels.unpack(part, 3) for part, in map_batches(counts, packed, "p binary").collect())
+
+
+def _questions(
+    texts: pa.RecordBatch, pair: ModelPair, stored_filter: np.ndarray, shards: int
 ) -> Iterator[Columns]:
-    """Each text's distinct bigrams that may be stored, with their weight and part in its ratio."""
-    for batch in slices(batches, "text", SLICE_BYTES):
-        numbers = batch["pair"].to_numpy()
-        for number in np.unique(numbers):
-            own = batch.filter(numbers == number)
-            words = split_words(own["text"])
-            terms, held = pairs.value[number].terms(words, toxic_share)
-            owners = np.repeat(np.arange(own.num_rows), np.diff(words.offsets))
-            sought = ~held & may_be_present(stored_filter.value, words.grams)
-            cells = (owners * VOCABULARY**2 + words.grams)[sought]
-            cells, places, counts = np.unique(cells, return_inverse=True, return_counts=True)
-            owners, grams = np.divmod(cells, VOCABULARY**2)
-            weights = words.weights[owners]
-            given = np.bincount(places, terms[sought]) * weights
-            yield *own.drop_columns("text").take(owners).columns, grams, counts * weights, given
+    """Each distinct text's sum and length so far, and those of its bigrams that may be stored."""
+    owners, firsts = np.unique(texts["key"].to_numpy(), return_index=True)
+    words = split_words(texts["text"].take(firsts))
+    totals, held = pair.totals(words)
+    lengths = np.diff(words.offsets)
+    yield parcels.deal(np.stack([owners, totals.view(np.int64), lengths]), owners, shards, _SCORED)
+
+    sought = np.flatnonzero(~held)
+    sought = sought[may_be_present(stored_filter, words.grams[sought]) & (words.grams[sought] > 0)]
+    grams = words.grams[sought]
+    entries = np.stack([grams * STEMS + words.stems[sought], np.repeat(owners, lengths)[sought]])
+    yield parcels.deal(entries, grams, shards, _ASKED)
+
+
+def _answers(batches: Batches, pair: ModelPair, shards: int) -> Iterator[Columns]:
+    """Per text, amounts that add up to its summed log ratio and to its length."""
+    shard = None
+    for batch in slices(batches, "packed", SLICE_BYTES):
+        labels = 3 * batch["shard"].to_numpy().astype(np.int64) + batch["kind"].to_numpy()
+        for first, end in pairwise([*np.flatnonzero(np.diff(labels, prepend=-1)), len(labels)]):
+            if labels[first] // 3 != shard:
+                shard, table = labels[first] // 3, np.zeros((3, 0), np.int64)
+            some, kind = batch[first:end], labels[first] % 3
+            if kind == _STORED:
+                table = np.hstack([table, parcels.entries_of(some, 3)])
+                table = table[:, np.argsort(table[0])]
+            elif kind == _ASKED:
+                asked, owners = parcels.entries_of(some, 2)
+                grams, stems = np.divmod(asked, STEMS)
+                counts = counts_of(table, grams)
+                changes = pair.terms(grams, stems, counts) - pair.terms(grams, stems, 0 * counts)
+                owners, changes = parcels.summed(owners[changes != 0], changes[changes != 0])
+                yield parcels.deal_amounts(owners << 1, changes, 1, shards)
+            else:
+                owners, totals, lengths = parcels.entries_of(some, 3)
+                keys = np.append(owners << 1, owners << 1 | 1)
+                yield parcels.deal_amounts(keys, np.append(totals.view(float), lengths), 1, shards)

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.llm.frames import broadcast_if_small, id_and_text
-from profitloom.llm.toxicity.counting import count_bigrams
-from profitloom.llm.toxicity.models import FoldCounts, Models
+from profitloom.llm.toxicity.counting import FOLDS, class_counts, count_bigrams
+from profitloom.llm.toxicity.models import Models
 from profitloom.sinks.scratch import materialize
 
-FOLDS = 4
 BROADCAST_BIGRAMS = 1 << 20
 
 # The intercept and slope that hold without labels, and how many documents that belief is worth.
@@ -25,8 +24,8 @@ class ToxicityScorer:
     """Two Kneser-Ney models, and the logistic curve that turns their verdict into a probability.
 
     A score depends on the whole text and on nothing else. A text without words, null included, has
-    a ratio of 0 and a low score. Null ids and repeated rows pass through, an empty table gives no
-    rows, and nothing is shuffled as long as the models fit a broadcast.
+    a ratio of 0 and a low score. Null ids and repeated rows pass through, further columns may have
+    any names, and an empty table gives no rows. No text is shuffled to be scored.
     """
 
     models: Models
@@ -35,13 +34,13 @@ class ToxicityScorer:
 
     def scores(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `score`, `predicted` and the log-likelihood `ratio` per word."""
-        rated = self.models.rate(docs.select("doc_id", "text"), F.lit(0))
+        rated = self.models.rate(docs, "doc_id")
         predicted = (self._score() >= 0.5).cast("int").alias("predicted")
-        return rated.select("doc.doc_id", self._score().alias("score"), predicted, "ratio")
+        return rated.select("doc_id", self._score().alias("score"), predicted, "ratio")
 
     def without_toxic(self, docs: DataFrame, reject_from: float = 0.5) -> DataFrame:
         """The rows, with all their columns, that score below `reject_from`."""
-        return self.models.rate(docs, F.lit(0)).where(self._score() < reject_from).select("doc.*")
+        return self.models.without(docs, self._score() >= reject_from)
 
     def _score(self) -> Column:
         return 1 / (1 + F.exp(-self.intercept - self.slope * _evidence(self.models)))
@@ -61,20 +60,19 @@ def fit_toxicity(
     labelled both ways is toxic. Without any label, nothing is rejected.
 
     At most `broadcast_bigrams` bigrams are collected and broadcast. Any others are joined in, which
-    gives the same scores. By default the collected counts take at most 104 MiB, and the broadcast
-    part of a pair of models 30 MiB.
+    gives the same scores. By default the broadcast part of the models takes at most 84 MiB.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = materialize(known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic")))
-    texts = id_and_text(docs).join(broadcast_if_small(known), "doc_id").select(
-        "text", (2 * F.pmod(F.xxhash64("text"), F.lit(FOLDS)) + F.col("toxic")).alias("group")
-    )
-    counts = FoldCounts(count_bigrams(texts), FOLDS, broadcast_bigrams)
-    others = [[other for other in range(FOLDS) if other != fold] for fold in range(FOLDS)]
-    by_fold = counts.models(others, toxic_share)
-    curve = _fit_curve(_held_out_histogram(texts, by_fold))
-    by_fold.pairs.destroy()
-    return ToxicityScorer(counts.models([range(FOLDS)], toxic_share), *curve)
+    texts = id_and_text(docs).join(broadcast_if_small(known), "doc_id")
+    texts = texts.selectExpr("text", "toxic", f"pmod(xxhash64(text), {FOLDS}) AS fold")
+    counts, histograms = count_bigrams(texts), []
+    for fold in range(FOLDS):
+        others = Models(class_counts(counts, fold), toxic_share, broadcast_bigrams)
+        histograms.append(_histogram(texts.where(f"fold = {fold}"), others))
+        others.pair.destroy()
+    models = Models(class_counts(counts), toxic_share, broadcast_bigrams)
+    return ToxicityScorer(models, *_fit_curve(np.vstack(histograms)))
 
 
 def _evidence(models: Models) -> Column:
@@ -82,10 +80,10 @@ def _evidence(models: Models) -> Column:
     return F.asinh(F.col("ratio") / models.toxic_share)
 
 
-def _held_out_histogram(texts: DataFrame, by_fold: Models) -> np.ndarray:
+def _histogram(texts: DataFrame, models: Models) -> np.ndarray:
     """Rows of evidence, documents and toxic documents."""
-    bins = by_fold.rate(texts, F.expr("group DIV 2")).groupBy(F.round(_evidence(by_fold), 2))
-    counted = bins.agg(F.count("*"), F.sum(F.col("doc.group") % 2))
+    bins = models.rate(texts, "toxic").groupBy(F.round(_evidence(models), 2))
+    counted = bins.agg(F.count("*"), F.sum("toxic"))
     return np.array(sorted(counted.collect())).reshape(-1, 3)
 
 

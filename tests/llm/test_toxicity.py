@@ -1,36 +1,32 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from profitloom.llm.queries import toxicity_scores
 from profitloom.llm.recipe import toxicity_scorer
 from profitloom.llm.tables import read_table
-from profitloom.llm.toxicity.counting import (
-    LISTED_FROM_COUNT,
-    count_bigrams,
-    gather_counts,
-    may_be_present,
-    presence_filter,
-    split_counts,
-)
+from profitloom.llm.toxicity.counting import class_counts, count_bigrams
 from profitloom.llm.toxicity.kneser_ney import (
-    RARE,
+    FOLLOWERS,
+    LEADERS,
     STEM,
     STEMS,
-    UNSEEN_COUNT,
+    USES,
     VOCABULARY,
-    estimate,
     split_words,
 )
+from profitloom.llm.toxicity.models import Models, may_be_present, presence_filter
 from profitloom.llm.toxicity.scoring import fit_toxicity
 from tests.llm.corpus import ODD_DOCUMENTS, prose, rows_in, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
+TEXTS = "text string, fold int, toxic int"
 # Insults that are made up for the test. The last one is made of two harmless words.
 INSULTS = ["grubnik", "Snorfle!", "blatherwump", "wet sock"]
 
@@ -61,43 +57,71 @@ def steps(text):
 
 
 def test_counts_equal_those_of_one_pass(spark):
-    rows = [(prose(n, 50, vocabulary=12), n % 3) for n in range(100)]
-    seen = [(*step, group) for text, group in rows for step in steps(text)]
-    totals, expected = Counter(row[:2] for row in seen), Counter()
-    for context, word, stem, group in seen:
-        expected[context if totals[context, word] >= LISTED_FROM_COUNT else RARE, word, group] += 1
-        expected[STEM, stem, group] += 1
-    counted = count_bigrams(spark.createDataFrame(rows, "text string, group long")).collect()
-    assert {(*divmod(gram, VOCABULARY), group): n for gram, group, n in counted} == expected
-
-
-def test_ratios_equal_the_formula_worked_out_word_by_word(spark):
-    seen = [steps(prose(n, 400, 100 + 50 * n)) for n in (0, 1)]
+    rows = [(prose(n, 50, vocabulary=40), n % 4, n % 3 % 2) for n in range(100)]
+    counts = count_bigrams(spark.createDataFrame(rows, TEXTS))
+    for left_out in (None, 2):
+        expected = defaultdict(lambda: [0, 0])
+        for kind in (0, 1):
+            seen = [s for t, fold, k in rows if fold != left_out and k == kind for s in steps(t)]
+            pairs = Counter(step[:2] for step in seen)
+            grams = Counter({pair: count for pair, count in pairs.items() if count > 1})
+            grams.update(cell for v, _, stem in seen for cell in ((USES, v), (STEM, stem)))
+            grams.update(cell for v, w in pairs for cell in ((FOLLOWERS, v), (LEADERS, w)))
+            for gram, count in grams.items():
+                expected[gram][kind] = count
+        assert expected == {
+            divmod(gram, VOCABULARY): [n if n > 1 or gram >= VOCABULARY**2 else 0 for n in both]
+            for gram, *both in class_counts(counts, left_out).collect()
+        }
+
+
+def test_the_query_gives_the_ratios_of_the_formula_worked_out_word_by_word(spark, tmp_path):
+    texts = [prose(n, 60, 100 + 50 * (n % 2)) for n in range(40)]
+    table = pa.table({"doc_id": range(40), "text": texts, "toxic": [0, 1] * 20})
+    for name in ("documents", "labels"):
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    learnt = [n for n in range(40) if zlib.crc32(b"%d" % n) % 5]
+    seen = [[step for n in learnt if n % 2 == kind for step in steps(texts[n])] for kind in (0, 1)]
     pairs = [Counter(step[:2] for step in own) for own in seen]
     follows = [Counter(word for _, word in own) for own in pairs]
     stems = [Counter(step[2] for step in own) for own in seen]
 
-    def terms(tallies, size, toxic, item):
+    def parts(tallies, size, toxic, item):
         types, own = sum(map(len, tallies)), tallies[toxic]
         weight = (types + 1) / (sum(tally.total() for tally in tallies) + 2)
-        shared = (sum(item in t for t in tallies) + UNSEEN_COUNT) / (types + UNSEEN_COUNT * size)
+        shared = (sum(item in tally for tally in tallies) + 0.01) / (types + 0.01 * size)
         return (1 - weight) * max(own[item] - 1, 0) / (own.total() - len(own)), weight * shared
 
-    def probability(toxic, context, word, stem):
-        of_stem = [sum(terms(stems, STEMS, kind, stem)) for kind in (0, 1)]
-        own, shared = terms(follows, VOCABULARY, toxic, word)
-        is_listed = any((context, word) in each for each in pairs)
-        lower = own + shared * (1 if is_listed else of_stem[toxic] / np.mean(of_stem))
-        after = Counter({w: n for (v, w), n in pairs[toxic].items() if v == context})
-        return (max(after[word] - 1, 0) + len(after) * lower) / after.total() if after else lower
-
-    rows = [(v * VOCABULARY + w, kind, n) for kind in (0, 1) for (v, w), n in pairs[kind].items()]
-    rows += [(STEM * VOCABULARY + s, kind, n) for kind in (0, 1) for s, n in stems[kind].items()]
-    counts = spark.createDataFrame(rows, "gram long, group byte, count long")
-    models, text = estimate(*gather_counts(counts, 2))[0], prose(9, 200, 200)
-    ratios = [probability(1, *step) / probability(0, *step) for step in steps(text)]
-    expected = np.mean([math.log(0.5 + 0.5 * ratio) for ratio in ratios])
-    assert models.log_ratios(pa.array([text]), 0.5)[0] == pytest.approx(expected, abs=1e-3)
+    def term(context, word, stem):
+        of_stem = [sum(parts(stems, STEMS, kind, stem)) for kind in (0, 1)]
+        leanings = of_stem / np.average(of_stem, weights=[len(own) + 1 for own in seen])
+        after = [Counter({w: n for (v, w), n in own.items() if v == context}) for own in pairs]
+        lower = [np.dot(parts(follows, VOCABULARY, k, word), [1, leanings[k]]) for k in (0, 1)]
+        uses, types, count = np.maximum([(c.total(), len(c), c[word]) for c in after], 1).T
+        shared = 4 * uses / sum(uses)
+        backoff = (types + shared) * lower
+        ordinary, toxic = (count - 1 + backoff + 4 * backoff / sum(backoff)) / (uses + shared)
+        return math.log(0.998 + 0.002 * toxic / ordinary)
+
+    expected = {n: np.mean([term(*step) for step in steps(text)]) for n, text in enumerate(texts)}
+    found = dict(rows_in(toxicity_scores(spark, str(tmp_path)), "doc_id", "ratio"))
+    assert found == pytest.approx(expected, rel=1e-6, abs=1e-8)
+
+
+def test_an_expression_keeps_its_word_order_however_rare(spark):
+    sightings = {"wet sock": 2, "old boot": 5, "cold soup": 31, "flat tyre": 32}
+    rows = [(prose(n, 300, 200), 0, n % 2) for n in range(20)]
+    for phrase, count in sightings.items():
+        first, second = phrase.split()
+        rows += [(f"w{n} {phrase} w{n}", 0, 1) for n in range(count)]
+        rows += [(f"w{n} {first} w{n} {second} w{n}", 0, n % 2) for n in range(80)]
+    models = Models(class_counts(count_bigrams(spark.createDataFrame(rows, TEXTS))), 0.002, 10**6)
+    as_seen, turned = (
+        models.pair.value.log_ratios(pa.array(" ".join(p.split()[::way]) for p in sightings))
+        for way in (1, -1)
+    )
+    assert (as_seen > turned).all() and as_seen[0] < as_seen[1] < as_seen[2]
+    assert as_seen[2] == pytest.approx(as_seen[3], rel=0.1)
 
 
 def test_held_out_remarks_are_told_apart(remarks, scorer):
@@ -123,9 +147,9 @@ def test_held_out_labels_are_never_learnt(remarks, scorer):
 
 def test_a_larger_corpus_lists_more_bigrams(spark):
     def listed(texts):
-        rows = [(prose(n, 200, vocabulary=20 + n // 50), 0) for n in range(texts)]
-        counts = count_bigrams(spark.createDataFrame(rows, "text string, group long"))
-        return set(gather_counts(counts, 1)[0])
+        rows = [(prose(n, 200, vocabulary=20 + n // 50), 0, 0) for n in range(texts)]
+        counts = class_counts(count_bigrams(spark.createDataFrame(rows, TEXTS)))
+        return set(rows_in(counts.where(f"gram < {VOCABULARY**2}"), "gram"))
 
     assert set() < listed(100) < listed(600)
 
@@ -140,7 +164,7 @@ def test_bigrams_beyond_the_broadcast_are_joined_in_with_the_same_scores(spark):
     docs = with_clashing_columns(labels)
     whole, split = fit_toxicity(docs, labels), fit_toxicity(docs, labels, broadcast_bigrams=50)
     assert whole.models.stored is None
-    held = [len(scorer.models.pairs.value[0].listed) for scorer in (whole, split)]
+    held = [len(scorer.models.pair.value.bigrams[0]) for scorer in (whole, split)]
     assert 0 < held[1] <= 50 < held[0] == held[1] + split.models.stored.count()
 
     def scores(scorer):
@@ -152,19 +176,20 @@ def test_bigrams_beyond_the_broadcast_are_joined_in_with_the_same_scores(spark):
 
 def test_a_few_very_common_bigrams_do_not_leave_the_broadcast_empty(spark):
     counts = spark.range(1, 1001).selectExpr(
-        "id AS gram", "tinyint(0) AS group", "100000000 DIV (id * id) AS count"
+        "id AS gram", "100000000 DIV (id * id) AS ordinary", "0L AS toxic"
     )
-    common, others = (sorted(part.toPandas().gram) for part in split_counts(counts, 200))
+    models = Models(counts, 0.5, 200)
+    common, others = models.pair.value.bigrams[0].tolist(), sorted(models.stored.toPandas().gram)
     assert 190 <= len(common) <= 200
     assert common + others == list(range(1, 1001))
-    assert split_counts(counts, 1000)[1] is None
+    assert Models(counts, 0.5, 1000).stored is None
 
 
 def test_the_filter_passes_every_stored_bigram_and_few_others(spark):
     stored, absent = np.random.default_rng(0).integers(VOCABULARY**2, size=(2, 5000))
-    words = presence_filter(spark.createDataFrame(pa.table({"gram": stored})))
+    words = presence_filter(spark.createDataFrame(pa.table({"gram": stored})), len(stored))
     assert may_be_present(words, stored).all()
-    assert may_be_present(words, absent).mean() < 0.1
+    assert may_be_present(words, absent).mean() < 0.02
 
 
 def test_held_out_accuracy_on_generated_documents(spark, test_data):
