@@ -3,7 +3,8 @@
 This follows BayesLSH-Lite (Satuluri and Parthasarathy, 2012):
 
 1. Distinct texts that agree on a band of their MinHash signatures meet in a bucket. A large bucket
-   is cut into blocks, and every two blocks make a tile, so a task's work is bounded.
+   is cut into blocks, and every two blocks make a tile, so a task's work is bounded. A crowd of
+   near copies meets only once, not in every band.
 2. Tiles of signatures alone compare their pairs sixteen values at a time, and drop a pair once its
    posterior probability of reaching the threshold is below the tolerance.
 3. Only the texts that still have a partner in a tile are sent there, and verified exactly.
@@ -21,9 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profitloom.functions.columns import named
 from profitloom.llm.arrays import cut_points, offsets_of, ranges, raw_bytes, value_offsets
 from profitloom.llm.frames import broadcast_if_small, id_and_text, shuffle_partitions, text_key
 from profitloom.llm.similarity.classes import TALLY_SCHEMA, LinkTally, classify, distinct_nodes
+from profitloom.llm.similarity.crowds import OWN_BAND, with_crowds
 from profitloom.llm.similarity.minhash import BAND_BYTES, MinHashTest, ShingleSets
 from profitloom.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches, slices, whole_groups
 from profitloom.operators.keyed import first_per_key, lookup
@@ -31,6 +34,7 @@ from profitloom.sinks.scratch import materialize
 
 _PAIRS_AT_ONCE = 1 << 18
 _TILE = ["bucket", "band", "tile"]
+_PLACE = [*_TILE, "side", "node", "crowd"]
 # A tile pairs the rows of its left block with those of its right one, or one block with itself.
 _LEFT, _BOTH, _RIGHT = -1, 0, 1
 
@@ -41,11 +45,12 @@ class JaccardJoin:
 
     Words are the lower-cased runs between ASCII white space. No link is below the threshold, and
     the chance of missing one is a small multiple of `tolerance` at the threshold and falls quickly
-    above it. `block_rows` and `block_bytes` size the tiles and do not change the result.
+    above it. The other settings size the tiles and crowds and do not change the result.
 
     A text with fewer words is one shingle, so it links only to the same words; null, empty and
     blank texts all link to each other. Every row counts as a document, whether its id is null or
-    repeated. Long texts are compared whole, and an empty table gives no rows.
+    repeated. Long texts are compared whole, further columns may have any names, and an empty table
+    gives no rows.
     """
 
     shingle_words: int = 5
@@ -53,16 +58,18 @@ class JaccardJoin:
     tolerance: float = 1e-6
     block_rows: int = 2048
     block_bytes: int = 4 << 20
+    crowd_rows: int = 32
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `class_id` (the least id reachable by links) and `n_links`."""
         signed = self._sign(docs)
-        joined = lookup(signed, self._classify(docs, signed), "key")
+        joined = lookup(signed, self._classify(docs, signed, count_links=True), "key")
         return joined.selectExpr("id AS doc_id", "class_id", "n_links")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each class, with all its columns: the one with the least id."""
-        followers = self._classify(docs, self._sign(docs)).where("NOT leads").select("key")
+        classes = self._classify(docs, self._sign(docs), count_links=False)
+        followers = classes.where("NOT leads").select("key")
         keyed = docs.select(text_key().alias("key"), F.struct("*").alias("doc"))
         firsts = first_per_key(keyed, ["key"], "doc.doc_id NULLS LAST")
         return firsts.join(followers, "key", "left_anti").select("doc.*")
@@ -82,38 +89,64 @@ class JaccardJoin:
         schema = "id long, key binary, size int, signature binary"
         return materialize(map_batches(keyed, sign, schema))
 
-    def _classify(self, docs: DataFrame, signed: DataFrame) -> DataFrame:
+    def _classify(self, docs: DataFrame, signed: DataFrame, *, count_links: bool) -> DataFrame:
+        """Where links need not be counted, the texts that link to their crowd's first are done."""
         nodes = distinct_nodes(signed)
-        schema = "bucket long, band int, tile long, side int, node long"
-        hopeful = materialize(map_batches(_by_tile(self._tiles(nodes)), self._screen, schema))
-
-        wanted = materialize(nodes.join(hopeful.select("node").distinct(), "node"))
-        texts = id_and_text(docs).select("text", text_key().alias("key"))
-        texts = texts.join(broadcast_if_small(wanted.select("key")), "key", "left_semi")
-        members = wanted.join(texts.dropDuplicates(["key"]), "key").join(hopeful, "node")
-        members = members.select(*hopeful.columns, "signature", "copies", "text")
-        return classify(nodes, map_batches(_by_tile(members), self._verify, TALLY_SCHEMA))
-
-    def _tiles(self, nodes: DataFrame) -> DataFrame:
-        """A row with the signature for each tile that a node belongs to."""
+        banded, crowds = with_crowds(self._memberships(nodes), self.crowd_rows)
+        if count_links or crowds.isEmpty():
+            tiles = self._tiles(banded.unionByName(crowds.selectExpr("*", "false AS inside")))
+            return classify(nodes, self._links(docs, nodes, tiles))
+        firsts = crowds.groupBy("crowd").agg(F.min("node").alias("first"))
+        around = lookup(crowds, firsts, "crowd").selectExpr("*", "node != first AS inside")
+        stars = materialize(self._links(docs, nodes, self._tiles(around)))
+        linked = stars.selectExpr("node", "true AS inside").distinct()
+        tiles = self._tiles(banded.unionByName(crowds.join(linked, "node", "left").fillna(False)))
+        return classify(nodes, stars.union(self._links(docs, nodes, tiles))).drop("n_links")
+
+    def _memberships(self, nodes: DataFrame) -> DataFrame:
+        """A stored row for each node and band in which it shares a `bucket` of `n` nodes."""
         bands = nodes.withColumn("band", F.expr(f"explode(sequence(0, {self._test.bands - 1}))"))
         values = f"substring(signature, 1 + {BAND_BYTES} * band, {BAND_BYTES})"
         bands = bands.selectExpr("node", "size", "band", f"xxhash64(band, {values}) AS bucket")
-        load = F.greatest(F.count("*") / self.block_rows, F.sum("size") / self.block_bytes)
-        buckets = bands.groupBy("bucket").agg(F.ceil(load).alias("blocks"), F.count("*").alias("n"))
-        met = lookup(bands, buckets.where("n > 1"), "bucket", "inner")
-        paired = met.join(nodes.select("node", "signature"), "node").selectExpr(
-            "*", "pmod(xxhash64(node), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
+        buckets = bands.groupBy("bucket").agg(F.count("*").alias("n"))
+        return materialize(lookup(bands, buckets.where("n > 1"), "bucket", "inner"))
+
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """A row for each tile that a node is in. The blocks of those `inside` never meet."""
+
+        def blocks(which: str) -> str:
+            rows, size = f"count_if({which})", f"sum(IF({which}, size, 0))"
+            return f"ceil(greatest({rows} / {self.block_rows}, {size} / {self.block_bytes}))"
+
+        buckets = members.groupBy("bucket", "band").agg(
+            *named(outer=blocks("NOT inside"), inner=blocks("inside"))
+        )
+        met = lookup(members, buckets.where("outer > 0"), ["bucket", "band"], "inner").selectExpr(
+            "*",
+            "IF(inside, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer)) AS own",
+            "explode(sequence(0, outer + IF(inside, 0, inner) - 1)) AS other",
         )
-        return paired.selectExpr(
+        return met.selectExpr(
             "bucket",
             "band",
-            "least(own, other) * blocks + greatest(own, other) AS tile",
+            "least(own, other) * (outer + inner) + greatest(own, other) AS tile",
             "int(sign(own - other)) AS side",
             "node",
-            "signature",
+            "coalesce(crowd, node) AS crowd",
         )
 
+    def _links(self, docs: DataFrame, nodes: DataFrame, tiles: DataFrame) -> DataFrame:
+        """Screen the tiles by signature, and verify what is left on the texts."""
+        signed = tiles.join(nodes.select("node", "signature"), "node").select(*_PLACE, "signature")
+        hopeful = materialize(map_batches(_by_tile(signed), self._screen, tiles.schema.toDDL()))
+
+        wanted = materialize(nodes.join(hopeful.select("node").distinct(), "node"))
+        texts = id_and_text(docs).select("text", text_key().alias("key"))
+        texts = texts.join(broadcast_if_small(wanted.select("key")), "key", "left_semi")
+        members = wanted.join(texts.dropDuplicates(["key"]), "key").join(hopeful, "node")
+        members = members.select(*_PLACE, "signature", "copies", "text")
+        return map_batches(_by_tile(members), self._verify, TALLY_SCHEMA)
+
     def _screen(self, batches: Batches) -> Iterator[Columns]:
         for batch, offsets in whole_groups(batches, _TILE):
             has_partner = np.zeros(batch.num_rows, bool)
@@ -145,10 +178,12 @@ class JaccardJoin:
         right_block = offsets[:-1] + np.add.reduceat(side == _LEFT, offsets[:-1], dtype=np.int64)
         first_partner = np.where(side == _BOTH, rows + 1, np.repeat(right_block, sizes))
         partners = (np.repeat(offsets[1:], sizes) - first_partner) * (side != _RIGHT)
+        bands, crowds = batch["band"].to_numpy(), batch["crowd"].to_numpy()
         for first, last in pairwise(cut_points(offsets_of(partners), _PAIRS_AT_ONCE)):
             left = np.repeat(rows[first:last], partners[first:last])
             right = ranges(first_partner[first:last], partners[first:last])
-            yield self._test.prune(signatures, batch["band"].to_numpy(), left, right)
+            here = (crowds[left] != crowds[right]) | (bands[left] == OWN_BAND)
+            yield self._test.prune(signatures, bands, left[here], right[here])
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:

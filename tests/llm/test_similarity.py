@@ -74,6 +74,23 @@ def test_the_jaccard_join_equals_brute_force(spark, near_copies, join):
     docs = spark.createDataFrame(near_copies, "doc_id long, text string")
     expected = jaccard_classes(near_copies, join.shingle_words, join.threshold)
     assert rows_in(join.classes(docs)) == expected
+    assert rows_in(join.deduplicate(docs), "doc_id") == in_order({row[1:2] for row in expected})
+
+
+def test_a_crowd_is_tiled_once_and_deduplicated_in_linear_time(spark, monkeypatch):
+    chance, text, tile_rows, links = random.Random(1), prose(1, 300), [], JaccardJoin._links
+
+    def counted(join, docs, nodes, tiles):
+        tile_rows.append(tiles.count())
+        return links(join, docs, nodes, tiles)
+
+    monkeypatch.setattr(JaccardJoin, "_links", counted)
+    rows = [(n, f"{text} e{chance.random()}") for n in range(1600)]
+    docs, join = spark.createDataFrame(rows, "doc_id long, text string"), JaccardJoin(block_rows=100)
+    assert set(rows_in(join.classes(docs), "class_id", "n_links")) == {(0, 1599)}
+    assert tile_rows.pop() < 17 * len(rows)
+    assert rows_in(join.deduplicate(docs), "doc_id") == [(0,)]
+    assert sum(tile_rows) < 2 * len(rows)
 
 
 def test_generated_documents(spark, test_data):
