@@ -47,6 +47,10 @@ def fingerprint_trees(docs: DataFrame, depth: int = 3) -> DataFrame:
 
     With `depth=1` that is one root per row. Deeper tables can be joined on `digest` to find the
     sections and paragraphs that documents share. Offsets are in code points.
+
+    A null text is an empty one, whose tree is a root alone, and a very long text is hashed whole.
+    Null ids and repeated rows pass through, further columns are ignored whatever their names, and
+    an empty table gives no rows.
     """
 
     def nodes(batches: Batches) -> Iterator[tuple]:
@@ -68,6 +72,9 @@ def compare_versions(
     That has an entry for each of the other text columns: its `fingerprint`, the spans `removed`
     from the text and `added` in the version, and their `likeness`, which is the code points they
     share over those that either has. Two empty texts are alike, and moving a branch is no edit.
+
+    Of equal branches the earliest are matched first. The `keep` columns may have any names but those
+    of the result. Other odd input is treated as by `fingerprint_trees`.
     """
 
     def compare(base: str, *others: str) -> tuple:

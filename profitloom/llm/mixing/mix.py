@@ -92,6 +92,8 @@ def mix_sources(
 
     A null source is a source. Null and blank texts have no words and are never taken; long ones
     span many blocks. Rows with null or repeated ids each count, and no rows give an empty mix.
+    Rows are ordered by a hash of id, source and text; those that tie keep the order of the input.
+    Further columns may have any names.
     """
     spark = docs.sparkSession
     size = word_count(spark).alias("size")

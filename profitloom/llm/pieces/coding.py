@@ -24,8 +24,9 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     is composed with each text; the ids are its shortest path. `round_trip` says whether they
     decode to the very text, which they do not where it holds a literal "▁".
 
-    A null or empty text has no ids, and a long one is encoded whole. Null ids and repeated rows
-    pass through, and an empty table gives no rows.
+    A null or empty text has no ids, and a long one is encoded whole. Of paths of equal weight the
+    same one is always taken. Null ids and repeated rows pass through, further columns are ignored
+    whatever their names, and an empty table gives no rows.
     """
     model = _shared_model(docs, model_file)
 

@@ -65,7 +65,7 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
     `ids` is an array, or with `packed` the ids as little-endian 32-bit integers. Blocks are shared
     out among the tasks, whatever file they are in. A damaged block fails the read.
     """
-    folder = Folder(spark, folder).qualified()
+    folder = Folder(spark, folder).resolved()
 
     def read_blocks(batches: Batches) -> Iterator[Columns]:
         for part, first_byte, n_bytes, _, start in rows_of(batches):

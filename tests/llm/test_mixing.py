@@ -1,11 +1,14 @@
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import numpy as np
 import pytest
 
 from profitloom.llm.mixing.mix import mix_sources
 from profitloom.llm.mixing.schedule import Schedule, capped_targets, permute
+from profitloom.llm.queries import source_mix
 from profitloom.llm.recipe import training_mix
+from profitloom.llm.tables import read_table
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, in_order, rows_in, words_of
 
 # Every word is unique and names its document. One source holds half of the rows.
@@ -92,3 +95,21 @@ def test_odd_rows(odd_docs):
 def test_no_rows(no_docs):
     mix = training_mix(no_docs)
     assert not mix.usage().collect() and not mix.blocks(no_docs).collect()
+
+
+def test_the_query_meets_targets_that_are_worked_out_by_bisection(spark, test_data):
+    folder, sizes, taken = str(test_data / "sf0.01"), Counter(), Counter()
+    docs = {row.doc_id: row for row in read_table(spark, folder, "documents").collect()}
+    for doc in docs.values():
+        sizes[doc.source] += len(words_of(doc.text))
+    weights, low, high = dict(zip(sorted(sizes), cycle([5, 2, 1]))), 0, 2 * sizes.total()
+    for _ in range(80):
+        level = (low + high) / 2
+        targets = {source: min(level * weights[source], 2 * sizes[source]) for source in sizes}
+        low, high = (level, high) if sum(targets.values()) < 1.5 * sizes.total() else (low, level)
+    for row in source_mix(spark, folder).collect():
+        doc = docs.pop(row.doc_id)
+        assert (row.size, row.source_size) == (len(words_of(doc.text)), sizes[doc.source])
+        assert row.target == pytest.approx(targets[doc.source]) and row.taken <= 2 * row.size
+        taken[doc.source] += row.taken
+    assert not docs and taken == pytest.approx(targets, abs=1)

@@ -89,7 +89,8 @@ def test_odd_rows_are_stored_in_order(spark, odd_docs, out_dir):
         write_token_files(odd_docs, out_dir, TOKENIZER_FILE, end_id=0)
 
 
-def test_a_text_that_spells_a_special_token(spark, out_dir):
+def test_a_special_token_in_a_text_and_a_folder_on_a_mount_table(spark, mounted):
+    out_dir = f"{mounted}/new/tokens"
     docs = spark.createDataFrame([(1, "a <|endoftext|> b"), (2, "a")], "doc_id long, text string")
     write_token_files(docs, out_dir, TOKENIZER_FILE, end_id=0)
     assert rows_in(read_token_files(spark, out_dir)) == [
