@@ -168,7 +168,7 @@ def match(tokens: Sequence[str], wrapper: Term | None) -> list[Term | None]:
 
 
 def align(terms: list[Term], others: list[Term]) -> list[Term | None]:
-    """Each term's partner of the same token. The most alike inside pair first, then the earliest."""
+    """Each term's partner of the same token. The most alike pair first, then the earliest."""
     by_token = defaultdict(list)
     for j, other in enumerate(others):
         by_token[other.token].append(j)

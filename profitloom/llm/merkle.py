@@ -73,8 +73,8 @@ def compare_versions(
     from the text and `added` in the version, and their `likeness`, which is the code points they
     share over those that either has. Two empty texts are alike, and moving a branch is no edit.
 
-    Of equal branches the earliest are matched first. The `keep` columns may have any names but those
-    of the result. Other odd input is treated as by `fingerprint_trees`.
+    Of equal branches the earliest are matched first. The `keep` columns may have any names but
+    those of the result. Other odd input is treated as by `fingerprint_trees`.
     """
 
     def compare(base: str, *others: str) -> tuple:

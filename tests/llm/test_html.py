@@ -103,7 +103,7 @@ def nameless_hosts():
     """Rows of host, html and article, for templates whose markup tells nothing."""
     about = "We are a small team that has written about all sorts of things for many years. " * 4
     for n in range(9):
-        story = [f"Story {n} goes on and on, at some length, in part {k}." for k in range(2 + n % 3)]
+        story = [f"Story {n} goes on and on, at some length, part {k}." for k in range(2 + n % 3)]
         text, article = "".join(f"<p>{part}</p>" for part in story), [f"Title {n}", *story]
         thread = "".join(
             f"<div><div>Reader {n}{k}</div><p>{f'I have much to add, {n}{k}. ' * 9}</p></div>"
@@ -136,7 +136,7 @@ def test_only_the_wrappers_tell_these_articles_from_their_templates(spark, monke
 def test_hashed_class_names_do_not_grow_the_wrapper():
     def page(n):
         a, b, c = (hashlib.sha1(f"{n} {k}".encode()).hexdigest() for k in range(3))
-        return f"<div class=x{a}><h1 id=y{b}>T</h1><div class=z{c}>{'<p>x' * (1 + n % 5)}</div></div>"
+        return f"<div class=x{a}><h1 id=y{b}>T</h1><div class=z{c}>{'<p>x' * (1 + n % 5)}"
 
     few, many = (wrapper_of(*map(page, range(count))) for count in (5, 2000))
     assert str(few) == str(many) == "html(div(h1(#text) div(p(#text)+)))"

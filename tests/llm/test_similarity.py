@@ -86,7 +86,8 @@ def test_a_crowd_is_tiled_once_and_deduplicated_in_linear_time(spark, monkeypatc
 
     monkeypatch.setattr(JaccardJoin, "_links", counted)
     rows = [(n, f"{text} e{chance.random()}") for n in range(1600)]
-    docs, join = spark.createDataFrame(rows, "doc_id long, text string"), JaccardJoin(block_rows=100)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    join = JaccardJoin(block_rows=100)
     assert set(rows_in(join.classes(docs), "class_id", "n_links")) == {(0, 1599)}
     assert tile_rows.pop() < 17 * len(rows)
     assert rows_in(join.deduplicate(docs), "doc_id") == [(0,)]
