@@ -42,6 +42,7 @@ EDGE = 0
 # that it follows, and a stem's uses.
 USES, FOLLOWERS, LEADERS, STEM = range(VOCABULARY, VOCABULARY + 4)
 
+_WORDS_AT_ONCE = 1 << 16
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -90,29 +91,38 @@ class ModelPair:
     @classmethod
     def from_counts(cls, parts: Iterable[np.ndarray], toxic_share: float) -> ModelPair:
         """Smooth counts that come in parts of three rows: grams, ordinary and toxic counts."""
-        totals, bigrams = np.zeros((3 * VOCABULARY + STEMS, 2), np.float32), [np.zeros((3, 0), int)]
+        contexts, words = (np.zeros((VOCABULARY, width), np.float32) for width in (4, 3))
+        uses, backoff = contexts[:, :2], contexts[:, 2:]
+        stems, bigrams = np.zeros((STEMS, 3), np.float32), [np.zeros((3, 0), np.int64)]
+        tables = {USES: uses, FOLLOWERS: backoff, LEADERS: words, STEM: stems}
         for part in parts:
-            cells = part[0] - USES * VOCABULARY
-            totals[cells[cells >= 0]] = part[1:, cells >= 0].T
-            bigrams.append(part[:, cells < 0])
+            kinds, cells = np.divmod(part[0], VOCABULARY)
+            for kind, table in tables.items():
+                table[cells[kinds == kind], :2] = part[1:, kinds == kind].T
+            bigrams.append(part[:, kinds < VOCABULARY])
         bigrams = np.hstack(bigrams)
-        uses, followers, leaders, stems = np.split(totals, VOCABULARY * np.arange(1, 4))
-        uses, followers = np.maximum(uses, 1), np.maximum(followers, 1)
-        shared, of_stem = SHARED_COUNT * uses / (uses[:, :1] + uses[:, 1:]), np.add(*_smooth(stems))
-        return cls(
-            bigrams[:, np.argsort(bigrams[0])].copy(),
-            np.hstack([uses + shared, DISCOUNT * followers + shared]),
-            np.hstack(_smooth(leaders)),
-            of_stem / np.average(of_stem, 1, stems.sum(axis=0, dtype=float) + 1, keepdims=True),
-            toxic_share,
-        )
-
-    def __getstate__(self) -> bytes:
+        bigrams = bigrams.take(np.argsort(bigrams[0]), axis=1)
+
+        np.maximum(contexts, 1, out=contexts)
+        shared = SHARED_COUNT / (uses[:, 0] + uses[:, 1])
+        for kind in (0, 1):
+            backoff[:, kind] = DISCOUNT * backoff[:, kind] + shared * uses[:, kind]
+            uses[:, kind] *= 1 + shared
+        class_sizes = stems[:, :2].sum(axis=0, dtype=float) + 1
+        _smooth(words)
+        _smooth(stems)
+        of_stem = stems[:, :2] + stems[:, 2:]
+        leanings = of_stem / np.average(of_stem, 1, class_sizes, keepdims=True)
+        return cls(bigrams, contexts, words, leanings, toxic_share)
+
+    def __getstate__(self) -> tuple[bytes, list[bytes]]:
         """Compressed, because every executor keeps a broadcast on disk and most ids are unused."""
-        return compressed(pickle.dumps(vars(self), pickle.HIGHEST_PROTOCOL))
+        arrays = []
+        rest = pickle.dumps(vars(self), pickle.HIGHEST_PROTOCOL, buffer_callback=arrays.append)
+        return rest, [compressed(array.raw()) for array in arrays]
 
-    def __setstate__(self, state: bytes) -> None:
-        vars(self).update(pickle.loads(decompressed(state)))
+    def __setstate__(self, state: tuple[bytes, list[bytes]]) -> None:
+        vars(self).update(pickle.loads(state[0], buffers=map(decompressed, state[1])))
 
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """Each text's toxic minus ordinary log-likelihood per word; 0 if it has no words."""
@@ -121,9 +131,13 @@ class ModelPair:
 
     def totals(self, text: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each text's sum of `terms`, and for each word whether its bigram is held here."""
-        counts = counts_of(self.bigrams, text.grams)
-        terms = np.where(text.grams == EDGE, 0, self.terms(text.grams, text.stems, counts))
-        return np.add.reduceat(terms, text.offsets[:-1]), counts.any(axis=0)
+        terms, held = np.empty(len(text.grams)), np.empty(len(text.grams), bool)
+        for first in range(0, len(terms), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE)
+            counts = counts_of(self.bigrams, grams := text.grams[some])
+            terms[some] = np.where(grams == EDGE, 0, self.terms(grams, text.stems[some], counts))
+            held[some] = counts.any(axis=0)
+        return np.add.reduceat(terms, text.offsets[:-1]), held
 
     def terms(self, grams: np.ndarray, stems: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Each word's toxic minus ordinary log-likelihood, given its bigram's counts."""
@@ -146,12 +160,16 @@ def counts_of(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return (found[1:] * (found[0] == distinct)).take(which, axis=1)
 
 
-def _smooth(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each class's own part of its probabilities, and the term b * P(w) that they share."""
-    discounted = np.minimum(counts, DISCOUNT)
-    own, shared = counts - discounted, discounted[:, :1] + discounted[:, 1:] + UNSEEN_COUNT
-    weight = (discounted.sum(dtype=float) + 1) / (counts.sum(dtype=float) + 2)
+def _smooth(table: np.ndarray) -> None:
+    """Turn two columns of counts into the classes' own parts, and put b * P(w) in the third."""
+    *classes, shared = table.T
+    total = table.sum(dtype=float)
+    for own in classes:
+        discounted = np.minimum(own, DISCOUNT)
+        own -= discounted
+        shared += discounted
+    weight = (shared.sum(dtype=float) + 1) / (total + 2)
+    shared += UNSEEN_COUNT
     shared *= weight / shared.sum(dtype=float)
-    for column in own.T:
-        column *= (1 - weight) / max(column.sum(dtype=float), 1)
-    return own, shared
+    for own in classes:
+        own *= (1 - weight) / max(own.sum(dtype=float), 1)

@@ -31,6 +31,7 @@ from profitloom.sinks.scratch import materialize
 BIGRAMS_PER_SHARD = 1 << 19
 TEXTS_PER_SHARD = 1 << 13
 
+_PARCEL_BYTES_AT_ONCE = 1 << 20
 _LEVELS_PER_DOUBLING = 32
 _FILTER_WORDS, _MOST_KEYS_PER_WORD = 1 << 21, 32
 _IS_BIGRAM = f"gram < {VOCABULARY**2}"
@@ -159,7 +160,7 @@ def _questions(
 def _answers(batches: Batches, pair: ModelPair, shards: int) -> Iterator[Columns]:
     """Per text, amounts that add up to its summed log ratio and to its length."""
     shard = None
-    for batch in slices(batches, "packed", SLICE_BYTES):
+    for batch in slices(batches, "packed", _PARCEL_BYTES_AT_ONCE):
         labels = 3 * batch["shard"].to_numpy().astype(np.int64) + batch["kind"].to_numpy()
         for first, end in pairwise([*np.flatnonzero(np.diff(labels, prepend=-1)), len(labels)]):
             if labels[first] // 3 != shard:

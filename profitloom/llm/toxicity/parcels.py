@@ -92,7 +92,7 @@ def unpack(parcel: bytes, width: int) -> np.ndarray:
     return np.bitwise_xor.accumulate(changes, axis=1)
 
 
-def compressed(content: bytes) -> bytes:
+def compressed(content: bytes | memoryview) -> bytes:
     return len(content).to_bytes(8) + pa.compress(content, "zstd", asbytes=True)
 
 
