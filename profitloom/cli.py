@@ -25,6 +25,7 @@ def _settings_file(path: str) -> Settings:
 
 # How each type of keyword argument that jobs take is written on the command line.
 _OPTION_TYPES = {
+    bool: {"action": "store_true"},
     int: {"type": int, "metavar": "N"},
     int | None: {"type": _int_or_none, "metavar": "N|none"},
     Sequence[int]: {"type": int, "nargs": "+", "metavar": "N"},

@@ -1,7 +1,7 @@
 -- The pulled orders, shaped like the stored feed.
 SELECT landed AS seq, fetched_at, unnest(json_transform(record, '{
     "id": "BIGINT", "name": "VARCHAR", "order_number": "VARCHAR", "created_on": "VARCHAR",
-    "source_name": "VARCHAR", "tags": "VARCHAR", "status": "VARCHAR",
+    "source_name": "VARCHAR", "tags": "VARCHAR", "status": "VARCHAR", "financial_status": "VARCHAR",
     "total_line_items_price": "VARCHAR", "total_discounts": "VARCHAR",
     "line_items": [{"variant_id": "BIGINT", "title": "VARCHAR", "quantity": "VARCHAR",
         "price": "VARCHAR"}],

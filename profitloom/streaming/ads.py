@@ -12,7 +12,8 @@ from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
 from profitloom.sources.ad_reports import parse_reports, rejected_reports
-from profitloom.sources.inputs import Landing, input_version, read_input, stream_input
+from profitloom.sources.inputs import Landing, input_version, read_input
+from profitloom.streaming.feeds import Feed
 from profitloom.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -29,6 +30,7 @@ def stream_ad_restatement(
     out_dir: str | None = None,
     *,
     open_days: int = social_ads.OPEN_DAYS,
+    from_raw: bool = False,
     pace: Pace = CATCH_UP,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -37,10 +39,11 @@ def stream_ad_restatement(
     Lateness is judged by when a copy was fetched, not when it got here. The stream's state holds
     the latest accepted copy of each ad-day, and those that a batch touches are written to
     `live_open_ad_days`. Later copies are set aside in `late_ad_copies` for a batch backfill.
+    With `from_raw`, the copies come from landing API pages.
     """
     out = Output(spark, out_dir)
     store = out.keyed("live_open_ad_days", social_ads.AD_DAY, by_date=True)
-    late = out.keyed("late_ad_copies", ["seq"], best_first="seq")
+    late = out.keyed("late_ad_copies", ["seq", *social_ads.AD_DAY], best_first="seq")
     published = out.keyed("live_social_spend", ["date", "channel"])
 
     def on_batch(batch: DataFrame, _: int) -> None:
@@ -56,21 +59,44 @@ def stream_ad_restatement(
             days = social_ads.daily_channel_spend(store.read_groups(touched, first, last))
             published.replace_groups(touched, reported(days.drop("day_spend")))
 
-    insights = stream_input(spark, data_dir, "ad_insights", pace.files_per_batch)
-    copies = social_ads.ad_day_copies(insights, "seq", "fetched_at")
+    feed = Feed(out, data_dir, "live_social_spend", "ad_insights", pace, from_raw)
+    copies = social_ads.ad_day_copies(feed.stream(), "seq", "fetched_at")
     in_time = social_ads.fetched_in_time(open_days, settings)
     both = interleave(social_ads.latest(copies.where(in_time)), copies.where(f"NOT {in_time}"))
-    run_stream(both, on_batch, out, "live_social_spend", pace)
+    run_stream(both, on_batch, out, "live_social_spend", pace, landings=[feed])
     return published.read_or_empty("date date, channel string, ads bigint, spend double")
 
 
+def stream_pulled_ad_spend(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Keep daily social spend in `live_social_spend`, straight from landing API pages.
+
+    A raw page was fetched when its file was last modified, so keep that time when copying one.
+    Bad pages go to `live_social_spend_rejected_pages`.
+    """
+    options = {"from_raw": True, "pace": pace, "settings": settings}
+    return stream_ad_restatement(spark, data_dir, out_dir, **options)
+
+
 def stream_ad_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    from_raw: bool = False,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the ads that break a spending rule in `live_ad_alerts`, raising and clearing alerts.
 
     A batch retests only the ads that it has figures for, over their days in `live_alert_ad_days`.
-    All ads are retested at the start if the rules have changed since the last one.
+    All ads are retested at the start if the rules have changed since the last one. With
+    `from_raw`, the figures come from landing API pages.
     """
     out = Output(spark, out_dir)
     rule_sets = read_input(spark, data_dir, "ad_rules")
@@ -94,8 +120,9 @@ def stream_ad_alerts(
             published.replace(alerts(store.read()))
 
     rebuild_if_stale(out, "live_ad_alerts", input_version(spark, data_dir, "ad_rules"), retest)
-    insights = stream_input(spark, data_dir, "ad_insights", pace.files_per_batch)
-    run_stream(social_ads.ad_day_copies(insights, "seq"), on_batch, out, "live_ad_alerts", pace)
+    feed = Feed(out, data_dir, "live_ad_alerts", "ad_insights", pace, from_raw)
+    copies = social_ads.ad_day_copies(feed.stream(), "seq")
+    run_stream(copies, on_batch, out, "live_ad_alerts", pace, landings=[feed])
     return published.read_or_empty(
         "rule_set string, ad_id string, spend double, violation_reasons array<string>"
     )

@@ -13,7 +13,8 @@ from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
-from profitloom.sources.inputs import empty_input, stream_input
+from profitloom.sources.inputs import empty_input
+from profitloom.streaming.feeds import Feed
 from profitloom.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -30,19 +31,21 @@ def stream_orders_upsert(
     out_dir: str | None = None,
     *,
     horizon_days: int | None = None,
+    from_raw: bool = False,
     pace: Pace = CATCH_UP,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep the latest copy of every order, whole, in `live_orders`.
 
     With `horizon_days`, such as 60, an order stops taking updates at that age. Keep the same
-    value for the life of the table.
+    value for the life of the table. With `from_raw`, the copies come from landing API pages.
     """
-    out = Output(spark, out_dir)
+    out, name = Output(spark, out_dir), "live_orders"
     rank = "seq" if horizon_days is None else reach_rank(horizon_days, settings)
-    store = out.keyed("live_orders", ["id"], best_first=f"{rank} DESC")
-    copies = stream_input(spark, data_dir, "order_feed", pace.files_per_batch).dropna(subset="id")
-    run_stream(copies, lambda batch, _: store.upsert(batch), out, "live_orders", pace)
+    store = out.keyed(name, ["id"], best_first=f"{rank} DESC")
+    feed = Feed(out, data_dir, name, "order_feed", pace, from_raw)
+    copies = feed.stream().dropna(subset="id")
+    run_stream(copies, lambda batch, _: store.upsert(batch), out, name, pace, landings=[feed])
     orders = store.read() if store.exists() else empty_input(spark, "order_feed")
     return reported(
         describe_orders(orders, settings),
@@ -51,11 +54,28 @@ def stream_orders_upsert(
     )
 
 
+def stream_pulled_orders(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Keep the last listing of every order in `live_orders`, straight from landing API pages.
+
+    An order's `seq` is that of its page. Bad pages go to `live_orders_rejected_pages`.
+    """
+    options = {"from_raw": True, "pace": pace, "settings": settings}
+    return stream_orders_upsert(spark, data_dir, out_dir, **options)
+
+
 def stream_order_fees(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
+    from_raw: bool = False,
     pace: Pace = CATCH_UP,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -67,6 +87,7 @@ def stream_order_fees(
 
     Two indexes say which orders and charges have ever had a fee key, so a batch reads only the
     buckets that it touches. If the lists of sources have changed, all orders are matched afresh.
+    With `from_raw`, orders come from landing API pages and charges from expense workbooks.
     """
     out = Output(spark, out_dir)
     order_store = out.keyed("live_order_keys", ["order_id"], bucket_by=["order_id"])
@@ -75,11 +96,14 @@ def stream_order_fees(
     charges_by_key = out.keyed("live_charges_by_key", [*FEE_KEY, *CHARGE], bucket_by=FEE_KEY)
     published = out.keyed("live_order_fees", ["order_id"])
 
-    copies = stream_input(spark, data_dir, "order_feed", pace.files_per_batch)
-    keys = copies.where("id IS NOT NULL").selectExpr(
+    order_feed, expense_feed = feeds = [
+        Feed(out, data_dir, "live_order_fees", table, pace, from_raw)
+        for table in ("order_feed", "expense_rows")
+    ]
+    keys = order_feed.stream().where("id IS NOT NULL").selectExpr(
         "id AS order_id", "seq", "name", "order_number"
     )
-    coded = ledger.coded_rows(stream_input(spark, data_dir, "expense_rows", pace.files_per_batch))
+    coded = ledger.coded_rows(expense_feed.stream())
 
     def index(orders: DataFrame, charges: DataFrame) -> None:
         keyed = ledger.with_fee_keys(charges, settings).where("join_key IS NOT NULL")
@@ -121,5 +145,5 @@ def stream_order_fees(
 
     sources = sorted(settings.marketplace_sources), sorted(settings.direct_sources)
     rebuild_if_stale(out, "live_order_fees", sources, rematch)
-    run_stream(interleave(keys, coded), on_batch, out, "live_order_fees", pace)
+    run_stream(interleave(keys, coded), on_batch, out, "live_order_fees", pace, landings=feeds)
     return published.read_or_empty("order_id bigint, total_fee double, has_fee_data boolean")

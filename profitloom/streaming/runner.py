@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.functions.python_rows import local_rows
 from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize, short_lived_scratch
-from profitloom.sources.inputs import Landing
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,12 @@ class Pace:
     files_per_batch: int | None = None
 
 
+class Swept(Protocol):
+    """An input whose new files have to be made ready before a stream can see them."""
+
+    def sweep(self) -> None: ...
+
+
 CATCH_UP = Pace()
 SWEEP_SECONDS = 60
 
@@ -39,7 +45,7 @@ def run_stream(
     name: str,
     pace: Pace,
     *,
-    landings: Sequence[Landing] = (),
+    landings: Sequence[Swept] = (),
 ) -> None:
     """Feed a stream's numbered batches to `on_batch`; of an aggregation, the rows that changed.
 
