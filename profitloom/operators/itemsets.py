@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from profitloom.functions.columns import named, sums
@@ -15,6 +17,14 @@ HEADS_PER_PART = 64
 """A longer basket is shared out among tasks in parts that pair up this many of its SKUs."""
 
 
+class _Pairs(NamedTuple):
+    frequent: DataFrame
+    spared: DataFrame
+    """The baskets in which a SKU headed no pairs."""
+    probed: DataFrame
+    """The sightings of pairs that were found in those instead."""
+
+
 def frequent_sets(
     basket_rows: DataFrame, recipes: DataFrame, min_orders: int, small_basket: int = SMALL_BASKET
 ) -> DataFrame:
@@ -29,14 +39,15 @@ def frequent_sets(
     baskets = lookup(items, support, "sku", "inner").groupBy("order_id").agg(
         *named(skus="sort_array(collect_list(struct(support, sku))).sku", orders="1L")
     )
-    pairs, sightings = _frequent_pairs(_distinct_baskets(baskets), [], min_orders, small_basket)
+    baskets = _distinct_baskets(baskets, small_basket)
+    pairs = _frequent_pairs(baskets, [], min_orders)
     # A triple is a frequent pair among the frequent partners of its rarest member.
-    partners = sightings.groupBy("basket", "orders", *named(c="a")).agg(
+    partners = _sightings(baskets, pairs).groupBy("basket", "orders", *named(c="a")).agg(
         *named(skus="sort_array(collect_list(b))")
     )
-    triples, _ = _frequent_pairs(_distinct_baskets(partners, "c"), ["c"], min_orders, small_basket)
-    sets = pairs.selectExpr("sort_array(array(a, b)) AS skus", "orders").unionByName(
-        triples.selectExpr("sort_array(array(a, b, c)) AS skus", "orders")
+    triples = _frequent_pairs(_distinct_baskets(partners, small_basket, "c"), ["c"], min_orders)
+    sets = pairs.frequent.selectExpr("sort_array(array(a, b)) AS skus", "orders").unionByName(
+        triples.frequent.selectExpr("sort_array(array(a, b, c)) AS skus", "orders")
     )
     all_orders = items.selectExpr("double(count(DISTINCT order_id))").scalar()
     members = lookup(sets.selectExpr("*", "explode(skus) AS sku"), support, "sku", "inner")
@@ -55,16 +66,15 @@ def frequent_sets(
     )
 
 
-def _distinct_baskets(baskets: DataFrame, *given: str) -> DataFrame:
+def _distinct_baskets(baskets: DataFrame, small_basket: int, *given: str) -> DataFrame:
     """Equal lists of `skus` as one numbered `basket`, with the `orders` that it stands for."""
     alike = baskets.where("size(skus) > 1").groupBy(*given, "skus").agg(*sums("orders"))
-    return materialize(alike.selectExpr("*", "monotonically_increasing_id() AS basket"))
+    is_long = f"size(skus) > {small_basket} AS is_long"
+    return materialize(alike.selectExpr("*", "monotonically_increasing_id() AS basket", is_long))
 
 
-def _frequent_pairs(
-    baskets: DataFrame, given: list[str], min_orders: int, small_basket: int
-) -> tuple[DataFrame, DataFrame]:
-    """The frequent pairs (a, b) among baskets with the same `given` SKUs, and their sightings.
+def _frequent_pairs(baskets: DataFrame, given: list[str], min_orders: int) -> _Pairs:
+    """The frequent pairs (a, b) among baskets with the same `given` SKUs.
 
     Pairs are counted as they are produced, never stored. But a SKU heads no pairs in its few
     longest baskets, which are too few to make a pair frequent: that is the prefix filter of
@@ -73,21 +83,60 @@ def _frequent_pairs(
     next to nothing, and there are never more probes than counted pairs.
     """
     head, pair, most_spared = [*given, "a"], [*given, "a", "b"], min_orders // 2
-    long = baskets.where(f"size(skus) > {small_basket}")
-    members = long.selectExpr(
-        *given, "basket", "orders", "size(skus) AS length", "posexplode(skus) AS (pos, a)"
-    )
+    members = _members(baskets.where("is_long"))
     spared = top_per_key(members.where("orders = 1"), head, "length DESC, basket", most_spared)
     spared = materialize(spared.select(*head, "basket", "orders"))
-    parts = members.join(spared, ["basket", "a"], "left_anti").groupBy(
+
+    seen = _pair_up(baskets, spared, given)
+    hopeful = materialize(_frequent(seen, pair, min_orders - most_spared))
+    probes = lookup(hopeful.drop("orders"), spared, head, "inner")
+    found = lookup(probes, members.selectExpr("basket", "a AS b"), ["basket", "b"], "left_semi")
+    pairs = materialize(_frequent(hopeful.unionByName(found.drop("basket")), pair, min_orders))
+    return _Pairs(pairs, spared, found)
+
+
+def _sightings(baskets: DataFrame, pairs: _Pairs) -> DataFrame:
+    """Each basket's frequent pairs (a, b) that a triple headed by `a` can grow from.
+
+    Such an `a` heads two frequent pairs, and `b` is in two. Baskets are trimmed to those SKUs
+    before they are paired up again, as in the transaction trimming of Park, Chen and Yu (SIGMOD
+    1995), so the long tail of products that sell with nothing in particular is expanded only once.
+    """
+    roles = pairs.frequent.selectExpr("stack(2, a, 1, b, 0) AS (sku, heads)").groupBy("sku")
+    roles = roles.agg(*named(pairs="count(*)", headed="sum(heads)"))
+    useful = pairs.frequent.drop("orders")
+    for member, enough in (("a", "headed > 1"), ("b", "pairs > 1")):
+        skus = roles.where(enough).selectExpr(f"sku AS {member}")
+        useful = lookup(useful, skus, member, "left_semi")
+    useful = materialize(useful)
+
+    skus = useful.selectExpr("explode(array(a, b)) AS a").distinct()
+    kept = lookup(_members(baskets.where("size(skus) > 2")), skus, "a", "left_semi")
+    trimmed = kept.groupBy("basket", "orders", "is_long").agg(
+        *named(skus="sort_array(collect_list(struct(pos, a))).a")
+    )
+    seen = _pair_up(materialize(trimmed.where("size(skus) > 2")), pairs.spared, [])
+    return lookup(seen.unionByName(pairs.probed), useful, ["a", "b"], "left_semi")
+
+
+def _members(baskets: DataFrame) -> DataFrame:
+    return baskets.selectExpr(
+        "* EXCEPT (skus)", "size(skus) AS length", "posexplode(skus) AS (pos, a)"
+    )
+
+
+def _pair_up(baskets: DataFrame, spared: DataFrame, given: list[str]) -> DataFrame:
+    """Each SKU `a` of a basket with each later one `b`, unless `a` is spared that basket."""
+    long = baskets.where("is_long")
+    parts = _members(long).join(spared, ["basket", "a"], "left_anti").groupBy(
         "basket", *named(part=f"pos div {HEADS_PER_PART}")
     )
     parts = lookup(parts.agg(*named(heads="collect_list(pos)")), long, "basket", "inner")
     tasks = baskets.sparkSession.sparkContext.defaultParallelism
-    heads = baskets.where(f"size(skus) <= {small_basket}").selectExpr(
+    heads = baskets.where("NOT is_long").selectExpr(
         "*", "sequence(0, size(skus) - 2) AS heads"
     ).unionByName(parts.repartition(tasks, "basket", "part").drop("part"))
-    seen = heads.selectExpr("*", "explode(heads) AS pos").selectExpr(
+    return heads.selectExpr("*", "explode(heads) AS pos").selectExpr(
         *given,
         "basket",
         "orders",
@@ -95,12 +144,6 @@ def _frequent_pairs(
         "explode(slice(skus, pos + 2, size(skus))) AS b",
     )
 
-    hopeful = materialize(_frequent(seen, pair, min_orders - most_spared))
-    probes = lookup(hopeful.drop("orders"), spared, head, "inner")
-    found = lookup(probes, members.selectExpr("basket", "a AS b"), ["basket", "b"], "left_semi")
-    pairs = materialize(_frequent(hopeful.unionByName(found.drop("basket")), pair, min_orders))
-    return pairs, lookup(seen.unionByName(found), pairs.drop("orders"), pair, "left_semi")
-
 
 def _frequent(sightings: DataFrame, members: list[str], min_orders: int) -> DataFrame:
     return sightings.groupBy(*members).agg(*sums("orders")).where(f"orders >= {min_orders}")

@@ -9,6 +9,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
+from profitloom.operators import itemsets
 from profitloom.operators.itemsets import frequent_sets
 from profitloom.plans.books import Books
 from profitloom.plans.catalogue import bundles
@@ -147,6 +148,31 @@ def test_wholesale_baskets_are_counted_before_they_are_probed(spark):
     assert max(rows.count() for rows in stored) < len(rows)
 
 
+def test_products_outside_any_frequent_pair_are_paired_up_only_once(spark, monkeypatch):
+    rng = random.Random(0)
+    rows = [
+        (number, sku, 1)
+        for number in range(200)
+        for sku in ("A", "B", "C", *(f"S{n}" for n in rng.sample(range(300), 30)))
+        if len(sku) > 1 or number < 15
+    ]
+    baskets = spark.createDataFrame(rows, "order_id long, sku string, quantity long")
+    recipes = spark.createDataFrame([], "combo_sku string, component_sku string")
+    expansions, pair_up = [], itemsets._pair_up
+
+    def noted(*arguments):
+        expansions.append(pair_up(*arguments))
+        return expansions[-1]
+
+    monkeypatch.setattr(itemsets, "_pair_up", noted)
+    found = frequent_sets(baskets, recipes, 15)
+    assert set(rows_of(found, "sku_1", "sku_2", "sku_3", "orders")) == {
+        ("A", "B", None, 15), ("A", "C", None, 15), ("B", "C", None, 15), ("A", "B", "C", 15),
+    }
+    first, second, _ = (pairs.count() for pairs in expansions)
+    assert first > 10_000 and second <= 3 * 15
+
+
 def test_the_margin_of_a_tiny_share_of_revenue(spark, folder):
     folder.add("product_feed", product(A=1)).add("cost_rows", *costs(A=10))
     folder.add("combo_rows", *recipe("K", {"A": 2}))
