@@ -1,8 +1,10 @@
 """Daily profit kept current straight from landing API pages, workbooks and ad reports.
 
 Besides orders and ad spend, fees and costs change here too. The stored orders that a new charge or
-cost concerns are priced afresh, and booked like new copies. They are found by filtering a scan of
-the stored orders, which is done only for a batch that has such news.
+cost concerns are priced afresh, and booked like new copies. Three indexes say which orders have
+ever had a fee key or a variant, and which charges a fee key. So a batch reads only the buckets of
+the orders and of the ledger that it touches. An index is written before the rows that it points
+to, and an entry that no longer holds costs only a needless look.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profitloom.filesystem import Folder
 from profitloom.operators import catalogue, ledger, social_ads
 from profitloom.operators.fees import order_keys
 from profitloom.operators.keyed import with_keys_in
@@ -24,7 +27,7 @@ from profitloom.session import concurrently
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
-from profitloom.sinks.tables import Change
+from profitloom.sinks.tables import Change, KeyedTable
 from profitloom.sources.inputs import RAW_FOLDERS, Landing, input_version
 from profitloom.sources.pages import page_insights, page_products
 from profitloom.sources.workbooks import COMBOS, EXPENSES, PRODUCTS, export_rows
@@ -39,6 +42,7 @@ from profitloom.streaming.runner import (
 )
 
 _NAME = "live_raw_daily_pnl"
+_INDEXED = "_INDEXED"
 _SHEET_ROW = ["file_name", "modified_at", "row_no"]
 _COST_TABLES = ("variants", "product_costs", "recipes", "combo_names")
 
@@ -70,6 +74,10 @@ def stream_profit_from_raw(
     return intake.live.read()
 
 
+def _index(out: Output, name: str, by: list[str], of: list[str]) -> KeyedTable:
+    return out.keyed(f"live_raw_{name}", [*by, *of], bucket_by=by)
+
+
 class _Intake:
     """Takes batches of raw files into the live books and the stores."""
 
@@ -78,6 +86,9 @@ class _Intake:
         self.live = LiveBooks(out, _NAME, "live_raw", empty.settings)
         self.order_store = stores.open_store(out, "order_store")
         self.ledger = out.keyed("ledger_store", CHARGE, bucket_by=CHARGE)
+        self.orders_by_key = _index(out, "orders_by_key", FEE_KEY, ["order_id"])
+        self.orders_by_variant = _index(out, "orders_by_variant", ["variant_id"], ["order_id"])
+        self.charges_by_key = _index(out, "charges_by_key", FEE_KEY, CHARGE)
         self.cost_sources = {
             "variants": out.keyed("live_raw_variants", ["variant_id"], best_first="seq DESC"),
             "cost_rows": out.keyed("live_raw_cost_rows", _SHEET_ROW, best_first="row_no"),
@@ -110,6 +121,7 @@ class _Intake:
             self.spark,
             lambda: self.order_store.upsert(with_keys_in(pulled, winners, winners.columns)),
             lambda: stores.open_store(self.out, "ad_day_store").upsert(ad_days.new.drop("seq")),
+            lambda: self._index_orders(orders.new),
         )
         spend = {live.ad_days: ad_days, live.marketplace_days: marketplace_days}
         live.post(number, {live.orders: orders} | spend)
@@ -117,6 +129,7 @@ class _Intake:
         # What has changed is told from these two, so a repeated batch must find them as they were.
         if charges:
             charges.commit()
+            self._ledger_version().write_text(_INDEXED, "")
         if costs is not None:
             live.costs.replace(costs)
         stores.create_missing_stores(self.empty, self.out)
@@ -128,9 +141,12 @@ class _Intake:
             live.costs.replace(self._work_out_costs())
         if self.ledger.exists():
             live.fees.replace(self.empty.using(charges=self.ledger.read()).fee_totals)
+            self.charges_by_key.replace(self._fee_keys_of(self.ledger.read()))
         if live.orders.exists():
             orders = describe_orders(self.order_store.read(), self.settings)
-            live.orders.replace(live.priced(materialize(orders.select("seq", *PROFIT_COLUMNS))))
+            orders = materialize(orders.select("seq", *PROFIT_COLUMNS))
+            self._index_orders(orders)
+            live.orders.replace(live.priced(orders))
         if live.published.exists():
             live.republish()
 
@@ -179,22 +195,42 @@ class _Intake:
         change = self.ledger.preview(offered, ledger.EXPORT_ORDER)
         routed = partial(ledger.routed_charges, settings=self.settings)
         keys = materialize(routed(offered.unionByName(change.old)).select(*FEE_KEY).distinct())
-        totals = ledger.fee_totals(with_keys_in(routed(change.merged()), keys, FEE_KEY))
+        self._index_charges(change.new)
+        theirs = change.groups(materialize(self.charges_by_key.read_groups(keys).select(*CHARGE)))
+        totals = ledger.fee_totals(with_keys_in(routed(theirs), keys, FEE_KEY))
         self.live.fees.replace_groups(keys, totals)
         return change, keys
 
+    def _index_charges(self, new: DataFrame) -> None:
+        """The whole ledger is indexed too if a batch job was the last to write to it."""
+        if self.ledger.exists() and not self._ledger_version().holds(_INDEXED):
+            self.charges_by_key.replace(self._fee_keys_of(self.ledger.read()))
+        self.charges_by_key.upsert(self._fee_keys_of(new))
+
+    def _ledger_version(self) -> Folder:
+        return Folder(self.spark, f"{self.ledger.path}/{self.ledger.live_versions()[-1]}")
+
+    def _fee_keys_of(self, charges: DataFrame) -> DataFrame:
+        keyed = ledger.with_fee_keys(charges, self.settings).where("join_key IS NOT NULL")
+        return keyed.select(*FEE_KEY, *CHARGE)
+
+    def _index_orders(self, orders: DataFrame) -> None:
+        lines = order_lines(orders, "order_id").where("variant_id IS NOT NULL")
+        concurrently(
+            self.spark,
+            lambda: self.orders_by_key.upsert(order_keys(orders, "order_id")),
+            lambda: self.orders_by_variant.upsert(lines.drop("pos").distinct()),
+        )
+
     def _mispriced(self, fee_keys: DataFrame | None, costs: DataFrame | None) -> DataFrame | None:
         """The stored orders with one of these fee keys, or a variant whose cost has changed."""
         if not self.live.orders.exists():
             return None
-        orders, concerned = self.live.orders.read(), []
-        if fee_keys is not None:
-            concerned.append(with_keys_in(order_keys(orders, "order_id"), fee_keys, FEE_KEY))
+        concerned = [] if fee_keys is None else [self.orders_by_key.read_groups(fee_keys)]
         if costs is not None:
             recosted = materialize(costs.drop("sku").subtract(self.live.stored_costs().drop("sku")))
             if not recosted.isEmpty():
-                lines = order_lines(orders, "order_id")
-                concerned.append(with_keys_in(lines, recosted, ["variant_id"]))
+                concerned.append(self.orders_by_variant.read_groups(recosted.select("variant_id")))
         if not concerned:
             return None
         ids = materialize(reduce(DataFrame.union, (rows.select("order_id") for rows in concerned)))

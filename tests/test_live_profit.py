@@ -24,6 +24,7 @@ from tests.builders import (
     xlsx,
 )
 from tests.support import (
+    DataFolder,
     assert_matches_sql,
     assert_same_rows,
     day,
@@ -108,6 +109,53 @@ def test_raw_files_in_any_order_give_the_first_run(spark, folder, test_data, out
     assert_same_rows(rows_of(land_and_run()), rows_of(expected))
 
 
+def workbook(path: str, export, rows: list[dict]) -> dict:
+    return {"path": path, "content": xlsx(sheet(export, rows))}
+
+
+def test_a_late_charge_and_cost_read_only_their_own_orders(spark, folder, out_dir, monkeypatch):
+    numbers = range(2000)
+    folder.add(
+        "api_pages",
+        page("orders", *(order(n, line_items=[line(n)]) for n in numbers)),
+        page("products", product(**{f"P{n}": n for n in numbers})),
+    )
+    charges = [charge(f"M{n}", 1) for n in numbers]
+    folder.add("workbook_files", workbook("expenses/a.xlsx", EXPENSES, charges))
+    stream_profit_from_raw(spark, folder.path, out_dir)
+
+    scans, scan = [], Table._scan
+
+    def noted(table: Table, *arguments):
+        scans.append((Path(table.path).name, rows := scan(table, *arguments)))
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", noted)
+    folder.add(
+        "workbook_files",
+        workbook("expenses/b.xlsx", EXPENSES, [charge("M7", 5)]),
+        workbook("costs/products_export.xlsx", PRODUCTS, costs(P9=40)),
+    )
+    days = stream_profit_from_raw(spark, folder.path, out_dir)
+    assert rows_of(days, "orders", "total_fee", "cogs") == [(2000, 2005, 40)]
+    large = ("ledger_store", "live_raw_orders", "live_raw_charges", "live_raw_fees")
+    read = [(name, rows.count()) for name, rows in scans if name.startswith(large)]
+    assert {"ledger_store", "live_raw_orders"} <= {name for name, count in read if count}
+    assert max(count for _, count in read) < 10
+
+
+def test_charges_that_a_batch_job_merged_stay_in_a_renewed_total(spark, folder, tmp_path, out_dir):
+    def charged(data: DataFolder, name: str, amount: int) -> str:
+        export = workbook(f"expenses/{name}.xlsx", EXPENSES, [charge("M1", amount)])
+        return data.add("workbook_files", export).path
+
+    folder.add("api_pages", page("orders", order(1)))
+    stream_profit_from_raw(spark, charged(folder, "a", 1), out_dir)
+    JOBS["expense_ledger_merge"](spark, charged(DataFolder(tmp_path / "other"), "b", 20), out_dir)
+    days = stream_profit_from_raw(spark, charged(folder, "c", 300), out_dir)
+    assert rows_of(days, "total_fee") == [(321,)]
+
+
 def test_late_costs_and_charges_reach_the_orders_before_them(spark, tmp_path, out_dir):
     def land_and_run(files: dict) -> list[tuple]:
         for name, content in files.items():
