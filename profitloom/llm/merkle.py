@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees: root, sections, paragraphs and their sentences.
 
 Equal roots mean equal texts. Where two roots differ, only the branches whose digests differ are
-followed down, and the sentences that they end in are the edits.
+followed down, and the sentences that they end in are the edits. A very long sentence, such as a
+text without punctuation, is cut into several leaves at places that its content chooses.
 
 A null text is the empty one, whose tree is a bare root. Texts of any length are read whole. Null
 ids and repeated rows pass through, an empty table gives no rows, and nothing is shuffled.
@@ -14,17 +15,23 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profitloom.llm.arrays import GOLDEN, scramble
 from profitloom.llm.frames import id_and_text, text_of
 from profitloom.llm.tasks import Batches, Columns, columns_of, map_batches, rows_of
 
 LEVELS = ("document", "section", "paragraph", "sentence")
 # Without blank lines or headings, about one paragraph in so many ends its section.
 SECTION_PARAGRAPHS = 8
+# A sentence of more code points than the first is cut into leaves of about the second.
+LONG_SENTENCE, LEAF_SIZE = 1024, 128
+_CUT_WINDOW = 16
 
 _PARAGRAPH = re.compile(r"[^\n]*+\n(?:[ \t\r]*+\n)*+|[^\n]++")
 _SENTENCE = re.compile(r"(?:[^.!?。]++|[.!?]++(?!\s))*+(?:[.!?]++\s++|。|\Z)")
@@ -98,12 +105,28 @@ def compare_versions(
 
 
 def _paragraph(text: str) -> Node:
-    sentences = [
-        Node(hashlib.sha256(b"\0" + sentence.encode()).digest(), len(sentence))
-        for sentence in _SENTENCE.findall(text)
-        if sentence
-    ]
-    return _branch(sentences)
+    leaves = _SENTENCE.findall(text)
+    if len(text) > LONG_SENTENCE:
+        leaves = [leaf for sentence in leaves for leaf in _cut_by_content(sentence)]
+    return _branch([
+        Node(hashlib.sha256(b"\0" + leaf.encode()).digest(), len(leaf)) for leaf in leaves if leaf
+    ])
+
+
+def _cut_by_content(sentence: str) -> list[str]:
+    """Cut after each window of code points whose hash is a multiple of `LEAF_SIZE`.
+
+    That needs no spaces between words. A window that overlaps an earlier such one does not count,
+    so a repeated character cannot make a leaf of each.
+    """
+    if len(sentence) <= LONG_SENTENCE:
+        return [sentence]
+    hashes, width = np.frombuffer(sentence.encode("utf-32-le"), "<u4").astype(np.uint64), 1
+    while width < _CUT_WINDOW:
+        hashes, width = scramble(hashes[:-width] * GOLDEN + hashes[width:]), 2 * width
+    ends = np.flatnonzero(hashes % LEAF_SIZE == 0) + width
+    cuts = ends[np.diff(ends, prepend=0) >= width].tolist()
+    return [sentence[start:end] for start, end in pairwise([0, *cuts, len(sentence)])]
 
 
 def build_tree(text: str, paragraph: Callable[[str], Node] = _paragraph) -> Node:
