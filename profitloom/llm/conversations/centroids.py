@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow.compute as pc
@@ -86,14 +85,12 @@ def _finished_in_tasks(nodes: DataFrame, values: Sequence[str], added: Sequence[
     result = nodes.drop("top", "weight", *added).schema
 
     def finish(batches: Batches) -> Iterator[Columns]:
-        for batch, offsets in whole_groups(batches, ["component"]):
+        for batch, _ in whole_groups(batches, ["component"]):
             parents = pc.index_in(batch["parent"], value_set=batch["node"])
             inside = pc.equal(batch["top"].take(parents), batch["top"])
             parents = pc.if_else(inside, parents, -1).fill_null(-1).to_numpy()
             own, totals = (np.stack([batch[n] for n in names], axis=1) for names in (values, added))
-            for first, last in pairwise(offsets.tolist()):
-                totals[first:last] += decompose(parents[first:last] - first, own[first:last])
-            summed = dict(zip(values, totals.T))
+            summed = dict(zip(values, (totals + decompose(parents, own)).T))
             yield [summed.get(name, batch[name]) for name in result.names]
 
     grouped = nodes.withColumn("component", F.xxhash64("top")).repartition("component")
@@ -101,27 +98,45 @@ def _finished_in_tasks(nodes: DataFrame, values: Sequence[str], added: Sequence[
 
 
 def decompose(parents: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Subtree totals of a small forest. Parents come before children, and a top's is negative."""
-    parent, totals = parents.tolist(), np.zeros_like(values)
-    components = list(_connected(range(len(parent)), parent).values())
-    while components:
-        nodes = components.pop()
-        below = dict.fromkeys(nodes, 1)
-        for node in nodes[:0:-1]:
-            below[parent[node]] += below[node]
-        path = [node for node in nodes if 2 * below[node] > len(nodes)]
-        centroid = path[-1]
-        pieces = _connected([node for node in nodes if node != centroid], parent)
-        under = [node for top, piece in pieces.items() if parent[top] == centroid for node in piece]
-        totals[path] += values[[centroid, *under]].sum(axis=0)
-        components.extend(pieces.values())
+    """Subtree totals of a small forest. Parents come before children, and a top's is negative.
+
+    All components are split at once, level by level. The nodes that are left are lined up by
+    component and then depth first, so what a component has below a node directly follows it.
+    """
+    first, end = _depth_first_spans(parents.tolist())
+    totals, nodes = np.zeros_like(values), np.argsort(first)
+    tops = _last_marked(nodes, parents[nodes] < 0)
+    while len(nodes):
+        places, lane = np.arange(len(nodes)), first[tops] * (len(parents) + 1)
+        below = np.searchsorted(lane + first[nodes], lane + end[nodes]) - places
+        starts, component = np.flatnonzero(nodes == tops), np.cumsum(nodes == tops) - 1
+        on_path = 2 * below > below[starts][component]
+        centroid = np.maximum.reduceat(places * on_path, starts)[component]
+
+        cut = (centroid <= places) & (places < centroid + below[centroid])
+        cut_totals = np.add.reduceat(values[nodes] * cut[:, None], starts)
+        totals[nodes[on_path]] += cut_totals[component[on_path]]
+
+        tops = np.where(cut, _last_marked(nodes, parents[nodes] == nodes[centroid]), tops)
+        left = np.flatnonzero(places != centroid)
+        left = left[np.argsort(first[tops[left]], kind="stable")]
+        nodes, tops = nodes[left], tops[left]
     return totals
 
 
-def _connected(nodes: Sequence[int], parent: list[int]) -> dict[int, list[int]]:
-    """The connected pieces among some nodes, by their tops."""
-    top_of, pieces = {}, {}
-    for node in nodes:
-        top = top_of[node] = top_of.get(parent[node], node)
-        pieces.setdefault(top, []).append(node)
-    return pieces
+def _depth_first_spans(parents: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each node's subtree starts and ends in a depth-first order of the forest."""
+    above_tops = len(parents)
+    parents = [parent if parent >= 0 else above_tops for parent in parents]
+    sizes, first = [1] * above_tops + [0], [0] * (above_tops + 1)
+    for node in reversed(range(above_tops)):
+        first[node] = sizes[parents[node]]
+        sizes[parents[node]] += sizes[node]
+    for node, parent in enumerate(parents):
+        first[node] += first[parent]
+    return np.array(first[:-1]), np.add(first, sizes)[:-1]
+
+
+def _last_marked(nodes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """For each place, the nearest marked node at or before it."""
+    return nodes[np.maximum.accumulate(np.arange(len(nodes)) * marks)]

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -63,6 +64,25 @@ def test_a_task_gives_the_totals_of_a_walk_up_the_forest(drawn):
     assert np.array_equal(centroids.decompose(parents, values), expected)
 
 
+@pytest.mark.parametrize("shape", ["chain", "star", "binary", "comb", "loose"])
+def test_a_task_takes_logarithmically_many_levels_on_any_shape(monkeypatch, shape):
+    nodes = np.arange(5000)
+    parents = {
+        "chain": nodes - 1,
+        "star": np.minimum(nodes - 1, 0),
+        "binary": (nodes - 1) // 2,
+        "comb": nodes - 2 + nodes % 2,
+        "loose": -1 - nodes,
+    }[shape]
+    values = np.random.default_rng(0).integers(-(2**40), 2**40, (len(nodes), 2))
+    expected = values.copy()
+    for node in np.flatnonzero(parents >= 0)[::-1]:
+        expected[parents[node]] += expected[node]
+    with mock.patch.object(centroids, "_last_marked", wraps=centroids._last_marked) as new_tops:
+        assert np.array_equal(centroids.decompose(parents, values), expected)
+    assert new_tops.call_count <= 1 + len(nodes).bit_length()
+
+
 @pytest.fixture
 def splits(monkeypatch):
     """Grows by one for each level that joins split."""
