@@ -226,6 +226,8 @@ class _Intake:
         """The stored orders with one of these fee keys, or a variant whose cost has changed."""
         if not self.live.orders.exists():
             return None
+        if not (self.orders_by_key.exists() and self.orders_by_variant.exists()):
+            self._index_orders(self.live.orders.read())
         concerned = [] if fee_keys is None else [self.orders_by_key.read_groups(fee_keys)]
         if costs is not None:
             recosted = materialize(costs.drop("sku").subtract(self.live.stored_costs().drop("sku")))

@@ -156,6 +156,18 @@ def test_charges_that_a_batch_job_merged_stay_in_a_renewed_total(spark, folder,
     assert rows_of(days, "total_fee") == [(321,)]
 
 
+def test_the_indexes_follow_changed_sources(spark, folder, out_dir):
+    def fees(name: str, amount: int, **settings) -> list[tuple]:
+        export = workbook(f"expenses/{name}.xlsx", EXPENSES, [charge("M1", amount)])
+        data_dir = folder.add("workbook_files", export).path
+        days = stream_profit_from_raw(spark, data_dir, out_dir, settings=Settings(**settings))
+        return rows_of(days, "total_fee")
+
+    folder.add("api_pages", page("orders", order(1)))
+    assert fees("a", 1, marketplace_sources=["lazada"]) == [(0,)]
+    assert fees("b", 20) == [(21,)]
+
+
 def test_late_costs_and_charges_reach_the_orders_before_them(spark, tmp_path, out_dir):
     def land_and_run(files: dict) -> list[tuple]:
         for name, content in files.items():
