@@ -87,6 +87,12 @@ class Folder:
         if not self._files.rename(unfinished, self._as_path(self._path, name)):
             raise OSError(f"cannot create {name} in {self.qualified()}")
 
+    def can_open(self, path: str) -> bool:
+        """Whether a file inside the folder is still there and may be read."""
+        if file := self._open_if_possible(path):
+            file.close()
+        return file is not None
+
     def resolved(self) -> str:
         """The address on the store that holds the folder, behind any mount table."""
         known, rest = self._files.makeQualified(self._path), ""
@@ -98,6 +104,10 @@ class Folder:
         """The path with its scheme, as Spark's file sources report it."""
         return self._files.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The qualified path with its special characters escaped."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         self._create()

@@ -2,8 +2,10 @@
 
 Spark's file sources pass over empty files and over names that start with "_" or ".". People do
 save reports as `_may/a.csv`, and an empty download has to show up in an audit. So the folder is
-also listed through Hadoop, and those files are staged: copied under a visible name, behind a line
-that holds their true path and time. Executors then read them like all the others.
+also listed through Hadoop. A batch read gives Spark the hidden files under visible names, through a
+mount table of its own, and executors read them where they are. A stream cannot change its mount
+table, so its hidden files are staged: copied under a visible name, behind a line that holds their
+true path and time. An empty or unreadable file is staged as that line alone.
 
 Every reader here gives `path` inside the folder, `modified_at` and `content`.
 """
@@ -15,6 +17,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -32,23 +35,25 @@ _CHECKSUM_FILE = r"(?:.*/)?\.[^/]*\.crc"
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files at any depth. One that was staged and could not be opened has no content.
+    """All files at any depth. One with a hidden name that cannot be opened has no content.
 
-    A hidden folder is read where it is, by naming it to Spark. Only files that are themselves
-    hidden or empty are copied.
+    No content is copied or passes through the driver. A hidden folder is read by naming it to
+    Spark, and a file that is hidden itself through a link.
     """
-    roots, unseen = {folder}, []
+    source, roots, linked, blank = Folder(spark, folder), {folder}, [], []
     for file in _passed_over(spark, folder):
         if file.length and not re.search(_HIDDEN_FILE, file.path):
             roots.add(f"{folder}/{re.match(f'(?s).*{_HIDDEN}', file.path)[0]}")
         else:
-            unseen.append(file)
+            (linked if file.length and source.can_open(file.path) else blank).append(file)
     paths = sorted(map(unglobbed, roots))
     files = _visible(spark, _binary(spark.read).load(paths), folder, _HIDDEN_FILE)
-    if not unseen:
-        return files
-    _stage(spark, folder, unseen, staging := scratch_path(spark))
-    return files.union(_unwrapped(_binary(spark.read).load(staging)))
+    if linked:
+        files = files.union(_through_links(spark, source.uri(), linked))
+    if blank:
+        _stage(spark, folder, blank, staging := scratch_path(spark))
+        files = files.union(_unwrapped(_binary(spark.read).load(staging)))
+    return files
 
 
 def stream_visible(spark: SparkSession, reader: DataStreamReader, folder: str) -> DataFrame:
@@ -84,6 +89,22 @@ def _passed_over(spark: SparkSession, folder: str) -> Iterator[File]:
             yield file
 
 
+def _through_links(spark: SparkSession, folder_uri: str, files: list[File]) -> DataFrame:
+    """Read files under the hex digits of their paths, from a mount table in the reader's options.
+
+    Hadoop remembers a mount table by its name, so that is a digest of the links.
+    """
+    targets = {file.path.encode().hex(): f"{folder_uri}/{quote(file.path)}" for file in files}
+    table = "t" + hashlib.sha256(json.dumps(targets, sort_keys=True).encode()).hexdigest()[:32]
+    links = {f"fs.viewfs.mounttable.{table}.link./{name}": uri for name, uri in targets.items()}
+    found = _binary(spark.read).load([f"viewfs://{table}/{name}" for name in targets], **links)
+    return found.selectExpr(
+        "string(unhex(substring_index(path, '/', -1))) AS path",
+        "modificationTime AS modified_at",
+        "content",
+    )
+
+
 def _stage(spark: SparkSession, folder: str, files: Iterable[File], staging: str) -> None:
     source, target = Folder(spark, folder), Folder(spark, staging)
     present, copies = {file.path for file in target.files()}, []

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from profitloom.filesystem import Folder
 from profitloom.jobs import JOBS
 from profitloom.sinks.output import Output
 from profitloom.sources.inputs import InputError, read_input
@@ -96,12 +97,28 @@ def test_every_file_is_read_alike_from_a_local_and_a_mounted_folder(spark, land,
     assert rows_of(read_input(spark, f"{mounted}/a [b]", "ad_report_files")) == found
 
 
-def test_only_files_that_are_hidden_themselves_are_copied(spark, land):
+def test_only_files_that_are_hidden_themselves_get_another_name(spark, land):
     data_dir = land({f"workbook_files/{name}": b"x" for name in ("a", "_old/b", "_old/c/d", "_e")})
     files = read_input(spark, data_dir, "workbook_files").inputFiles()
     assert sorted(data_dir in file for file in files) == [False, True, True, True]
 
 
+def test_hidden_files_are_read_in_place_however_many_land(spark, land, monkeypatch):
+    monkeypatch.setattr(Folder, "copy_in", None)
+    for count in (2, 80):
+        files = {f"_{n} #?,%41${{x}}.csv": b"%d of %d" % (n, count) for n in range(count)}
+        data_dir = land({f"ad_report_files/{name}": content for name, content in files.items()})
+        found = read_input(spark, data_dir, "ad_report_files")
+        assert rows_of(found, "path", "content") == sorted(files.items())
+
+
+def test_a_hidden_file_that_cannot_be_opened_has_a_row_without_content(spark, land, monkeypatch):
+    data_dir = land({"ad_report_files/a.csv": b"a", "ad_report_files/_b.csv": b"b"})
+    monkeypatch.setattr(Folder, "_open_if_possible", lambda folder, path: None)
+    found = read_input(spark, data_dir, "ad_report_files")
+    assert dict(rows_of(found, "path", "content")) == {"a.csv": b"a", "_b.csv": None}
+
+
 def test_a_whole_run_and_a_stream_on_a_mounted_folder(spark, land, new_shop, mounted):
     land({"ad_report_files/_b.csv": ad_report(rows=[[1, "Candles", 100]])})
     days = JOBS["first_run_from_raw"](spark, f"{mounted}/raw", f"{mounted}/out")
