@@ -57,24 +57,26 @@ class LiveBooks:
             self.marketplace_days: partial(postings.marketplace_entries, settings=settings),
         }
 
-    def stored_costs(self) -> DataFrame:
-        return self.costs.read_or_empty(_COSTS)
-
-    def priced(self, orders: DataFrame, costs: DataFrame | None = None) -> DataFrame:
-        """Some stored orders with their fees, at the stored costs or else the given ones."""
+    def priced(self, orders: DataFrame, recosted: DataFrame | None = None) -> DataFrame:
+        """Some stored orders with their fees and costs. `recosted` overrules the stored costs."""
 
         def theirs(table: KeyedTable, keys: DataFrame, schema: str) -> DataFrame:
             return table.read_groups(keys) if table.exists() else table.read_or_empty(schema)
 
-        fees, stored_costs = concurrently(
+        fees, costs = concurrently(
             self.spark,
             partial(theirs, self.fees, order_keys(orders), _FEES),
             partial(theirs, self.costs, order_lines(orders).select("variant_id"), _COSTS),
         )
-        return postings.priced_orders(orders, fees, stored_costs if costs is None else costs)
+        if recosted is not None:
+            costs = without_keys_in(costs, recosted, ["variant_id"]).unionByName(recosted)
+        return postings.priced_orders(orders, fees, costs)
 
     def preview_orders(
-        self, copies: DataFrame, mispriced: DataFrame | None = None, costs: DataFrame | None = None
+        self,
+        copies: DataFrame,
+        mispriced: DataFrame | None = None,
+        recosted: DataFrame | None = None,
     ) -> Change:
         """The change that described `copies` make, and pricing some stored orders afresh."""
         change = self.orders.preview(copies.select("seq", *PROFIT_COLUMNS), "seq DESC")
@@ -82,7 +84,7 @@ class LiveBooks:
         if mispriced is not None:
             staying = materialize(mispriced.join(new, "order_id", "left_anti"))
             new, old = new.unionByName(staying), old.unionByName(staying)
-        new = materialize(self.priced(new, costs))
+        new = materialize(self.priced(new, recosted))
         old = old if self.orders.exists() else new.limit(0)
         return replace(change, new=new, old=old, commit=partial(self.orders.upsert, new))
 

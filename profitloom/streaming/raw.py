@@ -14,7 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.filesystem import Folder
-from profitloom.operators import catalogue, ledger, social_ads
+from profitloom.operators import ledger, social_ads
 from profitloom.operators.fees import order_keys
 from profitloom.operators.keyed import with_keys_in
 from profitloom.operators.ledger import CHARGE, FEE_KEY
@@ -29,9 +29,10 @@ from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
 from profitloom.sinks.tables import Change, KeyedTable
 from profitloom.sources.inputs import RAW_FOLDERS, Landing, input_version
-from profitloom.sources.pages import page_insights, page_products
-from profitloom.sources.workbooks import COMBOS, EXPENSES, PRODUCTS, export_rows
+from profitloom.sources.pages import page_insights
+from profitloom.sources.workbooks import EXPENSES, export_rows
 from profitloom.streaming.live_books import LiveBooks
+from profitloom.streaming.live_costs import LiveCosts
 from profitloom.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -43,8 +44,6 @@ from profitloom.streaming.runner import (
 
 _NAME = "live_raw_daily_pnl"
 _INDEXED = "_INDEXED"
-_SHEET_ROW = ["file_name", "modified_at", "row_no"]
-_COST_TABLES = ("variants", "product_costs", "recipes", "combo_names")
 
 
 def stream_profit_from_raw(
@@ -89,11 +88,7 @@ class _Intake:
         self.orders_by_key = _index(out, "orders_by_key", FEE_KEY, ["order_id"])
         self.orders_by_variant = _index(out, "orders_by_variant", ["variant_id"], ["order_id"])
         self.charges_by_key = _index(out, "charges_by_key", FEE_KEY, CHARGE)
-        self.cost_sources = {
-            "variants": out.keyed("live_raw_variants", ["variant_id"], best_first="seq DESC"),
-            "cost_rows": out.keyed("live_raw_cost_rows", _SHEET_ROW, best_first="row_no"),
-            "combo_rows": out.keyed("live_raw_combo_rows", _SHEET_ROW, best_first="row_no"),
-        }
+        self.costs = LiveCosts(empty, out, self.live.costs)
 
     def on_batch(self, batch: DataFrame, number: int) -> None:
         live = self.live
@@ -103,9 +98,9 @@ class _Intake:
         )
         ad_copies = social_ads.listed_ad_days(page_insights(landed.pages))
         reported_days = landed.marketplace_days.select(*SHOP_DAY, "spend_before_vat")
-        costs, charged, pulled, ad_days, marketplace_days, _ = concurrently(
+        recosted, charged, pulled, ad_days, marketplace_days, _ = concurrently(
             self.spark,
-            lambda: self._new_costs(landed, sheets),
+            lambda: self.costs.take_in(landed.pages, sheets),
             lambda: self._new_charges(sheets),
             lambda: materialize(stores.pulled_orders(landed)),
             lambda: live.ad_days.preview(ad_copies, "seq DESC"),
@@ -114,7 +109,7 @@ class _Intake:
         )
         charges, fee_keys = charged or (None, None)
         copies = describe_orders(pulled, self.settings)
-        orders = live.preview_orders(copies, self._mispriced(fee_keys, costs), costs)
+        orders = live.preview_orders(copies, self._mispriced(fee_keys, recosted), recosted)
 
         winners = orders.new.selectExpr("order_id AS id", "seq")
         concurrently(
@@ -130,15 +125,15 @@ class _Intake:
         if charges:
             charges.commit()
             self._ledger_version().write_text(_INDEXED, "")
-        if costs is not None:
-            live.costs.replace(costs)
+        if recosted is not None:
+            live.costs.upsert(recosted)
         stores.create_missing_stores(self.empty, self.out)
 
     def rebuild(self) -> None:
         """Date, price and book all stored orders afresh, by the present settings and costs."""
         live = self.live
-        if any(source.exists() for source in self.cost_sources.values()):
-            live.costs.replace(self._work_out_costs())
+        if self.costs.exist():
+            live.costs.replace(self.costs.work_out_all())
         if self.ledger.exists():
             live.fees.replace(self.empty.using(charges=self.ledger.read()).fee_totals)
             self.charges_by_key.replace(self._fee_keys_of(self.ledger.read()))
@@ -155,34 +150,6 @@ class _Intake:
         verdicts = landed_files(landed, sheets).dropDuplicates(["kind", "item"])
         self.out.keyed("live_landed_files", ["kind", "item"]).upsert(materialize(verdicts))
 
-    def _new_costs(self, landed: Books, sheets: DataFrame) -> DataFrame | None:
-        """The costs of all variants, if the batch has catalogue pages or cost workbooks."""
-        news = {
-            "variants": catalogue.last_sightings(page_products(landed.pages), "seq, pos"),
-            "cost_rows": export_rows(sheets, PRODUCTS),
-            "combo_rows": export_rows(sheets, COMBOS),
-        }
-
-        def store(name: str) -> bool:
-            if has_news := not news[name].isEmpty():
-                self.cost_sources[name].upsert(news[name])
-            return has_news
-
-        if any(concurrently(self.spark, *(partial(store, name) for name in news))):
-            return self._work_out_costs()
-        return None
-
-    def _work_out_costs(self) -> DataFrame:
-        """Replace the variant and cost stores by what all sightings and sheet rows so far give."""
-        known = {n: t.read().drop("seq") for n, t in self.cost_sources.items() if t.exists()}
-        books = self.empty.using(**known).sharing(*_COST_TABLES)
-
-        def store(table: str) -> None:
-            self.out.table(stores.STORES[table]).replace(getattr(books, table))
-
-        replacements = (partial(store, table) for table in _COST_TABLES)
-        return concurrently(self.spark, lambda: materialize(books.variant_costs), *replacements)[0]
-
     def _new_charges(self, sheets: DataFrame) -> tuple[Change, DataFrame] | None:
         """The change to the ledger, not yet made, and the fee keys whose totals it has renewed.
 
@@ -223,16 +190,14 @@ class _Intake:
         )
 
     def _mispriced(self, fee_keys: DataFrame | None, costs: DataFrame | None) -> DataFrame | None:
-        """The stored orders with one of these fee keys, or a variant whose cost has changed."""
+        """The stored orders with one of these fee keys, or a variant that is in `costs`."""
         if not self.live.orders.exists():
             return None
         if not (self.orders_by_key.exists() and self.orders_by_variant.exists()):
             self._index_orders(self.live.orders.read())
         concerned = [] if fee_keys is None else [self.orders_by_key.read_groups(fee_keys)]
         if costs is not None:
-            recosted = materialize(costs.drop("sku").subtract(self.live.stored_costs().drop("sku")))
-            if not recosted.isEmpty():
-                concerned.append(self.orders_by_variant.read_groups(recosted.select("variant_id")))
+            concerned.append(self.orders_by_variant.read_groups(costs.select("variant_id")))
         if not concerned:
             return None
         ids = materialize(reduce(DataFrame.union, (rows.select("order_id") for rows in concerned)))

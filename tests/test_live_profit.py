@@ -144,6 +144,43 @@ def test_a_late_charge_and_cost_read_only_their_own_orders(spark, folder, out_di
     assert max(count for _, count in read) < 10
 
 
+def test_a_catalogue_page_reads_only_its_own_variants(spark, folder, out_dir, monkeypatch):
+    variants = {f"P{n}": n for n in range(2000)}
+    folder.add(
+        "api_pages",
+        page("orders", order(1, line_items=[line(7), line(8), line(9)])),
+        page("products", product(**variants)),
+    )
+    folder.add(
+        "workbook_files",
+        workbook("costs/products_export.xlsx", PRODUCTS, costs(**variants)),
+        workbook("costs/combos_export.xlsx", COMBOS, recipe("K", {"P100": 3})),
+    )
+    assert rows_of(stream_profit_from_raw(spark, folder.path, out_dir), "cogs") == [(7 + 8 + 9,)]
+
+    scans, scan = [], Table._scan
+
+    def noted(table: Table, *arguments):
+        scans.append((Path(table.path).name, rows := scan(table, *arguments)))
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", noted)
+    monkeypatch.setattr("profitloom.operators.costs.roll_up", None)
+    folder.add("api_pages", page("products", product(K=7, P8=8)))
+    with stopped_while_writing("live_raw_orders"):
+        stream_profit_from_raw(spark, folder.path, out_dir)
+    assert rows_of(stream_profit_from_raw(spark, folder.path, out_dir), "cogs") == [(300 + 8 + 9,)]
+    large = {"live_raw_variants", "live_raw_sku_costs", "live_raw_costs"}
+    read = [(name, rows.count()) for name, rows in scans if name in large]
+    assert large == {name for name, count in read if count}
+    assert max(count for _, count in read) < 10
+
+    [changes] = Path(out_dir, "live_raw_costs").glob("*-changes")
+    assert rows_of(spark.read.parquet(str(changes)), "variant_id", "sku") == [(7, "K")]
+    stored = Output(spark, out_dir).table("variant_store").read()
+    assert dict(rows_of(stored)) == {n: sku for sku, n in variants.items()} | {7: "K"}
+
+
 def test_charges_that_a_batch_job_merged_stay_in_a_renewed_total(spark, folder, tmp_path, out_dir):
     def charged(data: DataFolder, name: str, amount: int) -> str:
         export = workbook(f"expenses/{name}.xlsx", EXPENSES, [charge("M1", amount)])
