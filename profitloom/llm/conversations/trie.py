@@ -3,11 +3,15 @@
 Texts are read once and never shuffled. A turn becomes a digest, and a node is named by the XOR of
 the digests of the turns that lead to it, each hashed again with its depth. That is a running
 aggregate, so even one endless conversation is spread over tasks, a stretch of turns each.
+
+Whoever knows the terms of an XOR can solve for two conversations of the same name. So that second
+hash is salted with bytes that are drawn only when the trie is built.
 """
 
 from __future__ import annotations
 
 import hashlib
+import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -37,7 +41,11 @@ _HALVES = {"high": 1, "low": 17}
 
 @dataclass(frozen=True)
 class PrefixTrie:
-    """One node for each distinct sequence of first turns. Its members start with that sequence."""
+    """One node for each distinct sequence of first turns. Its members start with that sequence.
+
+    The names in `node` and `parent` hold for this trie only. `conv_id` and `depth` identify a node
+    from one run to the next.
+    """
 
     nodes: DataFrame
     """`node`, `parent`, `depth`, its least member `conv_id`, the `digest` and `words` of its last
@@ -82,7 +90,8 @@ def prefix_trie(
         raise ValueError(f"a task must take at least one node, not {task_nodes}")
     ids = F.col("conv_id").cast("long")
     words = word_count(turns.sparkSession).alias("words")
-    steps = _steps(materialize(turns.select(ids, "turn", _digest(), words)))
+    digested = materialize(turns.select(ids, "turn", _digest(), words))
+    steps = _steps(digested, secrets.token_bytes(16))
 
     starts = steps.where("depth = 1").select("conv_id", "length")
     if conversations is not None:
@@ -123,7 +132,7 @@ def _digest() -> Column:
     return short_digest(F.concat_ws(":", F.octet_length(role), role, text_of())).alias("digest")
 
 
-def _steps(turns: DataFrame) -> DataFrame:
+def _steps(turns: DataFrame, salt: bytes) -> DataFrame:
     """Each digested turn with the `parent` node that it leaves and the `node` that it reaches."""
 
     def per_half(expression: str) -> list[str]:
@@ -133,7 +142,7 @@ def _steps(turns: DataFrame) -> DataFrame:
         return f"unhex({' || '.join(per_half(f'''lpad(hex({expression}), 16, '0')'''))})"
 
     salted = numbered_turns(turns, "digest").selectExpr(
-        "*", "sha2(concat(digest, binary(string(depth))), 256) AS salted"
+        "*", f"sha2(concat(X'{salt.hex()}', digest, binary(string(depth))), 256) AS salted"
     )
     own = salted.selectExpr(
         "* EXCEPT (turn, salted)",

@@ -141,5 +141,34 @@ def test_tied_turns_have_one_order_in_every_conversation(spark):
     assert rows_in(nodes, "depth", "n_convs", "saved_tokens") == [(0, 2, 2), (1, 2, 2), (2, 2, 1)]
 
 
+def namesakes(salt):
+    """Two different chats whose turns cancel out under a known salt, by Gaussian elimination."""
+
+    def term(text, depth):
+        digest = hashlib.sha256(f"4:user:{text}".encode()).digest()[:16]
+        return int.from_bytes(hashlib.sha256(salt + digest + b"%d" % depth).digest()[:16])
+
+    basis = {}
+    for last in range(1, 130):
+        change, depths = term("yes", last) ^ term("no", last), {last}
+        while pivot := basis.get(change.bit_length()):
+            change, depths = change ^ pivot[0], depths ^ pivot[1]
+        if not change:
+            break
+        basis[change.bit_length()] = change, depths
+    return [
+        tuple(("user", "no" if depth in noes else "yes") for depth in range(1, last + 1))
+        for noes in ((), depths)
+    ]
+
+
+def test_chats_that_were_built_to_share_a_name_stay_apart(spark):
+    chats = {n: (*turns, ("bot", "the same end")) for n, turns in enumerate(namesakes(b""))}
+    turns = as_turns(spark, chats)
+    digested = turns.select("conv_id", "turn", trie._digest(), F.lit(0).alias("words"))
+    assert len(set(trie._steps(digested, b"").where("depth = length").toArrow()["node"])) == 1
+    assert rows_in(prefix_trie(turns).report()) == plain_report(chats)
+
+
 def test_no_rows(spark):
     assert not prefix_trie(spark.createDataFrame([], TURNS)).report().collect()
