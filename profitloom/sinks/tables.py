@@ -21,7 +21,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from profitloom.filesystem import Folder
 from profitloom.functions.dates import date_literal
@@ -186,7 +186,9 @@ class KeyedTable(Table):
     it, upserts can be repeated and reordered freely. Without it the last upsert wins.
 
     With `bucket_by`, which is part of the key, rows are clustered by a hash of those columns.
-    Reading a few groups then skips the files, row groups and pages of all other buckets.
+    Reading a few groups then skips the files, row groups and pages of all other buckets. A bucket
+    is sorted by the last of the columns. If that is a whole number, such as an order id, even a
+    batch that touches every bucket skips the history before its first id.
     """
 
     def __init__(
@@ -232,12 +234,11 @@ class KeyedTable(Table):
         range spares scanning it too.
         """
         full, *changes = self._require_versions()
-        buckets = None
-        if self.bucket_by and set(self.bucket_by) <= set(groups.columns):
-            buckets = [row[0] for row in groups.selectExpr(self._bucket()).distinct().collect()]
+        buckets, in_range = self._reach(groups)
 
         def wanted(versions: list[str]) -> DataFrame:
-            return with_keys_in(self._scan(versions, start, end, buckets), groups, groups.columns)
+            near = self._scan(versions, start, end, buckets).where(in_range)
+            return with_keys_in(near, groups, groups.columns)
 
         return self._settle(wanted([full]), wanted(changes)) if changes else wanted([full])
 
@@ -292,6 +293,18 @@ class KeyedTable(Table):
 
         return Change(new, old, partial(over, self.read, new), groups, partial(self.upsert, new))
 
+    def _reach(self, groups: DataFrame) -> tuple[list[int] | None, str]:
+        """The buckets that hold some groups, if those tell, and SQL for the range of their ids."""
+        if not (self.bucket_by and set(self.bucket_by) <= set(groups.columns)):
+            return None, "true"
+        key = self.bucket_by[-1]
+        ids = key if isinstance(groups.schema[key].dataType, IntegralType) else "bigint(NULL)"
+        reach = f"collect_set({BUCKET})", f"min({ids})", f"max({ids})"
+        buckets, first, last = groups.selectExpr(key, self._bucket()).selectExpr(*reach).first()
+        if first is None:
+            return buckets, "true"
+        return buckets, f"{key} >= {first} AND {key} <= {last} OR {key} IS NULL"
+
     def _bucket(self) -> str:
         return f"int(pmod({key_hash(self.bucket_by)}, {BUCKETS})) AS {BUCKET}"
 
@@ -299,7 +312,7 @@ class KeyedTable(Table):
         if not self.bucket_by:
             return rows
         bucketed = rows.selectExpr("*", self._bucket()).hint("rebalance", BUCKET)
-        return bucketed.sortWithinPartitions(BUCKET)
+        return bucketed.sortWithinPartitions(BUCKET, self.bucket_by[-1])
 
     def _settle(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         rivals = stored.selectExpr("*", "false AS _deleted", "0 AS _version").unionByName(changed)

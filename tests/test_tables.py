@@ -6,9 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from profitloom.functions.python_rows import local_rows
 from profitloom.sinks import scratch, tables
 from profitloom.sinks.tables import KeyedTable, Table
-from tests.support import day, in_order, rows_of, stopped_while_writing
+from tests.support import day, in_order, rows_of, session_conf, stopped_while_writing
 
 
 def values(spark, columns: str, *rows: tuple):
@@ -127,3 +128,35 @@ def test_a_few_groups_are_read_from_their_buckets_only(spark, tmp_path):
     scans = groups._jdf.queryExecution().sparkPlan().toString()
     assert scans.count("PushedFilters: [Or(In(_bucket") == 2
     assert Table(spark, table.path).read().columns == ["ad", "day"]
+
+
+def rows_scanned(rows) -> int:
+    """Run a plan that has no adaptive stages, and count what its file scans did not skip."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(
+        leaf.metrics().apply("numOutputRows").value()
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName().startswith("Scan parquet")
+    )
+
+
+def test_recent_ids_skip_the_history_of_every_bucket(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("profitloom.sinks.tables.BUCKETS", 2)
+    table = KeyedTable(spark, out_dir, ["id"], bucket_by=["id"])
+    table.replace(spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS id"))
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        recent = table.read_groups(spark.range(999_000, 1_001_000))
+        assert 1000 <= rows_scanned(recent) < 100_000
+    assert rows_of(recent) == [(n,) for n in range(999_000, 1_000_000)]
+
+
+def test_a_range_of_ids_loses_neither_its_ends_nor_the_null_key(spark, out_dir):
+    least, most = -(2**63), 2**63 - 1
+    table = KeyedTable(spark, out_dir, ["id"], bucket_by=["id"])
+    for value, ids in enumerate(([None, least, 0, 5, most], [None, 5])):
+        table.upsert(local_rows(spark, [(n, value) for n in ids], "id long, value int"))
+    stored = {None: 1, least: 0, 0: 0, 5: 1, most: 0}
+    for ids in ([], [None], [None, 5], [least, most]):
+        found = table.read_groups(local_rows(spark, zip(ids), "id long"))
+        assert dict(rows_of(found)) == {n: stored[n] for n in ids}
