@@ -22,6 +22,8 @@ from profitloom.llm.arrays import cut_points, value_offsets
 from profitloom.sinks.scratch import application_scratch
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
@@ -32,6 +34,7 @@ def map_batches(
 ) -> DataFrame:
     """Pass each partition through `work`, which yields lists of columns in `schema`'s order."""
     ship_library(rows.sparkSession)
+    _bound_batches(rows.sparkSession)
     result = StructType.fromDDL(schema)
     arrow = to_arrow_schema(result)
 
@@ -49,6 +52,7 @@ def array_function(
 ) -> Callable[..., Column]:
     """A column function of a text column and any others, which `compute` gets in slices."""
     ship_library(spark)
+    _bound_batches(spark)
 
     def run(*columns: pa.Array) -> pa.Array:
         cuts = pairwise(cut_points(value_offsets(columns[0]), SLICE_BYTES))
@@ -97,6 +101,16 @@ def whole_groups(
         yield unfinished, np.array([0, unfinished.num_rows])
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have the session send small Arrow batches, unless it was given a size of its own.
+
+    A batch is held several times over outside the heap and again in Python, and neither process
+    gives all of that back. By default, a batch of texts is a whole split or 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, BATCH_BYTES)
+
+
 @cache
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library even where it is not installed."""

@@ -28,20 +28,22 @@ FOLDS = 4
 
 SLICE_BYTES = 4 << 20
 SHARD_BYTES = 8 << 20
+TEXT_SIZE = "octet_length(text) + 3"
 
 # A group is twice the fold plus the class. A bigram that a class has in several folds is a distinct
 # one whichever is left out, and is counted as such under one more fold.
 _SEVERAL, _GROUP_BITS = FOLDS, 4
 
 
-def count_bigrams(texts: DataFrame) -> DataFrame:
+def count_bigrams(texts: DataFrame, size: int | None = None) -> DataFrame:
     """A stored table of counts, from rows of `text`, `fold` and `toxic`, for `class_counts`.
 
     It has every bigram that survives the discount, and the exact totals of every word and stem. A
     slice of text sends each distinct bigram once, to a shard chosen by its hash, so a frequent
-    word or pair makes no shard larger.
+    word or pair makes no shard larger. Giving `size`, the sum of `TEXT_SIZE`, spares a pass.
     """
-    size = texts.agg(F.sum(F.octet_length("text") + 3)).first()[0] or 0
+    if size is None:
+        size = texts.agg(F.sum(F.expr(TEXT_SIZE))).first()[0] or 0
     shards = max(shuffle_partitions(texts.sparkSession), size // SHARD_BYTES)
     grouped = texts.selectExpr("text", "2L * fold + toxic AS group")
     bigrams = map_batches(grouped, partial(_count_slices, shards), PARCELS)
@@ -70,18 +72,21 @@ def _count_slices(shards: int, batches: Batches) -> Iterator[Columns]:
 
 def _word_totals(shards: int, batches: Batches) -> Iterator[Columns]:
     for keys, counts in parcels.shard_totals(batches):
-        grams, groups = np.divmod(keys[keys >> _GROUP_BITS < VOCABULARY**2], 1 << _GROUP_BITS)
-        contexts, words = np.divmod(grams, VOCABULARY)
-        _, first, which, folds = np.unique_all(2 * grams + groups % 2)
-        as_distinct = np.where(folds > 1, 2 * _SEVERAL + groups[first] % 2, groups[first])
-        uses, once = counts[: len(grams)], np.ones(len(first))
-        stays = np.ones(len(keys), bool)
-        stays[: len(grams)] = np.bincount(which, uses)[which] > DISCOUNT
-        entries = [
-            (keys[stays], counts[stays]),
-            (USES * VOCABULARY + contexts << _GROUP_BITS | groups, uses),
-            (FOLLOWERS * VOCABULARY + contexts[first] << _GROUP_BITS | as_distinct, once),
-            (LEADERS * VOCABULARY + words[first] << _GROUP_BITS | as_distinct, once),
-        ]
-        totals = parcels.summed(*map(np.concatenate, zip(*entries)))
+        totals = map(np.concatenate, zip(*_shard_entries(keys, counts)))
         yield parcels.deal_amounts(*totals, _GROUP_BITS, shards)
+
+
+def _shard_entries(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A shard's lasting counts and its share of the word totals, each kind summed on its own."""
+    grams, groups = np.divmod(keys[keys >> _GROUP_BITS < VOCABULARY**2], 1 << _GROUP_BITS)
+    uses = counts[: len(grams)]
+    yield parcels.summed(USES * VOCABULARY + grams // VOCABULARY << _GROUP_BITS | groups, uses)
+
+    _, first, which, folds = np.unique_all(2 * grams + groups % 2)
+    stays = np.ones(len(keys), bool)
+    stays[: len(grams)] = np.bincount(which, uses)[which] > DISCOUNT
+    yield keys[stays], counts[stays]
+
+    as_distinct = np.where(folds > 1, 2 * _SEVERAL + groups[first] % 2, groups[first])
+    for kind, words in zip((FOLLOWERS, LEADERS), np.divmod(grams[first], VOCABULARY)):
+        yield np.unique(kind * VOCABULARY + words << _GROUP_BITS | as_distinct, return_counts=True)

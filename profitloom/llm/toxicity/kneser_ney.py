@@ -19,16 +19,24 @@ from __future__ import annotations
 
 import pickle
 import string
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from profitloom.llm.arrays import hash_spans, raw_bytes, word_spans
-from profitloom.llm.toxicity.parcels import compressed, decompressed
+from profitloom.llm.arrays import (
+    cut_points,
+    hash_spans,
+    offsets_of,
+    raw_bytes,
+    value_offsets,
+    word_spans,
+)
+from profitloom.llm.toxicity.parcels import compressed, decompressed, unpack
 
 VOCABULARY, STEMS = 1 << 21, 1 << 18
 STEM_BYTES = 5
@@ -42,7 +50,7 @@ EDGE = 0
 # that it follows, and a stem's uses.
 USES, FOLLOWERS, LEADERS, STEM = range(VOCABULARY, VOCABULARY + 4)
 
-_WORDS_AT_ONCE = 1 << 16
+_WORDS_AT_ONCE, _BYTES_AT_ONCE = 1 << 16, 1 << 18
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -54,8 +62,27 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+class Bigrams(NamedTuple):
+    """Bigrams in order, and two rows with their counts in each class."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+
+
 def split_words(texts: pa.Array) -> Words:
-    """Case is ignored, and punctuation parts words just as white space does."""
+    """Case is ignored, and punctuation parts words just as white space does.
+
+    Hashing takes many times the memory of its text, so it is done for a few texts at a time.
+    """
+    if len(texts) < 2:
+        return _hashed_words(texts)
+    cuts = pairwise(cut_points(value_offsets(texts), _BYTES_AT_ONCE))
+    grams, stems, offsets = zip(*(_hashed_words(texts[first:last]) for first, last in cuts))
+    lengths = np.concatenate([np.diff(some) for some in offsets])
+    return Words(np.concatenate(grams), np.concatenate(stems), offsets_of(lengths))
+
+
+def _hashed_words(texts: pa.Array) -> Words:
     data, offsets = raw_bytes(pc.utf8_lower(texts))
     data = np.frombuffer(bytearray(data).translate(_PUNCTUATION_TO_SPACE), np.uint8)
     # Dashes and curly quotes, from U+2000 to U+203F, are the sequences E2 80 xx.
@@ -79,8 +106,9 @@ class ModelPair:
     with probability `toxic_share`, and from the ordinary model otherwise.
     """
 
-    bigrams: np.ndarray
-    """Three rows: the bigrams in order, and their counts in each class."""
+    bigrams: Bigrams
+    places: np.ndarray
+    """Per word id: its row in `contexts` and `words`. Words that were never seen share row 0."""
     contexts: np.ndarray
     """Per word: how often it is a context, and how much of that backs off, in each class."""
     words: np.ndarray
@@ -89,19 +117,22 @@ class ModelPair:
     toxic_share: float
 
     @classmethod
-    def from_counts(cls, parts: Iterable[np.ndarray], toxic_share: float) -> ModelPair:
-        """Smooth counts that come in parts of three rows: grams, ordinary and toxic counts."""
-        contexts, words = (np.zeros((VOCABULARY, width), np.float32) for width in (4, 3))
+    def from_counts(cls, parts: Sequence[bytes], toxic_share: float) -> ModelPair:
+        """Smooth counts that come in packed parts of three rows: grams, ordinary and toxic counts.
+
+        Only one part is unpacked at a time, and it goes straight to its place in the tables.
+        """
+        places, bigrams = _layout(parts)
+        contexts, words = (np.zeros((places.max() + 1, width), np.float32) for width in (4, 3))
         uses, backoff = contexts[:, :2], contexts[:, 2:]
-        stems, bigrams = np.zeros((STEMS, 3), np.float32), [np.zeros((3, 0), np.int64)]
-        tables = {USES: uses, FOLLOWERS: backoff, LEADERS: words, STEM: stems}
-        for part in parts:
+        stems = np.zeros((STEMS, 3), np.float32)
+        for part in (unpack(packed, 3) for packed in parts):
             kinds, cells = np.divmod(part[0], VOCABULARY)
-            for kind, table in tables.items():
-                table[cells[kinds == kind], :2] = part[1:, kinds == kind].T
-            bigrams.append(part[:, kinds < VOCABULARY])
-        bigrams = np.hstack(bigrams)
-        bigrams = bigrams.take(np.argsort(bigrams[0]), axis=1)
+            for kind, table in {USES: uses, FOLLOWERS: backoff, LEADERS: words}.items():
+                table[places[cells[kinds == kind]], :2] = part[1:, kinds == kind].T
+            stems[cells[kinds == STEM], :2] = part[1:, kinds == STEM].T
+            pairs = part[:, kinds < VOCABULARY]
+            bigrams.counts[:, np.searchsorted(bigrams.grams, pairs[0])] = pairs[1:]
 
         np.maximum(contexts, 1, out=contexts)
         shared = SHARED_COUNT / (uses[:, 0] + uses[:, 1])
@@ -109,11 +140,11 @@ class ModelPair:
             backoff[:, kind] = DISCOUNT * backoff[:, kind] + shared * uses[:, kind]
             uses[:, kind] *= 1 + shared
         class_sizes = stems[:, :2].sum(axis=0, dtype=float) + 1
-        _smooth(words)
-        _smooth(stems)
+        _smooth(words, VOCABULARY)
+        _smooth(stems, STEMS)
         of_stem = stems[:, :2] + stems[:, 2:]
         leanings = of_stem / np.average(of_stem, 1, class_sizes, keepdims=True)
-        return cls(bigrams, contexts, words, leanings, toxic_share)
+        return cls(bigrams, places, contexts, words, leanings, toxic_share)
 
     def __getstate__(self) -> tuple[bytes, list[bytes]]:
         """Compressed, because every executor keeps a broadcast on disk and most ids are unused."""
@@ -141,7 +172,7 @@ class ModelPair:
 
     def terms(self, grams: np.ndarray, stems: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Each word's toxic minus ordinary log-likelihood, given its bigram's counts."""
-        contexts, words = np.divmod(grams, VOCABULARY)
+        contexts, words = map(self.places.take, np.divmod(grams, VOCABULARY))
         uses, backoff = np.split(self.contexts.take(contexts, axis=0).T.astype(float, "C"), 2)
         own, shared = np.split(self.words.take(words, axis=0).T.astype(float, "C"), [2])
         backed_off = backoff * (own + shared * self.leanings.take(stems, axis=0).T)
@@ -151,17 +182,35 @@ class ModelPair:
         return np.log1p(self.toxic_share * (toxic / ordinary - 1))
 
 
-def counts_of(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The two counts of each bigram in a table like `ModelPair.bigrams`; 0 for one it lacks."""
-    if not table.size:
+def counts_of(table: Bigrams, grams: np.ndarray) -> np.ndarray:
+    """The two counts of each bigram in a table; 0 for one it lacks."""
+    if not table.grams.size:
         return np.zeros((2, len(grams)), np.int64)
     distinct, which = np.unique(grams, return_inverse=True)
-    found = table.take(np.searchsorted(table[0], distinct), axis=1, mode="clip")
-    return (found[1:] * (found[0] == distinct)).take(which, axis=1)
+    nearest = np.searchsorted(table.grams, distinct)
+    found = table.counts.take(nearest, axis=1, mode="clip").astype(np.int64)
+    return (found * (table.grams.take(nearest, mode="clip") == distinct)).take(which, axis=1)
+
 
+def _layout(parts: Sequence[bytes]) -> tuple[np.ndarray, Bigrams]:
+    """The `places` of the words in some packed counts, and their bigrams with room for counts."""
+    seen, listed, most = np.zeros(VOCABULARY, bool), [np.zeros(0, np.int64)], 0
+    for part in (unpack(packed, 3) for packed in parts):
+        kinds, cells = np.divmod(part[0], VOCABULARY)
+        seen[cells[np.isin(kinds, (USES, FOLLOWERS, LEADERS))]] = True
+        listed.append(part[0, kinds < VOCABULARY])
+        most = part[1:, kinds < VOCABULARY].max(initial=most)
+    places, grams = np.zeros(VOCABULARY, np.int32), np.concatenate(listed)
+    places[seen] = np.arange(1, np.count_nonzero(seen) + 1, dtype=np.int32)
+    grams.sort()
+    return places, Bigrams(grams, np.zeros((2, len(grams)), np.min_scalar_type(most)))
 
-def _smooth(table: np.ndarray) -> None:
-    """Turn two columns of counts into the classes' own parts, and put b * P(w) in the third."""
+
+def _smooth(table: np.ndarray, ids: int) -> None:
+    """Turn two columns of counts into the classes' own parts, and put b * P(w) in the third.
+
+    P(w) adds up to 1 over all `ids`, of which those without a row were never seen.
+    """
     *classes, shared = table.T
     total = table.sum(dtype=float)
     for own in classes:
@@ -170,6 +219,7 @@ def _smooth(table: np.ndarray) -> None:
         shared += discounted
     weight = (shared.sum(dtype=float) + 1) / (total + 2)
     shared += UNSEEN_COUNT
-    shared *= weight / shared.sum(dtype=float)
+    without_row = (ids - len(table)) * float(np.float32(UNSEEN_COUNT))
+    shared *= weight / (shared.sum(dtype=float) + without_row)
     for own in classes:
         own *= (1 - weight) / max(own.sum(dtype=float), 1)

@@ -23,7 +23,14 @@ from profitloom.llm.frames import broadcast_if_small, shuffle_partitions, text_o
 from profitloom.llm.tasks import Batches, Columns, array_function, map_batches, slices
 from profitloom.llm.toxicity import parcels
 from profitloom.llm.toxicity.counting import SLICE_BYTES
-from profitloom.llm.toxicity.kneser_ney import STEMS, VOCABULARY, ModelPair, counts_of, split_words
+from profitloom.llm.toxicity.kneser_ney import (
+    STEMS,
+    VOCABULARY,
+    Bigrams,
+    ModelPair,
+    counts_of,
+    split_words,
+)
 from profitloom.llm.toxicity.parcels import PARCELS
 from profitloom.operators.keyed import lookup
 from profitloom.sinks.scratch import materialize
@@ -52,30 +59,36 @@ class Models:
         pair = ModelPair.from_counts(_gathered(counts.where(f"NOT ({is_stored})")), toxic_share)
         self.pair: Broadcast[ModelPair] = self._spark.sparkContext.broadcast(pair)
 
-    def rate(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Some narrow columns of each row, with the `ratio` of its text."""
+    def rate(self, rows: DataFrame, *columns: str, keyed: DataFrame | None = None) -> DataFrame:
+        """Some narrow columns of each row, with the `ratio` of its text.
+
+        With `keyed`, a stored table of those columns and `text_owner`, `rows` is read only once.
+        """
         if self.stored is None:
             return rows.select(*columns, self._ratio())
-        return lookup(rows.select(*columns, _owner()), self._ratios(rows), "key").drop("key")
+        if keyed is None:
+            keyed = rows.select(*columns, text_owner())
+        return lookup(keyed, self._ratios(rows, keyed.count()), "key").select(*columns, "ratio")
 
     def without(self, rows: DataFrame, rejected: Column) -> DataFrame:
         """The whole rows, less those whose `ratio` meets a condition."""
         whole = F.struct("*").alias("doc")
         if self.stored is None:
             return rows.select(whole, self._ratio()).where(~rejected).select("doc.*")
-        owners = broadcast_if_small(materialize(self._ratios(rows).where(rejected).select("key")))
-        return lookup(rows.select(whole, _owner()), owners, "key", "left_anti").select("doc.*")
+        ratios = self._ratios(rows, rows.count())
+        owners = broadcast_if_small(materialize(ratios.where(rejected).select("key")))
+        return lookup(rows.select(whole, text_owner()), owners, "key", "left_anti").select("doc.*")
 
     def _ratio(self) -> Column:
         pair = self.pair
         ratios = array_function(self._spark, lambda texts: pair.value.log_ratios(texts), "double")
         return ratios(text_of()).alias("ratio")
 
-    def _ratios(self, rows: DataFrame) -> DataFrame:
+    def _ratios(self, rows: DataFrame, row_count: int) -> DataFrame:
         """The `ratio` of each distinct text by its `key`. Copies add to sum and length alike."""
         pair, tasks = self.pair, shuffle_partitions(self._spark)
         shards = max(tasks, self._stored_count // BIGRAMS_PER_SHARD)
-        text_shards = max(tasks, rows.count() // TEXTS_PER_SHARD)
+        text_shards = max(tasks, row_count // TEXTS_PER_SHARD)
         bits = self._spark.sparkContext.broadcast(presence_filter(self.stored, self._stored_count))
 
         def offer(batches: Batches) -> Iterator[Columns]:
@@ -86,7 +99,7 @@ class Models:
             for batch in slices(batches, "text", SLICE_BYTES):
                 yield from _questions(batch, pair.value, bits.value, shards)
 
-        asked = map_batches(rows.select(_owner(), text_of().alias("text")), ask, PARCELS)
+        asked = map_batches(rows.select(text_owner(), text_of().alias("text")), ask, PARCELS)
         met = parcels.by_shard(asked.union(map_batches(self.stored, offer, PARCELS)))
         answers = map_batches(met, lambda some: _answers(some, pair.value, text_shards), PARCELS)
         # Spark cannot tell how many rows come out of parcels, and must not broadcast them.
@@ -121,7 +134,8 @@ def _word_and_bits(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
     return (hashes >> 18) % size, bits
 
 
-def _owner() -> Column:
+def text_owner() -> Column:
+    """The `key` under which the amounts of a text are summed."""
     return F.shiftright(F.xxhash64(text_of()), 1).alias("key")
 
 
@@ -133,11 +147,11 @@ def _cut(counts: DataFrame, room: int) -> tuple[int, int]:
     return histogram[-1][0] if histogram else -1, sum(bigrams for _, bigrams in histogram)
 
 
-def _gathered(counts: DataFrame) -> Iterator[np.ndarray]:
+def _gathered(counts: DataFrame) -> list[bytes]:
     def packed(batches: Batches) -> Iterator[Columns]:
         return ([[parcels.pack(np.stack(batch.columns))]] for batch in batches)
 
-    return (parcels.unpack(part, 3) for part, in map_batches(counts, packed, "p binary").collect())
+    return [part for part, in map_batches(counts, packed, "p binary").collect()]
 
 
 def _questions(
@@ -172,7 +186,7 @@ def _answers(batches: Batches, pair: ModelPair, shards: int) -> Iterator[Columns
             elif kind == _ASKED:
                 asked, owners = parcels.entries_of(some, 2)
                 grams, stems = np.divmod(asked, STEMS)
-                counts = counts_of(table, grams)
+                counts = counts_of(Bigrams(table[0], table[1:]), grams)
                 changes = pair.terms(grams, stems, counts) - pair.terms(grams, stems, 0 * counts)
                 owners, changes = parcels.summed(owners[changes != 0], changes[changes != 0])
                 yield parcels.deal_amounts(owners << 1, changes, 1, shards)

@@ -8,9 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from profitloom.functions.columns import named
 from profitloom.llm.frames import broadcast_if_small, id_and_text
-from profitloom.llm.toxicity.counting import FOLDS, class_counts, count_bigrams
-from profitloom.llm.toxicity.models import Models
+from profitloom.llm.toxicity.counting import FOLDS, TEXT_SIZE, class_counts, count_bigrams
+from profitloom.llm.toxicity.models import Models, text_owner
 from profitloom.sinks.scratch import materialize
 
 BROADCAST_BIGRAMS = 1 << 20
@@ -60,16 +61,20 @@ def fit_toxicity(
     labelled both ways is toxic. Without any label, nothing is rejected.
 
     At most `broadcast_bigrams` bigrams are collected and broadcast. Any others are joined in, which
-    gives the same scores. By default the broadcast part of the models takes at most 84 MiB.
+    gives the same scores. The broadcast part of the models takes 12 MiB, 28 bytes for each word id
+    in use, and 10 to 24 for each bigram.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = materialize(known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic")))
     texts = id_and_text(docs).join(broadcast_if_small(known), "doc_id")
     texts = texts.selectExpr("text", "toxic", f"pmod(xxhash64(text), {FOLDS}) AS fold")
-    counts, histograms = count_bigrams(texts), []
+    # Every pass over the texts joins the labels anew, so all that needs no text is noted once.
+    keyed = materialize(texts.select("toxic", "fold", text_owner(), *named(size=TEXT_SIZE)))
+    counts, histograms = count_bigrams(texts, keyed.agg(F.sum("size")).first()[0] or 0), []
     for fold in range(FOLDS):
         others = Models(class_counts(counts, fold), toxic_share, broadcast_bigrams)
-        histograms.append(_histogram(texts.where(f"fold = {fold}"), others))
+        in_fold = f"fold = {fold}"
+        histograms.append(_histogram(texts.where(in_fold), keyed.where(in_fold), others))
         others.pair.destroy()
     models = Models(class_counts(counts), toxic_share, broadcast_bigrams)
     return ToxicityScorer(models, *_fit_curve(np.vstack(histograms)))
@@ -80,9 +85,9 @@ def _evidence(models: Models) -> Column:
     return F.asinh(F.col("ratio") / models.toxic_share)
 
 
-def _histogram(texts: DataFrame, models: Models) -> np.ndarray:
+def _histogram(texts: DataFrame, keyed: DataFrame, models: Models) -> np.ndarray:
     """Rows of evidence, documents and toxic documents."""
-    bins = models.rate(texts, "toxic").groupBy(F.round(_evidence(models), 2))
+    bins = models.rate(texts, "toxic", keyed=keyed).groupBy(F.round(_evidence(models), 2))
     counted = bins.agg(F.count("*"), F.sum("toxic"))
     return np.array(sorted(counted.collect())).reshape(-1, 3)
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from profitloom.llm.arrays import hash_spans, raw_bytes, word_spans
 from profitloom.llm.files import create_file
 from profitloom.llm.frames import with_offsets
-from profitloom.llm.tasks import whole_groups
+from profitloom.llm.tasks import BATCH_BYTES_OPTION, map_batches, whole_groups
 from tests.llm.corpus import words_of
+from tests.support import session_conf
 
 
 @settings(deadline=None)
@@ -53,3 +54,15 @@ def test_a_task_that_is_run_again_leaves_one_whole_file(tmp_path):
         with create_file(address) as file:
             file.write(b"whole")
     assert [path.read_bytes() for path in tmp_path.glob("*/[!.]*")] == [b"whole"]
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_sets_a_size(spark):
+    def batch_rows():
+        texts = spark.range(0, 200, 1, 1).selectExpr("repeat('x', 100000) AS text")
+        sizes = map_batches(texts, lambda batches: ([[b.num_rows]] for b in batches), "rows long")
+        return [rows for rows, in sizes.collect()]
+
+    bounded = batch_rows()
+    assert sum(bounded) == 200 and max(bounded) < 50
+    with session_conf(spark, {BATCH_BYTES_OPTION: "32m"}):
+        assert batch_rows() == [200]

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ import pytest
 from profitloom.llm.queries import toxicity_scores
 from profitloom.llm.recipe import toxicity_scorer
 from profitloom.llm.tables import read_table
-from profitloom.llm.toxicity.counting import class_counts, count_bigrams
+from profitloom.llm.toxicity.counting import FOLDS, class_counts, count_bigrams
 from profitloom.llm.toxicity.kneser_ney import (
     FOLLOWERS,
     LEADERS,
@@ -185,6 +186,43 @@ def test_a_few_very_common_bigrams_do_not_leave_the_broadcast_empty(spark):
     assert Models(counts, 0.5, 1000).stored is None
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_models_of_a_million_bigrams_are_built_in_little_memory(spark):
+    counts = spark.range(1 << 20).selectExpr("id AS gram", "id % 900 AS ordinary", "2L AS toxic")
+    assert peak_bytes(lambda: Models(counts, 0.5, 1 << 20)) < 60 << 20
+
+
+def test_many_texts_are_split_in_little_memory_and_as_each_is_alone():
+    distinct = [prose(n, 50 * n) for n in range(20)]
+    texts = pa.array(distinct * 100)
+    words, alone = split_words(texts), [split_words(pa.array([text])) for text in distinct] * 100
+    assert np.array_equal(words.grams, np.concatenate([own.grams for own in alone]))
+    assert np.array_equal(words.stems, np.concatenate([own.stems for own in alone]))
+    assert np.diff(words.offsets).tolist() == [len(own.grams) for own in alone]
+    assert peak_bytes(lambda: split_words(texts)) < 3 * (words.grams.nbytes + words.stems.nbytes)
+
+
+def test_learning_reads_the_texts_twice_and_once_more_for_each_fold(spark, remarks):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = remarks.mapInArrow(counted, remarks.schema)
+    assert fit_toxicity(docs, remarks, broadcast_bigrams=50).models.stored is not None
+    assert read.value == (2 + FOLDS) * remarks.count()
+
+
 def test_the_filter_passes_every_stored_bigram_and_few_others(spark):
     stored, absent = np.random.default_rng(0).integers(VOCABULARY**2, size=(2, 5000))
     words = presence_filter(spark.createDataFrame(pa.table({"gram": stored})), len(stored))
