@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profitloom.functions.columns import named
+from profitloom.sinks.scratch import materialize_observing
+
+MOST_MARKED_BLOCKS = 1 << 18
+
+_BLOCK_WORDS = 16
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: str, limit: int, position: str = "position"
@@ -26,6 +33,31 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFr
     return top_per_key(rows, keys, order_by, 1, "_position").drop("_position")
 
 
+def first_in_place(
+    rows: DataFrame, keys: Sequence[str], order_by: str, most_blocks: int = MOST_MARKED_BLOCKS
+) -> DataFrame:
+    """Like `first_per_key`, for wide rows straight from Parquet, which are not sorted or shuffled.
+
+    The winners are found from the keys and the ordering alone, and marked by one bit for each row
+    of a file. A second scan keeps the marked rows. The marks are broadcast in blocks of 1,024, so
+    beyond `most_blocks` of those the whole rows are shuffled after all.
+    """
+    placed = rows.selectExpr(
+        "*", "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row"
+    )
+    block, word = f"_row DIV {64 * _BLOCK_WORDS}", f"int(_row DIV 64 % {_BLOCK_WORDS})"
+    bit = "shiftleft(1L, int(_row % 64))"
+    words = ", ".join(f"bit_or(IF({word} = {n}, {bit}, 0))" for n in range(_BLOCK_WORDS))
+    blocks = first_per_key(placed, keys, order_by).groupBy(*named(_in_file="_file", _block=block))
+    marks, found = materialize_observing(
+        blocks.agg(*named(_marks=f"array({words})")), blocks="count(*)"
+    )
+    if found.blocks > most_blocks:
+        return first_per_key(rows, keys, order_by)
+    is_marked = F.expr(f"_file = _in_file AND {block} = _block AND _marks[{word}] & {bit} != 0")
+    return placed.join(F.broadcast(marks), is_marked, "left_semi").drop("_file", "_row")
+
+
 def top(
     rows: DataFrame, least_first: Sequence[str], limit: int, position: str = "position"
 ) -> DataFrame:

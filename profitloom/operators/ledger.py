@@ -15,6 +15,9 @@ CHARGE = ["amount", "document_code", "recorded_on", "fee_name"]
 EXPORT_ORDER = "file_name, row_no"
 FEE_KEY = ["join_field", "join_key"]
 
+FEE_COLUMNS = [*FEE_KEY, "fee_name", "amount"]
+"""What the profit reports need of a routed charge."""
+
 OTHER_FEE = "Khác"
 """The name given to a charge that has none."""
 

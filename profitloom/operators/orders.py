@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from profitloom.functions.columns import named, sums, totals
 from profitloom.functions.dates import business_date, date_literal, leading_date
 from profitloom.functions.numbers import amount, line_value, list_total, number, total
-from profitloom.operators.keyed import first_per_key, lookup
+from profitloom.operators.keyed import first_in_place, first_per_key, lookup
 from profitloom.settings import DEFAULTS, Settings
 
 SHOP = ["channel", "shop_page"]
@@ -28,6 +28,9 @@ PROFIT_COLUMNS = [
 ]
 """What the profit reports need of a described order."""
 
+REPORT_COLUMNS = [*PROFIT_COLUMNS, "prices", "titles", "item_revenue", "discount"]
+"""What they and the product reports need together."""
+
 LINE_COLUMNS = {
     "quantity": number("quantities[pos]"),
     "revenue": line_value("prices[pos]", "quantities[pos]"),
@@ -52,9 +55,15 @@ SHOP_TAG = "(?:shopee|tiktok|lazada)_"
 PAGE_TAG = "page_(?!id_)"
 
 
-def current_orders(feed: DataFrame, newest_first: str = "seq DESC") -> DataFrame:
-    """The last copy of each order, whole. Copies without an id cannot be tracked and are left."""
-    return first_per_key(feed.where("id IS NOT NULL"), ["id"], newest_first)
+def current_orders(
+    feed: DataFrame, newest_first: str = "seq DESC", *, in_place: bool = False
+) -> DataFrame:
+    """The last copy of each order, whole. Copies without an id cannot be tracked and are left.
+
+    A feed that is read straight from Parquet can have them picked `in_place`.
+    """
+    pick = first_in_place if in_place else first_per_key
+    return pick(feed.where("id IS NOT NULL"), ["id"], newest_first)
 
 
 def first_seen(feed: DataFrame) -> DataFrame:

@@ -27,7 +27,14 @@ from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.scratch import materialize
 from profitloom.sinks.tally import Tally
 from profitloom.sources.ad_reports import parse_reports
-from profitloom.sources.inputs import check_input, empty_input, has_input, read_input, spread
+from profitloom.sources.inputs import (
+    check_input,
+    empty_input,
+    has_input,
+    input_bytes,
+    read_input,
+    spread,
+)
 from profitloom.sources.json_leaves import latest_listings, order_leaves
 from profitloom.sources.pages import validate_pages
 from profitloom.sources.schemas import INPUTS
@@ -42,6 +49,9 @@ ESSENTIAL_INPUTS = {
     "expense_rows": "charges",
 }
 
+# A smaller order feed is cheap to shuffle, and has too few splits to keep the cores busy otherwise.
+LARGE_FEED_BYTES = 32 << 20
+
 
 class derived:
     """A table of the books: built once, on first use, from whichever thread asks first."""
@@ -152,7 +162,7 @@ class Books:
             "booked_fees",
             *also,
             orders=orders.PROFIT_COLUMNS,
-            routed_charges=[*ledger.FEE_KEY, "fee_name", "amount"],
+            routed_charges=ledger.FEE_COLUMNS,
         )
 
     def ready_for_products(self) -> Books:
@@ -163,8 +173,9 @@ class Books:
         """Keep the tables that the daily, lifetime and product reports read more than once."""
         return self.keeping(
             *("costs", "variant_costs", "baskets", "recipes", "combo_names", "combo_transfers"),
-            *("routed_charges", "booked_fees", "daily_sales", "ad_days", "marketplace_days"),
-            orders=[*orders.PROFIT_COLUMNS, "prices", "titles", "item_revenue", "discount"],
+            *("booked_fees", "daily_sales", "ad_days", "marketplace_days"),
+            orders=orders.REPORT_COLUMNS,
+            routed_charges=ledger.FEE_COLUMNS,
         )
 
     # Orders
@@ -173,9 +184,19 @@ class Books:
     def current_orders(self) -> DataFrame:
         return orders.current_orders(self.input("order_feed"))
 
+    @derived
+    def orders_to_write(self) -> DataFrame:
+        """The current orders for a step that stores them, and so has no use for their shuffle."""
+        if self.given.keys() & {"order_feed", "current_orders"}:
+            return self.current_orders
+        feed = self.input("order_feed")
+        is_large = input_bytes(self.spark, self.data_dir, "order_feed") >= LARGE_FEED_BYTES
+        return orders.current_orders(feed, in_place=is_large)
+
     @derived
     def orders(self) -> DataFrame:
-        return orders.describe_orders(self.current_orders, self.settings)
+        current = self.orders_to_write if "orders" in self.kept_columns else self.current_orders
+        return orders.describe_orders(current, self.settings)
 
     @derived
     def orders_with_first_seq(self) -> DataFrame:

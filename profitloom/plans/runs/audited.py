@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.functions.numbers import reported_total
 from profitloom.functions.python_rows import local_rows
+from profitloom.operators.orders import REPORT_COLUMNS
 from profitloom.plans.ads.marketplace import REPORTS_END, REPORTS_START
 from profitloom.plans.books import Books
 from profitloom.plans.ingest.audit import decode_all, landed_files
@@ -79,8 +80,16 @@ def audited_full_refresh(
         books, opening = books.keeping("pages"), Tally(METRICS)
         stored = with_stores(books, run)
         (before, errors), sheets = concurrently(
-            spark, lambda: export.load(stored, opening), lambda: decode_all(books)
+            spark,
+            lambda: export.load(stored, opening, "charges", order_columns=REPORT_COLUMNS),
+            lambda: decode_all(books),
         )
+        unchanged = {
+            table: getattr(before, table)
+            for source, table in export.OPTIONAL_INPUTS.items()
+            if source not in errors
+        }
+        history = stored.using(charges=before.charges, **unchanged)
 
         def measure(dataset: export.Dataset) -> None:
             dataset.process(before, errors, partial(opening.measure, dataset.name))
@@ -89,16 +98,11 @@ def audited_full_refresh(
         concurrently(
             spark,
             # A store that began with the pull alone would hide the unread history for good.
-            lambda: take_in_pull(stored, run, with_ads="ad_insights" not in errors),
-            lambda: take_in_workbooks(stored, run, sheets),
+            lambda: take_in_pull(history, run, with_ads="ad_insights" not in errors),
+            lambda: take_in_workbooks(history, run, sheets),
             lambda: run.publish(landed_files=landed),
             *(partial(measure, dataset) for dataset in datasets if dataset.name in METRICS),
         )
-        unchanged = {
-            table: getattr(before, table)
-            for source, table in export.OPTIONAL_INPUTS.items()
-            if source not in errors
-        }
         after = with_stores(books.using(**unchanged), run)
         export.publish_datasets(*export.load(after, run.tally), datasets, run)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from profitloom.functions.python_rows import local_rows
 from profitloom.operators.ad_rules import ad_and_adset_violations
 from profitloom.operators.fees import match_rates
+from profitloom.operators.ledger import FEE_COLUMNS
 from profitloom.operators.marketplace_ads import missing_days
-from profitloom.operators.orders import PROFIT_COLUMNS
+from profitloom.operators.orders import REPORT_COLUMNS
 from profitloom.operators.social_ads import hierarchy_totals
 from profitloom.plans.ads.marketplace import REPORTS_END, REPORTS_START
 from profitloom.plans.books import Books
@@ -44,8 +45,8 @@ OPTIONAL_INPUTS = {
 }
 
 _ORDER_COLUMNS = [
-    *PROFIT_COLUMNS, "prices", "titles", "created_on", "cancelled_on", "status", "financial_status",
-    "refunds", "item_revenue", "discount", "refund_value", "shipping_fee",
+    *REPORT_COLUMNS, "created_on", "cancelled_on", "status", "financial_status", "refunds",
+    "refund_value", "shipping_fee",
 ]
 _MANIFEST = """dataset string, row_count bigint, total double, failed boolean, error string,
     json_index string, json_pages bigint"""
@@ -142,8 +143,13 @@ def full_report_export(
     return manifest.selectExpr("dataset", "row_count", "total", "failed")
 
 
-def load(books: Books, tally: Tally) -> tuple[Books, dict[str, str]]:
-    """Check and read every input once. Returns the books and the optional inputs that failed."""
+def load(
+    books: Books, tally: Tally, *also: str, order_columns: Sequence[str] = _ORDER_COLUMNS
+) -> tuple[Books, dict[str, str]]:
+    """Check and read every input once. Returns the books and the optional inputs that failed.
+
+    The tables that several datasets read are kept, and `also` some others.
+    """
     spark, books, errors = books.spark, books.counting_into(tally), {}
     books.check_essential_inputs()
 
@@ -158,8 +164,9 @@ def load(books: Books, tally: Tally) -> tuple[Books, dict[str, str]]:
             return getattr(without, table)
 
     def essential() -> Books:
-        whole = ("variant_costs", "costs", "baskets", "recipes", "combo_names", "routed_charges")
-        return books.keeping(*whole, "fee_totals", "booked_fees", orders=_ORDER_COLUMNS)
+        whole = ("variant_costs", "costs", "baskets", "recipes", "combo_names", "fee_totals")
+        trimmed = {"orders": order_columns, "routed_charges": FEE_COLUMNS}
+        return books.keeping(*whole, "booked_fees", *also, **trimmed)
 
     kept, *tables = concurrently(
         spark, essential, *(partial(optional, *pair) for pair in OPTIONAL_INPUTS.items())

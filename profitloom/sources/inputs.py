@@ -47,6 +47,11 @@ def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, locate(spark, data_dir, name)).exists()
 
 
+def input_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a Parquet input's files."""
+    return Folder(spark, data_dir).bytes_in(f"{name}.parquet")
+
+
 def input_version(spark: SparkSession, data_dir: str, name: str) -> str:
     """A digest that changes whenever an input's files do. None of them is opened for it."""
     digest = hashlib.sha256()

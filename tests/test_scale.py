@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from profitloom.functions.columns import reported
 from profitloom.functions.python_rows import expand_rows
 from profitloom.jobs import JOBS
 from profitloom.operators import allocation, bloom, bundles, costs, discovery, fees, keyed
@@ -14,7 +15,7 @@ from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
 from profitloom.sources import json_leaves, pages
 from tests.builders import order, page
-from tests.support import rows_of, session_conf
+from tests.support import assert_matches_sql, rows_of, session_conf
 
 # Makes a few megabytes look like a cluster's worth: nothing is broadcast and skew shows early.
 AS_IF_LARGE = {
@@ -197,3 +198,27 @@ def test_an_upsert_never_shuffles_the_stored_history(spark, test_data, out_dir,
                 assert "Bucketed: true" in plan and "Broadcast" not in plan
                 assert not exchanges_above(plan, "_store/00000001-full")
     assert not spark.catalog.listTables()
+
+
+@pytest.mark.parametrize("most_blocks", [keyed.MOST_MARKED_BLOCKS, 3])
+def test_rows_picked_in_place_are_the_first_of_their_key(spark, most_blocks):
+    copies = spark.range(0, 9000, 1, 3).selectExpr(
+        "nullif(xxhash64(id) % 2000, 0) AS key", "id AS seq", "hex(xxhash64(id)) AS note"
+    )
+    rows = materialize(copies.union(copies.where("seq % 5 = 0")))
+    picked = keyed.first_in_place(rows, ["key"], "seq DESC", most_blocks)
+    assert rows_of(picked) == rows_of(keyed.first_per_key(copies, ["key"], "seq DESC"))
+    assert ("Exchange hashpartitioning" in final_plan(picked)) == (most_blocks == 3)
+
+
+def test_the_orders_of_a_large_feed_are_kept_without_a_shuffle(spark, test_data, monkeypatch):
+    plans, folder = [], str(test_data / "sf0.001")
+    monkeypatch.setattr("profitloom.plans.books.LARGE_FEED_BYTES", 0)
+    monkeypatch.setattr(
+        "profitloom.plans.books.materialize",
+        lambda rows: plans.append(final_plan(rows)) or materialize(rows),
+    )
+    books = Books(spark, folder).keeping(orders=PROFIT_COLUMNS)
+    assert not re.search("Exchange hashpartitioning|Sort", plans[0])
+    assert "line_items:array<struct<variant_id:bigint,quantity:string>>" in plans[0]
+    assert_matches_sql(reported(books.daily_pnl), folder, "daily_pnl")
