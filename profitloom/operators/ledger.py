@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from profitloom.functions.columns import named, totals
 from profitloom.functions.numbers import number, total
 from profitloom.functions.text import is_among, trailing_digits, trimmed
+from profitloom.operators.bloom import maybe_among
+from profitloom.operators.keyed import lookup
 from profitloom.settings import DEFAULTS, Settings
 
 CHARGE = ["amount", "document_code", "recorded_on", "fee_name"]
@@ -47,6 +49,15 @@ def distinct_charges(coded: DataFrame) -> DataFrame:
     )
 
 
+def new_charges(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered charges that a ledger lacks. Both should be stored tables of distinct charges.
+
+    Of the ledger, little more than the charges that are offered again is shuffled.
+    """
+    rivals = maybe_among(stored.select(*CHARGE), offered.select(*CHARGE))
+    return lookup(offered, rivals, CHARGE, "left_anti", match_nulls=True)
+
+
 def with_fee_keys(charges: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Charges with the order field they join on and its value; either is null where unknown.
 

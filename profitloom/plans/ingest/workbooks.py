@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.functions.columns import reported
 from profitloom.operators import ledger
-from profitloom.operators.keyed import without_keys_in
 from profitloom.operators.recipes import RECIPE
 from profitloom.plans.books import Books
 from profitloom.plans.ingest.stores import STORES
@@ -42,8 +41,8 @@ def merge_ledger(books: Books, out: Output, sheets: DataFrame) -> tuple[DataFram
     store = out.keyed(STORES["charges"], ledger.CHARGE)
     stored = store.read() if store.exists() else store.replace(books.charges)
     offered = ledger.distinct_charges(ledger.coded_rows(export_rows(sheets, EXPENSES)))
-    added = materialize(without_keys_in(offered, stored, ledger.CHARGE))
-    store.upsert(added)
+    added = materialize(ledger.new_charges(materialize(offered), stored))
+    store.insert(added)
     out.publish(
         ledger_totals=books.using(charges=stored.unionByName(added)).ledger_keys,
         expense_workbook_audit=export_audit(sheets, EXPENSES),

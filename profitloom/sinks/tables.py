@@ -31,6 +31,7 @@ from profitloom.sinks.tally import Tally
 
 COMPLETE = "_SUCCESS"
 KEYING = "_keys.json"
+ONLY_NEW_KEYS = "_only_new_keys"
 MONTH = "in_month"
 BUCKET, BUCKETS = "_bucket", 4096
 
@@ -219,6 +220,8 @@ class KeyedTable(Table):
         if not changes:
             return stored
         changed = self._scan(changes, start, end)
+        if all(self._folder.holds(f"{version}/{ONLY_NEW_KEYS}") for version in changes):
+            return stored.unionByName(changed.drop("_deleted", "_version"))
         rivals = with_keys_in(stored, changed, self.keys) if self.best_first else stored.limit(0)
         return without_keys_in(stored, changed, self.keys).unionByName(
             self._settle(rivals, changed)
@@ -250,6 +253,13 @@ class KeyedTable(Table):
         elif not rows.isEmpty():
             self._write_changes(best.selectExpr("*", "false AS _deleted"))
 
+    def insert(self, rows: DataFrame) -> None:
+        """Upsert rows, unique by key, whose keys the table lacks. They are read without a join."""
+        if not self.exists():
+            self.replace(rows)
+        elif not rows.isEmpty():
+            self._write_changes(rows.selectExpr("*", "false AS _deleted"), ONLY_NEW_KEYS)
+
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the whole content of some groups, such as dates, in one step.
 
@@ -333,8 +343,9 @@ class KeyedTable(Table):
         )
         self._write_changes(first_per_key(both, self.keys, "_deleted"))
 
-    def _write_changes(self, rows: DataFrame) -> None:
-        self._append("changes", rows.selectExpr("*", f"{self._next_number()} AS _version"))
+    def _write_changes(self, rows: DataFrame, *markers: str) -> None:
+        numbered = rows.selectExpr("*", f"{self._next_number()} AS _version")
+        self._append("changes", numbered, *markers)
         full, *changes = self.live_versions()
         if len(changes) < FOLD_EVERY:
             return
@@ -343,10 +354,12 @@ class KeyedTable(Table):
         elif len(changes) > 1:
             self._append("merged", self._winners(self._scan(changes)))
 
-    def _append(self, kind: str, rows: DataFrame) -> None:
+    def _append(self, kind: str, rows: DataFrame, *markers: str) -> None:
         version, rows = f"{self._next_number():08d}-{kind}", self._clustered(rows)
         with self._watching(version, rows) as watched:
             unmarked(watched).parquet(f"{self.path}/{version}")
         keying = {"keys": self.keys, "best_first": self.best_first}
         self._folder.write_text(f"{version}/{KEYING}", json.dumps(keying))
+        for marker in markers:
+            self._folder.write_text(f"{version}/{marker}", "")
         self._complete(version, rows.schema)

@@ -8,13 +8,15 @@ from profitloom.functions.columns import reported
 from profitloom.functions.python_rows import expand_rows
 from profitloom.jobs import JOBS
 from profitloom.operators import allocation, bloom, bundles, costs, discovery, fees, keyed
+from profitloom.operators.ledger import CHARGE
 from profitloom.operators.orders import PROFIT_COLUMNS
 from profitloom.plans.books import Books
 from profitloom.plans.ingest import stores
 from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
 from profitloom.sources import json_leaves, pages
-from tests.builders import order, page
+from profitloom.sources.workbooks import EXPENSES
+from tests.builders import charge, order, page, sheet, xlsx
 from tests.support import assert_matches_sql, rows_of, session_conf
 
 # Makes a few megabytes look like a cluster's worth: nothing is broadcast and skew shows early.
@@ -222,3 +224,18 @@ def test_the_orders_of_a_large_feed_are_kept_without_a_shuffle(spark, test_data,
     assert not re.search("Exchange hashpartitioning|Sort", plans[0])
     assert "line_items:array<struct<variant_id:bigint,quantity:string>>" in plans[0]
     assert_matches_sql(reported(books.daily_pnl), folder, "daily_pnl")
+
+
+def test_a_ledger_that_has_only_gained_charges_is_read_without_a_join(spark, folder, out_dir):
+    known = [charge("M1", 1), charge("M2", 2, fee_name=None)]
+    folder.add("expense_rows", *known)
+    for number in (3, 4):
+        content = xlsx(sheet(EXPENSES, [*known, charge(f"M{number}", number)]))
+        folder.add("workbook_files", {"path": f"expenses/{number}.xlsx", "content": content})
+        JOBS["expense_ledger_merge"](spark, folder.path, out_dir)
+    store = Output(spark, out_dir).keyed("ledger_store", CHARGE)
+    assert rows_of(store.read(), "amount") == [(1,), (2,), (3,), (4,)]
+    assert not re.search("Join|Exchange", final_plan(store.read()))
+
+    store.upsert(store.read().where("amount = 3").selectExpr("* EXCEPT (copies)", "9L AS copies"))
+    assert rows_of(store.read(), "amount", "copies") == [(1, 1), (2, 1), (3, 9), (4, 1)]
