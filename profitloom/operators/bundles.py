@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from profitloom.functions.columns import named, sums, totals
 from profitloom.operators.keyed import first_per_key, lookup, with_keys_in
 from profitloom.operators.orders import LINE_COLUMNS, order_lines
+from profitloom.sinks.scratch import materialize
 
 UNTITLED = "(không tên)"
 """The label of a line that has neither title nor SKU."""
@@ -16,19 +17,60 @@ SHARE = "decimal(38,10)"
 
 _QUANTITY = "decimal(28,4)"
 
+# Spark may search an order for repeats once for each of its lines, so longer ones are regrouped.
+_SHORT_ORDER = 32
+
 
 def sku_baskets(orders: DataFrame, variants: DataFrame, *carried: str) -> DataFrame:
     """One row per order and SKU, titled by its first line. Unknown variants pool under ""."""
+    return _merged(_lines_with_skus(orders, variants, *carried), carried)
+
+
+def sold_lines(orders: DataFrame, variants: DataFrame, *carried: str) -> DataFrame:
+    """Each order line with its variant's columns, so that several reports can share one join.
+
+    A line is `alone` if no other line of its order can have its SKU: the order names no variant
+    twice, and no other variant has that SKU.
+    """
+    owners = variants.groupBy("sku").agg(*named(own_sku="count(*) = 1"))
+    no_repeats = f"""size(variant_ids) <= {_SHORT_ORDER}
+        AND size(array_distinct(variant_ids)) = size(variant_ids) AS no_repeats"""
+    lines = _lines_with_skus(
+        orders.selectExpr("*", no_repeats), lookup(variants, owners, "sku"), "no_repeats", *carried
+    )
+    return lines.selectExpr(
+        "* EXCEPT (variant_id, no_repeats, own_sku)",
+        "lines_in_order = 1 OR sku != '' AND no_repeats AND own_sku AS alone",
+    )
+
+
+def line_baskets(lines: DataFrame, *carried: str) -> DataFrame:
+    """The `sku_baskets` of stored `sold_lines`. Only the lines that are not alone are regrouped."""
+    single = lines.where("alone").selectExpr(
+        "order_id", "sku", "lines_in_order", *carried, f"{_label('title')} AS title",
+        f"cast(quantity AS {_QUANTITY}) AS quantity", "revenue",
+    )
+    return single.unionByName(materialize(_merged(lines.where("NOT alone"), carried)))
+
+
+def _lines_with_skus(orders: DataFrame, variants: DataFrame, *carried: str) -> DataFrame:
     lines = order_lines(orders, "order_id", *LINE_COLUMNS, *carried)
-    lines = lookup(lines, variants, "variant_id").fillna("", ["sku"])
+    return lookup(lines, variants, "variant_id").fillna("", ["sku"])
+
+
+def _merged(lines: DataFrame, carried: tuple[str, ...]) -> DataFrame:
     return lines.groupBy("order_id", "sku").agg(
         *named(**{name: f"any_value({name})" for name in ("lines_in_order", *carried)}),
-        *named(title=f"coalesce(nullif(min_by(title, pos), ''), nullif(sku, ''), '{UNTITLED}')"),
+        *named(title=_label("min_by(title, pos)")),
         *sums("quantity"),
         *totals("revenue"),
     )
 
 
+def _label(title: str) -> str:
+    return f"coalesce(nullif({title}, ''), nullif(sku, ''), '{UNTITLED}')"
+
+
 def combo_transfers(baskets: DataFrame, recipes: DataFrame, *carried: str) -> DataFrame:
     """The entries that turn basket rows into combos.
 

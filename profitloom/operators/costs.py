@@ -8,7 +8,7 @@ from profitloom.functions.columns import named, sums, totals
 from profitloom.functions.numbers import AMOUNT, amount, extended, number, split_product
 from profitloom.functions.text import trimmed
 from profitloom.operators.keyed import first_per_key, lookup
-from profitloom.operators.orders import order_lines
+from profitloom.operators.orders import SHOP_DAY, order_lines
 from profitloom.operators.recipes import export_sku, file_precedence, roll_up
 from profitloom.settings import DEFAULTS, Settings
 from profitloom.sinks.scratch import materialize
@@ -119,9 +119,19 @@ def variant_costs(variants: DataFrame, costs: DataFrame) -> DataFrame:
 def costed_lines(orders: DataFrame, variants: DataFrame, *carried: str) -> DataFrame:
     """Each order line's `cogs` and its excess, null if unknown, beside some `carried` columns."""
     lines = lookup(order_lines(orders, "quantity", *carried), variants, "variant_id")
+    return line_costs(lines, *carried)
+
+
+def line_costs(lines: DataFrame, *carried: str) -> DataFrame:
+    """The `costed_lines` of order lines that have their unit cost already."""
     return lines.selectExpr(*carried, *LINE_COST)
 
 
+def daily_costs(costed: DataFrame) -> DataFrame:
+    """Costed lines summed per day and shop, from which any longer period follows."""
+    return costed.groupBy(*SHOP_DAY).agg(*totals("cogs"), *sums("cogs_excess"))
+
+
 def order_cogs(orders: DataFrame, variants: DataFrame) -> DataFrame:
     """Each order's `cogs` with its excess, and line counts. A line of unknown cost adds 0."""
     lines = order_lines(orders, "order_id", "quantity", keep_empty=True)

@@ -143,7 +143,8 @@ class Books:
         """New books with some tables computed now, side by side, for all later steps.
 
         A keyword lists the only columns of that table that the job goes on to use. A table that
-        depends on another of them waits for it, and reads it as kept.
+        depends on another of them waits for it, and reads it as kept. The keywords' tables start
+        first, and then the others in their order.
         """
         books = self.sharing(*whole, **trimmed)
         concurrently(self.spark, *(partial(getattr, books, name) for name in books.kept_columns))
@@ -152,9 +153,13 @@ class Books:
     def sharing(self, *whole: str, **trimmed: Sequence[str]) -> Books:
         """Like `keeping`, but each table is computed only when a step first asks for it."""
         books = self.using()
-        books.kept_columns = {name: ["*"] for name in whole} | trimmed
+        books.kept_columns = trimmed | {name: ["*"] for name in whole if name not in trimmed}
         return books
 
+    def keeps(self, table: str) -> bool:
+        """Whether a table is given or kept, so that reading it again repeats no work."""
+        return table in self.given or table in self.kept_columns
+
     def ready_for_profit(self, *also: str) -> Books:
         """Keep the tables that a profit report reads more than once, and `also` some others."""
         return self.keeping(
@@ -172,8 +177,8 @@ class Books:
     def ready_for_all_reports(self) -> Books:
         """Keep the tables that the daily, lifetime and product reports read more than once."""
         return self.keeping(
-            *("costs", "variant_costs", "baskets", "recipes", "combo_names", "combo_transfers"),
-            *("booked_fees", "daily_sales", "ad_days", "marketplace_days"),
+            *("ad_days", "marketplace_days", "recipes", "combo_names", "costs", "variant_costs"),
+            *("booked_fees", "daily_sales", "sold_lines", "daily_costs", "combo_transfers"),
             orders=orders.REPORT_COLUMNS,
             routed_charges=ledger.FEE_COLUMNS,
         )
@@ -311,10 +316,20 @@ class Books:
 
     # Profit
 
+    @derived
+    def sold_lines(self) -> DataFrame:
+        return bundles.sold_lines(self.orders, self.variant_costs, *orders.SHOP_DAY)
+
     @derived
     def costed_lines(self) -> DataFrame:
+        if self.keeps("sold_lines"):
+            return costs.line_costs(self.sold_lines, *orders.SHOP_DAY)
         return costs.costed_lines(self.orders, self.variant_costs, *orders.SHOP_DAY)
 
+    @derived
+    def daily_costs(self) -> DataFrame:
+        return costs.daily_costs(self.costed_lines)
+
     @derived
     def daily_sales(self) -> DataFrame:
         return orders.daily_sales(self.orders)
@@ -322,7 +337,7 @@ class Books:
     @derived
     def daily_pnl(self) -> DataFrame:
         spend = self.social_days, self.marketplace_days, self.settings.pinned_pages
-        return pnl.pnl_after_ads(self.daily_sales, self.booked_fees, self.costed_lines, *spend)
+        return pnl.pnl_after_ads(self.daily_sales, self.booked_fees, self.daily_costs, *spend)
 
     @derived
     def lifetime_sales(self) -> DataFrame:
@@ -331,7 +346,7 @@ class Books:
     @derived
     def lifetime_pnl(self) -> DataFrame:
         spend = self.social_totals, self.marketplace_totals, self.settings.pinned_pages
-        shops = pnl.pnl_after_ads(self.lifetime_sales, self.booked_fees, self.costed_lines, *spend)
+        shops = pnl.pnl_after_ads(self.lifetime_sales, self.booked_fees, self.daily_costs, *spend)
         return shops.selectExpr(
             "*",
             "gross_margin_amount AS net_profit_after_ads",
@@ -348,6 +363,8 @@ class Books:
 
     @derived
     def baskets(self) -> DataFrame:
+        if self.keeps("sold_lines"):
+            return bundles.line_baskets(self.sold_lines, *orders.SHOP_DAY)
         return bundles.sku_baskets(self.orders, self.variants, *orders.SHOP_DAY)
 
     @derived

@@ -121,7 +121,7 @@ def recent_channel_report(
         ad_days = ad_days.where(f"date <= {date_literal(as_of)}")
     in_period = recent(books.orders, as_of, days).selectExpr(*books.current_orders.columns)
     books = books.using(current_orders=in_period).ready_for_profit("lifetime_sales")
-    parts = books.lifetime_sales, books.booked_fees, books.costed_lines
+    parts = books.lifetime_sales, books.booked_fees, books.daily_costs
     report = pnl.pnl_before_ads(*parts, ad_days)
     return Output(spark, out_dir).publish(recent_channel_report=report)
 

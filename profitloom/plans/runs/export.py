@@ -164,9 +164,9 @@ def load(
             return getattr(without, table)
 
     def essential() -> Books:
-        whole = ("variant_costs", "costs", "baskets", "recipes", "combo_names", "fee_totals")
+        whole = ("recipes", "combo_names", "costs", "variant_costs", "fee_totals", "booked_fees")
         trimmed = {"orders": order_columns, "routed_charges": FEE_COLUMNS}
-        return books.keeping(*whole, "booked_fees", *also, **trimmed)
+        return books.keeping(*whole, "sold_lines", "daily_costs", *also, **trimmed)
 
     kept, *tables = concurrently(
         spark, essential, *(partial(optional, *pair) for pair in OPTIONAL_INPUTS.items())

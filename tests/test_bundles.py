@@ -180,3 +180,21 @@ def test_the_margin_of_a_tiny_share_of_revenue(spark, folder):
     assert rows_of(reports.product_pnl(spark, folder.path), "sku", "gross_margin_pct") == [
         ("A", -14999900.0), ("K", -14999900.0),
     ]
+
+
+def test_stored_lines_give_the_same_baskets_and_costs_and_few_are_regrouped(spark, folder):
+    folder.add("product_feed", product(A=1, B=2, C=3), product(**{"C": 4, "": 5}))
+    folder.add("cost_rows", *costs(A=10, C=3))
+    held = [(1, 2), (1, 2, 1), (4, 1, 3), (5, 2, 8, None), (3,), (9,), (1, *range(2, 50)), ()]
+    folder.add("order_feed", *(
+        order(n, line_items=[line(v, at + 1) | {"title": "T" * at} for at, v in enumerate(ids)])
+        for n, ids in enumerate(held)
+    ))
+    plain = Books(spark, folder.path)
+    kept = plain.ready_for_all_reports()
+    assert kept.baskets.dtypes == plain.baskets.dtypes
+    assert rows_of(kept.baskets) == rows_of(plain.baskets)
+    assert rows_of(kept.daily_costs) == rows_of(plain.daily_costs)
+    assert rows_of(kept.sold_lines.where("alone"), "order_id", "sku") == [
+        (0, "A"), (0, "B"), (2, "A"), (3, "B"), (4, "C"), (5, ""),
+    ]
