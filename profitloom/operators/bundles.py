@@ -144,8 +144,10 @@ def _moves(fitting: DataFrame) -> DataFrame:
         (state, combo) -> transform(array({times}), n -> struct(
             array_append(state.made, n) AS made, concat(state.taken, {takes}) AS taken))[0],
         state -> state.made)"""
+    unrivalled = "array(array_min(transform(combos[0].parts, p -> p.quantity div p.qty_per)))"
+    made = f"IF(size(combos) = 1, {unrivalled}, {times_made})"
     tried = fitting.selectExpr(
-        "* EXCEPT (combos)", f"inline(arrays_zip(combos, {times_made})) AS (combo, made)"
+        "* EXCEPT (combos)", f"inline(arrays_zip(combos, {made})) AS (combo, made)"
     )
     parts = tried.where("made > 0").selectExpr(
         "* EXCEPT (combo)", "combo.combo_order.combo_sku", "posexplode(combo.parts) AS (pos, part)"
@@ -166,7 +168,8 @@ def _fitting_combos(stocked: DataFrame, recipes: DataFrame, carried: tuple[str,
         "order_id", "combo_order", "size(recipe) AS components", "inline(recipe)"
     )
     met = needed.join(components, ["order_id", "sku"]).where("quantity >= qty_per")
-    combos = met.groupBy("order_id", "components", "combo_order", *carried).agg(
+    by_order = met.repartition("order_id")
+    combos = by_order.groupBy("order_id", "components", "combo_order", *carried).agg(
         *named(parts="collect_list(struct(sku, title, qty_per, quantity, revenue))")
     )
     return combos.where("size(parts) = components").groupBy("order_id", *carried).agg(

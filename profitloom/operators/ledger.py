@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from profitloom.functions.columns import named, totals
 from profitloom.functions.numbers import number, total
@@ -12,7 +13,7 @@ from profitloom.operators.keyed import lookup
 from profitloom.settings import DEFAULTS, Settings
 
 CHARGE = ["amount", "document_code", "recorded_on", "fee_name"]
-"""Rows that agree on these are the same charge. The one that is quickest to sort by is first."""
+"""Rows that agree on these are the same charge."""
 
 EXPORT_ORDER = "file_name, row_no"
 FEE_KEY = ["join_field", "join_key"]
@@ -40,7 +41,7 @@ def coded_rows(expense_rows: DataFrame) -> DataFrame:
 
 def distinct_charges(coded: DataFrame) -> DataFrame:
     """Each charge once, as its first row in export order, with its number of `copies`."""
-    charges = coded.groupBy(*CHARGE).agg(
+    charges = _grouped(coded, CHARGE).agg(
         *named(first=f"min(struct({EXPORT_ORDER}, source, reference))", copies="count(*)")
     )
     return charges.selectExpr(
@@ -49,6 +50,11 @@ def distinct_charges(coded: DataFrame) -> DataFrame:
     )
 
 
+def _grouped(rows: DataFrame, keys: list[str]) -> GroupedData:
+    """Spark sorts to aggregate text. A `_hash` as the first key tells the rows apart at once."""
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+
+
 def new_charges(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The offered charges that a ledger lacks. Both should be stored tables of distinct charges.
 
@@ -88,13 +94,13 @@ def fee_totals(routed: DataFrame) -> DataFrame:
 
 def ledger_keys(routed: DataFrame) -> DataFrame:
     """Each order key with its total, its number of charges and the source of the first."""
-    return routed.groupBy(*FEE_KEY).agg(
+    return _grouped(routed, FEE_KEY).agg(
         *named(
             channel=f"min_by(source, struct({EXPORT_ORDER}))",
             charges="count(*)",
             total_fee="sum(amount)",
         )
-    )
+    ).drop("_hash")
 
 
 def fee_totals_by_name(routed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from profitloom.sinks.output import Output
 from profitloom.sinks.scratch import materialize
 from profitloom.sources import json_leaves, pages
 from profitloom.sources.workbooks import EXPENSES
-from tests.builders import charge, order, page, sheet, xlsx
+from tests.builders import charge, order, page, recipe, sheet, xlsx
 from tests.support import assert_matches_sql, rows_of, session_conf
 
 # Makes a few megabytes look like a cluster's worth: nothing is broadcast and skew shows early.
@@ -239,3 +239,15 @@ def test_a_ledger_that_has_only_gained_charges_is_read_without_a_join(spark, fol
 
     store.upsert(store.read().where("amount = 3").selectExpr("* EXCEPT (copies)", "9L AS copies"))
     assert rows_of(store.read(), "amount", "copies") == [(1, 1), (2, 1), (3, 9), (4, 1)]
+
+
+def test_the_parts_of_combos_are_regrouped_only_once(spark, small_shop):
+    small_shop.add("combo_rows", *recipe("K", {"A": 2}))
+    books = Books(spark, small_shop.path).keeping("baskets", "recipes")
+    assert final_plan(books.combo_transfers).count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_the_ledger_is_sorted_by_a_hash_first(spark, small_shop):
+    plan = final_plan(Books(spark, small_shop.path).ledger_keys)
+    firsts = re.findall(r"Sort \[(\S+)", plan)
+    assert firsts and all(re.search(rf"xxhash64\(.* AS {first}", plan) for first in firsts)
