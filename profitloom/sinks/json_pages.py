@@ -1,8 +1,8 @@
 """JSON for a dashboard, in numbered pages that a browser can fetch and parse one at a time.
 
-    index.json                            the root: `pages`, `rows`, `levels` and `entries`
-    level-1/shelf=0/page_no=1/part-...    if `levels` is 1 or more: `entries` of the level below
-    level-0/shelf=0/page_no=1/part-...    the `page` number, `first_position`, `columns` and `rows`
+    index.json                        the root: `pages`, `rows`, `levels` and `entries`
+    level-1/shelf=0/box=0/part-...    if `levels` is 1 or more: `entries` of the level below
+    level-0/shelf=0/box=0/part-...    the `page` number, `first_position`, `columns` and `rows`
 
 `entries` are the next level's files in reading order, relative to the root's folder. No list and
 no folder has more than `fan_out` of them, so a reader gets to page n through one file per level.
@@ -18,6 +18,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from profitloom.filesystem import Folder
@@ -29,6 +30,9 @@ from profitloom.sinks.scratch import materialize, materialize_observing
 
 ROWS_PER_PAGE = 20_000
 FAN_OUT = 1000
+
+# Pages share folders, because Spark starts a task to list each folder once there are many.
+PAGES_PER_BOX = 100
 ROOT = "index.json"
 
 _FILE = "substring_index(_metadata.file_path, '/', -4) AS file"
@@ -54,16 +58,16 @@ def write_json_pages(
     spark = rows.sparkSession
     pages, page_count, row_count = _numbered_pages(rows, rows_per_page, fan_out)
     columns = f"array({', '.join(map(literal, rows.columns))}) AS columns"
-    documents, count, level = pages.selectExpr("page AS page_no", columns, "*"), page_count, 0
+    documents, count, level = pages.selectExpr("page", columns, "* EXCEPT (page)"), page_count, 0
     while True:
         files = _write_level(documents, f"{path}/level-{level}", fan_out)
         if count <= fan_out:
             break
-        documents = files.groupBy(*named(page_no="shelf + 1")).agg(
-            *named(entries="sort_array(collect_list(struct(page_no, file))).file")
+        documents = files.groupBy(*named(page="shelf + 1")).agg(
+            *named(entries="sort_array(collect_list(struct(page, file))).file")
         )
         count, level = -(-count // fan_out), level + 1
-    entries = [file for _, file in sorted(files.select("page_no", "file").collect())]
+    entries = [file for _, file in sorted(files.select("page", "file").collect())]
     root = {"pages": page_count, "rows": row_count, "levels": level, "fan_out": fan_out}
     Folder(spark, path).write_text(ROOT, json.dumps(root | {"entries": entries}))
     return Paged(f"{path}/{ROOT}", page_count)
@@ -77,7 +81,7 @@ def read_json_pages(spark: SparkSession, index: str, schema: StructType) -> Data
     def among(listed: DataFrame, level: int, fields: StructType | str) -> DataFrame:
         reader = spark.read.schema(fields).option("recursiveFileLookup", True)
         documents = reader.json(f"{path}/level-{level}", mode="FAILFAST").selectExpr("*", _FILE)
-        return documents.join(listed, "file", "left_semi")
+        return documents.join(F.broadcast(listed), "file", "left_semi")
 
     listed = local_rows(spark, zip(root["entries"]), "file string")
     for level in range(root["levels"], 0, -1):
@@ -88,11 +92,14 @@ def read_json_pages(spark: SparkSession, index: str, schema: StructType) -> Data
 
 
 def _write_level(documents: DataFrame, path: str, fan_out: int) -> DataFrame:
-    """Write one file for each `page_no`, and list them with their `shelf`."""
-    shelved = documents.selectExpr("*", f"(page_no - 1) DIV {int(fan_out)} AS shelf")
-    shelved.write.partitionBy("shelf", "page_no").json(path, ignoreNullFields=False)
-    written = documents.sparkSession.read.format("binaryFile").load(path)
-    return written.selectExpr("shelf", "page_no", _FILE)
+    """Write one file for each `page`, which is the first column, and list them by `shelf`."""
+    shelved = documents.selectExpr(
+        "*", f"(page - 1) DIV {int(fan_out)} AS shelf", f"(page - 1) DIV {PAGES_PER_BOX} AS box"
+    )
+    writer = shelved.write.partitionBy("shelf", "box").option("maxRecordsPerFile", 1)
+    writer.json(path, ignoreNullFields=False)
+    page = r"bigint(regexp_extract(substring_index(value, ',', 1), r'\d+', 0)) AS page"
+    return documents.sparkSession.read.text(path).selectExpr("shelf", page, _FILE)
 
 
 def _numbered_pages(

@@ -38,3 +38,11 @@ def test_prefix_sums_over_parts_with_gaps(spark):
     numbers, sizes = zip(*rows_of(sized))
     expected = list(zip(numbers, accumulate(sizes, initial=0)))
     assert rows_of(prefix_sums(sized, ["size"], 199, fan_out=4)) == expected
+
+
+def test_many_pages_share_few_folders(spark, tmp_path):
+    rows = spark.range(0, 250, 1, 3)
+    paged = write_json_pages(rows, str(tmp_path), rows_per_page=1)
+    assert [page["page"] for page in json_pages(paged.index)] == list(range(1, 251))
+    assert json_rows(paged.index) == [{"id": n} for n in range(250)]
+    assert len({page.parent for page in tmp_path.glob("level-0/*/*/*.json")}) == 3
