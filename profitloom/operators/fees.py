@@ -6,8 +6,6 @@ before any join, so no join multiplies rows, however many orders or charges shar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from profitloom.functions.columns import named, sums, totals
@@ -63,31 +61,39 @@ def coverage(orders_with_fees: DataFrame) -> DataFrame:
     )
 
 
-def fees_by_order_and_name(
-    orders: DataFrame, named_totals: DataFrame, *carried: str, figures: Sequence[str] = ()
-) -> DataFrame:
+def fees_by_order_and_name(orders: DataFrame, named_totals: DataFrame, *carried: str) -> DataFrame:
     """Each order's fees by kind, over both of its keys, beside some of its columns."""
-    keys = order_keys(orders, "order_id", *carried, *figures)
-    matched = lookup(keys, named_totals, FEE_KEY, "inner").repartition("order_id")
-    return matched.groupBy("order_id", *carried, "fee_name").agg(
-        *totals("amount"), *named(**{name: f"max({name})" for name in figures})
-    )
+    matched = _matched_by_order(orders, named_totals, *carried)
+    return matched.groupBy("order_id", *carried, "fee_name").agg(*totals("amount"))
+
+
+def _matched_by_order(orders: DataFrame, named_totals: DataFrame, *carried: str) -> DataFrame:
+    keys = order_keys(orders, "order_id", *carried)
+    return lookup(keys, named_totals, FEE_KEY, "inner").repartition("order_id")
 
 
 def booked_fees(orders: DataFrame, named_totals: DataFrame) -> DataFrame:
     """The one match of orders with the ledger from which profit and its fee mix both follow.
 
-    Every row carries its order's revenue, and one row of each order `is_first`.
+    Per day, shop and kind of fee: its `amount` and the `orders` that bear it. Each order's revenue
+    is counted once, under its first kind.
     """
     placed, revenue = orders.where("channel IS NOT NULL"), ("before_refund", "net_revenue")
-    return fees_by_order_and_name(placed, named_totals, *SHOP_DAY, figures=revenue).selectExpr(
-        "*", "row_number() OVER (PARTITION BY order_id ORDER BY fee_name) = 1 AS is_first"
+    matched = _matched_by_order(placed, named_totals, *SHOP_DAY, *revenue).selectExpr(
+        "*", "lag(fee_name) OVER (PARTITION BY order_id ORDER BY fee_name) AS earlier"
+    )
+    return matched.groupBy(*SHOP_DAY, "fee_name").agg(
+        *named(orders="count_if(NOT earlier <=> fee_name)"),
+        *totals("amount"),
+        *named(**{name: total(f"IF(earlier IS NULL, {name}, NULL)") for name in revenue}),
     )
 
 
 def fee_mix(booked: DataFrame, keys: list[str]) -> DataFrame:
     """The fees of each profit row by kind. They fall on the order's date, not the ledger's."""
-    return booked.groupBy(*keys, "fee_name").agg(*named(orders="count(*)"), *totals("amount"))
+    if keys == SHOP_DAY:
+        return booked.select(*keys, "fee_name", "orders", "amount")
+    return booked.groupBy(*keys, "fee_name").agg(*sums("orders"), *totals("amount"))
 
 
 def with_fee_breakdown(profit: DataFrame, mix: DataFrame, keys: list[str]) -> DataFrame:

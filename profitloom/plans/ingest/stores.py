@@ -143,7 +143,7 @@ def _row_count(out: Output, name: str) -> int:
 
 
 def _whole_orders(books: Books) -> DataFrame:
-    return books.current_orders.drop("json").selectExpr("*", "string(NULL) AS json")
+    return books.orders_to_write.drop("json").selectExpr("*", "string(NULL) AS json")
 
 
 def pulled_orders(books: Books) -> DataFrame:

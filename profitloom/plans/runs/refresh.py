@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profitloom.operators.ledger import FEE_COLUMNS
 from profitloom.plans.books import Books
 from profitloom.plans.ingest import stores
 from profitloom.plans.ingest.audit import decode_all, landed_files
@@ -119,6 +120,6 @@ def _after_pull(books: Books, out: Output) -> Books:
     merged, unchanged = concurrently(
         books.spark,
         lambda: take_in_pull(books, out),
-        lambda: books.keeping("costs", "routed_charges", "marketplace_days"),
+        lambda: books.keeping("costs", "marketplace_days", routed_charges=FEE_COLUMNS),
     )
     return unchanged.using(**merged)

@@ -251,3 +251,32 @@ def test_the_ledger_is_sorted_by_a_hash_first(spark, small_shop):
     plan = final_plan(Books(spark, small_shop.path).ledger_keys)
     firsts = re.findall(r"Sort \[(\S+)", plan)
     assert firsts and all(re.search(rf"xxhash64\(.* AS {first}", plan) for first in firsts)
+
+
+def test_fees_are_kept_per_day_and_shop_with_each_order_counted_once(spark, folder):
+    folder.add("order_feed", order(1, 100), order(2, 200), order(3, 400))
+    folder.add(
+        "expense_rows",
+        charge("M1", 1, fee_name="Payment"),
+        charge("X", 2, "facebook", reference="SON1001", fee_name="Payment"),
+        charge("M1", 4, fee_name="Shipping"),
+        charge("M2", 8, fee_name="Shipping"),
+    )
+    booked = Books(spark, folder.path).booked_fees
+    assert rows_of(booked, "fee_name", "orders", "amount", "before_refund") == [
+        ("Payment", 1, 3, 100), ("Shipping", 2, 12, 200),
+    ]
+
+
+def test_a_large_feed_reaches_the_order_store_without_a_sort(spark, test_data, monkeypatch):
+    plans, merge, folder = {}, stores.merge_pull, str(test_data / "sf0.001")
+
+    def noted(out, name, history, *arguments):
+        plans[name] = history._jdf.queryExecution().executedPlan().toString()
+        return merge(out, name, history, *arguments)
+
+    monkeypatch.setattr("profitloom.plans.books.LARGE_FEED_BYTES", 0)
+    monkeypatch.setattr(stores, "merge_pull", noted)
+    days = JOBS["scheduled_report_refresh"](spark, folder)
+    assert "Sort" not in plans["order_store"]
+    assert_matches_sql(days, folder, "scheduled_report_refresh")
