@@ -41,13 +41,16 @@ IS_NOT_ZERO = " OR ".join(f"{name} != 0" for name in (*_COUNTS, *_AMOUNTS))
 
 
 def priced_orders(orders: DataFrame, fee_totals: DataFrame, variant_costs: DataFrame) -> DataFrame:
-    """Described orders with their fee and cost of goods, which is all that their entries need."""
+    """Described orders with their fee and cost of goods, which is all that their entries need.
+
+    Both are looked up from a few columns, so that whole orders are shuffled only once.
+    """
     orders = orders.select("seq", *PROFIT_COLUMNS)
-    with_fees = fees.with_fees(orders, fee_totals).selectExpr(
-        *orders.columns, f"{amount('total_fee')} AS total_fee", "has_fee_data"
+    charged = fees.with_fees(orders.select("order_id", *fees.JOIN_FIELDS), fee_totals).selectExpr(
+        "order_id", f"{amount('total_fee')} AS total_fee", "has_fee_data"
     )
     goods = costs.order_cogs(orders, variant_costs).select("order_id", "cogs", "cogs_excess")
-    return with_fees.join(goods, "order_id")
+    return orders.join(charged, "order_id").join(goods, "order_id")
 
 
 def order_entries(priced: DataFrame) -> DataFrame:

@@ -58,10 +58,16 @@ class LiveBooks:
         }
 
     def priced(self, orders: DataFrame, recosted: DataFrame | None = None) -> DataFrame:
-        """Some stored orders with their fees and costs. `recosted` overrules the stored costs."""
+        """Some stored orders with their fees and costs. `recosted` overrules the stored costs.
+
+        A first load needs nearly all fees and costs, so its own are not picked out beforehand.
+        """
+        is_loaded = self.orders.exists()
 
         def theirs(table: KeyedTable, keys: DataFrame, schema: str) -> DataFrame:
-            return table.read_groups(keys) if table.exists() else table.read_or_empty(schema)
+            if is_loaded and table.exists():
+                return table.read_groups(keys)
+            return table.read_or_empty(schema)
 
         fees, costs = concurrently(
             self.spark,

@@ -6,7 +6,7 @@ from pathlib import Path
 from profitloom import Settings
 from profitloom.jobs import JOBS
 from profitloom.sinks.output import Output
-from profitloom.sinks.tables import Table
+from profitloom.sinks.tables import KeyedTable, Table
 from profitloom.sources.workbooks import COMBOS, EXPENSES, PRODUCTS
 from profitloom.streaming.profit import stream_daily_pnl
 from profitloom.streaming.raw import stream_profit_from_raw
@@ -62,6 +62,11 @@ def test_one_changed_order_reads_only_its_own_keys(spark, folder, out_dir, monke
     assert rows_of(spark.read.parquet(str(changes)), "shop_page") == [("S7",), ("S9",)]
 
 
+def test_a_first_load_does_not_pick_out_its_fees_and_costs(spark, small_shop, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "read_groups", None)
+    assert_matches_sql(stream_daily_pnl(spark, small_shop.path), small_shop.path, "daily_pnl")
+
+
 def test_shared_spend_and_outsized_costs_leave_no_trace(spark, folder, out_dir):
     def days(*orders: dict) -> list[tuple]:
         folder.add("order_feed", *orders)
