@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from profitloom.llm.toxicity.kneser_ney import (
     split_words,
 )
 from profitloom.llm.toxicity.parcels import PARCELS
+from profitloom.llm.toxicity.word_codes import PLAIN_IDS, WordCodes
 from profitloom.sinks.scratch import materialize
 
 FOLDS = 4
@@ -32,10 +35,12 @@ TEXT_SIZE = "octet_length(text) + 3"
 
 # A group is twice the fold plus the class. A bigram that a class has in several folds is a distinct
 # one whichever is left out, and is counted as such under one more fold.
-_SEVERAL, _GROUP_BITS = FOLDS, 4
+_SEVERAL, _GROUPS, _GROUP_BITS = FOLDS, 2 * (FOLDS + 1), 4
 
 
-def count_bigrams(texts: DataFrame, size: int | None = None) -> DataFrame:
+def count_bigrams(
+    texts: DataFrame, size: int | None = None, codes: WordCodes = PLAIN_IDS
+) -> DataFrame:
     """A stored table of counts, from rows of `text`, `fold` and `toxic`, for `class_counts`.
 
     It has every bigram that survives the discount, and the exact totals of every word and stem. A
@@ -46,9 +51,11 @@ def count_bigrams(texts: DataFrame, size: int | None = None) -> DataFrame:
         size = texts.agg(F.sum(F.expr(TEXT_SIZE))).first()[0] or 0
     shards = max(shuffle_partitions(texts.sparkSession), size // SHARD_BYTES)
     grouped = texts.selectExpr("text", "2L * fold + toxic AS group")
-    bigrams = map_batches(grouped, partial(_count_slices, shards), PARCELS)
+    bigrams = map_batches(grouped, partial(_count_slices, codes, shards), PARCELS)
     totals = map_batches(parcels.by_shard(bigrams), partial(_word_totals, shards), PARCELS)
-    return materialize(parcels.sum_amounts(totals, 2 * (FOLDS + 1)))
+    schema = ", ".join(["key long", *(f"n{group} double" for group in range(_GROUPS))])
+    rows = map_batches(parcels.by_shard(totals), partial(_rows, codes, shards), schema)
+    return materialize(rows, compression="zstd")
 
 
 def class_counts(counts: DataFrame, left_out: int | None = None) -> DataFrame:
@@ -61,19 +68,50 @@ def class_counts(counts: DataFrame, left_out: int | None = None) -> DataFrame:
     return summed.where(f"greatest(ordinary, toxic) > IF(gram < {VOCABULARY**2}, {DISCOUNT}, 0)")
 
 
-def _count_slices(shards: int, batches: Batches) -> Iterator[Columns]:
-    for batch in slices(batches, "text", SLICE_BYTES):
+def _count_slices(codes: WordCodes, shards: int, batches: Batches) -> Iterator[Columns]:
+    swap = codes.swapper()
+
+    def counted(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         grams, stems, offsets = split_words(batch["text"])
-        grams = np.stack([grams, STEM * VOCABULARY + stems])
-        groups = np.repeat(batch["group"].to_numpy(), np.diff(offsets))
-        keys, counts = np.unique(grams << _GROUP_BITS | groups, return_counts=True)
-        yield parcels.deal_amounts(keys, counts, _GROUP_BITS, shards)
+        groups = np.repeat(batch["group"].to_numpy().astype(np.int8), np.diff(offsets))
+        for keys in (grams, STEM * VOCABULARY + stems):
+            yield np.unique(swap(keys) << _GROUP_BITS | groups, return_counts=True)
+
+    return (_deal(counted(batch), shards) for batch in slices(batches, "text", SLICE_BYTES))
 
 
 def _word_totals(shards: int, batches: Batches) -> Iterator[Columns]:
-    for keys, counts in parcels.shard_totals(batches):
-        totals = map(np.concatenate, zip(*_shard_entries(keys, counts)))
-        yield parcels.deal_amounts(*totals, _GROUP_BITS, shards)
+    return (_deal(_shard_entries(*totals), shards) for totals in _shard_totals(batches, shards))
+
+
+def _rows(codes: WordCodes, shards: int, batches: Batches) -> Iterator[Columns]:
+    """One row for each bigram or total, with a column for each group."""
+    swap = codes.swapper()
+    for keys, counts in _shard_totals(batches, shards):
+        grams, rows = np.unique(swap(keys >> _GROUP_BITS), return_inverse=True)
+        table = np.zeros((_GROUPS, len(grams)))
+        table[keys % (1 << _GROUP_BITS), rows] = counts
+        yield grams, *table
+
+
+def _deal(tallies: Iterable[tuple[np.ndarray, np.ndarray]], shards: int) -> Columns:
+    """Parcels of context, word, group and count, from some pairs of keys and their counts."""
+    keys, counts = map(np.concatenate, zip(*tallies))
+    contexts = (keys // (VOCABULARY << _GROUP_BITS)).astype(np.int32)
+    words = (keys >> _GROUP_BITS & VOCABULARY - 1).astype(np.int32)
+    groups = (keys & (1 << _GROUP_BITS) - 1).astype(np.int8)
+    return parcels.deal([contexts, words, groups, counts.astype(np.int64, copy=False)], shards)
+
+
+def _shard_totals(batches: Batches, shards: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each shard of dealt counts, its distinct keys in order and their sums."""
+    opened = (parcel for batch in batches for parcel in parcels.opened(batch, 4, shards))
+    for _, shard in groupby(opened, lambda parcel: parcel[0]["shard"]):
+        tallies = (
+            (contexts * VOCABULARY + words << _GROUP_BITS | groups, counts.copy())
+            for _, (contexts, words, groups, counts) in shard
+        )
+        yield parcels.summed(*map(np.concatenate, zip(*tallies)))
 
 
 def _shard_entries(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

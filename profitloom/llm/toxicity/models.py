@@ -5,12 +5,17 @@ broadcast may hold, the others stay in a table. Texts are then still scored wher
 pass, and send that table only those of their bigrams which a bit filter says it may have. It
 answers with what its counts change. Where a bigram is kept alters the plan but not the ratios,
 and the bigrams that would be hot keys are never sent.
+
+The share of the words that are sent rises with the size of the models. So a question is kept to a
+few bytes: it has codes for its words, and knows its text only by a number within its slice. Many
+questions are answered in waves, of which one at a time has shuffle files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +25,10 @@ from pyspark.sql import functions as F
 
 from profitloom.llm.arrays import scramble
 from profitloom.llm.frames import broadcast_if_small, shuffle_partitions, text_of
-from profitloom.llm.tasks import Batches, Columns, array_function, map_batches, slices
+from profitloom.llm.tasks import Batches, Columns, array_function, map_batches, rows_of, slices
 from profitloom.llm.toxicity import parcels
 from profitloom.llm.toxicity.counting import SLICE_BYTES
 from profitloom.llm.toxicity.kneser_ney import (
-    STEMS,
     VOCABULARY,
     Bigrams,
     ModelPair,
@@ -32,30 +36,39 @@ from profitloom.llm.toxicity.kneser_ney import (
     split_words,
 )
 from profitloom.llm.toxicity.parcels import PARCELS
+from profitloom.llm.toxicity.word_codes import PLAIN_IDS, WordCodes
 from profitloom.operators.keyed import lookup
-from profitloom.sinks.scratch import materialize
+from profitloom.sinks.scratch import materialize, short_lived_shuffles, temporary_tables
 
 BIGRAMS_PER_SHARD = 1 << 19
-TEXTS_PER_SHARD = 1 << 13
+# The bytes of questions that one task and one wave take. Beyond `MOST_WAVES`, the waves grow.
+LANE_BYTES, WAVE_BYTES, MOST_WAVES = 4 << 20, 64 << 20, 8
 
-_PARCEL_BYTES_AT_ONCE = 1 << 20
+_BATCHES_AT_ONCE = 16
 _LEVELS_PER_DOUBLING = 32
 _FILTER_WORDS, _MOST_KEYS_PER_WORD = 1 << 21, 32
 _IS_BIGRAM = f"gram < {VOCABULARY**2}"
 _LEVEL = f"floor(log2(ordinary + toxic) * {_LEVELS_PER_DOUBLING})"
 
-# The kinds of parcel, in the order in which a shard takes them.
-_STORED, _ASKED, _SCORED = range(3)
+# In place of a shard, for the parcel that lists the texts of a slice.
+_LISTING = -1
 
 
 class Models:
     """The pair of models that some `class_counts` give, with the bigrams that are `stored`."""
 
-    def __init__(self, counts: DataFrame, toxic_share: float, broadcast_bigrams: int) -> None:
-        self.toxic_share, self._spark = toxic_share, counts.sparkSession
+    def __init__(
+        self,
+        counts: DataFrame,
+        toxic_share: float,
+        broadcast_bigrams: int,
+        codes: WordCodes = PLAIN_IDS,
+    ) -> None:
+        self.toxic_share, self._spark, self._codes = toxic_share, counts.sparkSession, codes
         level, self._stored_count = _cut(counts, broadcast_bigrams)
         is_stored = f"{_IS_BIGRAM} AND {_LEVEL} <= {level}"
         self.stored = counts.where(is_stored) if self._stored_count else None
+        self._shards = self._stored_count // BIGRAMS_PER_SHARD + 1
         pair = ModelPair.from_counts(_gathered(counts.where(f"NOT ({is_stored})")), toxic_share)
         self.pair: Broadcast[ModelPair] = self._spark.sparkContext.broadcast(pair)
 
@@ -68,15 +81,14 @@ class Models:
             return rows.select(*columns, self._ratio())
         if keyed is None:
             keyed = rows.select(*columns, text_owner())
-        return lookup(keyed, self._ratios(rows, keyed.count()), "key").select(*columns, "ratio")
+        return lookup(keyed, self._ratios(rows), "key").select(*columns, "ratio")
 
     def without(self, rows: DataFrame, rejected: Column) -> DataFrame:
         """The whole rows, less those whose `ratio` meets a condition."""
         whole = F.struct("*").alias("doc")
         if self.stored is None:
             return rows.select(whole, self._ratio()).where(~rejected).select("doc.*")
-        ratios = self._ratios(rows, rows.count())
-        owners = broadcast_if_small(materialize(ratios.where(rejected).select("key")))
+        owners = broadcast_if_small(self._ratios(rows).where(rejected).select("key"))
         return lookup(rows.select(whole, text_owner()), owners, "key", "left_anti").select("doc.*")
 
     def _ratio(self) -> Column:
@@ -84,26 +96,38 @@ class Models:
         ratios = array_function(self._spark, lambda texts: pair.value.log_ratios(texts), "double")
         return ratios(text_of()).alias("ratio")
 
-    def _ratios(self, rows: DataFrame, row_count: int) -> DataFrame:
-        """The `ratio` of each distinct text by its `key`. Copies add to sum and length alike."""
-        pair, tasks = self.pair, shuffle_partitions(self._spark)
-        shards = max(tasks, self._stored_count // BIGRAMS_PER_SHARD)
-        text_shards = max(tasks, row_count // TEXTS_PER_SHARD)
-        bits = self._spark.sparkContext.broadcast(presence_filter(self.stored, self._stored_count))
-
-        def offer(batches: Batches) -> Iterator[Columns]:
-            for entries in (np.stack(batch.columns) for batch in batches):
-                yield parcels.deal(entries, entries[0], shards, _STORED)
-
-        def ask(batches: Batches) -> Iterator[Columns]:
-            for batch in slices(batches, "text", SLICE_BYTES):
-                yield from _questions(batch, pair.value, bits.value, shards)
-
-        asked = map_batches(rows.select(text_owner(), text_of().alias("text")), ask, PARCELS)
-        met = parcels.by_shard(asked.union(map_batches(self.stored, offer, PARCELS)))
-        answers = map_batches(met, lambda some: _answers(some, pair.value, text_shards), PARCELS)
-        # Spark cannot tell how many rows come out of parcels, and must not broadcast them.
-        return parcels.sum_amounts(answers, 2).selectExpr("key", "n0 / n1 AS ratio").hint("merge")
+    def _ratios(self, rows: DataFrame) -> DataFrame:
+        """A stored table with the `ratio` of each distinct text by its `key`."""
+        spark = self._spark
+        bits = spark.sparkContext.broadcast(presence_filter(self.stored, self._stored_count))
+        row = F.monotonically_increasing_id().alias("row")
+        texts = rows.select(text_owner(), text_of().alias("text"), row)
+        ask = partial(_questions, self.pair, bits, self._codes, self._shards)
+        with short_lived_shuffles(spark), temporary_tables(spark) as store:
+            # Stored, because a task that is run again may slice and number its texts differently.
+            asked = store(map_batches(texts, ask, PARCELS))
+            bits.destroy()
+            size = asked.selectExpr("sum(nvl(length(packed), 8 * size(plain)))").first()[0] or 0
+            waves = min(size // WAVE_BYTES + 1, MOST_WAVES)
+            lanes = size // (waves * self._shards * LANE_BYTES) + 1
+            parts = (asked.where(f"pmod(hash(sender), {waves}) = {wave}") for wave in range(waves))
+            rated = reduce(DataFrame.union, [store(self._settled(part, lanes)) for part in parts])
+            return materialize(rated.groupBy("key").agg(F.min("ratio").alias("ratio")))
+
+    def _settled(self, asked: DataFrame, lanes: int) -> DataFrame:
+        """The `key` and `ratio` of some slices' texts. Each lane has a copy of every shard."""
+        codes, shards, tasks = self._codes, self._shards, shuffle_partitions(self._spark)
+        offers = map_batches(self.stored, partial(_offers, codes, shards), PARCELS)
+        offers = offers.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+        lane = f"int(pmod(xxhash64(sender), {lanes}))"
+        met = offers.union(asked.where(f"shard != {_LISTING}").selectExpr("*", lane))
+        met = met.repartitionById(min(tasks, lanes * shards), F.expr(f"lane * {shards} + shard"))
+        met = met.sortWithinPartitions("lane", "shard", F.asc_nulls_first("sender"))
+        schema = "sender long, shard int, packed binary"
+        answers = map_batches(met, partial(_answers, self.pair, codes, shards), schema)
+        home = answers.union(asked.where(f"shard = {_LISTING}").select(answers.columns))
+        home = home.repartition("sender").sortWithinPartitions("sender", "shard")
+        return map_batches(home, _text_ratios, "key long, ratio double")
 
 
 def presence_filter(stored: DataFrame, count: int) -> np.ndarray:
@@ -154,43 +178,82 @@ def _gathered(counts: DataFrame) -> list[bytes]:
     return [part for part, in map_batches(counts, packed, "p binary").collect()]
 
 
+def _offers(codes: WordCodes, shards: int, batches: Batches) -> Iterator[Columns]:
+    """The stored bigrams with their counts, in parcels without a sender."""
+    swap = codes.swapper()
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        entries = np.hstack([np.stack(batch.columns) for batch in some])
+        entries[0] = swap(entries[0])
+        grams, *counts = entries[:, np.argsort(entries[0])]
+        yield parcels.deal([*np.divmod(grams, VOCABULARY), *counts], shards)
+
+
 def _questions(
-    texts: pa.RecordBatch, pair: ModelPair, stored_filter: np.ndarray, shards: int
+    pair: Broadcast[ModelPair],
+    stored_filter: Broadcast[np.ndarray],
+    codes: WordCodes,
+    shards: int,
+    batches: Batches,
+) -> Iterator[Columns]:
+    """Per slice, each distinct text's sum and length so far, and its bigrams that may be stored."""
+    swap = codes.swapper()
+
+    def ask(texts: pa.RecordBatch, sender: int) -> Iterator[Columns]:
+        owners, firsts = np.unique(texts["key"].to_numpy(), return_index=True)
+        text = split_words(texts["text"].take(firsts))
+        totals, held = pair.value.totals(text)
+        listing = np.stack([owners, totals.view(np.int64), np.diff(text.offsets)])
+        yield [_LISTING], [sender], [None], [parcels.pack(listing)]
+
+        sought = np.flatnonzero(~held & (text.grams > 0))
+        sought = sought[may_be_present(stored_filter.value, text.grams[sought])]
+        grams = swap(text.grams[sought])
+        order = np.argsort(grams, kind="stable")
+        sought, (contexts, words) = sought[order], np.divmod(grams[order], VOCABULARY)
+        odd_stems = text.stems[sought] ^ codes.usual_stems(words)
+        numbers = np.searchsorted(text.offsets[1:], sought, "right")
+        yield parcels.deal([contexts, words, numbers, odd_stems], shards, sender)
+
+    for batch in slices(batches, "text", SLICE_BYTES):
+        yield from ask(batch, batch["row"][0].as_py())
+
+
+def _answers(
+    pair: Broadcast[ModelPair], codes: WordCodes, shards: int, batches: Batches
 ) -> Iterator[Columns]:
-    """Each distinct text's sum and length so far, and those of its bigrams that may be stored."""
-    owners, firsts = np.unique(texts["key"].to_numpy(), return_index=True)
-    words = split_words(texts["text"].take(firsts))
-    totals, held = pair.totals(words)
-    lengths = np.diff(words.offsets)
-    yield parcels.deal(np.stack([owners, totals.view(np.int64), lengths]), owners, shards, _SCORED)
-
-    sought = np.flatnonzero(~held)
-    sought = sought[may_be_present(stored_filter, words.grams[sought]) & (words.grams[sought] > 0)]
-    grams = words.grams[sought]
-    entries = np.stack([grams * STEMS + words.stems[sought], np.repeat(owners, lengths)[sought]])
-    yield parcels.deal(entries, grams, shards, _ASKED)
-
-
-def _answers(batches: Batches, pair: ModelPair, shards: int) -> Iterator[Columns]:
-    """Per text, amounts that add up to its summed log ratio and to its length."""
-    shard = None
-    for batch in slices(batches, "packed", _PARCEL_BYTES_AT_ONCE):
-        labels = 3 * batch["shard"].to_numpy().astype(np.int64) + batch["kind"].to_numpy()
-        for first, end in pairwise([*np.flatnonzero(np.diff(labels, prepend=-1)), len(labels)]):
-            if labels[first] // 3 != shard:
-                shard, table = labels[first] // 3, np.zeros((3, 0), np.int64)
-            some, kind = batch[first:end], labels[first] % 3
-            if kind == _STORED:
-                table = np.hstack([table, parcels.entries_of(some, 3)])
-                table = table[:, np.argsort(table[0])]
-            elif kind == _ASKED:
-                asked, owners = parcels.entries_of(some, 2)
-                grams, stems = np.divmod(asked, STEMS)
-                counts = counts_of(Bigrams(table[0], table[1:]), grams)
-                changes = pair.terms(grams, stems, counts) - pair.terms(grams, stems, 0 * counts)
-                owners, changes = parcels.summed(owners[changes != 0], changes[changes != 0])
-                yield parcels.deal_amounts(owners << 1, changes, 1, shards)
-            else:
-                owners, totals, lengths = parcels.entries_of(some, 3)
-                keys = np.append(owners << 1, owners << 1 | 1)
-                yield parcels.deal_amounts(keys, np.append(totals.view(float), lengths), 1, shards)
+    """For each parcel of questions, what the stored counts add to the sums of its texts."""
+    swap, terms = codes.swapper(), pair.value.terms
+    opened = (parcel for batch in batches for parcel in parcels.opened(batch, 4, shards))
+    for _, met in groupby(opened, lambda parcel: (parcel[0]["lane"], parcel[0]["shard"])):
+        table = _table([])
+        for offered, some in groupby(met, lambda parcel: parcel[0]["sender"] is None):
+            if offered:
+                table = _table([entries for _, entries in some])
+                continue
+            for labels, (contexts, words, numbers, odd_stems) in some:
+                coded = contexts * VOCABULARY + words
+                counts = counts_of(table, coded)
+                grams, stems = swap(coded), odd_stems ^ codes.usual_stems(words)
+                changes = terms(grams, stems, counts) - terms(grams, stems, 0 * counts)
+                numbers, changes = parcels.summed(numbers[changes != 0], changes[changes != 0])
+                if len(numbers):
+                    packed = parcels.pack(np.stack([numbers, changes.view(np.int64)]))
+                    yield [labels["sender"]], [labels["shard"]], [packed]
+
+
+def _table(offers: list[np.ndarray]) -> Bigrams:
+    entries = np.hstack([np.zeros((4, 0), np.int64), *offers])
+    coded = entries[0] * VOCABULARY + entries[1]
+    order = np.argsort(coded)
+    return Bigrams(coded[order], entries[2:].take(order, axis=1))
+
+
+def _text_ratios(batches: Batches) -> Iterator[Columns]:
+    """Add the answers that a slice got to its listing, which comes before them."""
+    for _, rows in groupby(rows_of(batches), lambda row: row[0]):
+        owners, totals, lengths = parcels.unpack(next(rows)[-1], 3)
+        totals = totals.view(float)
+        for *_, packed in rows:
+            numbers, changes = parcels.unpack(packed, 2)
+            totals[numbers] += changes.view(float)
+        yield owners, totals / lengths

@@ -1,12 +1,12 @@
 """Shuffling very many small entries as compressed parcels, one for each sender and shard.
 
-Entries are the columns of a matrix of 64-bit integers. As rows of their own they would take about
-three times the disk.
+Entries are the columns of a matrix of 64-bit integers. Small numbers in ascending order pack best,
+to about two bytes an entry.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -15,63 +15,60 @@ from pyspark.sql import DataFrame
 
 from profitloom.llm.arrays import list_array, offsets_of, scramble
 from profitloom.llm.frames import shuffle_partitions
-from profitloom.llm.tasks import Batches, Columns, map_batches, whole_groups
+from profitloom.llm.tasks import Columns
 
-PARCELS = "shard int, kind int, plain array<long>, packed binary"
+PARCELS = "shard int, sender long, plain array<long>, packed binary"
 
 _WORTH_PACKING = 32
+_LEADING_BIT = np.array([0, *(1 << bit for bit in range(64))], np.uint64)
 
 
-def deal(entries: np.ndarray, keys: np.ndarray, shards: int, kind: int = 0) -> Columns:
-    """Parcels that take each entry to the shard of its key."""
-    shard = (scramble(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-    entries = entries[:, np.argsort(shard, kind="stable")]
+def deal(entries: Sequence[np.ndarray], shards: int, sender: int | None = None) -> Columns:
+    """Parcels that take each entry to the shard of its first two numbers.
+
+    The shard tells the remainder of the second number, so only its quotient is sent.
+    """
+    shard = ((_turn(entries[0], shards) + entries[1]) % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
     used, sizes = np.unique(shard, return_counts=True)
-    offsets, none = offsets_of(sizes), [None] * len(used)
-    labels = used.astype(np.int32), [kind] * len(used)
-    if len(shard) < _WORTH_PACKING * len(used):
-        return *labels, list_array(entries.T.ravel(), len(entries) * offsets), none
-    return *labels, none, [pack(entries[:, first:end]) for first, end in pairwise(offsets)]
 
+    def taken(first: int, end: int) -> np.ndarray:
+        some = np.stack([row[order[first:end]] for row in entries], dtype=np.int64)
+        some[1] //= shards
+        return some
 
-def deal_amounts(keys: np.ndarray, amounts: np.ndarray, column_bits: int, shards: int) -> Columns:
-    """Parcels for `sum_amounts`. The low bits of a key choose the column of its amount."""
-    entries = np.stack([keys, amounts.astype(np.float64).view(np.int64)])
-    return deal(entries, keys >> column_bits, shards)
+    offsets, none = offsets_of(sizes), [None] * len(used)
+    labels = used.astype(np.int32), [sender] * len(used)
+    if len(shard) < _WORTH_PACKING * len(used):
+        return *labels, list_array(taken(0, len(shard)).T.ravel(), len(entries) * offsets), none
+    return *labels, none, [pack(taken(first, end)) for first, end in pairwise(offsets)]
 
 
 def by_shard(parcels: DataFrame) -> DataFrame:
     dealt = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "shard")
-    return dealt.sortWithinPartitions("shard", "kind")
-
-
-def entries_of(parcels: pa.RecordBatch, width: int) -> np.ndarray:
-    plain = parcels["plain"].flatten().to_numpy().reshape(-1, width).T
-    packed = parcels["packed"].drop_null().to_pylist()
-    return np.hstack([plain, *(unpack(parcel, width) for parcel in packed)])
+    return dealt.sortWithinPartitions("shard")
 
 
-def shard_totals(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each shard of dealt amounts, its distinct keys in order and their sums."""
-    for batch, offsets in whole_groups(batches, ["shard"]):
-        for first, end in pairwise(offsets):
-            keys, amounts = entries_of(batch[first:end], 2)
-            yield summed(keys, amounts.view(np.float64))
+def opened(parcels: pa.RecordBatch, width: int, shards: int) -> Iterator[tuple[dict, np.ndarray]]:
+    """Each parcel's labels, and its entries as they were dealt."""
 
+    def restored(entries: np.ndarray, shard: int | np.ndarray) -> np.ndarray:
+        entries[1] = entries[1] * shards + (shard - _turn(entries[0], shards)) % shards
+        return entries
 
-def sum_amounts(parcels: DataFrame, columns: int) -> DataFrame:
-    """One row per `key`, less its low bits, with the sums `n0`, `n1` and so on."""
-    bits = (columns - 1).bit_length()
+    sizes = parcels["plain"].value_lengths().fill_null(0).to_numpy() // width
+    plain = parcels["plain"].flatten().to_numpy().reshape(-1, width).T.copy()
+    plain = restored(plain, np.repeat(parcels["shard"].to_numpy(), sizes))
+    spans = pairwise(offsets_of(sizes))
+    for labels, (first, end) in zip(parcels.drop_columns("plain").to_pylist(), spans):
+        if packed := labels.pop("packed"):
+            yield labels, restored(unpack(packed, width), labels["shard"])
+        else:
+            yield labels, plain[:, first:end]
 
-    def widen(batches: Batches) -> Iterator[Columns]:
-        for keys, amounts in shard_totals(batches):
-            distinct, rows = np.unique(keys >> bits, return_inverse=True)
-            table = np.zeros((columns, len(distinct)))
-            table[keys & (1 << bits) - 1, rows] = amounts
-            yield distinct, *table
 
-    schema = ", ".join(["key long", *(f"n{column} double" for column in range(columns))])
-    return map_batches(by_shard(parcels), widen, schema)
+def _turn(numbers: np.ndarray, shards: int) -> np.ndarray:
+    return (scramble(numbers.astype(np.uint64)) % shards).view(np.int64)
 
 
 def summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,16 +77,45 @@ def summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def pack(entries: np.ndarray) -> bytes:
-    """Neighbours mostly agree in their high bytes, so their differences are stored byte by byte."""
-    changes = entries.copy(order="C")
-    changes[:, 1:] ^= entries[:, :-1]
-    return compressed(changes.view(np.uint8).reshape(len(entries), -1, 8).swapaxes(1, 2).tobytes())
+    """Store each entry as its difference from the last, up to the first number in which it differs.
+
+    Only the bit lengths are compressed, row by row. The bits below a leading one are nearly random.
+    """
+    changes, alike = entries.copy(order="C"), True
+    for row, steps in zip(changes, np.diff(entries)):
+        np.copyto(row[1:], steps, where=alike)
+        alike = alike & (steps == 0)
+    numbers = changes.view(np.uint64)
+    lengths = np.searchsorted(_LEADING_BIT[1:], numbers, "right").astype(np.uint8)
+    rest = (numbers - _LEADING_BIT[lengths]).ravel()
+    word, shift, size = _places(lengths.ravel())
+    bits = np.zeros(size, np.uint64)
+    np.add.at(bits, word, rest << shift)
+    np.add.at(bits[1:], word, rest >> 1 >> 63 - shift)
+    frames = (pa.compress(row, "zstd", asbytes=True) for row in lengths)
+    return b"".join([lengths.size.to_bytes(4), size.to_bytes(4), bits, *frames])
 
 
 def unpack(parcel: bytes, width: int) -> np.ndarray:
-    planes = np.frombuffer(decompressed(parcel), np.uint8).reshape(width, 8, -1)
-    changes = planes.swapaxes(1, 2).copy().view(np.int64)[:, :, 0]
-    return np.bitwise_xor.accumulate(changes, axis=1)
+    count, size = int.from_bytes(parcel[:4]), int.from_bytes(parcel[4:8])
+    bits = np.frombuffer(parcel, np.uint64, size, 8)
+    lengths = np.frombuffer(pa.decompress(parcel[8 + bits.nbytes :], count, "zstd"), np.uint8)
+    (word, shift, _), leading = _places(lengths), _LEADING_BIT[lengths]
+    rest = bits[word] >> shift | bits[1:][word] << 1 << 63 - shift
+    entries = (leading | rest & np.maximum(leading, 1) - 1).view(np.int64).reshape(width, -1)
+    places = np.arange(entries.shape[1])
+    whole = places == 0
+    for row in entries:
+        sums, start = np.cumsum(row), np.maximum.accumulate(places * whole)
+        whole |= row != 0
+        row[:] = sums - (sums - row)[start]
+    return entries
+
+
+def _places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The 64-bit word and the bit where the rest of each number starts, and the words needed."""
+    starts = offsets_of(np.maximum(lengths, 1) - 1)
+    return starts[:-1] >> 6, (starts[:-1] & 63).view(np.uint64), int(starts[-1] >> 6) + 2
 
 
 def compressed(content: bytes | memoryview) -> bytes:

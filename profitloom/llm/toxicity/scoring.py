@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.functions.columns import named
-from profitloom.llm.frames import broadcast_if_small, id_and_text
+from profitloom.llm.frames import BROADCAST_ROWS, id_and_text
 from profitloom.llm.toxicity.counting import FOLDS, TEXT_SIZE, class_counts, count_bigrams
 from profitloom.llm.toxicity.models import Models, text_owner
-from profitloom.sinks.scratch import materialize
+from profitloom.llm.toxicity.word_codes import rank_words
+from profitloom.sinks.scratch import short_lived_scratch, short_lived_shuffles, temporary_tables
 
 BROADCAST_BIGRAMS = 1 << 20
 
@@ -64,22 +67,40 @@ def fit_toxicity(
     gives the same scores. The broadcast part of the models takes 12 MiB, 28 bytes for each word id
     in use, and 10 to 24 for each bigram.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    known = materialize(known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic")))
-    texts = id_and_text(docs).join(broadcast_if_small(known), "doc_id")
-    texts = texts.selectExpr("text", "toxic", f"pmod(xxhash64(text), {FOLDS}) AS fold")
-    # Every pass over the texts joins the labels anew, so all that needs no text is noted once.
-    keyed = materialize(texts.select("toxic", "fold", text_owner(), *named(size=TEXT_SIZE)))
-    counts, histograms = count_bigrams(texts, keyed.agg(F.sum("size")).first()[0] or 0), []
-    for fold in range(FOLDS):
-        others = Models(class_counts(counts, fold), toxic_share, broadcast_bigrams)
-        in_fold = f"fold = {fold}"
-        histograms.append(_histogram(texts.where(in_fold), keyed.where(in_fold), others))
-        others.pair.destroy()
-    models = Models(class_counts(counts), toxic_share, broadcast_bigrams)
+    spark, histograms = docs.sparkSession, []
+    with short_lived_shuffles(spark), temporary_tables(spark) as store:
+        texts = _labelled_texts(docs, labels, store)
+        # Passes over the texts are dear, so all that needs no text is noted once.
+        keyed = store(texts.select("toxic", "fold", text_owner(), *named(size=TEXT_SIZE)))
+        size = keyed.agg(F.sum("size")).first()[0] or 0
+        codes = rank_words(texts, size)
+        counts = count_bigrams(texts, size, codes)
+        for fold in range(FOLDS):
+            others = Models(class_counts(counts, fold), toxic_share, broadcast_bigrams, codes)
+            in_fold = f"fold = {fold}"
+            with short_lived_scratch(spark):
+                histograms.append(_histogram(texts.where(in_fold), keyed.where(in_fold), others))
+            others.pair.destroy()
+        models = Models(class_counts(counts), toxic_share, broadcast_bigrams, codes)
     return ToxicityScorer(models, *_fit_curve(np.vstack(histograms)))
 
 
+def _labelled_texts(
+    docs: DataFrame, labels: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Rows of `text`, `fold` and `toxic`, which can be read again and again without a shuffle.
+
+    Labels that are too many to broadcast are joined once, and to one fold of the texts at a time.
+    """
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
+    known = store(known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic")))
+    texts = id_and_text(docs).selectExpr("*", f"pmod(xxhash64(text), {FOLDS}) AS fold")
+    if known.count() <= BROADCAST_ROWS:
+        return texts.join(F.broadcast(known), "doc_id").drop("doc_id")
+    folds = (texts.where(f"fold = {fold}").join(known, "doc_id") for fold in range(FOLDS))
+    return reduce(DataFrame.union, [store(fold.drop("doc_id")) for fold in folds])
+
+
 def _evidence(models: Models) -> Column:
     """Ratios span orders of magnitude, so the curve is fitted on a logarithmic scale."""
     return F.asinh(F.col("ratio") / models.toxic_share)

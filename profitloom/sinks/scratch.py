@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -15,6 +15,7 @@ from profitloom.filesystem import Folder
 from profitloom.functions.columns import named
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _short_lived: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
 
@@ -59,15 +60,41 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         _short_lived.reset(outer)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
+
+    Otherwise they stay until the driver happens to collect garbage, and successive steps add up.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` whose tables go at the end of the block, while all others stay."""
+    folder = scratch_path(spark)
+    with Folder(spark, folder).created_for_now():
+        yield lambda rows: _stored_at(f"{folder}/{uuid.uuid4().hex}", rows, spark)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Write `rows` once and read them back, in `spark` if that is another session.
 
     Unlike a cache the result survives the loss of executors and ends the lineage. Later steps
     read only the columns they use, and Spark plans joins from the table's true size.
+    `options` go to the Parquet writer.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
+    return _stored_at(scratch_path(spark), rows, spark, **options)
+
+
+def _stored_at(path: str, rows: DataFrame, spark: SparkSession, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

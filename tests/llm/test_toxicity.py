@@ -1,8 +1,12 @@
 import math
+import os
 import random
+import time
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +16,7 @@ import pytest
 from profitloom.llm.queries import toxicity_scores
 from profitloom.llm.recipe import toxicity_scorer
 from profitloom.llm.tables import read_table
+from profitloom.llm.toxicity import parcels
 from profitloom.llm.toxicity.counting import FOLDS, class_counts, count_bigrams
 from profitloom.llm.toxicity.kneser_ney import (
     FOLLOWERS,
@@ -24,6 +29,8 @@ from profitloom.llm.toxicity.kneser_ney import (
 )
 from profitloom.llm.toxicity.models import Models, may_be_present, presence_filter
 from profitloom.llm.toxicity.scoring import fit_toxicity
+from profitloom.llm.toxicity.word_codes import WordCodes
+from profitloom.sinks.scratch import SHUFFLE_CLEANUP, application_scratch
 from tests.llm.corpus import ODD_DOCUMENTS, prose, rows_in, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -223,6 +230,82 @@ def test_learning_reads_the_texts_twice_and_once_more_for_each_fold(spark, remar
     assert read.value == (2 + FOLDS) * remarks.count()
 
 
+def files_on_disk(spark):
+    """The session's shuffle files and scratch tables."""
+    folders = [str(d) for d in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+    folders.append(urlparse(application_scratch(spark)).path)
+    found = (Path(at, name) for d in folders for at, _, names in os.walk(d) for name in names)
+    return {path for path in found if path.suffix in (".data", ".parquet")}
+
+
+def test_learning_and_joining_leave_no_shuffle_files_and_only_counts_and_ratios(spark, remarks):
+    before, setting = files_on_disk(spark), spark.conf.get(SHUFFLE_CLEANUP)
+    scores = fit_toxicity(remarks, remarks, broadcast_bigrams=50).scores(remarks)
+
+    def left(suffix):
+        return {path for path in files_on_disk(spark) - before if path.suffix == suffix}
+
+    # Spark removes shuffle files in the background.
+    deadline = time.monotonic() + 10
+    while left(".data") and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left(".data")
+    assert len({path.parent for path in left(".parquet")}) == 2
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert rows_in(scores, "doc_id", "predicted") == rows_in(remarks, "doc_id", "toxic")
+
+
+def test_word_codes_waves_lanes_and_joined_labels_change_no_score(spark, monkeypatch):
+    rows = [(n, remark(n % 150, n % 5 == 0), int(n % 5 == 0)) for n in range(200)]
+    rows += rows[:9] + [(doc_id, text, 0) for doc_id, text, _ in ODD_DOCUMENTS]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+
+    def scores(scorer):
+        return scorer.scores(docs).fillna(-1).orderBy("doc_id", "ratio").toPandas().to_numpy()
+
+    expected = scores(fit_toxicity(docs, docs))
+    for limit, value in {
+        "word_codes.RANKING_BYTES": 20_000,
+        "scoring.BROADCAST_ROWS": 10,
+        "models.BIGRAMS_PER_SHARD": 1000,
+        "models.LANE_BYTES": 2000,
+        "models.WAVE_BYTES": 30_000,
+    }.items():
+        monkeypatch.setattr(f"profitloom.llm.toxicity.{limit}", value)
+    found = scores(fit_toxicity(docs, docs, broadcast_bigrams=50))
+    assert found == pytest.approx(expected, rel=1e-9, abs=1e-15)
+
+
+def test_common_words_get_small_codes_and_every_id_comes_back():
+    common = np.array([VOCABULARY - 1, 0, 70_000, 2, 70_000])
+    codes = WordCodes(common * STEMS + [5, 6, 7, 8, 9])
+    swap, grams = codes.swapper(), np.arange(STEM + 1) * (VOCABULARY - 1)
+    assert swap(common).tolist() == [3 * VOCABULARY + code for code in (1, 3, 4, 5, 4)]
+    assert codes.usual_stems(np.array([1, 3, 4, 5, 0, 99])).tolist() == [5, 6, 7, 8, 0, 0]
+    assert np.array_equal(swap(swap(grams)), grams)
+
+
+@pytest.mark.parametrize("count", [1, 2, 5000])
+def test_any_numbers_survive_packing(count):
+    chance = np.random.default_rng(count)
+    numbers = chance.integers(-(2**63), 2**63, (4, count)) >> chance.integers(64, size=(4, count))
+    numbers[0] = chance.choice([0, -1, 2**63 - 1, -(2**63)], count)
+    for entries in (numbers, np.sort(numbers), 0 * numbers):
+        assert np.array_equal(parcels.unpack(parcels.pack(entries), 4), entries)
+
+
+@pytest.mark.parametrize("shards", [1, 7, 3000])
+def test_dealt_entries_come_back_and_a_pair_has_one_shard(shards):
+    entries = np.random.default_rng(0).integers([[5], [4000], [9]], size=(3, 5000))
+    types = pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary()
+    columns = list(map(pa.array, parcels.deal(entries, shards), types))
+    batch = pa.record_batch(columns, ["shard", "sender", "plain", "packed"])
+    found = [some.T.tolist() for _, some in parcels.opened(batch, 3, shards)]
+    assert sorted(entry for some in found for entry in some) == sorted(entries.T.tolist())
+    pairs = [{tuple(entry[:2]) for entry in some} for some in found]
+    assert sum(map(len, pairs)) == len(set().union(*pairs))
+
+
 def test_the_filter_passes_every_stored_bigram_and_few_others(spark):
     stored, absent = np.random.default_rng(0).integers(VOCABULARY**2, size=(2, 5000))
     words = presence_filter(spark.createDataFrame(pa.table({"gram": stored})), len(stored))
